@@ -27,7 +27,9 @@ from tillworks.workspace import materialize, side_by_side
 REGRESSORS = {
     # Iterations and tolerance matter only for linearly dependent features, which Spark solves iteratively.
     "linear": partial(LinearRegression, solver="normal", regParam=0.0, maxIter=1000, tol=1e-14),
-    "forest": partial(RandomForestRegressor, numTrees=100, maxDepth=30, featureSubsetStrategy="all", seed=SEED),
+    "forest": partial(
+        RandomForestRegressor, numTrees=100, maxDepth=30, featureSubsetStrategy="all", cacheNodeIds=True, seed=SEED
+    ),
     "boosted_shallow": partial(GBTRegressor, maxIter=100, stepSize=0.1, maxDepth=3, seed=SEED),
     "boosted_deep": partial(GBTRegressor, maxIter=100, stepSize=0.1, maxDepth=5, seed=SEED),
 }

@@ -8,19 +8,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.session import shuffle_partitions
+from tillworks.sizes import fits_broadcast, shuffle_partitions
 
 KEY_SAMPLE_FRACTION = 0.01
 # Any key beyond the heaviest thousand has under 0.1% of the rows and is joined without salt.
 MAX_SALTED_KEYS = 1000
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate for ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return limit > 0 and int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,

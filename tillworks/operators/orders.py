@@ -14,7 +14,7 @@ from tillworks.operators.distributions import density_curves, describe, frequenc
 from tillworks.operators.groups import each_line_once, first_per_key
 from tillworks.operators.joins import lookup
 from tillworks.operators.ordering import number_rows
-from tillworks.session import shuffle_partitions
+from tillworks.sizes import shuffle_partitions
 from tillworks.workspace import materialize
 
 MAX_LINE_QUANTITY = 70

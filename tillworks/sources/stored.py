@@ -15,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillworks.sizes import fits_one_task, shuffle_partitions
 from tillworks.sources import folders, formats
 from tillworks.sources.inputs import parameter_table
 
@@ -142,10 +143,19 @@ class Table:
         rows = rows.select(*self.schema.names)
         if rows.schema.simpleString() != self.schema.simpleString():
             raise TypeError(f"{self.path} holds {self.schema.simpleString()}, not {rows.schema.simpleString()}")
-        partitioning = [self.partition_by] if self.partition_by else []
-        if partitioning:
-            # Few files per partition, yet an oversized partition is still split between tasks.
-            rows = rows.hint("rebalance", self.partition_by)
-        files = formats.writer(rows, self.file_format).partitionBy(*partitioning)
+        if self.partition_by is None:
+            files = formats.writer(rows, self.file_format)
+        else:
+            files = formats.writer(self._by_partition(rows), self.file_format).partitionBy(self.partition_by)
         files.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(f"{self.path}/{name}")
         return self
+
+    def _by_partition(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together, so that it gets few files.
+
+        Rebalancing splits an oversized partition between tasks. It would also leave all files of a
+        small table to one task, although creating them is then most of the work.
+        """
+        if fits_one_task(rows):
+            return rows.repartition(shuffle_partitions(self.spark), self.partition_by)
+        return rows.hint("rebalance", self.partition_by)
