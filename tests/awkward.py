@@ -70,7 +70,7 @@ SHOPPERS = [
     ("CU_1", "Ann Lee", 18, "Female", "+0(10)-1", "a@Post.Example", "#1, Row, Quay, North, Town", "Recurring", 1),
     ("CU_10", "ANN  LEE", 22, "female", "0101", "b@x@post.example", "#1, Row, Quay, North, Town", "Recurring", 0),
     ("CU_2", "annlee0", 23, "Male", "101", "no-at-sign", "Quay, North, Town", "Non-Recurring", 0),
-    ("CU_3", ' Zoë "Z", Jr. 😀', 70, "Male", "n/a", "z@", "North, Town", "One Time Customer", 2),
+    ("CU_3", ' Zoë "Z", Jr. 😀', 70, "Male", "n/a\r", "z@", "North, Town", "One Time Customer", 2),
     ("CU_4", "Two\nLines\r\nHere", 71, "", "n/a", "", "a, , , b", "recurring", None),
     ("CU_5", "", 17, None, None, "z@", "x" * 101, "Recurring", 1),
     ("CU_6", None, 45, "Male", "\\", None, "#,no,spaces,here", None, 1),
@@ -163,8 +163,9 @@ RESTOCK_SCHEDULE = [
 RESTOCK_SCHEDULE += RESTOCK_SCHEDULE[:9] + [("PR_404", date(2024, 3, 1), 5), (HOT_PRODUCT, date(2025, 1, 1), 9)]
 
 _EXPIRY_DATES = [date(2024, 6, 30), date(2024, 7, 1), date(2024, 7, 3), date(2024, 7, 6), date(2025, 1, 1), None]
+_BATCH_SIZES = [1, 7, 30, 200, 0, -5]
 STOCK_BATCHES = [
-    (_pick([HOT_PRODUCT, _pick(_PRODUCT_IDS)]), _pick([1, 7, 30, 200, 0, -5]), _pick([*_DAYS, None]), _pick(_EXPIRY_DATES))
+    (_pick([HOT_PRODUCT, _pick(_PRODUCT_IDS)]), _pick(_BATCH_SIZES), _pick([*_DAYS, None]), _pick(_EXPIRY_DATES))
     for _ in range(90)
 ]
 STOCK_BATCHES += STOCK_BATCHES[:6]
@@ -195,7 +196,10 @@ CART_VISITS = [
     )
     for n in range(-10, 290)
 ]
-CART_VISITS += [(1000, date(2024, 12, 1), None, 9, "High", 1, "Once", 4), (1001, None, None, 8, "Unseen", 0, "Thaw", None)]
+CART_VISITS += [
+    (1000, date(2024, 12, 1), None, 9, "High", 1, "Once", 4),
+    (1001, None, None, 8, "Unseen", 0, "Thaw", None),
+]
 
 _HEADER = "line_order_id,order_id,customer_id,product_id,store_id,cashier_id,order_datetime,quantity,final_price"
 _SOLD = "2025-01-02 10:00:00"

@@ -48,8 +48,8 @@ def records_in(data_dir: str, name: str) -> list[dict]:
 
 def line(number: int, product_id: str | None, when: str, quantity: int = 1, **more) -> dict:
     """An order line."""
-    sold = datetime.fromisoformat(when)
-    return {"line_order_id": f"LN_{number}", "product_id": product_id, "order_datetime": sold, "quantity": quantity, **more}
+    sale = {"product_id": product_id, "order_datetime": datetime.fromisoformat(when), "quantity": quantity}
+    return {"line_order_id": f"LN_{number}", **sale, **more}
 
 
 def landed(files: Mapping[str, Iterable[str]]) -> list[tuple]:

@@ -23,6 +23,6 @@ def test_a_job_takes_its_parameters_as_options(spark, awkward_dir, tmp_path):
 
 
 def test_sql_sees_the_tables_and_the_calendar(spark, awkward_dir, tmp_path):
-    query = "SELECT line_order_id, is_holiday(date(order_datetime)) AS holiday FROM order_lines WHERE order_id > 'OR_90'"
+    query = "SELECT line_order_id, is_holiday(date(order_datetime)) holiday FROM order_lines WHERE order_id > 'OR_90'"
     main(["sql", awkward_dir, query, "--save", f"{tmp_path}/answer"])
     assert_rows(spark.read.parquet(f"{tmp_path}/answer"), [("LN_402", True), ("LN_403", True)])

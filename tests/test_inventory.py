@@ -71,7 +71,8 @@ def test_backtest_replays_the_plan(spark, awkward_dir):
     for days in set(period.values()):
         group = [figures for product, *figures in totals if period.get(product) == days]
         received, sold, lost, expired, on_hand = map(sum, zip(*group))
-        expected.append((days, len(group), received, sold, lost, expired, on_hand, sold / (sold + lost), expired / received))
+        rates = (sold / (sold + lost), expired / received)
+        expected.append((days, len(group), received, sold, lost, expired, on_hand, *rates))
     assert_rows(jobs.restock_plan_backtest(spark, awkward_dir), expected)
 
 
@@ -98,7 +99,8 @@ def test_threshold_refills_match_a_line_by_line_walk(strained, awkward_dir):
     for batch in records_in(awkward_dir, "stock_batches"):
         stock[batch["product_id"]] += max(batch["on_hand_qty"], 0)
     refill = {product: max(stock[product], 24) for product in shelf_life}
-    offers = [row for row in records_in(awkward_dir, "vendor_offers") if row["vendor_id"] and row["per_item_cost"] is not None]
+    offers = records_in(awkward_dir, "vendor_offers")
+    offers = [offer for offer in offers if offer["vendor_id"] and offer["per_item_cost"] is not None]
     offers.sort(key=lambda offer: (offer["per_item_cost"], offer["vendor_unique_id"]), reverse=True)
     cheapest = {offer["product_id"]: offer for offer in offers if offer["per_item_cost"] >= 0}
 
@@ -117,7 +119,8 @@ def test_threshold_refills_match_a_line_by_line_walk(strained, awkward_dir):
             if offer := cheapest.get(product):
                 cost = ordered * offer["per_item_cost"] + (offer["delivery_fee"] or 0)
                 terms = (offer["vendor_id"], offer["vendor_unique_id"], cost)
-            expected.append((row["line_order_id"], product, sold_at, threshold, left, ordered, stock[product], expiry, *terms))
+            refill_figures = (threshold, left, ordered, stock[product], expiry)
+            expected.append((row["line_order_id"], product, sold_at, *refill_figures, *terms))
     assert len(expected) > 20
     assert_rows(jobs.threshold_reorder(strained, awkward_dir), expected)
 
@@ -174,7 +177,8 @@ def test_a_restock_day_takes_effect_once_and_later_days_build_on_it(spark, stock
             ],
         )
         log = jobs.restock_and_cleanup_log(spark, stockroom_dir, out).collect()
-        restocked = [(name, "Restock", DAY, None, n) for name, n in {"milk": 10, "booked": 6, "salt": 2, "nothing": 0}.items()]
+        delivered = {"milk": 10, "booked": 6, "salt": 2, "nothing": 0}
+        restocked = [(name, "Restock", DAY, None, units) for name, units in delivered.items()]
         assert_rows([entry[:5] for entry in log], [*restocked, ("milk", "Expired", None, DAY, 8)])
         _assert_vendors_supply_their_products(log, stockroom_dir)
 

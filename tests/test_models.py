@@ -61,7 +61,12 @@ def data_dir(tmp_path_factory):
 @pytest.fixture(scope="module")
 def tree_results(spark, data_dir):
     """The jobs that grow trees, run at the same time, since each is a long chain of tiny Spark jobs."""
-    slow = (jobs.cart_model_comparison, jobs.cart_feature_importance, jobs.cart_boosted_predictions, jobs.cart_forest_predictions)
+    slow = (
+        jobs.cart_model_comparison,
+        jobs.cart_feature_importance,
+        jobs.cart_boosted_predictions,
+        jobs.cart_forest_predictions,
+    )
     with ThreadPoolExecutor(len(slow)) as pool:
         return dict(zip(slow, pool.map(lambda job: job(spark, data_dir).collect(), slow)))
 

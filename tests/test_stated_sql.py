@@ -8,7 +8,7 @@ from unittest import mock
 import pytest
 
 from tests.support import assert_rows, run_sql
-from tillworks.operators import joins
+from tillworks.operators import hot_keys
 from tillworks.plans import all_jobs, stated_sql
 
 JOBS = {name: job for name, job in all_jobs().items() if stated_sql(name)}
@@ -29,7 +29,7 @@ def outcomes(request, setups):
     """The selected jobs, run several at a time, since each leaves most cores idle on tables this small."""
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     # Looking at all keys makes the hot ones of a small table count as hot.
-    with mock.patch.object(joins, "KEY_SAMPLE_FRACTION", 1.0), ThreadPoolExecutor(5) as pool:
+    with mock.patch.object(hot_keys, "SAMPLE_FRACTION", 1.0), ThreadPoolExecutor(5) as pool:
         yield {(c["name"], c["setup"]): pool.submit(_run, JOBS[c["name"]], *setups[c["setup"]]) for c in cases}
         pool.shutdown(cancel_futures=True)
 

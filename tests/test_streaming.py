@@ -14,7 +14,6 @@ from tillworks.plans import stated_sql
 from tillworks.plans.streams import jobs
 from tillworks.sources.inputs import read_table, read_tables
 from tillworks.sources.stored import Table
-from tillworks.streaming.backfill import feed_order_lines
 from tillworks.streaming.files import OrderFileLoader
 from tillworks.streaming.sales import DayTracker, LinePricer, PeriodSales
 from tillworks.streaming.stock import RestockTrigger, StockKeeper, line_number_order
@@ -28,6 +27,11 @@ def _folders(tmp_path):
     return str(tmp_path / "landing"), str(tmp_path / "job")
 
 
+def _deliver(job, lines):
+    lines.write.mode("append").parquet(job.landing_dir)
+    job.catch_up()
+
+
 def _stated(data_dir, name):
     return run_sql(data_dir, stated_sql(name))[1]
 
@@ -65,9 +69,9 @@ def test_a_late_line_fires_the_missed_restock_and_takes_its_older_goods_first(sp
 def test_stock_survives_a_stop_between_its_writes_and_a_date_split_between_deliveries(spark, awkward_dir, tmp_path):
     lines = in_time_order(awkward.ORDER_LINES)
     job = StockKeeper(spark, *_folders(tmp_path), *read_tables(spark, awkward_dir, "restock_schedule", "products"))
-    feed_order_lines(job, [table(spark, "order_lines", lines[:200])])
+    _deliver(job, table(spark, "order_lines", lines[:200]))
     with stop_before_writing("inventory_log"):
-        feed_order_lines(job, [table(spark, "order_lines", lines[195:])])
+        _deliver(job, table(spark, "order_lines", lines[195:]))
     job.catch_up()
     expected = _by_hand(awkward_dir, lines)
     assert_rows(job.totals(), expected.totals())
@@ -77,8 +81,8 @@ def test_stock_survives_a_stop_between_its_writes_and_a_date_split_between_deliv
 def test_a_restock_fires_once_although_the_job_stops_after_recording_its_day(spark, awkward_dir, halves, tmp_path):
     job = RestockTrigger(spark, *_folders(tmp_path), *read_tables(spark, awkward_dir, "restock_schedule", "products"))
     with stop_before_writing("inventory"):
-        feed_order_lines(job, halves[:1])
-    feed_order_lines(job, halves[1:])
+        _deliver(job, halves[0])
+    _deliver(job, halves[1])
     assert_rows(job.fired_restocks(), _stated(awkward_dir, "stream_restock_trigger"))
     restocks = [entry for entry in _by_hand(awkward_dir, awkward.ORDER_LINES).log() if entry[2] == "Restock"]
     assert_rows(job.log.read().drop("vendor_unique_id"), restocks)
@@ -108,6 +112,13 @@ def test_period_sales_count_each_delivery_once(spark, awkward_dir, halves, tmp_p
     assert_rows(job.sales.read().drop("month"), _stated(awkward_dir, "stream_period_sales"))
 
 
+def test_a_stopped_backfill_lands_each_delivery_once(spark, awkward_dir, tmp_path):
+    with stop_before_writing("period_sales"):
+        jobs.stream_period_sales(spark, awkward_dir, str(tmp_path))
+    sales = jobs.stream_period_sales(spark, awkward_dir, str(tmp_path))
+    assert_rows(sales, _stated(awkward_dir, "stream_period_sales"))
+
+
 def test_files_dropped_into_the_folder_are_loaded_once_across_a_stop(spark, awkward_dir, tmp_path):
     def drop(names):
         for name in names:

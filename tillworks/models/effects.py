@@ -18,9 +18,10 @@ MIDDLE_INCOME, HIGH_INCOME = 50_000, 100_000
 
 def _factors() -> dict[str, Column]:
     income = F.col("income")
+    tier = F.when(income < MIDDLE_INCOME, "Low").when(income < HIGH_INCOME, "Medium").when(income.isNotNull(), "High")
     return {
         "family_size": F.col("family_size"),
-        "income": F.when(income < MIDDLE_INCOME, "Low").when(income < HIGH_INCOME, "Medium").when(income.isNotNull(), "High"),
+        "income": tier,
         "month": F.month("visit_date"),
         "weekday": F.weekday("visit_date"),
         "store_location": F.col("store_location"),

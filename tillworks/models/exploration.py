@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.labels import sections
 from tillworks.models.features import LABEL
 from tillworks.operators.calendar import NORMAL_DAY
-from tillworks.operators.distributions import box_figures, describe, frequencies
+from tillworks.operators.distributions import box_figures, density_curves, describe, frequencies
 
 NUMERIC_COLUMNS = ("income", "family_size", "discount_flag", LABEL)
 _SECTION_KEY = ["section", "label"]
@@ -59,6 +59,12 @@ def size_boxes(visits: DataFrame) -> DataFrame:
     return box_figures(sizes, _SECTION_KEY).withColumnRenamed("n", "visits")
 
 
+def size_violins(visits: DataFrame) -> DataFrame:
+    """Density curves of cart size on holidays and on normal days."""
+    sizes = visits.select(_day_kind().alias("day_kind"), LABEL).where(F.col("day_kind").isNotNull())
+    return density_curves(frequencies(sizes, ["day_kind"], LABEL), ["day_kind"])
+
+
 def correlations(rows: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS) -> DataFrame:
     """Pearson's coefficient of every two columns, over the rows that have both; null if either is constant."""
 

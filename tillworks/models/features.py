@@ -108,7 +108,8 @@ class Encoding:
             levels = sorted((row for row in moments if row.column == column), key=lambda row: row.level or "")
             for row in levels if column in NUMBERS else levels[1:]:
                 total, squares = int(row.total), int(row.squares)
-                features.append(Feature(column, row.level, total / visits, math.sqrt(visits * squares - total**2) / visits))
+                std = math.sqrt(visits * squares - total**2) / visits
+                features.append(Feature(column, row.level, total / visits, std))
         return cls(tuple(features))
 
     def varying(self) -> Encoding:

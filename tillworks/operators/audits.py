@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tillworks.functions.labels import by_label, sections
-from tillworks.operators.joins import union_all, with_presence
+from tillworks.operators.joins import flag_orphans, union_all
 from tillworks.operators.profiling import COLUMN_KEY, per_column
 from tillworks.sources.constraints import RULES, Rules
 from tillworks.sources.schemas import PRICE
@@ -80,7 +80,8 @@ def decimal_misfits(table: str, rows: DataFrame, rules: Rules) -> DataFrame:
 
     def verdict(name: str, stored_type: DecimalType) -> Column:
         stored = F.col(name).try_cast(stored_type)
-        problem = F.when(_overflows(name, stored_type), "overflow").when(stored.cast("double") != F.col(name), "rounded")
+        changed = stored.cast("double") != F.col(name)
+        problem = F.when(_overflows(name, stored_type), "overflow").when(changed, "rounded")
         return F.struct(
             F.lit(name).alias("column_name"),
             F.col(name).alias("raw_value"),
@@ -102,6 +103,5 @@ def with_violation(rows: DataFrame, rules: Rules, parents: DataFrame | None = No
     )
     if parents is None:
         return rows.withColumn("reason", reason)
-    orphan = F.col(rules.parent).isNotNull() & ~F.col("has_parent")
-    checked = with_presence(rows, parents, rules.parent, "has_parent")
-    return checked.select(*rows.columns, reason.when(orphan, "unknown_parent").alias("reason"))
+    reason = reason.when(F.col("orphan"), "unknown_parent")
+    return flag_orphans(rows, parents, rules.parent).select(*rows.columns, reason.alias("reason"))

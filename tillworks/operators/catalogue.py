@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.amounts import clamp, to_cents
 from tillworks.functions.labels import by_label
 from tillworks.functions.text import make_id, shelf_life_days, stock_code
-from tillworks.operators.joins import lookup, spread
+from tillworks.operators.joins import lookup, measured, spread
 from tillworks.operators.ordering import number_rows
 from tillworks.sources.schemas import RATE
 
@@ -55,7 +55,7 @@ def assortment(stores: DataFrame, catalogue: DataFrame, left_out: Mapping[str, i
     )
     ranges = number_rows(ranges, "item_no", order_by=["entry_no", "good_no", "variant_no"], within=["left_out"])
     sized = stores.select("store_id", by_label("store_size", left_out, max(left_out.values())).alias("left_out"))
-    return lookup(spread(sized, "store_id"), ranges, "left_out", "inner", keys_from=sized).select(
+    return lookup(spread(sized, "store_id"), measured(ranges), "left_out", "inner", keys_from=sized).select(
         make_id("PR", F.col("store_id"), F.format_string("%04d", "item_no")).alias("product_id"),
         "store_id",
         "category",
@@ -85,7 +85,7 @@ def balance_ratings(products: DataFrame, tolerance: Decimal = RATING_TOLERANCE)
     variants = products.where(F.col("rating").between(1, 5)).select(
         "product_id",
         F.struct("store_id", "category", "subcategory", "product_name").alias("family"),
-        F.col("rating").cast(_RATING).alias("rating"),
+        F.col("rating").try_cast(_RATING).alias("rating"),
     )
     # Ratings have two decimals, so a family of any size collapses to at most 401 levels.
     levels = variants.groupBy("family", "rating").agg(
@@ -98,7 +98,7 @@ def balance_ratings(products: DataFrame, tolerance: Decimal = RATING_TOLERANCE)
         F.collect_list(F.struct("rating", "variants")).alias("levels"),
     )
 
-    def deviation(rating):
+    def deviation(rating: Column) -> Column:
         return clamp(rating - F.col("base_rating"), F.lit(-tolerance), F.lit(tolerance))
 
     drift = F.aggregate(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.amounts import charged_total, money_sum, or_zero
@@ -48,7 +48,7 @@ def breakdown(shoppers: DataFrame) -> DataFrame:
 def membership_shares(shoppers: DataFrame) -> DataFrame:
     """Shares of non-members and members in each customer type; null where there are none."""
 
-    def share(membership: int):
+    def share(membership: int) -> Column:
         return F.sum(F.when(F.col("membership") == membership, 1)) / F.count("*")
 
     return (
@@ -61,7 +61,10 @@ def membership_shares(shoppers: DataFrame) -> DataFrame:
 def age_profile(
     populations: Mapping[str, DataFrame], planned_shares: Mapping[str, Sequence[float]] = PLANNED_AGE_SHARES
 ) -> DataFrame:
-    """Planned and actual share of every single age, with each band's share spread evenly over its years."""
+    """Planned and actual share of every single age, with each band's share spread evenly over its years.
+
+    A population's planned shares are scaled to add up to 1, like the actual ones beside them.
+    """
     people = union_all(rows.select(F.lit(name).alias("population"), "age") for name, rows in populations.items())
     bands = parameter_table(
         people.sparkSession,

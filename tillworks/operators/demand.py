@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +23,9 @@ BASKET_BY_POPULARITY = {"High": 1.15, "Low": 0.85}
 MEMBER_BASKET, NON_MEMBER_BASKET = 1.15, 0.90
 DISCOUNT_IMPACT = 1.20
 HOLIDAY_WEIGHT, DISCOUNT_WEIGHT = 1.5, 1.25
+# Their standard deviations. The two impacts are skewed to the right, so theirs are of the logarithm.
+BASE_SPREAD, MULTIPLIER_SPREAD = 0.5, 0.10
+HOLIDAY_LOG_SPREAD, DISCOUNT_LOG_SPREAD = 0.20, 0.15
 
 # Customers per store and day: the baseline and its multipliers (months from January, weekdays from Monday).
 BASE_TRAFFIC = 50
@@ -47,21 +53,48 @@ def expected_lines(
     return fewest + (most - fewest) / (1 + F.exp(-steepness * (basket_size - midpoint)))
 
 
-def basket_scores(order_lines: DataFrame, stores: DataFrame, shoppers: DataFrame, events: DataFrame) -> DataFrame:
-    """Each order's expected basket size, from the day, store and customer of its first line."""
+class Deviations(NamedTuple):
+    """How many standard deviations each part of the basket score is moved from its mean."""
+
+    baseline: float = 0.0
+    weekday: float = 0.0
+    store: float = 0.0
+    member: float = 0.0
+    holiday: float = 0.0
+    discount: float = 0.0
+
+
+def _basket_score(z: Deviations) -> Column:
+    membership = F.when(F.col("membership") == 1, MEMBER_BASKET).otherwise(NON_MEMBER_BASKET)
+    usual = (
+        (_by_position(F.weekday("order_date"), BASKET_BY_WEEKDAY) + MULTIPLIER_SPREAD * z.weekday)
+        * (by_label("category", BASKET_BY_POPULARITY, 1.0) + MULTIPLIER_SPREAD * z.store)
+        * (membership + MULTIPLIER_SPREAD * z.member)
+    )
+    holiday_impact = F.coalesce("holiday.basket_impact", F.lit(1.0)) * math.exp(HOLIDAY_LOG_SPREAD * z.holiday)
+    holiday_bonus = F.when(F.col("day_type") == "holiday", HOLIDAY_WEIGHT * (holiday_impact - 1)).otherwise(0.0)
+    discount_impact = DISCOUNT_IMPACT * math.exp(DISCOUNT_LOG_SPREAD * z.discount)
+    discount_bonus = F.when(is_discounted(), DISCOUNT_WEIGHT * (discount_impact - 1)).otherwise(0.0)
+    return (BASE_BASKET + BASE_SPREAD * z.baseline) * (usual + holiday_bonus + discount_bonus)
+
+
+def basket_scores(
+    order_lines: DataFrame,
+    stores: DataFrame,
+    shoppers: DataFrame,
+    events: DataFrame,
+    deviations: Deviations = Deviations(),
+) -> DataFrame:
+    """Each order's expected basket size, from the day, store and customer of its first line.
+
+    ``deviations`` give the score of a busier or quieter scenario than the average one.
+    """
     orders = opening_lines(order_lines, "store_id", "customer_id")
     orders = lookup(orders, stores.select("store_id", "category"), "store_id", keys_from=order_lines)
     members = shoppers.where(F.col("membership") == 1).select("customer_id", "membership")
     orders = with_calendar(lookup(orders, members, "customer_id", keys_from=order_lines), events, "order_date")
-    usual = (
-        _by_position(F.weekday("order_date"), BASKET_BY_WEEKDAY)
-        * by_label("category", BASKET_BY_POPULARITY, 1.0)
-        * F.when(F.col("membership") == 1, MEMBER_BASKET).otherwise(NON_MEMBER_BASKET)
-    )
-    holiday_bonus = HOLIDAY_WEIGHT * (F.coalesce("holiday.basket_impact", F.lit(1.0)) - 1)
-    discount_bonus = F.when(is_discounted(), DISCOUNT_WEIGHT * (DISCOUNT_IMPACT - 1)).otherwise(0.0)
     return (
-        orders.select("order_id", (BASE_BASKET * (usual + holiday_bonus + discount_bonus)).alias("raw_score"))
+        orders.select("order_id", _basket_score(deviations).alias("raw_score"))
         .withColumn("basket_size", whole_count(F.col("raw_score"), at_least=1))
         .withColumn("expected_lines", expected_lines(F.col("basket_size")))
     )
@@ -98,7 +131,8 @@ def category_mix(products: DataFrame, catalogue: DataFrame, events: DataFrame, y
         .groupBy("category")
         .agg(F.min_by("season", "entry_no").alias("season"))
     )
-    carried = products.select("store_id", "category").dropna().distinct().join(seasons, "category", "left")
+    carried = products.select("store_id", "category").dropna().distinct()
+    carried = lookup(carried, seasons, "category", keys_from=products)
     season_now = season_of_month(F.month("calendar_day"))
     on_sale = (
         (F.col("season").isNull() | (F.col("season") == season_now))
@@ -106,12 +140,13 @@ def category_mix(products: DataFrame, catalogue: DataFrame, events: DataFrame, y
         & ((F.col("category") != ONLY_ON_HOLIDAYS) | (F.col("day_type") == "holiday"))
     )
     boost = F.when(F.array_contains("holiday.boosted_categories", F.col("category")), HOLIDAY_BOOST).otherwise(1.0)
+    weight = by_label("season", IN_SEASON_WEIGHT, 1.0) * boost
     # The rows are already divided by store, so this window over a day's categories needs no shuffle.
     that_day = Window.partitionBy("store_id", "calendar_day")
     return (
         _for_every_day(carried, events, year)
         .where(on_sale)
-        .select("store_id", "calendar_day", "category", (by_label("season", IN_SEASON_WEIGHT, 1.0) * boost).alias("weight"))
+        .select("store_id", "calendar_day", "category", weight.alias("weight"))
         .withColumn("probability", F.col("weight") / F.sum("weight").over(that_day))
     )
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.amounts import clamp, or_zero
 from tillworks.operators.groups import each_line_once
+from tillworks.operators.hot_keys import find_hot_keys
 from tillworks.operators.joins import lookup
 from tillworks.operators.ordering import running_total
 
@@ -33,6 +34,7 @@ def cumulative_demand(order_lines: DataFrame) -> DataFrame:
         "demand_to",
         order_by=["order_datetime", "line_order_id"],
         within=["product_id"],
+        hot=find_hot_keys(order_lines, ["product_id"]),
     )
 
 

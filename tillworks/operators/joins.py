@@ -5,14 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.sizes import fits_broadcast, shuffle_partitions
-
-KEY_SAMPLE_FRACTION = 0.01
-# Any key beyond the heaviest thousand has under 0.1% of the rows and is joined without salt.
-MAX_SALTED_KEYS = 1000
+from tillworks.operators.hot_keys import find_hot_keys
+from tillworks.sizes import fits_broadcast, shuffle_partitions, task_count
+from tillworks.workspace import stage
 
 
 def lookup(
@@ -27,7 +25,6 @@ def lookup(
 
     The dimension is broadcast if its size allows. Beyond that, the rows of each hot key (null too)
     are spread over all tasks, and the dimension's rows for those keys alone are copied to match.
-    Hot keys are found on a sample, which decides where rows go and never which rows come out.
     If ``facts`` is costly to compute, name the table that its keys come from as ``keys_from``.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
@@ -36,32 +33,41 @@ def lookup(
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
 
-    salts = shuffle_partitions(facts.sparkSession)
-    key_hash = F.xxhash64(*[F.col(key).try_cast(facts.schema[key].dataType) for key in keys])
-    hot_hashes = _hot_hashes(facts if keys_from is None else keys_from, key_hash, salts)
-    if not hot_hashes:
+    hot = find_hot_keys(facts if keys_from is None else keys_from, keys)
+    if not hot.hashes:
         return facts.join(dimension, keys, how)
-    hot = key_hash.isin(hot_hashes)
-    spread_out = facts.withColumn("_salt", F.when(hot, F.spark_partition_id() % salts).otherwise(0))
-    copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))))
+    salts = shuffle_partitions(facts.sparkSession)
+    # A retried task must give each row the same salt, so it can't depend on the order of the rows.
+    row_details = [name for name in facts.columns if name not in keys][:1]
+    salt = F.pmod(F.hash(F.spark_partition_id(), *row_details), F.lit(salts))
+    spread_out = facts.withColumn("_salt", F.when(hot.test(), salt).otherwise(0))
+    last_salt = F.when(hot.test(), salts - 1).otherwise(0)
+    copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     return spread_out.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_hashes(rows: DataFrame, key_hash: Column, tasks: int) -> list[int]:
-    """Hashes of the keys that would each fill more than half of an average task."""
-    sample = rows.sample(KEY_SAMPLE_FRACTION, seed=0).select(key_hash.alias("key_hash"))
-    counts = sample.rollup("key_hash").count().orderBy(F.desc("count"), "key_hash")
-    heaviest = dict(counts.limit(MAX_SALTED_KEYS + 1).collect())
-    total = heaviest.pop(None, 0)
-    return [value for value, count in heaviest.items() if 2 * tasks * count > total]
+def measured(dimension: DataFrame) -> DataFrame:
+    """``dimension`` with a size that ``lookup`` can trust.
+
+    Spark takes a filter or an aggregate to be as large as its input. If that estimate rules out a
+    broadcast, the rows are written once, to be judged by their true size.
+    """
+    return dimension if fits_broadcast(dimension) else stage(dimension)
 
 
-def with_presence(
-    facts: DataFrame, parents: DataFrame, key: str, name: str, *, keys_from: DataFrame | None = None
-) -> DataFrame:
-    """Add a boolean ``name``: whether ``key`` occurs in ``parents``, where it is unique."""
-    marked = lookup(facts, parents.select(key, F.lit(True).alias(name)), key, keys_from=keys_from)
-    return marked.select(*facts.columns, F.col(name).isNotNull().alias(name))
+def flag_orphans(facts: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """Add a boolean ``orphan``: the row has a ``key``, and ``parents``, where it is unique, lacks it.
+
+    Parents that are too many to broadcast are compared with the distinct keys of the facts instead.
+    The keys that they lack are usually few, so the facts themselves still aren't shuffled.
+    """
+    listed = parents.select(key)
+    listed_are_orphans = not fits_broadcast(listed)
+    if listed_are_orphans:
+        listed = stage(facts.select(key).distinct().join(listed, key, "left_anti"))
+    marked = lookup(facts, listed.withColumn("_listed", F.lit(True)), key)
+    orphan = F.col(key).isNotNull() & (F.col("_listed").isNotNull() == listed_are_orphans)
+    return marked.select(*facts.columns, orphan.alias("orphan"))
 
 
 def absent_from(rows: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -79,11 +85,11 @@ def absent_from(rows: DataFrame, existing: DataFrame, keys: Sequence[str]) -> Da
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Share rows between all tasks ahead of a step that multiplies them.
+    """Share rows between all tasks ahead of a step that multiplies them or works long on each.
 
-    Spark sizes tasks by their input, so it would leave a small table with a large result to one task.
+    Spark sizes tasks by the bytes that they read, so it would leave such a step to too few of them.
     """
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    return rows.repartition(task_count(rows), *keys)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

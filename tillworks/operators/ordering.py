@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillworks.operators.hot_keys import HotKeys
 from tillworks.workspace import materialize
 
 # monotonically_increasing_id() keeps the partition number above this many bits of row number.
@@ -19,43 +20,65 @@ _ROW_BITS = 33
 
 
 def running_total(
-    rows: DataFrame, value: Column, name: str, *, order_by: Sequence[str], within: Sequence[str] = ()
+    rows: DataFrame,
+    value: Column,
+    name: str,
+    *,
+    order_by: Sequence[str],
+    within: Sequence[str] = (),
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add ``name``: the sum of the non-null ``value`` over the row's group, up to and including the row.
 
-    ``order_by`` must be unique within a group. Nulls in ``within`` are equal to each other.
+    ``order_by`` must be unique within a group. Nulls in ``within`` are equal to each other. Given the
+    ``hot`` keys among ``within``, only their groups are cut up; the others then need one shuffle less.
     """
+    if hot is None or not hot.complete:
+        return _total_by_ranges(rows, value, name, order_by, within)
+    small_groups = rows.where(~hot.test()).withColumn(name, _sum_so_far(value, order_by, within))
+    if not hot.hashes:
+        return small_groups
+    return small_groups.unionByName(_total_by_ranges(rows.where(hot.test()), value, name, order_by, within))
+
+
+def _sum_so_far(value: Column | str, order_by: Sequence[str], within: Sequence[str], up_to: int = 0) -> Column:
+    rows_so_far = Window.partitionBy(*within).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, up_to)
+    return F.sum(value).over(rows_so_far)
+
+
+def _total_by_ranges(
+    rows: DataFrame, value: Column, name: str, order_by: Sequence[str], within: Sequence[str]
+) -> DataFrame:
     # Range bounds come from a sample, so they are fixed once for both passes over the rows.
     ranges = materialize(rows.repartitionByRange(*within, *order_by).withColumn("_range", F.spark_partition_id()))
-    ranges = ranges.withColumn("_piece", F.struct("_range", *within))
-
-    earlier_ranges = Window.partitionBy(*within).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    piece = F.struct("_range", *within).alias("_piece")
     carried = (
         ranges.groupBy("_range", *within)
         .agg(F.sum(value).alias("_total"))
-        .select(F.struct("_range", *within).alias("_piece"), F.sum("_total").over(earlier_ranges).alias("_carried"))
+        .select(piece, _sum_so_far("_total", ["_range"], within, up_to=-1).alias("_carried"))
         .where(F.col("_carried").isNotNull())
     )
-
-    so_far = Window.partitionBy("_range", *within).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        ranges.withColumn("_so_far", F.sum(value).over(so_far))
+        ranges.repartitionById(max(ranges.rdd.getNumPartitions(), 1), "_range")
+        .select("*", piece, _sum_so_far(value, order_by, ["_range", *within]).alias("_so_far"))
         # Only the first group of a range can have begun earlier: at most one row per shuffle partition.
         .join(F.broadcast(carried), "_piece", "left")
         .select(*rows.columns, (F.col("_so_far") + F.coalesce("_carried", F.lit(0))).alias(name))
     )
 
 
-def number_rows(rows: DataFrame, name: str, *, order_by: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+def number_rows(
+    rows: DataFrame, name: str, *, order_by: Sequence[str], within: Sequence[str] = (), hot: HotKeys | None = None
+) -> DataFrame:
     """Add ``name``: the row's position in its group, or in the whole table, from 1 and without gaps."""
     if within:
-        return running_total(rows, F.lit(1), name, order_by=order_by, within=within)
+        return running_total(rows, F.lit(1), name, order_by=order_by, within=within, hot=hot)
 
     # Without groups, a row's place in its sorted range is known without a window's second shuffle.
     ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
     ranges = materialize(ordered.withColumn("_id", F.monotonically_increasing_id()))
     ranges = ranges.withColumn("_range", F.shiftright("_id", _ROW_BITS))
-    rows_before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
+    rows_before = _sum_so_far("count", ["_range"], ()) - F.col("count")
     # One row per shuffle partition.
     offsets = ranges.groupBy("_range").count().select("_range", rows_before.alias("_before"))
     position = F.col("_before") + F.col("_id") % 2**_ROW_BITS + 1

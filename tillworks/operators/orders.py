@@ -12,8 +12,9 @@ from tillworks.functions.text import make_id
 from tillworks.operators.calendar import NORMAL_DAY, day_kind, with_calendar
 from tillworks.operators.distributions import density_curves, describe, frequencies
 from tillworks.operators.groups import each_line_once, first_per_key
+from tillworks.operators.hot_keys import find_hot_keys
 from tillworks.operators.joins import lookup
-from tillworks.operators.ordering import number_rows
+from tillworks.operators.ordering import number_rows, running_total
 from tillworks.sizes import shuffle_partitions
 from tillworks.workspace import materialize
 
@@ -61,33 +62,32 @@ def renumber(order_lines: DataFrame) -> DataFrame:
     )
 
 
-def over_basket_limits(
+def apply_basket_limits(
     order_lines: DataFrame,
     products: DataFrame,
     max_quantity: int = MAX_LINE_QUANTITY,
     max_per_category: int = MAX_LINES_PER_CATEGORY,
 ) -> DataFrame:
-    """The lines with too many units, and those beyond an order's allowance for their category."""
-    lines = each_line_once(order_lines, "order_id", "product_id", "order_datetime", "quantity")
-    lines = lookup(lines, products.select("product_id", "category"), "product_id", keys_from=order_lines)
-    columns = ["line_order_id", "order_id", "category"]
+    """Every line once, with its ``category`` and the ``reason`` for which it falls out; null if it stays.
+
+    The reason is 'quantity' for too many units. The other lines are numbered in time order within
+    their order and category, as ``occurrence``, and it is 'category' for those beyond the allowance.
+    """
+    categories = products.select("product_id", "category")
+    lines = lookup(order_lines.distinct(), categories, "product_id", keys_from=order_lines)
     oversized = F.col("quantity") > max_quantity
-    counted = number_rows(
-        lines.where(~oversized).select(*columns, "order_datetime").dropna(),
-        "occurrence",
+    counts = ~oversized & F.col("order_id").isNotNull() & F.col("category").isNotNull()
+    counted = running_total(
+        lines,
+        counts.cast("int"),
+        "counted",
         order_by=["order_datetime", "line_order_id"],
         within=["order_id", "category"],
+        hot=find_hot_keys(order_lines, ["order_id"]),
     )
-    beyond_allowance = counted.where(F.col("occurrence") > max_per_category).select(
-        *columns, F.lit("category").alias("reason"), F.col("occurrence").cast("int")
-    )
-    too_many_units = lines.where(oversized).select(*columns, F.lit("quantity").alias("reason"))
-    return beyond_allowance.unionByName(too_many_units, allowMissingColumns=True)
-
-
-def without_lines(order_lines: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Every order line, once, whose id isn't among the ``dropped`` lines."""
-    return order_lines.distinct().join(dropped.select("line_order_id"), "line_order_id", "left_anti")
+    occurrence = F.when(counts, F.col("counted").cast("int"))
+    reason = F.when(oversized, "quantity").when(occurrence > max_per_category, "category")
+    return counted.select(*order_lines.columns, "category", reason.alias("reason"), occurrence.alias("occurrence"))
 
 
 def _with_day_kind(order_lines: DataFrame, events: DataFrame) -> DataFrame:
@@ -123,13 +123,11 @@ def holiday_comparison(order_lines: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def basket_densities(
-    order_lines: DataFrame, events: DataFrame, measure: str = "quantity", smoothing: float = BASKET_SMOOTHING
-) -> DataFrame:
-    """Density curves of ``measure`` summed per order: over all lines, holiday lines and the others."""
+def basket_densities(order_lines: DataFrame, events: DataFrame, smoothing: float = BASKET_SMOOTHING) -> DataFrame:
+    """Density curves of the units per order: over all lines, holiday lines and the others."""
     kinds = ("Holiday", NORMAL_DAY)
-    per_kind = [F.sum(F.when(F.col("day_kind") == kind, F.col(measure))).alias(kind) for kind in kinds]
-    orders = _with_day_kind(order_lines, events).groupBy("order_id").agg(F.sum(measure).alias("All"), *per_kind)
+    per_kind = [F.sum(F.when(F.col("day_kind") == kind, F.col("quantity"))).alias(kind) for kind in kinds]
+    orders = _with_day_kind(order_lines, events).groupBy("order_id").agg(F.sum("quantity").alias("All"), *per_kind)
     sums = orders.unpivot([], ["All", *kinds], "series", "value")
     return density_curves(frequencies(sums, ["series"]), ["series"], smoothing)
 
@@ -152,7 +150,8 @@ def frequent_subcategories(
     total = max(baskets.count(), 1)
     needed = max(min_baskets, -(-total // one_in))
     # Spark multiplies the support by the total and rounds up; half a basket less keeps that exact.
-    miner = FPGrowth(minSupport=min((needed - 0.5) / total, 1.0), numPartitions=shuffle_partitions(baskets.sparkSession))
+    support = min((needed - 0.5) / total, 1.0)
+    miner = FPGrowth(minSupport=support, numPartitions=shuffle_partitions(baskets.sparkSession))
     return (
         miner.fit(baskets)
         .freqItemsets.where(F.col("freq") >= needed)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.labels import sections
 from tillworks.operators.joins import lookup
+from tillworks.sources.inputs import parameter_table
+from tillworks.sources.schemas import TEXT, record
 
 DISCOUNT_RATES = ("normal_day_discount", "holiday_discount")
 
@@ -14,14 +16,16 @@ DISCOUNT_RATES = ("normal_day_discount", "holiday_discount")
 def breakdown(products: DataFrame, stores: DataFrame) -> DataFrame:
     """Numbers of stores, products and product names per store, category and region, and overall."""
     regions = stores.select("store_id", "region")
-    labels = {"all": F.lit("all"), "store": F.col("store_id"), "category": F.col("category"), "region": F.col("region")}
+    labels = {"all": F.lit("all"), "store": F.col("store_id"), **{name: F.col(name) for name in ("category", "region")}}
     listed = lookup(products.select("store_id", "category", "product_name"), regions, "store_id").select(
         sections(labels), "store_id", "product_name", F.lit(True).alias("is_product")
     )
-    # A region also counts its stores that list nothing.
+    # A region also counts its stores that list nothing, and the total is there even without products.
     every_store = regions.select(sections({"region": F.col("region")}), "store_id")
+    total = parameter_table(products.sparkSession, [("all", "all")], record(section=TEXT, label=TEXT))
     return (
         listed.unionByName(every_store, allowMissingColumns=True)
+        .unionByName(total, allowMissingColumns=True)
         .where(F.col("label").isNotNull())
         .groupBy("section", "label")
         .agg(
@@ -32,6 +36,11 @@ def breakdown(products: DataFrame, stores: DataFrame) -> DataFrame:
     )
 
 
+def _unrounded_mean(name: str) -> Column:
+    """Spark's own mean of a decimal keeps only four more digits."""
+    return F.try_divide(F.sum(name).cast("double"), F.count(name)).alias(f"mean_{name}")
+
+
 def discount_coverage(products: DataFrame) -> DataFrame:
     """Products with and without each discount. Only a rate of exactly 0 counts as not discounted."""
     return (
@@ -40,6 +49,7 @@ def discount_coverage(products: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("products"),
             F.count_if(F.col("rate").isNull()).alias("null_rates"),
-            *[F.try_divide(F.sum(name).cast("double"), F.count(name)).alias(f"mean_{name}") for name in ("rate", "markup")],
+            _unrounded_mean("rate"),
+            _unrounded_mean("markup"),
         )
     )

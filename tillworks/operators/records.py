@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from tillworks.functions.fields import parse_field, split_fields
 from tillworks.operators.audits import any_of
 from tillworks.operators.groups import first_per_key, last_per_key
-from tillworks.operators.joins import absent_from, lookup, with_presence
+from tillworks.operators.joins import absent_from, flag_orphans, lookup, measured
 from tillworks.operators.ordering import number_rows
 from tillworks.sources.constraints import RULES, Rules
 from tillworks.sources.schemas import ORDER_LINES, PRICE_RULES, SHOPPERS
@@ -59,7 +59,7 @@ def parse(landing_lines: DataFrame, kind: FileKind, products: DataFrame | None =
     def text(index: int) -> Column:
         return F.nullif(F.get("fields", F.col("positions")[index]), F.lit(""))
 
-    texts = lookup(lines.where(F.col("line_no") > 1), headers, "file_name", keys_from=landing_lines).select(
+    texts = lookup(lines.where(F.col("line_no") > 1), measured(headers), "file_name").select(
         *PLACE,
         "line_text",
         F.coalesce(F.array_size("fields") == F.col("field_count"), F.lit(False)).alias("complete"),
@@ -73,8 +73,8 @@ def parse(landing_lines: DataFrame, kind: FileKind, products: DataFrame | None =
         .when(any_of(F.length(name) > width for name, width in rules.widths.items()), "too_long")
     )
     if rules.parent_table == "products":
-        typed = with_presence(typed, products, "product_id", "known")
-        reason = reason.when(F.col("product_id").isNotNull() & ~F.col("known"), "unknown_product")
+        typed = flag_orphans(typed, products, rules.parent)
+        reason = reason.when(F.col("orphan"), "unknown_product")
     return typed.select(*names, *PLACE, "line_text", reason.alias("reason"))
 
 

@@ -24,6 +24,7 @@ from tillworks.functions.amounts import clamp, unit_sum
 from tillworks.functions.arrays import scan
 from tillworks.functions.dates import month_start, order_date
 from tillworks.operators.fifo import demand_lines
+from tillworks.operators.joins import spread
 from tillworks.operators.restocking import EXPIRED, LOG_KEY, RESTOCK, scheduled_deliveries
 from tillworks.workspace import materialize
 
@@ -54,12 +55,11 @@ def replay_history(order_lines: DataFrame, schedule: DataFrame, products: DataFr
         demand_lines(order_lines, order_date().alias("day"))
         .groupBy("product_id", "day")
         .agg(F.sum("quantity").alias("demand"))
-        .join(products, "product_id", "left_semi")
     )
+    supply = _supply_events(scheduled_deliveries(schedule, products), restock_days)
     steps = (
-        _supply_events(scheduled_deliveries(schedule, products), restock_days)
-        .unionByName(demand, allowMissingColumns=True)
-        .repartition("product_id")
+        spread(supply.unionByName(demand, allowMissingColumns=True), "product_id")
+        .join(products, "product_id", "left_semi")
         .groupBy("product_id", "day")
         .agg(
             *[unit_sum(name).alias(name) for name in ("received", "due", "demand")],

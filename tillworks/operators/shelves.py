@@ -6,11 +6,12 @@ restock that fires late brings goods that are older than those on the shelf, so
 date order this has to keep each product's lots apart.
 
 Lines between two firings are summed first. A product's steps and lots are then limited by the
-number of calendar days, however many lines it has.
+number of calendar days, however many lines it has, and fit in arrays on its row.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
@@ -20,13 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tillworks.functions.arrays import count_up_to, scan
+from tillworks.operators.joins import spread
 from tillworks.operators.replay import MOVEMENTS
 from tillworks.operators.restocking import EXPIRED, log_entries
 from tillworks.sources.schemas import DATE, LONG, TEXT, record
 
-_LOTS = ArrayType(record(expiry_date=DATE, units=LONG))
-_DISCARDS = ArrayType(record(day=DATE, units=LONG))
-
 # Totals since the start, the lots on hand, and what the latest delivery's cleanups discarded.
 STOCK = record(
     product_id=TEXT,
@@ -35,10 +34,60 @@ STOCK = record(
     lost=LONG,
     expired=LONG,
     on_hand=LONG,
-    lots=_LOTS,
-    latest_discards=_DISCARDS,
+    lots=ArrayType(record(expiry_date=DATE, units=LONG)),
+    latest_discards=ArrayType(record(day=DATE, units=LONG)),
 )
 
+# Goods without an expiry date go last.
+_NEVER = f"DATE '{date.max}'"
+
+# The lots on hand and an empty slot for each delivery to come, by expiry.
+_SLOTS = f"""
+sort_array(concat(
+    transform(lots, lot ->
+        struct(coalesce(lot.expiry_date, {_NEVER}) AS expiry, lot.units AS units, 1 AS first_firing)),
+    transform(filter(steps, step -> step.incoming > 0), step ->
+        struct(step.expiry AS expiry, 0L AS units, step.firing AS first_firing))))
+"""
+
+# The product's steps in order, with an idle one at the first firing that would discard each slot.
+_STEPS = """
+transform(
+    sort_array(concat(steps, transform(filter(slots, slot -> slot.expiry < latest_day), slot -> struct(
+        int(array_position(transform(days, (day, i) -> i + 1 >= slot.first_firing AND day > slot.expiry), true))
+            AS firing,
+        0L AS demand, 0L AS incoming, slot.expiry AS expiry)))),
+    step -> struct(
+        step.demand AS demand, step.incoming AS incoming, step.expiry AS expiry, get(days, step.firing - 1) AS day,
+        size(filter(slots, slot -> slot.expiry < get(days, step.firing - 1))) AS stale_slots))
+"""
+
+# Units that a step's cleanup discards: those in its stale slots, and its own delivery if that comes expired.
+_SPOILT = "(coalesce(get(state.upto, step.stale_slots - 1), 0) + if(step.expiry < step.day, step.incoming, 0))"
+
+# For each slot, upto holds the units in it and in all earlier slots. Taking units from the front,
+# to discard or to sell them, then lowers every entry alike.
+_OUTCOME = f"""
+aggregate(
+    steps,
+    struct(
+        slice(opening, 2, size(slots)) AS upto,
+        CAST(array() AS ARRAY<STRUCT<day: DATE, units: BIGINT>>) AS discards),
+    (state, step) -> struct(
+        zip_with(slots, state.upto, (slot, units) ->
+            greatest(units + if(slot.expiry >= step.expiry, step.incoming, 0) - {_SPOILT} - step.demand, 0)) AS upto,
+        if({_SPOILT} > 0, concat(state.discards, array(struct(step.day AS day, {_SPOILT} AS units))), state.discards)
+            AS discards))
+"""
+
+_LOTS_LEFT = f"""
+filter(
+    transform(slots, (slot, i) -> struct(
+        if(slot.expiry < {_NEVER}, slot.expiry, NULL) AS expiry_date,
+        outcome.upto[i] - coalesce(get(outcome.upto, i - 1), 0) AS units)),
+    lot -> lot.units > 0)
+"""
+
 
 class Firing(NamedTuple):
     """The restock of ``day``, fired by the order line whose position of arrival is ``arrival``."""
@@ -47,30 +96,26 @@ class Firing(NamedTuple):
     day: date
 
 
-def advance(
-    stock: DataFrame, products: DataFrame, lines: DataFrame, deliveries: DataFrame, firings: Sequence[Firing]
-) -> DataFrame:
-    """``stock`` after ``lines``, which are distinct and have a position of ``arrival``.
+def _array_of(values: list, element_type: str) -> Column:
+    return F.from_json(F.lit(json.dumps(values, default=str)), f"array<{element_type}>")
 
-    ``deliveries`` are those of the ``firings``. The result has a row for every product.
-    """
-    firings = sorted(firings)
-    arrivals = F.lit([firing.arrival for firing in firings]).cast("array<bigint>")
-    days = F.lit([firing.day.isoformat() for firing in firings]).cast("array<date>")
 
+def _activity(lines: DataFrame, deliveries: DataFrame, firings: Sequence[Firing], days: Column) -> DataFrame:
+    """Per product, its ``steps``: each delivery, and the demand after each firing (0 is before the first)."""
     incoming = deliveries.select(
         "product_id",
         F.array_position(days, F.col("restock_date")).cast("int").alias("firing"),
         F.col("units").alias("incoming"),
-        _sortable(F.col("expiry_date")).alias("expiry"),
+        F.expr(f"coalesce(expiry_date, {_NEVER}) AS expiry"),
     )
+    arrivals = _array_of([firing.arrival for firing in firings], "bigint")
     demand = (
         lines.where(F.col("quantity") > 0)
         .groupBy("product_id", count_up_to(arrivals, F.col("arrival"), len(firings)).alias("firing"))
         .agg(F.sum("quantity").alias("demand"))
     )
-    activity = (
-        incoming.unionByName(demand, allowMissingColumns=True)
+    return (
+        spread(incoming.unionByName(demand, allowMissingColumns=True), "product_id")
         .fillna({"incoming": 0, "demand": 0})
         .groupBy("product_id")
         .agg(
@@ -79,110 +124,48 @@ def advance(
             F.sum("demand").alias("demand"),
         )
     )
-    shelves = (
-        products.select("product_id")
+
+
+def advance(
+    stock: DataFrame, products: DataFrame, lines: DataFrame, deliveries: DataFrame, firings: Sequence[Firing]
+) -> DataFrame:
+    """``stock`` after ``lines``, which are distinct and have a position of ``arrival``.
+
+    ``deliveries`` are those of the ``firings``. The result has a row for every product.
+    """
+    firings = sorted(firings)
+    days = _array_of([firing.day for firing in firings], "date")
+    opening = scan(F.col("slots.units"), F.lit(0).cast("long"), lambda total, units: total + units)
+    return (
+        spread(products.select("product_id"), "product_id")
         .join(stock, "product_id", "left")
-        .join(activity, "product_id", "left")
+        .join(_activity(lines, deliveries, firings, days), "product_id", "left")
         .fillna(0, [*MOVEMENTS, "on_hand", "incoming", "demand"])
         .withColumns({name: F.coalesce(name, F.array()) for name in ("lots", "steps")})
+        .withColumns({"slots": F.expr(_SLOTS), "days": days, "latest_day": F.array_max(days)})
+        .withColumns({"steps": F.expr(_STEPS), "opening": opening})
+        .withColumn("outcome", F.expr(_OUTCOME))
+        .selectExpr(
+            "*",
+            "coalesce(try_element_at(outcome.upto, -1), 0) AS closing",
+            "aggregate(outcome.discards.units, 0L, (total, units) -> total + units) AS discarded",
+        )
+        .withColumn("taken", F.expr("on_hand + incoming - discarded - closing"))
+        .selectExpr(
+            "product_id",
+            "received + incoming AS received",
+            "sold + taken AS sold",
+            "lost + demand - taken AS lost",
+            "expired + discarded AS expired",
+            "closing AS on_hand",
+            f"{_LOTS_LEFT} AS lots",
+            "outcome.discards AS latest_discards",
+        )
     )
-    return _close(_fold(_with_cleanups(_with_slots(shelves), days), days))
 
 
 def discard_entries(stock: DataFrame) -> DataFrame:
     """Log entries for what the latest ``advance`` discarded."""
     discards = stock.select("product_id", F.inline("latest_discards"))
-    return log_entries(discards.groupBy("product_id", "day").agg(F.sum("units").alias("units")), EXPIRED, "day", "units")
-
-
-def _sortable(expiry_date: Column) -> Column:
-    """Goods without an expiry date go last."""
-    return F.coalesce(expiry_date, F.lit(date.max))
-
-
-def _with_slots(shelves: DataFrame) -> DataFrame:
-    """Add ``slots``: the lots on hand and an empty place for each delivery to come, by expiry."""
-
-    def slot(expiry: Column, units: Column, firing: Column) -> Column:
-        return F.struct(expiry.alias("expiry"), units.alias("units"), firing.alias("first_firing"))
-
-    held = F.transform("lots", lambda lot: slot(_sortable(lot["expiry_date"]), lot["units"], F.lit(1)))
-    coming = F.transform(
-        F.filter("steps", lambda step: step["incoming"] > 0),
-        lambda step: slot(step["expiry"], F.lit(0).cast("long"), step["firing"]),
-    )
-    return shelves.withColumn("slots", F.sort_array(F.concat(held, coming)))
-
-
-def _with_cleanups(shelves: DataFrame, days: Column) -> DataFrame:
-    """Add an idle step at the first firing that would discard each slot, and put the steps in order."""
-
-    def cleanup(slot: Column) -> Column:
-        discards = F.transform(days, lambda day, index: (index + 1 >= slot["first_firing"]) & (day > slot["expiry"]))
-        nothing = F.lit(0).cast("long")
-        return F.struct(
-            F.array_position(discards, True).cast("int").alias("firing"),
-            nothing.alias("demand"),
-            nothing.alias("incoming"),
-            slot["expiry"].alias("expiry"),
-        )
-
-    perishing = F.filter("slots", lambda slot: slot["expiry"] < F.array_max(days))
-    return shelves.withColumn("steps", F.sort_array(F.concat("steps", F.transform(perishing, cleanup))))
-
-
-def _fold(shelves: DataFrame, days: Column) -> DataFrame:
-    """Run the steps. ``upto`` holds, for each slot, the units on hand in it and in all earlier slots."""
-
-    def state(upto: Column, discards: Column) -> Column:
-        return F.struct(upto.alias("upto"), discards.alias("discards"))
-
-    def dated(step: Column) -> Column:
-        day = F.get(days, step["firing"] - 1)
-        stale_slots = F.size(F.filter("slots", lambda slot: slot["expiry"] < day))
-        return F.struct(
-            *[step[name].alias(name) for name in ("demand", "incoming", "expiry")],
-            day.alias("day"),
-            stale_slots.alias("stale_slots"),
-        )
-
-    def apply(now: Column, step: Column) -> Column:
-        dead_on_arrival = F.when(step["expiry"] < step["day"], step["incoming"]).otherwise(0)
-        spoilt = F.coalesce(F.get(now["upto"], step["stale_slots"] - 1), F.lit(0)) + dead_on_arrival
-
-        def left(slot: Column, units: Column) -> Column:
-            added = F.when(slot["expiry"] >= step["expiry"], step["incoming"]).otherwise(0)
-            return F.greatest(units + added - spoilt - step["demand"], F.lit(0))
-
-        logged = F.concat(now["discards"], F.array(F.struct(step["day"].alias("day"), spoilt.alias("units"))))
-        return state(F.zip_with("slots", now["upto"], left), F.when(spoilt > 0, logged).otherwise(now["discards"]))
-
-    running_units = scan(F.col("slots"), F.lit(0).cast("long"), lambda total, slot: total + slot["units"])
-    opening = state(F.slice(running_units, 2, F.size("slots")), F.array().cast(_DISCARDS))
-    return shelves.withColumn("outcome", F.aggregate(F.transform("steps", dated), opening, apply))
-
-
-def _close(shelves: DataFrame) -> DataFrame:
-    """Turn the outcome of the steps back into lots and totals."""
-    upto, discards = F.col("outcome.upto"), F.col("outcome.discards")
-
-    def units_upto(index: Column) -> Column:
-        return F.coalesce(F.get(upto, index), F.lit(0))
-
-    def lot(slot: Column, index: Column) -> Column:
-        expiry_date = F.when(slot["expiry"] < date.max, slot["expiry"])
-        return F.struct(expiry_date.alias("expiry_date"), (units_upto(index) - units_upto(index - 1)).alias("units"))
-
-    closing = units_upto(F.size(upto) - 1)
-    expired = F.aggregate(discards, F.lit(0).cast("long"), lambda total, discard: total + discard["units"])
-    sold = F.col("on_hand") + F.col("incoming") - expired - closing
-    return shelves.select(
-        "product_id",
-        (F.col("received") + F.col("incoming")).alias("received"),
-        (F.col("sold") + sold).alias("sold"),
-        (F.col("lost") + F.col("demand") - sold).alias("lost"),
-        (F.col("expired") + expired).alias("expired"),
-        closing.alias("on_hand"),
-        F.filter(F.transform("slots", lot), lambda held: held["units"] > 0).alias("lots"),
-        discards.alias("latest_discards"),
-    )
+    per_day = discards.groupBy("product_id", "day").agg(F.sum("units").alias("units"))
+    return log_entries(per_day, EXPIRED, "day", "units")

@@ -11,7 +11,7 @@ from tillworks.functions.labels import by_label, sections
 from tillworks.functions.text import make_id
 from tillworks.operators.distributions import is_finite
 from tillworks.operators.groups import with_share
-from tillworks.operators.joins import lookup, spread
+from tillworks.operators.joins import lookup, measured, spread
 from tillworks.operators.ordering import running_total
 
 # Posts per role in a large store, by department, and how many fewer the smaller stores get.
@@ -45,7 +45,7 @@ def posts(stores: DataFrame, roles: DataFrame, posts_saved: Mapping[str, int] =
     per_size = running_total(per_size, F.col("posts"), "last_post", order_by=["department", "role"], within=["saved"])
     sized = stores.select("store_id", by_label("store_size", posts_saved, 0).alias("saved"))
     return (
-        lookup(spread(sized, "store_id"), per_size, "saved", "inner", keys_from=sized)
+        lookup(spread(sized, "store_id"), measured(per_size), "saved", "inner", keys_from=sized)
         .withColumn("post_no", F.explode(F.sequence(F.col("last_post") - F.col("posts") + 1, "last_post")))
         .select(
             make_id("EM", F.col("store_id"), F.col("post_no")).alias("emp_id"),

@@ -10,7 +10,7 @@ from tillworks.functions.draws import SEED, one_of, random_bits, uniform
 from tillworks.functions.text import make_id
 from tillworks.operators.catalogue import stock_codes
 from tillworks.operators.groups import first_per_key
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import lookup, measured
 from tillworks.operators.ordering import number_rows
 from tillworks.sources.schemas import PRICE, TOTAL
 
@@ -24,7 +24,8 @@ def price_list(products: DataFrame, seed: int = SEED) -> DataFrame:
     vendors = number_rows(stock_codes(products), "vendor_no", order_by=["first_product"]).select(
         "subcategory", "vendor_no", make_id("VE", F.col("code"), F.col("vendor_no")).alias("vendor_id")
     )
-    offers = lookup(products.select("product_id", "subcategory", "cost_price"), vendors, "subcategory", "inner")
+    costs = products.select("product_id", "subcategory", "cost_price")
+    offers = lookup(costs, measured(vendors), "subcategory", "inner")
     rebate = LOWEST_REBATE + (HIGHEST_REBATE - LOWEST_REBATE) * uniform("rebate", "product_id", seed=seed)
     return number_rows(offers, "offer_no", order_by=["vendor_no", "product_id"]).select(
         "product_id",

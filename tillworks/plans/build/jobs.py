@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillworks.functions.dates import TRADING_YEAR, order_date
 from tillworks.operators import calendar, catalogue, customers, orders, pricing, restocking, sales, staffing, vendors
@@ -56,7 +58,7 @@ def build_all_tables(
         "restock_dates": lambda: _restock_dates(tables["inventory_lookup"].read()),
     }
 
-    def build(name, recipe):
+    def build(name: str, recipe: Callable[[], DataFrame]) -> None:
         tables[name].replace(recipe())
 
     for step in (recipes, follow_ups):
@@ -66,7 +68,8 @@ def build_all_tables(
 
 def product_assortment_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Expand the nested catalogue into each store's product list, trimmed to the store's size."""
-    return _replace("assortment", catalogue.assortment(*read_tables(spark, data_dir, "stores", "master_catalogue")), out_dir)
+    stores, master = read_tables(spark, data_dir, "stores", "master_catalogue")
+    return _replace("assortment", catalogue.assortment(stores, master), out_dir)
 
 
 def staffing_plan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -115,8 +118,8 @@ def holiday_calendar(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Expand the holidays into a lookup by day, and write it with the holiday and holiday restock dates."""
     folder = output_folder(spark, out_dir)
     events = read_table(spark, data_dir, "calendar_events")
-    days = calendar.holiday_lookup(events)
-    contents = {"holiday_lookup": days, "holiday_dates": days, "holiday_restock": calendar.holiday_restock_dates(events)}
+    days, restock_days = calendar.holiday_lookup(events), calendar.holiday_restock_dates(events)
+    contents = {"holiday_lookup": days, "holiday_dates": days, "holiday_restock": restock_days}
     side_by_side(spark, {name: partial(_replace, name, rows, folder) for name, rows in contents.items()})
     return days
 
@@ -164,9 +167,8 @@ def price_endings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def basket_category_cap(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the basket limits: write the lines that stay, and return those that fall out."""
-    folder = output_folder(spark, out_dir)
-    lines, products = read_tables(spark, data_dir, "order_lines", "products")
-    dropped = Table(spark, f"{folder}/lines_over_limits").replace(orders.over_basket_limits(lines, products)).read()
-    Table(spark, f"{folder}/lines_within_limits").replace(orders.without_lines(lines, dropped))
-    return dropped
+    """Apply the basket limits, write the lines that stay beside those that fall out, and return the latter."""
+    judged = orders.apply_basket_limits(*read_tables(spark, data_dir, "order_lines", "products"))
+    table = Table(spark, f"{output_folder(spark, out_dir)}/limited_baskets")
+    table.replace(judged.withColumn("stays", F.col("reason").isNull()))
+    return table.read().where(~F.col("stays")).select("line_order_id", "order_id", "category", "reason", "occurrence")

@@ -1,5 +1,6 @@
 WITH timed AS (
-    SELECT *, epoch_us(order_datetime) AS moment, min(epoch_us(order_datetime)) OVER (PARTITION BY period_days) AS anchor
+    SELECT *, epoch_us(order_datetime) AS moment,
+           min(epoch_us(order_datetime)) OVER (PARTITION BY period_days) AS anchor
     FROM {{lines_with_period}}
 )
 SELECT product_id, make_timestamp(moment - (moment - anchor) % (period_days * 86400000000))::DATE AS restock_date,

@@ -1,7 +1,9 @@
 WITH labelled AS (
     SELECT cart_size,
-           unnest(['all', 'holiday', 'day_kind', 'discount', 'month', 'normal_day_discount', 'normal_day_month']) AS section,
-           unnest(['all', holiday, CASE WHEN holiday = 'Normal Day' THEN holiday WHEN holiday IS NOT NULL THEN 'Holiday' END,
+           unnest(['all', 'holiday', 'day_kind', 'discount', 'month', 'normal_day_discount',
+               'normal_day_month']) AS section,
+           unnest(['all', holiday, CASE WHEN holiday = 'Normal Day' THEN holiday WHEN holiday IS NOT NULL
+               THEN 'Holiday' END,
                    discount_flag::VARCHAR, month(visit_date)::VARCHAR,
                    if(holiday = 'Normal Day', discount_flag::VARCHAR, NULL),
                    if(holiday = 'Normal Day', month(visit_date)::VARCHAR, NULL)]) AS label

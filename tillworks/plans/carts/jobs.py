@@ -32,6 +32,11 @@ def cart_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploration.size_boxes(_visits(spark, data_dir))
 
 
+def cart_day_kind_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace density curves of cart size on holidays and on normal days, for violin plots."""
+    return exploration.size_violins(_visits(spark, data_dir))
+
+
 def cart_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the numeric visit columns with each other, to check features before modelling."""
     return exploration.correlations(_visits(spark, data_dir))
@@ -68,10 +73,10 @@ def cart_linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.ranked_coefficients(spark, CartModel.fit("linear", training))
 
 
-def cart_residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the linear model by the distribution of its residuals on held-out visits."""
+def cart_residual_histogram(spark: SparkSession, data_dir: str, model: str = "linear") -> DataFrame:
+    """Check a model, by default the linear one, by the distribution of its residuals on held-out visits."""
     training, test_visits = _study(spark, data_dir)
-    return evaluation.residual_histogram(CartModel.fit("linear", training), test_visits)
+    return evaluation.residual_histogram(CartModel.fit(model, training), test_visits)
 
 
 def cart_forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Jobs that estimate demand, and that draw products and customers for orders."""
+"""Jobs that estimate demand, and that draw products, cashiers and customers for orders."""
 
 from __future__ import annotations
 
@@ -39,6 +39,17 @@ def weighted_product_pick(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.popular_product_per_order(*read_tables(spark, data_dir, "order_lines", "products"))
 
 
+def range_product_pick(spark: SparkSession, data_dir: str, year: int = TRADING_YEAR) -> DataFrame:
+    """Draw a product for every order: a category by the day's mix, then down the store's range."""
+    inputs = read_tables(spark, data_dir, "order_lines", "products", "master_catalogue", "calendar_events")
+    return sampling.likely_product_per_order(*inputs, year)
+
+
+def cashier_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assign every order to one of its store's till staff, drawn evenly."""
+    return sampling.cashier_per_order(*read_tables(spark, data_dir, "order_lines", "employees"))
+
+
 def customer_pool_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign customers to orders in turn, from a pool in which loyal customers stand more often."""
     return sampling.customers_in_turn(*read_tables(spark, data_dir, "shoppers", "order_lines"))

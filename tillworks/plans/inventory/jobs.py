@@ -105,7 +105,8 @@ def fifo_shortage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_reorder(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Refill a product, with a costed supplier request, whenever an order takes it below its threshold."""
-    lines, stock, products, offers = read_tables(spark, data_dir, "order_lines", "stock_batches", "products", "vendor_offers")
+    lines, stock = read_tables(spark, data_dir, "order_lines", "stock_batches")
+    products, offers = read_tables(spark, data_dir, "products", "vendor_offers")
     requests = reordering.refill_requests(lines, stock, products, offers, reordering.default_policy(products, stock))
     return Table(spark, f"{output_folder(spark, out_dir)}/refill_requests").replace(requests).read()
 

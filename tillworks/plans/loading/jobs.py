@@ -9,6 +9,7 @@ from tillworks.functions.amounts import money_sum
 from tillworks.functions.dates import order_date
 from tillworks.operators import records
 from tillworks.operators.groups import each_line_once
+from tillworks.operators.joins import absent_from
 from tillworks.operators.profiling import row_counts
 from tillworks.operators.records import CUSTOMER_FILES, MARKUP_FILES, ORDER_FILES, PLACE
 from tillworks.sources import folders
@@ -47,11 +48,12 @@ def load_warehouse(
     """
     sources = read_named(spark, data_dir, WAREHOUSE_TABLES)
     warehouse = Warehouse(spark, f"{output_folder(spark, out_dir)}/warehouse")
-    warehouse.load(sources, load_id or folders.fingerprint(spark, [table_path(spark, data_dir, n) for n in sources]))
+    load_id = load_id or folders.fingerprint(spark, [table_path(spark, data_dir, name) for name in sources])
+    warehouse.load(sources, load_id)
     counts = row_counts(
         rows_read=sources,
-        rows_loaded={name: table.read() for name, table in warehouse.tables.items()},
-        rows_rejected={name: table.read() for name, table in warehouse.quarantines.items()},
+        rows_loaded={name: table.written(load_id) for name, table in warehouse.tables.items()},
+        rows_rejected={name: table.written(load_id) for name, table in warehouse.quarantines.items()},
     )
     return counts.withColumn("rows_duplicate", F.col("rows_read") - F.col("rows_loaded") - F.col("rows_rejected"))
 
@@ -86,7 +88,8 @@ def load_batch_rollback(
 ) -> DataFrame:
     """Stage each order file batch by batch, up to the batch with its first error, and report how far it got."""
     staging = Table(spark, f"{output_folder(spark, out_dir)}/staged_orders")
-    return files.stage_strictly(staging, read_landing(spark, data_dir), read_table(spark, data_dir, "products"), batch_size)
+    products = read_table(spark, data_dir, "products")
+    return files.stage_strictly(staging, read_landing(spark, data_dir), products, batch_size)
 
 
 def load_resume(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -102,9 +105,10 @@ def merge_order_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Insert the landed order lines that the order table lacks, and describe the merged table by date."""
     schema = extended(ORDER_LINES_BY_DATE, file_name=TEXT)
     table = Table(spark, f"{output_folder(spark, out_dir)}/merged_orders", schema, partition_by="order_date")
-    history = read_table(spark, data_dir, "order_lines").distinct().withColumn("file_name", F.lit(None).cast(TEXT))
-    table.replace(history.withColumn("order_date", order_date()), "initial")
-    insert_missing(table, _landed_orders(spark, data_dir).withColumn("order_date", order_date()), ["line_order_id"])
+    history = read_table(spark, data_dir, "order_lines")
+    new_lines = absent_from(_landed_orders(spark, data_dir), table.read(default=history), ["line_order_id"])
+    initial = history.distinct().withColumns({"order_date": order_date(), "file_name": F.lit(None).cast(TEXT)})
+    table.replace(initial, "initial").append(new_lines.withColumn("order_date", order_date()))
     return table.read().groupBy("order_date").agg(
         F.count("*").alias("lines"),
         F.count("file_name").alias("inserted_lines"),

@@ -1,6 +1,7 @@
 WITH judged AS (
     SELECT file_name, line_no, row_number() OVER (PARTITION BY file_name ORDER BY line_no) AS place,
-           reason IS NOT NULL OR row_number() OVER (PARTITION BY file_name, reason, line_order_id ORDER BY line_no) > 1 AS bad
+           reason IS NOT NULL OR row_number() OVER (PARTITION BY file_name, reason,
+               line_order_id ORDER BY line_no) > 1 AS bad
     FROM {{order_records}}
 ), files AS (
     SELECT file_name, count(line_no) AS data_lines, min(line_no) FILTER (WHERE bad) AS first_bad_line,

@@ -1,6 +1,7 @@
 WITH texts AS (
     SELECT file_name, line_no, fields[list_position(names, 'product_id')] AS product_id,
-           [fields[list_position(names, name)] FOR name IN ['markup', 'normal_day_discount', 'holiday_discount']] AS rates
+           [fields[list_position(names, name)]
+               FOR name IN ['markup', 'normal_day_discount', 'holiday_discount']] AS rates
     FROM {{landed_records}} WHERE starts_with(file_name, 'markup/') AND complete
 ), latest AS (
     SELECT product_id, file_name, [try_cast(rate AS DECIMAL(5, 2)) FOR rate IN rates] AS parsed

@@ -4,6 +4,7 @@ FROM (
            try_cast(rating::VARCHAR AS DECIMAL(3, 1))::DECIMAL(10, 2) AS stored_value
     FROM products
     UNION ALL
-    SELECT 'employees', emp_id, 'hourly_rate', hourly_rate, try_cast(hourly_rate::VARCHAR AS DECIMAL(10, 2)) FROM employees
+    SELECT 'employees', emp_id, 'hourly_rate', hourly_rate, try_cast(hourly_rate::VARCHAR AS DECIMAL(10, 2))
+    FROM employees
 )
 WHERE raw_value IS DISTINCT FROM stored_value::VARCHAR::DOUBLE

@@ -15,8 +15,10 @@ SELECT 'products', product_id, unnest(['product_id', 'store_id', 'category', 'su
        unnest([product_id, store_id, category, subcategory, product_name, "variant"]), unnest([25, 25, 24, 28, 60, 59])
 FROM products
 UNION ALL
-SELECT 'shoppers', customer_id, unnest(['customer_id', 'name', 'gender', 'phone_number', 'email', 'address', 'recurring']),
-       unnest([customer_id, name, gender, phone_number, email, address, recurring]), unnest([25, 50, 6, 16, 75, 100, 30])
+SELECT 'shoppers', customer_id, unnest(['customer_id', 'name', 'gender', 'phone_number', 'email', 'address',
+       'recurring']),
+       unnest([customer_id, name, gender, phone_number, email, address, recurring]),
+       unnest([25, 50, 6, 16, 75, 100, 30])
 FROM shoppers
 UNION ALL
 SELECT 'vendor_offers', vendor_unique_id, unnest(['vendor_unique_id', 'vendor_id', 'vendor_name', 'product_id']),

@@ -6,7 +6,8 @@ WITH observed AS (
     UNION ALL SELECT 'products.markup', 30, (markup * 100)::BIGINT FROM products
 ), ranges AS (
     SELECT series, bins, avg(cents) / 100 AS series_mean,
-           min(cents) - if(min(cents) = max(cents), 50, 0) AS low, max(cents) + if(min(cents) = max(cents), 50, 0) AS high
+           min(cents) - if(min(cents) = max(cents), 50, 0) AS low,
+           max(cents) + if(min(cents) = max(cents), 50, 0) AS high
     FROM observed WHERE cents IS NOT NULL GROUP BY series, bins
 ), edges AS (
     SELECT *, unnest(range(1, bins + 1))::INT AS bin_no FROM ranges

@@ -11,5 +11,6 @@ WITH RECURSIVE bought AS (
     FROM found f JOIN bought b ON b.order_id = f.order_id AND b.subcategory > f.subcategories[-1]
     QUALIFY count(*) OVER (PARTITION BY f.subcategories, b.subcategory) >= (SELECT greatest(5, n / 500) FROM total)
 )
-SELECT subcategories, len(subcategories)::INT AS set_size, count(*) AS baskets, count(*) / (SELECT n FROM total) AS support
+SELECT subcategories, len(subcategories)::INT AS set_size, count(*) AS baskets,
+       count(*) / (SELECT n FROM total) AS support
 FROM found GROUP BY subcategories

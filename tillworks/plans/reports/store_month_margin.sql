@@ -7,5 +7,6 @@ WITH months AS (
     FROM {{priced_lines}} WHERE unit_price IS NOT NULL AND store_id IS NOT NULL GROUP BY 1, 2
 )
 SELECT store_id, month_start, region, lines, orders, units AS quantity, rule_sales, cost,
-       (rule_sales - cost)::DECIMAL(28, 2) AS margin, (rule_sales - cost) / nullif(rule_sales, 0) AS margin_rate, till_gap
+       (rule_sales - cost)::DECIMAL(28, 2) AS margin, (rule_sales - cost) / nullif(rule_sales, 0) AS margin_rate,
+       till_gap
 FROM months LEFT JOIN stores USING (store_id)

@@ -1,7 +1,7 @@
 """Backfills: each feeds the stored history to a streaming job in several deliveries, with a restart after each.
 
 The job's tables and checkpoint stay in its folder under ``out_dir``, so it can go live from there
-with ``start()``. A backfill lands the whole history again, so give each run a new ``out_dir``.
+with ``start()``. Running a backfill into the same folder again only finishes what is missing.
 """
 
 from __future__ import annotations

@@ -29,3 +29,11 @@ def fits_one_task(rows: DataFrame) -> bool:
     inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
     total = sum(_estimate(inputs.apply(index)) for index in range(inputs.size()))
     return total <= _settings(rows).filesMaxPartitionBytes()
+
+
+def task_count(rows: DataFrame) -> int:
+    """The number of shuffle partitions, but no more than one per core if the inputs of ``rows`` are small."""
+    spark = rows.sparkSession
+    if fits_one_task(rows):
+        return min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return shuffle_partitions(spark)

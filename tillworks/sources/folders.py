@@ -53,3 +53,11 @@ def make_scratch(spark: SparkSession, parent: str) -> str:
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return path
+
+
+def hand_over(spark: SparkSession, folder: str, new_parent: str) -> None:
+    """Move a finished ``folder`` into ``new_parent``, so that its files appear there together."""
+    file_system, source = _locate(spark, folder)
+    _, target = _locate(spark, f"{new_parent}/{source.getName()}")
+    if not (file_system.mkdirs(target.getParent()) and file_system.rename(source, target)):
+        raise OSError(f"Could not move {folder} into {new_parent}")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tillworks.sizes import task_count
 from tillworks.sources import folders
 from tillworks.sources.inputs import read_table
 from tillworks.workspace import stage
@@ -53,7 +54,7 @@ def number_lines(scanned: DataFrame, landing_dir: str) -> DataFrame:
         .select("path", "block", "file_name", (lines_so_far - F.col("last_read")).alias("shift"))
     )
     line_no = F.col("read_no") + F.col("shift")
-    return lines.join(blocks, ["path", "block"]).select("file_name", line_no.alias("line_no"), "line_text")
+    return lines.join(stage(blocks), ["path", "block"]).select("file_name", line_no.alias("line_no"), "line_text")
 
 
 def read_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +66,7 @@ def read_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_files(landing_lines: DataFrame, folder: str) -> None:
-    """Turn stored lines back into text files in ``folder``, a large file in parts.
+    """Turn stored lines back into text files in a new ``folder``, a large file in parts.
 
     A header that was lost leaves its line blank, so that no record is taken for the header.
     """
@@ -76,5 +77,6 @@ def write_files(landing_lines: DataFrame, folder: str) -> None:
         .select("file_name", F.lit(1).alias("line_no"), F.lit("").alias("line_text"))
     )
     place = ["file_name", "line_no"]
-    ordered = landing_lines.unionByName(lost_headers).repartitionByRange(*place).sortWithinPartitions(*place)
-    ordered.drop("line_no").write.mode("append").partitionBy("file_name").text(folder)
+    tasks = task_count(landing_lines)
+    ordered = landing_lines.unionByName(lost_headers).repartitionByRange(tasks, *place).sortWithinPartitions(*place)
+    ordered.drop("line_no").write.partitionBy("file_name").text(folder)

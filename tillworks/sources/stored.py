@@ -10,12 +10,13 @@ A table has one writer at a time.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillworks.sizes import fits_one_task, shuffle_partitions
+from tillworks.sizes import fits_one_task, task_count
 from tillworks.sources import folders, formats
 from tillworks.sources.inputs import parameter_table
 
@@ -54,26 +55,31 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._finished())
+        return any(self._finished(reversed(self._attempts())))
+
+    def has(self, label: str) -> bool:
+        """Whether the write with this label has finished."""
+        return self._labelled(label) is not None
 
     def labels(self) -> list[str]:
         """Labels of the finished writes, oldest first."""
-        return [version.label for version in self._finished() if version.label]
+        return [version.label for version in self._finished(self._attempts()) if version.label]
 
     def read(self, *, before: str | None = None, default: DataFrame | None = None) -> DataFrame:
         """The table's rows, or the rows that it had before the write labelled ``before``.
 
         If nothing had been written by then, the result is ``default`` or else empty.
         """
-        versions = self._finished()
-        labels = [version.label for version in versions]
-        if before is not None and before in labels:
-            versions = versions[: labels.index(before)]
-        return default if not versions and default is not None else self._load(self._visible(versions))
+        attempts = self._attempts()
+        if before is not None and (limit := self._labelled(before)):
+            attempts = attempts[: attempts.index(limit)]
+        visible = self._visible(attempts)
+        return default if not visible and default is not None else self._load(visible)
 
     def written(self, label: str) -> DataFrame:
-        """The rows of the one write with this label."""
-        return self._load([version.folder for version in self._finished() if version.label == label])
+        """The rows of the one write with this label; none if it hasn't finished."""
+        version = self._labelled(label)
+        return self._load([version.folder] if version else [])
 
     def replace(self, rows: DataFrame, label: str | None = None) -> Table:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
@@ -89,37 +95,56 @@ class Table:
             raise ValueError(f"{self.path} has no partition column")
         return self._write(rows, _PARTITIONS, label)
 
+    def compact(self) -> Table:
+        """Rewrite the table as one version. Run it now and then on tables that a stream appends to."""
+        return self.replace(self.read())
+
     def current_folders(self) -> list[str]:
         """The folders that hold the table's rows, for tools that read the files themselves."""
-        return self._visible(self._finished())
+        return self._visible(self._attempts())
 
     def superseded(self) -> list[str]:
-        """The version folders from before the latest full replacement, which ``read`` no longer uses."""
-        latest = max((version.number for version in self._finished() if version.mode == _REPLACE), default=0)
-        return [version.folder for version in self._attempts() if version.number < latest]
+        """The version folders from before the latest full replacement, which ``read`` no longer uses.
+
+        Their labels go with them, so keep those whose work might still be run again.
+        """
+        attempts = self._attempts()
+        live = self._live(attempts)
+        return [version.folder for version in attempts if live and version.number < live[-1].number]
 
     def _attempts(self) -> list[_Version]:
         matches = filter(None, map(_VERSION_NAME.fullmatch, folders.names_in(self.spark, self.path)))
         return sorted(_Version(int(m[1]), m[2], m[3], f"{self.path}/{m[0]}") for m in matches)
 
-    def _finished(self) -> list[_Version]:
-        return [v for v in self._attempts() if folders.exists(self.spark, f"{v.folder}/_SUCCESS")]
+    def _finished(self, attempts: Iterable[_Version]) -> Iterator[_Version]:
+        return (version for version in attempts if folders.exists(self.spark, f"{version.folder}/_SUCCESS"))
+
+    def _labelled(self, label: str) -> _Version | None:
+        return next(self._finished(version for version in self._attempts() if version.label == label), None)
+
+    def _live(self, attempts: list[_Version]) -> list[_Version]:
+        """The finished versions, newest first, back to the latest full replacement."""
+        live = []
+        for version in self._finished(reversed(attempts)):
+            live.append(version)
+            if version.mode == _REPLACE:
+                break
+        return live
 
     def _partitions(self, version: _Version) -> set[str]:
         names = folders.names_in(self.spark, version.folder)
         return {name for name in names if name.startswith(f"{self.partition_by}=")}
 
-    def _visible(self, versions: list[_Version]) -> list[str]:
+    def _visible(self, attempts: list[_Version]) -> list[str]:
+        live = self._live(attempts)
         visible: list[str] = []
         replaced: set[str] = set()
-        for version in reversed(versions):
+        for version in live:
             if replaced:
                 visible += [f"{version.folder}/{name}" for name in sorted(self._partitions(version) - replaced)]
             else:
                 visible.append(version.folder)
-            if version.mode == _REPLACE or version is versions[0]:
-                break
-            if version.mode == _PARTITIONS:
+            if version.mode == _PARTITIONS and version is not live[-1]:
                 replaced |= self._partitions(version)
         return visible
 
@@ -134,7 +159,7 @@ class Table:
     def _write(self, rows: DataFrame, mode: str, label: str | None) -> Table:
         if self.schema is None:
             self.schema = rows.schema
-        if label is not None and label in self.labels():
+        if label is not None and self.has(label):
             return self
         number = 1 + max((version.number for version in self._attempts()), default=0)
         name = f"version={number:06d}-{mode}" + ("" if label is None else f"-{label}")
@@ -157,5 +182,5 @@ class Table:
         small table to one task, although creating them is then most of the work.
         """
         if fits_one_task(rows):
-            return rows.repartition(shuffle_partitions(self.spark), self.partition_by)
+            return rows.repartition(task_count(rows), self.partition_by)
         return rows.hint("rebalance", self.partition_by)

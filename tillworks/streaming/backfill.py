@@ -6,15 +6,19 @@ landing folder, and the job is restarted from its checkpoint to catch up with it
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import uuid
+from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.draws import random_bits
+from tillworks.sources import folders
 from tillworks.sources.landing import write_files
 from tillworks.streaming.base import StreamJob
 from tillworks.streaming.files import OrderFileLoader
+from tillworks.workspace import side_by_side
 
 DELIVERIES = 3
 
@@ -34,15 +38,33 @@ def in_ascending_order(rows: DataFrame, position: Column, deliveries: int = DELI
     return bounded + [rows.where(position >= start) for start in starts[-1:]]
 
 
+def _feed(
+    job: StreamJob, deliveries: Iterable[DataFrame], write: Callable[[DataFrame, str], None], watched_dir: str
+) -> None:
+    """Write all deliveries at once where the job can't see them, then let them land one by one.
+
+    Once any has landed, a rerun lands the rest of that same set and nothing else.
+    """
+    spark, waiting_dir = job.spark, f"{job.landing_dir}-waiting"
+    landed = [name for name in folders.names_in(spark, watched_dir) if name.startswith("backfill-")]
+    if landed:
+        backfill = landed[0].rpartition("-")[0]
+        job.catch_up()
+    else:
+        backfill = f"backfill-{uuid.uuid4().hex}"
+        paths = {f"{waiting_dir}/{backfill}-{number:06d}": rows for number, rows in enumerate(deliveries)}
+        side_by_side(spark, {path: partial(write, rows, path) for path, rows in paths.items()})
+    for name in folders.names_in(spark, waiting_dir):
+        if name.startswith(backfill):
+            folders.hand_over(spark, f"{waiting_dir}/{name}", watched_dir)
+            job.catch_up()
+
+
 def feed_order_lines(job: StreamJob, deliveries: Iterable[DataFrame]) -> None:
     """Land each delivery of order lines as Parquet files, and let ``job`` process it."""
-    for delivery in deliveries:
-        delivery.write.mode("append").parquet(job.landing_dir)
-        job.catch_up()
+    _feed(job, deliveries, lambda rows, folder: rows.write.parquet(folder), job.landing_dir)
 
 
 def feed_files(job: OrderFileLoader, deliveries: Iterable[DataFrame]) -> None:
     """Land each delivery of stored text lines as CSV files, and let ``job`` process it."""
-    for delivery in deliveries:
-        write_files(delivery, job.watched_dir)
-        job.catch_up()
+    _feed(job, deliveries, write_files, job.watched_dir)

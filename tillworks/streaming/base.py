@@ -26,7 +26,7 @@ class StreamJob(ABC):
 
     def source(self) -> DataFrame:
         """The stream: by default Parquet files of order lines. Override it to read from elsewhere."""
-        return self.spark.readStream.schema(ORDER_LINES).parquet(self.landing_dir)
+        return self.spark.readStream.schema(ORDER_LINES).options(recursiveFileLookup=True).parquet(self.landing_dir)
 
     @abstractmethod
     def apply(self, delivery: DataFrame, label: str) -> None:

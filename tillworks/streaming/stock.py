@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from tillworks.sources.schemas import DATE, INT, LONG, STOCK_BATCHES, TEXT, reco
 from tillworks.streaming.base import StreamJob
 from tillworks.warehouse.merges import insert_missing
 from tillworks.warehouse.stockroom import INVENTORY_LOG
+from tillworks.workspace import side_by_side
 
 _FIRINGS = record(restock_date=DATE, arrival=LONG)
 _LAST_ARRIVAL = 2**63 - 1
@@ -112,9 +115,10 @@ class StockKeeper(_ScheduledJob):
         return self.table("deducted_lines", schema)
 
     def apply(self, delivery: DataFrame, label: str) -> None:
-        deliveries = scheduled_deliveries(self._fire(delivery, label), self.products)
+        first_steps = {step.__name__: partial(step, delivery, label) for step in (self._fire, self._new_lines)}
+        bookings, lines = side_by_side(self.spark, first_steps).values()
+        deliveries = scheduled_deliveries(bookings, self.products)
         firings = [shelves.Firing(row.arrival, row.restock_date) for row in self.fired.written(label).collect()]
-        lines = self._new_lines(delivery, label)
         self.stock.replace(shelves.advance(self.stock.read(), self.products, lines, deliveries, firings), label)
         self._write_log(deliveries, label, shelves.discard_entries(self.stock.written(label)))
 

@@ -29,7 +29,7 @@ def accumulate(table: Table, changes: DataFrame, measures: Mapping[str, Callable
     ``measures`` says how two values of each measure combine; all other columns form the key. Only
     the partitions that the changes touch are read and written.
     """
-    if label in table.labels():
+    if table.has(label):
         return table
     if not table.exists():
         return table.replace(changes, label)

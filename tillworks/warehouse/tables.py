@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.operators.audits import with_violation
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import lookup, measured
 from tillworks.sources.constraints import RULES, stored_schema
 from tillworks.sources.jdbc import append_to_database
 from tillworks.sources.schemas import SOURCE_TABLES, TEXT, extended
@@ -17,7 +17,12 @@ from tillworks.sources.stored import Table
 from tillworks.workspace import side_by_side
 
 # The tables of one step don't depend on each other; their parents are in earlier steps.
-LOAD_STEPS = (("stores", "shoppers"), ("employees", "products"), ("vendor_offers", "restock_schedule"), ("order_lines",))
+LOAD_STEPS = (
+    ("stores", "shoppers"),
+    ("employees", "products"),
+    ("vendor_offers", "restock_schedule"),
+    ("order_lines",),
+)
 WAREHOUSE_TABLES = tuple(name for step in LOAD_STEPS for name in step)
 
 
@@ -42,7 +47,7 @@ class Warehouse:
 
     def _load_table(self, name: str, rows: DataFrame, load_id: str) -> None:
         rules, table = RULES[name], self.tables[name]
-        if load_id in table.labels():
+        if table.has(load_id):
             return
         parents = self.tables[rules.parent_table].read() if rules.parent else None
         checked = with_violation(rows, rules, parents)
@@ -75,14 +80,14 @@ def delete_with_dependents(
     and a rerun on the half-changed tables finds the same rows to delete.
     """
     generations = dependent_tables(root)
-    doomed = {root: current[root].where(condition)}
+    doomed_keys = {root: measured(current[root].where(condition).select(RULES[root].key))}
     kept = {root: current[root].where(~F.coalesce(condition, F.lit(False)))}
     for name in (name for generation in generations[1:] for name in generation):
-        rules = RULES[name]
-        doomed_parents = doomed[rules.parent_table].select(F.col(RULES[rules.parent_table].key).alias(rules.parent))
-        kept[name] = lookup(current[name], doomed_parents, rules.parent, "left_anti")
-        if any(other.parent_table == name for other in RULES.values()):
-            doomed[name] = lookup(current[name], doomed_parents, rules.parent, "left_semi")
+        rows, rules = current[name], RULES[name]
+        doomed_parents = doomed_keys[rules.parent_table].toDF(rules.parent)
+        kept[name] = lookup(rows, doomed_parents, rules.parent, "left_anti").select(*rows.columns)
+        if len(dependent_tables(name)) > 1:
+            doomed_keys[name] = measured(lookup(rows, doomed_parents, rules.parent, "left_semi").select(rules.key))
     for generation in reversed(generations):
-        writes = {name: partial(targets[name].replace, kept[name].select(*current[name].columns)) for name in generation}
+        writes = {name: partial(targets[name].replace, kept[name]) for name in generation}
         side_by_side(current[root].sparkSession, writes)
