@@ -72,7 +72,7 @@ def ranked_coefficients(spark: SparkSession, model: CartModel) -> DataFrame:
     return parameter_table(spark, rows, record(feature=TEXT, coefficient=DOUBLE, abs_rank=INT))
 
 
-def ranked_importances(spark: SparkSession, models: Mapping[str, CartModel]) -> DataFrame:
+def ranked_importances(spark: SparkSession, models: Mapping[str, CartModel], training: TrainingSet) -> DataFrame:
     """The features of each tree model, ranked by importance."""
-    rows = [(name, *row) for name, model in models.items() for row in _ranked(model.importances())]
+    rows = [(name, *row) for name, model in models.items() for row in _ranked(model.importances(training))]
     return parameter_table(spark, rows, record(model=TEXT, feature=TEXT, importance=DOUBLE, importance_rank=INT))

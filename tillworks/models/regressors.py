@@ -12,9 +12,16 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor, RegressionModel
+from pyspark.ml.regression import (
+    GBTRegressionModel,
+    GBTRegressor,
+    LinearRegression,
+    RandomForestRegressor,
+    RegressionModel,
+)
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +48,12 @@ PARTS_PER_CELL = 8
 _ENCODING = record(position=INT, column=TEXT, level=TEXT, mean=DOUBLE, std=DOUBLE)
 
 
+def _vector(encoding: Encoding) -> Column:
+    """The standardised features that vary. Spark needs at least one, so a lone 0 stands in for none."""
+    varying = encoding.varying()
+    return array_to_vector(varying.scaled() if varying.features else F.array(F.lit(0.0)))
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """The training visits as weighted ``cells``, with the encoding and the mean label found on them."""
@@ -62,11 +75,15 @@ class TrainingSet:
             raise ValueError("There are no complete, labelled visits to train on")
         return cls(cells, Encoding.fit(cells, F.col("visits")), count, items / count)
 
+    def examples(self) -> DataFrame:
+        """The cells as Spark ML takes them: ``features``, the mean ``label`` and ``visits`` as the weight."""
+        label = F.col("items") / F.col("visits")
+        return self.cells.select(_vector(self.encoding).alias("features"), label.alias("label"), "visits")
 
-def _vector(encoding: Encoding) -> Column:
-    """The standardised features that vary. Spark needs at least one, so a lone 0 stands in for none."""
-    varying = encoding.varying()
-    return array_to_vector(varying.scaled() if varying.features else F.array(F.lit(0.0)))
+    def baseline_error(self) -> float:
+        """The mean squared error over the examples of always predicting the mean label."""
+        squares = F.sum(F.col("visits") * (F.col("label") - self.mean_label) ** 2)
+        return self.examples().agg(squares).first()[0] / self.visits
 
 
 @dataclass(frozen=True)
@@ -79,10 +96,9 @@ class CartModel:
     @classmethod
     def fit(cls, kind: str, training: TrainingSet) -> CartModel:
         """Fit one of ``REGRESSORS``."""
-        examples = training.cells.select(
-            _vector(training.encoding).alias("features"), (F.col("items") / F.col("visits")).alias("label"), "visits"
-        )
-        return cls(training.encoding, REGRESSORS[kind](weightCol="visits").fit(examples))
+        if kind not in REGRESSORS:
+            raise ValueError(f"Unknown model {kind!r}; choose from {', '.join(REGRESSORS)}")
+        return cls(training.encoding, REGRESSORS[kind](weightCol="visits").fit(training.examples()))
 
     def predict(self, visits: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the predicted cart size, null where an input is missing. An unseen level sets no indicator."""
@@ -94,11 +110,18 @@ class CartModel:
         names = [feature.name for feature in self.encoding.varying().features]
         return dict(zip(names, self.regressor.coefficients.toArray().tolist()))
 
-    def importances(self) -> dict[str, float]:
-        """Each feature's share of a tree model's error reduction; 0 for those that it doesn't use."""
+    def importances(self, training: TrainingSet) -> dict[str, float]:
+        """Each feature's share of a tree model's error reduction in ``training``; 0 if it isn't used."""
+        if isinstance(self.regressor, GBTRegressionModel):
+            # Spark's own figure ignores that the first tree counts in full and the others only by the step size.
+            errors = [training.baseline_error(), *self.regressor.evaluateEachIteration(training.examples(), "squared")]
+            per_tree = np.array([tree.featureImportances.toArray() for tree in self.regressor.trees])
+            reductions = np.maximum(-np.diff(errors), 0) @ per_tree
+        else:
+            reductions = self.regressor.featureImportances.toArray()
         names = [feature.name for feature in self.encoding.varying().features]
-        used = dict(zip(names, self.regressor.featureImportances.toArray().tolist()))
-        return {feature.name: used.get(feature.name, 0.0) for feature in self.encoding.features}
+        shares = dict(zip(names, (reductions / (reductions.sum() or 1)).tolist()))
+        return {feature.name: shares.get(feature.name, 0.0) for feature in self.encoding.features}
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model in a new ``folder``."""

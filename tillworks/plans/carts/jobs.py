@@ -95,7 +95,7 @@ def cart_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the features by how much they explain in the forest and in the boosted trees."""
     training, _ = _study(spark, data_dir)
     forest, boosted = fit_all(["forest", "boosted_shallow"], training).values()
-    return evaluation.ranked_importances(spark, {"forest": forest, "boosted": boosted})
+    return evaluation.ranked_importances(spark, {"forest": forest, "boosted": boosted}, training)
 
 
 def cart_saved_model_scoring(
