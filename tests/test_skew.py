@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from unittest import mock
 
@@ -10,8 +11,12 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows
 from tillworks import workspace
-from tillworks.operators.joins import absent_from, lookup
+from tillworks.operators.groups import one_per_key
+from tillworks.operators.hot_keys import find_hot_keys
+from tillworks.operators.joins import absent_from, flag_orphans, lookup
 from tillworks.operators.ordering import number_rows, running_total
+from tillworks.operators.sales import best_customers
+from tillworks.sources.inputs import read_table
 
 ROWS = 6000
 
@@ -27,16 +32,22 @@ def facts(strained):
     return strained.range(0, ROWS, 1, 24).select(key.alias("key"), "id")
 
 
+def _plan(rows) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def _largest_task(rows) -> int:
     return max(Counter(row[0] for row in rows.select(F.spark_partition_id(), "*").collect()).values())
 
 
-def test_running_totals_continue_across_ranges(facts):
+@pytest.mark.parametrize("only_hot_groups", [False, True])
+def test_running_totals_continue_across_ranges(facts, only_hot_groups):
+    hot = find_hot_keys(facts, ["key"]) if only_hot_groups else None
     totals, expected = Counter(), []
     for number in range(ROWS):
         totals[_key(number)] += number % 7 - 2
         expected.append((_key(number), number, totals[_key(number)]))
-    assert_rows(running_total(facts, F.col("id") % 7 - 2, "total", order_by=["id"], within=["key"]), expected)
+    assert_rows(running_total(facts, F.col("id") % 7 - 2, "total", order_by=["id"], within=["key"], hot=hot), expected)
 
 
 def test_a_whole_table_is_numbered_without_gaps_and_without_one_task_holding_it(facts):
@@ -66,7 +77,20 @@ def test_a_hot_key_is_shared_between_tasks(strained):
 def test_a_few_new_rows_are_checked_against_a_large_table_by_broadcast(spark):
     missing = absent_from(spark.range(-2, 3), spark.range(3_000_000), ["id"])
     assert_rows(missing, [(-2,), (-1,)])
-    assert "LeftSemi, BuildRight" in missing._jdf.queryExecution().executedPlan().toString()
+    assert "LeftSemi, BuildRight" in _plan(missing)
+
+
+def test_orphans_are_flagged_without_shuffling_the_facts_when_parents_are_too_many(spark):
+    facts = spark.range(-2, 3).select(F.nullif("id", F.lit(2)).alias("id"))
+    flagged = flag_orphans(facts, spark.range(3_000_000), "id")
+    assert_rows(flagged, [(-2, True), (-1, True), (0, False), (1, False), (None, False)])
+    assert "hashpartitioning" not in _plan(flagged)
+
+
+def test_limits_per_group_apply_before_the_shuffle(spark, awkward_dir):
+    lines = read_table(spark, awkward_dir, "order_lines")
+    for rows in (one_per_key(lines, "line_order_id"), best_customers(lines)):
+        assert re.search(r"WindowGroupLimit .*Partial", _plan(rows))
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):

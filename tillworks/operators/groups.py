@@ -1,10 +1,10 @@
-"""Per-group picks and shares as aggregations, which combine rows before the shuffle, unlike windows."""
+"""Per-group picks and shares. Each shrinks a group before the shuffle, so no task gets a whole hot group."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.operators.joins import lookup
@@ -15,6 +15,12 @@ def each_line_once(order_lines: DataFrame, *columns: Column | str) -> DataFrame:
     return order_lines.select("line_order_id", *columns).distinct()
 
 
+def one_per_key(rows: DataFrame, key: str) -> DataFrame:
+    """Any one row of each key. Spark applies the limit before the shuffle too, and faster than an aggregate."""
+    copy_no = F.row_number().over(Window.partitionBy(key).orderBy(key))
+    return rows.withColumn("_copy_no", copy_no).where(F.col("_copy_no") == 1).drop("_copy_no")
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
     """The row of each key that comes first in ``order_by``."""
     return _pick(rows, keys, order_by, F.min_by)

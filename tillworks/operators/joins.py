@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.hot_keys import find_hot_keys
-from tillworks.sizes import fits_broadcast, shuffle_partitions, task_count
+from tillworks.sizes import broadcasts_allowed, fits_broadcast, shuffle_partitions, task_count
 from tillworks.workspace import stage
 
 
@@ -46,13 +46,17 @@ def lookup(
     return spread_out.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def _looks_too_large(rows: DataFrame) -> bool:
+    return broadcasts_allowed(rows) and not fits_broadcast(rows)
+
+
 def measured(dimension: DataFrame) -> DataFrame:
     """``dimension`` with a size that ``lookup`` can trust.
 
     Spark takes a filter or an aggregate to be as large as its input. If that estimate rules out a
     broadcast, the rows are written once, to be judged by their true size.
     """
-    return dimension if fits_broadcast(dimension) else stage(dimension)
+    return stage(dimension) if _looks_too_large(dimension) else dimension
 
 
 def flag_orphans(facts: DataFrame, parents: DataFrame, key: str) -> DataFrame:
@@ -62,7 +66,7 @@ def flag_orphans(facts: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     The keys that they lack are usually few, so the facts themselves still aren't shuffled.
     """
     listed = parents.select(key)
-    listed_are_orphans = not fits_broadcast(listed)
+    listed_are_orphans = _looks_too_large(listed)
     if listed_are_orphans:
         listed = stage(facts.select(key).distinct().join(listed, key, "left_anti"))
     marked = lookup(facts, listed.withColumn("_listed", F.lit(True)), key)

@@ -18,10 +18,15 @@ def _estimate(plan) -> int:
     return int(str(plan.stats().sizeInBytes()))
 
 
+def broadcasts_allowed(rows: DataFrame) -> bool:
+    """Whether the session broadcasts tables by their size at all."""
+    return _settings(rows).autoBroadcastJoinThreshold() > 0
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate for ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = _settings(rows).autoBroadcastJoinThreshold()
-    return limit > 0 and _estimate(rows._jdf.queryExecution().optimizedPlan()) <= limit
+    return _estimate(rows._jdf.queryExecution().optimizedPlan()) <= limit
 
 
 def fits_one_task(rows: DataFrame) -> bool:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.operators.audits import with_violation
+from tillworks.operators.groups import one_per_key
 from tillworks.operators.joins import lookup, measured
 from tillworks.sources.constraints import RULES, stored_schema
 from tillworks.sources.jdbc import append_to_database
@@ -55,7 +56,7 @@ class Warehouse:
         accepted = checked.where(F.col("reason").isNull()).withColumns(
             {column: F.col(column).try_cast(stored_type) for column, stored_type in rules.decimals.items()}
         )
-        table.replace(accepted.dropDuplicates([rules.key]) if rules.key else accepted, load_id)
+        table.replace(one_per_key(accepted, rules.key) if rules.key else accepted, load_id)
 
     def publish(self, url: str, properties: Mapping[str, str] | None = None, batch_size: int = 50_000) -> None:
         """Insert the tables into the empty tables of the same names in a SQL database, parents first."""
