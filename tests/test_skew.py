@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -99,6 +101,16 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert all(folder in path for path in workspace.stage(spark.range(3)).inputFiles())
 
 
+def test_only_what_was_staged_inside_a_block_is_removed_at_its_end(spark):
+    def stage():
+        return Path(urlparse(workspace.stage(spark.range(3)).inputFiles()[0]).path)
+
+    lasting = stage()
+    with workspace.short_lived_stages():
+        passing = [stage(), *workspace.side_by_side(spark, {"in a thread": stage}).values()]
+    assert lasting.exists() and not any(path.exists() for path in passing)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     session = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     session.sparkContext.master = "yarn"

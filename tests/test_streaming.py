@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -52,8 +53,19 @@ def test_stock_by_date_equals_the_replay_of_the_whole_history(spark, sample_dir,
 
 def test_stock_by_arrival_follows_line_numbers_through_shuffled_dates(strained, awkward_dir):
     lines = sorted(records_in(awkward_dir, "order_lines"), key=lambda row: int(row["line_order_id"][3:]))
-    expected = _by_hand(awkward_dir, lines).totals()
-    assert sorted(expected) != sorted(_by_hand(awkward_dir, in_time_order(lines)).totals())
+    stockroom = _by_hand(awkward_dir, lines)
+    assert sorted(stockroom.totals()) != sorted(_by_hand(awkward_dir, in_time_order(lines)).totals())
+
+    late_lines, opened_late, latest = Counter(), {}, date.min
+    for row in {row["line_order_id"]: row for row in lines}.values():
+        day = row["order_datetime"].date()
+        late_lines[row["product_id"]] += day < latest
+        opened_late.setdefault(day, day < latest)
+        latest = max(latest, day)
+    late_received = Counter()
+    for product, day, reason, units in stockroom.log():
+        late_received[product] += units if reason == "Restock" and opened_late[day] else 0
+    expected = [(*totals, late_lines[totals[0]], late_received[totals[0]]) for totals in stockroom.totals()]
     assert_rows(jobs.stream_inventory_late_orders(strained, awkward_dir), expected)
 
 

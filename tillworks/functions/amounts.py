@@ -1,4 +1,4 @@
-"""Exact money, and sums that are 0 rather than null when there is nothing to add."""
+"""Exact money and counts, and sums that are 0 rather than null when there is nothing to add."""
 
 from __future__ import annotations
 
@@ -33,6 +33,11 @@ def or_zero(name: str) -> Column:
     return F.coalesce(name, F.lit(0)).alias(name)
 
 
+def quotient(amount: Column, divisor: Column | int) -> Column:
+    """How many whole times ``divisor`` goes into ``amount``. Unlike ``/``, it is exact for any integers or decimals."""
+    return F.call_function("div", amount, F.lit(divisor))
+
+
 def clamp(value: Column, low: Column, high: Column) -> Column:
     """``value``, limited to the range from ``low`` to ``high``."""
     return F.greatest(low, F.least(value, high))

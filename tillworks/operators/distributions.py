@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from tillworks.functions.amounts import clamp, or_zero
+from tillworks.functions.amounts import clamp, or_zero, quotient
 from tillworks.operators.joins import lookup
 from tillworks.operators.ordering import running_total
 from tillworks.workspace import materialize
@@ -101,10 +101,8 @@ def histogram(table: DataFrame, keys: Sequence[str], bins: Column) -> DataFrame:
     """
     ranges = _totals(table, keys).withColumn("bins", bins)
     scaled, span = (F.col("value") - F.col("low")) * F.col("bins"), F.col("high") - F.col("low")
-    if isinstance(table.schema["value"].dataType, DoubleType):
-        index = F.floor(scaled / span)
-    else:
-        index = F.call_function("div", scaled, span)
+    inexact = isinstance(table.schema["value"].dataType, DoubleType)
+    index = F.floor(scaled / span) if inexact else quotient(scaled, span)
     bin_no = F.when(span == 0, F.floor(F.col("bins") / 2) + 1).otherwise(F.least(index + 1, F.col("bins")))
     counts = (
         lookup(table, ranges, keys, "inner")

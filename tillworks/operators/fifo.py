@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.amounts import clamp, or_zero
+from tillworks.functions.amounts import clamp, or_zero, quotient
 from tillworks.operators.groups import each_line_once
 from tillworks.operators.hot_keys import find_hot_keys
 from tillworks.operators.joins import lookup
@@ -60,15 +60,15 @@ def lots(stock_batches: DataFrame) -> DataFrame:
 
 
 def _stretches(rows: DataFrame, kind: str, units: str, total: str, block_units: int, *carried: str) -> DataFrame:
-    """Each row's stretch of the axis, cut at the block borders."""
+    """Each row's stretch of the axis, once for every block that it touches; it ``begins`` in the first."""
     start, end = F.col(total) - F.col(units), F.col(total)
-    first_block, last_block = (F.call_function("div", unit, F.lit(block_units)) for unit in (start, end - 1))
-    block_start = F.col("block") * block_units
+    first_block, last_block = (quotient(unit, block_units) for unit in (start, end - 1))
     return rows.withColumn("block", F.explode(F.sequence(first_block, last_block))).select(
         "product_id",
         "block",
-        F.greatest(start, block_start).alias("start"),
-        F.struct(F.least(end, block_start + block_units).alias("end"), *carried).alias(kind),
+        start.alias("start"),
+        (F.col("block") == first_block).alias("begins"),
+        F.struct(end.alias("end"), *carried).alias(kind),
     )
 
 
@@ -82,12 +82,12 @@ def allocate(order_lines: DataFrame, stock_batches: DataFrame, block_units: int
         .orderBy("start", F.col("lot").isNull())
         .rowsBetween(Window.unboundedPreceding, 0)
     )
+    overlap = F.least("lot.end", "line.end") - F.col("start")
     return (
         supply.unionByName(demand, allowMissingColumns=True)
         .withColumns({kind: F.last(kind, ignorenulls=True).over(so_far) for kind in ("lot", "line")})
-        .where((F.col("lot.end") > F.col("start")) & (F.col("line.end") > F.col("start")))
-        .groupBy("line.line_order_id", "lot.lot_no", "product_id", "lot.expiry_date")
-        .agg(F.sum(F.least("lot.end", "line.end") - F.col("start")).alias("allocated_qty"))
+        .where(F.col("begins") & (F.col("lot.end") > F.col("start")) & (F.col("line.end") > F.col("start")))
+        .select("line.line_order_id", "lot.lot_no", "product_id", "lot.expiry_date", overlap.alias("allocated_qty"))
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillworks.functions.amounts import quotient
 from tillworks.functions.fields import parse_field, split_fields
 from tillworks.operators.audits import any_of
 from tillworks.operators.groups import first_per_key, last_per_key
@@ -107,7 +108,7 @@ def refused(records: DataFrame, loaded: DataFrame) -> DataFrame:
 def in_batches(records: DataFrame, batch_size: int) -> DataFrame:
     """Add ``batch_no``, from 1: each file's records are cut into batches in line order."""
     numbered = number_rows(records, "position", order_by=["line_no"], within=["file_name"])
-    batch_no = F.call_function("div", F.col("position") - 1, F.lit(batch_size)) + 1
+    batch_no = quotient(F.col("position") - 1, batch_size) + 1
     return numbered.select(*records.columns, batch_no.alias("batch_no"))
 
 

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.functions.amounts import quotient
 from tillworks.functions.dates import TRADING_YEAR
 from tillworks.functions.draws import md5_number
 from tillworks.functions.labels import by_label
@@ -39,21 +40,17 @@ def weighted_draw(
     """
     ranked = stage(running_total(candidates, F.col("weight"), "_upto", order_by=order_by, within=within))
     totals = ranked.groupBy(*within).agg(F.max("_upto").alias("_total"), F.count("*").alias("_candidates"))
-    width = F.call_function("div", F.col("_total"), F.col("_candidates")) + 1
+    width = quotient(F.col("_total"), F.col("_candidates")) + 1
     first, last = F.col("_upto") - F.col("weight"), F.col("_upto") - 1
-
-    def bucket(number: Column) -> Column:
-        return F.call_function("div", number, width)
-
     owners = (
         lookup(ranked, totals, within, "inner")
-        .withColumn("_bucket", F.explode(F.sequence(bucket(first), bucket(last))))
+        .withColumn("_bucket", F.explode(F.sequence(quotient(first, width), quotient(last, width))))
         .drop("_total", "_candidates")
     )
     tickets = (
         lookup(stage(draws), totals, within)
         .withColumn("_ticket", F.pmod(ticket, F.col("_total")))
-        .withColumn("_bucket", bucket(F.col("_ticket")))
+        .withColumn("_bucket", quotient(F.col("_ticket"), width))
     )
     return (
         lookup(tickets, owners, [*within, "_bucket"])

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.functions.amounts import quotient
 from tillworks.operators.records import ORDER_FILES, lines_of
 from tillworks.sources.inputs import read_table, read_tables
 from tillworks.sources.landing import read_landing
@@ -18,6 +19,9 @@ from tillworks.streaming.sales import DayTracker, LinePricer, PeriodSales
 from tillworks.streaming.stock import RestockTrigger, StockKeeper, date_order, line_number_order
 from tillworks.workspace import output_folder
 
+# Deliveries in order of arrival are cut only at multiples of this line number.
+LINES_PER_CUT = 100
+
 
 def _folders(spark: SparkSession, out_dir: str | None, name: str) -> tuple[str, str]:
     """The landing folder and the table folder of one stream."""
@@ -69,8 +73,8 @@ def stream_inventory_late_orders(spark: SparkSession, data_dir: str, out_dir: st
     lines, schedule, products = read_tables(spark, data_dir, "order_lines", "restock_schedule", "products")
     arrival = line_number_order()
     job = StockKeeper(spark, *_folders(spark, out_dir, "stock_by_arrival"), schedule, products, arrival=arrival)
-    feed_order_lines(job, in_ascending_order(lines, arrival - arrival % 1000))
-    return job.totals()
+    feed_order_lines(job, in_ascending_order(lines, quotient(arrival, LINES_PER_CUT)))
+    return job.totals().join(job.lateness(), "product_id", "left").fillna(0)
 
 
 def stream_order_file_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

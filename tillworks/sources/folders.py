@@ -46,13 +46,19 @@ def url_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().getRawPath().rstrip("/")
 
 
-def make_scratch(spark: SparkSession, parent: str) -> str:
-    """Make a new folder of a unique name in ``parent``. It alone is removed when the application ends."""
-    path = f"{parent}/scratch-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+class Scratch:
+    """A new folder of a unique name in ``parent``. It alone is removed, at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/scratch-{uuid.uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def release(self) -> None:
+        """Remove the folder now."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
 
 
 def hand_over(spark: SparkSession, folder: str, new_parent: str) -> None:

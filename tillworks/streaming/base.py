@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tillworks.sources.schemas import ORDER_LINES
 from tillworks.sources.stored import Table
+from tillworks.workspace import short_lived_stages
 
 
 class StreamJob(ABC):
@@ -32,9 +33,13 @@ class StreamJob(ABC):
     def apply(self, delivery: DataFrame, label: str) -> None:
         """Process one micro-batch. Repeating a call, finished or not, must have the effect of one call."""
 
+    def _process(self, delivery: DataFrame, batch_id: int) -> None:
+        with short_lived_stages():
+            self.apply(delivery, f"batch_{batch_id}")
+
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume the job. ``trigger`` is as for Spark, such as ``processingTime="1 minute"``."""
-        writer = self.source().writeStream.foreachBatch(lambda rows, number: self.apply(rows, f"batch_{number}"))
+        writer = self.source().writeStream.foreachBatch(self._process)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
         return (writer.trigger(**trigger) if trigger else writer).start()
 

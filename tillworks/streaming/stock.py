@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.amounts import unit_sum
@@ -17,6 +17,7 @@ from tillworks.operators.replay import MOVEMENTS
 from tillworks.operators.restocking import RESTOCK, log_entries, scheduled_batches, scheduled_deliveries
 from tillworks.operators.vendors import with_any_offer
 from tillworks.sources.schemas import DATE, INT, LONG, STOCK_BATCHES, TEXT, record
+from tillworks.sources.stored import Table
 from tillworks.streaming.base import StreamJob
 from tillworks.warehouse.merges import insert_missing
 from tillworks.warehouse.stockroom import INVENTORY_LOG
@@ -72,7 +73,7 @@ class RestockTrigger(_ScheduledJob):
     """Books a scheduled date's batches into the inventory when its first order line arrives."""
 
     @property
-    def inventory(self):
+    def inventory(self) -> Table:
         """The table of all batches booked so far."""
         return self.table("inventory", STOCK_BATCHES)
 
@@ -104,19 +105,19 @@ class StockKeeper(_ScheduledJob):
     """
 
     @property
-    def stock(self):
+    def stock(self) -> Table:
         """The table of every product's totals and lots, replaced after each delivery."""
         return self.table("stock", shelves.STOCK)
 
     @property
-    def deducted(self):
+    def deducted(self) -> Table:
         """The table of the lines deducted so far, which keeps a repeated line from counting again."""
         schema = record(line_order_id=TEXT, order_date=DATE, product_id=TEXT, quantity=INT, arrival=LONG)
         return self.table("deducted_lines", schema)
 
     def apply(self, delivery: DataFrame, label: str) -> None:
-        first_steps = {step.__name__: partial(step, delivery, label) for step in (self._fire, self._new_lines)}
-        bookings, lines = side_by_side(self.spark, first_steps).values()
+        steps = {"bookings": partial(self._fire, delivery, label), "lines": partial(self._new_lines, delivery, label)}
+        bookings, lines = side_by_side(self.spark, steps).values()
         deliveries = scheduled_deliveries(bookings, self.products)
         firings = [shelves.Firing(row.arrival, row.restock_date) for row in self.fired.written(label).collect()]
         self.stock.replace(shelves.advance(self.stock.read(), self.products, lines, deliveries, firings), label)
@@ -136,3 +137,22 @@ class StockKeeper(_ScheduledJob):
         figures = [*MOVEMENTS, "on_hand"]
         known = self.products.select("product_id").join(self.stock.read(), "product_id", "left")
         return known.select("product_id", *figures).fillna(0, figures)
+
+    def lateness(self) -> DataFrame:
+        """Per product, its ``late_lines`` and the units ``late_received`` from restocks that such lines fired.
+
+        A line is late if one of a later date has an earlier position of arrival.
+        """
+        lines = self.deducted.read()
+        later_days = Window.orderBy("order_date").rowsBetween(1, Window.unboundedFollowing)
+        # The window and the broadcasts have one row per calendar day.
+        days = lines.groupBy("order_date").agg(F.min("arrival").alias("opened"))
+        days = days.withColumn("overtaken", F.min("opened").over(later_days))
+        late_lines = lines.join(F.broadcast(days), "order_date").where(F.col("arrival") > F.col("overtaken"))
+        late_days = days.where(F.col("opened") > F.col("overtaken")).select(F.col("order_date").alias("log_date"))
+        late_restocks = self.log.read().where(F.col("reason") == RESTOCK).join(F.broadcast(late_days), "log_date")
+        return (
+            late_lines.unionByName(late_restocks, allowMissingColumns=True)
+            .groupBy("product_id")
+            .agg(F.count("arrival").alias("late_lines"), unit_sum("log_quantity").alias("late_received"))
+        )

@@ -4,19 +4,23 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.sources import folders
+from tillworks.sources.folders import Scratch
 
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_staged: ContextVar[list[Scratch]] = ContextVar("staged")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -47,14 +51,31 @@ def materialize(rows: DataFrame) -> DataFrame:
 def stage(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but as Parquet: later steps know its true size and read only what they need."""
     spark = rows.sparkSession
-    path = f"{folders.make_scratch(spark, shared_folder(spark))}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    scratch = Scratch(spark, shared_folder(spark))
+    _staged.get([]).append(scratch)
+    rows.write.parquet(f"{scratch.path}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{scratch.path}/rows")
+
+
+@contextmanager
+def short_lived_stages() -> Iterator[None]:
+    """Remove what is staged inside the block at its end, so that a stream's scratch space doesn't grow."""
+    made: list[Scratch] = []
+    outer = _staged.set(made)
+    try:
+        yield
+    finally:
+        _staged.reset(outer)
+        for scratch in made:
+            scratch.release()
 
 
 def side_by_side(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Submit independent Spark actions at once, so that small ones fill the gaps that large ones leave."""
     shared_folder(spark)
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(act)) for name, act in actions.items()}
+        running = {
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for name, action in actions.items()
+        }
         return {name: future.result() for name, future in running.items()}
