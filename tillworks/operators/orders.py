@@ -15,7 +15,7 @@ from tillworks.operators.groups import each_line_once, first_per_key
 from tillworks.operators.hot_keys import find_hot_keys
 from tillworks.operators.joins import lookup
 from tillworks.operators.ordering import number_rows, running_total
-from tillworks.sizes import shuffle_partitions
+from tillworks.sizes import task_count
 from tillworks.workspace import materialize
 
 MAX_LINE_QUANTITY = 70
@@ -151,7 +151,7 @@ def frequent_subcategories(
     needed = max(min_baskets, -(-total // one_in))
     # Spark multiplies the support by the total and rounds up; half a basket less keeps that exact.
     support = min((needed - 0.5) / total, 1.0)
-    miner = FPGrowth(minSupport=support, numPartitions=shuffle_partitions(baskets.sparkSession))
+    miner = FPGrowth(minSupport=support, numPartitions=task_count(bought))
     return (
         miner.fit(baskets)
         .freqItemsets.where(F.col("freq") >= needed)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -21,10 +22,20 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For one Linux machine and its own disk.
+LOCAL_SETTINGS = {
+    # Opening and listing files is cheap there, so small files are split and folders listed without a job.
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "2000",
+    # Without its native libraries Hadoop starts a process for every file that it creates.
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Djdk.lang.Process.launchMechanism=VFORK",
+}
+
 
 def build_session(
     app_name: str = "tillworks", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Leave ``master`` out under ``spark-submit``, which supplies it."""
-    builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
+    local = LOCAL_SETTINGS if master and master.startswith("local") and sys.platform == "linux" else {}
+    builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
