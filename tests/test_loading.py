@@ -96,7 +96,7 @@ def test_the_monthly_summary_catches_up_with_lines_journalled_before_a_stop(spar
     assert_rows(summary, _stated(awkward_dir, jobs.product_month_summary))
 
 
-def test_a_restarted_load_finishes_the_warehouse_which_can_then_be_published(spark, awkward_dir, tmp_path):
+def test_a_restarted_load_finishes_the_warehouse_which_can_then_be_published_and_pruned(spark, awkward_dir, tmp_path):
     warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
     with stop_before_writing("vendor_offers"):
         jobs.load_warehouse(spark, awkward_dir, str(tmp_path))
@@ -114,6 +114,10 @@ def test_a_restarted_load_finishes_the_warehouse_which_can_then_be_published(spa
     assert [call.args[1] for call in jdbc.call_args_list] == list(WAREHOUSE_TABLES)
     assert jdbc.call_args.kwargs["properties"]["batchsize"] == "10"
 
+    jobs.cascade_delete(spark, awkward_dir, str(tmp_path))
+    assert_rows(warehouse.tables["stores"].read().select("store_id"), [("ST_1",), ("ST_10",), ("ST_4",)])
+    assert warehouse.tables["products"].read().where("store_id = 'ST_2'").count() == 0
+
 
 def test_a_cascade_that_stopped_halfway_still_removes_every_dependent_row(spark, awkward_dir, tmp_path):
     with stop_before_writing("products"):

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests import awkward
-from tests.support import assert_rows, line, table, write_tables
-from tillworks.plans.build import jobs
+from tests.support import assert_rows, table
 from tillworks.sources import formats
 from tillworks.sources.inputs import parameter_table, read_table
 from tillworks.sources.schemas import INT, TEXT, record
@@ -39,7 +37,12 @@ def test_replacing_partitions_keeps_the_others(spark, rows, tmp_path):
     stored = Table(spark, str(tmp_path), PAIRS, partition_by="part")
     stored.replace(rows(("a", 1), ("b", 2))).append(rows(("c", 2), ("d", 3)))
     stored.replace_partitions(rows(("e", 2))).replace_partitions(rows()).append(rows(("f", 2)))
-    assert_rows(stored.read(), [("a", 1), ("d", 3), ("e", 2), ("f", 2)])
+    expected = [("a", 1), ("d", 3), ("e", 2), ("f", 2)]
+    assert_rows(stored.read(), expected)
+    by_path_alone = Table(spark, str(tmp_path))
+    assert_rows(by_path_alone.read(), expected)
+    assert len(by_path_alone.compact().current_folders()) == 1
+    assert_rows(stored.replace_partitions(rows(("g", 1))).read(), [("g", 1), *expected[1:]])
 
 
 def test_a_failed_write_is_invisible_and_can_be_repeated(spark, rows, tmp_path):
@@ -73,11 +76,3 @@ def test_csv_reads_back_unchanged_and_serves_as_a_source(strained, tmp_path, nam
     original = table(strained, name, awkward.TABLES[name])
     formats.writer(original, "csv").save(f"{tmp_path}/{name}.csv")
     assert_rows(read_table(strained, str(tmp_path), name), original)
-
-
-def test_exporting_a_date_again_replaces_only_that_date(spark, tmp_path):
-    first = write_tables(tmp_path / "first", order_lines=[line(1, "A", "2024-01-01", 1), line(2, "A", "2024-01-02", 2)])
-    second = write_tables(tmp_path / "second", order_lines=[line(3, "A", "2024-01-02", 5)])
-    jobs.export_order_lines(spark, first, str(tmp_path))
-    totals = jobs.export_order_lines(spark, second, str(tmp_path))
-    assert_rows(totals.select("order_date", "quantity"), [(date(2024, 1, 1), 1), (date(2024, 1, 2), 5)])

@@ -12,9 +12,10 @@ from tillworks.functions.dates import TRADING_YEAR
 from tillworks.functions.draws import md5_number
 from tillworks.functions.labels import by_label
 from tillworks.operators.demand import category_mix
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import lookup, measured
 from tillworks.operators.ordering import number_rows, running_total
 from tillworks.operators.orders import opening_lines
+from tillworks.sizes import fits_broadcast
 from tillworks.workspace import stage
 
 # The levels of a store's range, and the power that makes a few choices dominate at each of the last three.
@@ -42,13 +43,14 @@ def weighted_draw(
     totals = ranked.groupBy(*within).agg(F.max("_upto").alias("_total"), F.count("*").alias("_candidates"))
     width = quotient(F.col("_total"), F.col("_candidates")) + 1
     first, last = F.col("_upto") - F.col("weight"), F.col("_upto") - 1
-    owners = (
+    owners = measured(
         lookup(ranked, totals, within, "inner")
         .withColumn("_bucket", F.explode(F.sequence(quotient(first, width), quotient(last, width))))
         .drop("_total", "_candidates")
     )
     tickets = (
-        lookup(stage(draws), totals, within)
+        # Without broadcasts, each lookup reads the draws once more to find their hot keys.
+        lookup(draws if fits_broadcast(owners) else stage(draws), totals, within)
         .withColumn("_ticket", F.pmod(ticket, F.col("_total")))
         .withColumn("_bucket", quotient(F.col("_ticket"), width))
     )
@@ -165,5 +167,4 @@ def customers_in_turn(
         .select("order_id", (F.col("rank") - 1).alias("order_no"))
         .withColumn("place", F.col("order_no") % pool_size + 1)
     )
-    # Taking turns spreads the orders evenly over the places, so this join has no hot key.
-    return orders.join(pool, "place", "left").drop("place")
+    return lookup(orders, pool, "place").drop("place")

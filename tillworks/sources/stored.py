@@ -35,7 +35,8 @@ class Table:
     """A folder of Parquet or CSV files that changes wholly or not at all.
 
     A write may carry a ``label`` that names its unit of work, such as a day or a micro-batch. A
-    second write with the same label is skipped, which makes reruns harmless.
+    second write with the same label is skipped, which makes reruns harmless. To read a Parquet table,
+    its path is enough.
     """
 
     def __init__(
@@ -96,7 +97,9 @@ class Table:
         return self._write(rows, _PARTITIONS, label)
 
     def compact(self) -> Table:
-        """Rewrite the table as one version. Run it now and then on tables that a stream appends to."""
+        """Rewrite the table as one version, partitioned as before. A table that a stream appends to needs it."""
+        partitions = (name for version in self._live(self._attempts()) for name in self._partitions(version))
+        self.partition_by = self.partition_by or next((name.partition("=")[0] for name in partitions), None)
         return self.replace(self.read())
 
     def current_folders(self) -> list[str]:
@@ -132,8 +135,7 @@ class Table:
         return live
 
     def _partitions(self, version: _Version) -> set[str]:
-        names = folders.names_in(self.spark, version.folder)
-        return {name for name in names if name.startswith(f"{self.partition_by}=")}
+        return {name for name in folders.names_in(self.spark, version.folder) if "=" in name}
 
     def _visible(self, attempts: list[_Version]) -> list[str]:
         live = self._live(attempts)
