@@ -131,6 +131,20 @@ def test_a_stopped_backfill_lands_each_delivery_once(spark, awkward_dir, tmp_pat
     assert_rows(sales, _stated(awkward_dir, "stream_period_sales"))
 
 
+def test_a_job_goes_live_where_its_backfill_ended(spark, awkward_dir, tmp_path):
+    history = jobs.stream_day_tracker(spark, awkward_dir, str(tmp_path)).collect()
+    root = f"{tmp_path}/streams/day_tracker"
+    job = DayTracker(spark, f"{root}/landing", root)
+    new_lines = [line(900, None, "2025-02-01"), line(901, None, "2024-03-04")]
+    table(spark, "order_lines", new_lines).write.mode("append").parquet(job.landing_dir)
+    query = job.start(processingTime="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(job.days.read(), [*history, (date(2025, 2, 1),)])
+
+
 def test_files_dropped_into_the_folder_are_loaded_once_across_a_stop(spark, awkward_dir, tmp_path):
     def drop(names):
         for name in names:
