@@ -17,6 +17,8 @@ from tillworks.sizes import shuffle_partitions
 SAMPLE_FRACTION = 0.01
 # Any key beyond the heaviest thousand has under 0.1% of the rows.
 MAX_LISTED = 1000
+# In a small sample, any key that happens to be drawn would look hot.
+MIN_SAMPLED = 4
 
 
 class HotKeys(NamedTuple):
@@ -40,5 +42,5 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     heaviest = dict(counts.limit(MAX_LISTED + 1).collect())
     total = heaviest.pop(None, 0)
     tasks = shuffle_partitions(rows.sparkSession)
-    hashes = [value for value, count in heaviest.items() if 2 * tasks * count > total]
+    hashes = [value for value, count in heaviest.items() if 2 * tasks * count > total and count >= MIN_SAMPLED]
     return HotKeys(key_hash, hashes, len(hashes) < MAX_LISTED)
