@@ -29,11 +29,25 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _estimate(rows._jdf.queryExecution().optimizedPlan()) <= limit
 
 
-def fits_one_task(rows: DataFrame) -> bool:
-    """Whether all inputs of ``rows`` together are within ``spark.sql.files.maxPartitionBytes``."""
+def input_splits(rows: DataFrame) -> int:
+    """How many times ``spark.sql.files.maxPartitionBytes`` all inputs of ``rows`` are together, rounded up."""
     inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
     total = sum(_estimate(inputs.apply(index)) for index in range(inputs.size()))
-    return total <= _settings(rows).filesMaxPartitionBytes()
+    return -(-total // _settings(rows).filesMaxPartitionBytes())
+
+
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether all inputs of ``rows`` together are within ``spark.sql.files.maxPartitionBytes``."""
+    return input_splits(rows) <= 1
+
+
+def few_files(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """``rows`` in no more partitions than their inputs, or those of ``like``, have splits, but enough for all cores.
+
+    A write then makes files of a useful size, however many shuffle partitions the session has.
+    """
+    splits = input_splits(rows if like is None else like)
+    return rows.coalesce(min(max(splits, rows.sparkSession.sparkContext.defaultParallelism), 2**31 - 1))
 
 
 def task_count(rows: DataFrame) -> int:
