@@ -51,15 +51,17 @@ def map_texts(
     added = StructType.fromDDL(result)
     types = to_arrow_schema(added).types
     taken = {"text", *added.names}
-    others = [field for field in docs.schema if field.name.lower() not in taken]
+    others = [name for name in docs.columns if name.lower() not in taken]
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", slice_bytes):
             made = [pa.array(values, kind) for values, kind in zip(compute(batch["text"]), types, strict=True)]
             yield pa.record_batch([*batch.columns[1:], *made], [*batch.schema.names[1:], *added.names])
 
-    given = docs.select(F.col("text").cast("string"), *[named(field.name) for field in others])
-    return given.mapInArrow(apply, StructType([*others, *added]))
+    # Spark can't hand a column with a dot in its name to Python, so the others travel under numbers.
+    numbered = [named(name).alias(f"_{place}") for place, name in enumerate(others)]
+    given = docs.select(F.col("text").cast("string").alias("text"), *numbered)
+    return given.mapInArrow(apply, StructType([*given.schema.fields[1:], *added])).toDF(*others, *added.names)
 
 
 def rewrite_texts(docs: DataFrame, rewrite: Callable[[pa.Array], Sequence]) -> DataFrame:

@@ -82,7 +82,8 @@ def fit(
 ) -> Weights:
     """Maximise the likelihood of ``labels``, less an L2 ``penalty``, by AdaGrad on the exact gradient.
 
-    Word i has the features ``features[by_word[i]:by_word[i + 1]]``, one at least. Features and labels are numbered from 0.
+    Word i has the features ``features[by_word[i]:by_word[i + 1]]``, one at least. Features and
+    labels are numbered from 0.
     """
     lattice, n_labels = Lattice(by_sequence), labels.max() + 1
     truth, true_moves = np.eye(n_labels)[labels], np.zeros((n_labels, n_labels))

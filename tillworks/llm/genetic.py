@@ -112,7 +112,8 @@ def lower_bound(sizes: np.ndarray, capacity: int) -> int:
     items_upto, volume_upto = np.cumsum(counts), np.cumsum(counts * np.arange(capacity + 1))
     half = capacity // 2
     least = np.arange(1, half + 1)
-    # Items over half a bin need one each. Smaller ones, from `least` up, can use only the room of those that leave enough.
+    # Items over half a bin need one each. Smaller ones, from `least` up, can use only the room of
+    # those that leave enough.
     sharing = items_upto[capacity - least] - items_upto[half]
     overflow = volume_upto[capacity - least] - volume_upto[least - 1] - sharing * capacity
     return int(items_upto[-1] - items_upto[half] - (-overflow.max(initial=0) // capacity))

@@ -9,7 +9,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.llm import bpe, jaccard_join, packing, pii, quality_classifier, quality_rules, substring_dedup, url_filter
+from tillworks.llm import (
+    bpe,
+    jaccard_join,
+    packing,
+    pii,
+    quality_classifier,
+    quality_rules,
+    substring_dedup,
+    url_filter,
+)
 from tillworks.llm.pii_examples import starter_examples
 from tillworks.llm.pii_patterns import KINDS
 from tillworks.llm.token_store import TokenStore

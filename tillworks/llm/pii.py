@@ -58,7 +58,8 @@ class Tagger:
             start, end = words.starts[first], words.ends[last]
             row = np.searchsorted(words.text_bounds, start, side="right") - 1
             skipped = np.diff(np.searchsorted(follow_bytes, [words.text_bounds[row], start]))[0]
-            yield row, _trimmed(kind, str(words.data[start:end], "utf-8"), int(start - words.text_bounds[row] - skipped))
+            place = int(start - words.text_bounds[row] - skipped)
+            yield row, _trimmed(kind, str(words.data[start:end], "utf-8"), place)
 
     def _scores(self, shapes: list[str], distance: int) -> np.ndarray:
         """What a word of each shape adds to the labels of the word from which it is ``distance`` away."""
@@ -128,7 +129,7 @@ def _numbered_features(words: Shaped) -> tuple[dict[str, int], np.ndarray, np.nd
 def _trimmed(kind: str, words: str, start: int) -> Span:
     """The span of tagged words without the marks around them. A bracket that closes inside the value stays."""
     body = words.rstrip(CLOSING) or words
-    value = body.lstrip(OPENING.replace("(", "") if ")" in body else OPENING) or body
+    value = body.lstrip(OPENING.replace("(", "") if body.count("(") <= body.count(")") else OPENING) or body
     return Span(kind, start + len(body) - len(value), start + len(body))
 
 

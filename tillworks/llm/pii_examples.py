@@ -51,25 +51,35 @@ _ALPHABETS = {
     "C": string.ascii_uppercase,
     "B": [str(number) for number in range(256)],
 }
-_PROSE = ("w", "w", "w", "w", "w,", "w. Cw", "Cw", "Cw.", "Cw,")
+_FILLER_LETTERS = string.ascii_lowercase + "éñöü"
+_FILLER_MARKS = ("",) * 12 + (",", ",", ".", ".", "!", "?", ":")
+_FILLER_MARKS += ("!!", ".!!", "...", "***", "###", "$$$", "%%", " |", " &")
 
 
 def starter_examples(spark: SparkSession, per_layout: int = 14, seed: int = 0) -> DataFrame:
-    """``text, spans``: lines of filler words, ``per_layout`` of them with a value in each layout."""
-    draw, rows = random.Random(seed), []
+    """``text, spans``: lines of filler words, ``per_layout`` of them with a value in each layout, and some without."""
+    draw = random.Random(seed)
+    rows = [(" ".join(_filler(draw, 1 + number % 8)), []) for number in range(20 * per_layout)]
     for kind, (layouts, settings) in _FORMS.items():
         for layout in layouts * (per_layout if kind else per_layout // 2):
             value = _fill(layout, draw)
             while kind == "card" and not passes_luhn(digits_of(value)):
                 value = _fill(layout, draw)
             lead, trail = draw.choice(settings).split("{}")
-            before = "".join(_fill(word, draw) + " " for word in draw.choices(_PROSE, k=draw.randrange(5))) + lead
-            after = trail + "".join(" " + _fill(word, draw) for word in ["w", *draw.choices(_PROSE, k=3)][: draw.randrange(5)])
+            before = " ".join([*_filler(draw, draw.randrange(5)), lead])
+            after = " ".join([trail, *_filler(draw, draw.randrange(4), lower=kind == "name")])
             spans = [{"kind": kind, "start": len(before), "end": len(before + value)}] if kind else []
             rows.append((before + value + after, spans))
     return parameter_table(spark, rows, StructType.fromDDL(SCHEMA))
 
 
+def _filler(draw: random.Random, count: int, lower: bool = False) -> list[str]:
+    """Words of running text, of a headline or in capitals."""
+    cases = [str.lower] if lower else draw.choice([[str.lower] * 3 + [str.title]] * 3 + [[str.title], [str.upper]])
+    letters = ("".join(draw.choices(_FILLER_LETTERS, k=draw.randint(1, 12))) for _ in range(count))
+    return [draw.choice(cases)(word) + draw.choice(_FILLER_MARKS) for word in letters]
+
+
 def _fill(layout: str, draw: random.Random) -> str:
     def one(mark: str) -> str:
         if mark == "w":

@@ -73,7 +73,8 @@ def train(
 
     present = labels.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     chosen = F.broadcast(present.orderBy(F.xxhash64("doc_id")).limit(max_rows))
-    described = map_texts(docs.join(chosen, "doc_id"), lambda texts: [ragged.to_binary(*ngram_sets(texts))], "set binary")
+    picked = docs.join(chosen, "doc_id")
+    described = map_texts(picked, lambda texts: [ragged.to_binary(*ngram_sets(texts))], "set binary")
     sample = described.groupBy("doc_id", "label", "fold").agg(F.max("set").alias("set")).toArrow().sort_by("doc_id")
     sets, folds = ragged.from_binary(sample["set"], np.int32), sample["fold"].to_numpy()
     signs = 2.0 * sample["label"].to_numpy() - 1
@@ -112,7 +113,8 @@ def ngram_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     for family, (symbols, widths) in enumerate([(lowered, _WORD_WIDTHS), (shapes, _SHAPE_WIDTHS)]):
         for width in widths:
             hashes, _, offsets = grams(symbols, words.offsets, width)
-            keys.append((2 * ragged.owners(offsets) + family) << _FAMILY_BITS | (hashes >> 64 - _FAMILY_BITS).view(np.int64))
+            in_family = (hashes >> 64 - _FAMILY_BITS).view(np.int64)
+            keys.append((2 * ragged.owners(offsets) + family) << _FAMILY_BITS | in_family)
     keys = np.sort(np.concatenate(keys))
     keys = keys[ragged.run_starts(keys)]
     return (keys % N_FEATURES).astype(np.int32), np.searchsorted(keys, np.arange(len(texts) + 1) * N_FEATURES)

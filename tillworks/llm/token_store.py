@@ -79,8 +79,9 @@ class TokenStore:
                 yield pa.record_batch([rows["doc_id"], *tokens, rows["shard"]], schema)
                 so_far += len(ids)
 
-        order = ["doc_id", "text_hash", "row"]
-        rows = id_and_text(docs).withColumns({"text_hash": F.xxhash64("text"), "row": F.monotonically_increasing_id()})
+        # The last key lets a row that is repeated very often be divided between shards.
+        order = ["doc_id", "text_hash", "origin"]
+        rows = id_and_text(docs).withColumns({"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()})
         rows = rows.repartitionByRange(task_count(docs), *order).sortWithinPartitions(*order)
         encoded = rows.select("doc_id", "text", F.spark_partition_id().alias("shard")).mapInArrow(encode, _STORED)
         encoded.write.options(**layout.options()).parquet(f"{self.path}/documents")
@@ -124,7 +125,8 @@ class TokenStore:
         def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in batches:
                 ids, offsets = ragged.from_lists(rows["ids"])
-                yield pa.record_batch([rows["doc_id"], rows["start"], np.diff(offsets), checksums(ids, offsets)], schema)
+                figures = [np.diff(offsets), checksums(ids, offsets)]
+                yield pa.record_batch([rows["doc_id"], rows["start"], *figures], schema)
 
         return self.documents().mapInArrow(digest, columns)
 

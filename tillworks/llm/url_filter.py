@@ -94,7 +94,8 @@ def mine_rules(
     candidates = stage(members.groupBy("tokens").agg(F.min(F.struct("rows", "token"))["token"].alias("key")))
 
     counted = _matches(rows, candidates).groupBy("tokens", "key")
-    counted = counted.agg(F.count_if("blocked").alias("support"), F.avg(F.col("blocked").cast("int")).alias("confidence"))
+    confidence = F.avg(F.col("blocked").cast("int")).alias("confidence")
+    counted = counted.agg(F.count_if("blocked").alias("support"), confidence)
     rules = stage(counted.where((F.col("support") >= needed) & (F.col("confidence") >= min_confidence)))
     covering = _matches(rules.select(F.col("tokens").alias("present")), rules)
     extensions = covering.where(F.size("tokens") < F.size("present")).select(F.col("present").alias("tokens"))

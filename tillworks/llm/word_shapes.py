@@ -119,5 +119,6 @@ def features_of(shape: str, distance: int) -> list[str]:
     elif distance < 0:
         found += [f"whole={form == core}"]
     if distance == 0:
-        found += ["any", f"length={len(core).bit_length()}", f"check={note}", *(f"has={mark}" for mark in sorted(set(core)))]
+        found += ["any", f"length={len(core).bit_length()}", f"check={note}"]
+        found += [f"has={mark}" for mark in sorted(set(core))]
     return [f"{distance}:{feature}" for feature in found]
