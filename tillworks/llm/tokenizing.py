@@ -19,18 +19,22 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tillworks.llm import ragged
+from tillworks.llm.words import hash_spans
 
 T = TypeVar("T")
 Ids = tuple[np.ndarray, np.ndarray]
 
-# Each batch looks through all remembered chunks once, so batches are large.
-ENCODE_BYTES = 8 << 20
-REMEMBERED_CHUNKS = 1_000_000
-REMEMBERED_IDS = 8_000_000
+ENCODE_BYTES = 1 << 20
+# A worker's table of chunks has 2 ** this many slots, and room for four times as many ids: 64 MB in all.
+TABLE_BITS = 21
 
 _CHUNKS_PER_CALL = 128
 # The last byte but one of every white-space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = np.array([0xC2, 0x9A, 0x80, 0x81], np.uint8)
+# A word after white space, of characters whose length no case mapping or composition changes.
+_PLAIN_WORD = "^[ \n][!-;=-~À-ÿ]+$"
+# How byte-level vocabularies spell a space and a line break.
+_SPELLED_SPACE = "ĠĊ"
 _PROBE = "It's  a test,\n\n of 12.5 words... and  spaces.\nÜber alles , \n x"
 
 
@@ -62,8 +66,8 @@ class PerWorker(Generic[T]):
         return held["instance"]
 
 
-def split_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The chunks of the texts, and the offsets of each text's chunks. A null has none.
+def split_chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of the texts, the offsets of their chunks, and the offsets of each text's chunks. A null has none.
 
     Texts are cut where white space follows another character, and where a full stop or comma follows a-z.
     """
@@ -76,39 +80,59 @@ def split_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     cut[1:-1] |= ((after == ord(".")) | (after == ord(","))) & (before - np.uint8(ord("a")) < 26)
     cut[bounds] = True
     cuts = np.flatnonzero(cut)
-    return ragged.to_binary(data, cuts).view(pa.string()), np.searchsorted(cuts, bounds)
+    return data, cuts, np.searchsorted(cuts, bounds)
 
 
 class ChunkMemory:
-    """Encodes texts, calling ``encode_chunks`` only for chunks that it doesn't remember."""
+    """Encodes texts, calling ``encode_chunks`` only for chunks that it doesn't remember.
 
-    def __init__(self, encode_chunks: Callable[[pa.Array], Ids], capacity: int = REMEMBERED_CHUNKS):
+    A chunk is known by a 64-bit hash, which gives it two slots of a table to choose from. The chunks
+    that come first tend to be the frequent ones, so they stay, and one that finds no room isn't remembered.
+    """
+
+    def __init__(self, encode_chunks: Callable[[pa.Array], Ids], table_bits: int = TABLE_BITS):
         self._encode_chunks = encode_chunks
-        self._capacity = capacity
-        self._chunks = pa.array([], pa.string())
-        self._ids, self._offsets = np.empty(0, np.int32), np.zeros(1, np.int64)
+        self._shift = 64 - table_bits
+        # A slot has a hash, and the start and the number of its ids in the two halves of a word; 0 if it is free.
+        self._table = np.frombuffer(bytearray(16 << table_bits), np.int64).reshape(-1, 2)
+        self._ids, self._used, self._room = np.empty(0, np.int32), 1, 4 << table_bits
 
     def encode(self, texts: pa.Array) -> Ids:
         """The ids of the texts, and the offsets of each text's ids."""
-        chunks, by_text = split_chunks(texts)
-        known = len(self._chunks)
-        # A dictionary lists values as they first appear, so the known chunks keep their numbers.
-        coded = pa.concat_arrays([self._chunks, chunks]).dictionary_encode()
-        new_ids, new_offsets = self._encode_chunks(coded.dictionary[known:])
-        self._chunks = coded.dictionary
-        self._offsets = np.concatenate([self._offsets, new_offsets[1:] + len(self._ids)])
-        self._ids = np.concatenate([self._ids, new_ids])
-
-        each_chunk = ragged.to_binary(self._ids, self._offsets).take(coded.indices[known:])
-        ids, by_chunk = ragged.from_binary(each_chunk, np.int32)
-        self._forget()
-        return ids, by_chunk[by_text]
-
-    def _forget(self) -> None:
-        """Keep the chunks that were met first, which tend to be the frequent ones."""
-        keep = min(self._capacity, np.searchsorted(self._offsets, REMEMBERED_IDS, side="right") - 1)
-        self._chunks, self._offsets = self._chunks[:keep], self._offsets[: keep + 1]
-        self._ids = self._ids[: self._offsets[-1]]
+        data, cuts, by_text = split_chunks(texts)
+        hashes = hash_spans(data, cuts[:-1], cuts[1:])
+        slots, hashes = (hashes >> self._shift).view(np.int64), hashes.view(np.int64)
+        places = self._look_up(slots, hashes)
+        missed = np.flatnonzero(places == 0)
+        places[missed] = self._look_up(slots[missed] ^ 1, hashes[missed])
+        missed = missed[places[missed] == 0]
+
+        _, first, copy_of = np.unique(hashes[missed], return_index=True, return_inverse=True)
+        new = missed[first]
+        chunks = ragged.to_binary(data, cuts).take(new).view(pa.string())
+        places[missed] = self._learn(slots[new], hashes[new], *self._encode_chunks(chunks))[copy_of]
+        counts = places & 0xFFFFFFFF
+        return self._ids.take(ragged.ranges(places >> 32, counts)), ragged.offsets_of(counts)[by_text]
+
+    def _look_up(self, slots: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        found = self._table.take(slots, axis=0)
+        return found[:, 1] * (found[:, 0] == hashes)
+
+    def _learn(self, slots: np.ndarray, hashes: np.ndarray, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Store the ids of new chunks, for this batch or, if there is room, for good. Returns their places."""
+        start, end = self._used, self._used + len(ids)
+        if end > len(self._ids):
+            self._ids.resize(end + end // 8, refcheck=False)
+        self._ids[start:end] = ids
+        places = (start + offsets[:-1]) << 32 | np.diff(offsets)
+        if end <= self._room:
+            self._used = end
+            waiting = np.arange(len(slots))
+            for choice in (slots, slots ^ 1):
+                free = waiting[self._table[choice[waiting], 1] == 0]
+                self._table[choice[free]] = np.column_stack([hashes[free], places[free]])
+                waiting = waiting[self._table[choice[waiting], 0] != hashes[waiting]]
+        return places
 
 
 class LibraryEncoder:
@@ -120,7 +144,12 @@ class LibraryEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memory = ChunkMemory(self._encode_joined)
+        self._memory = ChunkMemory(self._encode_chunks)
+        vocabulary, word_end = self._tokenizer.get_vocab(), getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._widths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._widths[list(vocabulary.values())] = [
+            len(token.removesuffix(word_end or "").lstrip(_SPELLED_SPACE)) for token in vocabulary
+        ]
         self._added = {token.content: number for number, token in self._tokenizer.get_added_tokens_decoder().items()}
         probe = pa.array([" ".join([_PROBE, *self._added, _PROBE])])
         self._by_chunks = np.array_equal(self._memory.encode(probe)[0], self._encode_each(probe)[0])
@@ -136,14 +165,33 @@ class LibraryEncoder:
         offsets = ragged.offsets_of(np.fromiter(map(len, lists), np.int64))
         return np.fromiter(chain.from_iterable(lists), np.int32, offsets[-1]), offsets
 
-    def _encode_joined(self, chunks: pa.Array) -> Ids:
-        """Encode many chunks a call, kept apart by a special token, since a call costs more than a chunk."""
+    def _encode_together(self, chunks: pa.Array) -> np.ndarray:
+        """The ids of the chunks end to end. A call of the library costs more than a chunk, so it gets many."""
+        data, offsets = ragged.from_binary(chunks)
+        calls = ragged.to_binary(data, np.append(offsets[:-1:_CHUNKS_PER_CALL], len(data)))
+        return self._encode_each(calls.view(pa.string()))[0]
+
+    def _encode_chunks(self, chunks: pa.Array) -> Ids:
+        plain = pc.match_substring_regex(chunks, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        parts = self._encode_words(chunks.filter(plain)), self._encode_marked(chunks.filter(~plain))
+        places = np.where(plain, np.cumsum(plain), np.count_nonzero(plain) + np.cumsum(~plain)) - 1
+        return ragged.from_binary(pa.concat_arrays([ragged.to_binary(*part) for part in parts]).take(places), np.int32)
+
+    def _encode_words(self, words: pa.Array) -> Ids:
+        """Encode plain words as running text, and tell from the tokens' lengths where each one ends."""
+        ids = self._encode_together(words)
+        reached, ends = ragged.offsets_of(self._widths[ids]), ragged.offsets_of(pc.binary_length(words).to_numpy() - 1)
+        offsets = np.searchsorted(reached, ends)
+        if reached[-1] != ends[-1] or (reached[offsets] != ends).any():
+            return self._encode_marked(words)
+        return ids, offsets
+
+    def _encode_marked(self, chunks: pa.Array) -> Ids:
+        """Encode any chunks, kept apart by a special token."""
         if not self._added or not len(chunks):
             return self._encode_each(chunks)
         mark, mark_id = next(iter(self._added.items()))
-        data, offsets = ragged.from_binary(pc.binary_join_element_wise(chunks, mark, ""))
-        calls = ragged.to_binary(data, np.append(offsets[:-1:_CHUNKS_PER_CALL], len(data))).view(pa.string())
-        ids, _ = self._encode_each(calls)
+        ids = self._encode_together(pc.binary_join_element_wise(chunks, mark, ""))
         # A chunk may spell the special token itself, so only the last one of each chunk is a divider.
         last_marks = np.cumsum(pc.count_substring(chunks, mark).to_numpy() + 1) - 1
         marks = np.flatnonzero(ids == mark_id)
