@@ -15,7 +15,7 @@ from tillworks.session import build_session
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.driver.memory": "8g",
+        "spark.driver.memory": "2g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -40,8 +40,18 @@ def strained(spark):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def tables_dir():
+    return os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set")
+
+
+@pytest.fixture(scope="session")
+def sample_dir(tables_dir):
+    return f"{tables_dir}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def larger_dir(tables_dir):
+    return f"{tables_dir}/sf0.01"
 
 
 @pytest.fixture(scope="session")

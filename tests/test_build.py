@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+import io
 from datetime import date
 from decimal import Decimal
 from unittest import mock
@@ -13,18 +15,27 @@ from tests import awkward
 from tests.support import assert_rows, line, run_sql, write_tables
 from tillworks.plans import stated_sql
 from tillworks.plans.build import jobs
+from tillworks.sources import folders
+from tillworks.sources.exports import Export
 from tillworks.sources.schemas import BUILT_TABLES
 from tillworks.sources.stored import Table
 
 
 def _csv(spark, folder, name):
-    return Table(spark, f"{folder}/csv/{name}", BUILT_TABLES[name], file_format="csv")
+    return Export(spark, str(folder), name, BUILT_TABLES[name])
+
+
+def _plainly_read(folder, column):
+    """One column of every CSV file under a folder, as any other tool would find it."""
+    texts = (io.StringIO(path.read_text(encoding="utf-8")) for path in folder.rglob("*.csv"))
+    return sorted(record[column] for text in texts for record in csv.DictReader(text))
 
 
 def test_a_build_replaces_earlier_tables_and_its_csv_files_hold_the_exact_values(spark, awkward_dir, tmp_path):
-    _csv(spark, tmp_path, "discount_dates").replace(spark.range(2).select(F.current_date().alias("discount_date")))
+    _csv(spark, tmp_path, "discount_dates").publish(spark.range(2).select(F.current_date().alias("discount_date")))
     jobs.build_all_tables(spark, awkward_dir, str(tmp_path))
     assert_rows(_csv(spark, tmp_path, "discount_dates").read(), [(date(2024, 3, 4),), (date(2024, 3, 11),)])
+    assert _plainly_read(tmp_path / "csv/discount_dates", "discount_date") == ["2024-03-04", "2024-03-11"]
     assert_rows(_csv(spark, tmp_path, "stores").read(), [(*store[:6], store[7]) for store in awkward.STORES])
     made_by = {"orders": "order_line_pricing", "assortment": "product_assortment_build", "staffing": "staffing_plan"}
     for name, job in made_by.items():
@@ -40,12 +51,42 @@ def test_a_failure_while_cutting_the_customers_down_loses_none(spark, awkward_di
     assert_rows(_csv(spark, tmp_path, "customers").read(), awkward.SHOPPERS)
 
 
+def test_the_customer_folder_holds_only_the_active_even_after_a_stop_mid_swap(spark, awkward_dir, tmp_path):
+    def stop_once_the_old_files_are_gone(session, targets, move=folders.move):
+        move(session, targets)
+        if "csv-replaced" in str(targets):
+            raise OSError
+
+    with mock.patch.object(folders, "move", stop_once_the_old_files_are_gone), pytest.raises(OSError):
+        jobs.active_customers(spark, awkward_dir, str(tmp_path))
+    everyone = sorted(shopper[0] for shopper in awkward.SHOPPERS)
+    assert _plainly_read(tmp_path / "csv-replaced", "customer_id") == everyone
+    jobs.active_customers(spark, awkward_dir, str(tmp_path))
+    assert _plainly_read(tmp_path / "csv/customers", "customer_id") == [name for name in everyone if name != "cu_1"]
+
+
 def test_exporting_a_date_again_replaces_only_that_date(spark, tmp_path):
     first = write_tables(tmp_path / "first", order_lines=[line(1, "A", "2024-01-01", 1), line(2, "A", "2024-01-02", 2)])
     second = write_tables(tmp_path / "second", order_lines=[line(3, "A", "2024-01-02", 5)])
     jobs.export_order_lines(spark, first, str(tmp_path))
     totals = jobs.export_order_lines(spark, second, str(tmp_path))
     assert_rows(totals.select("order_date", "quantity"), [(date(2024, 1, 1), 1), (date(2024, 1, 2), 5)])
+    days = {day.name: _plainly_read(day, "quantity") for day in (tmp_path / "csv/order_lines").glob("*/")}
+    assert days == {"order_date=2024-01-01": ["1"], "order_date=2024-01-02": ["5"]}
+
+
+def test_holidays_are_carried_into_the_years_that_lack_them_once(spark, tmp_path):
+    events = [
+        (3, "holiday", "Leap", date(2024, 2, 29), -3),
+        (5, "holiday", "Fair", date(2027, 5, 1), -3),
+        (6, "holiday", "Fair", date(2025, 6, 1), -3),
+        (9, "discount", "Sale", date(2025, 7, 1), 0),
+    ]
+    data_dir = write_tables(tmp_path, calendar_events=events)
+    days = jobs.extend_holiday_calendar(spark, data_dir, str(tmp_path), 2026, 2028)
+    added = [(date(2026, 6, 4), "Fair", 10), (date(2028, 3, 3), "Leap", 11), (date(2028, 6, 4), "Fair", 12)]
+    assert_rows(days.where("is_new").select("calendar_day", "holiday_name", "event_no"), added)
+    assert jobs.calendar.further_holidays(Table(spark, f"{tmp_path}/calendar_events").read(), 2026, 2028).isEmpty()
 
 
 def test_a_promotion_cuts_the_markup_and_membership_the_price_and_repricing_doubles_nothing(spark, tmp_path):

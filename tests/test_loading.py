@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+from datetime import date, datetime
 from decimal import Decimal
 from unittest import mock
 
@@ -9,11 +12,14 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests import awkward
-from tests.support import assert_rows, landed, run_sql, stop_before_writing, write_tables
+from tests.by_hand import Stockroom, in_time_order
+from tests.support import assert_rows, landed, line, records_in, run_sql, stop_before_writing, write_tables
 from tillworks.plans import stated_sql
 from tillworks.plans.loading import jobs
+from tillworks.sources.inputs import read_tables
 from tillworks.sources.landing import read_landing
 from tillworks.sources.stored import Table
+from tillworks.warehouse.running import RunningWarehouse
 from tillworks.warehouse.tables import WAREHOUSE_TABLES, Warehouse
 
 
@@ -44,6 +50,84 @@ def test_refused_lines_carry_the_first_reason_that_applies_even_after_a_stop(spa
     assert_rows(refused, expected)
 
 
+def test_a_repaired_or_resent_line_is_either_loaded_or_quarantined(spark, tmp_path):
+    def load(run, products, *records):
+        texts = ["line_order_id,product_id,quantity,order_datetime", *[f"{r},2025-01-01 08:00:00" for r in records]]
+        data_dir = write_tables(tmp_path / run, landing_lines=landed({"orders/a": texts}), products=list(zip(products)))
+        refused = jobs.load_order_quarantine(spark, data_dir, str(tmp_path)).select("line_no", "reason")
+        loaded = Table(spark, f"{tmp_path}/loaded_orders").read().select("line_order_id")
+        return sorted(row[0] for row in loaded.collect()), sorted(map(tuple, refused.collect()))
+
+    assert load("first", "A", "LN_1,A,1", "LN_2,B,1") == (["LN_1"], [(3, "unknown_product")])
+    assert load("repaired", "AB", "LN_1,A,1", "LN_2,B,1") == (["LN_1", "LN_2"], [])
+    assert load("resent", "AB", "LN_1,A,x", "LN_1,A,1") == (["LN_1", "LN_2"], [(2, "bad_value"), (3, "duplicate_key")])
+
+
+def test_loading_an_earlier_source_again_brings_it_back_with_a_folder_per_date(spark, tmp_path):
+    def source(name, **tables):
+        return write_tables(tmp_path / name, **{**dict.fromkeys(WAREHOUSE_TABLES, ()), **tables})
+
+    lines = [line(1, None, "2024-01-01"), line(2, None, "2024-01-02")]
+    a = source("a", stores=[("ST_1",), ("ST_2",)], order_lines=lines)
+    for data_dir in (a, source("b", stores=[("ST_3",)]), a):
+        report = jobs.load_warehouse(spark, data_dir, str(tmp_path))
+    tables = Warehouse(spark, f"{tmp_path}/warehouse").tables
+    filled = report.where("rows_loaded > 0").select("table_name", "rows_loaded")
+    assert_rows(filled, [("stores", 2), ("order_lines", 2)])
+    assert_rows(tables["stores"].read().select("store_id"), [("ST_1",), ("ST_2",)])
+    one_day = tables["order_lines"].read().where("order_date = '2024-01-02'")
+    assert re.search(r"PartitionFilters: \[[^\]]*order_date", one_day._jdf.queryExecution().executedPlan().toString())
+
+
+def test_the_built_files_load_under_their_constraints_and_again_with_equal_counts(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path / "data",
+        stores=[("ST_1", "North"), ("ST_2", "Far Too Long")],
+        employees=[],
+        shoppers=[("CU_1", "n" * 51)],
+        master_catalogue=[],
+        calendar_events=[(1, "holiday", "Thaw", date(2024, 3, 11), 0), (2, "discount", "Sale", date(2024, 3, 4), 0)],
+        products=[
+            dict(product_id=name, store_id=store, subcategory="Tea", cost_price=Decimal(cost), markup=Decimal(1))
+            for name, store, cost in [("A", "ST_1", 2), ("B", "ST_2", 2), ("C", None, 60_000_000)]
+        ],
+        order_lines=[line(n, name, "2024-05-01", customer_id="CU_1") for n, name in enumerate("ABC")],
+    )
+    # B goes with its store and takes its rows along; the price of C doubles to more than its column holds.
+    expected = [("stores", 2, 1, 1), ("customers", 1, 0, 1), ("orders", 3, 1, 2), ("discount_dates", 1, 1, 0)]
+    expected += [(name, 3, 2, 1) for name in ("products", "vendor_prices", "markup_discount")]
+    expected += [(name, 4, 4, 0) for name in ("holiday_lookup", "holiday_dates")]
+    for _ in range(2):
+        assert_rows(jobs.load_built_tables(spark, data_dir, str(tmp_path)).where("rows_read > 0"), expected)
+
+
+def test_inserted_lines_move_the_stock_once_even_across_a_stop(spark, tmp_path):
+    history = in_time_order([row for row in awkward.ORDER_LINES if row["order_datetime"] < datetime(2024, 3, 5)])
+    records = [
+        f"{row['line_order_id']},{row['product_id'] or ''},{row['order_datetime']:%F %T},{row['quantity']}"
+        for row in awkward.ORDER_LINES
+    ]
+    header = "line_order_id,product_id,order_datetime,quantity"
+    files = landed({"orders/a": [header, *records[:90]], "orders/b": [header, *records[90:]]})
+    data_dir = write_tables(tmp_path / "data", **{**awkward.TABLES, "order_lines": history, "landing_lines": files})
+
+    static = records_in(data_dir, "restock_schedule"), records_in(data_dir, "products")
+    known = {None, *[product[0] for product in awkward.PRODUCTS]}
+    new = {r["line_order_id"]: r for r in awkward.ORDER_LINES if r["product_id"] in known and r not in history}.values()
+    inserted = Counter(row["product_id"] for row in new)
+    expected = [
+        (before[0], before[5], inserted[before[0]], *[after[n] - before[n] for n in range(1, 5)], after[5])
+        for before, after in zip(Stockroom(history, *static).totals(), Stockroom([*history, *new], *static).totals())
+    ]
+    lines, schedule, products = read_tables(spark, data_dir, "order_lines", "restock_schedule", "products")
+    RunningWarehouse(spark, f"{tmp_path}/running_warehouse", schedule, products).open(lines)
+    with stop_before_writing("inventory_log"):
+        jobs.load_orders_update_stock(spark, data_dir, str(tmp_path))
+    assert_rows(jobs.load_orders_update_stock(spark, data_dir, str(tmp_path)), expected)
+    log = Table(spark, f"{tmp_path}/running_warehouse/inventory_log").read()
+    assert_rows(log, Stockroom([*history, *new], *static).log())
+
+
 def test_only_the_batches_before_a_files_first_error_are_staged(strained, tmp_path):
     def file(*numbers):
         return ["line_order_id,order_datetime,quantity", *[f"LN_{n},2025-01-01 08:00:00,{n}" for n in numbers]]

@@ -1,13 +1,14 @@
-"""Scores under parameters other than the defaults."""
+"""Scores worked by hand."""
 
 from __future__ import annotations
 
-import math
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_rows, line, table
+from tillworks.functions.amounts import whole_count
 from tillworks.models import effects
 from tillworks.operators import demand
 from tillworks.sources.inputs import parameter_table, read_tables
@@ -25,9 +26,14 @@ def test_cart_scores_from_a_given_table_of_effects(spark):
     assert_rows(effects.score(visits, given), [(1, 14.0, 14), (2, 8.0, 8), (3, -16.0, 1)])
 
 
-def test_a_basket_score_one_deviation_above_the_mean(spark, awkward_dir):
+def test_a_members_basket_on_a_holiday_monday_in_a_popular_store(spark, awkward_dir):
     order = line(1, None, "2024-03-11", order_id="OR_1", store_id="ST_1", customer_id="CU_1")
     context = read_tables(spark, awkward_dir, "stores", "shoppers", "calendar_events")
-    scored = demand.basket_scores(table(spark, "order_lines", [order]), *context, demand.Deviations(*[1.0] * 6))
-    bonuses = 1.5 * (1.3 * math.exp(0.2) - 1) + 1.25 * (1.2 * math.exp(0.15) - 1)
-    assert scored.first().raw_score == pytest.approx(15.5 * (1.05 * 1.25 * 1.25 + bonuses))
+    scored = demand.basket_scores(table(spark, "order_lines", [order]), *context)
+    assert scored.first().raw_score == pytest.approx(15 * (0.95 * 1.15 * 1.15 + 1.5 * 0.3 + 1.25 * 0.2))
+
+
+def test_a_score_too_large_for_a_count_is_an_error(spark):
+    assert spark.range(1).select(whole_count(F.lit(-1e12), at_least=1)).first()[0] == 1
+    with pytest.raises(Exception, match="Too large"):
+        spark.range(1).select(whole_count(F.lit(1e12), at_least=1)).collect()

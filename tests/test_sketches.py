@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 
@@ -14,7 +13,7 @@ from tillworks.plans.quality import jobs
 
 @pytest.fixture(params=["awkward", "larger"])
 def data_dir(request, awkward_dir):
-    return awkward_dir if request.param == "awkward" else f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return awkward_dir if request.param == "awkward" else request.getfixturevalue("larger_dir")
 
 
 def _scopes(data_dir, with_months):

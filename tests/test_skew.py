@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows
 from tillworks import workspace
+from tillworks.operators.audits import repeated_values
+from tillworks.operators.fifo import allocate
 from tillworks.operators.groups import one_per_key
 from tillworks.operators.hot_keys import find_hot_keys
 from tillworks.operators.joins import absent_from, flag_orphans, lookup
 from tillworks.operators.ordering import number_rows, running_total
+from tillworks.operators.pricing import priced_lines
 from tillworks.operators.sales import best_customers
-from tillworks.sources.inputs import read_table
+from tillworks.sources.inputs import read_table, read_tables
 
 ROWS = 6000
 
@@ -95,6 +98,25 @@ def test_limits_per_group_apply_before_the_shuffle(spark, awkward_dir):
         assert re.search(r"WindowGroupLimit .*Partial", _plan(rows))
 
 
+def _shuffles(rows) -> list[str]:
+    return re.findall(r"Exchange hashpartitioning\((.*?)\)", _plan(rows))
+
+
+def test_pricing_drops_repeated_lines_inside_the_customer_join(strained, sample_dir):
+    inputs = read_tables(strained, sample_dir, "order_lines", "products", "shoppers", "calendar_events")
+    assert not any("line_order_id" in keys for keys in _shuffles(priced_lines(*inputs)))
+
+
+def test_only_repeated_keys_are_compared_as_whole_rows(spark, sample_dir):
+    plan = _plan(repeated_values("order_lines", read_table(spark, sample_dir, "order_lines"), ["line_order_id"]))
+    assert "hashpartitioning" not in plan.partition("BroadcastHashJoin")[2] and "BroadcastHashJoin" in plan
+
+
+def test_demand_beyond_the_stock_is_dropped_before_the_allocation_sorts_it(strained, sample_dir):
+    plan = _plan(allocate(*read_tables(strained, sample_dir, "order_lines", "stock_batches")))
+    assert re.search(r"Filter .*demand_to#\d+L < quantity", plan.partition("Exchange")[2])
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     folder = spark.conf.get("spark.checkpoint.dir")
     assert workspace.output_folder(spark, None).startswith(folder)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tests import awkward
 from tests.support import assert_rows, table
 from tillworks.sources import formats
-from tillworks.sources.inputs import parameter_table, read_table
+from tillworks.sources.inputs import MULTI_LINE_SETTING, parameter_table, read_table
 from tillworks.sources.schemas import INT, TEXT, record
 from tillworks.sources.stored import Table
 
@@ -73,6 +74,34 @@ def test_wrong_types_and_labels_are_refused(spark, rows, tmp_path):
 
 @pytest.mark.parametrize("name", ["shoppers", "order_lines", "products"])
 def test_csv_reads_back_unchanged_and_serves_as_a_source(strained, tmp_path, name):
+    session = strained.newSession()
+    session.conf.set(MULTI_LINE_SETTING, "employees,shoppers")
     original = table(strained, name, awkward.TABLES[name])
     formats.writer(original, "csv").save(f"{tmp_path}/{name}.csv")
-    assert_rows(read_table(strained, str(tmp_path), name), original)
+    assert_rows(read_table(session, str(tmp_path), name), original)
+
+
+def test_one_large_csv_source_is_read_by_many_tasks(spark, tmp_path):
+    records = [f"PR_{n},2024-01-01,{n}" for n in range(2000)]
+    (tmp_path / "restock_schedule.csv").write_text("\n".join(["product_id,restock_date,prod_lookup_qty", *records]))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    schedule = read_table(session, str(tmp_path), "restock_schedule").withColumn("task", F.spark_partition_id())
+    tasks, units = schedule.agg(F.count_distinct("task"), F.sum("prod_lookup_qty")).first()
+    assert tasks > 5 and units == sum(range(2000))
+
+
+def test_replaced_partitions_are_listed_as_superseded(spark, rows, tmp_path):
+    stored = Table(spark, str(tmp_path), PAIRS, partition_by="part")
+    stored.replace_partitions(rows(("a", 1), ("b", 2))).replace_partitions(rows(("c", 2)))
+    assert stored.superseded() == [f"{tmp_path}/version=000001-partitions/part=2"]
+    assert_rows(stored.read_partitions([2, 3]), [("c", 2)])
+
+
+def test_a_partition_that_small_writes_have_scattered_is_compacted_alone(spark, rows, tmp_path):
+    stored = Table(spark, str(tmp_path), PAIRS, partition_by="part", sole_writer=True).replace(rows(("a", 1), ("b", 2)))
+    with mock.patch("tillworks.sources.stored.MAX_PARTS", 2):
+        for name in "cd":
+            stored.append(rows((name, 2))).compact_partitions([2])
+    assert len(stored.read_partitions([2]).inputFiles()) == 1
+    assert_rows(Table(spark, str(tmp_path)).read(), [("a", 1), ("b", 2), ("c", 2), ("d", 2)])

@@ -4,20 +4,23 @@ from __future__ import annotations
 
 import random
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
+from unittest import mock
 
 import pytest
 
 from tests import awkward
 from tests.by_hand import Stockroom, in_time_order
-from tests.support import assert_rows, line, records_in, run_sql, stop_before_writing, table
+from tests.support import assert_rows, line, records_in, run_sql, stop_before_writing, table, write_tables
 from tillworks.plans import stated_sql
 from tillworks.plans.streams import jobs
+from tillworks.sources import folders
 from tillworks.sources.inputs import read_table, read_tables
 from tillworks.sources.stored import Table
 from tillworks.streaming.files import OrderFileLoader
 from tillworks.streaming.sales import DayTracker, LinePricer, PeriodSales
 from tillworks.streaming.stock import RestockTrigger, StockKeeper, line_number_order
+from tillworks.warehouse.files import OrderLoad
 
 
 def _by_hand(data_dir, lines):
@@ -115,13 +118,13 @@ def test_lines_are_priced_once(spark, awkward_dir, halves, tmp_path):
     static = read_tables(spark, awkward_dir, "products", "shoppers", "calendar_events")
     job = LinePricer(spark, *_folders(tmp_path), *static)
     _apply_with_a_replayed_batch(job, halves)
-    assert_rows(job.priced.read().drop("order_month"), _stated(awkward_dir, "stream_line_discounts"))
+    assert_rows(job.priced.read().drop("order_date"), _stated(awkward_dir, "stream_line_discounts"))
 
 
 def test_period_sales_count_each_delivery_once(spark, awkward_dir, halves, tmp_path):
     job = PeriodSales(spark, *_folders(tmp_path), read_table(spark, awkward_dir, "products"))
     _apply_with_a_replayed_batch(job, halves)
-    assert_rows(job.sales.read().drop("month"), _stated(awkward_dir, "stream_period_sales"))
+    assert_rows(job.sales.read().drop("day"), _stated(awkward_dir, "stream_period_sales"))
 
 
 def test_a_stopped_backfill_lands_each_delivery_once(spark, awkward_dir, tmp_path):
@@ -163,3 +166,44 @@ def test_files_dropped_into_the_folder_are_loaded_once_across_a_stop(spark, awkw
     assert_rows(job.target.orders.read(), _stated(awkward_dir, "load_order_files"))
     refused = [row for row in _stated(awkward_dir, "load_order_quarantine") if row[0] in names]
     assert_rows(job.target.quarantine.read(), refused)
+
+
+def test_a_backfill_keeps_stored_line_numbers_and_texts(spark, tmp_path):
+    header, record = "line_order_id,order_datetime,quantity", "LN_{},2025-01-01 08:00:00,1"
+    stored = [("orders/gap", 1, header), ("orders/gap", 5, record.format(1))]
+    stored += [("orders/return", 1, header), ("orders/return", 2, record.format(2) + "\r")]
+    data_dir = write_tables(tmp_path / "data", landing_lines=stored, products=[])
+    jobs.stream_order_file_load(spark, data_dir, str(tmp_path))
+    target = OrderLoad(spark, f"{tmp_path}/streams/order_files")
+    assert_rows(target.orders.read().select("line_order_id", "line_no"), [("LN_1", 5)])
+    assert_rows(target.quarantine.read(), [("orders/return", 2, "bad_value", stored[-1][2])])
+
+
+def test_recorded_arrival_times_decide_the_order(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        products=[("milk",)],
+        restock_schedule=[("milk", date(2024, 1, 1), 10)],
+        order_lines=[line(1, "milk", "2024-01-01", 3), line(2, "milk", "2024-01-02", 4)],
+        order_arrivals=[("LN_1", datetime(2024, 1, 9))],
+    )
+    assert_rows(jobs.stream_inventory_late_orders(spark, data_dir), [("milk", 10, 3, 4, 0, 7, 1, 10)])
+
+
+def test_a_small_delivery_costs_the_same_after_a_thousand_batches(spark, tmp_path):
+    products = table(spark, "products", [(f"PR_{n}",) for n in range(50)])
+    schedule = table(spark, "restock_schedule", [("PR_1", date(2024, 1, 1), 10)])
+    calls = {}
+    for history in (10, 1000):
+        for number in range(history):
+            finished = tmp_path / f"{history}/job/deducted_lines/version={number:06d}-append-earlier_{number}"
+            finished.mkdir(parents=True)
+            (finished / "_SUCCESS").touch()
+        job = StockKeeper(spark, *_folders(tmp_path / str(history)), schedule, products)
+        job.apply(table(spark, "order_lines", [line(1, "PR_1", "2024-01-01")]), "batch_0")
+        with mock.patch.object(folders, "_locate", wraps=folders._locate) as locate:
+            job.apply(table(spark, "order_lines", [line(2, "PR_1", "2024-01-02", 3)]), "batch_1")
+        calls[history] = locate.call_count
+        assert_rows(job.stock.written("batch_1").select("product_id", "on_hand"), [("PR_1", 6)])
+    assert calls[10] == calls[1000] < 5
+    assert_rows(job.totals().where("received > 0"), [("PR_1", 10, 4, 0, 0, 6)])

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
-from tillworks.plans import AREAS, all_jobs, jobs_of
+from tillworks.plans import AREAS, jobs_of
 from tillworks.session import build_session
 from tillworks.sources import formats
 from tillworks.sources.inputs import SOURCE_FORMATS
@@ -25,7 +25,7 @@ def _options(job: Callable) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[2:]
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("data_dir", help="folder that holds the source tables")
     shared.add_argument("--save", metavar="FOLDER", help="write the result to this new folder instead of showing it")
@@ -36,7 +36,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="list | sql | JOB")
     commands.add_parser("list", description="List the jobs.")
     commands.add_parser("sql", parents=[shared], description="Query the source tables.").add_argument("query")
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         command = commands.add_parser(name, parents=[shared], description=inspect.getdoc(job))
         for option in _options(job):
             flag = f"--{option.name.replace('_', '-')}"
@@ -44,13 +44,15 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the command given by ``argv``, or by the process's arguments."""
-    arguments = _parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, areas: Mapping[str, Mapping[str, Callable]] | None = None) -> None:
+    """Run the command given by ``argv``, or by the process's arguments. ``areas`` replaces the retail jobs."""
+    areas = areas or {area: jobs_of(area) for area in AREAS}
+    jobs = {name: job for members in areas.values() for name, job in members.items()}
+    arguments = _parser(jobs).parse_args(argv)
     if arguments.command == "list":
-        for area in AREAS:
+        for area, members in areas.items():
             print(area)
-            for name, job in jobs_of(area).items():
+            for name, job in members.items():
                 print(f"  {name:30} {_summary(job)}")
         return
 
@@ -59,7 +61,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         register_views(spark, arguments.data_dir)
         result = spark.sql(arguments.query)
     else:
-        job = all_jobs()[arguments.command]
+        job = jobs[arguments.command]
         result = job(spark, arguments.data_dir, *[getattr(arguments, option.name) for option in _options(job)])
     if arguments.save:
         formats.writer(result, arguments.format).save(arguments.save)

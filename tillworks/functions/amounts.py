@@ -44,5 +44,9 @@ def clamp(value: Column, low: Column, high: Column) -> Column:
 
 
 def whole_count(score: Column, at_least: int) -> Column:
-    """Cut a score to a whole number. Rounding to six decimals first keeps 16.9999999 from becoming 16."""
-    return F.greatest(F.round(score, 6).try_cast("int"), F.lit(at_least))
+    """Cut a score to a whole number. Rounding to six decimals first keeps 16.9999999 from becoming 16.
+
+    A score too large for an integer is an error.
+    """
+    count = F.greatest(F.round(score, 6), F.lit(at_least)).try_cast("int")
+    return F.coalesce(count, F.raise_error(F.concat(F.lit("Too large for a count: "), score.cast("string"))))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -35,3 +36,8 @@ def count_up_to(ascending: Column, limit: Column, max_size: int) -> Column:
         return F.when(F.get(ascending, found + stride - 1) <= limit, found + stride).otherwise(found)
 
     return F.aggregate(strides, F.lit(0), advance)
+
+
+def array_of(values: list, element_type: str) -> Column:
+    """A constant array as one expression, however long it is."""
+    return F.from_json(F.lit(json.dumps(values, default=str)), f"array<{element_type}>")

@@ -8,13 +8,14 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DataType, DecimalType
 
 from tillworks.functions.labels import by_label, sections
-from tillworks.operators.joins import flag_orphans, union_all
+from tillworks.operators.joins import flag_orphans, lookup, union_all
 from tillworks.operators.profiling import COLUMN_KEY, per_column
 from tillworks.sources.constraints import RULES, Rules
 from tillworks.sources.schemas import PRICE
+from tillworks.workspace import stage
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
@@ -23,15 +24,17 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 
 def repeated_values(table: str, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Values of ``columns`` that stand on several rows, and how many of those rows differ at all."""
+    """Values of ``columns`` that stand on several rows, and how many of those rows differ at all.
+
+    Values are counted first, so that whole rows are compared only for the few that repeat.
+    """
+    key, values = ["section", "label"], sections({name: F.col(name) for name in columns})
+    counts = rows.select(values).dropna().groupBy(*key).agg(F.count("*").alias("row_count"))
+    repeated = stage(counts.where(F.col("row_count") > 1))
     return (
-        rows.groupBy(*rows.columns)
-        .agg(F.count("*").alias("copies"))
-        .select(sections({name: F.col(name) for name in columns}), "copies")
-        .where(F.col("label").isNotNull())
-        .groupBy(F.col("section").alias("column_name"), F.col("label").alias("key_value"))
-        .agg(F.sum("copies").alias("row_count"), F.count("*").alias("distinct_rows"))
-        .where(F.col("row_count") > 1)
+        lookup(rows.select(values, F.struct(*rows.columns).alias("row")), repeated, key, "inner")
+        .groupBy(F.col("section").alias("column_name"), F.col("label").alias("key_value"), "row_count")
+        .agg(F.count_distinct("row").alias("distinct_rows"))
         .select(F.lit(table).alias("table_name"), "*")
     )
 
@@ -71,7 +74,7 @@ def overlong_values(table: str, rows: DataFrame, rules: Rules) -> DataFrame:
     return per_column(table, rows, list(rules.widths), figures)
 
 
-def _overflows(name: str, stored_type: DecimalType) -> Column:
+def _overflows(name: str, stored_type: DataType) -> Column:
     return F.col(name).isNotNull() & F.col(name).try_cast(stored_type).isNull()
 
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tillworks.functions.amounts import or_zero
 from tillworks.functions.dates import TRADING_YEAR, days_of_year, order_date, season_of_month
 from tillworks.functions.draws import SEED, random_bits
+from tillworks.operators.groups import last_per_key
+from tillworks.operators.ordering import number_rows
 
 DAYS_AFTER_HOLIDAY = 3
 NORMAL_DAY = "Normal Day"
@@ -39,6 +41,23 @@ def yearly_holidays(rules: DataFrame, first_year: int, last_year: int) -> DataFr
     )
 
 
+def further_holidays(events: DataFrame, first_year: int, last_year: int) -> DataFrame:
+    """New events that repeat each holiday's latest entry, on its month and day, in the years that lack it.
+
+    They are numbered on from the highest ``event_no``, by year and then in the order of their patterns.
+    """
+    holidays = events.where(_is_holiday())
+    rules = last_per_key(holidays, ["name"], ["event_no"]).withColumns(
+        {"pattern": F.col("event_no"), "rule_no": F.lit(0), "month": F.month("event_date"), "day": F.day("event_date")}
+    )
+    year = F.year("event_date").alias("year")
+    lacking = yearly_holidays(rules, first_year, last_year).select("*", year)
+    lacking = lacking.join(holidays.select("name", year), ["name", "year"], "left_anti")
+    event_no = events.agg(F.max("event_no")).scalar() + F.col("place")
+    numbered = number_rows(lacking, "place", order_by=["year", "pattern"])
+    return numbered.withColumn("event_no", event_no).select(*events.columns)
+
+
 def event_days(events: DataFrame) -> DataFrame:
     """One row per ``calendar_day`` with an event: its ``day_type`` and the ``holiday`` that counts.
 

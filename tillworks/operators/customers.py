@@ -11,11 +11,13 @@ from tillworks.functions.amounts import charged_total, money_sum, or_zero
 from tillworks.functions.dates import order_date
 from tillworks.functions.labels import sections
 from tillworks.functions.text import address_places
+from tillworks.operators.distributions import frequencies
 from tillworks.operators.groups import each_line_once, with_share
 from tillworks.operators.joins import union_all
-from tillworks.operators.ordering import number_rows
+from tillworks.operators.ordering import number_rows, running_total
 from tillworks.sources.inputs import parameter_table
 from tillworks.sources.schemas import DOUBLE, INT, TEXT, TOTAL, record
+from tillworks.workspace import stage
 
 DEFAULT_MAIL_DOMAIN = "post.example"
 
@@ -145,3 +147,36 @@ def purchase_patterns(shoppers: DataFrame, order_lines: DataFrame) -> DataFrame:
         "mean_gap_days",
         "main_store",
     )
+
+
+def segments(patterns: DataFrame, grades: int = 5) -> DataFrame:
+    """Score each buyer in ``purchase_patterns`` from 1 to ``grades`` for recency, frequency and spend.
+
+    A score is 1 plus the number of whole ``grades``-ths of all buyers with a strictly lower value. The
+    segment is the three scores in a row, and 'inactive' for a shopper who never bought.
+    """
+    measures = {
+        "recency_score": F.unix_date("last_visit"),
+        "frequency_score": F.col("orders"),
+        "spend_score": F.col("spend"),
+    }
+    bought = F.col("last_visit").isNotNull()
+    of_buyers = [F.when(bought, value.cast(TOTAL)).alias(name) for name, value in measures.items()]
+    values = stage(patterns.select("customer_id", *of_buyers))
+    counts = frequencies(values.unpivot([], list(measures), "measure", "value"), ["measure"])
+    ranked = running_total(counts, F.col("weight"), "rank", order_by=["value"], within=["measure"])
+    buyers = values.agg(F.count("recency_score")).first()[0]
+    # Only the lowest value of each score is needed, so no buyer is ever joined with the ranking.
+    reaches = [(F.col("rank") - F.col("weight")) * grades >= step * buyers for step in range(1, grades)]
+    lowest = F.array(*[F.min(F.when(reached, F.col("value"))) for reached in reaches])
+    cuts = dict(ranked.groupBy("measure").agg(F.array_compact(lowest)).collect())
+
+    def score(name: str) -> Column:
+        passed = [(F.col(name) >= F.lit(cut)).cast("int") for cut in cuts.get(name, ())]
+        return sum(passed, F.when(F.col(name).isNotNull(), 1)).alias(name)
+
+    scored = values.select("customer_id", *map(score, measures))
+    scored = scored.withColumn("segment", F.coalesce(F.concat(*measures), F.lit("inactive")))
+    # One row for each combination of scores.
+    sizes = F.broadcast(scored.groupBy("segment").agg(F.count("*").alias("segment_size")))
+    return scored.join(sizes, "segment").select(*scored.columns, "segment_size")

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import math
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,9 +20,6 @@ BASKET_BY_POPULARITY = {"High": 1.15, "Low": 0.85}
 MEMBER_BASKET, NON_MEMBER_BASKET = 1.15, 0.90
 DISCOUNT_IMPACT = 1.20
 HOLIDAY_WEIGHT, DISCOUNT_WEIGHT = 1.5, 1.25
-# Their standard deviations. The two impacts are skewed to the right, so theirs are of the logarithm.
-BASE_SPREAD, MULTIPLIER_SPREAD = 0.5, 0.10
-HOLIDAY_LOG_SPREAD, DISCOUNT_LOG_SPREAD = 0.20, 0.15
 
 # Customers per store and day: the baseline and its multipliers (months from January, weekdays from Monday).
 BASE_TRAFFIC = 50
@@ -53,48 +47,26 @@ def expected_lines(
     return fewest + (most - fewest) / (1 + F.exp(-steepness * (basket_size - midpoint)))
 
 
-class Deviations(NamedTuple):
-    """How many standard deviations each part of the basket score is moved from its mean."""
-
-    baseline: float = 0.0
-    weekday: float = 0.0
-    store: float = 0.0
-    member: float = 0.0
-    holiday: float = 0.0
-    discount: float = 0.0
-
-
-def _basket_score(z: Deviations) -> Column:
-    membership = F.when(F.col("membership") == 1, MEMBER_BASKET).otherwise(NON_MEMBER_BASKET)
+def _basket_score() -> Column:
     usual = (
-        (_by_position(F.weekday("order_date"), BASKET_BY_WEEKDAY) + MULTIPLIER_SPREAD * z.weekday)
-        * (by_label("category", BASKET_BY_POPULARITY, 1.0) + MULTIPLIER_SPREAD * z.store)
-        * (membership + MULTIPLIER_SPREAD * z.member)
+        _by_position(F.weekday("order_date"), BASKET_BY_WEEKDAY)
+        * by_label("category", BASKET_BY_POPULARITY, 1.0)
+        * F.when(F.col("membership") == 1, MEMBER_BASKET).otherwise(NON_MEMBER_BASKET)
     )
-    holiday_impact = F.coalesce("holiday.basket_impact", F.lit(1.0)) * math.exp(HOLIDAY_LOG_SPREAD * z.holiday)
+    holiday_impact = F.coalesce("holiday.basket_impact", F.lit(1.0))
     holiday_bonus = F.when(F.col("day_type") == "holiday", HOLIDAY_WEIGHT * (holiday_impact - 1)).otherwise(0.0)
-    discount_impact = DISCOUNT_IMPACT * math.exp(DISCOUNT_LOG_SPREAD * z.discount)
-    discount_bonus = F.when(is_discounted(), DISCOUNT_WEIGHT * (discount_impact - 1)).otherwise(0.0)
-    return (BASE_BASKET + BASE_SPREAD * z.baseline) * (usual + holiday_bonus + discount_bonus)
+    discount_bonus = F.when(is_discounted(), DISCOUNT_WEIGHT * (DISCOUNT_IMPACT - 1)).otherwise(0.0)
+    return BASE_BASKET * (usual + holiday_bonus + discount_bonus)
 
 
-def basket_scores(
-    order_lines: DataFrame,
-    stores: DataFrame,
-    shoppers: DataFrame,
-    events: DataFrame,
-    deviations: Deviations = Deviations(),
-) -> DataFrame:
-    """Each order's expected basket size, from the day, store and customer of its first line.
-
-    ``deviations`` give the score of a busier or quieter scenario than the average one.
-    """
+def basket_scores(order_lines: DataFrame, stores: DataFrame, shoppers: DataFrame, events: DataFrame) -> DataFrame:
+    """Each order's expected basket size, from the day, store and customer of its first line."""
     orders = opening_lines(order_lines, "store_id", "customer_id")
     orders = lookup(orders, stores.select("store_id", "category"), "store_id", keys_from=order_lines)
     members = shoppers.where(F.col("membership") == 1).select("customer_id", "membership")
     orders = with_calendar(lookup(orders, members, "customer_id", keys_from=order_lines), events, "order_date")
     return (
-        orders.select("order_id", _basket_score(deviations).alias("raw_score"))
+        orders.select("order_id", _basket_score().alias("raw_score"))
         .withColumn("basket_size", whole_count(F.col("raw_score"), at_least=1))
         .withColumn("expected_lines", expected_lines(F.col("basket_size")))
     )
@@ -151,16 +123,26 @@ def category_mix(products: DataFrame, catalogue: DataFrame, events: DataFrame, y
     )
 
 
+def trading_days_by_type(order_lines: DataFrame, events: DataFrame) -> DataFrame:
+    """The ``count`` of days with any order line, for each ``day_type`` that has one."""
+    days = order_lines.select(order_date().alias("day")).distinct()
+    return with_calendar(days, events, "day").groupBy("day_type").count()
+
+
+def daily_demand(order_lines: DataFrame, events: DataFrame) -> DataFrame:
+    """The ``units`` ordered per product and day on which it sold, with the ``day_type``."""
+    lines = demand_lines(order_lines, order_date().alias("day"))
+    return with_calendar(lines.groupBy("product_id", "day").agg(F.sum("quantity").alias("units")), events, "day")
+
+
 def by_day_type(order_lines: DataFrame, events: DataFrame) -> DataFrame:
     """Each product's demand on normal days, discount days and holidays.
 
     The daily mean is over all trading days of the type, also those on which the product didn't sell.
     """
-    day = order_date().alias("day")
-    trading_days = with_calendar(order_lines.select(day).distinct(), events, "day").groupBy("day_type").count()
-    daily = demand_lines(order_lines, day).groupBy("product_id", "day").agg(F.sum("quantity").alias("units"))
+    trading_days = trading_days_by_type(order_lines, events)
     return (
-        with_calendar(daily, events, "day")
+        daily_demand(order_lines, events)
         .groupBy("product_id", "day_type")
         .agg(F.sum("units").alias("units"), F.count("*").alias("selling_days"), F.max("units").alias("peak_units"))
         # One row per day type.
@@ -174,3 +156,17 @@ def by_day_type(order_lines: DataFrame, events: DataFrame) -> DataFrame:
             (F.col("units") / F.col("count")).alias("mean_daily_units"),
         )
     )
+
+
+def best_sellers(order_lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Per store and category with sales: the product with most units (the lowest id of equals), and its share."""
+    sold = demand_lines(order_lines).groupBy("product_id").agg(F.sum("quantity").alias("units"))
+    return (
+        sold.join(products.select("product_id", "store_id", "category").dropna(), "product_id")
+        .groupBy("store_id", "category")
+        .agg(
+            F.min_by("product_id", F.struct(-F.col("units"), "product_id")).alias("product_id"),
+            F.max("units").alias("units"),
+            (F.max("units") / F.sum("units")).alias("share"),
+        )
+    )

@@ -130,10 +130,12 @@ def histogram(table: DataFrame, keys: Sequence[str], bins: Column) -> DataFrame:
     )
 
 
-def density_curves(table: DataFrame, keys: Sequence[str], smoothing: float = 1.0, points: int = 200) -> DataFrame:
+def density_curves(
+    table: DataFrame, keys: Sequence[str], smoothing: float = 1.0, points: int = 200, margin: float = 3
+) -> DataFrame:
     """Gaussian kernel density of each series at evenly spaced points, with Scott's bandwidth.
 
-    The curve reaches three bandwidths beyond the extremes. A series needs two different values.
+    The curve reaches ``margin`` bandwidths beyond the extremes. A series needs two different values.
     """
     table = table.withColumn("value", F.col("value").cast("double"))
     bandwidth = smoothing * _sample_std() * F.pow("n", -0.2)
@@ -142,7 +144,7 @@ def density_curves(table: DataFrame, keys: Sequence[str], smoothing: float = 1.0
         .groupBy(*keys, "n", "low", "high")
         .agg(bandwidth.alias("h"))
     )
-    start, end = F.col("low") - 3 * F.col("h"), F.col("high") + 3 * F.col("h")
+    start, end = F.col("low") - margin * F.col("h"), F.col("high") + margin * F.col("h")
     z = (F.col("x") - F.col("value")) / F.col("h")
     density = F.sum(F.col("weight") * F.exp(-z * z / 2) / (F.col("n") * F.col("h") * math.sqrt(2 * math.pi)))
     return (

@@ -26,16 +26,26 @@ def demand_lines(order_lines: DataFrame, *columns: Column | str) -> DataFrame:
     return each_line_once(asking, "product_id", "quantity", *columns)
 
 
+def _in_time_order(lines: DataFrame, order_lines: DataFrame, name: str) -> DataFrame:
+    hot = find_hot_keys(order_lines, ["product_id"])
+    order = ["order_datetime", "line_order_id"]
+    return running_total(lines, F.col("quantity"), name, order_by=order, within=["product_id"], hot=hot)
+
+
 def cumulative_demand(order_lines: DataFrame) -> DataFrame:
     """Demand lines with ``demand_to``: the product's units ordered up to and including the line."""
-    return running_total(
-        demand_lines(order_lines, "order_datetime"),
-        F.col("quantity"),
-        "demand_to",
-        order_by=["order_datetime", "line_order_id"],
-        within=["product_id"],
-        hot=find_hot_keys(order_lines, ["product_id"]),
-    )
+    return _in_time_order(demand_lines(order_lines, "order_datetime"), order_lines, "demand_to")
+
+
+def _served_demand(order_lines: DataFrame, stock_batches: DataFrame) -> DataFrame:
+    """The demand lines that find any stock, with ``demand_to`` counted from the end of that stock.
+
+    The stock goes first into the running total, as a negative line without a time, which saves a join.
+    """
+    stock = stock_totals(stock_batches).select("product_id", (-F.col("stock_qty")).alias("quantity"))
+    lines = demand_lines(order_lines, "order_datetime").unionByName(stock, allowMissingColumns=True)
+    lines = _in_time_order(lines, order_lines, "demand_to")
+    return lines.where(F.col("demand_to") < F.col("quantity"))
 
 
 def _usable(stock_batches: DataFrame) -> DataFrame:
@@ -74,8 +84,10 @@ def _stretches(rows: DataFrame, kind: str, units: str, total: str, block_units:
 
 def allocate(order_lines: DataFrame, stock_batches: DataFrame, block_units: int = BLOCK_UNITS) -> DataFrame:
     """How many units each lot gives to each order line, with lines served in time order."""
-    supply = _stretches(lots(stock_batches), "lot", "opening_qty", "stock_to", block_units, "lot_no", "expiry_date")
-    demand = _stretches(cumulative_demand(order_lines), "line", "quantity", "demand_to", block_units, "line_order_id")
+    from_the_end = F.col("stock_to") - F.max("stock_to").over(Window.partitionBy("product_id"))
+    stock, lines = lots(stock_batches).withColumn("stock_to", from_the_end), _served_demand(order_lines, stock_batches)
+    supply = _stretches(stock, "lot", "opening_qty", "stock_to", block_units, "lot_no", "expiry_date")
+    demand = _stretches(lines, "line", "quantity", "demand_to", block_units, "line_order_id")
     # Every overlap begins where a lot or a line begins, and belongs to the latest of each by then.
     so_far = (
         Window.partitionBy("product_id", "block")

@@ -15,9 +15,9 @@ def each_line_once(order_lines: DataFrame, *columns: Column | str) -> DataFrame:
     return order_lines.select("line_order_id", *columns).distinct()
 
 
-def one_per_key(rows: DataFrame, key: str) -> DataFrame:
+def one_per_key(rows: DataFrame, *key: str) -> DataFrame:
     """Any one row of each key. Spark applies the limit before the shuffle too, and faster than an aggregate."""
-    copy_no = F.row_number().over(Window.partitionBy(key).orderBy(key))
+    copy_no = F.row_number().over(Window.partitionBy(*key).orderBy(*key))
     return rows.withColumn("_copy_no", copy_no).where(F.col("_copy_no") == 1).drop("_copy_no")
 
 

@@ -20,30 +20,37 @@ def lookup(
     how: str = "left",
     *,
     keys_from: DataFrame | None = None,
+    once_per: str | None = None,
 ) -> DataFrame:
     """Join ``facts``, whose keys may be skewed, to a ``dimension`` with few rows per key.
 
     The dimension is broadcast if its size allows. Beyond that, the rows of each hot key (null too)
     are spread over all tasks, and the dimension's rows for those keys alone are copied to match.
     If ``facts`` is costly to compute, name the table that its keys come from as ``keys_from``.
+
+    If facts with one id are copies, name that column as ``once_per`` to drop them within the join's own shuffle.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup keeps or drops fact rows; it can't be a {how} join")
     keys = [on] if isinstance(on, str) else list(on)
+
+    def once(rows: DataFrame) -> DataFrame:
+        return rows.distinct() if once_per else rows
+
     if fits_broadcast(dimension):
-        return facts.join(F.broadcast(dimension), keys, how)
+        return once(facts).join(F.broadcast(dimension), keys, how)
 
     hot = find_hot_keys(facts if keys_from is None else keys_from, keys)
     if not hot.hashes:
-        return facts.join(dimension, keys, how)
+        return once(facts.join(dimension, keys, how))
     salts = shuffle_partitions(facts.sparkSession)
     # A retried task must give each row the same salt, so it can't depend on the order of the rows.
-    row_details = [name for name in facts.columns if name not in keys][:1]
-    salt = F.pmod(F.hash(F.spark_partition_id(), *row_details), F.lit(salts))
+    row_details = [F.spark_partition_id(), *[name for name in facts.columns if name not in keys][:1]]
+    salt = F.pmod(F.hash(once_per) if once_per else F.hash(*row_details), F.lit(salts))
     spread_out = facts.withColumn("_salt", F.when(hot.test(), salt).otherwise(0))
     last_salt = F.when(hot.test(), salts - 1).otherwise(0)
     copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return spread_out.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return once(spread_out.join(copied, [*keys, "_salt"], how)).drop("_salt")
 
 
 def _looks_too_large(rows: DataFrame) -> bool:
@@ -74,18 +81,24 @@ def flag_orphans(facts: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     return marked.select(*facts.columns, orphan.alias("orphan"))
 
 
+def narrowed_to(existing: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``existing``, or at least its rows whose ``keys`` occur in ``rows``.
+
+    If those are few, their keys are broadcast to pick the matches, so that a later join shuffles only them.
+    """
+    wanted = rows.select(*keys)
+    return existing.join(F.broadcast(wanted), list(keys), "left_semi") if fits_broadcast(wanted) else existing
+
+
 def absent_from(rows: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows``, unique by ``keys``, whose keys don't occur in ``existing``.
 
-    An anti join can only broadcast its right side. If the new rows are few, their keys are
-    broadcast first to pick the matches out of ``existing``, which is then scanned but not shuffled.
+    An anti join can only broadcast its right side, so a large ``existing`` is narrowed down first.
     """
-    known, wanted = existing.select(*keys), rows.select(*keys)
+    known = existing.select(*keys)
     if fits_broadcast(known):
         return rows.join(F.broadcast(known), list(keys), "left_anti")
-    if fits_broadcast(wanted):
-        known = known.join(F.broadcast(wanted), list(keys), "left_semi")
-    return rows.join(known.distinct(), list(keys), "left_anti")
+    return rows.join(narrowed_to(known, rows, keys).distinct(), list(keys), "left_anti")
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,14 +12,14 @@ from tillworks.operators.calendar import NORMAL_DAY, day_kind, with_calendar
 from tillworks.operators.distributions import density_curves, describe, frequencies
 from tillworks.operators.groups import each_line_once, first_per_key
 from tillworks.operators.hot_keys import find_hot_keys
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import lookup, union_all
 from tillworks.operators.ordering import number_rows, running_total
-from tillworks.sizes import task_count
-from tillworks.workspace import materialize
+from tillworks.workspace import materialize, stage
 
 MAX_LINE_QUANTITY = 70
 MAX_LINES_PER_CATEGORY = 3
 BASKET_SMOOTHING = 1.5
+TILL_DEPARTMENT = "Checkout"
 
 
 def _in_orders(order_lines: DataFrame) -> DataFrame:
@@ -137,28 +136,51 @@ def frequent_subcategories(
 ) -> DataFrame:
     """Every set of subcategories found in at least one of ``one_in`` baskets, and in ``min_baskets``.
 
-    FP-growth mines a prefix tree per subcategory, so a long basket never expands into its subsets.
+    Sets grow level by level. A row is a frequent set with the ``rest`` of a basket that has it, and equal
+    rows are merged. Every step is an aggregate or a join, so all tasks share the work and can spill.
     """
     bought = _in_orders(order_lines).where(F.col("quantity") > 0).select("order_id", "product_id")
-    baskets = materialize(
+    rows = stage(
         lookup(bought, products.select("product_id", "subcategory").dropna(), "product_id", "inner")
         .groupBy("order_id")
         # However many lines an order has, its set holds each subcategory of the range at most once.
-        .agg(F.collect_set("subcategory").alias("items"))
-        .select("items")
+        .agg(F.sort_array(F.collect_set("subcategory")).alias("rest"))
+        .groupBy(F.slice("rest", 1, 0).alias("subcategories"), "rest")
+        .agg(F.count("*").alias("baskets"))
     )
-    total = max(baskets.count(), 1)
-    needed = max(min_baskets, -(-total // one_in))
-    # Spark multiplies the support by the total and rounds up; half a basket less keeps that exact.
-    support = min((needed - 0.5) / total, 1.0)
-    miner = FPGrowth(minSupport=support, numPartitions=task_count(bought))
-    return (
-        miner.fit(baskets)
-        .freqItemsets.where(F.col("freq") >= needed)
-        .select(
-            F.sort_array("items").alias("subcategories"),
-            F.size("items").alias("set_size"),
-            F.col("freq").alias("baskets"),
-            (F.col("freq") / total).alias("support"),
+    total = rows.agg(F.sum("baskets")).first()[0] or 1
+    needed, baskets = max(min_baskets, -(-total // one_in)), F.sum("baskets").alias("baskets")
+    levels = []
+    while True:
+        grown = rows.select("*", F.posexplode("rest").alias("place", "item")).select(
+            F.array_append("subcategories", F.col("item")).alias("subcategories"),
+            F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
+            "baskets",
         )
+        levels.append(stage(grown.groupBy("subcategories").agg(baskets).where(F.col("baskets") >= needed)))
+        if levels[-1].isEmpty():
+            break
+        promising = lookup(grown.where(F.size("rest") > 0), levels[-1], "subcategories", "left_semi")
+        rows = stage(promising.groupBy("subcategories", "rest").agg(baskets))
+    return union_all(levels).select(
+        "subcategories",
+        F.size("subcategories").alias("set_size"),
+        "baskets",
+        (F.col("baskets") / total).alias("support"),
+    )
+
+
+def cashiers(order_lines: DataFrame, employees: DataFrame, department: str = TILL_DEPARTMENT) -> DataFrame:
+    """Each order's cashier, from its first line, and whether they are one of that store's till staff."""
+    staff = employees.select(
+        F.col("emp_id").alias("cashier_id"), F.struct("store_id", "department").alias("employee")
+    )
+    orders = lookup(opening_lines(order_lines, "store_id", "cashier_id"), staff, "cashier_id", keys_from=order_lines)
+    status = (
+        F.when(F.col("cashier_id").isNull(), "no_cashier")
+        .when(F.col("employee").isNull(), "unknown_cashier")
+        .when(~F.coalesce(F.col("employee.store_id") == F.col("store_id"), F.lit(False)), "other_store")
+        .when(F.col("employee.department") == department, "till_staff")
+        .otherwise("other_department")
     )
+    return orders.select("order_id", "store_id", "cashier_id", status.alias("status"))

@@ -12,8 +12,8 @@ from tillworks.functions.amounts import money_sum, to_cents
 from tillworks.functions.dates import TRADING_YEAR, month_start, order_date, within_year
 from tillworks.functions.draws import SEED, one_of
 from tillworks.operators.calendar import with_calendar
-from tillworks.operators.groups import each_line_once, last_per_key
-from tillworks.operators.joins import lookup
+from tillworks.operators.groups import last_per_key
+from tillworks.operators.joins import lookup, measured
 from tillworks.operators.orders import MAX_LINE_QUANTITY
 from tillworks.sources.schemas import PRICE, RATE, TOTAL
 
@@ -74,10 +74,10 @@ def shelf_prices(
 def _with_price_inputs(
     lines: DataFrame, products: DataFrame, shoppers: DataFrame, events: DataFrame, keys_from: DataFrame | None
 ) -> DataFrame:
-    """Lines of known products with ``cost_price``, ``markup``, ``membership`` and the day's ``discount``."""
+    """Distinct lines of known products with ``cost_price``, ``markup``, ``membership`` and the day's ``discount``."""
     rules = products.select("product_id", "cost_price", "markup", "normal_day_discount", "holiday_discount")
-    members = shoppers.where(F.col("membership") != 0).select("customer_id", "membership")
-    lines = lookup(lines, members, "customer_id", keys_from=keys_from)
+    members = measured(shoppers.where(F.col("membership") != 0).select("customer_id", "membership"))
+    lines = lookup(lines, members, "customer_id", keys_from=keys_from, once_per="line_order_id")
     lines = lookup(lines, rules, "product_id", "inner", keys_from=keys_from)
     day_rate = F.when(F.col("day_type") == "holiday", F.col("holiday_discount")).when(
         F.col("day_type") == "discount", F.col("normal_day_discount")
@@ -110,7 +110,8 @@ def priced_lines(
     of the order lines to carry along.
     """
     in_scope = order_lines.where(within_year(F.col("order_datetime"), year) & (F.col("quantity") <= MAX_LINE_QUANTITY))
-    lines = each_line_once(in_scope, order_date().alias("order_date"), "product_id", "customer_id", "quantity", *keep)
+    day = order_date().alias("order_date")
+    lines = in_scope.select("line_order_id", day, "product_id", "customer_id", "quantity", *keep)
     return (
         _with_price_inputs(lines, products, shoppers, events, keys_from=order_lines)
         .withColumn("unit_price", _unit_price(F.col("discount"), member_discount))

@@ -11,15 +11,15 @@ from pyspark.sql.types import DataType, DecimalType, DoubleType, IntegerType, St
 from tillworks.functions.amounts import or_zero
 from tillworks.functions.dates import month_start, order_date
 from tillworks.operators.distributions import QUARTILES, describe, frequencies, is_finite
-from tillworks.operators.joins import union_all
+from tillworks.operators.joins import lookup, union_all
+from tillworks.operators.ordering import running_total
 from tillworks.sources.inputs import parameter_table
 from tillworks.sources.schemas import INT, TEXT, columns_of_type, record
 
 COLUMN_KEY = ["table_name", "column_name"]
 # Columns of type bigint are ids here, not measures.
 MEASURE_TYPES = (IntegerType, DecimalType, DoubleType)
-# Ranks are off by at most n / 10,000, and distinct counts by about 0.8% (2 ** 14 registers).
-QUANTILE_ACCURACY = 10_000
+# Distinct counts are off by about 0.8% (2 ** 14 registers).
 SKETCH_BITS = 14
 
 
@@ -140,27 +140,26 @@ def _scopes(*narrower: Column) -> Column:
     return F.explode(F.array(F.lit("all"), F.concat(F.lit("store:"), "store_id"), *narrower)).alias("scope")
 
 
-def sketched_quartiles(order_lines: DataFrame, columns: Sequence[str] = ("quantity", "final_price")) -> DataFrame:
-    """Approximate quartiles per store and overall, from sketches that merge without sorting the table."""
-
-    def figures(name: str) -> Column:
-        value = F.col(name).cast("double")
-        quartiles = F.percentile_approx(value, list(QUARTILES.values()), QUANTILE_ACCURACY)
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(value).alias("value_count"),
-            F.min(value).alias("min_value"),
-            *[quartiles[index].alias(quartile) for index, quartile in enumerate(QUARTILES)],
-            F.max(value).alias("max_value"),
-        )
+def counted_quartiles(order_lines: DataFrame, columns: Sequence[str] = ("quantity", "final_price")) -> DataFrame:
+    """Quartiles per store and overall, each the occurring value nearest in rank.
 
+    Values are counted per store, and only those counts are ranked. The overall figures come from them too.
+    """
+    numbers = order_lines.select("store_id", *[F.col(name).cast("double") for name in columns])
+    per_store = frequencies(numbers.unpivot("store_id", columns, "column_name", "value"), ["store_id", "column_name"])
+    keys = ["scope", "column_name"]
+    scoped = per_store.select(_scopes(), "column_name", "value", "weight").where(F.col("scope").isNotNull())
+    counts = scoped.groupBy(*keys, "value").agg(F.sum("weight").alias("weight"))
+    ranked = running_total(counts, F.col("weight"), "rank", order_by=["value"], within=keys)
+    quartiles = [
+        F.min(F.when(F.col("rank") >= q * F.col("value_count"), F.col("value"))).alias(name)
+        for name, q in QUARTILES.items()
+    ]
+    totals = scoped.groupBy(*keys).agg(F.sum("weight").alias("value_count"))
     return (
-        order_lines.select(_scopes(), *columns)
-        .where(F.col("scope").isNotNull())
-        .groupBy("scope")
-        .agg(F.array(*map(figures, columns)).alias("results"))
-        .select("scope", F.inline_outer("results"))
-        .where(F.col("value_count") > 0)
+        lookup(ranked, totals, keys, "inner", keys_from=scoped)
+        .groupBy(*keys, "value_count")
+        .agg(F.min("value").alias("min_value"), *quartiles, F.max("value").alias("max_value"))
     )
 
 

@@ -18,7 +18,7 @@ from tillworks.sources.constraints import RULES, Rules
 from tillworks.sources.schemas import ORDER_LINES, PRICE_RULES, SHOPPERS
 
 PLACE = ["file_name", "line_no"]
-DUPLICATE = "duplicate_key"
+DUPLICATE, UNKNOWN_PRODUCT = "duplicate_key", "unknown_product"
 
 
 class FileKind(NamedTuple):
@@ -75,7 +75,7 @@ def parse(landing_lines: DataFrame, kind: FileKind, products: DataFrame | None =
     )
     if rules.parent_table == "products":
         typed = flag_orphans(typed, products, rules.parent)
-        reason = reason.when(F.col("orphan"), "unknown_product")
+        reason = reason.when(F.col("orphan"), UNKNOWN_PRODUCT)
     return typed.select(*names, *PLACE, "line_text", reason.alias("reason"))
 
 
@@ -98,9 +98,15 @@ def invalid(records: DataFrame) -> DataFrame:
     return records.where(F.col("reason").isNotNull()).select(*PLACE, "reason", "line_text")
 
 
-def refused(records: DataFrame, loaded: DataFrame) -> DataFrame:
-    """Place, reason and raw text of the records not among ``loaded``. A valid one must be a duplicate."""
-    return absent_from(records, loaded, PLACE).select(
+def refused(records: DataFrame, loaded: DataFrame, kind: FileKind) -> DataFrame:
+    """Place, reason and raw text of the records not among ``loaded``. A valid one must be a duplicate.
+
+    A file may come again with other content. So a record counts as loaded only if a row has its key as
+    well as its place, and nothing is wrong with its own text.
+    """
+    readable = F.col("reason").isNull() | (F.col("reason") == UNKNOWN_PRODUCT)
+    keyed = records.withColumn(kind.rules.key, F.when(readable, F.col(kind.rules.key)))
+    return absent_from(keyed, loaded, [*PLACE, kind.rules.key]).select(
         *PLACE, F.coalesce("reason", F.lit(DUPLICATE)).alias("reason"), "line_text"
     )
 

@@ -34,12 +34,17 @@ SHELF_LIFE_GROUPS = (
 )
 
 
-def restock_periods(products: DataFrame) -> DataFrame:
-    """``period_days``, the time between two deliveries, of every product with a shelf life."""
+def days_between_deliveries() -> Column:
+    """The restock period for a product's ``shelf_life``; the longest if it has none."""
     period_days = F.lit(SHELF_LIFE_GROUPS[-1].period_days)
     for group in reversed(SHELF_LIFE_GROUPS[:-1]):
         period_days = F.when(F.col("shelf_life") <= group.max_shelf_life, group.period_days).otherwise(period_days)
-    return products.where(F.col("shelf_life").isNotNull()).select("product_id", period_days.alias("period_days"))
+    return period_days.alias("period_days")
+
+
+def restock_periods(products: DataFrame) -> DataFrame:
+    """``period_days``, the time between two deliveries, of every product with a shelf life."""
+    return products.where(F.col("shelf_life").isNotNull()).select("product_id", days_between_deliveries())
 
 
 def _lines_with_period(order_lines: DataFrame, products: DataFrame) -> DataFrame:

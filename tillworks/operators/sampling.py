@@ -1,4 +1,4 @@
-"""Reproducible choices for every order: a product, a cashier or a customer."""
+"""Reproducible choices for every order: a product or a customer."""
 
 from __future__ import annotations
 
@@ -8,13 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.amounts import quotient
-from tillworks.functions.dates import TRADING_YEAR
 from tillworks.functions.draws import md5_number
 from tillworks.functions.labels import by_label
-from tillworks.operators.demand import category_mix
 from tillworks.operators.joins import lookup, measured
 from tillworks.operators.ordering import number_rows, running_total
-from tillworks.operators.orders import opening_lines
 from tillworks.sizes import fits_broadcast
 from tillworks.workspace import stage
 
@@ -22,9 +19,6 @@ from tillworks.workspace import stage
 RANGE_PATH = ("store_id", "category", "subcategory", "product_name", "variant")
 SKEW = {"subcategory": 1.5, "product_name": 4.5, "variant": 3.5}
 
-TICKETS_PER_UNIT = 1_000_000_000
-TILL_DEPARTMENT = "Checkout"
-
 # How often each type of customer stands in the pool.
 POOL_ENTRIES = {"Recurring": 12, "Non-Recurring": 3, "One Time Customer": 1}
 
@@ -96,60 +90,6 @@ def range_probabilities(products: DataFrame, skew: Mapping[str, float] = SKEW) -
     )
 
 
-def _ticket(purpose: str) -> Column:
-    return md5_number(F.concat("order_id", F.lit(f"|{purpose}")), 15)
-
-
-def _as_weight(chance: str) -> Column:
-    """A chance as a whole number of tickets; even the faintest keeps one."""
-    return F.greatest(F.round(F.col(chance) * TICKETS_PER_UNIT).cast("long"), F.lit(1)).alias("weight")
-
-
-def likely_product_per_order(
-    order_lines: DataFrame, products: DataFrame, catalogue: DataFrame, events: DataFrame, year: int = TRADING_YEAR
-) -> DataFrame:
-    """For every order a category by its store's mix on that day, then a product by the range's chances.
-
-    Unlike a draw by popularity it needs no sales, so it also suits a new range. The draw is null for
-    an order outside ``year`` or from a store with nothing on sale. Products that agree in their whole
-    path count as the one with the lowest id.
-    """
-    described = products.dropna(subset=list(RANGE_PATH))
-    mix = category_mix(described, catalogue, events, year).withColumnRenamed("calendar_day", "order_date")
-    with_category = weighted_draw(
-        opening_lines(order_lines, "store_id"),
-        mix.select("store_id", "order_date", "category", _as_weight("weight")),
-        _ticket("category"),
-        within=["store_id", "order_date"],
-        order_by=["category"],
-    ).withColumnRenamed("probability", "category_chance")
-
-    ids = described.groupBy(*RANGE_PATH).agg(F.min("product_id").alias("product_id"))
-    paths = range_probabilities(described).join(ids, list(RANGE_PATH))
-    with_product = weighted_draw(
-        with_category,
-        paths.select("store_id", "category", "product_id", _as_weight("path_prob")),
-        _ticket("product"),
-        within=["store_id", "category"],
-        order_by=["product_id"],
-    )
-    chance = (F.col("category_chance") * F.col("probability")).alias("probability")
-    return with_product.select("order_id", "store_id", "order_date", "category", "product_id", chance)
-
-
-def cashier_per_order(order_lines: DataFrame, employees: DataFrame, department: str = TILL_DEPARTMENT) -> DataFrame:
-    """For every order one of its store's till staff, each equally likely; null if the store has none."""
-    till_staff = employees.where((F.col("department") == department) & F.col("store_id").isNotNull())
-    drawn = weighted_draw(
-        opening_lines(order_lines, "store_id"),
-        till_staff.select("store_id", F.col("emp_id").alias("cashier_id"), F.lit(1).alias("weight")),
-        _ticket("cashier"),
-        within=["store_id"],
-        order_by=["cashier_id"],
-    )
-    return drawn.select("order_id", "store_id", "cashier_id")
-
-
 def customers_in_turn(
     shoppers: DataFrame, order_lines: DataFrame, entries: Mapping[str, int] = POOL_ENTRIES
 ) -> DataFrame:

@@ -11,7 +11,6 @@ number of calendar days, however many lines it has, and fit in arrays on its row
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
@@ -20,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tillworks.functions.arrays import count_up_to, scan
+from tillworks.functions.arrays import array_of, count_up_to, scan
 from tillworks.operators.joins import spread
 from tillworks.operators.replay import MOVEMENTS
 from tillworks.operators.restocking import EXPIRED, log_entries
@@ -96,10 +95,6 @@ class Firing(NamedTuple):
     day: date
 
 
-def _array_of(values: list, element_type: str) -> Column:
-    return F.from_json(F.lit(json.dumps(values, default=str)), f"array<{element_type}>")
-
-
 def _activity(lines: DataFrame, deliveries: DataFrame, firings: Sequence[Firing], days: Column) -> DataFrame:
     """Per product, its ``steps``: each delivery, and the demand after each firing (0 is before the first)."""
     incoming = deliveries.select(
@@ -108,7 +103,7 @@ def _activity(lines: DataFrame, deliveries: DataFrame, firings: Sequence[Firing]
         F.col("units").alias("incoming"),
         F.expr(f"coalesce(expiry_date, {_NEVER}) AS expiry"),
     )
-    arrivals = _array_of([firing.arrival for firing in firings], "bigint")
+    arrivals = array_of([firing.arrival for firing in firings], "bigint")
     demand = (
         lines.where(F.col("quantity") > 0)
         .groupBy("product_id", count_up_to(arrivals, F.col("arrival"), len(firings)).alias("firing"))
@@ -134,7 +129,7 @@ def advance(
     ``deliveries`` are those of the ``firings``. The result has a row for every product.
     """
     firings = sorted(firings)
-    days = _array_of([firing.day for firing in firings], "date")
+    days = array_of([firing.day for firing in firings], "date")
     opening = scan(F.col("slots.units"), F.lit(0).cast("long"), lambda total, units: total + units)
     return (
         spread(products.select("product_id"), "product_id")
@@ -164,6 +159,17 @@ def advance(
     )
 
 
+def after_replay(ledger: DataFrame) -> DataFrame:
+    """The stock of the products in the ledger of a replay, at its end. A product has at most one lot per day."""
+    lot = F.when(F.col("left_at_end") > 0, F.struct("expiry_date", F.col("left_at_end").alias("units")))
+    return ledger.groupBy("product_id").agg(
+        *[F.sum(name).alias(name) for name in MOVEMENTS],
+        F.sum("left_at_end").alias("on_hand"),
+        F.collect_list(lot).alias("lots"),
+        F.array().cast(STOCK["latest_discards"].dataType).alias("latest_discards"),
+    )
+
+
 def discard_entries(stock: DataFrame) -> DataFrame:
     """Log entries for what the latest ``advance`` discarded."""
     discards = stock.select("product_id", F.inline("latest_discards"))

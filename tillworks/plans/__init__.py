@@ -12,6 +12,7 @@ import inspect
 import re
 from collections.abc import Callable
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -20,7 +21,11 @@ AREAS = ("build", "loading", "inventory", "reports", "quality", "demand", "carts
 
 def jobs_of(area: str) -> dict[str, Callable[..., DataFrame]]:
     """The jobs of one area, by name."""
-    module = importlib.import_module(f"{__name__}.{area}.jobs")
+    return jobs_in(importlib.import_module(f"{__name__}.{area}.jobs"))
+
+
+def jobs_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that a module defines, by name."""
     return {
         name: job
         for name, job in vars(module).items()

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from tillworks.functions.dates import TRADING_YEAR, order_date
 from tillworks.operators import calendar, catalogue, customers, orders, pricing, restocking, sales, staffing, vendors
 from tillworks.operators.profiling import row_counts
+from tillworks.sources.exports import Export
 from tillworks.sources.inputs import read_table, read_tables
 from tillworks.sources.schemas import BUILT_TABLES, ORDER_LINES_BY_DATE
 from tillworks.sources.stored import Table
 from tillworks.workspace import output_folder, side_by_side
 
 PRICING_INPUTS = ("order_lines", "products", "shoppers", "calendar_events")
+BUILD_INPUTS = (*PRICING_INPUTS, "stores", "employees", "master_catalogue")
 
 
 def _table(spark: SparkSession, folder: str, name: str, **layout: str) -> Table:
@@ -36,10 +38,9 @@ def build_all_tables(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int = TRADING_YEAR
 ) -> DataFrame:
     """Derive all thirteen retail tables, write each as CSV, and count the rows that read back."""
-    folder = f"{output_folder(spark, out_dir)}/csv"
-    lines, products, shoppers, events = read_tables(spark, data_dir, *PRICING_INPUTS)
-    stores, employees, master = read_tables(spark, data_dir, "stores", "employees", "master_catalogue")
-    tables = {name: _table(spark, folder, name, file_format="csv") for name in BUILT_TABLES}
+    folder = output_folder(spark, out_dir)
+    lines, products, shoppers, events, stores, employees, master = read_tables(spark, data_dir, *BUILD_INPUTS)
+    tables = {name: Export(spark, folder, name, schema) for name, schema in BUILT_TABLES.items()}
     recipes = {
         "orders": lambda: pricing.priced_lines(lines, products, shoppers, events, year=year),
         "inventory_lookup": lambda: restocking.plan_from_sales(lines, products),
@@ -59,7 +60,7 @@ def build_all_tables(
     }
 
     def build(name: str, recipe: Callable[[], DataFrame]) -> None:
-        tables[name].replace(recipe())
+        tables[name].publish(recipe())
 
     for step in (recipes, follow_ups):
         side_by_side(spark, {name: partial(build, name, recipe) for name, recipe in step.items()})
@@ -101,8 +102,8 @@ def order_line_pricing(
 def active_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the customer table as CSV, then replace it by the customers who ever ordered."""
     shoppers, lines = read_tables(spark, data_dir, "shoppers", "order_lines")
-    table = _table(spark, f"{output_folder(spark, out_dir)}/csv", "customers", file_format="csv").replace(shoppers)
-    return table.replace(customers.who_ordered(table.read(), lines)).read()
+    table = Export(spark, output_folder(spark, out_dir), "customers", BUILT_TABLES["customers"]).publish(shoppers)
+    return table.publish(customers.who_ordered(table.read(), lines)).read()
 
 
 def restock_plan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -114,16 +115,28 @@ def restock_plan(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return plan
 
 
-def holiday_calendar(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Expand the holidays into a lookup by day, and write it with the holiday and holiday restock dates."""
-    folder = output_folder(spark, out_dir)
-    events = read_table(spark, data_dir, "calendar_events")
+def _write_holiday_tables(events: DataFrame, folder: str) -> DataFrame:
     days, restock_days = calendar.holiday_lookup(events), calendar.holiday_restock_dates(events)
     contents = {"holiday_lookup": days, "holiday_dates": days, "holiday_restock": restock_days}
-    side_by_side(spark, {name: partial(_replace, name, rows, folder) for name, rows in contents.items()})
+    side_by_side(events.sparkSession, {name: partial(_replace, name, rows, folder) for name, rows in contents.items()})
     return days
 
 
+def holiday_calendar(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Expand the holidays into a lookup by day, and write it with the holiday and holiday restock dates."""
+    return _write_holiday_tables(read_table(spark, data_dir, "calendar_events"), output_folder(spark, out_dir))
+
+
+def extend_holiday_calendar(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, first_year: int = 2026, last_year: int = 2030
+) -> DataFrame:
+    """Repeat every holiday in further years, write the longer calendar and its holiday tables, and list its days."""
+    folder, events = output_folder(spark, out_dir), read_table(spark, data_dir, "calendar_events")
+    longer = events.unionByName(calendar.further_holidays(events, first_year, last_year))
+    days = _write_holiday_tables(Table(spark, f"{folder}/calendar_events").replace(longer).read(), folder)
+    return days.withColumn("is_new", F.col("event_no") > events.agg(F.max("event_no")).scalar())
+
+
 def discount_windows(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int = TRADING_YEAR
 ) -> DataFrame:
@@ -135,9 +148,8 @@ def discount_windows(
 
 def export_order_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the order lines as CSV, one folder per date, and return control totals of what reads back."""
-    path = f"{output_folder(spark, out_dir)}/csv/order_lines"
-    table = Table(spark, path, ORDER_LINES_BY_DATE, file_format="csv", partition_by="order_date")
-    table.replace_partitions(read_table(spark, data_dir, "order_lines").withColumn("order_date", order_date()))
+    table = Export(spark, output_folder(spark, out_dir), "order_lines", ORDER_LINES_BY_DATE, "order_date")
+    table.publish(read_table(spark, data_dir, "order_lines").withColumn("order_date", order_date()))
     return sales.daily_control_totals(table.read())
 
 

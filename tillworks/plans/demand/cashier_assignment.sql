@@ -1,4 +1,5 @@
-SELECT order_id, store_id, staff[1 + ('0x' || left(md5(order_id || '|cashier'), 15))::BIGINT % len(staff)] AS cashier_id
-FROM {{opening_lines}}
-LEFT JOIN (SELECT store_id, list(emp_id ORDER BY emp_id) AS staff FROM employees
-           WHERE department = 'Checkout' GROUP BY store_id) USING (store_id)
+SELECT order_id, o.store_id, cashier_id,
+       CASE WHEN cashier_id IS NULL THEN 'no_cashier' WHEN emp_id IS NULL THEN 'unknown_cashier'
+            WHEN (e.store_id = o.store_id) IS NOT TRUE THEN 'other_store'
+            WHEN department = 'Checkout' THEN 'till_staff' ELSE 'other_department' END AS status
+FROM {{opening_lines}} o LEFT JOIN employees e ON emp_id = cashier_id

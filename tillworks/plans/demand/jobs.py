@@ -1,11 +1,11 @@
-"""Jobs that estimate demand, and that draw products, cashiers and customers for orders."""
+"""Jobs that estimate demand, and that relate orders to products, cashiers and customers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.functions.dates import TRADING_YEAR
-from tillworks.operators import demand, sampling
+from tillworks.operators import demand, orders, sampling
 from tillworks.sources.inputs import read_table, read_tables
 
 
@@ -39,15 +39,14 @@ def weighted_product_pick(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.popular_product_per_order(*read_tables(spark, data_dir, "order_lines", "products"))
 
 
-def range_product_pick(spark: SparkSession, data_dir: str, year: int = TRADING_YEAR) -> DataFrame:
-    """Draw a product for every order: a category by the day's mix, then down the store's range."""
-    inputs = read_tables(spark, data_dir, "order_lines", "products", "master_catalogue", "calendar_events")
-    return sampling.likely_product_per_order(*inputs, year)
+def range_product_pick(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pick the best-selling product of each category in each store's range, with its share of the units."""
+    return demand.best_sellers(*read_tables(spark, data_dir, "order_lines", "products"))
 
 
 def cashier_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assign every order to one of its store's till staff, drawn evenly."""
-    return sampling.cashier_per_order(*read_tables(spark, data_dir, "order_lines", "employees"))
+    """Attribute every order to the cashier who rang it up, and check them against the store's till staff."""
+    return orders.cashiers(*read_tables(spark, data_dir, "order_lines", "employees"))
 
 
 def customer_pool_assignment(spark: SparkSession, data_dir: str) -> DataFrame:

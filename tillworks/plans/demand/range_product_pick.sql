@@ -1,21 +1,6 @@
-WITH goods AS (
-    SELECT store_id, category, min(product_id) AS product_id, greatest(1, round(path_prob * 1e9))::BIGINT AS tickets
-    FROM {{hierarchy_probabilities}} JOIN products USING (store_id, category, subcategory, product_name, "variant")
-    GROUP BY store_id, category, subcategory, product_name, "variant", path_prob
-), product_tickets AS (
-    SELECT *, sum(tickets) OVER (PARTITION BY store_id, category ORDER BY product_id) AS upto,
-           sum(tickets) OVER (PARTITION BY store_id, category) AS total
-    FROM goods
-), category_tickets AS (
-    SELECT *, sum(tickets) OVER (PARTITION BY store_id, calendar_day ORDER BY category) AS upto,
-           sum(tickets) OVER (PARTITION BY store_id, calendar_day) AS total
-    FROM (SELECT *, round(weight * 1e9)::BIGINT AS tickets
-          FROM {{category_weights}} SEMI JOIN goods USING (store_id, category))
-)
-SELECT order_id, o.store_id, order_date, c.category, p.product_id,
-       c.tickets / c.total * (p.tickets / p.total) AS probability
-FROM {{opening_lines}} o
-LEFT JOIN category_tickets c ON c.store_id = o.store_id AND c.calendar_day = order_date
-    AND ('0x' || left(md5(order_id || '|category'), 15))::BIGINT % c.total BETWEEN c.upto - c.tickets AND c.upto - 1
-LEFT JOIN product_tickets p ON p.store_id = o.store_id AND p.category = c.category
-    AND ('0x' || left(md5(order_id || '|product'), 15))::BIGINT % p.total BETWEEN p.upto - p.tickets AND p.upto - 1
+SELECT p.store_id, category, product_id, sum(quantity)::BIGINT AS units,
+       sum(quantity) / sum(sum(quantity)) OVER (PARTITION BY p.store_id, category) AS share
+FROM (SELECT DISTINCT * FROM order_lines WHERE quantity > 0) JOIN products p USING (product_id)
+WHERE p.store_id IS NOT NULL AND category IS NOT NULL
+GROUP BY p.store_id, category, product_id
+QUALIFY row_number() OVER (PARTITION BY p.store_id, category ORDER BY sum(quantity) DESC, product_id) = 1

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.operators import fifo, reordering, replay, restocking, vendors
+from tillworks.operators import fifo, reordering, replay, restocking, stock_levels, vendors
 from tillworks.sources.inputs import read_table, read_tables
 from tillworks.sources.stored import Table
 from tillworks.warehouse.stockroom import INVENTORY_LOG, Stockroom, append_to_log
@@ -103,6 +103,14 @@ def fifo_shortage(spark: SparkSession, data_dir: str) -> DataFrame:
     return fifo.shortages(*read_tables(spark, data_dir, "order_lines", "stock_batches"))
 
 
+def stock_level_plan(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, day: date = SNAPSHOT_DAY
+) -> DataFrame:
+    """Derive every product's threshold and target level for each type of day from its demand, beside its stock."""
+    inputs = read_tables(spark, data_dir, "order_lines", "calendar_events", "products", "stock_batches")
+    return Table(spark, f"{output_folder(spark, out_dir)}/stock_levels").replace(stock_levels.plan(*inputs, day)).read()
+
+
 def threshold_reorder(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Refill a product, with a costed supplier request, whenever an order takes it below its threshold."""
     lines, stock = read_tables(spark, data_dir, "order_lines", "stock_batches")

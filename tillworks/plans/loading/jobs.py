@@ -11,15 +11,34 @@ from tillworks.operators import records
 from tillworks.operators.groups import each_line_once
 from tillworks.operators.joins import absent_from
 from tillworks.operators.profiling import row_counts
-from tillworks.operators.records import CUSTOMER_FILES, MARKUP_FILES, ORDER_FILES, PLACE
+from tillworks.operators.records import CUSTOMER_FILES, MARKUP_FILES, ORDER_FILES
+from tillworks.plans.build import jobs as build
 from tillworks.sources import folders
-from tillworks.sources.inputs import read_named, read_table, table_path
-from tillworks.sources.landing import read_landing
-from tillworks.sources.schemas import ORDER_LINES, ORDER_LINES_BY_DATE, PRICE_RULES, SHOPPERS, TEXT, extended
+from tillworks.sources.exports import Export
+from tillworks.sources.inputs import read_named, read_table, read_tables, table_path
+from tillworks.sources.landing import landing_path, read_landing
+from tillworks.sources.schemas import (
+    BUILT_TABLES,
+    ORDER_LINES,
+    ORDER_LINES_BY_DATE,
+    PRICE_RULES,
+    SHOPPERS,
+    TEXT,
+    extended,
+)
 from tillworks.sources.stored import Table
 from tillworks.warehouse import files
 from tillworks.warehouse.merges import insert_missing
-from tillworks.warehouse.tables import WAREHOUSE_TABLES, Warehouse, delete_with_dependents, dependent_tables
+from tillworks.warehouse.running import RunningWarehouse
+from tillworks.warehouse.tables import (
+    FROM_BUILD,
+    WAREHOUSE_TABLES,
+    Warehouse,
+    delete_with_dependents,
+    dependent_tables,
+    partition_column,
+    with_order_dates,
+)
 from tillworks.workspace import output_folder, stage
 
 
@@ -34,8 +53,13 @@ def _load_orders(spark: SparkSession, data_dir: str, out_dir: str | None) -> fil
     return target.load(read_landing(spark, data_dir), read_table(spark, data_dir, "products"))
 
 
-def _quarantine(spark: SparkSession, path: str, parsed: DataFrame) -> None:
-    insert_missing(Table(spark, path, files.QUARANTINE), records.invalid(parsed), PLACE)
+def _checked(
+    landed: DataFrame, kind: records.FileKind, quarantine: str, products: DataFrame | None = None
+) -> DataFrame:
+    """The parsed lines of the files of one kind. The invalid ones are put in ``quarantine`` too."""
+    parsed = stage(records.parse(landed, kind, products))
+    files.Quarantine(landed.sparkSession, quarantine).update(records.lines_of(landed, kind), records.invalid(parsed))
+    return parsed
 
 
 def load_warehouse(
@@ -49,13 +73,26 @@ def load_warehouse(
     sources = read_named(spark, data_dir, WAREHOUSE_TABLES)
     warehouse = Warehouse(spark, f"{output_folder(spark, out_dir)}/warehouse")
     load_id = load_id or folders.fingerprint(spark, [table_path(spark, data_dir, name) for name in sources])
-    warehouse.load(sources, load_id)
-    counts = row_counts(
-        rows_read=sources,
-        rows_loaded={name: table.written(load_id) for name, table in warehouse.tables.items()},
-        rows_rejected={name: table.written(load_id) for name, table in warehouse.quarantines.items()},
-    )
-    return counts.withColumn("rows_duplicate", F.col("rows_read") - F.col("rows_loaded") - F.col("rows_rejected"))
+    return warehouse.load(with_order_dates(sources), load_id)
+
+
+def load_built_tables(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, load_id: str | None = None
+) -> DataFrame:
+    """Build the retail tables as CSV, then load those files and the products under the declared constraints.
+
+    A restart with the same ``load_id`` skips the finished tables. By default the id stays the same
+    as long as the source files do.
+    """
+    folder = output_folder(spark, out_dir)
+    build.build_all_tables(spark, data_dir, folder)
+    sources = {name: Export(spark, folder, name, schema).read() for name, schema in BUILT_TABLES.items()}
+    sources["products"] = read_table(spark, data_dir, "products")
+    load_id = load_id or folders.fingerprint(spark, [table_path(spark, data_dir, name) for name in build.BUILD_INPUTS])
+    counts = Warehouse(spark, f"{folder}/built_warehouse", FROM_BUILD).load(sources, load_id)
+    repeated_keys = F.raise_error(F.concat(F.lit("The build repeats a key of "), "table_name"))
+    rows_loaded = F.when(F.col("rows_duplicate") == 0, F.col("rows_loaded")).otherwise(repeated_keys)
+    return counts.withColumn("rows_loaded", rows_loaded).drop("rows_duplicate")
 
 
 def cascade_delete(spark: SparkSession, data_dir: str, out_dir: str | None = None, category: str = "Low") -> DataFrame:
@@ -65,8 +102,14 @@ def cascade_delete(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     folder = f"{output_folder(spark, out_dir)}/warehouse"
     names = [name for generation in dependent_tables("stores") for name in generation]
-    targets = {name: Table(spark, f"{folder}/{name}") for name in names}
-    before = {name: targets[name].read(default=rows) for name, rows in read_named(spark, data_dir, names).items()}
+    sources = with_order_dates(read_named(spark, data_dir, names))
+    targets = {
+        name: Table(spark, f"{folder}/{name}", partition_by=partition_column(rows.schema))
+        for name, rows in sources.items()
+    }
+    # A table with a folder per date has no file to take its schema from once it is empty.
+    targets["order_lines"].schema = ORDER_LINES_BY_DATE
+    before = {name: targets[name].read(default=rows) for name, rows in sources.items()}
     delete_with_dependents(before, targets, "stores", F.col("category") == category)
     counts = row_counts(rows_before=before, rows_after={name: table.read() for name, table in targets.items()})
     deleted = F.col("rows_before") - F.col("rows_after")
@@ -83,6 +126,24 @@ def load_order_quarantine(spark: SparkSession, data_dir: str, out_dir: str | Non
     return _load_orders(spark, data_dir, out_dir).quarantine.read()
 
 
+def load_orders_update_stock(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, load_id: str | None = None
+) -> DataFrame:
+    """Insert the landed order lines into the running warehouse, firing due restocks and deducting stock.
+
+    A warehouse that isn't running yet starts where the inventory replay ends. A rerun with the same
+    ``load_id`` moves nothing again and gives the same report. By default the id stays the same as
+    long as the landed files and the products do.
+    """
+    lines, schedule, products = read_tables(spark, data_dir, "order_lines", "restock_schedule", "products")
+    warehouse = RunningWarehouse(spark, f"{output_folder(spark, out_dir)}/running_warehouse", schedule, products)
+    delivered = [landing_path(spark, data_dir, ORDER_FILES.folder), table_path(spark, data_dir, "products")]
+    load_id = load_id or folders.fingerprint(spark, delivered)
+    warehouse.open(lines)
+    warehouse.load(read_landing(spark, data_dir), load_id)
+    return warehouse.movements(load_id)
+
+
 def load_batch_rollback(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_size: int = files.BATCH_SIZE
 ) -> DataFrame:
@@ -120,8 +181,7 @@ def merge_order_files(spark: SparkSession, data_dir: str, out_dir: str | None =
 def merge_customer_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add newly registered customers from the landed files; known customers keep their data."""
     folder = output_folder(spark, out_dir)
-    parsed = stage(records.parse(read_landing(spark, data_dir), CUSTOMER_FILES))
-    _quarantine(spark, f"{folder}/customer_quarantine", parsed)
+    parsed = _checked(read_landing(spark, data_dir), CUSTOMER_FILES, f"{folder}/customer_quarantine")
     table = Table(spark, f"{folder}/merged_customers", extended(SHOPPERS, origin=TEXT))
     table.replace(read_table(spark, data_dir, "shoppers").withColumn("origin", F.lit("existing")), "initial")
     registered = records.first_valid(parsed, CUSTOMER_FILES).withColumn("origin", F.lit("inserted"))
@@ -132,8 +192,7 @@ def upsert_markup_files(spark: SparkSession, data_dir: str, out_dir: str | None
     """Apply the landed markup files to the stored price rules; a product's last valid line wins."""
     folder = output_folder(spark, out_dir)
     products = read_table(spark, data_dir, "products")
-    parsed = stage(records.parse(read_landing(spark, data_dir), MARKUP_FILES, products))
-    _quarantine(spark, f"{folder}/markup_quarantine", parsed)
+    parsed = _checked(read_landing(spark, data_dir), MARKUP_FILES, f"{folder}/markup_quarantine", products)
     table = Table(spark, f"{folder}/price_rules", extended(PRICE_RULES, source_file=TEXT))
     return files.upsert_price_rules(table, products, records.last_valid(parsed, MARKUP_FILES)).read()
 

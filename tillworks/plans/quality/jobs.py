@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from tillworks.operators.joins import union_all
 from tillworks.operators.ranges import DISCOUNT_RATES
 from tillworks.sources.constraints import RULES
 from tillworks.sources.inputs import read_named, read_table, read_tables
+from tillworks.workspace import side_by_side
 
 # Columns beside the keys whose values shouldn't repeat.
 CONTACT_COLUMNS = {"shoppers": ("phone_number", "email", "address")}
@@ -70,7 +73,7 @@ def value_densities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_order_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate quartiles of price and quantity per store and overall, without sorting the order lines."""
-    return profiling.sketched_quartiles(read_table(spark, data_dir, "order_lines"))
+    return profiling.counted_quartiles(read_table(spark, data_dir, "order_lines"))
 
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,13 +83,12 @@ def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find repeated keys, customer contact details and discount dates."""
-    checks = [
-        audits.repeated_values(name, read_table(spark, data_dir, name), [rules.key, *CONTACT_COLUMNS.get(name, ())])
-        for name, rules in RULES.items()
-        if rules.key
-    ]
     promotions = read_table(spark, data_dir, "calendar_events").where(F.col("kind") == "discount")
-    return union_all([*checks, audits.repeated_values("calendar_events", promotions, ["event_date"])])
+    checks = {"calendar_events": partial(audits.repeated_values, "calendar_events", promotions, ["event_date"])}
+    for name in (name for name, rules in RULES.items() if rules.key):
+        columns = [RULES[name].key, *CONTACT_COLUMNS.get(name, ())]
+        checks[name] = partial(audits.repeated_values, name, read_table(spark, data_dir, name), columns)
+    return union_all(side_by_side(spark, checks).values())
 
 
 def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:

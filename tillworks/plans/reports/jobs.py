@@ -85,6 +85,11 @@ def customer_purchase_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.purchase_patterns(*read_tables(spark, data_dir, "shoppers", "order_lines"))
 
 
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment all customers by how recently, how often and for how much they buy."""
+    return customers.segments(customer_purchase_patterns(spark, data_dir))
+
+
 def age_band_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the ages of customers and staff, year by year, with the planned age bands."""
     return customers.age_profile(read_named(spark, data_dir, ["shoppers", "employees"]))

@@ -9,18 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.amounts import quotient
 from tillworks.operators.records import ORDER_FILES, lines_of
-from tillworks.sources.inputs import read_table, read_tables
+from tillworks.sources.inputs import has_table, read_table, read_tables
 from tillworks.sources.landing import read_landing
-from tillworks.streaming.backfill import feed_files, feed_order_lines, in_any_order, in_ascending_order
+from tillworks.streaming.backfill import by_file_name, feed_files, feed_order_lines, in_any_order, in_ascending_order
 from tillworks.streaming.files import OrderFileLoader
 from tillworks.streaming.sales import DayTracker, LinePricer, PeriodSales
-from tillworks.streaming.stock import RestockTrigger, StockKeeper, date_order, line_number_order
-from tillworks.workspace import output_folder
-
-# Deliveries in order of arrival are cut only at multiples of this line number.
-LINES_PER_CUT = 100
+from tillworks.streaming.stock import RestockTrigger, StockKeeper, arrival_time_order, date_order, line_number_order
+from tillworks.workspace import output_folder, stage
 
 
 def _folders(spark: SparkSession, out_dir: str | None, name: str) -> tuple[str, str]:
@@ -41,14 +37,14 @@ def stream_line_discounts(spark: SparkSession, data_dir: str, out_dir: str | Non
     static = read_tables(spark, data_dir, "products", "shoppers", "calendar_events")
     job = LinePricer(spark, *_folders(spark, out_dir, "line_pricer"), *static)
     feed_order_lines(job, in_any_order(read_table(spark, data_dir, "order_lines")))
-    return job.priced.read().drop("order_month")
+    return job.priced.read().drop("order_date")
 
 
 def stream_period_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep running sales per product and restock period from the order stream, late lines included."""
     job = PeriodSales(spark, *_folders(spark, out_dir, "period_sales"), read_table(spark, data_dir, "products"))
     feed_order_lines(job, in_any_order(read_table(spark, data_dir, "order_lines")))
-    return job.sales.read().drop("month")
+    return job.sales.read().drop("day")
 
 
 def stream_restock_trigger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -69,16 +65,22 @@ def stream_inventory(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def stream_inventory_late_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep stock in strict order of arrival: a late line takes today's stock and may fire a missed restock."""
+    """Keep stock in strict order of arrival: a late line takes today's stock and may fire a missed restock.
+
+    That order is the one in the table order_arrivals or, without it, that of the line numbers.
+    """
     lines, schedule, products = read_tables(spark, data_dir, "order_lines", "restock_schedule", "products")
     arrival = line_number_order()
+    if has_table(spark, data_dir, "order_arrivals"):
+        lines = lines.join(read_table(spark, data_dir, "order_arrivals"), "line_order_id", "left")
+        lines, arrival = stage(lines), arrival_time_order()
     job = StockKeeper(spark, *_folders(spark, out_dir, "stock_by_arrival"), schedule, products, arrival=arrival)
-    feed_order_lines(job, in_ascending_order(lines, quotient(arrival, LINES_PER_CUT)))
+    feed_order_lines(job, in_ascending_order(lines, arrival))
     return job.totals().join(job.lateness(), "product_id", "left").fillna(0)
 
 
 def stream_order_file_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the order files as they land, each line exactly once, and account for every file's lines."""
     job = OrderFileLoader(spark, *_folders(spark, out_dir, "order_files"), read_table(spark, data_dir, "products"))
-    feed_files(job, in_ascending_order(lines_of(read_landing(spark, data_dir), ORDER_FILES), F.col("file_name")))
-    return job.outcome_per_file()
+    feed_files(job, by_file_name(lines_of(read_landing(spark, data_dir), ORDER_FILES)))
+    return job.target.outcome_per_file()

@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql.types import DecimalType, StructType
+from pyspark.sql.types import DataType, DecimalType, StructType
 
-from tillworks.sources.schemas import SOURCE_TABLES, record
+from tillworks.sources.schemas import BUILT_TABLES, INT, PRICE, PRODUCTS, RATE, record
 
 ID_WIDTH = 25
 
@@ -18,13 +18,15 @@ class Rules:
 
     ``links`` names the table that each id column points to. Only the link in ``parent`` is enforced:
     a row needs that parent to be loaded, and is deleted with it. ``widths`` count Unicode code
-    points. ``decimals`` are the stored types of columns that arrive as doubles.
+    points. ``decimals`` are the stored types of numbers that arrive as doubles or in a wider type.
+    A key of several columns has the others in ``key_with``.
     """
 
     key: str | None = None
+    key_with: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
     widths: Mapping[str, int] = field(default_factory=dict)
-    decimals: Mapping[str, DecimalType] = field(default_factory=dict)
+    decimals: Mapping[str, DataType] = field(default_factory=dict)
     links: Mapping[str, str] = field(default_factory=dict)
     parent: str | None = None
 
@@ -107,7 +109,49 @@ RULES = {
 }
 
 
-def stored_schema(table: str) -> StructType:
-    """A table's schema in the warehouse: that of its source, with the declared decimal types."""
-    decimals = RULES[table].decimals
-    return record(**{column.name: decimals.get(column.name, column.dataType) for column in SOURCE_TABLES[table]})
+# What is loaded after a build: its tables, except the holiday restock dates, and the given products.
+BUILT_SOURCES = {"products": PRODUCTS, **{name: s for name, s in BUILT_TABLES.items() if name != "holiday_restock"}}
+_NUMBER_TYPES = {
+    "rating": DecimalType(3, 1),
+    "markup": RATE,
+    **dict.fromkeys(("hourly_rate", "cost_price", "per_item_cost", "unit_price"), PRICE),
+    "prod_lookup_qty": INT,
+}
+_PARENT_TABLES = {"store_id": "stores", "product_id": "products"}
+
+
+def _built(table: str, key: str, *key_with: str, like: str | None = None, parent: str | None = None) -> dict:
+    """The rules of a built table. Its texts have the widths of the table that it is ``like``."""
+    columns = BUILT_SOURCES[table].names
+    widths = {**(RULES[like].widths if like else {}), **_ids(*[name for name in columns if name.endswith("_id")])}
+    rules = Rules(
+        key=key,
+        key_with=key_with,
+        widths={name: widths[name] for name in columns if name in widths},
+        decimals={name: _NUMBER_TYPES[name] for name in columns if name in _NUMBER_TYPES},
+        links={parent: _PARENT_TABLES[parent]} if parent else {},
+        parent=parent,
+    )
+    return {table: rules}
+
+
+BUILT_RULES = {
+    **_built("stores", "store_id", like="stores"),
+    **_built("customers", "customer_id", like="shoppers"),
+    **_built("holiday_lookup", "calendar_day"),
+    **_built("holiday_dates", "calendar_day"),
+    **_built("discount_dates", "discount_date"),
+    **_built("restock_dates", "restock_date"),
+    **_built("staffing", "emp_id", like="employees", parent="store_id"),
+    **_built("assortment", "product_id", like="products", parent="store_id"),
+    **_built("products", "product_id", like="products", parent="store_id"),
+    **_built("vendor_prices", "vendor_unique_id", parent="product_id"),
+    **_built("markup_discount", "product_id", parent="product_id"),
+    **_built("inventory_lookup", "product_id", "restock_date", parent="product_id"),
+    **_built("orders", "line_order_id", parent="product_id"),
+}
+
+
+def stored_schema(source: StructType, rules: Rules) -> StructType:
+    """A table's schema in the warehouse: that of its source, with the declared number types."""
+    return record(**{column.name: rules.decimals.get(column.name, column.dataType) for column in source})

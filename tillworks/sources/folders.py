@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
 
 from pyspark.sql import SparkSession
 
 
+def _path(spark: SparkSession, path: str):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _path(spark, path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -25,21 +29,50 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def _paths_of(spark: SparkSession, entries) -> list[str]:
+    """The paths of a listing, fetched as one string, since every call into the JVM is a round trip."""
+    if not entries:
+        return []
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    return getattr(spark._jvm, "scala.runtime.ScalaRunTime").genericWrapArray(paths).mkString("\0").split("\0")
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries directly inside ``folder``; none if it doesn't exist."""
-    return sorted(entry.getPath().getName() for entry in _entries(spark, folder))
+    return sorted(path.rpartition("/")[2] for path in _paths_of(spark, _entries(spark, folder)))
+
+
+def finished_in(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the sub-folders of ``folder`` that Spark has finished writing."""
+    file_system, markers = _locate(spark, f"{folder}/*/_SUCCESS")
+    return [path.split("/")[-2] for path in _paths_of(spark, file_system.globStatus(markers))]
+
+
+def partitions_in(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the sub-folders such as ``order_date=2024-01-31`` in ``folder``."""
+    return [name for name in names_in(spark, folder) if "=" in name]
+
+
+def _described(spark: SparkSession, path: str) -> Iterator[tuple[str, int, int]]:
+    for entry in _entries(spark, path):
+        if entry.isDirectory():
+            yield from _described(spark, entry.getPath().toString())
+        else:
+            yield entry.getPath().toString(), entry.getLen(), entry.getModificationTime()
 
 
 def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
-    """A short digest of the names, sizes and change times at ``paths``, to tell deliveries apart."""
-    listing = sorted(
-        (entry.getPath().toString(), entry.getLen(), entry.getModificationTime())
-        for path in paths
-        for entry in _entries(spark, path)
-    )
+    """A short digest of the names, sizes and change times of all files under ``paths``, to tell deliveries apart."""
+    listing = sorted(file for path in paths for file in _described(spark, path))
     return hashlib.sha256(repr(listing).encode()).hexdigest()[:16]
 
 
+def url(spark: SparkSession, path: str) -> str:
+    """A path in full, with the scheme of its file system, as other libraries need it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def url_path(spark: SparkSession, path: str) -> str:
     """The absolute, percent-encoded path of a folder, without scheme and host."""
     file_system, location = _locate(spark, path)
@@ -61,9 +94,14 @@ class Scratch:
         self._file_system.cancelDeleteOnExit(self._location)
 
 
-def hand_over(spark: SparkSession, folder: str, new_parent: str) -> None:
-    """Move a finished ``folder`` into ``new_parent``, so that its files appear there together."""
-    file_system, source = _locate(spark, folder)
-    _, target = _locate(spark, f"{new_parent}/{source.getName()}")
-    if not (file_system.mkdirs(target.getParent()) and file_system.rename(source, target)):
-        raise OSError(f"Could not move {folder} into {new_parent}")
+def move(spark: SparkSession, targets: Mapping[str, str]) -> None:
+    """Move each finished folder to its target, which mustn't exist, so that its files appear there together."""
+    if not targets:
+        return
+    file_system, _ = _locate(spark, next(iter(targets)))
+    for parent in {target.rpartition("/")[0] for target in targets.values()}:
+        file_system.mkdirs(_path(spark, parent))
+    for folder, target in targets.items():
+        location = _path(spark, target)
+        if file_system.exists(location) or not file_system.rename(_path(spark, folder), location):
+            raise OSError(f"Could not move {folder} to {target}")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSessio
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType, TimestampNTZType
 
+from tillworks.sizes import fits_one_task, task_count
 from tillworks.sources.schemas import columns_of_type
 
 _CSV = {
@@ -14,20 +15,36 @@ _CSV = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# Values may hold line breaks, so a reader can't split a file; the writer keeps files short instead.
+# Values may hold line breaks, and a reader that expects them can't split a file; the writer keeps files short instead.
 _CSV_WRITE = {**_CSV, "lineSep": "\n", "maxRecordsPerFile": 1_000_000}
 # An empty field is always null. Naming another null marker keeps a quoted "" apart from it.
-_CSV_READ = {**_CSV, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST", "nullValue": "\uffff"}
+_CSV_READ = {**_CSV, "enforceSchema": False, "mode": "FAILFAST", "nullValue": "\uffff"}
 
 
-def reader(spark: SparkSession, file_format: str, schema: StructType | None) -> DataFrameReader:
-    """A reader for ``file_format``. CSV headers must agree with ``schema``, and every value must parse."""
-    files = spark.read.format(file_format).options(**(_CSV_READ if file_format == "csv" else {}))
+def reader(
+    spark: SparkSession, file_format: str, schema: StructType | None, *, multi_line: bool = False
+) -> DataFrameReader:
+    """A reader for ``file_format``. CSV headers must agree with ``schema``, and every value must parse.
+
+    With ``multi_line``, CSV values may hold line breaks, at the price of one task for each file.
+    """
+    options = {**_CSV_READ, "multiLine": multi_line} if file_format == "csv" else {}
+    files = spark.read.format(file_format).options(**options)
     return files if schema is None else files.schema(schema)
 
 
-def writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
+def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of ``schema``, which ``rows`` must have with exactly those types."""
+    rows = rows.select(*schema.names)
+    if rows.schema.simpleString() != schema.simpleString():
+        raise TypeError(f"Expected {schema.simpleString()}, not {rows.schema.simpleString()}")
+    return rows
+
+
+def writer(rows: DataFrame, file_format: str, partition_by: str | None = None) -> DataFrameWriter:
     """A writer for ``file_format``. CSV spells times and flags as the order-file loader expects them."""
+    if partition_by is not None:
+        return writer(_gathered(rows, partition_by), file_format).partitionBy(partition_by)
     if file_format != "csv":
         return rows.write.format(file_format)
     times = {name: F.col(name).cast("string") for name in columns_of_type(rows.schema, TimestampNTZType)}
@@ -36,3 +53,14 @@ def writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
         for name in columns_of_type(rows.schema, BooleanType)
     }
     return rows.withColumns({**times, **flags}).write.format("csv").options(**_CSV_WRITE)
+
+
+def _gathered(rows: DataFrame, partition_by: str) -> DataFrame:
+    """Bring each partition's rows together, so that it gets few files.
+
+    Rebalancing splits an oversized partition between tasks. It would also leave all files of a
+    small table to one task, although creating them is then most of the work.
+    """
+    if fits_one_task(rows):
+        return rows.repartition(task_count(rows), partition_by)
+    return rows.hint("rebalance", partition_by)

@@ -13,6 +13,13 @@ from tillworks.sources import folders, formats
 from tillworks.sources.schemas import SOURCE_TABLES
 
 SOURCE_FORMATS = ("parquet", "csv")
+# The session setting that lists, with commas, the CSV tables whose values may hold line breaks.
+MULTI_LINE_SETTING = "spark.tillworks.multiLineTables"
+
+
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether ``data_dir`` holds this source table."""
+    return any(folders.exists(spark, f"{data_dir}/{name}.{file_format}") for file_format in SOURCE_FORMATS)
 
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -25,9 +32,13 @@ def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One source table. Declaring the schema saves the pass over the files that inference needs."""
+    """One source table. Declaring the schema saves the pass over the files that inference needs.
+
+    A large CSV file is read by many tasks, unless ``MULTI_LINE_SETTING`` names the table.
+    """
     path = table_path(spark, data_dir, name)
-    return formats.reader(spark, path.rpartition(".")[2], SOURCE_TABLES[name]).load(path)
+    multi_line = name in spark.conf.get(MULTI_LINE_SETTING, "").split(",")
+    return formats.reader(spark, path.rpartition(".")[2], SOURCE_TABLES[name], multi_line=multi_line).load(path)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

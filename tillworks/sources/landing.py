@@ -2,6 +2,9 @@
 
 A file's name is its path inside the landing folder. A producer may deliver a large file in parts,
 as a folder ``file_name=<name>`` whose files follow each other in the order of their names.
+
+Stored lines may have gaps in their numbers, or text that a line of a file can't hold. Such a file is
+delivered under ``form=numbered``, where each line is a JSON object with its number and its text.
 """
 
 from __future__ import annotations
@@ -10,13 +13,18 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tillworks.operators.joins import lookup
 from tillworks.sizes import task_count
 from tillworks.sources import folders
-from tillworks.sources.inputs import read_table
+from tillworks.sources.inputs import read_table, table_path
 from tillworks.workspace import stage
 
 LANDING_FOLDER = "landing"
 
+_NUMBERED = "numbered"
+# Line breaks, and the byte-order mark that a reader would drop.
+_UNSAFE_IN_FILES = "[\n\r\ufeff]"
+
 
 def scan_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """The lines of all files under ``folder``, with the ``path`` and ``block`` that each was read from."""
@@ -53,8 +61,18 @@ def number_lines(scanned: DataFrame, landing_dir: str) -> DataFrame:
         .withColumn("file_name", _file_name(scanned.sparkSession, landing_dir))
         .select("path", "block", "file_name", (lines_so_far - F.col("last_read")).alias("shift"))
     )
-    line_no = F.col("read_no") + F.col("shift")
-    return lines.join(stage(blocks), ["path", "block"]).select("file_name", line_no.alias("line_no"), "line_text")
+    by_position = F.struct((F.col("read_no") + F.col("shift")).alias("line_no"), "line_text")
+    numbered = F.col("path").contains(f"/form={_NUMBERED}/file_name=")
+    line = F.when(numbered, F.from_json("line_text", "line_no long, line_text string")).otherwise(by_position)
+    return lines.join(stage(blocks), ["path", "block"]).withColumn("line", line).select("file_name", "line.*")
+
+
+def landing_path(spark: SparkSession, data_dir: str, kind_folder: str) -> str:
+    """Where ``read_landing`` finds the files of one kind."""
+    landing_dir = f"{data_dir}/{LANDING_FOLDER}"
+    if folders.exists(spark, landing_dir):
+        return f"{landing_dir}/{kind_folder}"
+    return table_path(spark, data_dir, "landing_lines")
 
 
 def read_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,17 +84,12 @@ def read_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_files(landing_lines: DataFrame, folder: str) -> None:
-    """Turn stored lines back into text files in a new ``folder``, a large file in parts.
-
-    A header that was lost leaves its line blank, so that no record is taken for the header.
-    """
-    lost_headers = (
-        landing_lines.groupBy("file_name")
-        .agg(F.min("line_no").alias("first_line"))
-        .where(F.col("first_line") > 1)
-        .select("file_name", F.lit(1).alias("line_no"), F.lit("").alias("line_text"))
-    )
-    place = ["file_name", "line_no"]
-    tasks = task_count(landing_lines)
-    ordered = landing_lines.unionByName(lost_headers).repartitionByRange(tasks, *place).sortWithinPartitions(*place)
-    ordered.drop("line_no").write.partitionBy("file_name").text(folder)
+    """Turn stored lines back into text files in a new ``folder``, a large file in parts. They read back unchanged."""
+    gapless = (F.min("line_no") == 1) & (F.max("line_no") == F.count("*"))
+    plain = gapless & ~F.bool_or(F.col("line_text").rlike(_UNSAFE_IN_FILES))
+    forms = stage(landing_lines.groupBy("file_name").agg(F.when(plain, "plain").otherwise(_NUMBERED).alias("form")))
+    text = F.when(F.col("form") == _NUMBERED, F.to_json(F.struct("line_no", "line_text"))).otherwise(F.col("line_text"))
+    place = ["form", "file_name", "line_no"]
+    ordered = lookup(landing_lines, forms, "file_name").repartitionByRange(task_count(landing_lines), *place)
+    files = ordered.sortWithinPartitions(*place).select("form", "file_name", text)
+    files.write.partitionBy("form", "file_name").text(folder)

@@ -163,6 +163,8 @@ MASTER_CATALOGUE = record(
 
 LANDING_LINES = record(file_name=TEXT, line_no=LONG, line_text=TEXT)
 
+ORDER_ARRIVALS = record(line_order_id=TEXT, arrived_at=TIME)
+
 SOURCE_TABLES = {
     "order_lines": ORDER_LINES,
     "products": PRODUCTS,
@@ -176,6 +178,7 @@ SOURCE_TABLES = {
     "calendar_events": CALENDAR_EVENTS,
     "master_catalogue": MASTER_CATALOGUE,
     "landing_lines": LANDING_LINES,
+    "order_arrivals": ORDER_ARRIVALS,
 }
 
 ORDER_LINES_BY_DATE = extended(ORDER_LINES, order_date=DATE)

@@ -10,16 +10,18 @@ A table has one writer at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillworks.sizes import fits_one_task, task_count
 from tillworks.sources import folders, formats
 from tillworks.sources.inputs import parameter_table
 
+# A table or partition that is read for every write is rewritten when it has this many parts.
+MAX_PARTS = 16
+
 _REPLACE, _APPEND, _PARTITIONS = "replace", "append", "partitions"
 _VERSION_NAME = re.compile(rf"version=(\d+)-({_REPLACE}|{_APPEND}|{_PARTITIONS})(?:-([\w-]+))?", re.ASCII)
 
@@ -32,11 +34,14 @@ class _Version(NamedTuple):
 
 
 class Table:
-    """A folder of Parquet or CSV files that changes wholly or not at all.
+    """A folder of Parquet files that changes wholly or not at all.
 
     A write may carry a ``label`` that names its unit of work, such as a day or a micro-batch. A
-    second write with the same label is skipped, which makes reruns harmless. To read a Parquet table,
-    its path is enough.
+    second write with the same label is skipped, which makes reruns harmless. To read a table, its
+    path is enough.
+
+    ``partition_by`` is a column of the table, or else the name for a ``partition_value`` that is
+    computed from its columns. The ``sole_writer`` of a table lists it once and then relies on its memory.
     """
 
     def __init__(
@@ -45,105 +50,131 @@ class Table:
         path: str,
         schema: StructType | None = None,
         *,
-        file_format: str = "parquet",
         partition_by: str | None = None,
+        partition_value: Column | None = None,
+        sole_writer: bool = False,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
-        self.file_format = file_format
         self.partition_by = partition_by
+        self.partition_value = partition_value
+        self.sole_writer = sole_writer
+        self._attempts: list[_Version] = []
+        self._finished: list[_Version] | None = None
+        self._partition_names: dict[_Version, set[str]] = {}
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return any(self._finished(reversed(self._attempts())))
+        return bool(self._versions())
 
     def has(self, label: str) -> bool:
         """Whether the write with this label has finished."""
-        return self._labelled(label) is not None
+        return label in self.labels()
+
+    def is_at(self, label: str) -> bool:
+        """Whether the latest finished write has this label."""
+        return any(version.label == label for version in self._versions()[-1:])
 
     def labels(self) -> list[str]:
         """Labels of the finished writes, oldest first."""
-        return [version.label for version in self._finished(self._attempts()) if version.label]
+        return [version.label for version in self._versions() if version.label]
+
+    def parts(self) -> int:
+        """How many writes make up the present rows."""
+        return len(_live(self._versions()))
 
     def read(self, *, before: str | None = None, default: DataFrame | None = None) -> DataFrame:
         """The table's rows, or the rows that it had before the write labelled ``before``.
 
         If nothing had been written by then, the result is ``default`` or else empty.
         """
-        attempts = self._attempts()
-        if before is not None and (limit := self._labelled(before)):
-            attempts = attempts[: attempts.index(limit)]
-        visible = self._visible(attempts)
+        versions = self._versions()
+        labels = [version.label for version in versions]
+        visible = self._visible(versions[: labels.index(before)] if before and before in labels else versions)
         return default if not visible and default is not None else self._load(visible)
 
+    def read_partitions(self, values: Collection) -> DataFrame:
+        """The rows of the partitions with these dates or numbers. No other folder is even listed."""
+        return self._load(self._folders_of(values))
+
     def written(self, label: str) -> DataFrame:
-        """The rows of the one write with this label; none if it hasn't finished."""
-        version = self._labelled(label)
-        return self._load([version.folder] if version else [])
+        """The rows of the latest write with this label; none if it hasn't finished."""
+        return self._load([version.folder for version in self._versions() if version.label == label][-1:])
 
     def replace(self, rows: DataFrame, label: str | None = None) -> Table:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
-        return self._write(rows, _REPLACE, label)
+        return self._write_once(rows, _REPLACE, label)
+
+    def reset(self, rows: DataFrame, label: str) -> Table:
+        """Like ``replace``, but skipped only if the table hasn't changed since its write with this label."""
+        return self if self.is_at(label) else self._write(rows, _REPLACE, label)
 
     def append(self, rows: DataFrame, label: str | None = None) -> Table:
         """Add ``rows`` to the table."""
-        return self._write(rows, _APPEND, label)
+        return self._write_once(rows, _APPEND, label)
 
     def replace_partitions(self, rows: DataFrame, label: str | None = None) -> Table:
         """Replace the partitions that occur in ``rows``, all at once, and keep the others."""
         if self.partition_by is None:
             raise ValueError(f"{self.path} has no partition column")
-        return self._write(rows, _PARTITIONS, label)
+        return self._write_once(rows, _PARTITIONS, label)
 
-    def compact(self) -> Table:
-        """Rewrite the table as one version, partitioned as before. A table that a stream appends to needs it."""
-        partitions = (name for version in self._live(self._attempts()) for name in self._partitions(version))
+    def compact(self, at_parts: int = 1) -> Table:
+        """Rewrite the table as one version, partitioned as before, if it has at least ``at_parts``."""
+        live = _live(self._versions())
+        if len(live) < at_parts:
+            return self
+        partitions = (name for version in live for name in self._partitions(version))
         self.partition_by = self.partition_by or next((name.partition("=")[0] for name in partitions), None)
         return self.replace(self.read())
 
+    def compact_partitions(self, values: Collection) -> Table:
+        """Rewrite these partitions if they lie in over ``MAX_PARTS`` folders each, on average."""
+        scattered = len(self._folders_of(values)) > MAX_PARTS * len(values)
+        return self.replace_partitions(self.read_partitions(values)) if scattered else self
+
     def current_folders(self) -> list[str]:
         """The folders that hold the table's rows, for tools that read the files themselves."""
-        return self._visible(self._attempts())
+        return self._visible(self._versions())
 
     def superseded(self) -> list[str]:
-        """The version folders from before the latest full replacement, which ``read`` no longer uses.
+        """The replaced versions and partitions, which ``read`` no longer uses.
 
-        Their labels go with them, so keep those whose work might still be run again.
+        A version's label goes with it, so keep those whose work might still be run again.
         """
-        attempts = self._attempts()
-        live = self._live(attempts)
-        return [version.folder for version in attempts if live and version.number < live[-1].number]
-
-    def _attempts(self) -> list[_Version]:
-        matches = filter(None, map(_VERSION_NAME.fullmatch, folders.names_in(self.spark, self.path)))
-        return sorted(_Version(int(m[1]), m[2], m[3], f"{self.path}/{m[0]}") for m in matches)
-
-    def _finished(self, attempts: Iterable[_Version]) -> Iterator[_Version]:
-        return (version for version in attempts if folders.exists(self.spark, f"{version.folder}/_SUCCESS"))
-
-    def _labelled(self, label: str) -> _Version | None:
-        return next(self._finished(version for version in self._attempts() if version.label == label), None)
-
-    def _live(self, attempts: list[_Version]) -> list[_Version]:
-        """The finished versions, newest first, back to the latest full replacement."""
-        live = []
-        for version in self._finished(reversed(attempts)):
-            live.append(version)
-            if version.mode == _REPLACE:
-                break
-        return live
+        versions = self._versions()
+        live, visible = _live(versions), set(self._visible(versions))
+        dead = [version.folder for version in self._attempts if live and version.number < live[-1].number]
+        for version in (version for version in reversed(live) if version.folder not in visible):
+            dead += sorted({f"{version.folder}/{name}" for name in self._partitions(version)} - visible)
+        return dead
+
+    def _versions(self) -> list[_Version]:
+        """The finished versions, oldest first."""
+        if self._finished is None or not self.sole_writer:
+            matches = filter(None, map(_VERSION_NAME.fullmatch, folders.names_in(self.spark, self.path)))
+            self._attempts = sorted(_Version(int(m[1]), m[2], m[3], f"{self.path}/{m[0]}") for m in matches)
+            done = set(folders.finished_in(self.spark, self.path)) if self._attempts else set()
+            self._finished = [version for version in self._attempts if version.folder.rpartition("/")[2] in done]
+        return self._finished
 
     def _partitions(self, version: _Version) -> set[str]:
-        return {name for name in folders.names_in(self.spark, version.folder) if "=" in name}
+        if version not in self._partition_names:
+            self._partition_names[version] = set(folders.partitions_in(self.spark, version.folder))
+        return self._partition_names[version]
+
+    def _folders_of(self, values: Collection) -> list[str]:
+        return self._visible(self._versions(), {f"{self.partition_by}={value}" for value in values})
 
-    def _visible(self, attempts: list[_Version]) -> list[str]:
-        live = self._live(attempts)
+    def _visible(self, versions: list[_Version], only: set[str] | None = None) -> list[str]:
+        live = _live(versions)
         visible: list[str] = []
         replaced: set[str] = set()
         for version in live:
-            if replaced:
-                visible += [f"{version.folder}/{name}" for name in sorted(self._partitions(version) - replaced)]
+            if replaced or only is not None:
+                names = self._partitions(version) if only is None else self._partitions(version) & only
+                visible += [f"{version.folder}/{name}" for name in sorted(names - replaced)]
             else:
                 visible.append(version.folder)
             if version.mode == _PARTITIONS and version is not live[-1]:
@@ -155,34 +186,36 @@ class Table:
             raise FileNotFoundError(f"{self.path} holds no finished write")
         if not paths:
             return parameter_table(self.spark, [], self.schema)
-        rows = formats.reader(self.spark, self.file_format, self.schema).option("basePath", self.path).load(paths)
+        rows = formats.reader(self.spark, "parquet", self.schema).option("basePath", self.path).load(paths)
         return rows.drop("version") if self.schema is None else rows.select(*self.schema.names)
 
+    def _write_once(self, rows: DataFrame, mode: str, label: str | None) -> Table:
+        self.schema = self.schema or rows.schema
+        return self if label is not None and self.has(label) else self._write(rows, mode, label)
+
     def _write(self, rows: DataFrame, mode: str, label: str | None) -> Table:
-        if self.schema is None:
-            self.schema = rows.schema
-        if label is not None and self.has(label):
-            return self
-        number = 1 + max((version.number for version in self._attempts()), default=0)
+        finished = self._versions()
+        number = self._attempts[-1].number + 1 if self._attempts else 1
         name = f"version={number:06d}-{mode}" + ("" if label is None else f"-{label}")
         if not _VERSION_NAME.fullmatch(name):
             raise ValueError(f"A label holds only letters, digits, '_' and '-', unlike {label!r}")
-        rows = rows.select(*self.schema.names)
-        if rows.schema.simpleString() != self.schema.simpleString():
-            raise TypeError(f"{self.path} holds {self.schema.simpleString()}, not {rows.schema.simpleString()}")
-        if self.partition_by is None:
-            files = formats.writer(rows, self.file_format)
-        else:
-            files = formats.writer(self._by_partition(rows), self.file_format).partitionBy(self.partition_by)
-        files.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(f"{self.path}/{name}")
+        rows = formats.conformed(rows, self.schema or rows.schema)
+        if self.partition_value is not None:
+            rows = rows.withColumn(self.partition_by, self.partition_value)
+        version = _Version(number, mode, label, f"{self.path}/{name}")
+        # Only a new listing can tell what a failed write has left.
+        self._finished = None
+        files = formats.writer(rows, "parquet", self.partition_by)
+        files.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(version.folder)
+        self._attempts, self._finished = [*self._attempts, version], [*finished, version]
         return self
 
-    def _by_partition(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together, so that it gets few files.
 
-        Rebalancing splits an oversized partition between tasks. It would also leave all files of a
-        small table to one task, although creating them is then most of the work.
-        """
-        if fits_one_task(rows):
-            return rows.repartition(task_count(rows), self.partition_by)
-        return rows.hint("rebalance", self.partition_by)
+def _live(versions: list[_Version]) -> list[_Version]:
+    """The versions that count, newest first, back to the latest full replacement."""
+    live = []
+    for version in reversed(versions):
+        live.append(version)
+        if version.mode == _REPLACE:
+            break
+    return live

@@ -30,10 +30,21 @@ def in_any_order(order_lines: DataFrame, deliveries: int = DELIVERIES) -> list[D
 
 
 def in_ascending_order(rows: DataFrame, position: Column, deliveries: int = DELIVERIES) -> list[DataFrame]:
-    """Up to ``deliveries`` consecutive ranges of the non-null ``position``."""
-    ranges = rows.select(position.alias("position")).distinct().repartitionByRange(deliveries, "position")
-    ranges = ranges.select("position", F.spark_partition_id().alias("range"))
-    starts = sorted(start for _, start in ranges.groupBy("range").agg(F.min("position")).collect())
+    """Up to ``deliveries`` consecutive ranges, of about equal size, of the non-null number ``position``."""
+    shares = [number / deliveries for number in range(1, deliveries)]
+    cuts, lowest = rows.agg(F.percentile_approx(position, shares, 100), F.min(position)).first()
+    return _cut_at(rows, position, [lowest, *[cut for cut in cuts if cut > lowest]] if cuts else [])
+
+
+def by_file_name(landing_lines: DataFrame, deliveries: int = DELIVERIES) -> list[DataFrame]:
+    """Up to ``deliveries`` consecutive ranges of whole files."""
+    names = landing_lines.select("file_name").distinct().repartitionByRange(deliveries, "file_name")
+    firsts = names.withColumn("range", F.spark_partition_id()).groupBy("range").agg(F.min("file_name"))
+    return _cut_at(landing_lines, F.col("file_name"), [name for _, name in firsts.collect()])
+
+
+def _cut_at(rows: DataFrame, position: Column, starts: list) -> list[DataFrame]:
+    starts = sorted(set(starts))
     bounded = [rows.where((position >= start) & (position < end)) for start, end in zip(starts, starts[1:])]
     return bounded + [rows.where(position >= start) for start in starts[-1:]]
 
@@ -56,7 +67,7 @@ def _feed(
         side_by_side(spark, {path: partial(write, rows, path) for path, rows in paths.items()})
     for name in folders.names_in(spark, waiting_dir):
         if name.startswith(backfill):
-            folders.hand_over(spark, f"{waiting_dir}/{name}", watched_dir)
+            folders.move(spark, {f"{waiting_dir}/{name}": f"{watched_dir}/{name}"})
             job.catch_up()
 
 

@@ -16,18 +16,20 @@ from tillworks.workspace import short_lived_stages
 class StreamJob(ABC):
     """Watches ``landing_dir`` and keeps its tables, together with its checkpoint, in ``folder``."""
 
+    schema = ORDER_LINES
+
     def __init__(self, spark: SparkSession, landing_dir: str, folder: str):
         self.spark = spark
         self.landing_dir = landing_dir
         self.folder = folder
 
     def table(self, name: str, schema: StructType, partition_by: str | None = None) -> Table:
-        """One of the job's tables."""
-        return Table(self.spark, f"{self.folder}/{name}", schema, partition_by=partition_by)
+        """One of the job's tables. Only this object may write to it, so that no micro-batch has to list it."""
+        return Table(self.spark, f"{self.folder}/{name}", schema, partition_by=partition_by, sole_writer=True)
 
     def source(self) -> DataFrame:
         """The stream: by default Parquet files of order lines. Override it to read from elsewhere."""
-        return self.spark.readStream.schema(ORDER_LINES).options(recursiveFileLookup=True).parquet(self.landing_dir)
+        return self.spark.readStream.schema(self.schema).options(recursiveFileLookup=True).parquet(self.landing_dir)
 
     @abstractmethod
     def apply(self, delivery: DataFrame, label: str) -> None:

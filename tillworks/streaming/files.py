@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillworks.operators.records import ORDER_FILES
 from tillworks.sources.landing import number_lines, scan_text
-from tillworks.sources.schemas import TEXT, record
 from tillworks.streaming.base import StreamJob
 from tillworks.warehouse.files import OrderLoad
 
@@ -19,17 +17,10 @@ class OrderFileLoader(StreamJob):
         super().__init__(spark, landing_dir, folder)
         self.products = products
         self.watched_dir = f"{landing_dir}/{ORDER_FILES.folder}"
-        self.target = OrderLoad(spark, folder)
-        self.files = self.table("loaded_files", record(file_name=TEXT))
+        self.target = OrderLoad(spark, folder, sole_writer=True)
 
     def source(self) -> DataFrame:
         return scan_text(self.spark.readStream, self.watched_dir)
 
     def apply(self, delivery: DataFrame, label: str) -> None:
-        lines = number_lines(delivery, self.landing_dir)
-        self.target.load(lines, self.products)
-        self.files.append(lines.where(F.col("line_no") == 1), label)
-
-    def outcome_per_file(self) -> DataFrame:
-        """How many lines of each file were loaded, rejected and duplicates."""
-        return self.target.outcome_per_file(self.files.read())
+        self.target.load(number_lines(delivery, self.landing_dir), self.products, label)

@@ -7,12 +7,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.dates import TRADING_YEAR, month_start, order_date
-from tillworks.operators.groups import each_line_once
+from tillworks.functions.dates import TRADING_YEAR, order_date
 from tillworks.operators.joins import absent_from
 from tillworks.operators.pricing import stacked_discounts
 from tillworks.operators.restocking import period_sales
 from tillworks.sources.schemas import DATE, INT, LONG, TEXT, TIME, TOTAL, WIDE_PRICE, record
+from tillworks.sources.stored import MAX_PARTS
 from tillworks.streaming.base import StreamJob
 from tillworks.warehouse.merges import accumulate, insert_missing, touched_partitions
 
@@ -28,7 +28,8 @@ class DayTracker(StreamJob):
         self.days = self.table("trading_days", record(trading_day=DATE))
 
     def apply(self, delivery: DataFrame, label: str) -> None:
-        insert_missing(self.days, delivery.select(order_date().alias("trading_day")).distinct(), ["trading_day"], label)
+        days = delivery.select(order_date().alias("trading_day")).distinct()
+        insert_missing(self.days, days, ["trading_day"], label).compact(MAX_PARTS)
 
 
 class LinePricer(StreamJob):
@@ -50,18 +51,18 @@ class LinePricer(StreamJob):
             selling_price=WIDE_PRICE,
             applied_discount=WIDE_PRICE,
             discounted_price=TOTAL,
-            order_month=DATE,
+            order_date=DATE,
         )
-        self.priced = self.table("priced_lines", schema, partition_by="order_month")
+        self.priced = self.table("priced_lines", schema, partition_by="order_date")
 
     def apply(self, delivery: DataFrame, label: str) -> None:
-        lines = each_line_once(delivery, "order_datetime", "product_id", "customer_id")
+        lines = delivery.select("line_order_id", "order_datetime", "product_id", "customer_id")
         if self.priced.exists():
-            # The copies of a line share its date, so only the delivery's own months are searched.
-            months = delivery.select(month_start(order_date()).alias("order_month"))
-            lines = absent_from(lines, touched_partitions(self.priced, months), ["line_order_id"])
+            # The copies of a line share its date, so only the delivery's own dates are searched.
+            days = delivery.select(order_date().alias("order_date"))
+            lines = absent_from(lines, touched_partitions(self.priced, days), ["line_order_id"])
         priced = stacked_discounts(lines, self.products, self.shoppers, self.events, keys_from=delivery)
-        self.priced.append(priced.withColumn("order_month", month_start(F.col("order_date"))), label)
+        self.priced.append(priced, label)
 
 
 class PeriodSales(StreamJob):
@@ -72,10 +73,10 @@ class PeriodSales(StreamJob):
     ):
         super().__init__(spark, landing_dir, folder)
         self.products, self.anchor = products, anchor
-        schema = record(product_id=TEXT, period_start=TIME, period_days=INT, lines=LONG, total_sold=LONG, month=DATE)
-        self.sales = self.table("period_sales", schema, partition_by="month")
+        schema = record(product_id=TEXT, period_start=TIME, period_days=INT, lines=LONG, total_sold=LONG, day=DATE)
+        self.sales = self.table("period_sales", schema, partition_by="day")
 
     def apply(self, delivery: DataFrame, label: str) -> None:
         changes = period_sales(delivery, self.products, self.anchor)
-        changes = changes.withColumn("month", month_start(F.col("period_start").cast("date")))
+        changes = changes.withColumn("day", F.col("period_start").cast("date"))
         accumulate(self.sales, changes, {"lines": F.sum, "total_sold": F.sum}, label)

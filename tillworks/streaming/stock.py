@@ -2,28 +2,30 @@
 
 from __future__ import annotations
 
-from functools import partial
+from datetime import date, datetime
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.amounts import unit_sum
-from tillworks.functions.dates import order_date
+from tillworks.functions.dates import order_date, store_time
 from tillworks.functions.text import id_number
 from tillworks.operators import shelves
-from tillworks.operators.groups import each_line_once
+from tillworks.operators.groups import each_line_once, last_per_key
 from tillworks.operators.joins import absent_from, union_all
 from tillworks.operators.replay import MOVEMENTS
 from tillworks.operators.restocking import RESTOCK, log_entries, scheduled_batches, scheduled_deliveries
 from tillworks.operators.vendors import with_any_offer
-from tillworks.sources.schemas import DATE, INT, LONG, STOCK_BATCHES, TEXT, record
-from tillworks.sources.stored import Table
+from tillworks.sources.inputs import parameter_table
+from tillworks.sources.schemas import DATE, INT, LONG, ORDER_LINES, STOCK_BATCHES, TEXT, TIME, extended, record
+from tillworks.sources.stored import MAX_PARTS, Table
 from tillworks.streaming.base import StreamJob
-from tillworks.warehouse.merges import insert_missing
+from tillworks.warehouse.merges import touched_partitions
 from tillworks.warehouse.stockroom import INVENTORY_LOG
 from tillworks.workspace import side_by_side
 
-_FIRINGS = record(restock_date=DATE, arrival=LONG)
+_FIRINGS = record(arrival=LONG, restock_date=DATE)
 _LAST_ARRIVAL = 2**63 - 1
 
 
@@ -37,6 +39,11 @@ def line_number_order() -> Column:
     return F.coalesce(id_number("line_order_id"), F.lit(_LAST_ARRIVAL))
 
 
+def arrival_time_order() -> Column:
+    """Arrival positions from ``arrived_at``, in seconds. A line without one arrived when it was sold."""
+    return F.timestamp_diff("second", store_time(datetime(2000, 1, 1)), F.coalesce("arrived_at", "order_datetime"))
+
+
 class _ScheduledJob(StreamJob):
     """A job that fires each date of the delivery schedule once, on that date's first order line."""
 
@@ -56,13 +63,23 @@ class _ScheduledJob(StreamJob):
         self.fired = self.table("fired_days", _FIRINGS)
         self.log = self.table("inventory_log", INVENTORY_LOG)
 
-    def _fire(self, delivery: DataFrame, label: str) -> DataFrame:
-        """Record the scheduled dates that this delivery is the first to show, and return their bookings."""
-        days = delivery.groupBy(order_date().alias("restock_date")).agg(F.min(self.arrival).alias("arrival"))
-        scheduled = days.join(self.schedule.select("restock_date").distinct(), "restock_date", "left_semi")
-        insert_missing(self.fired, scheduled, ["restock_date"], label)
-        # At most one row per calendar day.
-        return self.schedule.join(F.broadcast(self.fired.written(label)), "restock_date", "left_semi")
+    @cached_property
+    def _scheduled_days(self) -> set[date]:
+        return {day for (day,) in self.schedule.select("restock_date").distinct().collect()}
+
+    def _fire(self, delivery: DataFrame, label: str) -> list[shelves.Firing]:
+        """Record and return the scheduled dates that this delivery is the first to show."""
+        # All of these hold at most one entry per calendar day.
+        opened = delivery.groupBy(order_date()).agg(F.min(self.arrival)).collect()
+        due = self._scheduled_days - {row.restock_date for row in self.fired.read(before=label).collect()}
+        firings = [shelves.Firing(arrival, day) for day, arrival in opened if day in due]
+        if firings:
+            self.fired.append(parameter_table(self.spark, firings, _FIRINGS).coalesce(1), label).compact(MAX_PARTS)
+        return firings
+
+    def _bookings(self, firings: list[shelves.Firing]) -> DataFrame:
+        """The schedule of the fired dates. If there are none, it isn't read."""
+        return self.schedule.where(F.col("restock_date").isin([firing.day for firing in firings]))
 
     def _write_log(self, deliveries: DataFrame, label: str, *discards: DataFrame) -> None:
         entries = union_all([log_entries(deliveries, RESTOCK, "restock_date", "units"), *discards])
@@ -72,15 +89,15 @@ class _ScheduledJob(StreamJob):
 class RestockTrigger(_ScheduledJob):
     """Books a scheduled date's batches into the inventory when its first order line arrives."""
 
-    @property
+    @cached_property
     def inventory(self) -> Table:
         """The table of all batches booked so far."""
         return self.table("inventory", STOCK_BATCHES)
 
     def apply(self, delivery: DataFrame, label: str) -> None:
-        bookings = self._fire(delivery, label)
-        self.inventory.append(scheduled_batches(bookings, self.products), label)
-        self._write_log(scheduled_deliveries(bookings, self.products), label)
+        if firings := self._fire(delivery, label):
+            self.inventory.append(scheduled_batches(self._bookings(firings), self.products), label)
+            self._write_log(scheduled_deliveries(self._bookings(firings), self.products), label)
 
     def fired_restocks(self) -> DataFrame:
         """What each fired date delivered, also if that was nothing."""
@@ -104,38 +121,56 @@ class StockKeeper(_ScheduledJob):
     line takes the stock that is on hand when it arrives, and may fire a restock that was missed.
     """
 
-    @property
+    schema = extended(ORDER_LINES, arrived_at=TIME)
+
+    @cached_property
     def stock(self) -> Table:
-        """The table of every product's totals and lots, replaced after each delivery."""
-        return self.table("stock", shelves.STOCK)
+        """The table of totals and lots. A product's row with the highest ``revision`` counts; see ``current_stock``."""
+        return self.table("stock", extended(shelves.STOCK, revision=INT))
 
-    @property
+    @cached_property
     def deducted(self) -> Table:
         """The table of the lines deducted so far, which keeps a repeated line from counting again."""
-        schema = record(line_order_id=TEXT, order_date=DATE, product_id=TEXT, quantity=INT, arrival=LONG)
-        return self.table("deducted_lines", schema)
+        schema = record(line_order_id=TEXT, product_id=TEXT, quantity=INT, arrival=LONG, order_date=DATE)
+        return self.table("deducted_lines", schema, partition_by="order_date")
+
+    def current_stock(self) -> DataFrame:
+        """Every product's totals and lots."""
+        return self._latest(self.stock.read())
 
     def apply(self, delivery: DataFrame, label: str) -> None:
-        steps = {"bookings": partial(self._fire, delivery, label), "lines": partial(self._new_lines, delivery, label)}
-        bookings, lines = side_by_side(self.spark, steps).values()
-        deliveries = scheduled_deliveries(bookings, self.products)
-        firings = [shelves.Firing(row.arrival, row.restock_date) for row in self.fired.written(label).collect()]
-        self.stock.replace(shelves.advance(self.stock.read(), self.products, lines, deliveries, firings), label)
-        self._write_log(deliveries, label, shelves.discard_entries(self.stock.written(label)))
+        steps = {"firings": partial(self._fire, delivery, label), "lines": partial(self._new_lines, delivery, label)}
+        firings, lines = side_by_side(self.spark, steps).values()
+        deliveries = scheduled_deliveries(self._bookings(firings), self.products)
+        revision = self.stock.parts()
+        # A restock concerns all products. Other deliveries add rows for those that they sold, until these pile up.
+        if firings or not 0 < revision < MAX_PARTS:
+            moved = shelves.advance(self.current_stock(), self.products, lines, deliveries, firings)
+            self.stock.replace(moved.withColumn("revision", F.lit(0)), label)
+        else:
+            sold = lines.select("product_id").distinct()
+            stock = self.stock.read().join(sold, "product_id", "left_semi")
+            products = self.products.join(sold, "product_id", "left_semi")
+            moved = shelves.advance(self._latest(stock), products, lines, deliveries, firings)
+            self.stock.append(moved.withColumn("revision", F.lit(revision)), label)
+        if firings:
+            self._write_log(deliveries, label, shelves.discard_entries(self.stock.written(label)))
+
+    def _latest(self, stock: DataFrame) -> DataFrame:
+        return (last_per_key(stock, ["product_id"], ["revision"]) if self.stock.parts() > 1 else stock).drop("revision")
 
     def _new_lines(self, delivery: DataFrame, label: str) -> DataFrame:
         day = order_date().alias("order_date")
         lines = each_line_once(delivery, day, "product_id", "quantity", self.arrival.alias("arrival"))
         if self.deducted.exists():
-            # The copies of a line share its date, so files with only earlier dates are skipped.
-            (first_day,) = delivery.agg(F.min(order_date())).first()
-            lines = absent_from(lines, self.deducted.read().where(F.col("order_date") >= first_day), ["line_order_id"])
+            # The copies of a line share its date, so only the delivery's own dates are searched.
+            lines = absent_from(lines, touched_partitions(self.deducted, delivery.select(day)), ["line_order_id"])
         return self.deducted.append(lines, label).written(label)
 
     def totals(self) -> DataFrame:
         """Units received, sold, lost, expired and on hand for every product."""
         figures = [*MOVEMENTS, "on_hand"]
-        known = self.products.select("product_id").join(self.stock.read(), "product_id", "left")
+        known = self.products.select("product_id").join(self.current_stock(), "product_id", "left")
         return known.select("product_id", *figures).fillna(0, figures)
 
     def lateness(self) -> DataFrame:

@@ -2,46 +2,88 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.amounts import or_zero
+from tillworks.functions.amounts import or_zero, quotient
 from tillworks.functions.text import id_number
 from tillworks.operators import records, sales
 from tillworks.operators.groups import first_per_key
-from tillworks.operators.joins import absent_from, lookup, union_all
+from tillworks.operators.joins import absent_from, lookup, narrowed_to, union_all
 from tillworks.operators.ordering import number_rows
 from tillworks.operators.records import ORDER_FILES, PLACE
 from tillworks.sources.schemas import LONG, ORDER_LINES, PRICE_RULES, TEXT, extended, record
-from tillworks.sources.stored import Table
-from tillworks.warehouse.merges import accumulate, insert_missing
+from tillworks.sources.stored import MAX_PARTS, Table
+from tillworks.warehouse.merges import accumulate, insert_missing, touched_partitions
 from tillworks.workspace import stage
 
 BATCH_SIZE = 50_000
+# Loaded orders have a folder for each block of line numbers, so that a load searches only some for its ids.
+IDS_PER_BLOCK, ID_BLOCKS = 1 << 22, 4096
 
 LOADED_ORDERS = extended(ORDER_LINES, file_name=TEXT, line_no=LONG)
 QUARANTINE = record(file_name=TEXT, line_no=LONG, reason=TEXT, line_text=TEXT)
 
 
+class Quarantine:
+    """The refused lines of the latest delivery of each file, in the table ``lines`` at ``path``."""
+
+    def __init__(self, spark: SparkSession, path: str, *, sole_writer: bool = False):
+        self.lines = Table(spark, path, QUARANTINE, sole_writer=sole_writer)
+        self.files = Table(spark, f"{path}_files", record(file_name=TEXT), sole_writer=sole_writer)
+
+    def read(self) -> DataFrame:
+        """Place, reason and raw text of every refused line."""
+        return self.lines.read()
+
+    def update(self, delivered: DataFrame, refused: DataFrame) -> None:
+        """Make ``refused`` the entries of the files that ``delivered`` names. Only a resent file causes a rewrite."""
+        names = stage(delivered.select("file_name").distinct())
+        resent = self.files.exists() and not self.files.read().join(names, "file_name", "left_semi").isEmpty()
+        # Names go first, so that after a stop their files count as resent.
+        insert_missing(self.files, names, ["file_name"]).compact(MAX_PARTS)
+        if resent:
+            self.lines.replace(lookup(self.read(), names, "file_name", "left_anti").unionByName(refused))
+        else:
+            self.lines.append(refused)
+
+
+def _id_block() -> Column:
+    """Lines are numbered as they are sold, so the ids of one delivery fall into few blocks of numbers."""
+    return F.pmod(quotient(F.coalesce(id_number("line_order_id"), F.lit(0)), IDS_PER_BLOCK), F.lit(ID_BLOCKS))
+
+
 class OrderLoad:
     """The order lines loaded from files into ``folder``, and the quarantine of all other lines."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.orders = Table(spark, f"{folder}/loaded_orders", LOADED_ORDERS)
-        self.quarantine = Table(spark, f"{folder}/order_quarantine", QUARANTINE)
+    def __init__(self, spark: SparkSession, folder: str, *, sole_writer: bool = False):
+        layout = {"partition_by": "id_block", "partition_value": _id_block(), "sole_writer": sole_writer}
+        self.orders = Table(spark, f"{folder}/loaded_orders", LOADED_ORDERS, **layout)
+        self.quarantine = Quarantine(spark, f"{folder}/order_quarantine", sole_writer=sole_writer)
 
-    def load(self, landing_lines: DataFrame, products: DataFrame) -> OrderLoad:
-        """Load each line id's first valid line, unless the id is loaded already, and quarantine the rest."""
+    def load(self, landing_lines: DataFrame, products: DataFrame, label: str | None = None) -> OrderLoad:
+        """Load each line id's first valid line, unless the id is loaded already, and quarantine the rest.
+
+        A file that comes again replaces its quarantine entries. What it loaded before stays.
+        """
+        label = label or uuid.uuid4().hex
         parsed = stage(records.parse(landing_lines, ORDER_FILES, products))
-        insert_missing(self.orders, records.first_valid(parsed, ORDER_FILES), ["line_order_id"])
-        insert_missing(self.quarantine, records.refused(parsed, self.orders.read()), PLACE)
+        known = self.orders.read_partitions([])
+        if self.orders.exists():
+            known = narrowed_to(touched_partitions(self.orders, parsed), parsed, ["line_order_id"])
+        self.orders.append(absent_from(records.first_valid(parsed, ORDER_FILES), known, ["line_order_id"]), label)
+        refused = records.refused(parsed, known.unionByName(self.orders.written(label)), ORDER_FILES)
+        self.quarantine.update(records.lines_of(landing_lines, ORDER_FILES), refused)
         return self
 
-    def outcome_per_file(self, files: DataFrame) -> DataFrame:
-        """For each ``file_name`` of ``files``, how many lines were loaded, rejected and duplicates."""
+    def outcome_per_file(self) -> DataFrame:
+        """For each file, how many lines were loaded, rejected and duplicates."""
+        files = self.quarantine.files.read()
         lines = self.quarantine.read().unionByName(self.orders.read().select(*PLACE), allowMissingColumns=True)
         return (
-            lines.unionByName(files.select("file_name"), allowMissingColumns=True)
+            lines.unionByName(files, allowMissingColumns=True)
             .groupBy("file_name")
             .agg(
                 F.count("line_no").alias("data_lines"),

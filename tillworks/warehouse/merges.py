@@ -18,9 +18,13 @@ def insert_missing(table: Table, rows: DataFrame, keys: Sequence[str], label: st
 
 
 def touched_partitions(table: Table, rows: DataFrame) -> DataFrame:
-    """The table's rows in those partitions that occur in ``rows``. The others aren't read."""
-    touched = [value for (value,) in rows.select(table.partition_by).distinct().collect()]
-    return table.read().where(F.col(table.partition_by).isin(touched))
+    """For the table's writer: its rows in those partitions that occur in ``rows``. The others aren't read.
+
+    Partitions that many small writes have scattered are compacted first.
+    """
+    value = F.col(table.partition_by) if table.partition_value is None else table.partition_value
+    touched = [found for (found,) in rows.select(value).distinct().collect()]
+    return table.compact_partitions(touched).read_partitions(touched)
 
 
 def accumulate(table: Table, changes: DataFrame, measures: Mapping[str, Callable[[str], Column]], label: str) -> Table:
@@ -34,6 +38,7 @@ def accumulate(table: Table, changes: DataFrame, measures: Mapping[str, Callable
     if not table.exists():
         return table.replace(changes, label)
     changes = materialize(changes)
+    table.schema = table.schema or changes.schema
     combined = (
         touched_partitions(table, changes)
         .unionByName(changes)

@@ -1,67 +1,123 @@
-"""The warehouse: seven typed tables whose keys, widths and parent links always hold."""
+"""The warehouse: typed tables whose keys, widths and parent links always hold."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tillworks.functions.dates import order_date
 from tillworks.operators.audits import with_violation
 from tillworks.operators.groups import one_per_key
 from tillworks.operators.joins import lookup, measured
-from tillworks.sources.constraints import RULES, stored_schema
+from tillworks.operators.profiling import row_counts
+from tillworks.sources.constraints import BUILT_RULES, BUILT_SOURCES, RULES, Rules, stored_schema
 from tillworks.sources.jdbc import append_to_database
-from tillworks.sources.schemas import SOURCE_TABLES, TEXT, extended
+from tillworks.sources.schemas import ORDER_LINES_BY_DATE, SOURCE_TABLES, TEXT, extended
 from tillworks.sources.stored import Table
-from tillworks.workspace import side_by_side
-
-# The tables of one step don't depend on each other; their parents are in earlier steps.
-LOAD_STEPS = (
-    ("stores", "shoppers"),
-    ("employees", "products"),
-    ("vendor_offers", "restock_schedule"),
-    ("order_lines",),
+from tillworks.workspace import side_by_side, stage
+
+# A table with this column has a folder for each date.
+DATE_COLUMN = "order_date"
+
+
+class Design(NamedTuple):
+    """The tables of a warehouse. Those of one step don't depend on each other; their parents are in earlier steps."""
+
+    steps: tuple[tuple[str, ...], ...]
+    schemas: Mapping[str, StructType]
+    rules: Mapping[str, Rules]
+
+    @property
+    def names(self) -> tuple[str, ...]:
+        """All tables, parents first."""
+        return tuple(name for step in self.steps for name in step)
+
+
+FROM_SOURCES = Design(
+    (("stores", "shoppers"), ("employees", "products"), ("vendor_offers", "restock_schedule"), ("order_lines",)),
+    {**SOURCE_TABLES, "order_lines": ORDER_LINES_BY_DATE},
+    RULES,
+)
+FROM_BUILD = Design(
+    (
+        ("stores", "customers", "holiday_lookup", "holiday_dates", "discount_dates", "restock_dates"),
+        ("staffing", "assortment", "products"),
+        ("vendor_prices", "markup_discount", "inventory_lookup"),
+        ("orders",),
+    ),
+    BUILT_SOURCES,
+    BUILT_RULES,
 )
-WAREHOUSE_TABLES = tuple(name for step in LOAD_STEPS for name in step)
+WAREHOUSE_TABLES = FROM_SOURCES.names
+
+
+def with_order_dates(sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The source tables as the warehouse takes them: the order lines have their date."""
+    return {**sources, "order_lines": sources["order_lines"].withColumn(DATE_COLUMN, order_date())}
+
+
+def partition_column(schema: StructType) -> str | None:
+    """The column by which the warehouse divides a table of this schema, if any."""
+    return DATE_COLUMN if DATE_COLUMN in schema.names else None
 
 
 class Warehouse:
     """The typed tables in ``folder``, and for each a quarantine of the rows that it refused."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.tables = {name: Table(spark, f"{folder}/{name}", stored_schema(name)) for name in WAREHOUSE_TABLES}
-        self.quarantines = {
-            name: Table(spark, f"{folder}/quarantine/{name}", extended(SOURCE_TABLES[name], reason=TEXT))
-            for name in WAREHOUSE_TABLES
-        }
+    def __init__(self, spark: SparkSession, folder: str, design: Design = FROM_SOURCES):
+        self.spark, self.design = spark, design
+        self.tables, self.quarantines = {}, {}
+        for name in design.names:
+            schema = design.schemas[name]
+            stored = stored_schema(schema, design.rules[name])
+            self.tables[name] = Table(spark, f"{folder}/{name}", stored, partition_by=partition_column(schema))
+            self.quarantines[name] = Table(spark, f"{folder}/quarantine/{name}", extended(schema, reason=TEXT))
 
-    def load(self, sources: Mapping[str, DataFrame], load_id: str) -> None:
+    def load(self, sources: Mapping[str, DataFrame], load_id: str) -> DataFrame:
         """Replace every table by its source, parents first, so that a refused row takes its children along.
 
-        Tables that already hold ``load_id`` are skipped: a restart finishes only what is missing.
+        Tables that ``load_id`` was the last to change are skipped: a restart finishes only what is
+        missing. Returns ``rows_read``, ``rows_loaded``, ``rows_rejected`` and ``rows_duplicate`` per table.
         """
-        for step in LOAD_STEPS:
-            side_by_side(self.spark, {name: partial(self._load_table, name, sources[name], load_id) for name in step})
+        read = {}
+        for step in self.design.steps:
+            loads = {name: partial(self._load_table, name, sources[name], load_id) for name in step}
+            read |= side_by_side(self.spark, loads)
+        counts = row_counts(
+            rows_read=read,
+            rows_loaded={name: table.read() for name, table in self.tables.items()},
+            rows_rejected={name: table.read() for name, table in self.quarantines.items()},
+        )
+        return counts.withColumn("rows_duplicate", F.col("rows_read") - F.col("rows_loaded") - F.col("rows_rejected"))
 
-    def _load_table(self, name: str, rows: DataFrame, load_id: str) -> None:
-        rules, table = RULES[name], self.tables[name]
-        if table.has(load_id):
-            return
+    def _load_table(self, name: str, rows: DataFrame, load_id: str) -> DataFrame:
+        """Read and validate the source once. Returns its rows, in a form that is cheap to count."""
+        rules, table = self.design.rules[name], self.tables[name]
+        if table.is_at(load_id) and self.quarantines[name].is_at(load_id):
+            return rows
         parents = self.tables[rules.parent_table].read() if rules.parent else None
-        checked = with_violation(rows, rules, parents)
-        self.quarantines[name].replace(checked.where(F.col("reason").isNotNull()), load_id)
+        checked = stage(with_violation(rows, rules, parents))
         accepted = checked.where(F.col("reason").isNull()).withColumns(
             {column: F.col(column).try_cast(stored_type) for column, stored_type in rules.decimals.items()}
         )
-        table.replace(one_per_key(accepted, rules.key) if rules.key else accepted, load_id)
+        unique = one_per_key(accepted, rules.key, *rules.key_with) if rules.key else accepted
+        writes = {
+            "accepted": partial(table.reset, unique, load_id),
+            "refused": partial(self.quarantines[name].reset, checked.where(F.col("reason").isNotNull()), load_id),
+        }
+        side_by_side(self.spark, writes)
+        return checked
 
     def publish(self, url: str, properties: Mapping[str, str] | None = None, batch_size: int = 50_000) -> None:
         """Insert the tables into the empty tables of the same names in a SQL database, parents first."""
         for name, table in self.tables.items():
-            append_to_database(table.read(), url, name, properties, batch_size=batch_size)
+            rows = table.read().drop(DATE_COLUMN) if name == "order_lines" else table.read()
+            append_to_database(rows, url, name, properties, batch_size=batch_size)
 
 
 def dependent_tables(root: str) -> list[list[str]]:
