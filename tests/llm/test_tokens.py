@@ -44,8 +44,8 @@ def test_backtracking_gives_the_merges_of_the_library(encoder, byte_tokenizer):
 
 
 def test_remembered_and_forgotten_chunks_give_the_ids_of_whole_texts(encoder, byte_tokenizer):
-    memory = ChunkMemory(lambda chunks: encoder.encode(chunks.to_pylist()), capacity=500)
-    for texts in (TRICKY[:3000], [None, ""], TRICKY):
+    memory = ChunkMemory(lambda chunks: encoder.encode(chunks.to_pylist()), table_bits=10)
+    for texts in (TRICKY[:60], TRICKY[:3000], [None, ""], TRICKY):
         assert _lists(memory.encode(pa.array(texts))) == library_ids(byte_tokenizer, texts)
 
 
@@ -94,7 +94,7 @@ def test_the_jobs_digest_what_the_library_gives(spark, sample_dir, byte_tokenize
 @pytest.mark.parametrize(("encoding", "stored_as"), [("dictionary", "DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")])
 def test_the_store_holds_all_ids_in_order_and_reads_any_part(strained, word_tokenizer, tmp_path, encoding, stored_as):
     rows = [*ODD_ROWS, *[(n, prose(n, 150)) for n in range(600, 100, -1)]]
-    layout = Layout(encoding, row_group_bytes=30_000, page_bytes=8_000)
+    layout = Layout(encoding, row_group_tokens=10_000, page_bytes=8_000)
     store = TokenStore(strained, str(tmp_path))
     store.write(with_clashing_columns(documents(strained, rows)), word_tokenizer, end_id=1, layout=layout)
 

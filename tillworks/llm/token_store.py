@@ -1,20 +1,26 @@
 """A tokenised corpus in Parquet, laid out so that a few tokens, or only the metadata, are cheap to read.
 
-``documents`` holds one file, a shard, for each range of document ids, in ascending order. A row has the
-token ids as a list column, their number, and their place in the shard. ``shards`` has a row for each
-shard with its place in the corpus, and is written last: a store without it is unfinished.
+``documents`` holds one file, a shard, for each range of document ids; names and rows ascend with the
+ids. A row has the token ids as a list column, their number, and their place in the shard. ``shards``
+lists the files with their places in the corpus. It is written last and names only the files of tasks
+that finished, so a lost executor does no harm, and a store without it is unfinished.
 
-A read skips shards and row groups by their statistics, and pages by the page index.
+A read skips shards by that list, row groups by their statistics, and pages by the page index.
 """
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 from typing import Literal
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,14 +28,14 @@ from tillworks.llm import ragged
 from tillworks.llm.batches import arrow_schema, id_and_text, slices
 from tillworks.llm.tokenizing import ENCODE_BYTES, checksums, library_encoder
 from tillworks.sizes import task_count
+from tillworks.sources import folders
+from tillworks.workspace import stage
 
-_STORED = "doc_id long, start_in_shard long, n_tokens long, ids array<int>, shard int"
-_SHARDS = "shard int, first_id long, last_id long, shard_tokens long, shard_start long"
-_ENCODINGS = {
-    "dictionary": {"parquet.enable.dictionary": "true"},
-    # Without a dictionary, the second page format stores integers as bit-packed differences.
-    "delta": {"parquet.enable.dictionary": "false", "parquet.writer.version": "v2"},
-}
+_STORED = "doc_id long, start_in_shard long, n_tokens long, ids array<int>"
+_WRITTEN = "file string, first_id long, last_id long, shard_tokens long"
+_TOKENS_PER_READER = 100_000_000
+# In the list of shards, this stands for a missing id.
+_NO_ID = -(2**63)
 
 
 @dataclass(frozen=True)
@@ -37,110 +43,165 @@ class Layout:
     """How the files are written. Smaller pages make small reads cheaper and the index larger."""
 
     encoding: Literal["dictionary", "delta"] = "dictionary"
-    row_group_bytes: int = 8 << 20
+    row_group_tokens: int = 2_000_000
     page_bytes: int = 256 << 10
     page_documents: int = 256
     compression: str = "snappy"
 
-    def options(self) -> dict[str, str]:
-        """The settings for Spark's Parquet writer."""
+    def options(self) -> dict:
+        """The settings for the Parquet writer. Document ids and places ascend, so they are always delta encoded."""
+        by_dictionary = {"dictionary": ["ids.list.element"], "delta": []}[self.encoding]
+        by_delta = {"doc_id", "start_in_shard", "n_tokens", "ids.list.element"}.difference(by_dictionary)
         return {
-            **_ENCODINGS[self.encoding],
+            "use_dictionary": by_dictionary,
+            "column_encoding": dict.fromkeys(by_delta, "DELTA_BINARY_PACKED"),
             "compression": self.compression,
-            "parquet.block.size": str(self.row_group_bytes),
-            "parquet.page.size": str(self.page_bytes),
-            "parquet.page.row.count.limit": str(self.page_documents),
-            # One row may be a whole book, so sizes are checked far more often than by default.
-            "parquet.page.size.row.check.min": "1",
-            "parquet.page.size.row.check.max": "64",
+            "data_page_size": self.page_bytes,
+            "max_rows_per_page": self.page_documents,
+            "write_page_index": True,
         }
 
 
 class TokenStore:
-    """The store in the folder ``path``."""
+    """The store in the folder ``path``. Tasks open it with pyarrow: a shared mount, HDFS, S3, GCS or Azure."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
 
     def write(self, docs: DataFrame, tokenizer_path: str, *, end_id: int, layout: Layout = Layout()) -> TokenStore:
-        """Store the ids of every text, each followed by ``end_id``. An existing store is refused, not replaced.
+        """Store the ids of every text, each followed by ``end_id``. A finished store is refused, not replaced.
 
         A null or empty text is ``end_id`` alone. Rows without an id come first. Rows with the same id are
-        all stored, in the order of a hash of their texts. Other columns are ignored, and an empty
-        table gives an empty store.
+        all stored, in no fixed order. Other columns are ignored, and an empty table gives an empty store.
         """
-        encoder, schema = library_encoder(self.spark, tokenizer_path), arrow_schema(_STORED)
+        if folders.exists(self.spark, f"{self.path}/shards/_SUCCESS"):
+            raise FileExistsError(f"A token store already exists in {self.path}")
+        encoder, folder = library_encoder(self.spark, tokenizer_path), self._folder()
+        stored, written = arrow_schema(_STORED), arrow_schema(_WRITTEN)
 
-        def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             so_far = 0
             for rows in slices(batches, "text", ENCODE_BYTES):
                 ids, offsets = encoder.get().encode(rows["text"], end_id)
                 tokens = [so_far + offsets[:-1], np.diff(offsets), ragged.to_lists(ids, offsets)]
-                yield pa.record_batch([rows["doc_id"], *tokens, rows["shard"]], schema)
+                yield pa.record_batch([rows["doc_id"], *tokens], stored)
                 so_far += len(ids)
 
-        # The last key lets a row that is repeated very often be divided between shards.
-        order = ["doc_id", "text_hash", "origin"]
-        rows = id_and_text(docs).withColumns({"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()})
-        rows = rows.repartitionByRange(task_count(docs), *order).sortWithinPartitions(*order)
-        encoded = rows.select("doc_id", "text", F.spark_partition_id().alias("shard")).mapInArrow(encode, _STORED)
-        encoded.write.options(**layout.options()).parquet(f"{self.path}/documents")
-
-        totals = self._stored().groupBy("shard").agg(F.min("doc_id"), F.max("doc_id"), F.sum("n_tokens").alias("n"))
-        # One row for each shuffle partition.
-        before = F.sum("n").over(Window.orderBy("shard")) - F.col("n")
-        totals.select("*", before).toDF(*arrow_schema(_SHARDS).names).write.parquet(f"{self.path}/shards")
+        def write_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            groups = _row_groups(encoded(batches), layout.row_group_tokens)
+            if (first := next(groups, None)) is not None:
+                yield pa.RecordBatch.from_pylist([_write_file(folder, first, groups, layout)], written)
+
+        shards = stage(_in_id_order(id_and_text(docs)).mapInArrow(write_shard, _WRITTEN).repartition(1))
+        if _any_overlap(shards):
+            raise RuntimeError("The documents changed their partitions between two passes; store them first")
+        # One row for each task.
+        before = F.sum("shard_tokens").over(Window.orderBy("first_id", "last_id", "file")) - F.col("shard_tokens")
+        shards.withColumn("shard_start", before).write.mode("append").parquet(f"{self.path}/shards")
         return self
 
+    def shards(self) -> DataFrame:
+        """Each ``file`` with its ``first_id`` and ``last_id``, its number of ids, and the number of ids before it."""
+        return self.spark.read.schema(f"{_WRITTEN}, shard_start long").parquet(f"{self.path}/shards")
+
     def documents(self, first_id: int | None = None, last_id: int | None = None) -> DataFrame:
         """``doc_id, start, n_tokens, ids`` of all documents, or of those from ``first_id`` through ``last_id``.
 
         ``start`` counts the ids of all documents before. The ids are only read if they are selected.
         """
-        rows = self._stored()
-        rows = rows if first_id is None else rows.where(F.col("doc_id") >= first_id)
-        return self._placed(rows if last_id is None else rows.where(F.col("doc_id") <= last_id))
+
+        def wanted(lowest: str, highest: str) -> Column:
+            from_first = F.lit(True) if first_id is None else F.col(highest) >= first_id
+            return from_first if last_id is None else from_first & (F.col(lowest) <= last_id)
+
+        rows = self._rows(wanted("first_id", "last_id"))
+        return rows.where(wanted("doc_id", "doc_id")).drop("start_in_shard")
 
     def tokens(self, start: int, stop: int) -> DataFrame:
         """The ids at places ``start`` to ``stop``, exclusive: ``doc_id, start, ids`` for each document's part."""
 
-        def overlaps(begin: Column, count: str) -> Column:
-            return (begin < stop) & (begin + F.col(count) > start)
+        def overlaps(begin: str, count: str) -> Column:
+            return (F.col(begin) < stop) & (F.col(begin) + F.col(count) > start)
 
-        shards = self._shards().where(overlaps(F.col("shard_start"), "shard_tokens"))
-        nearby = self._stored().where(F.col("shard").between(*shards.agg(F.min("shard"), F.max("shard")).first()))
-        # The metadata says which rows are needed, so that the pages of all others can be skipped.
-        needed = nearby.join(F.broadcast(shards), "shard").where(overlaps(_start(), "n_tokens"))
-        places = needed.agg(F.min("start_in_shard"), F.max("start_in_shard")).first()
-        rows = self._placed(nearby.where(F.col("start_in_shard").between(*places)))
+        rows = self._rows(overlaps("shard_start", "shard_tokens")).where(overlaps("start", "n_tokens"))
+        # The metadata gives a range that the page index understands, so that all other ids are skipped.
+        places = rows.agg(F.min("start_in_shard"), F.max("start_in_shard")).first()
         begin, end = F.greatest("start", F.lit(start)), F.least(F.col("start") + F.col("n_tokens"), F.lit(stop))
         part = F.slice("ids", (begin - F.col("start") + 1).cast("int"), (end - begin).cast("int"))
-        return rows.where(begin < end).select("doc_id", begin.alias("start"), part.alias("ids"))
+        rows = rows.where(F.col("start_in_shard").between(*places))
+        return rows.select("doc_id", begin.alias("start"), part.alias("ids"))
 
     def checksums(self) -> DataFrame:
         """``doc_id, start, n_tokens, ids_crc32``, counted and summed from the ids that read back."""
-        columns = "doc_id long, start long, n_tokens long, ids_crc32 long"
+        columns, folder = "doc_id long, start long, n_tokens long, ids_crc32 long", self._folder()
         schema = arrow_schema(columns)
 
         def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows in batches:
-                ids, offsets = ragged.from_lists(rows["ids"])
-                figures = [np.diff(offsets), checksums(ids, offsets)]
-                yield pa.record_batch([rows["doc_id"], rows["start"], *figures], schema)
-
-        return self.documents().mapInArrow(digest, columns)
-
-    def _stored(self) -> DataFrame:
-        return self.spark.read.schema(_STORED).parquet(f"{self.path}/documents")
-
-    def _shards(self) -> DataFrame:
-        return self.spark.read.schema(_SHARDS).parquet(f"{self.path}/shards")
-
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        # One row for each shuffle partition of the job that wrote the store.
-        rows = rows.join(F.broadcast(self._shards()), "shard")
-        return rows.select("doc_id", _start().alias("start"), "n_tokens", "ids")
-
-
-def _start() -> Column:
-    return F.col("shard_start") + F.col("start_in_shard")
+            file_system, path = FileSystem.from_uri(folder)
+            for shard in chain.from_iterable(batch.to_pylist() for batch in batches):
+                with pq.ParquetFile(f"{path}/{shard['file']}", filesystem=file_system) as file:
+                    for rows in file.iter_batches(512, use_threads=False):
+                        ids, offsets = ragged.from_lists(rows["ids"])
+                        starts = shard["shard_start"] + rows["start_in_shard"].to_numpy()
+                        figures = [starts, np.diff(offsets), checksums(ids, offsets)]
+                        yield pa.record_batch([rows["doc_id"], *figures], schema)
+
+        n_shards, n_tokens = self.shards().agg(F.count("*"), F.sum("shard_tokens")).first()
+        tasks = max((n_tokens or 0) // _TOKENS_PER_READER, self.spark.sparkContext.defaultParallelism)
+        return self.shards().repartition(max(min(tasks, n_shards), 1)).mapInArrow(digest, columns)
+
+    def _folder(self) -> str:
+        return re.sub("^s3[an]:", "s3:", folders.url(self.spark, f"{self.path}/documents"))
+
+    def _rows(self, of_shards: Column) -> DataFrame:
+        shards = self.shards().where(of_shards)
+        # One row for each task of the job that wrote the store.
+        files = [f"{self.path}/documents/{shard.file}" for shard in shards.collect()]
+        rows = self.spark.read.schema(_STORED).parquet(*files).withColumn("file", F.col("_metadata.file_name"))
+        start = (F.col("shard_start") + F.col("start_in_shard")).alias("start")
+        return rows.join(F.broadcast(shards), "file").select("doc_id", start, "n_tokens", "ids", "start_in_shard")
+
+
+def _in_id_order(docs: DataFrame) -> DataFrame:
+    """Sorted partitions with a range of ids each. Texts are shuffled only if the partitions' ids overlap."""
+    doc_id = F.coalesce("doc_id", F.lit(_NO_ID))
+    spans = docs.groupBy(F.spark_partition_id()).agg(F.min(doc_id).alias("first_id"), F.max(doc_id).alias("last_id"))
+    if _any_overlap(spans):
+        # The second key lets an id that is repeated very often be divided between shards.
+        docs = docs.withColumn("origin", F.spark_partition_id())
+        docs = docs.repartitionByRange(task_count(docs), "doc_id", "origin").drop("origin")
+    return docs.sortWithinPartitions("doc_id")
+
+
+def _any_overlap(spans: DataFrame) -> bool:
+    """Whether ranges of ids, one for each task, overlap by more than their ends."""
+    reached = F.lag("last_id").over(Window.orderBy("first_id", "last_id"))
+    return not spans.withColumn("reached", reached).where(F.col("first_id") < F.col("reached")).isEmpty()
+
+
+def _row_groups(batches: Iterable[pa.RecordBatch], tokens: int) -> Iterator[pa.Table]:
+    """Whole documents, with a new group whenever another ``tokens`` ids have gone by."""
+    held, current = [], 0
+    for batch in batches:
+        groups = batch["start_in_shard"].to_numpy() // tokens
+        for number, start, count in zip(*np.unique(groups, return_index=True, return_counts=True)):
+            if number != current:
+                yield pa.Table.from_batches(held)
+                held, current = [], number
+            held.append(batch.slice(start, count))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _write_file(folder: str, first: pa.Table, others: Iterable[pa.Table], layout: Layout) -> dict:
+    """Write row groups to a file whose name no other attempt has, and describe it."""
+    file_system, path = FileSystem.from_uri(folder)
+    file_system.create_dir(path)
+    first_id = first["doc_id"].fill_null(_NO_ID)[0].as_py()
+    name = f"from-{first_id - _NO_ID:016x}-{uuid.uuid4().hex}.parquet"
+    with pq.ParquetWriter(f"{path}/{name}", first.schema, filesystem=file_system, **layout.options()) as file:
+        for group in chain([first], others):
+            file.write_table(group)
+    shard_tokens = group["start_in_shard"][-1].as_py() + group["n_tokens"][-1].as_py()
+    last_id = group["doc_id"].fill_null(_NO_ID)[-1].as_py()
+    return {"file": name, "first_id": first_id, "last_id": last_id, "shard_tokens": shard_tokens}
