@@ -5,7 +5,9 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+from importlib.resources import files
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 
@@ -51,6 +53,10 @@ def test_the_job_digests_the_words_that_are_left(spark, sample_dir):
     rows = [(row["doc_id"], row["text"]) for row in records_in(sample_dir, "documents")]
     expected = [(*counts, hashlib.sha256(kept.encode()).hexdigest()) for *counts, kept in _by_windows(rows)]
     assert_rows(jobs.repeated_passages(spark, sample_dir), expected)
+    with duckdb.connect() as database:
+        database.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
+        stated = files("tillworks.llm").joinpath("repeated_passages.sql").read_text("utf-8")
+        assert_rows(database.execute(stated).fetchall(), expected)
 
 
 def test_a_subtree_gives_each_suffix_its_longest_match_in_an_earlier_document():

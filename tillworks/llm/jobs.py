@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillworks.llm import (
     bpe,
+    fingerprints,
     jaccard_join,
     packing,
     pii,
@@ -42,7 +43,7 @@ URL_LIST = (
 GOOD_SCORE = 0.7
 
 
-def read_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id, text`` of the documents. A table small enough to be one task's input is shared between the cores."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     return spread(docs) if fits_one_task(docs) else docs
@@ -50,13 +51,13 @@ def read_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean every document line by line, and report what failed and whether the document is kept."""
-    return quality_rules.assess(read_texts(spark, data_dir)).drop("text")
+    return quality_rules.assess(_texts(spark, data_dir)).drop("text")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Plan training sequences of 2,048 tokens: where each piece of each document goes."""
     tokenizer = tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
-    return packing.pack(read_texts(spark, data_dir), tokenizer, end_id=BYTE_END_ID)
+    return packing.pack(_texts(spark, data_dir), tokenizer, end_id=BYTE_END_ID)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,14 +77,20 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter(matched, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     matched = F.filter("spans", lambda span: span["by_pattern"])
-    found = pii.find(read_texts(spark, data_dir), pii.train(starter_examples(spark)))
+    found = pii.find(_texts(spark, data_dir), pii.train(starter_examples(spark)))
     digest = F.sha2(joined(matched), 256).alias("base_sha256")
     return found.select("doc_id", *map(count, KINDS), digest, joined(F.col("spans")).alias("spans"))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share 75% or more of their five-word shingles, directly or through others."""
-    return jaccard_join.near_duplicate_groups(read_texts(spark, data_dir))
+    return jaccard_join.near_duplicate_groups(_texts(spark, data_dir))
+
+
+def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint every document, so that equal samples estimate how alike two of them are."""
+    prints = fingerprints.fingerprint(_texts(spark, data_dir))
+    return prints.withColumn("fingerprint", fingerprints.as_text("fingerprint"))
 
 
 def stored_tokens(
@@ -92,13 +99,13 @@ def stored_tokens(
     """Write the tokenised corpus to ``out_dir``, and report each document's place and checksum as read back."""
     store = TokenStore(spark, f"{output_folder(spark, out_dir)}/tokens")
     tokenizer = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
-    return store.write(read_texts(spark, data_dir), tokenizer, end_id=WORD_END_ID).checksums()
+    return store.write(_texts(spark, data_dir), tokenizer, end_id=WORD_END_ID).checksums()
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again, and report digests of the ids and of the decoded text."""
     codec = bpe.Codec(spark, tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
-    return codec.encode(read_texts(spark, data_dir)).select(
+    return codec.encode(_texts(spark, data_dir)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
@@ -109,7 +116,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn quality from three quarters of the labels, and score every document."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
-    docs, labels = read_texts(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet")
+    docs, labels = _texts(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet")
     model = quality_classifier.train(docs, labels.where(~held_out).select("doc_id", F.col("quality").alias("label")))
     predicted = (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted")
     return quality_classifier.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
@@ -118,6 +125,6 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove runs of 13 or more words that an earlier document has, and report a digest of the words left."""
     single_spaced = F.trim(F.regexp_replace("text", r"[\t-\r][ \t-\r]*| [ \t-\r]+", " "))
-    left = substring_dedup.remove_repeats(read_texts(spark, data_dir))
+    left = substring_dedup.remove_repeats(_texts(spark, data_dir))
     digest = F.sha2(F.coalesce(single_spaced, F.lit("")), 256)
     return left.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
