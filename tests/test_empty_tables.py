@@ -11,6 +11,7 @@ from tillworks.sources.schemas import SOURCE_TABLES
 NOTHING_TO_TRAIN_ON = "There are no complete, labelled visits to train on"
 FITS = (
     "cart_model_comparison",
+    "cart_model_diagnostics",
     "cart_linear_coefficients",
     "cart_residual_histogram",
     "cart_forest_predictions",
@@ -22,6 +23,7 @@ FIXED_ROWS = {
     "build_all_tables": 13,
     "discount_windows": 3 * 366,
     "load_warehouse": 7,
+    "load_built_tables": 13,
     "cascade_delete": 6,
     "price_what_if": 8,
     "sales_report": 12 + 6 + 4,

@@ -10,7 +10,7 @@ import pytest
 
 from tests.support import assert_rows, table, write_tables
 from tillworks.models import evaluation
-from tillworks.models.features import INPUTS
+from tillworks.models.features import INPUTS, feature_matrix
 from tillworks.models.regressors import CartModel, TrainingSet
 from tillworks.plans.carts import jobs
 
@@ -63,6 +63,7 @@ def tree_results(spark, data_dir):
     """The jobs that grow trees, run at the same time, since each is a long chain of tiny Spark jobs."""
     slow = (
         jobs.cart_model_comparison,
+        jobs.cart_model_diagnostics,
         jobs.cart_feature_importance,
         jobs.cart_boosted_predictions,
         jobs.cart_forest_predictions,
@@ -132,3 +133,48 @@ def test_family_size_is_the_most_important_feature(tree_results, model):
     assert sorted(row.feature for row in rows) == sorted(FEATURES)
     assert sum(row.importance for row in rows) == pytest.approx(1)
     assert min(rows, key=lambda row: row.importance_rank).feature == "family_size"
+
+
+def test_diagnostics_cover_all_models_and_are_exact_for_the_linear_one(tree_results):
+    def section(model, name):
+        rows = (row for row in tree_results[jobs.cart_model_diagnostics] if row[:2] == (model, name))
+        return [row[3:] for row in sorted(rows, key=lambda row: row.item_no)]
+
+    for model in ("linear", "forest", "boosted_shallow", "boosted_deep"):
+        assert [len(section(model, name)) for name in ("histogram", "density", "feature")] == [30, 200, len(FEATURES)]
+        assert sum(count for *_, count in section(model, "histogram")) == len(TEST)
+        assert section(model, "feature")[0][0] == "family_size"
+    counts, edges = np.histogram(RESIDUALS, bins=30)
+    assert np.allclose([row[1:] for row in section("linear", "histogram")], np.c_[(edges[1:] + edges[:-1]) / 2, counts])
+    x, width = np.linspace(RESIDUALS.min(), RESIDUALS.max(), 200), RESIDUALS.std(ddof=1) * len(TEST) ** -0.2
+    density = np.exp(-(((x[:, None] - RESIDUALS) / width) ** 2) / 2).mean(axis=1) / (width * np.sqrt(2 * np.pi))
+    assert np.allclose([row[1:] for row in section("linear", "density")], np.c_[x, density])
+
+
+def test_five_thousand_occasions_need_no_larger_plan_and_still_give_least_squares(spark):
+    # Every occasion has an effect of its own and no noise, so least squares must reproduce every cart size.
+    visits = spark.range(10_000).selectExpr(
+        "id AS visit_id",
+        "int(id % 7) AS family_size",
+        "0 AS discount_flag",
+        "'High' AS store_location",
+        "concat('day ', id div 2) AS holiday",
+        "int(2 * (id % 7) + id div 2 % 11) AS cart_size",
+    )
+    matrix = feature_matrix(visits).where("visit_id = 3")
+    assert matrix.first().encoded == [3, 0, 1] + [0] * 4998
+    assert matrix._jdf.queryExecution().analyzed().toString().count("holiday") < 20
+
+    training = TrainingSet.of(visits)
+    errors = evaluation.residuals(CartModel.fit("linear", training), visits)
+    assert errors.selectExpr("max(abs(residual))").first()[0] < 1e-4
+    stump = CartModel.fit("boosted_shallow", training, maxIter=1, maxDepth=1)
+    assert stump.importances(training)["family_size"] == 1
+
+
+def test_the_forest_is_the_same_however_the_session_partitions(spark, strained):
+    def predictions(session, partitions):
+        visits = table(session, "cart_visits", TRAIN).repartition(partitions)
+        return evaluation.residuals(CartModel.fit("forest", TrainingSet.of(visits), numTrees=5), visits)
+
+    assert_rows(predictions(spark, 2), predictions(strained, 5))

@@ -4,18 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.models.features import INPUTS, LABEL
 from tillworks.models.regressors import CartModel, TrainingSet
-from tillworks.operators.distributions import histogram
+from tillworks.operators.distributions import density_curves, histogram
+from tillworks.operators.joins import union_all
 from tillworks.sources.inputs import parameter_table
 from tillworks.sources.schemas import DOUBLE, INT, TEXT, record
 from tillworks.workspace import materialize
 
 RESIDUAL_BINS = 30
 
+_DIAGNOSTICS = record(model=TEXT, section=TEXT, item_no=INT, feature=TEXT, x=DOUBLE, value=DOUBLE)
+
 
 def residuals(model: CartModel, visits: DataFrame) -> DataFrame:
     """Each visit's cart size, its prediction and the difference."""
@@ -28,15 +32,51 @@ def _outcomes(visits: DataFrame) -> DataFrame:
     return visits.groupBy(*INPUTS, LABEL).agg(F.count("*").alias("weight"))
 
 
+def _errors(models: Mapping[str, CartModel], visits: DataFrame) -> DataFrame:
+    """The frequency table of each ``model``'s residuals."""
+    scored = _outcomes(visits)
+    for name, model in models.items():
+        scored = model.predict(scored, name)
+    predictions = scored.unpivot([LABEL, "weight"], list(models), "model", "prediction")
+    return materialize(predictions.select("model", (F.col(LABEL) - F.col("prediction")).alias("value"), "weight"))
+
+
 def residual_histogram(model: CartModel, visits: DataFrame, bins: int = RESIDUAL_BINS) -> DataFrame:
     """The number of visits in each of ``bins`` equal ranges of the residual."""
-    errors = model.predict(_outcomes(visits)).select(
-        F.lit("residual").alias("series"), (F.col(LABEL) - F.col("prediction")).alias("value"), "weight"
-    )
-    counts = histogram(materialize(errors), ["series"], F.lit(bins))
+    counts = histogram(_errors({"only": model}, visits), ["model"], F.lit(bins))
     return counts.select("bin_no", "bin_low", "bin_high", F.col("frequency").alias("visits"))
 
 
+def diagnostics(models: Mapping[str, CartModel], training: TrainingSet, test_visits: DataFrame) -> DataFrame:
+    """For each model, three sections: the ``histogram`` and ``density`` of its residuals, and its ranked features.
+
+    A linear model ranks its coefficients, and a tree model its importances.
+    """
+
+    def section(rows: DataFrame, name: str, number: Column, x: Column, value: str) -> DataFrame:
+        columns = ["model", F.lit(name), number.cast("int"), F.lit(None).cast(TEXT), x, F.col(value).cast("double")]
+        return rows.select(*columns).toDF(*_DIAGNOSTICS.names)
+
+    def scores(model: CartModel) -> dict[str, float]:
+        is_linear = isinstance(model.regressor, LinearRegressionModel)
+        return model.coefficients() if is_linear else model.importances(training)
+
+    errors = _errors(models, test_visits)
+    bins, curves = histogram(errors, ["model"], F.lit(RESIDUAL_BINS)), density_curves(errors, ["model"], margin=0)
+    ranked = [
+        (name, "feature", rank, feature, None, score)
+        for name, model in models.items()
+        for feature, score, rank in _ranked(scores(model))
+    ]
+    return union_all(
+        [
+            section(bins, "histogram", F.col("bin_no"), (F.col("bin_low") + F.col("bin_high")) / 2, "frequency"),
+            section(curves, "density", F.col("point_no") + 1, F.col("x"), "density"),
+            parameter_table(test_visits.sparkSession, ranked, _DIAGNOSTICS),
+        ]
+    )
+
+
 def compare(models: Mapping[str, CartModel], training: TrainingSet, test_visits: DataFrame) -> DataFrame:
     """Each model's errors on ``test_visits``, beside that of always predicting the training mean."""
     scored = _outcomes(test_visits)
@@ -66,9 +106,9 @@ def _ranked(scores: Mapping[str, float]) -> list[tuple[str, float, int]]:
     return [(feature, score, rank) for rank, (feature, score) in enumerate(largest_first, 1)]
 
 
-def ranked_coefficients(spark: SparkSession, model: CartModel) -> DataFrame:
-    """A linear model's coefficients ranked by absolute size, and its unranked intercept."""
-    rows = [*_ranked(model.coefficients()), ("intercept", model.regressor.intercept, None)]
+def ranked_coefficients(spark: SparkSession, model: CartModel, training: TrainingSet) -> DataFrame:
+    """A linear model's coefficients ranked by absolute size, and its unranked intercept for centred features."""
+    rows = [*_ranked(model.coefficients()), ("intercept", training.mean_label, None)]
     return parameter_table(spark, rows, record(feature=TEXT, coefficient=DOUBLE, abs_rank=INT))
 
 

@@ -8,11 +8,16 @@ from functools import reduce
 from operator import and_
 from typing import NamedTuple
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.functions.arrays import array_of
 from tillworks.functions.draws import SEED, random_bits
+from tillworks.operators.joins import lookup
 from tillworks.operators.ordering import number_rows
+from tillworks.sources.inputs import parameter_table
+from tillworks.sources.schemas import INT, TEXT, record
 
 LABEL = "cart_size"
 NUMBERS = ("family_size", "discount_flag")
@@ -20,8 +25,6 @@ CATEGORIES = ("store_location", "holiday")
 INPUTS = (*NUMBERS, *CATEGORIES)
 # One visit in this many is held out for testing.
 TEST_ONE_IN = 5
-# The widest input that Spark's exact least-squares solver takes.
-MAX_FEATURES = 4096
 
 
 def has_inputs() -> Column:
@@ -70,18 +73,14 @@ class Feature(NamedTuple):
         """The column's name, followed by the level for an indicator."""
         return self.column if self.level is None else f"{self.column}_{self.level}"
 
-    def raw(self) -> Column:
-        """The number itself, or 1 and 0."""
-        return F.col(self.column) if self.level is None else (F.col(self.column) == self.level).cast("int")
-
-    def scaled(self) -> Column:
-        """The value in population standard deviations from the mean; 0 if it is missing or constant."""
-        return F.coalesce((self.raw() - self.mean) / self.std, F.lit(0.0)) if self.std else F.lit(0.0)
-
 
 @dataclass(frozen=True)
 class Encoding:
-    """The numbers, then an indicator for every level of each category but its first, in code-point order."""
+    """The numbers, then an indicator for every level of each category but its first, in code-point order.
+
+    A visit has at most one non-zero feature per input column. Its level is looked up in a table, so
+    neither a plan nor a sparse vector grows with the number of levels.
+    """
 
     features: tuple[Feature, ...]
 
@@ -97,11 +96,8 @@ class Encoding:
             rows.select(weight.alias("w"), F.inline(cells))
             .groupBy("column", "level")
             .agg(F.sum(w).alias("visits"), F.sum(w * x).alias("total"), F.sum(w * (x * x)).alias("squares"))
-            .take(MAX_FEATURES + len(CATEGORIES) + 1)
+            .collect()
         )
-        if len(moments) > MAX_FEATURES + len(CATEGORIES):
-            raise ValueError(f"The levels of {CATEGORIES} give more than {MAX_FEATURES} features; merge rare ones")
-
         visits = max((row.visits for row in moments), default=0)
         features = []
         for column in INPUTS:
@@ -116,17 +112,50 @@ class Encoding:
         """The encoding without its constant features."""
         return Encoding(tuple(feature for feature in self.features if feature.std))
 
-    def raw(self) -> Column:
-        """All features of a visit as an array of integers."""
-        return F.array(*[feature.raw() for feature in self.features]).cast("array<int>")
-
-    def scaled(self) -> Column:
-        """All features of a visit, standardised."""
-        return F.array(*[feature.scaled() for feature in self.features]).cast("array<double>")
+    def with_entries(self, rows: DataFrame) -> DataFrame:
+        """Add ``entries``: a map from the positions of the features that a visit sets to their raw values."""
+        encoded, pairs = rows, []
+        for column in INPUTS:
+            positions = [(feature.level, at) for at, feature in enumerate(self.features) if feature.column == column]
+            if column in NUMBERS:
+                pairs += [F.struct(F.lit(at), F.coalesce(column, F.lit(0))) for _, at in positions]
+            else:
+                levels = parameter_table(rows.sparkSession, positions, record(**{column: TEXT, f"_{column}": INT}))
+                encoded = lookup(encoded, levels, column, keys_from=rows)
+                pairs.append(F.struct(f"_{column}", F.lit(1)))
+        pairs = F.array(*[pair.cast("struct<position:int,value:int>") for pair in pairs])
+        entries = F.map_from_entries(F.filter(pairs, lambda pair: pair["position"].isNotNull()))
+        return encoded.select(*rows.columns, entries.alias("entries"))
+
+    def with_vectors(self, rows: DataFrame) -> DataFrame:
+        """Add ``features``: a sparse vector of the features that vary, each in its standard deviations.
+
+        Means aren't subtracted, which would fill the vector and change only a linear model's intercept.
+        Spark needs at least one feature, so a lone 0 stands in for none.
+        """
+        varying = self.varying()
+        spreads = array_of([feature.std for feature in varying.features], "double")
+        vector = F.struct(
+            F.lit(0).alias("type"),
+            F.lit(max(len(varying.features), 1)).alias("size"),
+            F.map_keys("entries").alias("indices"),
+            F.map_values(F.transform_values("entries", lambda at, value: value / spreads[at])).alias("values"),
+        )
+        # Reading JSON is the one way to make a sparse vector without a UDF.
+        parsed = F.from_json(F.to_json(F.struct(vector.alias("features"))), record(features=VectorUDT()))
+        return varying.with_entries(rows).select(*rows.columns, parsed["features"].alias("features"))
 
 
 def feature_matrix(visits: DataFrame) -> DataFrame:
     """The raw and the standardised features of every visit that has all inputs, labelled or not."""
     complete = visits.where(has_inputs())
     encoding = Encoding.fit(complete, F.lit(1))
-    return complete.select("visit_id", encoding.raw().alias("encoded"), encoding.scaled().alias("scaled"), LABEL)
+    moments = [{"mean": feature.mean, "std": feature.std} for feature in encoding.features]
+    moments = array_of(moments, "struct<mean:double,std:double>")
+
+    def standardised(value: Column, moment: Column) -> Column:
+        return F.coalesce(F.try_divide(value - moment["mean"], moment["std"]), F.lit(0.0))
+
+    encoded = F.transform(moments, lambda _, at: F.coalesce(F.try_element_at("entries", at), F.lit(0)))
+    rows = encoding.with_entries(complete).withColumn("encoded", encoded)
+    return rows.select("visit_id", "encoded", F.zip_with("encoded", moments, standardised).alias("scaled"), LABEL)

@@ -3,7 +3,8 @@
 All inputs are discrete, so billions of visits fall into a few thousand cells of equal features.
 Under squared error, a cell's mean label weighted by its visits gives the same coefficients and the
 same splits as the visits themselves. The visits are therefore read once, and the hundreds of passes
-that the tree models need run over the cells.
+that the tree models need run over the cells. The forest alone differs from one grown on the visits:
+it resamples random parts of cells rather than single visits.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from functools import partial
 
 import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import (
     GBTRegressionModel,
     GBTRegressor,
@@ -22,7 +22,7 @@ from pyspark.ml.regression import (
     RandomForestRegressor,
     RegressionModel,
 )
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.draws import SEED, random_bits
@@ -32,7 +32,7 @@ from tillworks.sources.schemas import DOUBLE, INT, TEXT, record
 from tillworks.workspace import materialize, side_by_side
 
 REGRESSORS = {
-    # Iterations and tolerance matter only for linearly dependent features, which Spark solves iteratively.
+    # Iterations and tolerance matter only for very many or linearly dependent features, which are solved iteratively.
     "linear": partial(LinearRegression, solver="normal", regParam=0.0, maxIter=1000, tol=1e-14),
     "forest": partial(
         RandomForestRegressor, numTrees=100, maxDepth=30, featureSubsetStrategy="all", cacheNodeIds=True, seed=SEED
@@ -44,16 +44,13 @@ REGRESSORS = {
 # The forest resamples its input rows. Cutting each cell into random parts lets it resample a cell's
 # visits, where it would otherwise keep or drop them all together.
 PARTS_PER_CELL = 8
+CELLS_PER_TASK = 10_000
+# The normal equations need a matrix of this many features squared in every task; wider models use L-BFGS.
+MAX_DIRECT_FEATURES = 1024
 
 _ENCODING = record(position=INT, column=TEXT, level=TEXT, mean=DOUBLE, std=DOUBLE)
 
 
-def _vector(encoding: Encoding) -> Column:
-    """The standardised features that vary. Spark needs at least one, so a lone 0 stands in for none."""
-    varying = encoding.varying()
-    return array_to_vector(varying.scaled() if varying.features else F.array(F.lit(0.0)))
-
-
 @dataclass(frozen=True)
 class TrainingSet:
     """The training visits as weighted ``cells``, with the encoding and the mean label found on them."""
@@ -68,17 +65,19 @@ class TrainingSet:
         """Condense ``visits``, which must all be complete and labelled."""
         part = F.pmod(random_bits("cell_part", "visit_id"), F.lit(PARTS_PER_CELL)).alias("part")
         cells = visits.groupBy(*INPUTS, part).agg(F.count("*").alias("visits"), F.sum(LABEL).alias("items"))
-        # Sorted, so that the seeded resampling meets the cells in the same order on every run.
-        cells = materialize(cells.sortWithinPartitions(*INPUTS, "part"))
-        count, items = cells.agg(F.sum("visits"), F.sum("items")).first()
+        cells = materialize(cells)
+        n_cells, count, items = cells.agg(F.count("*"), F.sum("visits"), F.sum("items")).first()
         if not count:
             raise ValueError("There are no complete, labelled visits to train on")
-        return cls(cells, Encoding.fit(cells, F.col("visits")), count, items / count)
+        encoding = Encoding.fit(cells, F.col("visits"))
+        # The seeded resampling must meet the same cells in the same order, whatever the session's settings.
+        dealt = encoding.with_vectors(cells).repartition(n_cells // CELLS_PER_TASK + 1, *INPUTS, "part")
+        return cls(materialize(dealt.sortWithinPartitions(*INPUTS, "part")), encoding, count, items / count)
 
     def examples(self) -> DataFrame:
         """The cells as Spark ML takes them: ``features``, the mean ``label`` and ``visits`` as the weight."""
         label = F.col("items") / F.col("visits")
-        return self.cells.select(_vector(self.encoding).alias("features"), label.alias("label"), "visits")
+        return self.cells.select("features", label.alias("label"), "visits")
 
     def baseline_error(self) -> float:
         """The mean squared error over the examples of always predicting the mean label."""
@@ -94,15 +93,17 @@ class CartModel:
     regressor: RegressionModel
 
     @classmethod
-    def fit(cls, kind: str, training: TrainingSet) -> CartModel:
-        """Fit one of ``REGRESSORS``."""
+    def fit(cls, kind: str, training: TrainingSet, **settings) -> CartModel:
+        """Fit one of ``REGRESSORS``, with any of Spark ML's ``settings`` changed."""
         if kind not in REGRESSORS:
             raise ValueError(f"Unknown model {kind!r}; choose from {', '.join(REGRESSORS)}")
-        return cls(training.encoding, REGRESSORS[kind](weightCol="visits").fit(training.examples()))
+        wide = kind == "linear" and len(training.encoding.features) > MAX_DIRECT_FEATURES
+        estimator = REGRESSORS[kind](weightCol="visits", **({"solver": "l-bfgs"} if wide else {}) | settings)
+        return cls(training.encoding, estimator.fit(training.examples()))
 
     def predict(self, visits: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the predicted cart size, null where an input is missing. An unseen level sets no indicator."""
-        predicted = self.regressor.transform(visits.withColumn("features", _vector(self.encoding)))
+        predicted = self.regressor.transform(self.encoding.with_vectors(visits))
         return predicted.select(*visits.columns, F.when(has_inputs(), F.col("prediction")).alias(name))
 
     def coefficients(self) -> dict[str, float]:

@@ -67,10 +67,16 @@ def cart_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.compare(fit_all(REGRESSORS, training), training, test_visits)
 
 
+def cart_model_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit all four models, and give each one's residual histogram, density curve and ranked features."""
+    training, test_visits = _study(spark, data_dir)
+    return evaluation.diagnostics(fit_all(REGRESSORS, training), training, test_visits)
+
+
 def cart_linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the linear model on standardised features, and rank its coefficients by absolute size."""
     training, _ = _study(spark, data_dir)
-    return evaluation.ranked_coefficients(spark, CartModel.fit("linear", training))
+    return evaluation.ranked_coefficients(spark, CartModel.fit("linear", training), training)
 
 
 def cart_residual_histogram(spark: SparkSession, data_dir: str, model: str = "linear") -> DataFrame:
