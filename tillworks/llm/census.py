@@ -24,17 +24,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.llm import ragged
-from tillworks.llm.batches import arrow_schema, id_and_text, slices
+from tillworks.llm.batches import SLICE_BYTES, arrow_schema, id_and_text, slices
 from tillworks.llm.words import find_words
-from tillworks.sizes import task_count
+from tillworks.sizes import few_files, task_count
 from tillworks.workspace import short_lived_stages, stage
 
 BUCKET_ENTRIES = 1_500_000
 # No word has this symbol, so it can stand for the edge of a text.
 NO_WORD = 0
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_PARCEL = "block long, bucket long, keys binary, values binary"
+# A bucket is merged in this many parts, each small enough for the processor's cache.
+_SHARES = 8
+_PASS_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Spark's buffers are sized for rows far shorter than documents.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES),
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    "parquet.block.size": str(8 << 20),
+    # What is staged is mostly hashes.
+    "parquet.enable.dictionary": "false",
+}
+_PARCEL = "block long, bucket int, keys binary, values binary"
 
 Answers = Callable[[np.ndarray], np.ndarray]
 
@@ -54,13 +64,23 @@ class Question(NamedTuple):
 @contextmanager
 def passes(spark: SparkSession) -> Iterator[None]:
     """For work in several passes: free each pass's shuffle files when it ends, and all staged tables at the end."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    before = {name: spark.conf.get(name, None) for name in _PASS_SETTINGS}
+    for name, value in _PASS_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         with short_lived_stages():
             yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def end_pass(rows: DataFrame) -> DataFrame:
+    """Store the result of a pass in the shared folder."""
+    return stage(few_files(rows))
 
 
 def stage_symbols(docs: DataFrame, *, fold_case: bool = False) -> DataFrame:
@@ -107,25 +127,28 @@ def with_answers(
     def answer(parcels: pa.Table) -> pa.Table:
         keys, offsets = ragged.from_binary(parcels["keys"], np.uint32)
         values, _ = ragged.from_binary(parcels["values"], np.uint32)
-        ordered = np.sort(keys.astype(np.uint64) << 32 | np.arange(len(keys), dtype=np.uint64))
-        order, runs = ordered.astype(np.uint32), ragged.run_starts(ordered >> 32)
-        merged = np.empty(len(keys), np.uint32)
-        merged[order] = np.repeat(question.combine(values[order], runs), np.diff(runs, append=len(keys)))
+        merged, shares = np.empty(len(keys), np.uint32), keys.astype(np.uint8) % _SHARES
+        for share in range(_SHARES):
+            places = np.flatnonzero(shares == share)
+            ordered = np.sort(keys[places].astype(np.int64) << 32 | places)
+            order, runs = ordered & 0xFFFFFFFF, ragged.run_starts(ordered >> 32)
+            merged[order] = np.repeat(question.combine(values[order], runs), np.diff(runs, append=len(order)))
         wanted = np.flatnonzero(question.matters(merged))
         packed = [ragged.to_binary(x[wanted], np.searchsorted(wanted, offsets)) for x in (keys, merged)]
         return pa.table([parcels["block"], parcels["bucket"], *packed], parcel).filter(pc.field("keys") != b"")
 
     def deliver(rows: pa.Table, parcels: pa.Table) -> pa.Table:
         keys, offsets = ragged.from_binary(parcels["keys"], np.uint32)
-        known = pd.Index(np.repeat(parcels["bucket"].to_numpy(), np.diff(offsets)) << 32 | keys)
+        known = pd.Index(np.repeat(parcels["bucket"].to_numpy().astype(np.int64), np.diff(offsets)) << 32 | keys)
         values = np.pad(ragged.from_binary(parcels["values"], np.uint32)[0], (0, 1))
         # A block that was read in two parts has asked some things twice.
         once = np.flatnonzero(~known.duplicated())
         known, values = known[once], values[np.append(once, -1)]
         return use(rows, lambda hashes: values[known.get_indexer(_keys(hashes, buckets))]).cast(schema)
 
-    asked = corpus.select("block", "symbols").mapInArrow(send, _PARCEL)
-    answers = stage(asked.groupBy("bucket").applyInArrow(answer, _PARCEL))
+    # Hashing would give some tasks several times the buckets of others.
+    asked = corpus.select("block", "symbols").mapInArrow(send, _PARCEL).repartitionById(task_count(corpus), "bucket")
+    answers = end_pass(asked.groupBy("bucket").applyInArrow(answer, _PARCEL))
     return corpus.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(deliver, result)
 
 

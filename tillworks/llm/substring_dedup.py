@@ -24,12 +24,12 @@ from pyspark.sql.types import StructType
 
 from tillworks.llm import census, ragged
 from tillworks.llm.batches import id_and_text, named, slices
-from tillworks.llm.census import NO_WORD
+from tillworks.llm.census import NO_WORD, end_pass
 from tillworks.llm.suffix_trees import NO_DOCUMENT, Trunk, build_subtree, plan_trunk
 from tillworks.llm.words import find_words, grams, mix
 from tillworks.operators.joins import lookup
-from tillworks.sizes import task_count
-from tillworks.workspace import materialize, stage
+from tillworks.sizes import few_files, task_count
+from tillworks.workspace import materialize
 
 MIN_WORDS = 13
 GROUP_WORDS = 4_000_000
@@ -72,7 +72,7 @@ def repeated_spans(docs: DataFrame, *, min_words: int = MIN_WORDS, group_words:
         pick = partial(_leading_suffixes, min_words=min_words)
         leaves = census.with_answers(corpus, _left_contexts(min_words), pick, _LEAF)
         # In words of four bytes; an occurrence is three longs.
-        leaves = stage(leaves.withColumn("weight", (F.length("suffix") / 4 + 6 * F.size("starts")).cast("long")))
+        leaves = end_pass(leaves.withColumn("weight", (F.length("suffix") / 4 + 6 * F.size("starts")).cast("long")))
 
         total = leaves.agg(F.sum("weight")).first()[0] or 0
         group_words = min(group_words, max(total // task_count(corpus), _SMALLEST_GROUP))
@@ -86,7 +86,7 @@ def repeated_spans(docs: DataFrame, *, min_words: int = MIN_WORDS, group_words:
         spans = placed.groupBy("group").applyInArrow(search, "doc_id long, text_hash long, start long, end long")
         by_text = spans.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
         starts, ends = F.col("spans.start").alias("starts"), F.col("spans.end").alias("ends")
-        return materialize(by_text.select("doc_id", "text_hash", starts, ends))
+        return materialize(few_files(by_text.select("doc_id", "text_hash", starts, ends)))
 
 
 def _left_contexts(min_words: int) -> census.Question:
@@ -167,7 +167,7 @@ def _cut(docs: DataFrame, min_words: int, group_words: int) -> DataFrame:
     spans = repeated_spans(docs, min_words=min_words, group_words=group_words)
     marked = lookup(rows, spans, ["doc_id", "text_hash"]).select("rest", "text", "starts", "ends")
     schema = StructType([rows.schema["rest"], *StructType.fromDDL("text string, n_words long, n_removed long")])
-    return marked.mapInArrow(_cut_batches, schema)
+    return few_files(marked, like=docs).mapInArrow(_cut_batches, schema)
 
 
 def _cut_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
