@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 
 from tillworks.llm import census, ragged
 from tillworks.llm.batches import named
+from tillworks.llm.census import end_pass
 from tillworks.llm.components import connected_components, relabel
 from tillworks.llm.prefix_signatures import least_overlap, shingle_sets, signatures
 from tillworks.operators.groups import one_per_key
 from tillworks.operators.joins import lookup, union_all
-from tillworks.sizes import task_count
-from tillworks.workspace import materialize, stage
+from tillworks.sizes import few_files, task_count
+from tillworks.workspace import materialize
 
 CLASS_LIMITS = (32, 1024)
 TILE_SHINGLES = 4_000_000
@@ -66,7 +67,7 @@ def drop_near_duplicates(
     firsts = groups.where(F.col("first") == _rank(F.col("doc_id"), F.col("text_hash"))).select("first").distinct()
     rank = _rank(F.col("doc_id").cast("long"), F.xxhash64(F.col("text").cast("string")))
     rows = docs.select(rank.alias("first"), F.struct(*map(named, docs.columns)).alias("row"))
-    return one_per_key(rows, "first").join(firsts, "first", "left_semi").select("row.*")
+    return few_files(one_per_key(rows, "first").join(firsts, "first", "left_semi").select("row.*"), like=docs)
 
 
 def _rank(doc_id: Column, text_hash: Column) -> Column:
@@ -80,17 +81,18 @@ def _groups(docs: DataFrame, width: int, percent: int, class_limits: Sequence[in
     with census.passes(docs.sparkSession):
         corpus = census.stage_symbols(docs, fold_case=True)
         describe = partial(_profiles, width=width, percent=percent, class_limits=class_limits)
-        profiles = stage(census.with_answers(corpus, _frequencies(width), describe, _PROFILE))
+        profiles = end_pass(census.with_answers(corpus, _frequencies(width), describe, _PROFILE))
         profiles = profiles.withColumn("own", _rank(F.col("doc_id"), F.col("text_hash")))
         indexed = profiles.where(F.size("overlaps") > 0)
-        labels = _connect(stage(one_per_key(indexed.drop("doc_id", "text_hash", "own"), "set_id")), percent)
+        labels = _connect(end_pass(one_per_key(indexed.drop("doc_id", "text_hash", "own"), "set_id")), percent)
 
         sets = indexed.groupBy("set_id").agg(F.min("own").alias("own")).withColumn("label", F.col("set_id"))
-        sets = stage(relabel(sets, "label", labels))
+        sets = end_pass(relabel(sets, "label", labels))
         firsts = lookup(sets, sets.groupBy("label").agg(F.min("own").alias("first")), "label")
         rows = profiles.select("doc_id", "text_hash", "n_shingles", "set_id", "own")
         rows = lookup(rows, firsts.select("set_id", "first"), "set_id")
-        return materialize(rows.select("doc_id", "text_hash", "n_shingles", F.coalesce("first", "own").alias("first")))
+        rows = rows.select("doc_id", "text_hash", "n_shingles", F.coalesce("first", "own").alias("first"))
+        return materialize(few_files(rows))
 
 
 def _frequencies(width: int) -> census.Question:
@@ -144,7 +146,7 @@ def _connect(sets: DataFrame, percent: int) -> DataFrame:
     )
     links, open_before = [], math.inf
     while True:
-        entries = stage(_with_pivots(entries, percent, connected=bool(links)))
+        entries = end_pass(_with_pivots(entries, percent, connected=bool(links)))
         outside = F.col("label") != F.col("other.label")
         n_entries, still_open = entries.agg(F.count("*"), F.sum(F.when(outside, F.col("members")))).first()
         # When pivots have done their work, sets outside the pivot's component meet all others of their signature.
@@ -153,7 +155,7 @@ def _connect(sets: DataFrame, percent: int) -> DataFrame:
         if last:
             outsiders = entries.where(outside).select("signature", _entry().alias("other"))
             pairs = lookup(entries.drop("other"), outsiders, "signature", "inner")
-        links.append(stage(_verified(_candidates(pairs, percent), sets, percent)))
+        links.append(end_pass(_verified(_candidates(pairs, percent), sets, percent)))
         labels = connected_components(union_all(links))
         if last:
             return labels
@@ -214,7 +216,7 @@ def _verified(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     Pairs are hashed into a square of tiles of bounded work. A set travels once to each tile that needs
     it, not once for each pair, and a set with very many partners is spread over a whole row of tiles.
     """
-    candidates = stage(candidates)
+    candidates = end_pass(candidates)
     work = candidates.agg(F.sum("shingles")).first()[0] or 0
     side = math.isqrt(max(work // TILE_SHINGLES, task_count(sets))) + 1
     pairs = candidates.select("a", "b", (F.pmod("a", F.lit(side)) * side + F.pmod("b", F.lit(side))).alias("tile"))
