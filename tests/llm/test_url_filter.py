@@ -66,6 +66,12 @@ def test_mined_rules_are_those_that_counting_finds_and_decide_the_unlisted(strai
     assert_rows(url_filter.judge(pages, mined, jobs.URL_LIST).select("url", "host", "path", "rule", "verdict"), cases)
 
 
+def test_a_very_long_url_that_is_always_blocked_gives_one_rule_for_each_token(spark):
+    url = "http://spam.test/" + "/".join(map(str, range(3000)))
+    labelled = spark.createDataFrame([(url, True)] * 5, "url string, blocked boolean")
+    assert url_filter.mine_rules(labelled).count() == 3002
+
+
 def test_the_job_carries_the_list_over_to_unlisted_pages(spark, larger_dir):
     urls = {row["page_id"]: row["url"] for row in records_in(larger_dir, "pages")}
     verdicts = jobs.url_verdicts(spark, larger_dir).collect()

@@ -87,7 +87,8 @@ def mine_rules(
     needed = max(min_count, min_support * blocked.count(), 1)
     tokens = rows.select(F.explode("present").alias("token"), "blocked").groupBy("token")
     tokens = tokens.agg(F.count("*").alias("rows"), F.count_if("blocked").alias("support"))
-    frequent = stage(tokens.where(F.col("support") >= needed).drop("support"))
+    suffices = F.col("support") / F.col("rows") >= min_confidence
+    frequent = stage(tokens.where(F.col("support") >= needed).select("token", "rows", suffices.alias("suffices")))
 
     itemsets = _frequent_sets(_baskets(blocked, frequent, max_tokens), needed).where(F.size("tokens") <= max_tokens)
     members = lookup(stage(itemsets).select("tokens", F.explode("tokens").alias("token")), frequent, "token")
@@ -143,15 +144,16 @@ def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _baskets(blocked: DataFrame, frequent: DataFrame, max_tokens: int) -> DataFrame:
-    """The frequent tokens of each URL, as ``items``.
+    """The frequent tokens of each URL, as ``items``. A token that suffices for a rule has a basket to itself.
 
     FP-growth has no limit on the size of a set, and a long URL that recurs would have it list all
     subsets of its tokens. So a long basket is cut into chunks and replaced by all unions of
     ``max_tokens`` chunks. Every small set is still in one of them at least; exact counts are taken later.
     """
     numbered = blocked.withColumn("row", F.monotonically_increasing_id())
-    tokens = lookup(numbered.select("row", F.explode("present").alias("token")), frequent, "token", "left_semi")
-    baskets = tokens.groupBy("row").agg(F.sort_array(F.collect_list("token")).alias("all"))
+    tokens = lookup(numbered.select("row", F.explode("present").alias("token")), frequent, "token", "inner")
+    baskets = tokens.groupBy("row", F.when(F.col("suffices"), F.col("token")))
+    baskets = baskets.agg(F.sort_array(F.collect_list("token")).alias("all"))
     n_chunks = F.greatest(F.ceil(F.size("all") / _CHUNK_TOKENS).cast("int"), F.lit(max_tokens))
     baskets = baskets.select("all", F.lit(-1).alias("chunk"), F.slice("all", 1, 0).alias("items"))
     for left in range(max_tokens, 0, -1):
