@@ -20,16 +20,17 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm import ragged
 from tillworks.llm.batches import SLICE_BYTES, arrow_schema, id_and_text, slices
 from tillworks.llm.words import find_words
-from tillworks.sizes import few_files, task_count
+from tillworks.sizes import few_files, input_splits, task_count
 from tillworks.workspace import short_lived_stages, stage
 
 BUCKET_ENTRIES = 1_500_000
+MAX_BLOCK_BYTES = 32 << 20
 # No word has this symbol, so it can stand for the edge of a text.
 NO_WORD = 0
 
@@ -38,7 +39,6 @@ _SHARES = 8
 _PASS_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Spark's buffers are sized for rows far shorter than documents.
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES),
     "spark.sql.parquet.columnarReaderBatchSize": "256",
     "parquet.block.size": str(8 << 20),
     # What is staged is mostly hashes.
@@ -61,11 +61,18 @@ class Question(NamedTuple):
     matters: Callable[[np.ndarray], np.ndarray]
 
 
+def _block_bytes(docs: DataFrame) -> int:
+    """A larger corpus has more buckets, and needs larger blocks if each is to send them more than a few entries."""
+    return min(max(2048 * input_splits(docs), SLICE_BYTES), MAX_BLOCK_BYTES)
+
+
 @contextmanager
-def passes(spark: SparkSession) -> Iterator[None]:
-    """For work in several passes: free each pass's shuffle files when it ends, and all staged tables at the end."""
-    before = {name: spark.conf.get(name, None) for name in _PASS_SETTINGS}
-    for name, value in _PASS_SETTINGS.items():
+def passes(docs: DataFrame) -> Iterator[None]:
+    """For several passes over ``docs``: free each one's shuffle files as it ends, and all staged tables at the end."""
+    spark = docs.sparkSession
+    settings = {**_PASS_SETTINGS, "spark.sql.execution.arrow.maxBytesPerBatch": str(_block_bytes(docs))}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         with short_lived_stages():
@@ -86,10 +93,10 @@ def end_pass(rows: DataFrame) -> DataFrame:
 def stage_symbols(docs: DataFrame, *, fold_case: bool = False) -> DataFrame:
     """Store ``block, doc_id, text_hash, n_words, symbols``: each text as a 32-bit hash for every word."""
     columns = "block long, doc_id long, text_hash long, n_words long, symbols binary"
-    schema = arrow_schema(columns)
+    schema, block_bytes = arrow_schema(columns), _block_bytes(docs)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches, "text"):
+        for rows in slices(batches, "text", block_bytes):
             words = find_words(pc.ascii_lower(rows["text"]) if fold_case else rows["text"])
             symbols = ragged.to_binary(np.maximum(words.hashes().astype(np.uint32), NO_WORD + 1), words.offsets)
             block = pa.repeat(rows["row"][0], len(rows))

@@ -78,7 +78,7 @@ def _groups(docs: DataFrame, width: int, percent: int, class_limits: Sequence[in
     """``doc_id, text_hash, n_shingles`` of every row, and the rank of the ``first`` row of its component."""
     if not 50 <= percent <= 100:
         raise ValueError(f"Prefixes filter well from 50 to 100 percent similarity, not at {percent}")
-    with census.passes(docs.sparkSession):
+    with census.passes(docs):
         corpus = census.stage_symbols(docs, fold_case=True)
         describe = partial(_profiles, width=width, percent=percent, class_limits=class_limits)
         profiles = end_pass(census.with_answers(corpus, _frequencies(width), describe, _PROFILE))

@@ -67,7 +67,7 @@ def repeated_spans(docs: DataFrame, *, min_words: int = MIN_WORDS, group_words:
 
     Spans count words from 0, end exclusively and may overlap. ``text_hash`` is ``xxhash64`` of the text.
     """
-    with census.passes(docs.sparkSession):
+    with census.passes(docs):
         corpus = census.stage_symbols(docs.where(F.col("doc_id").isNotNull()))
         pick = partial(_leading_suffixes, min_words=min_words)
         leaves = census.with_answers(corpus, _left_contexts(min_words), pick, _LEAF)
