@@ -36,7 +36,13 @@ def test_every_token_of_odd_rows_has_one_place_across_several_shards(spark, byte
     rows = [*ODD_ROWS, (9, " a" * 127), (10, " a" * 128), *[(n, prose(n, n % 70)) for n in range(100, 500)]]
     docs = with_clashing_columns(documents(spark, rows))
     plan = packing.pack(docs, byte_tokenizer, end_id=0, capacity=128, search=packing.Search(shard_pieces=300))
-    assert check_plan(plan.collect(), rows, byte_tokenizer, 128) > 0.97
+    pieces = plan.collect()
+    assert check_plan(pieces, rows, byte_tokenizer, 128) > 0.97
+
+    filled = packing.sequences(docs, plan, byte_tokenizer, end_id=0, capacity=128).collect()
+    ids = {row.sequence_id: np.array(row.ids, "<u4") for row in filled}
+    assert all(sum(row.lengths) == len(row.ids) and len(row.doc_ids) == len(row.lengths) for row in filled)
+    assert all(zlib.crc32(ids[p.sequence_id][p.offset : p.offset + p.length]) == p.ids_crc32 for p in pieces)
 
 
 def test_the_job_fills_its_sequences(spark, sample_dir, byte_tokenizer):

@@ -11,6 +11,8 @@ import corpus_pipeline
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
 from tests.llm.test_packing import check_plan
 from tests.support import assert_rows
+from tillworks.llm import jobs
+from tillworks.plans import jobs_in
 
 
 def test_each_stage_works_on_what_the_last_one_left_and_a_rerun_resumes(spark, byte_tokenizer, tmp_path):
@@ -56,3 +58,11 @@ def test_a_stage_keeps_its_columns_on_odd_rows(spark, stage, doc_ids):
 def test_an_empty_corpus(spark, byte_tokenizer, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize("job", [job for name, job in jobs_in(jobs).items() if name != "url_verdicts"])
+def test_every_job_reports_on_a_corpus_without_a_single_word(spark, byte_tokenizer, tmp_path, job):
+    documents(spark, [(1, None), (2, ""), (3, " \n")]).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.range(1, 4).selectExpr("id AS doc_id", "int(id > 1) AS quality").write.parquet(f"{tmp_path}/labels.parquet")
+    rows = job(spark, str(tmp_path)).collect()
+    assert sorted(row.doc_id for row in rows) == [1, 2, 3] and not any(None in tuple(row) for row in rows)

@@ -18,6 +18,8 @@ from tillworks.llm import ragged
 from tillworks.llm.batches import arrow_schema, id_and_text, map_texts
 from tillworks.llm.genetic import Island
 from tillworks.llm.tokenizing import ENCODE_BYTES, checksums, library_encoder
+from tillworks.operators.groups import one_per_key
+from tillworks.operators.joins import lookup
 from tillworks.sizes import task_count
 from tillworks.workspace import stage
 
@@ -51,11 +53,35 @@ def pack(
     return assign_sequences(cut_pieces(docs, tokenizer_path, end_id=end_id, capacity=capacity), capacity, search)
 
 
-def cut_pieces(docs: DataFrame, tokenizer_path: str, *, end_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def sequences(
+    docs: DataFrame, plan: DataFrame, tokenizer_path: str, *, end_id: int, capacity: int = SEQUENCE_TOKENS
+) -> DataFrame:
+    """Carry out the ``plan`` that ``pack`` made of ``docs``: ``sequence_id, ids, doc_ids, lengths``, without padding.
+
+    The last two describe a sequence's pieces in order, as an attention mask needs them.
+    """
+    key = F.struct("doc_id", "piece", "length", "ids_crc32").alias("key")
+    tokens = cut_pieces(docs, tokenizer_path, end_id=end_id, capacity=capacity, with_ids=True).select(key, "ids")
+    placed = lookup(plan.select("sequence_id", "offset", key), one_per_key(tokens, "key"), "key", "inner")
+    # A group holds at most one sequence of tokens.
+    parts = F.sort_array(F.collect_list(F.struct("offset", "key.doc_id", "key.length", "ids"))).alias("parts")
+    return placed.groupBy("sequence_id").agg(parts).select(
+        "sequence_id",
+        F.flatten("parts.ids").alias("ids"),
+        F.col("parts.doc_id").alias("doc_ids"),
+        F.col("parts.length").alias("lengths"),
+    )
+
+
+def cut_pieces(
+    docs: DataFrame, tokenizer_path: str, *, end_id: int, capacity: int = SEQUENCE_TOKENS, with_ids: bool = False
+) -> DataFrame:
     """``doc_id, piece, start, length, ids_crc32``: each text's tokens and ``end_id``, cut if over ``capacity``.
 
-    All pieces of a long document are full but the first.
+    All pieces of a long document are full but the first. Planning needs no ``ids``, so they come only on request.
     """
+    columns = "piece int, start long, length long, ids_crc32 long" + (", ids array<int>" if with_ids else "")
+    names = arrow_schema(columns).names
     encoder = library_encoder(docs.sparkSession, tokenizer_path)
 
     def cut(texts: pa.Array) -> list[pa.Array]:
@@ -67,9 +93,10 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, *, end_id: int, capacity: i
         start = np.maximum(n_tokens[doc] - (n_pieces[doc] - piece) * capacity, 0)
         cuts = np.append(offsets[doc] + start, len(ids))
         fields = [piece.astype(np.int32), start, np.diff(cuts), checksums(ids, cuts)]
-        return [ragged.to_lists(pa.StructArray.from_arrays(fields, ["piece", "start", "length", "ids_crc32"]), by_doc)]
+        fields += [ragged.to_lists(ids, cuts)] if with_ids else []
+        return [ragged.to_lists(pa.StructArray.from_arrays(fields, names), by_doc)]
 
-    result = "pieces array<struct<piece int, start long, length long, ids_crc32 long>>"
+    result = f"pieces array<struct<{columns}>>"
     return map_texts(id_and_text(docs), cut, result, ENCODE_BYTES).select("doc_id", F.inline("pieces"))
 
 
