@@ -67,7 +67,9 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, apply in STAGES:
         result = Table(spark, f"{folder}/{name}")
-        docs = (result if result.exists() else result.replace(apply(spark, docs, sf_dir))).read()
+        if not result.exists():
+            result.replace(apply(spark, docs, sf_dir))
+        docs = spark.read.parquet(*result.current_folders())
     return docs
 
 
