@@ -22,7 +22,8 @@ from tillworks.llm.words import salted
 
 NO_DOCUMENT = np.iinfo(np.int64).max
 _SAMPLES_PER_SUBTREE = 32
-_DEEPENING = 12
+# Prefixes are weighed down to this depth first; below those that are still too heavy, so many times as far.
+_FIRST_REACH, _DEEPENING = 4, 8
 
 
 class Trunk(NamedTuple):
@@ -57,22 +58,28 @@ def plan_trunk(leaves: DataFrame, limit: int, min_depth: int) -> Trunk:
     step = max(limit // _SAMPLES_PER_SUBTREE, 1)
     sample = leaves.where(F.pmod(F.xxhash64("suffix", "first_doc"), F.lit(step)) < F.col("weight"))
     sample = sample.select("suffix", F.greatest("weight", F.lit(step)).alias("weight"))
-    reach = depth = 1
-    while depth == reach:
-        reach *= _DEEPENING
-        weights = _prefix_weights(sample, reach).groupBy("prefix", "depth").agg(F.sum("weight").alias("weight"))
+    trunk, reach = Trunk(np.empty(0, np.int64), np.empty(0, np.int64), 0), 0
+    while trunk.depth == reach:
+        reach = max(reach * _DEEPENING, _FIRST_REACH)
+        weights = _weights_below(trunk, sample, reach).groupBy("prefix", "depth").agg(F.sum("weight").alias("weight"))
         heavy = weights.where(F.col("weight") > limit).toArrow()
-        depth = pc.max(heavy["depth"]).as_py() or 0
-    trunk = Trunk(np.sort(heavy["prefix"].to_numpy()), np.full(len(heavy), NO_DOCUMENT), depth)
-    return trunk if depth < min_depth else _with_first_docs(trunk, leaves)
+        prefixes = np.union1d(trunk.prefixes, heavy["prefix"].to_numpy())
+        trunk = Trunk(prefixes, np.full(len(prefixes), NO_DOCUMENT), pc.max(heavy["depth"]).as_py() or trunk.depth)
+    return trunk if trunk.depth < min_depth else _with_first_docs(trunk, leaves)
 
 
-def _prefix_weights(leaves: DataFrame, reach: int) -> DataFrame:
+def _weights_below(trunk: Trunk, leaves: DataFrame, reach: int) -> DataFrame:
+    """Partial weights of the prefixes that continue the trunk's deepest nodes, to a length of ``reach``."""
+
     def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "suffix"):
+            _, nodes, offsets = trunk.descend(batch["suffix"])
+            batch = batch.filter(ragged.sums(nodes >= 0, offsets) == trunk.depth)
             hashes, offsets = prefix_hashes(batch["suffix"], reach)
-            weights = batch["weight"].take(ragged.owners(offsets))
-            yield pa.record_batch([hashes, ragged.ranges(1, np.diff(offsets)), weights], ["prefix", "depth", "weight"])
+            depths, weights = ragged.ranges(1, np.diff(offsets)), batch["weight"].take(ragged.owners(offsets))
+            below = pa.table({"prefix": hashes, "depth": depths, "weight": weights}).filter(depths > trunk.depth)
+            summed = below.group_by(["prefix", "depth"], use_threads=False).aggregate([("weight", "sum")])
+            yield from summed.rename_columns(below.column_names).to_batches()
 
     return leaves.mapInArrow(weigh, "prefix long, depth long, weight long")
 
