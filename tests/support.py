@@ -60,9 +60,8 @@ def landed(files: Mapping[str, Iterable[str]]) -> list[tuple]:
 def run_sql(data_dir: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """Columns, with Spark's type names, and rows of a DuckDB query over the tables in ``data_dir``."""
     with duckdb.connect() as connection:
-        for name in SOURCE_TABLES:
-            if Path(f"{data_dir}/{name}.parquet").exists():
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         described = connection.execute(f"DESCRIBE {sql}").fetchall()
         return [(name, _spark_type(kind.lower())) for name, kind, *_ in described], connection.execute(sql).fetchall()
 
