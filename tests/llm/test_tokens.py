@@ -118,6 +118,16 @@ def test_the_store_holds_all_ids_in_order_and_reads_any_part(strained, word_toke
     assert stored_as in " ".join(column.encodings) and column.has_offset_index and column.has_column_index
 
 
+def test_files_that_have_a_range_of_ids_each_become_shards_as_they_are(spark, word_tokenizer, tmp_path):
+    spark.range(99, -1, -1, 5).selectExpr("id AS doc_id", "'a b' AS text").write.parquet(f"{tmp_path}/given")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    docs = session.read.parquet(f"{tmp_path}/given")
+    store = TokenStore(session, str(tmp_path)).write(docs, word_tokenizer, end_id=1)
+    assert_rows(store.shards().select("first_id", "last_id"), [(n, n + 19) for n in range(0, 100, 20)])
+    assert_rows(store.checksums().select("doc_id", "start"), [(n, 3 * n) for n in range(100)])
+
+
 def test_an_empty_store_is_readable_and_never_overwritten(spark, word_tokenizer, tmp_path):
     store = TokenStore(spark, str(tmp_path)).write(documents(spark, []), word_tokenizer, end_id=1)
     assert store.checksums().collect() == []

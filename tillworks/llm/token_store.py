@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tillworks.llm import ragged
 from tillworks.llm.batches import arrow_schema, id_and_text, slices
 from tillworks.llm.tokenizing import ENCODE_BYTES, checksums, library_encoder
-from tillworks.sizes import task_count
+from tillworks.sizes import fits_one_task, task_count
 from tillworks.sources import folders
 from tillworks.workspace import stage
 
@@ -92,9 +92,15 @@ class TokenStore:
             if (first := next(groups, None)) is not None:
                 yield pa.RecordBatch.from_pylist([_write_file(folder, first, groups, layout)], written)
 
-        shards = stage(_in_id_order(id_and_text(docs)).mapInArrow(write_shard, _WRITTEN).repartition(1))
-        if _any_overlap(shards):
-            raise RuntimeError("The documents changed their partitions between two passes; store them first")
+        def write_shards(rows: DataFrame) -> DataFrame:
+            return stage(rows.sortWithinPartitions("doc_id").mapInArrow(write_shard, _WRITTEN).repartition(1))
+
+        # A large input whose partitions have a range of ids each needs no shuffle. What was written has
+        # the last word on that, since Spark may divide the input differently each time.
+        docs = id_and_text(docs)
+        shards = None if fits_one_task(docs) or _any_overlap(_id_ranges(docs)) else write_shards(docs)
+        if shards is None or _any_overlap(shards):
+            shards = write_shards(_by_id_range(docs))
         # One row for each task.
         before = F.sum("shard_tokens").over(Window.orderBy("first_id", "last_id", "file")) - F.col("shard_tokens")
         shards.withColumn("shard_start", before).write.mode("append").parquet(f"{self.path}/shards")
@@ -162,15 +168,15 @@ class TokenStore:
         return rows.join(F.broadcast(shards), "file").select("doc_id", start, "n_tokens", "ids", "start_in_shard")
 
 
-def _in_id_order(docs: DataFrame) -> DataFrame:
-    """Sorted partitions with a range of ids each. Texts are shuffled only if the partitions' ids overlap."""
+def _id_ranges(docs: DataFrame) -> DataFrame:
     doc_id = F.coalesce("doc_id", F.lit(_NO_ID))
-    spans = docs.groupBy(F.spark_partition_id()).agg(F.min(doc_id).alias("first_id"), F.max(doc_id).alias("last_id"))
-    if _any_overlap(spans):
-        # The second key lets an id that is repeated very often be divided between shards.
-        docs = docs.withColumn("origin", F.spark_partition_id())
-        docs = docs.repartitionByRange(task_count(docs), "doc_id", "origin").drop("origin")
-    return docs.sortWithinPartitions("doc_id")
+    return docs.groupBy(F.spark_partition_id()).agg(F.min(doc_id).alias("first_id"), F.max(doc_id).alias("last_id"))
+
+
+def _by_id_range(docs: DataFrame) -> DataFrame:
+    # The second key lets an id that is repeated very often be divided between shards.
+    marked = docs.withColumn("origin", F.spark_partition_id())
+    return marked.repartitionByRange(task_count(docs), "doc_id", "origin").drop("origin")
 
 
 def _any_overlap(spans: DataFrame) -> bool:
