@@ -31,12 +31,15 @@ def fingerprint(docs: DataFrame, *, samples: int = SAMPLES, width: int = 2, seed
 
     A term is ``width`` neighbouring words; a text with fewer words is one term. That includes a null,
     empty or wordless text, so these all have the same fingerprint, unlike any other. Repeated rows
-    each get theirs. Other columns pass through, except one named ``fingerprint``; none may be a map.
+    each get theirs. Other columns pass through, except one named ``fingerprint``. They are
+    grouping keys for every term, so they should be short, and none may be a map.
     """
-    others = [named(name) for name in docs.columns if name.lower() not in ("text", "fingerprint")]
-    words = F.array_remove(F.split(F.coalesce(F.col("text").cast("string"), F.lit("")), r"[ \t-\r]+"), "")
-    rows = docs.select(F.struct(*others).alias("rest"), F.transform(words, lambda word: F.xxhash64(word)).alias("words"))
-    bags = rows.select("rest", F.monotonically_increasing_id().alias("row"), _sorted_terms(width).alias("terms"))
+    others = [name for name in docs.columns if name.lower() not in ("text", "fingerprint")]
+    keys = [f"key_{place}" for place in range(len(others) + 1)]
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    words = F.transform(F.array_remove(F.split(text, r"[ \t-\r]+"), ""), lambda word: F.xxhash64(word))
+    rows = docs.select(*map(named, others), F.xxhash64(text), words).toDF(*keys, "words")
+    bags = rows.select(*keys, _sorted_terms(width).alias("terms"))
 
     # Equal terms are neighbours now, so they are counted inside the row and nothing is shuffled for it.
     terms = F.col("terms")
@@ -45,17 +48,19 @@ def fingerprint(docs: DataFrame, *, samples: int = SAMPLES, width: int = 2, seed
     runs = bags.withColumn("firsts", firsts).select("*", F.posexplode_outer("firsts").alias("run", "at"))
     weight = F.coalesce(F.get("firsts", F.col("run") + 1), F.size(terms)) - F.col("at")
     weighted = runs.select(
-        "rest",
-        "row",
+        *keys,
+        "run",
         F.get(terms, "at").alias("term"),
         F.when(weight == 1, 0.0).otherwise(F.log(weight)).alias("log_weight"),
         _gamma_table(docs.sparkSession).alias("gammas"),
     )
 
     # The lowest value stands for its (term, t), since nothing else went into it.
-    lowest = [F.min(_log_a(seed * samples + number)).alias(f"sample_{number}") for number in range(samples)]
-    drawn = weighted.groupBy("row", "rest").agg(*lowest)
-    return drawn.select("rest.*", F.array(*[F.hash(name) for name in drawn.columns[2:]]).alias("fingerprint"))
+    lowest = [F.min(_log_a(seed * samples + number)) for number in range(samples)]
+    drawn = weighted.groupBy(*keys).agg(F.array(*map(F.hash, lowest)).alias("samples"), F.count_if(F.col("run") == 0))
+    # Equal rows have become one group.
+    copies = F.explode_outer(F.array_repeat("samples", drawn[-1].cast("int")))
+    return drawn.select(*keys[:-1], copies).toDF(*others, "fingerprint")
 
 
 def similarity(first: Column | str, second: Column | str) -> Column:
