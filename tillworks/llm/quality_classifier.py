@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from tillworks.llm import ragged
 from tillworks.llm.batches import id_and_text, map_texts, slices
 from tillworks.llm.words import echoes, find_words, grams
-from tillworks.operators.joins import lookup
+from tillworks.workspace import stage
 
-MAX_TRAINING_ROWS = 4000
+MAX_TRAINING_ROWS, MAX_SOLVER_ROWS = 200_000, 4000
 
 # Word n-grams are hashed into the lower half of the features, shape n-grams into the upper.
 _FAMILY_BITS = 17
@@ -55,13 +55,19 @@ class Classifier:
 
 
 def train(
-    docs: DataFrame, labels: DataFrame, *, max_rows: int = MAX_TRAINING_ROWS, min_count: int = 3, cost: float = 1.0
+    docs: DataFrame,
+    labels: DataFrame,
+    *,
+    max_rows: int = MAX_TRAINING_ROWS,
+    max_solver_rows: int = MAX_SOLVER_ROWS,
+    min_count: int = 3,
+    cost: float = 1.0,
 ) -> Classifier:
-    """Fit the model to the ``docs`` that ``labels`` (``doc_id``, ``label`` 0 or 1) covers.
+    """Fit the model to at most ``max_rows`` of the ``docs`` that ``labels`` (``doc_id``, ``label`` 0 or 1) covers.
 
-    The count ratios come from all of them; an n-gram of fewer than ``min_count`` texts is ignored. The
-    hinge-loss model, whose errors weigh ``cost``, is fitted on at most ``max_rows``, picked by a hash
-    of the id. The sigmoid is fitted to cross-validated margins.
+    They are picked by a hash of the id, and only their labels travel, never the texts. Executors count
+    their n-grams; one in fewer than ``min_count`` texts is ignored. The hinge-loss model, whose errors
+    weigh ``cost``, is fitted on the first ``max_solver_rows``, and the sigmoid on cross-validated margins.
 
     Rows without an id or label are skipped, and an id with both labels counts as 0. With one class or
     none, every text gets the smoothed share of label 1, which is 0.5 without any labels.
@@ -69,11 +75,11 @@ def train(
     docs = id_and_text(docs)
     labels = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.min("label").cast("long").alias("label"))
     labels = labels.withColumn("fold", F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(_FOLDS)))
-    counts = _class_counts(lookup(docs, labels, "doc_id", "inner"))
-
     present = labels.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    chosen = F.broadcast(present.orderBy(F.xxhash64("doc_id")).limit(max_rows))
-    picked = docs.join(chosen, "doc_id")
+    chosen = stage(present.orderBy(F.xxhash64("doc_id")).limit(max_rows))
+    counts = _class_counts(docs.join(F.broadcast(chosen), "doc_id"))
+
+    picked = docs.join(F.broadcast(chosen.orderBy(F.xxhash64("doc_id")).limit(max_solver_rows)), "doc_id")
     described = map_texts(picked, lambda texts: [ragged.to_binary(*ngram_sets(texts))], "set binary")
     sample = described.groupBy("doc_id", "label", "fold").agg(F.max("set").alias("set")).toArrow().sort_by("doc_id")
     sets, folds = ragged.from_binary(sample["set"], np.int32), sample["fold"].to_numpy()
