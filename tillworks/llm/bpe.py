@@ -55,6 +55,16 @@ class Codec:
             docs, lambda texts: [ragged.to_lists(*encoder.get().encode(texts))], "ids array<int>", ENCODE_BYTES
         )
 
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """Like ``encode``, with the ``text`` that the ids decode to. Both steps share one Python worker."""
+        encoder, decoder = self._encoder, self._decoder
+
+        def both_ways(texts: pa.Array) -> list[pa.Array]:
+            ids = ragged.to_lists(*encoder.get().encode(texts))
+            return [ids, decoder.get().decode(ids)]
+
+        return map_texts(docs, both_ways, "ids array<int>, text string", ENCODE_BYTES)
+
     def decode(self, ids: Column | str) -> Column:
         """The text of an array of ids, special tokens included; null gives an empty text.
 

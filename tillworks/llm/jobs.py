@@ -105,11 +105,11 @@ def stored_tokens(
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again, and report digests of the ids and of the decoded text."""
     codec = bpe.Codec(spark, tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
-    return codec.encode(_texts(spark, data_dir)).select(
+    return codec.round_trip(_texts(spark, data_dir)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
     )
 
 
