@@ -15,15 +15,21 @@ from tillworks.llm.components import connected_components
 from tillworks.llm.prefix_signatures import signatures
 
 
+def _shingles(text):
+    words = words_of(ascii_lower(text))
+    return frozenset(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1)) if words)
+
+
+def _linked(a, b):
+    shared = len(a & b)
+    return shared > 0 and 100 * shared >= 75 * (len(a) + len(b) - shared)
+
+
 def _all_pairs(rows):
-    sets = []
-    for _, text in rows:
-        words = words_of(ascii_lower(text))
-        sets.append({tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1)) if words})
+    sets = [_shingles(text) for _, text in rows]
     group = [{number} for number in range(len(rows))]
     for a, b in combinations(range(len(rows)), 2):
-        shared = len(sets[a] & sets[b])
-        if shared and 100 * shared >= 75 * (len(sets[a]) + len(sets[b]) - shared):
+        if _linked(sets[a], sets[b]):
             for member in (merged := group[a] | group[b]):
                 group[member] = merged
     ids = [min({rows[member][0] for member in members} - {None}, default=None) for members in group]
@@ -54,6 +60,25 @@ def test_groups_are_those_of_all_pairs(strained):
     assert_rows(jaccard_join.near_duplicate_groups(docs, class_limits=(2, 8)), expected)
 
 
+def test_every_link_is_listed_and_counted(strained):
+    rows = [*ODD_ROWS, *_near_the_threshold(), (31, "a b c d e f g"), (None, "a b c d e f g h")]
+    sets = [(doc_id, _shingles(text)) for doc_id, text in rows]
+    docs = with_clashing_columns(documents(strained, rows, 5))
+    members, pairs = (part.collect() for part in jaccard_join.similar_pairs(docs, class_limits=(2, 8)))
+
+    counted = [(doc_id, len(own), sum(_linked(own, other) for _, other in sets) - bool(own)) for doc_id, own in sets]
+    assert_rows([(row.doc_id, row.n_shingles, row.n_links) for row in members], counted)
+    assert all((row.set_id is None) == (row.n_shingles == 0) for row in members)
+
+    first = {own: min({i for i, other in sets if other == own} - {None}, default=None) for _, own in sets}
+    linked = [(a, b) for a, b in combinations(first, 2) if _linked(a, b)]
+    expected = [(*sorted([first[a], first[b]], key=str), len(a & b), len(a & b) / len(a | b)) for a, b in linked]
+    assert (31, None, 3, 0.75) in expected and len(expected) > 500
+    assert_rows([(*sorted([row.doc_a, row.doc_b], key=str), row.n_shared, row.similarity) for row in pairs], expected)
+    ends = {end for row in pairs for end in [(row.doc_a, row.set_a), (row.doc_b, row.set_b)]}
+    assert ends <= {(row.doc_id, row.set_id) for row in members}
+
+
 def test_the_job_finds_the_groups_of_the_sample(spark, sample_dir):
     rows = [(row["doc_id"], row["text"]) for row in records_in(sample_dir, "documents")]
     assert_rows(jobs.near_duplicates(spark, sample_dir), _all_pairs(rows))
@@ -89,3 +114,4 @@ def test_components_are_contracted_until_they_fit_a_task(spark):
 
 def test_an_empty_table(spark):
     assert jaccard_join.near_duplicate_groups(documents(spark, [])).collect() == []
+    assert [part.collect() for part in jaccard_join.similar_pairs(documents(spark, []))] == [[], []]

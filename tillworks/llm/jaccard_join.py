@@ -1,10 +1,11 @@
-"""Exact near-duplicate groups: a self-join on the Jaccard similarity of word shingles.
+"""Exact near-duplicate pairs and groups: a self-join on the Jaccard similarity of word shingles.
 
 Shingles are counted over the whole corpus, each distinct set is indexed under the token combinations
 of its prefix (``prefix_signatures``), and sets that share one are verified on all their shingles.
 
-A group of a million copies is never expanded into pairs. Equal sets are indexed once. The sets under
-a signature are first compared with one pivot, and later only with sets that they aren't yet connected to.
+A group of a million copies is never expanded into pairs, since equal sets are indexed once. To find
+groups, the sets under a signature are first compared with one pivot, and later only with sets that
+they aren't yet connected to. ``similar_pairs`` lists every link between different sets instead.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +39,19 @@ _PROFILE = (
     "doc_id long, text_hash long, n_shingles long, set_id long,"
     "shingles binary, signatures array<long>, overlaps array<int>"
 )
+_LINK = "a long, b long, n_shared long, similarity double"
+
+
+class Links(NamedTuple):
+    """The result of the join. Documents with equal sets are one class, which its ``set_id`` stands for.
+
+    ``members`` has ``doc_id, n_shingles, set_id, n_links`` for every row; ``n_links`` counts the other
+    rows that it links with, those of its own class too. ``pairs`` has each two linked classes once:
+    ``set_a, set_b``, their smallest ids ``doc_a, doc_b``, the shingles ``n_shared`` and their ``similarity``.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
 
 
 def near_duplicate_groups(
@@ -70,21 +85,59 @@ def drop_near_duplicates(
     return few_files(one_per_key(rows, "first").join(firsts, "first", "left_semi").select("row.*"), like=docs)
 
 
+def similar_pairs(
+    docs: DataFrame, *, width: int = 5, percent: int = 75, class_limits: Sequence[int] = CLASS_LIMITS
+) -> Links:
+    """All the links behind the ``near_duplicate_groups``, with their similarity.
+
+    The cost follows the result, which is quadratic in a group of texts that are all alike but not equal.
+    If only the groups matter, ask for those. Odd rows link as they do there; a text without words has a
+    null ``set_id``, and a class none of whose rows has an id has a null ``doc_a`` or ``doc_b``.
+    """
+    with census.passes(docs):
+        profiles, indexed, sets = _index(docs, width, percent, class_limits)
+        entries = end_pass(_with_pivots(_entries(sets), percent, connected=False).drop("other", "members"))
+        met = lookup(entries, entries.select("signature", _entry().alias("other")), "signature", "inner")
+        candidates = _candidates(met.where(F.col("set_id") < F.col("other.set_id")), percent)
+        links = end_pass(_verified(candidates, sets, percent)).withColumnsRenamed({"a": "set_a", "b": "set_b"})
+
+        classes = end_pass(indexed.groupBy("set_id").agg(F.min("doc_id").alias("doc"), F.count("*").alias("rows")))
+        for end in "ab":
+            links = end_pass(lookup(links, classes.toDF(f"set_{end}", f"doc_{end}", f"rows_{end}"), f"set_{end}"))
+        own_class = classes.select("set_id", F.col("rows") - 1)
+        partners = [own_class, links.select("set_a", "rows_b"), links.select("set_b", "rows_a")]
+        counts = union_all(part.toDF("set_id", "rows") for part in partners).groupBy("set_id")
+        rows = profiles.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_id")).alias("set_id"))
+        members = lookup(rows, counts.agg(F.sum("rows").alias("n_links")), "set_id").fillna({"n_links": 0})
+        return Links(
+            materialize(few_files(members.select(*rows.columns, "n_links"))),
+            materialize(links.select("set_a", "set_b", "doc_a", "doc_b", "n_shared", "similarity")),
+        )
+
+
 def _rank(doc_id: Column, text_hash: Column) -> Column:
     return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), text_hash.alias("text_hash"))
 
 
-def _groups(docs: DataFrame, width: int, percent: int, class_limits: Sequence[int]) -> DataFrame:
-    """``doc_id, text_hash, n_shingles`` of every row, and the rank of the ``first`` row of its component."""
+def _index(
+    docs: DataFrame, width: int, percent: int, class_limits: Sequence[int]
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The profiles of all rows, those of the rows that may link with another, and the distinct sets among these."""
     if not 50 <= percent <= 100:
         raise ValueError(f"Prefixes filter well from 50 to 100 percent similarity, not at {percent}")
+    corpus = census.stage_symbols(docs, fold_case=True)
+    describe = partial(_profiles, width=width, percent=percent, class_limits=class_limits)
+    profiles = end_pass(census.with_answers(corpus, _frequencies(width), describe, _PROFILE))
+    profiles = profiles.withColumn("own", _rank(F.col("doc_id"), F.col("text_hash")))
+    indexed = profiles.where(F.size("overlaps") > 0)
+    return profiles, indexed, end_pass(one_per_key(indexed.drop("doc_id", "text_hash", "own"), "set_id"))
+
+
+def _groups(docs: DataFrame, width: int, percent: int, class_limits: Sequence[int]) -> DataFrame:
+    """``doc_id, text_hash, n_shingles`` of every row, and the rank of the ``first`` row of its component."""
     with census.passes(docs):
-        corpus = census.stage_symbols(docs, fold_case=True)
-        describe = partial(_profiles, width=width, percent=percent, class_limits=class_limits)
-        profiles = end_pass(census.with_answers(corpus, _frequencies(width), describe, _PROFILE))
-        profiles = profiles.withColumn("own", _rank(F.col("doc_id"), F.col("text_hash")))
-        indexed = profiles.where(F.size("overlaps") > 0)
-        labels = _connect(end_pass(one_per_key(indexed.drop("doc_id", "text_hash", "own"), "set_id")), percent)
+        profiles, indexed, distinct = _index(docs, width, percent, class_limits)
+        labels = _connect(distinct, percent)
 
         sets = indexed.groupBy("set_id").agg(F.min("own").alias("own")).withColumn("label", F.col("set_id"))
         sets = end_pass(relabel(sets, "label", labels))
@@ -136,15 +189,19 @@ def _profiles(
     )
 
 
-def _connect(sets: DataFrame, percent: int) -> DataFrame:
-    """``node, label`` for the sets that link with another."""
-    entries = sets.select(
+def _entries(sets: DataFrame) -> DataFrame:
+    """The index: a row for each signature of each set. A set starts as a component of its own."""
+    return sets.select(
         "set_id",
         F.col("n_shingles").alias("size"),
         F.col("set_id").alias("label"),
         F.inline(F.arrays_zip("signatures", "overlaps")).alias("signature", "overlap"),
     )
-    links, open_before = [], math.inf
+
+
+def _connect(sets: DataFrame, percent: int) -> DataFrame:
+    """``node, label`` for the sets that link with another."""
+    entries, links, open_before = _entries(sets), [], math.inf
     while True:
         entries = end_pass(_with_pivots(entries, percent, connected=bool(links)))
         outside = F.col("label") != F.col("other.label")
@@ -211,7 +268,7 @@ def _candidates(pairs: DataFrame, percent: int) -> DataFrame:
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The candidates that are similar enough.
+    """The candidates that are similar enough, with ``n_shared`` and ``similarity``.
 
     Pairs are hashed into a square of tiles of bounded work. A set travels once to each tile that needs
     it, not once for each pair, and a set with very many partners is spread over a whole row of tiles.
@@ -226,11 +283,12 @@ def _verified(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     def verify(tile: pa.Table, members: pa.Table) -> pa.Table:
         shingles, offsets = ragged.from_binary(members["shingles"], np.uint64)
         set_of = dict(zip(members["set_id"].to_pylist(), np.split(shingles, offsets[1:-1])))
-        similar = []
-        for a, b in zip(tile["a"].to_pylist(), tile["b"].to_pylist()):
+        shared, union = np.empty((2, len(tile)), np.int64)
+        for pair, (a, b) in enumerate(zip(tile["a"].to_pylist(), tile["b"].to_pylist())):
             both = np.sort(np.concatenate([set_of[a], set_of[b]]))
-            shared = np.count_nonzero(both[1:] == both[:-1])
-            similar.append(100 * shared >= percent * (len(both) - shared))
-        return tile.select(["a", "b"]).filter(np.array(similar, bool))
+            shared[pair] = np.count_nonzero(both[1:] == both[:-1])
+            union[pair] = len(both) - shared[pair]
+        measured = pa.table({"a": tile["a"], "b": tile["b"], "n_shared": shared, "similarity": shared / union})
+        return measured.filter(100 * shared >= percent * union)
 
-    return pairs.groupBy("tile").cogroup(needed.groupBy("place")).applyInArrow(verify, "a long, b long")
+    return pairs.groupBy("tile").cogroup(needed.groupBy("place")).applyInArrow(verify, _LINK)
