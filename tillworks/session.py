@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -31,6 +33,10 @@ LOCAL_SETTINGS = {
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Djdk.lang.Process.launchMechanism=VFORK",
 }
 
+# For each session and borrowed setting: its own value, and then that of each block still open.
+_borrowed: dict[tuple[SparkSession, str], list[str | None]] = {}
+_borrowing = threading.Lock()
+
 
 def build_session(
     app_name: str = "tillworks", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -39,3 +45,32 @@ def build_session(
     local = LOCAL_SETTINGS if master and master.startswith("local") and sys.platform == "linux" else {}
     builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def borrowed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` inside the block. If blocks overlap, as in threads, the last to end restores the session."""
+
+    def apply(name: str, value: str | None) -> None:
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+    applied = []
+    try:
+        with _borrowing:
+            for name, value in settings.items():
+                own = spark.conf.get(name, None)
+                apply(name, value)
+                _borrowed.setdefault((spark, name), [own]).append(value)
+                applied.append(name)
+        yield
+    finally:
+        with _borrowing:
+            for name in applied:
+                values = _borrowed[spark, name]
+                del values[values.index(settings[name], 1)]
+                if len(values) == 1:
+                    del _borrowed[spark, name]
+                apply(name, values[-1])
