@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tillworks.llm import ragged
 from tillworks.llm.batches import SLICE_BYTES, arrow_schema, id_and_text, slices
 from tillworks.llm.words import find_words
+from tillworks.session import borrowed_settings
 from tillworks.sizes import few_files, input_splits, task_count
 from tillworks.workspace import short_lived_stages, stage
 
@@ -69,20 +70,9 @@ def _block_bytes(docs: DataFrame) -> int:
 @contextmanager
 def passes(docs: DataFrame) -> Iterator[None]:
     """For several passes over ``docs``: free each one's shuffle files as it ends, and all staged tables at the end."""
-    spark = docs.sparkSession
     settings = {**_PASS_SETTINGS, "spark.sql.execution.arrow.maxBytesPerBatch": str(_block_bytes(docs))}
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        with short_lived_stages():
-            yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+    with borrowed_settings(docs.sparkSession, settings), short_lived_stages():
+        yield
 
 
 def end_pass(rows: DataFrame) -> DataFrame:
