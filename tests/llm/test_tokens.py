@@ -7,6 +7,7 @@ import random
 import zlib
 from itertools import accumulate, chain
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from tests.llm.corpus import ODD_ROWS, documents, library_ids, prose, with_clashing_columns
 from tests.support import assert_rows, records_in
-from tillworks.llm import bpe, jobs, ragged
+from tillworks.llm import bpe, jobs, ragged, token_store
 from tillworks.llm.token_store import Layout, TokenStore
 from tillworks.llm.tokenizing import ChunkMemory, LibraryEncoder
 
@@ -31,6 +32,11 @@ def _lists(ids_and_offsets):
     return ragged.to_lists(*ids_and_offsets).to_pylist()
 
 
+def _fails_after_its_tasks(rows):
+    rows.collect()
+    raise OSError
+
+
 @pytest.fixture(scope="module")
 def encoder(byte_tokenizer):
     return bpe.Encoder(Path(byte_tokenizer).read_text(encoding="utf-8"), bpe.split_pattern())
@@ -128,6 +134,27 @@ def test_files_that_have_a_range_of_ids_each_become_shards_as_they_are(spark, wo
     assert_rows(store.checksums().select("doc_id", "start"), [(n, 3 * n) for n in range(100)])
 
 
+def test_a_write_that_stops_leaves_nothing_for_a_plain_parquet_reader(spark, word_tokenizer, tmp_path):
+    docs = documents(spark, [(n, prose(n, 20)) for n in range(40)])
+    store = TokenStore(spark, str(tmp_path))
+    with mock.patch.object(token_store, "stage", _fails_after_its_tasks), pytest.raises(OSError):
+        store.write(docs, word_tokenizer, end_id=1)
+    store.write(docs, word_tokenizer, end_id=1)
+    assert pq.read_table(tmp_path / "documents")["doc_id"].to_pylist() == list(range(40))
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["documents", "shards"]
+
+
+def test_a_shard_may_be_published_twice_but_not_go_missing(tmp_path):
+    written, published = tmp_path / "written", tmp_path / "published"
+    written.mkdir()
+    (written / "shard").write_text("ids")
+    for _ in range(2):
+        token_store._publish(["shard"], written.as_uri(), published.as_uri())
+    assert (published / "shard").read_text() == "ids"
+    with pytest.raises(FileNotFoundError):
+        token_store._publish(["other"], written.as_uri(), published.as_uri())
+
+
 def test_an_empty_store_is_readable_and_never_overwritten(spark, word_tokenizer, tmp_path):
     store = TokenStore(spark, str(tmp_path)).write(documents(spark, []), word_tokenizer, end_id=1)
     assert store.checksums().collect() == []

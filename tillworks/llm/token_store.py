@@ -2,8 +2,10 @@
 
 ``documents`` holds one file, a shard, for each range of document ids; names and rows ascend with the
 ids. A row has the token ids as a list column, their number, and their place in the shard. ``shards``
-lists the files with their places in the corpus. It is written last and names only the files of tasks
-that finished, so a lost executor does no harm, and a store without it is unfinished.
+lists the files with their places in the corpus. It is written last, so a store without it is unfinished.
+
+Tasks write to a scratch folder, and only the files of those that finished are moved into ``documents``.
+So any Parquet reader finds each document there once, even if an executor was lost halfway through a file.
 
 A read skips shards by that list, row groups by their statistics, and pages by the page index.
 """
@@ -20,13 +22,14 @@ from typing import Literal
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.llm import ragged
 from tillworks.llm.batches import arrow_schema, id_and_text, slices
 from tillworks.llm.tokenizing import ENCODE_BYTES, checksums, library_encoder
+from tillworks.operators.joins import spread
 from tillworks.sizes import fits_one_task, task_count
 from tillworks.sources import folders
 from tillworks.workspace import stage
@@ -76,34 +79,12 @@ class TokenStore:
         """
         if folders.exists(self.spark, f"{self.path}/shards/_SUCCESS"):
             raise FileExistsError(f"A token store already exists in {self.path}")
-        encoder, folder = library_encoder(self.spark, tokenizer_path), self._folder()
-        stored, written = arrow_schema(_STORED), arrow_schema(_WRITTEN)
-
-        def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            so_far = 0
-            for rows in slices(batches, "text", ENCODE_BYTES):
-                ids, offsets = encoder.get().encode(rows["text"], end_id)
-                tokens = [so_far + offsets[:-1], np.diff(offsets), ragged.to_lists(ids, offsets)]
-                yield pa.record_batch([rows["doc_id"], *tokens], stored)
-                so_far += len(ids)
-
-        def write_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            groups = _row_groups(encoded(batches), layout.row_group_tokens)
-            if (first := next(groups, None)) is not None:
-                yield pa.RecordBatch.from_pylist([_write_file(folder, first, groups, layout)], written)
-
-        def write_shards(rows: DataFrame) -> DataFrame:
-            return stage(rows.sortWithinPartitions("doc_id").mapInArrow(write_shard, _WRITTEN).repartition(1))
-
-        # A large input whose partitions have a range of ids each needs no shuffle. What was written has
-        # the last word on that, since Spark may divide the input differently each time.
-        docs = id_and_text(docs)
-        shards = None if fits_one_task(docs) or _any_overlap(_id_ranges(docs)) else write_shards(docs)
-        if shards is None or _any_overlap(shards):
-            shards = write_shards(_by_id_range(docs))
-        # One row for each task.
-        before = F.sum("shard_tokens").over(Window.orderBy("first_id", "last_id", "file")) - F.col("shard_tokens")
-        shards.withColumn("shard_start", before).write.mode("append").parquet(f"{self.path}/shards")
+        scratch = folders.Scratch(self.spark, self.path)
+        try:
+            attempts = self._url(scratch.path)
+            self._finish(self._write_shards(docs, attempts, tokenizer_path, end_id, layout), attempts)
+        finally:
+            scratch.release()
         return self
 
     def shards(self) -> DataFrame:
@@ -139,8 +120,8 @@ class TokenStore:
 
     def checksums(self) -> DataFrame:
         """``doc_id, start, n_tokens, ids_crc32``, counted and summed from the ids that read back."""
-        columns, folder = "doc_id long, start long, n_tokens long, ids_crc32 long", self._folder()
-        schema = arrow_schema(columns)
+        columns = "doc_id long, start long, n_tokens long, ids_crc32 long"
+        schema, folder = arrow_schema(columns), self._url(f"{self.path}/documents")
 
         def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             file_system, path = FileSystem.from_uri(folder)
@@ -156,8 +137,52 @@ class TokenStore:
         tasks = max((n_tokens or 0) // _TOKENS_PER_READER, self.spark.sparkContext.defaultParallelism)
         return self.shards().repartition(max(min(tasks, n_shards), 1)).mapInArrow(digest, columns)
 
-    def _folder(self) -> str:
-        return re.sub("^s3[an]:", "s3:", folders.url(self.spark, f"{self.path}/documents"))
+    def _write_shards(
+        self, docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, layout: Layout
+    ) -> DataFrame:
+        """Write the documents to files in ``folder``, and list those that together hold each of them once."""
+        encoder = library_encoder(self.spark, tokenizer_path)
+        stored, written = arrow_schema(_STORED), arrow_schema(_WRITTEN)
+
+        def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            so_far = 0
+            for rows in slices(batches, "text", ENCODE_BYTES):
+                ids, offsets = encoder.get().encode(rows["text"], end_id)
+                tokens = [so_far + offsets[:-1], np.diff(offsets), ragged.to_lists(ids, offsets)]
+                yield pa.record_batch([rows["doc_id"], *tokens], stored)
+                so_far += len(ids)
+
+        def write_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            groups = _row_groups(encoded(batches), layout.row_group_tokens)
+            if (first := next(groups, None)) is not None:
+                yield pa.RecordBatch.from_pylist([_write_file(folder, first, groups, layout)], written)
+
+        def write_shards(rows: DataFrame) -> DataFrame:
+            return stage(rows.sortWithinPartitions("doc_id").mapInArrow(write_shard, _WRITTEN).repartition(1))
+
+        # A large input whose partitions have a range of ids each needs no shuffle. What was written has
+        # the last word on that, since Spark may divide the input differently each time.
+        docs = id_and_text(docs)
+        shards = None if fits_one_task(docs) or _any_overlap(_id_ranges(docs)) else write_shards(docs)
+        return write_shards(_by_id_range(docs)) if shards is None or _any_overlap(shards) else shards
+
+    def _finish(self, shards: DataFrame, attempts: str) -> None:
+        """Move the listed files into place, and then store the list."""
+        folder = self._url(f"{self.path}/documents")
+
+        def publish(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                _publish(batch["file"].to_pylist(), attempts, folder)
+                yield batch
+
+        # Tasks share the moves, since an object store makes each by copying.
+        published = spread(shards, "file").mapInArrow(publish, _WRITTEN)
+        # One row for each task that wrote.
+        before = F.sum("shard_tokens").over(Window.orderBy("first_id", "last_id", "file")) - F.col("shard_tokens")
+        published.withColumn("shard_start", before).write.mode("append").parquet(f"{self.path}/shards")
+
+    def _url(self, folder: str) -> str:
+        return re.sub("^s3[an]:", "s3:", folders.url(self.spark, folder))
 
     def _rows(self, of_shards: Column) -> DataFrame:
         shards = self.shards().where(of_shards)
@@ -211,3 +236,15 @@ def _write_file(folder: str, first: pa.Table, others: Iterable[pa.Table], layout
     shard_tokens = group["start_in_shard"][-1].as_py() + group["n_tokens"][-1].as_py()
     last_id = group["doc_id"].fill_null(_NO_ID)[-1].as_py()
     return {"file": name, "first_id": first_id, "last_id": last_id, "shard_tokens": shard_tokens}
+
+
+def _publish(names: Iterable[str], source: str, target: str) -> None:
+    """Move files between two folders. Another attempt of the same task may have moved some of them already."""
+    (file_system, from_path), (_, to_path) = FileSystem.from_uri(source), FileSystem.from_uri(target)
+    file_system.create_dir(to_path)
+    for name in names:
+        try:
+            file_system.move(f"{from_path}/{name}", f"{to_path}/{name}")
+        except OSError:
+            if file_system.get_file_info(f"{to_path}/{name}").type != FileType.File:
+                raise
