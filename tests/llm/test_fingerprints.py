@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns, words_of
+from tests.support import assert_rows
 from tillworks.llm import fingerprints
 
 TRIALS = 40
@@ -48,6 +49,21 @@ def test_every_odd_row_has_a_fingerprint_that_depends_on_its_words_alone(spark):
     assert not any(word in printed._jdf.queryExecution().executedPlan().toString() for word in ("Python", "Arrow"))
 
 
+def test_columns_that_cannot_be_sorted_pass_through(spark):
+    docs = spark.range(0, 3, numPartitions=1).selectExpr(
+        "'a b c' AS text", "map('k', 1) AS tags", "parse_json(string(id % 2)) AS meta"
+    )
+    found = fingerprints.fingerprint(docs).selectExpr("tags.k", "int(meta)", "size(fingerprint)")
+    assert_rows(found, [(1, number, fingerprints.SAMPLES) for number in (0, 1, 0)])
+
+
+def test_a_row_that_is_repeated_very_often_is_shared_between_tasks(strained):
+    printed = fingerprints.fingerprint(strained.range(0, 3000, numPartitions=30).selectExpr("'a b c' AS text"))
+    tasks = printed.groupBy(F.spark_partition_id(), "fingerprint").count().collect()
+    assert len({tuple(task.fingerprint) for task in tasks}) == 1
+    assert sum(task["count"] for task in tasks) == 3000 and max(task["count"] for task in tasks) < 2000
+
+
 def test_similarity_is_the_share_of_equal_samples(spark):
     assert spark.range(1).select(fingerprints.similarity(F.lit([1, 2, 3, 4]), F.lit([1, 3, 2, 4]))).first()[0] == 0.5
 

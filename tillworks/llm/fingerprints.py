@@ -31,14 +31,19 @@ def fingerprint(docs: DataFrame, *, samples: int = SAMPLES, width: int = 2, seed
 
     A term is ``width`` neighbouring words; a text with fewer words is one term. That includes a null,
     empty or wordless text, so these all have the same fingerprint, unlike any other. Repeated rows
-    each get theirs. Other columns pass through, except one named ``fingerprint``. They are
-    grouping keys for every term, so they should be short, and none may be a map.
+    each get theirs. Other columns of any type pass through, except one named ``fingerprint``. They
+    travel with every term, so they should be short.
     """
     others = [name for name in docs.columns if name.lower() not in ("text", "fingerprint")]
     keys = [f"key_{place}" for place in range(len(others) + 1)]
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    words = F.transform(F.array_remove(F.split(text, r"[ \t-\r]+"), ""), lambda word: F.xxhash64(word))
-    rows = docs.select(*map(named, others), F.xxhash64(text), words).toDF(*keys, "words")
+    rows = docs.select(*map(named, others), F.coalesce(F.col("text").cast("string"), F.lit("")))
+    rows = rows.toDF(*keys[:-1], "text")
+    # Spark can't group by a variant, so its JSON tells rows apart instead.
+    variants = [key for key, kind in rows.dtypes if "variant" in kind]
+    # With the partition in the key, a row that is repeated very often is never gathered in one task.
+    row_key = F.xxhash64("text", F.spark_partition_id(), *[F.to_json(F.struct(key)) for key in variants])
+    words = F.transform(F.array_remove(F.split("text", r"[ \t-\r]+"), ""), lambda word: F.xxhash64(word))
+    rows = rows.select(*keys[:-1], row_key, words).toDF(*keys, "words")
     bags = rows.select(*keys, _sorted_terms(width).alias("terms"))
 
     # Equal terms are neighbours now, so they are counted inside the row and nothing is shuffled for it.
@@ -57,10 +62,14 @@ def fingerprint(docs: DataFrame, *, samples: int = SAMPLES, width: int = 2, seed
 
     # The lowest value stands for its (term, t), since nothing else went into it.
     lowest = [F.min(_log_a(seed * samples + number)) for number in range(samples)]
-    drawn = weighted.groupBy(*keys).agg(F.array(*map(F.hash, lowest)).alias("samples"), F.count_if(F.col("run") == 0))
-    # Equal rows have become one group.
-    copies = F.explode_outer(F.array_repeat("samples", drawn[-1].cast("int")))
-    return drawn.select(*keys[:-1], copies).toDF(*others, "fingerprint")
+    drawn = weighted.groupBy(*[key for key in keys if key not in variants]).agg(
+        F.array(*map(F.hash, lowest)).alias("samples"),
+        F.count_if(F.col("run") == 0).alias("copies"),
+        *[F.any_value(key).alias(key) for key in variants],
+    )
+    # Equal rows of one partition have become one group.
+    repeated = drawn.withColumn("copy", F.explode_outer(F.sequence(F.lit(1), "copies")))
+    return repeated.select(*keys[:-1], "samples").toDF(*others, "fingerprint")
 
 
 def similarity(first: Column | str, second: Column | str) -> Column:
