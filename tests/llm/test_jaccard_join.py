@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import random
+from importlib.resources import files
 from itertools import combinations
 
+import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, ascii_lower, documents, prose, with_clashing_columns, words_of
-from tests.support import assert_rows, records_in
+from tests.support import assert_rows, records_in, run_sql
 from tillworks.llm import jaccard_join, jobs
 from tillworks.llm.components import connected_components
 from tillworks.llm.prefix_signatures import signatures
@@ -60,6 +63,15 @@ def test_groups_are_those_of_all_pairs(strained):
     assert_rows(jaccard_join.near_duplicate_groups(docs, class_limits=(2, 8)), expected)
 
 
+def test_the_stated_sql_gives_the_same_groups(spark, sample_dir):
+    stated = files("tillworks.llm").joinpath("near_duplicates.sql").read_text("utf-8")
+    rows = [*ODD_ROWS, *_near_the_threshold()]
+    with duckdb.connect() as database:
+        database.register("documents", pa.table(list(zip(*rows)), ["doc_id", "text"]))
+        assert_rows(database.execute(stated).fetchall(), _all_pairs(rows))
+    assert_rows(jobs.near_duplicates(spark, sample_dir), run_sql(sample_dir, stated)[1])
+
+
 def test_every_link_is_listed_and_counted(strained):
     rows = [*ODD_ROWS, *_near_the_threshold(), (31, "a b c d e f g"), (None, "a b c d e f g h")]
     sets = [(doc_id, _shingles(text)) for doc_id, text in rows]
