@@ -96,15 +96,16 @@ def store_traffic(stores: DataFrame, events: DataFrame, year: int = TRADING_YEAR
     )
 
 
+def category_seasons(catalogue: DataFrame) -> DataFrame:
+    """The ``season`` of each seasonal category: that of its first catalogue entry with one."""
+    seasonal = catalogue.where(F.col("season").isNotNull())
+    return seasonal.groupBy("category").agg(F.min_by("season", "entry_no").alias("season"))
+
+
 def category_mix(products: DataFrame, catalogue: DataFrame, events: DataFrame, year: int = TRADING_YEAR) -> DataFrame:
     """The ``weight`` and ``probability`` of each category that a store has on sale, for every day of ``year``."""
-    seasons = (
-        catalogue.where(F.col("season").isNotNull())
-        .groupBy("category")
-        .agg(F.min_by("season", "entry_no").alias("season"))
-    )
     carried = products.select("store_id", "category").dropna().distinct()
-    carried = lookup(carried, seasons, "category", keys_from=products)
+    carried = lookup(carried, category_seasons(catalogue), "category", keys_from=products)
     season_now = season_of_month(F.month("calendar_day"))
     on_sale = (
         (F.col("season").isNull() | (F.col("season") == season_now))

@@ -71,19 +71,37 @@ def shelf_prices(
     )
 
 
+def selling_price() -> Column:
+    """A product's price before any discount."""
+    return to_cents(F.col("cost_price") * (1 + F.col("markup"))).alias("selling_price")
+
+
+def day_rate() -> Column:
+    """A product's discount on a line's ``day_type``; 0 if it has none."""
+    rate = F.when(F.col("day_type") == "holiday", F.col("holiday_discount")).when(
+        F.col("day_type") == "discount", F.col("normal_day_discount")
+    )
+    return F.coalesce(rate, F.lit(0).cast(RATE))
+
+
 def _with_price_inputs(
-    lines: DataFrame, products: DataFrame, shoppers: DataFrame, events: DataFrame, keys_from: DataFrame | None
+    lines: DataFrame,
+    products: DataFrame,
+    shoppers: DataFrame,
+    events: DataFrame,
+    keys_from: DataFrame | None,
+    product_columns: Sequence[str] = (),
 ) -> DataFrame:
     """Distinct lines of known products with ``cost_price``, ``markup``, ``membership`` and the day's ``discount``."""
-    rules = products.select("product_id", "cost_price", "markup", "normal_day_discount", "holiday_discount")
+    rates = "markup", "normal_day_discount", "holiday_discount"
+    rules = products.select("product_id", "cost_price", *rates, *product_columns)
     members = measured(shoppers.where(F.col("membership") != 0).select("customer_id", "membership"))
-    lines = lookup(lines, members, "customer_id", keys_from=keys_from, once_per="line_order_id")
+    # A stream comes without copies, since it takes state to drop them.
+    once_per = None if lines.isStreaming else "line_order_id"
+    lines = lookup(lines, members, "customer_id", keys_from=keys_from, once_per=once_per)
     lines = lookup(lines, rules, "product_id", "inner", keys_from=keys_from)
-    day_rate = F.when(F.col("day_type") == "holiday", F.col("holiday_discount")).when(
-        F.col("day_type") == "discount", F.col("normal_day_discount")
-    )
     return with_calendar(lines, events, "order_date").withColumns(
-        {"discount": F.coalesce(day_rate, F.lit(0).cast(RATE)), "membership": F.coalesce("membership", F.lit(0))}
+        {"discount": day_rate(), "membership": F.coalesce("membership", F.lit(0))}
     )
 
 
@@ -103,17 +121,18 @@ def priced_lines(
     year: int = TRADING_YEAR,
     member_discount: Decimal = MEMBER_DISCOUNT,
     keep: Sequence[str] = (),
+    product_columns: Sequence[str] = (),
 ) -> DataFrame:
     """The year's lines of known products, each once and within the quantity limit, priced by the rules.
 
     Adds ``unit_price``, ``line_total`` and what they were made from. ``keep`` names further columns
-    of the order lines to carry along.
+    of the order lines to carry along, and ``product_columns`` those of the products.
     """
     in_scope = order_lines.where(within_year(F.col("order_datetime"), year) & (F.col("quantity") <= MAX_LINE_QUANTITY))
     day = order_date().alias("order_date")
     lines = in_scope.select("line_order_id", day, "product_id", "customer_id", "quantity", *keep)
     return (
-        _with_price_inputs(lines, products, shoppers, events, keys_from=order_lines)
+        _with_price_inputs(lines, products, shoppers, events, order_lines, product_columns)
         .withColumn("unit_price", _unit_price(F.col("discount"), member_discount))
         .withColumn("line_total", (F.col("quantity") * F.col("unit_price")).cast(TOTAL))
     )
@@ -135,7 +154,7 @@ def stacked_discounts(
         .select(
             "line_order_id",
             "order_date",
-            to_cents(F.col("cost_price") * (1 + F.col("markup"))).alias("selling_price"),
+            selling_price(),
             to_cents(F.col("discount") + F.col("membership") * F.lit(member_discount)).alias("applied_discount"),
         )
         .withColumn("discounted_price", (F.col("selling_price") * (1 - F.col("applied_discount"))).cast(TOTAL))

@@ -36,10 +36,15 @@ def price_list(products: DataFrame, seed: int = SEED) -> DataFrame:
     )
 
 
+def usable_offers(vendor_offers: DataFrame) -> DataFrame:
+    """The offers that name their vendor and their product, at a cost of 0 or more."""
+    named = vendor_offers.dropna(subset=["vendor_id", "product_id"])
+    return named.where(F.col("per_item_cost") >= 0).drop("vendor_name")
+
+
 def cheapest_offers(vendor_offers: DataFrame) -> DataFrame:
     """Each product's cheapest usable offer; on a tie, the one with the lowest id."""
-    usable = vendor_offers.dropna(subset=["vendor_id", "product_id"]).where(F.col("per_item_cost") >= 0)
-    return first_per_key(usable.drop("vendor_name"), ["product_id"], ["per_item_cost", "vendor_unique_id"])
+    return first_per_key(usable_offers(vendor_offers), ["product_id"], ["per_item_cost", "vendor_unique_id"])
 
 
 def with_any_offer(rows: DataFrame, vendor_offers: DataFrame | None, seed: int = SEED) -> DataFrame:

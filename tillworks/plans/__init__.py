@@ -16,7 +16,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-AREAS = ("build", "loading", "inventory", "reports", "quality", "demand", "carts", "streams")
+AREAS = ("build", "loading", "inventory", "trade", "reports", "quality", "demand", "carts", "streams")
 
 
 def jobs_of(area: str) -> dict[str, Callable[..., DataFrame]]:

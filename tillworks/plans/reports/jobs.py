@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.functions.dates import TRADING_YEAR
-from tillworks.operators import calendar, customers, orders, pricing, ranges, sales, staffing
+from tillworks.operators import calendar, customers, orders, pricing, ranges, sales, seasons, staffing
 from tillworks.plans.build.jobs import PRICING_INPUTS
 from tillworks.sources.inputs import read_named, read_table, read_tables
 
@@ -20,6 +20,13 @@ def price_what_if(spark: SparkSession, data_dir: str, year: int = TRADING_YEAR)
     return pricing.price_scenarios(*read_tables(spark, data_dir, *PRICING_INPUTS), year)
 
 
+def seasonal_what_if(spark: SparkSession, data_dir: str, year: int = TRADING_YEAR) -> DataFrame:
+    """Shift the year's demand towards or away from seasonal goods, and compare units, sales and margin."""
+    inputs = read_tables(spark, data_dir, *PRICING_INPUTS)
+    lines = pricing.priced_lines(*inputs, year=year, keep=["store_id"], product_columns=["category"])
+    return seasons.demand_scenarios(lines, read_table(spark, data_dir, "master_catalogue"))
+
+
 def sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report lines, units and revenue by month, weekday, season and store."""
     return sales.breakdown(read_table(spark, data_dir, "order_lines"))
