@@ -254,6 +254,28 @@ CASES = {
         "string(ending), shelf_price",
         [("0.29", 3.29), ("0.49", 3.49), ("0.99", 2.99)],
     ),
+    # The member's 5% takes the pot to 19.00, and the limit of 40% holds its holiday price at 12.00.
+    "order_billing": (
+        "true",
+        None,
+        [("OR_9", 2, 0, 0, 0, 28.0, 27.0), ("OR_2", 1, 0, 0, 0, 12.0, 10.8), ("OR_3", 2, 0, 0, 1, 40.0, 26.0)],
+    ),
+    "weekly_purchase_orders": (
+        "true",
+        None,
+        [("tea", MON, 7, "VO_2", "VE_2", 1.1, 7.7), ("pot", date(2024, 5, 27), 2, None, None, None, None)],
+    ),
+    "seasonal_what_if": (
+        "season_weight = 2 AND season = 'Summer'",
+        "category, units, sales, margin, base_sales",
+        [("Drinks", 5.0, 17.0, 7.0, 17.0), ("Home", 1.0, 15.0, 5.0, 15.0)],
+    ),
+    # Tea opens with 3 units. Its refills are 7 on the Monday and 17 on the holiday, and 5 are left on the Tuesday.
+    "planned_level_reorder": (
+        "true",
+        "line_order_id, threshold, stock_left, order_qty, total_cost",
+        [("LN_1", 2, 1, 7, 7.0), ("LN_5", 5, 0, 17, 17.0)],
+    ),
     "staffing_plan": ("role = 'Clerk'", "emp_id", [("EM_ST_1_7",), ("EM_ST_2_9",), ("EM_ST_2_10",)]),
     "product_assortment_build": ("true", None, [("PR_ST_2_0001", "ST_2", "Drinks", "Teas", "Tea", "N/A", 3.0, 14)]),
 }

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.amounts import or_zero
+from tillworks.functions.arrays import scan
 from tillworks.functions.dates import order_date
+from tillworks.operators.demand import daily_demand
 from tillworks.operators.fifo import cumulative_demand, stock_totals
 from tillworks.operators.joins import lookup
 from tillworks.operators.vendors import cheapest_offers
@@ -51,23 +53,69 @@ def refill_requests(
     """
     terms = (
         policy.where(F.col("refill_qty") > 0)
-        .join(products.select("product_id", "shelf_life"), "product_id")
         .join(stock_totals(stock_batches), "product_id", "left")
-        .join(cheapest_offers(vendor_offers), "product_id", "left")
-        .fillna({"stock_qty": 0})
+        .withColumns({"supplied": or_zero("stock_qty"), "demanded": F.lit(0), "enough": F.col("threshold")})
     )
+    return _requests(order_lines, _with_vendor(terms, products, vendor_offers), ["product_id"])
+
+
+def planned_refill_requests(
+    order_lines: DataFrame, events: DataFrame, products: DataFrame, vendor_offers: DataFrame, levels: DataFrame
+) -> DataFrame:
+    """Like ``refill_requests``, by the ``levels`` of ``stock_levels.plan``, which change with the type of day.
+
+    Stock starts as the plan found it. A line that leaves no more than the threshold raises a request.
+    One refill is the gap from threshold to target, so the stock comes back to within that range.
+    A day's opening stock follows from the daily sums before it, so only those are gone through in turn.
+    """
+    refill = F.greatest(F.col("target_level") - F.col("threshold"), F.lit(1)).alias("refill_qty")
+    step = F.struct("day", "units", "threshold", (F.col("threshold") + 1).alias("enough"), refill)
+
+    def totals(supplied: Column, demanded: Column) -> Column:
+        return F.struct(supplied.alias("supplied"), demanded.alias("demanded"))
+
+    def after_day(before: Column, day: Column) -> Column:
+        demanded = before["demanded"] + day["units"]
+        refills = _whole_refills(day["enough"] + demanded - before["supplied"], day["refill_qty"])
+        return totals(before["supplied"] + refills, demanded)
+
+    # A product has at most one step per calendar day.
+    terms = (
+        daily_demand(order_lines, events)
+        .join(levels, ["product_id", "day_type"])
+        .groupBy("product_id")
+        .agg(F.max("current_stock").alias("opening"), F.sort_array(F.collect_list(step)).alias("step"))
+        .withColumn("before", scan(F.col("step"), totals(F.col("opening"), F.lit(0).cast("long")), after_day))
+        .select("product_id", F.inline_outer(F.arrays_zip("step", "before")))
+        .select("product_id", "step.*", "before.*")
+    )
+    return _requests(order_lines, _with_vendor(terms, products, vendor_offers), ["product_id", "day"])
+
+
+def _with_vendor(terms: DataFrame, products: DataFrame, vendor_offers: DataFrame) -> DataFrame:
+    known = terms.join(products.select("product_id", "shelf_life"), "product_id")
+    return known.join(cheapest_offers(vendor_offers), "product_id", "left")
+
+
+def _whole_refills(deficit: Column, refill_qty: Column) -> Column:
+    return F.when(deficit > 0, deficit + F.pmod(-deficit, refill_qty)).otherwise(0)
+
+
+def _requests(order_lines: DataFrame, terms: DataFrame, keys: list[str]) -> DataFrame:
+    """The requests that keep ``enough`` in stock. ``terms`` begin with so many units ``supplied`` and ``demanded``."""
 
     def refilled_by(demand: Column) -> Column:
-        deficit = F.col("threshold") - (F.col("stock_qty") - demand)
-        return F.when((demand > 0) & (deficit > 0), deficit + F.pmod(-deficit, F.col("refill_qty"))).otherwise(0)
+        refills = _whole_refills(F.col("enough") + demand - F.col("supplied"), F.col("refill_qty"))
+        return F.when(demand > F.col("demanded"), refills).otherwise(0)
 
     refilled_before = refilled_by(F.col("demand_to") - F.col("quantity"))
     cost = F.col("order_qty") * F.col("per_item_cost") + or_zero("delivery_fee")
+    lines, given = (rows.withColumn("day", order_date()) for rows in (cumulative_demand(order_lines), order_lines))
     return (
-        lookup(cumulative_demand(order_lines), terms, "product_id", "inner", keys_from=order_lines)
+        lookup(lines, terms, keys, "inner", keys_from=given)
         .withColumns(
             {
-                "stock_left": F.col("stock_qty") + refilled_before - F.col("demand_to"),
+                "stock_left": F.col("supplied") + refilled_before - F.col("demand_to"),
                 "order_qty": refilled_by(F.col("demand_to")) - refilled_before,
             }
         )

@@ -119,6 +119,19 @@ def threshold_reorder(spark: SparkSession, data_dir: str, out_dir: str | None =
     return Table(spark, f"{output_folder(spark, out_dir)}/refill_requests").replace(requests).read()
 
 
+def planned_level_reorder(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Raise the requests of ``threshold_reorder`` by each product's planned levels for the type of day.
+
+    It takes the levels that ``stock_level_plan`` left in ``out_dir``, and runs that job first if there are none.
+    """
+    folder = output_folder(spark, out_dir)
+    planned = Table(spark, f"{folder}/stock_levels")
+    levels = planned.read() if planned.exists() else stock_level_plan(spark, data_dir, folder)
+    inputs = read_tables(spark, data_dir, "order_lines", "calendar_events", "products", "vendor_offers")
+    requests = reordering.planned_refill_requests(*inputs, levels)
+    return Table(spark, f"{folder}/planned_refill_requests").replace(requests).read()
+
+
 def supplier_order_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn the delivery schedule into one costed order request per vendor and date."""
     requests = vendors.order_requests(*read_tables(spark, data_dir, "restock_schedule", "vendor_offers"))
