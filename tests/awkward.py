@@ -155,6 +155,13 @@ ORDER_LINES += [
     line(0, HOT_PRODUCT, "2024-07-01 09:00:00", line_order_id="LN_" + "9" * 19),
 ]
 
+# Two products that share just enough baskets to suggest each other, and a customer who has only one of them.
+PRODUCTS += [(f"PR_{n}", "ST_2", "Garden", "Glass", f"Jar {n}", "N/A", _money("1.00"), 9) for n in (50, 51)]
+ORDER_LINES += [
+    line(361 + n, f"PR_{50 + n % 2}", "2024-03-05 12:00", order_id=f"OR_3{n // 2}", customer_id=f"CU_{n // 10}")
+    for n in range(11)
+]
+
 RESTOCK_SCHEDULE = [
     (_pick([HOT_PRODUCT, _pick(_PRODUCT_IDS), _pick(_PRODUCT_IDS)]), day, _pick([10, 40, 150, 0, -3, None]))
     for day in [*_DAYS[::3], date(2024, 7, 1), date(2024, 7, 1), None]
@@ -267,6 +274,10 @@ LANDING_LINES = landed(
 )
 LANDING_LINES += [("orders/no_header.csv", 2, f"LN_3000,,,,,,{_SOLD},1,1")]
 
+# Some lines are held back for months, some have no time of arrival, and some aren't listed.
+_ARRIVALS = [datetime(2024, 4, 30, 23, 59), datetime(2024, 5, 1), datetime(2024, 9, 1), None, None]
+ORDER_ARRIVALS = [(f"LN_{number}", _pick(_ARRIVALS)) for number in range(1, 500, 2)]
+
 TABLES = {
     "stores": STORES,
     "products": PRODUCTS,
@@ -280,4 +291,5 @@ TABLES = {
     "vendor_offers": VENDOR_OFFERS,
     "cart_visits": CART_VISITS,
     "landing_lines": LANDING_LINES,
+    "order_arrivals": ORDER_ARRIVALS,
 }

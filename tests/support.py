@@ -15,9 +15,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.sources.schemas import SOURCE_TABLES
 from tillworks.sources.stored import Table
+from tillworks.streaming.base import Stream
 
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
@@ -111,3 +113,33 @@ def stop_before_writing(table_name: str):
 
     with mock.patch.object(Table, "_write", stopping), pytest.raises(Exception, match=table_name):
         yield
+
+
+def deliver(job: Stream, lines: DataFrame) -> StreamingQuery:
+    """Let ``lines`` land, and restart the streaming job to catch up with them."""
+    lines.write.mode("append").parquet(job.landing_dir)
+    return job.catch_up()
+
+
+def stop_before_last_commit(job: Stream, *sink_logs: str) -> None:
+    """Leave a job as a stop would after its last batch wrote its files, but before Spark logged it as done."""
+    logs = [Path(job.checkpoint_dir, "commits"), *map(Path, sink_logs)]
+    last = max(int(entry.name) for entry in logs[0].iterdir() if entry.name.isdigit())
+    for log in logs:
+        (log / str(last)).unlink()
+        (log / f".{last}.crc").unlink(missing_ok=True)
+
+
+def shuffled_rows(collected: DataFrame) -> list[int]:
+    """The number of rows in each shuffle of a DataFrame that has been collected."""
+
+    def below(node) -> list[int]:
+        name = node.getClass().getSimpleName()
+        if name == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if name.endswith("QueryStageExec"):
+            return below(node.plan())
+        own = [node.metrics().apply("shuffleRecordsWritten").value()] if name == "ShuffleExchangeExec" else []
+        return own + [rows for index in range(node.children().size()) for rows in below(node.children().apply(index))]
+
+    return below(collected._jdf.queryExecution().executedPlan())

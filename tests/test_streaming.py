@@ -11,7 +11,17 @@ import pytest
 
 from tests import awkward
 from tests.by_hand import Stockroom, in_time_order
-from tests.support import assert_rows, line, records_in, run_sql, stop_before_writing, table, write_tables
+from tests.support import (
+    assert_rows,
+    deliver,
+    line,
+    records_in,
+    run_sql,
+    stop_before_last_commit,
+    stop_before_writing,
+    table,
+    write_tables,
+)
 from tillworks.plans import stated_sql
 from tillworks.plans.streams import jobs
 from tillworks.sources import folders
@@ -31,11 +41,6 @@ def _folders(tmp_path):
     return str(tmp_path / "landing"), str(tmp_path / "job")
 
 
-def _deliver(job, lines):
-    lines.write.mode("append").parquet(job.landing_dir)
-    job.catch_up()
-
-
 def _stated(data_dir, name):
     return run_sql(data_dir, stated_sql(name))[1]
 
@@ -54,7 +59,9 @@ def test_stock_by_date_equals_the_replay_of_the_whole_history(spark, sample_dir,
     assert_rows(log.drop("vendor_unique_id"), expected.log())
 
 
-def test_stock_by_arrival_follows_line_numbers_through_shuffled_dates(strained, awkward_dir):
+def test_stock_by_arrival_follows_line_numbers_through_shuffled_dates(strained, tmp_path):
+    without_arrivals = {name: rows for name, rows in awkward.TABLES.items() if name != "order_arrivals"}
+    awkward_dir = write_tables(tmp_path, **without_arrivals)
     lines = sorted(records_in(awkward_dir, "order_lines"), key=lambda row: int(row["line_order_id"][3:]))
     stockroom = _by_hand(awkward_dir, lines)
     assert sorted(stockroom.totals()) != sorted(_by_hand(awkward_dir, in_time_order(lines)).totals())
@@ -84,9 +91,9 @@ def test_a_late_line_fires_the_missed_restock_and_takes_its_older_goods_first(sp
 def test_stock_survives_a_stop_between_its_writes_and_a_date_split_between_deliveries(spark, awkward_dir, tmp_path):
     lines = in_time_order(awkward.ORDER_LINES)
     job = StockKeeper(spark, *_folders(tmp_path), *read_tables(spark, awkward_dir, "restock_schedule", "products"))
-    _deliver(job, table(spark, "order_lines", lines[:200]))
+    deliver(job, table(spark, "order_lines", lines[:200]))
     with stop_before_writing("inventory_log"):
-        _deliver(job, table(spark, "order_lines", lines[195:]))
+        deliver(job, table(spark, "order_lines", lines[195:]))
     job.catch_up()
     expected = _by_hand(awkward_dir, lines)
     assert_rows(job.totals(), expected.totals())
@@ -96,8 +103,8 @@ def test_stock_survives_a_stop_between_its_writes_and_a_date_split_between_deliv
 def test_a_restock_fires_once_although_the_job_stops_after_recording_its_day(spark, awkward_dir, halves, tmp_path):
     job = RestockTrigger(spark, *_folders(tmp_path), *read_tables(spark, awkward_dir, "restock_schedule", "products"))
     with stop_before_writing("inventory"):
-        _deliver(job, halves[0])
-    _deliver(job, halves[1])
+        deliver(job, halves[0])
+    deliver(job, halves[1])
     assert_rows(job.fired_restocks(), _stated(awkward_dir, "stream_restock_trigger"))
     restocks = [entry for entry in _by_hand(awkward_dir, awkward.ORDER_LINES).log() if entry[2] == "Restock"]
     assert_rows(job.log.read().drop("vendor_unique_id"), restocks)
@@ -108,17 +115,24 @@ def _apply_with_a_replayed_batch(job, halves):
         job.apply(halves[number], f"batch_{number}")
 
 
+def _deliver_with_a_replayed_batch(job, halves):
+    deliver(job, halves[0])
+    deliver(job, halves[1])
+    stop_before_last_commit(job)
+    job.catch_up()
+
+
 def test_days_are_recorded_once(spark, awkward_dir, halves, tmp_path):
     job = DayTracker(spark, *_folders(tmp_path))
-    _apply_with_a_replayed_batch(job, halves)
-    assert_rows(job.days.read(), _stated(awkward_dir, "stream_day_tracker"))
+    _deliver_with_a_replayed_batch(job, halves)
+    assert_rows(job.read(), _stated(awkward_dir, "stream_day_tracker"))
 
 
 def test_lines_are_priced_once(spark, awkward_dir, halves, tmp_path):
     static = read_tables(spark, awkward_dir, "products", "shoppers", "calendar_events")
     job = LinePricer(spark, *_folders(tmp_path), *static)
-    _apply_with_a_replayed_batch(job, halves)
-    assert_rows(job.priced.read().drop("order_date"), _stated(awkward_dir, "stream_line_discounts"))
+    _deliver_with_a_replayed_batch(job, halves)
+    assert_rows(job.read().drop("order_date", "month"), _stated(awkward_dir, "stream_line_discounts"))
 
 
 def test_period_sales_count_each_delivery_once(spark, awkward_dir, halves, tmp_path):
@@ -145,7 +159,7 @@ def test_a_job_goes_live_where_its_backfill_ended(spark, awkward_dir, tmp_path):
         query.processAllAvailable()
     finally:
         query.stop()
-    assert_rows(job.days.read(), [*history, (date(2025, 2, 1),)])
+    assert_rows(job.read(), [*history, (date(2025, 2, 1),)])
 
 
 def test_files_dropped_into_the_folder_are_loaded_once_across_a_stop(spark, awkward_dir, tmp_path):

@@ -157,6 +157,30 @@ def audit_trail(ledger: DataFrame) -> DataFrame:
     return logged.where(F.col("log_quantity").isNotNull())
 
 
+def stockouts(ledger: DataFrame) -> DataFrame:
+    """Each spell between two deliveries of a product in which it lost demand.
+
+    ``restocked_on`` is the day of the delivery that ended it, and null while it lasts.
+    """
+    # A product has at most one row per calendar day.
+    by_day, delivered_on = Window.partitionBy("product_id").orderBy("day"), F.when(F.col("received") > 0, F.col("day"))
+    lost_on = F.when(F.col("lost") > 0, F.col("day"))
+    return (
+        ledger.where((F.col("received") > 0) | (F.col("lost") > 0))
+        .withColumn("stocked_on", F.max(delivered_on).over(by_day))
+        .groupBy("product_id", "stocked_on")
+        .agg(
+            F.min(lost_on).alias("first_day"),
+            F.max(lost_on).alias("last_day"),
+            F.count(lost_on).alias("days_with_loss"),
+            F.sum("lost").alias("lost"),
+        )
+        .withColumn("restocked_on", F.lead("stocked_on").over(Window.partitionBy("product_id").orderBy("stocked_on")))
+        .where(F.col("lost") > 0)
+        .drop("stocked_on")
+    )
+
+
 def _movement_sums() -> list[Column]:
     return [unit_sum(name).alias(name) for name in MOVEMENTS]
 

@@ -79,12 +79,16 @@ def plan_from_sales(order_lines: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def period_start(anchor: datetime) -> Column:
+    """The moment at which a line's restock period starts, if all periods are counted from ``anchor``."""
+    return _period_date(store_time(anchor)).cast("timestamp_ntz") + time_of_day(store_time(anchor))
+
+
 def period_sales(order_lines: DataFrame, products: DataFrame, anchor: datetime) -> DataFrame:
     """Lines and units per product and restock period, with all periods counted from a fixed ``anchor``."""
-    start = _period_date(store_time(anchor)).cast("timestamp_ntz") + time_of_day(store_time(anchor))
     return (
         _lines_with_period(order_lines, products)
-        .groupBy("product_id", start.alias("period_start"), "period_days")
+        .groupBy("product_id", period_start(anchor).alias("period_start"), "period_days")
         .agg(F.count("*").alias("lines"), F.sum("quantity").alias("total_sold"))
     )
 

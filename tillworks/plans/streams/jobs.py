@@ -6,14 +6,28 @@ with ``start()``. Running a backfill into the same folder again only finishes wh
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.functions.dates import TRADING_YEAR
+from tillworks.operators import replay
 from tillworks.operators.records import ORDER_FILES, lines_of
 from tillworks.sources.inputs import has_table, read_table, read_tables
 from tillworks.sources.landing import read_landing
-from tillworks.streaming.backfill import by_file_name, feed_files, feed_order_lines, in_any_order, in_ascending_order
+from tillworks.streaming.backfill import (
+    between_times,
+    by_file_name,
+    feed_files,
+    feed_order_lines,
+    in_any_order,
+    in_ascending_order,
+)
+from tillworks.streaming.closing import DELAY, PeriodCloser
 from tillworks.streaming.files import OrderFileLoader
+from tillworks.streaming.live_stock import LiveStock
+from tillworks.streaming.once import UniqueLines
 from tillworks.streaming.sales import DayTracker, LinePricer, PeriodSales
 from tillworks.streaming.stock import RestockTrigger, StockKeeper, arrival_time_order, date_order, line_number_order
 from tillworks.workspace import output_folder, stage
@@ -25,11 +39,33 @@ def _folders(spark: SparkSession, out_dir: str | None, name: str) -> tuple[str,
     return f"{root}/landing", root
 
 
+def _by_hour(lines: DataFrame) -> list[DataFrame]:
+    return in_ascending_order(lines, date_order() * 24 + F.hour("order_datetime"))
+
+
+def _with_arrival_times(spark: SparkSession, data_dir: str, lines: DataFrame) -> DataFrame:
+    return stage(lines.join(read_table(spark, data_dir, "order_arrivals"), "line_order_id", "left"))
+
+
+def _live_stock(spark: SparkSession, data_dir: str, out_dir: str | None) -> LiveStock:
+    lines, schedule, products = read_tables(spark, data_dir, "order_lines", "restock_schedule", "products")
+    job = LiveStock(spark, *_folders(spark, out_dir, "live_stock"), schedule, products)
+    feed_order_lines(job, _by_hour(lines))
+    return job
+
+
+def stream_unique_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Pass every order line on once, however often and however late it is sent."""
+    job = UniqueLines(spark, *_folders(spark, out_dir, "unique_lines"))
+    feed_order_lines(job, in_any_order(read_table(spark, data_dir, "order_lines")))
+    return job.read().drop("month")
+
+
 def stream_day_tracker(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Record each trading day once, as its first order line streams in."""
     job = DayTracker(spark, *_folders(spark, out_dir, "day_tracker"))
     feed_order_lines(job, in_any_order(read_table(spark, data_dir, "order_lines")))
-    return job.days.read()
+    return job.read()
 
 
 def stream_line_discounts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -37,7 +73,7 @@ def stream_line_discounts(spark: SparkSession, data_dir: str, out_dir: str | Non
     static = read_tables(spark, data_dir, "products", "shoppers", "calendar_events")
     job = LinePricer(spark, *_folders(spark, out_dir, "line_pricer"), *static)
     feed_order_lines(job, in_any_order(read_table(spark, data_dir, "order_lines")))
-    return job.priced.read().drop("order_date")
+    return job.read().drop("order_date", "month")
 
 
 def stream_period_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -47,6 +83,23 @@ def stream_period_sales(spark: SparkSession, data_dir: str, out_dir: str | None
     return job.sales.read().drop("day")
 
 
+def stream_closed_periods(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, delay: str = DELAY, year: int = TRADING_YEAR
+) -> DataFrame:
+    """Close each product's restock periods by a watermark, and report their final sales beside the late lines.
+
+    The lines land by their times in order_arrivals or, without one, when they were sold. The job
+    catches up after every four months of ``year``.
+    """
+    lines, products = read_tables(spark, data_dir, "order_lines", "products")
+    arrived = F.col("order_datetime")
+    if has_table(spark, data_dir, "order_arrivals"):
+        lines, arrived = _with_arrival_times(spark, data_dir, lines), F.coalesce("arrived_at", "order_datetime")
+    job = PeriodCloser(spark, *_folders(spark, out_dir, "closed_periods"), products, delay)
+    feed_order_lines(job, between_times(lines, arrived, [datetime(year, month, 1) for month in (5, 9)]))
+    return job.reconciled()
+
+
 def stream_restock_trigger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fire each scheduled restock exactly once, when the first order line of its day streams in."""
     lines, schedule, products = read_tables(spark, data_dir, "order_lines", "restock_schedule", "products")
@@ -59,11 +112,20 @@ def stream_inventory(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Keep every product's stock current as orders stream in by date, with restocks and expiry."""
     lines, schedule, products = read_tables(spark, data_dir, "order_lines", "restock_schedule", "products")
     job = StockKeeper(spark, *_folders(spark, out_dir, "stock_by_date"), schedule, products)
-    hour = date_order() * 24 + F.hour("order_datetime")
-    feed_order_lines(job, in_ascending_order(lines, hour))
+    feed_order_lines(job, _by_hour(lines))
     return job.totals()
 
 
+def stream_live_inventory(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep every product's lots in keyed state as orders stream in by date, and list the batches on hand."""
+    return _live_stock(spark, data_dir, out_dir).inventory()
+
+
+def stream_stockouts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Follow the live stock, and list each spell in which a product turned demand away, until its next delivery."""
+    return replay.stockouts(_live_stock(spark, data_dir, out_dir).ledger())
+
+
 def stream_inventory_late_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep stock in strict order of arrival: a late line takes today's stock and may fire a missed restock.
 
@@ -72,8 +134,7 @@ def stream_inventory_late_orders(spark: SparkSession, data_dir: str, out_dir: st
     lines, schedule, products = read_tables(spark, data_dir, "order_lines", "restock_schedule", "products")
     arrival = line_number_order()
     if has_table(spark, data_dir, "order_arrivals"):
-        lines = lines.join(read_table(spark, data_dir, "order_arrivals"), "line_order_id", "left")
-        lines, arrival = stage(lines), arrival_time_order()
+        lines, arrival = _with_arrival_times(spark, data_dir, lines), arrival_time_order()
     job = StockKeeper(spark, *_folders(spark, out_dir, "stock_by_arrival"), schedule, products, arrival=arrival)
     feed_order_lines(job, in_ascending_order(lines, arrival))
     return job.totals().join(job.lateness(), "product_id", "left").fillna(0)

@@ -29,6 +29,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def make(spark: SparkSession, folder: str) -> None:
+    """Create ``folder`` unless it exists."""
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+
+
 def _paths_of(spark: SparkSession, entries) -> list[str]:
     """The paths of a listing, fetched as one string, since every call into the JVM is a round trip."""
     if not entries:

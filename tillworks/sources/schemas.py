@@ -15,6 +15,7 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampNTZType,
+    TimestampType,
 )
 
 TEXT = StringType()
@@ -24,6 +25,7 @@ DOUBLE = DoubleType()
 FLAG = BooleanType()
 DATE = DateType()
 TIME = TimestampNTZType()
+INSTANT = TimestampType()
 RATE = DecimalType(5, 2)
 PRICE = DecimalType(10, 2)
 WIDE_PRICE = DecimalType(18, 2)

@@ -1,6 +1,6 @@
-"""Structured Streaming jobs that keep tables current as orders arrive.
+"""Structured Streaming jobs that keep tables current as orders arrive. None drops a line for being late.
 
-No order may be dropped for being late, so a watermark could never release any state. The jobs
-keep what they must remember in their own tables instead, and label every write with its
-micro-batch. A batch that Spark replays after a stop then completes only its missing writes.
+What a job must remember for each key lives in Spark's state store, so a micro-batch costs what it
+delivers. Results that only grow go through Spark's file sink. Where a batch changes stored rows or
+several tables, each write is labelled with the batch, and a replay completes only the missing ones.
 """

@@ -7,16 +7,18 @@ landing folder, and the job is restarted from its checkpoint to catch up with it
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.functions.dates import store_time
 from tillworks.functions.draws import random_bits
 from tillworks.sources import folders
 from tillworks.sources.landing import write_files
-from tillworks.streaming.base import StreamJob
+from tillworks.streaming.base import Stream
 from tillworks.streaming.files import OrderFileLoader
 from tillworks.workspace import side_by_side
 
@@ -36,6 +38,12 @@ def in_ascending_order(rows: DataFrame, position: Column, deliveries: int = DELI
     return _cut_at(rows, position, [lowest, *[cut for cut in cuts if cut > lowest]] if cuts else [])
 
 
+def between_times(rows: DataFrame, moment: Column, cuts: Sequence[datetime]) -> list[DataFrame]:
+    """The deliveries of a job that catches up at each of the ``cuts`` of the non-null ``moment``, and at the end."""
+    delivery_no = sum(((moment >= store_time(cut)).cast("int") for cut in cuts), F.lit(0))
+    return [rows.where(delivery_no == number) for number in range(len(cuts) + 1)]
+
+
 def by_file_name(landing_lines: DataFrame, deliveries: int = DELIVERIES) -> list[DataFrame]:
     """Up to ``deliveries`` consecutive ranges of whole files."""
     names = landing_lines.select("file_name").distinct().repartitionByRange(deliveries, "file_name")
@@ -50,7 +58,7 @@ def _cut_at(rows: DataFrame, position: Column, starts: list) -> list[DataFrame]:
 
 
 def _feed(
-    job: StreamJob, deliveries: Iterable[DataFrame], write: Callable[[DataFrame, str], None], watched_dir: str
+    job: Stream, deliveries: Iterable[DataFrame], write: Callable[[DataFrame, str], None], watched_dir: str
 ) -> None:
     """Write all deliveries at once where the job can't see them, then let them land one by one.
 
@@ -71,7 +79,7 @@ def _feed(
             job.catch_up()
 
 
-def feed_order_lines(job: StreamJob, deliveries: Iterable[DataFrame]) -> None:
+def feed_order_lines(job: Stream, deliveries: Iterable[DataFrame]) -> None:
     """Land each delivery of order lines as Parquet files, and let ``job`` process it."""
     _feed(job, deliveries, lambda rows, folder: rows.write.parquet(folder), job.landing_dir)
 

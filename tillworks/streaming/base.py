@@ -1,20 +1,37 @@
-"""What all streaming jobs share: their folder, their checkpoint and their start."""
+"""What all streaming jobs share: their folder, their checkpoint, their state and their start."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillworks.session import borrowed_settings
+from tillworks.sources import folders, formats
+from tillworks.sources.inputs import parameter_table
 from tillworks.sources.schemas import ORDER_LINES
 from tillworks.sources.stored import Table
 from tillworks.workspace import short_lived_stages
 
+# State stays on the executors' disks instead of their heaps, and a batch saves only its changes to the
+# checkpoint. A session's own values for these settings win.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+RECENT = timedelta(days=1)
 
-class StreamJob(ABC):
-    """Watches ``landing_dir`` and keeps its tables, together with its checkpoint, in ``folder``."""
+_LABEL = "batch_"
+
+
+class Stream(ABC):
+    """Watches ``landing_dir`` and keeps its results, together with its checkpoint, in ``folder``."""
 
     schema = ORDER_LINES
 
@@ -22,29 +39,98 @@ class StreamJob(ABC):
         self.spark = spark
         self.landing_dir = landing_dir
         self.folder = folder
-
-    def table(self, name: str, schema: StructType, partition_by: str | None = None) -> Table:
-        """One of the job's tables. Only this object may write to it, so that no micro-batch has to list it."""
-        return Table(self.spark, f"{self.folder}/{name}", schema, partition_by=partition_by, sole_writer=True)
+        self.checkpoint_dir = f"{folder}/checkpoint"
 
     def source(self) -> DataFrame:
         """The stream: by default Parquet files of order lines. Override it to read from elsewhere."""
         return self.spark.readStream.schema(self.schema).options(recursiveFileLookup=True).parquet(self.landing_dir)
 
+    def recent_rows(self) -> DataFrame:
+        """What has landed lately, as a batch. A stream can't be sampled, so joins look for their hot keys here."""
+        if not folders.exists(self.spark, self.landing_dir):
+            return parameter_table(self.spark, [], self.schema)
+        since = f"{datetime.now(UTC) - RECENT:%Y-%m-%dT%H:%M:%S}"
+        files = self.spark.read.schema(self.schema).options(recursiveFileLookup=True, timeZone="UTC")
+        return files.parquet(self.landing_dir, modifiedAfter=since)
+
+    def plan(self, stream: DataFrame) -> DataFrame:
+        """What the streaming query does with its source. Once it has run, the keys of its state can't change."""
+        return stream
+
+    @abstractmethod
+    def sink(self, rows: DataFrame) -> DataStreamWriter:
+        """Where the rows of the plan go."""
+
+    def start(self, **trigger) -> StreamingQuery:
+        """Start or resume the job. ``trigger`` is as for Spark, such as ``processingTime="1 minute"``."""
+        writer = self.sink(self.plan(self.source())).option("checkpointLocation", self.checkpoint_dir)
+        settings = {name: self.spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
+        with borrowed_settings(self.spark, settings):
+            return (writer.trigger(**trigger) if trigger else writer).start()
+
+    def catch_up(self) -> StreamingQuery:
+        """Process what has landed since the last run, then stop. The finished query tells what it did."""
+        query = self.start(availableNow=True)
+        query.awaitTermination()
+        return query
+
+    def stored_state(self, schema: StructType) -> DataFrame:
+        """The keys and then the values in the plan's only state, after the last finished batch, as ``schema``."""
+        if not any(name.isdigit() for name in folders.names_in(self.spark, f"{self.checkpoint_dir}/commits")):
+            return parameter_table(self.spark, [], schema)
+        state = self.spark.read.format("statestore").load(self.checkpoint_dir)
+        values = "value.groupState.*" if "groupState" in state.schema["value"].dataType.names else "value.*"
+        return state.select("key.*", values).toDF(*schema.names)
+
+
+class AppendJob(Stream):
+    """A job whose plan yields each result row once, so that Spark's file sink can write it exactly once.
+
+    The sink lists its finished files in ``_spark_metadata``. Any Spark reader of ``output_dir``, batch
+    or streaming, follows that list and never sees what a stopped batch has left.
+    """
+
+    output: StructType
+    partition_by: tuple[str, ...] = ()
+
+    @property
+    def output_dir(self) -> str:
+        """The folder of the result."""
+        return f"{self.folder}/output"
+
+    def sink(self, rows: DataFrame) -> DataStreamWriter:
+        files = formats.conformed(rows, self.output).writeStream.format("parquet").option("path", self.output_dir)
+        return files.partitionBy(*self.partition_by) if self.partition_by else files
+
+    def read(self) -> DataFrame:
+        """The rows of all finished batches."""
+        if not folders.exists(self.spark, self.output_dir):
+            return parameter_table(self.spark, [], self.output)
+        return formats.reader(self.spark, "parquet", self.output).load(self.output_dir).select(*self.output.names)
+
+
+class StreamJob(Stream):
+    """A job that applies each micro-batch to stored tables."""
+
+    def table(self, name: str, schema: StructType, partition_by: str | None = None) -> Table:
+        """One of the job's tables. Only this object may write to it, so that no micro-batch has to list it."""
+        return Table(self.spark, f"{self.folder}/{name}", schema, partition_by=partition_by, sole_writer=True)
+
     @abstractmethod
     def apply(self, delivery: DataFrame, label: str) -> None:
-        """Process one micro-batch. Repeating a call, finished or not, must have the effect of one call."""
+        """Process one micro-batch. Repeating a call, finished or not, must have the effect of one call.
+
+        If the plan has state, ``delivery`` must be computed wholly and only once, since that moves the state.
+        """
+
+    def sink(self, rows: DataFrame) -> DataStreamWriter:
+        return rows.writeStream.foreachBatch(self._process)
 
     def _process(self, delivery: DataFrame, batch_id: int) -> None:
         with short_lived_stages():
-            self.apply(delivery, f"batch_{batch_id}")
+            self.apply(delivery, f"{_LABEL}{batch_id}")
 
-    def start(self, **trigger) -> StreamingQuery:
-        """Start or resume the job. ``trigger`` is as for Spark, such as ``processingTime="1 minute"``."""
-        writer = self.source().writeStream.foreachBatch(self._process)
-        writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self) -> None:
-        """Process what has landed since the last run, then stop."""
-        self.start(availableNow=True).awaitTermination()
+def batch_number(label: str) -> int:
+    """Spark's number for the micro-batch with this label."""
+    return int(label.removeprefix(_LABEL))

@@ -7,33 +7,43 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.dates import TRADING_YEAR, order_date
-from tillworks.operators.joins import absent_from
+from tillworks.functions.dates import TRADING_YEAR, month_start, order_date
 from tillworks.operators.pricing import stacked_discounts
 from tillworks.operators.restocking import period_sales
 from tillworks.sources.schemas import DATE, INT, LONG, TEXT, TIME, TOTAL, WIDE_PRICE, record
-from tillworks.sources.stored import MAX_PARTS
-from tillworks.streaming.base import StreamJob
-from tillworks.warehouse.merges import accumulate, insert_missing, touched_partitions
+from tillworks.streaming.base import AppendJob, StreamJob
+from tillworks.streaming.once import first_of_each, new_values
+from tillworks.warehouse.merges import accumulate
 
 # Restock periods are counted from the first opening time of the year.
 FIRST_OPENING = datetime(TRADING_YEAR, 1, 1, 7)
 
 
-class DayTracker(StreamJob):
+class DayTracker(AppendJob):
     """Records each date once, when its first order line arrives, however late that is."""
 
-    def __init__(self, spark: SparkSession, landing_dir: str, folder: str):
-        super().__init__(spark, landing_dir, folder)
-        self.days = self.table("trading_days", record(trading_day=DATE))
+    output = record(trading_day=DATE)
+
+    def plan(self, stream: DataFrame) -> DataFrame:
+        return new_values(stream.withColumn("trading_day", order_date()), ["trading_day"], spread_by="line_order_id")
 
-    def apply(self, delivery: DataFrame, label: str) -> None:
-        days = delivery.select(order_date().alias("trading_day")).distinct()
-        insert_missing(self.days, days, ["trading_day"], label).compact(MAX_PARTS)
 
+class LinePricer(AppendJob):
+    """Prices each order line once, with holiday, promotion and member discounts added together.
 
-class LinePricer(StreamJob):
-    """Prices each order line once, with holiday, promotion and member discounts added together."""
+    Products, shoppers and the calendar are joined inside the streaming plan, as they are when the job
+    starts. ``remember`` bounds the memory of line ids; see ``once.first_of_each``.
+    """
+
+    output = record(
+        line_order_id=TEXT,
+        selling_price=WIDE_PRICE,
+        applied_discount=WIDE_PRICE,
+        discounted_price=TOTAL,
+        order_date=DATE,
+        month=DATE,
+    )
+    partition_by = ("month",)
 
     def __init__(
         self,
@@ -43,26 +53,16 @@ class LinePricer(StreamJob):
         products: DataFrame,
         shoppers: DataFrame,
         events: DataFrame,
+        remember: str | None = None,
     ):
         super().__init__(spark, landing_dir, folder)
-        self.products, self.shoppers, self.events = products, shoppers, events
-        schema = record(
-            line_order_id=TEXT,
-            selling_price=WIDE_PRICE,
-            applied_discount=WIDE_PRICE,
-            discounted_price=TOTAL,
-            order_date=DATE,
-        )
-        self.priced = self.table("priced_lines", schema, partition_by="order_date")
+        self.static, self.remember = (products, shoppers, events), remember
 
-    def apply(self, delivery: DataFrame, label: str) -> None:
-        lines = delivery.select("line_order_id", "order_datetime", "product_id", "customer_id")
-        if self.priced.exists():
-            # The copies of a line share its date, so only the delivery's own dates are searched.
-            days = delivery.select(order_date().alias("order_date"))
-            lines = absent_from(lines, touched_partitions(self.priced, days), ["line_order_id"])
-        priced = stacked_discounts(lines, self.products, self.shoppers, self.events, keys_from=delivery)
-        self.priced.append(priced, label)
+    def plan(self, stream: DataFrame) -> DataFrame:
+        lines = stream.select("line_order_id", "order_datetime", "product_id", "customer_id")
+        lines = first_of_each(lines, ["line_order_id"], remember=self.remember)
+        priced = stacked_discounts(lines, *self.static, keys_from=self.recent_rows())
+        return priced.withColumn("month", month_start(F.col("order_date")))
 
 
 class PeriodSales(StreamJob):

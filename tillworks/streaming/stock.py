@@ -44,7 +44,7 @@ def arrival_time_order() -> Column:
     return F.timestamp_diff("second", store_time(datetime(2000, 1, 1)), F.coalesce("arrived_at", "order_datetime"))
 
 
-class _ScheduledJob(StreamJob):
+class ScheduledJob(StreamJob):
     """A job that fires each date of the delivery schedule once, on that date's first order line."""
 
     def __init__(
@@ -86,7 +86,7 @@ class _ScheduledJob(StreamJob):
         self.log.append(with_any_offer(entries, self.vendor_offers), label)
 
 
-class RestockTrigger(_ScheduledJob):
+class RestockTrigger(ScheduledJob):
     """Books a scheduled date's batches into the inventory when its first order line arrives."""
 
     @cached_property
@@ -114,7 +114,7 @@ class RestockTrigger(_ScheduledJob):
         )
 
 
-class StockKeeper(_ScheduledJob):
+class StockKeeper(ScheduledJob):
     """Keeps every product's stock current, with scheduled restocks, expiry and deduction of orders.
 
     Deliveries count in the order in which they land, and the lines within one by ``arrival``. A late
