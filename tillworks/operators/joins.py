@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.operators.bloom import possible_matches
 from tillworks.operators.hot_keys import find_hot_keys
 from tillworks.sizes import broadcasts_allowed, fits_broadcast, shuffle_partitions, task_count
 from tillworks.workspace import stage
@@ -82,12 +83,14 @@ def flag_orphans(facts: DataFrame, parents: DataFrame, key: str) -> DataFrame:
 
 
 def narrowed_to(existing: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``existing``, or at least its rows whose ``keys`` occur in ``rows``.
+    """At least those rows of ``existing`` whose ``keys`` occur in ``rows``, so that a later join shuffles few others.
 
-    If those are few, their keys are broadcast to pick the matches, so that a later join shuffles only them.
+    The keys are broadcast to pick them: as they are if they are few, and else as a Bloom filter.
     """
     wanted = rows.select(*keys)
-    return existing.join(F.broadcast(wanted), list(keys), "left_semi") if fits_broadcast(wanted) else existing
+    if fits_broadcast(wanted):
+        return existing.join(F.broadcast(wanted), list(keys), "left_semi")
+    return possible_matches(existing, wanted, keys)
 
 
 def absent_from(rows: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:

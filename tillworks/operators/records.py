@@ -12,7 +12,7 @@ from tillworks.functions.amounts import quotient
 from tillworks.functions.fields import parse_field, split_fields
 from tillworks.operators.audits import any_of
 from tillworks.operators.groups import first_per_key, last_per_key
-from tillworks.operators.joins import absent_from, flag_orphans, lookup, measured
+from tillworks.operators.joins import flag_orphans, lookup, measured
 from tillworks.operators.ordering import number_rows
 from tillworks.sources.constraints import RULES, Rules
 from tillworks.sources.schemas import ORDER_LINES, PRICE_RULES, SHOPPERS
@@ -106,7 +106,7 @@ def refused(records: DataFrame, loaded: DataFrame, kind: FileKind) -> DataFrame:
     """
     readable = F.col("reason").isNull() | (F.col("reason") == UNKNOWN_PRODUCT)
     keyed = records.withColumn(kind.rules.key, F.when(readable, F.col(kind.rules.key)))
-    return absent_from(keyed, loaded, [*PLACE, kind.rules.key]).select(
+    return keyed.join(loaded, [*PLACE, kind.rules.key], "left_anti").select(
         *PLACE, F.coalesce("reason", F.lit(DUPLICATE)).alias("reason"), "line_text"
     )
 

@@ -73,7 +73,7 @@ class OrderLoad:
         known = self.orders.read_partitions([])
         if self.orders.exists():
             known = narrowed_to(touched_partitions(self.orders, parsed), parsed, ["line_order_id"])
-        self.orders.append(absent_from(records.first_valid(parsed, ORDER_FILES), known, ["line_order_id"]), label)
+        self.orders.append(records.first_valid(parsed, ORDER_FILES).join(known, "line_order_id", "left_anti"), label)
         refused = records.refused(parsed, known.unionByName(self.orders.written(label)), ORDER_FILES)
         self.quarantine.update(records.lines_of(landing_lines, ORDER_FILES), refused)
         return self

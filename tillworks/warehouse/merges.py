@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.operators.bloom import possible_matches
 from tillworks.operators.joins import absent_from
 from tillworks.sources.stored import Table
 from tillworks.workspace import materialize
@@ -17,6 +18,18 @@ def insert_missing(table: Table, rows: DataFrame, keys: Sequence[str], label: st
     return table.append(absent_from(rows, table.read(), keys) if table.exists() else rows, label)
 
 
+def skipped_by_insert(rows: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows``, unique by ``keys``, that ``insert_missing`` would pass over, and what each ``differs_in``.
+
+    That is the list of the columns of ``existing``, where rows with equal keys are copies, whose new
+    value would be lost. Only the stored rows that may match are shuffled.
+    """
+    values = [name for name in existing.columns if name not in keys]
+    stored = possible_matches(existing, rows, keys).distinct().select(*keys, F.struct(*values).alias("_stored"))
+    differing = [F.when(~F.col(name).eqNullSafe(F.col("_stored")[name]), name) for name in values]
+    return rows.join(stored, list(keys)).select(*rows.columns, F.array_compact(F.array(*differing)).alias("differs_in"))
+
+
 def touched_partitions(table: Table, rows: DataFrame) -> DataFrame:
     """For the table's writer: its rows in those partitions that occur in ``rows``. The others aren't read.
 
