@@ -26,6 +26,7 @@ from tillworks.functions.dates import (
 from tillworks.functions.labels import sections
 from tillworks.operators.groups import each_line_once
 from tillworks.operators.joins import lookup
+from tillworks.operators.pricing import selling_price
 from tillworks.sources.inputs import parameter_table
 from tillworks.sources.schemas import TEXT, TOTAL, record
 
@@ -187,3 +188,23 @@ def daily_control_totals(order_lines: DataFrame) -> DataFrame:
         F.count_if("money_return").alias("refunds"),
         F.max("order_datetime").alias("last_order"),
     )
+
+
+def product_earnings(sales: DataFrame) -> DataFrame:
+    """Per product: revenue, cost and margin of its lines with a price, and how many went below cost or list price.
+
+    ``sales`` are distinct order lines with their product's columns. Without a cost price, cost and margin are null.
+    """
+    return (
+        sales.where(F.col("final_price").isNotNull())
+        .groupBy("product_id", "category")
+        .agg(
+            F.count("*").alias("lines"),
+            F.count_if(F.col("final_price") < F.col("cost_price")).alias("lines_below_cost"),
+            F.count_if(F.col("final_price") < selling_price()).alias("lines_below_list"),
+            F.sum("quantity").alias("units"),
+            money_sum(charged_total()).alias("revenue"),
+            F.sum(F.col("quantity") * F.col("cost_price")).cast(TOTAL).alias("cost"),
+        )
+        .withColumn("margin", (F.col("revenue") - F.col("cost")).cast(TOTAL))
+    )

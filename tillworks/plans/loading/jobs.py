@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.amounts import money_sum
 from tillworks.functions.dates import order_date
-from tillworks.operators import records
+from tillworks.operators import records, sales
 from tillworks.operators.groups import each_line_once
 from tillworks.operators.joins import absent_from
 from tillworks.operators.profiling import row_counts
@@ -28,23 +30,27 @@ from tillworks.sources.schemas import (
 )
 from tillworks.sources.stored import Table
 from tillworks.warehouse import files
-from tillworks.warehouse.merges import insert_missing
+from tillworks.warehouse.catalog import Catalog
+from tillworks.warehouse.merges import insert_missing, skipped_by_insert
 from tillworks.warehouse.running import RunningWarehouse
 from tillworks.warehouse.tables import (
+    DATE_COLUMN,
     FROM_BUILD,
     WAREHOUSE_TABLES,
     Warehouse,
     delete_with_dependents,
     dependent_tables,
     partition_column,
+    refuse_repeated_keys,
     with_order_dates,
 )
 from tillworks.workspace import output_folder, stage
 
 
-def _landed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def _landed_orders(spark: SparkSession, data_dir: str, products: DataFrame | None = None) -> DataFrame:
     """The first valid line of each line id in the order files."""
-    parsed = records.parse(read_landing(spark, data_dir), ORDER_FILES, read_table(spark, data_dir, "products"))
+    products = read_table(spark, data_dir, "products") if products is None else products
+    parsed = records.parse(read_landing(spark, data_dir), ORDER_FILES, products)
     return records.first_valid(stage(parsed.drop("line_text")), ORDER_FILES)
 
 
@@ -76,6 +82,43 @@ def load_warehouse(
     return warehouse.load(with_order_dates(sources), load_id)
 
 
+def _catalog(spark: SparkSession, folder: str, database: str | None) -> Catalog:
+    return Catalog(spark, f"{folder}/catalog", database or f"retail_{hashlib.sha256(folder.encode()).hexdigest()[:12]}")
+
+
+def catalog_warehouse(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Load the warehouse, publish it as bucketed SQL tables, insert the landed order lines, and count the rows.
+
+    By default the ``database`` is named after the folder, so that two warehouses of one session never meet.
+    """
+    folder, sources = output_folder(spark, out_dir), read_named(spark, data_dir, WAREHOUSE_TABLES)
+    load_id = folders.fingerprint(spark, [table_path(spark, data_dir, name) for name in sources])
+    warehouse, catalog = Warehouse(spark, f"{folder}/warehouse"), _catalog(spark, folder, database)
+    warehouse.load(with_order_dates(sources), load_id)
+    catalog.publish({name: table.read() for name, table in warehouse.tables.items()}, load_id)
+    landed = _landed_orders(spark, data_dir, catalog.table("products"))
+    catalog.insert_lines(landed.withColumn(DATE_COLUMN, order_date()))
+    return row_counts(table_rows={name: catalog.table(name) for name in WAREHOUSE_TABLES})
+
+
+def product_profitability(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Report what each product earned at the tills, from the bucketed tables and without shuffling an order line.
+
+    It reads what ``catalog_warehouse`` left in ``out_dir``, and runs that job first if there is nothing.
+    """
+    folder = output_folder(spark, out_dir)
+    catalog = _catalog(spark, folder, database)
+    if catalog.definitions.exists():
+        catalog.attach()
+    else:
+        catalog_warehouse(spark, data_dir, folder, database)
+    return sales.product_earnings(catalog.table("sales"))
+
+
 def load_built_tables(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, load_id: str | None = None
 ) -> DataFrame:
@@ -89,10 +132,8 @@ def load_built_tables(
     sources = {name: Export(spark, folder, name, schema).read() for name, schema in BUILT_TABLES.items()}
     sources["products"] = read_table(spark, data_dir, "products")
     load_id = load_id or folders.fingerprint(spark, [table_path(spark, data_dir, name) for name in build.BUILD_INPUTS])
-    counts = Warehouse(spark, f"{folder}/built_warehouse", FROM_BUILD).load(sources, load_id)
-    repeated_keys = F.raise_error(F.concat(F.lit("The build repeats a key of "), "table_name"))
-    rows_loaded = F.when(F.col("rows_duplicate") == 0, F.col("rows_loaded")).otherwise(repeated_keys)
-    return counts.withColumn("rows_loaded", rows_loaded).drop("rows_duplicate")
+    refuse_repeated_keys(sources, FROM_BUILD.rules)
+    return Warehouse(spark, f"{folder}/built_warehouse", FROM_BUILD).load(sources, load_id).drop("rows_duplicate")
 
 
 def cascade_delete(spark: SparkSession, data_dir: str, out_dir: str | None = None, category: str = "Low") -> DataFrame:
@@ -178,6 +219,13 @@ def merge_order_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
+def resent_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the landed lines that a merge skips because their id is stored, with the columns in which they differ."""
+    stored = read_table(spark, data_dir, "order_lines")
+    skipped = skipped_by_insert(_landed_orders(spark, data_dir), stored, ["line_order_id"])
+    return skipped.select("line_order_id", "file_name", "line_no", "differs_in")
+
+
 def merge_customer_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add newly registered customers from the landed files; known customers keep their data."""
     folder = output_folder(spark, out_dir)

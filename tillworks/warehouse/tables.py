@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from tillworks.functions.dates import order_date
 from tillworks.operators.audits import with_violation
 from tillworks.operators.groups import one_per_key
-from tillworks.operators.joins import lookup, measured
+from tillworks.operators.joins import lookup, measured, union_all
 from tillworks.operators.profiling import row_counts
 from tillworks.sources.constraints import BUILT_RULES, BUILT_SOURCES, RULES, Rules, stored_schema
 from tillworks.sources.jdbc import append_to_database
@@ -66,6 +66,17 @@ def partition_column(schema: StructType) -> str | None:
     return DATE_COLUMN if DATE_COLUMN in schema.names else None
 
 
+def refuse_repeated_keys(sources: Mapping[str, DataFrame], rules: Mapping[str, Rules]) -> None:
+    """Raise a ``ValueError`` that names the tables in which a key occurs twice, if there are any."""
+    keys = {name: [rules[name].key, *rules[name].key_with] for name in sources if rules[name].key}
+    repeats = union_all(
+        sources[name].dropna(subset=key).groupBy(*key).count().where(F.col("count") > 1).select(F.lit(name).alias("name"))
+        for name, key in keys.items()
+    )
+    if names := sorted(name for (name,) in repeats.distinct().collect()):
+        raise ValueError(f"A key is repeated in {', '.join(names)}")
+
+
 class Warehouse:
     """The typed tables in ``folder``, and for each a quarantine of the rows that it refused."""
 
