@@ -15,6 +15,7 @@ FITS = (
     "cart_linear_coefficients",
     "cart_residual_histogram",
     "cart_forest_predictions",
+    "cart_forest_out_of_bag",
     "cart_boosted_predictions",
     "cart_feature_importance",
     "cart_saved_model_scoring",
@@ -23,6 +24,7 @@ FIXED_ROWS = {
     "build_all_tables": 13,
     "discount_windows": 3 * 366,
     "load_warehouse": 7,
+    "catalog_warehouse": 7,
     "load_built_tables": 13,
     "cascade_delete": 6,
     "price_what_if": 8,

@@ -7,11 +7,16 @@ from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression, RandomForestRegressor
+from pyspark.sql import functions as F
 
 from tests.support import assert_rows, table, write_tables
-from tillworks.models import evaluation
+from tillworks.models import evaluation, forest
 from tillworks.models.features import INPUTS, feature_matrix
-from tillworks.models.regressors import CartModel, TrainingSet
+from tillworks.models.regressors import CartModel
+from tillworks.models.stages import VisitEncoder, complete_visits_only
+from tillworks.models.training import TrainingSet
 from tillworks.plans.carts import jobs
 
 
@@ -178,3 +183,92 @@ def test_the_forest_is_the_same_however_the_session_partitions(spark, strained):
         return evaluation.residuals(CartModel.fit("forest", TrainingSet.of(visits), numTrees=5), visits)
 
     assert_rows(predictions(spark, 2), predictions(strained, 5))
+
+
+def test_a_wide_model_has_the_coefficients_of_dense_least_squares(spark):
+    chance = np.random.default_rng(5)
+    family, occasion, sizes = chance.integers(1, 7, 4400), np.arange(4400) % 1100, chance.integers(1, 30, 4400)
+    rows = zip(range(4400), family.tolist(), [0] * 4400, ["High"] * 4400, [f"{n:04d}" for n in occasion], sizes.tolist())
+    visits = table(spark, "cart_visits", [dict(zip(("visit_id", *INPUTS, "cart_size"), row)) for row in rows])
+    dense = np.column_stack([family, np.eye(1100)[occasion, 1:]])
+    dense = (dense - dense.mean(axis=0)) / dense.std(axis=0)
+    expected = np.linalg.solve(dense.T @ dense, dense.T @ (sizes - sizes.mean()))
+    found = CartModel.fit("linear", TrainingSet.of(visits)).coefficients()
+    assert np.abs(np.array(list(found.values())) - expected).max() < 1e-10
+
+
+@pytest.mark.parametrize("kind, settings", [("linear", {}), ("forest", {"numTrees": 3})])
+def test_a_stored_pipeline_scores_raw_visits(spark, tmp_path, kind, settings):
+    visits = table(spark, "cart_visits", VISITS)
+    model = CartModel.fit(kind, TrainingSet.of(table(spark, "cart_visits", TRAIN)), **settings)
+    model.pipeline().save(f"{tmp_path}/model")
+    loaded = PipelineModel.load(f"{tmp_path}/model")
+    scored = loaded.transform(visits)
+    assert scored.columns == [*visits.columns, "prediction"]
+    assert scored.where("prediction IS NOT NULL").count() == len(COMPLETE)
+    assert_rows(scored, model.predict(visits))
+    assert CartModel.from_pipeline(loaded).encoding == model.encoding
+
+
+def test_the_encoder_is_a_stage_of_any_pipeline(spark, tmp_path):
+    regressor = LinearRegression(labelCol="cart_size", solver="normal")
+    Pipeline(stages=[VisitEncoder(), regressor, complete_visits_only()]).save(f"{tmp_path}/unfitted")
+    fitted = Pipeline.load(f"{tmp_path}/unfitted").fit(table(spark, "cart_visits", TRAIN))
+    predicted = fitted.transform(table(spark, "cart_visits", TEST)).select("visit_id", "prediction")
+    assert_rows(predicted, zip((visit["visit_id"] for visit in TEST), (_matrix(TEST) @ SOLUTION).tolist()))
+
+
+@pytest.fixture(scope="module")
+def training(spark):
+    return TrainingSet.of(table(spark, "cart_visits", TRAIN))
+
+
+def _votes(trees, vectors) -> np.ndarray:
+    return np.array([[tree.predict(vector) for vector in vectors] for tree in trees])
+
+
+def test_each_visit_is_drawn_a_poisson_number_of_times_for_each_tree(spark):
+    visits = spark.range(50_000).toDF("visit_id")
+    first, second = np.array(visits.select(forest.times_drawn(F.lit(0)), forest.times_drawn(F.lit(1))).collect()).T
+    assert np.bincount(first)[:4] / len(first) == pytest.approx(np.exp(-1) / np.array([1, 1, 2, 6]), abs=0.007)
+    assert abs(np.corrcoef(first, second)[0, 1]) < 0.015
+
+
+def test_a_tree_is_the_one_that_spark_grows_on_its_sample_of_single_visits(training):
+    ours = forest.fit(training, numTrees=2, maxDepth=4).trees[1]
+    sample = training.encoding.with_vectors(training.rows).withColumn("times", forest.times_drawn(F.lit(1)))
+    plain = DecisionTreeRegressor(labelCol="cart_size", weightCol="times", maxDepth=4).fit(sample.where("times > 0"))
+    votes = _votes([ours, plain], [cell.features for cell in training.cells.collect()])
+    assert votes[0] == pytest.approx(votes[1])
+    assert ours.featureImportances.toArray() == pytest.approx(plain.featureImportances.toArray())
+
+
+def test_the_trees_spread_like_those_of_a_forest_on_single_visits(training):
+    plain = RandomForestRegressor(labelCol="cart_size", numTrees=40, maxDepth=30, featureSubsetStrategy="all", seed=1)
+    forests = forest.fit(training, numTrees=40), plain.fit(training.encoding.with_vectors(training.rows))
+    vectors = [cell.features for cell in training.cells.where("visits > 25").collect()]
+    ours, theirs = (_votes(model.trees, vectors).std(axis=0) for model in forests)
+    assert ours.mean() == pytest.approx(theirs.mean(), rel=0.06)
+    # Forty trees estimate a spread to about a ninth, so the two estimates for a cell differ by about a sixth.
+    assert np.std(np.log(ours / theirs)) < 0.2
+
+
+def test_a_visit_is_predicted_out_of_bag_by_the_trees_that_never_drew_it(training):
+    predicted = {row.visit_id: row for row in forest.out_of_bag(training, numTrees=12).collect()}
+    assert set(predicted) == {visit["visit_id"] for visit in TRAIN}
+    errors = [row.residual for row in predicted.values() if row.trees]
+    assert np.sqrt(np.mean(np.square(errors))) == pytest.approx(2.1, abs=0.1)
+
+    trees = forest.fit(training, numTrees=12).trees
+    draws = F.array(*[forest.times_drawn(F.lit(number)) for number in range(12)])
+    for visit in training.encoding.with_vectors(training.rows).withColumn("draws", draws).head(25):
+        votes = [tree.predict(visit.features) for tree, times in zip(trees, visit.draws) if not times]
+        mean = float(np.mean(votes)) if votes else None
+        spread = float(np.std(votes, ddof=1)) if len(votes) > 1 else None
+        assert_rows([predicted[visit.visit_id][2:5]], [(len(votes), mean, spread)])
+
+
+def test_a_forest_grows_on_a_single_visit(spark):
+    visits = table(spark, "cart_visits", TRAIN[:1])
+    model = CartModel.fit("forest", TrainingSet.of(visits), numTrees=10)
+    assert evaluation.residuals(model, visits).first().residual == 0

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.models.features import INPUTS, LABEL
-from tillworks.models.regressors import CartModel, TrainingSet
+from tillworks.models.regressors import CartModel
+from tillworks.models.training import TrainingSet
 from tillworks.operators.distributions import density_curves, histogram
 from tillworks.operators.joins import union_all
 from tillworks.sources.inputs import parameter_table

@@ -1,11 +1,4 @@
-"""Fitting, storing and applying the cart-size models.
-
-All inputs are discrete, so billions of visits fall into a few thousand cells of equal features.
-Under squared error, a cell's mean label weighted by its visits gives the same coefficients and the
-same splits as the visits themselves. The visits are therefore read once, and the hundreds of passes
-that the tree models need run over the cells. The forest alone differs from one grown on the visits:
-it resamples random parts of cells rather than single visits.
-"""
+"""Fitting, storing and applying the cart-size models."""
 
 from __future__ import annotations
 
@@ -15,74 +8,27 @@ from functools import partial
 
 import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import (
-    GBTRegressionModel,
-    GBTRegressor,
-    LinearRegression,
-    RandomForestRegressor,
-    RegressionModel,
-)
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from tillworks.functions.draws import SEED, random_bits
-from tillworks.models.features import INPUTS, LABEL, Encoding, Feature, has_inputs
-from tillworks.sources.inputs import parameter_table
-from tillworks.sources.schemas import DOUBLE, INT, TEXT, record
-from tillworks.workspace import materialize, side_by_side
-
-REGRESSORS = {
-    # Iterations and tolerance matter only for very many or linearly dependent features, which are solved iteratively.
-    "linear": partial(LinearRegression, solver="normal", regParam=0.0, maxIter=1000, tol=1e-14),
-    "forest": partial(
-        RandomForestRegressor, numTrees=100, maxDepth=30, featureSubsetStrategy="all", cacheNodeIds=True, seed=SEED
-    ),
-    "boosted_shallow": partial(GBTRegressor, maxIter=100, stepSize=0.1, maxDepth=3, seed=SEED),
-    "boosted_deep": partial(GBTRegressor, maxIter=100, stepSize=0.1, maxDepth=5, seed=SEED),
-}
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RegressionModel
+from pyspark.sql import DataFrame
 
-# The forest resamples its input rows. Cutting each cell into random parts lets it resample a cell's
-# visits, where it would otherwise keep or drop them all together.
-PARTS_PER_CELL = 8
-CELLS_PER_TASK = 10_000
-# The normal equations need a matrix of this many features squared in every task; wider models use L-BFGS.
-MAX_DIRECT_FEATURES = 1024
+from tillworks.functions.draws import SEED
+from tillworks.models import forest, least_squares
+from tillworks.models.features import Encoding
+from tillworks.models.stages import VisitEncoderModel, complete_visits_only
+from tillworks.models.training import TrainingSet
+from tillworks.workspace import side_by_side
 
-_ENCODING = record(position=INT, column=TEXT, level=TEXT, mean=DOUBLE, std=DOUBLE)
 
+def _boost(training: TrainingSet, **settings) -> GBTRegressionModel:
+    return GBTRegressor(weightCol="visits", **settings).fit(training.examples())
 
-@dataclass(frozen=True)
-class TrainingSet:
-    """The training visits as weighted ``cells``, with the encoding and the mean label found on them."""
-
-    cells: DataFrame
-    encoding: Encoding
-    visits: int
-    mean_label: float
 
-    @classmethod
-    def of(cls, visits: DataFrame) -> TrainingSet:
-        """Condense ``visits``, which must all be complete and labelled."""
-        part = F.pmod(random_bits("cell_part", "visit_id"), F.lit(PARTS_PER_CELL)).alias("part")
-        cells = visits.groupBy(*INPUTS, part).agg(F.count("*").alias("visits"), F.sum(LABEL).alias("items"))
-        cells = materialize(cells)
-        n_cells, count, items = cells.agg(F.count("*"), F.sum("visits"), F.sum("items")).first()
-        if not count:
-            raise ValueError("There are no complete, labelled visits to train on")
-        encoding = Encoding.fit(cells, F.col("visits"))
-        # The seeded resampling must meet the same cells in the same order, whatever the session's settings.
-        dealt = encoding.with_vectors(cells).repartition(n_cells // CELLS_PER_TASK + 1, *INPUTS, "part")
-        return cls(materialize(dealt.sortWithinPartitions(*INPUTS, "part")), encoding, count, items / count)
-
-    def examples(self) -> DataFrame:
-        """The cells as Spark ML takes them: ``features``, the mean ``label`` and ``visits`` as the weight."""
-        label = F.col("items") / F.col("visits")
-        return self.cells.select("features", label.alias("label"), "visits")
-
-    def baseline_error(self) -> float:
-        """The mean squared error over the examples of always predicting the mean label."""
-        squares = F.sum(F.col("visits") * (F.col("label") - self.mean_label) ** 2)
-        return self.examples().agg(squares).first()[0] / self.visits
+REGRESSORS = {
+    "linear": least_squares.fit,
+    "forest": forest.fit,
+    "boosted_shallow": partial(_boost, maxIter=100, stepSize=0.1, maxDepth=3, seed=SEED),
+    "boosted_deep": partial(_boost, maxIter=100, stepSize=0.1, maxDepth=5, seed=SEED),
+}
 
 
 @dataclass(frozen=True)
@@ -94,17 +40,24 @@ class CartModel:
 
     @classmethod
     def fit(cls, kind: str, training: TrainingSet, **settings) -> CartModel:
-        """Fit one of ``REGRESSORS``, with any of Spark ML's ``settings`` changed."""
+        """Fit one of ``REGRESSORS``. The ``settings`` of the tree models have Spark ML's names."""
         if kind not in REGRESSORS:
             raise ValueError(f"Unknown model {kind!r}; choose from {', '.join(REGRESSORS)}")
-        wide = kind == "linear" and len(training.encoding.features) > MAX_DIRECT_FEATURES
-        estimator = REGRESSORS[kind](weightCol="visits", **({"solver": "l-bfgs"} if wide else {}) | settings)
-        return cls(training.encoding, estimator.fit(training.examples()))
+        return cls(training.encoding, REGRESSORS[kind](training, **settings))
+
+    def pipeline(self) -> PipelineModel:
+        """The whole model, from raw visits to their ``prediction``, in the form that Spark ML saves and loads."""
+        return PipelineModel([VisitEncoderModel(self.encoding), self.regressor, complete_visits_only()])
+
+    @classmethod
+    def from_pipeline(cls, pipeline: PipelineModel) -> CartModel:
+        """The model inside a ``pipeline``, to look at what it has learnt."""
+        encoder, regressor, *_ = pipeline.stages
+        return cls(encoder.encoding, regressor)
 
     def predict(self, visits: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the predicted cart size, null where an input is missing. An unseen level sets no indicator."""
-        predicted = self.regressor.transform(self.encoding.with_vectors(visits))
-        return predicted.select(*visits.columns, F.when(has_inputs(), F.col("prediction")).alias(name))
+        return self.pipeline().transform(visits).withColumnRenamed("prediction", name)
 
     def coefficients(self) -> dict[str, float]:
         """A linear model's change in cart size per standard deviation of each feature that varies."""
@@ -124,19 +77,6 @@ class CartModel:
         shares = dict(zip(names, (reductions / (reductions.sum() or 1)).tolist()))
         return {feature.name: shares.get(feature.name, 0.0) for feature in self.encoding.features}
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Store the model in a new ``folder``."""
-        PipelineModel([self.regressor]).save(f"{folder}/regressor")
-        rows = [(position, *feature) for position, feature in enumerate(self.encoding.features)]
-        parameter_table(spark, rows, _ENCODING).coalesce(1).write.parquet(f"{folder}/encoding")
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> CartModel:
-        """The model that ``save`` stored in ``folder``."""
-        rows = sorted(spark.read.schema(_ENCODING).parquet(f"{folder}/encoding").collect())
-        (regressor,) = PipelineModel.load(f"{folder}/regressor").stages
-        return cls(Encoding(tuple(Feature(*row[1:]) for row in rows)), regressor)
-
 
 def fit_all(kinds: Iterable[str], training: TrainingSet) -> dict[str, CartModel]:
     """Fit several models on the same cells at the same time."""

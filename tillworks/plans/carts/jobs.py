@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.models import effects, evaluation, exploration, features
-from tillworks.models.regressors import REGRESSORS, CartModel, TrainingSet, fit_all
+from tillworks.models import effects, evaluation, exploration, features, forest
+from tillworks.models.regressors import REGRESSORS, CartModel, fit_all
+from tillworks.models.training import TrainingSet
 from tillworks.sources.inputs import read_table
 from tillworks.sources.stored import Table
 from tillworks.workspace import output_folder
@@ -91,6 +93,12 @@ def cart_forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.residuals(CartModel.fit("forest", training), test_visits)
 
 
+def cart_forest_out_of_bag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict each training visit by the trees whose bootstrap left it out, and show how far they disagree."""
+    training, _ = _study(spark, data_dir)
+    return forest.out_of_bag(training)
+
+
 def cart_boosted_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the held-out cart sizes with gradient-boosted trees."""
     training, test_visits = _study(spark, data_dir)
@@ -115,7 +123,7 @@ def cart_saved_model_scoring(
     if model_dir is None:
         model_dir = f"{folder}/cart_models/linear-{uuid.uuid4().hex}"
         training, _ = _study(spark, data_dir)
-        CartModel.fit("linear", training).save(spark, model_dir)
-    scored = CartModel.load(spark, model_dir).predict(visits)
+        CartModel.fit("linear", training).pipeline().save(model_dir)
+    scored = PipelineModel.load(model_dir).transform(visits)
     predictions = scored.select("visit_id", features.subset().alias("subset"), "prediction")
     return Table(spark, f"{folder}/cart_predictions").replace(predictions).read()
