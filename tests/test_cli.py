@@ -26,3 +26,9 @@ def test_sql_sees_the_tables_and_the_calendar(spark, awkward_dir, tmp_path):
     query = "SELECT line_order_id, is_holiday(date(order_datetime)) holiday FROM order_lines WHERE order_id > 'OR_90'"
     main(["sql", awkward_dir, query, "--save", f"{tmp_path}/answer"])
     assert_rows(spark.read.parquet(f"{tmp_path}/answer"), [("LN_402", True), ("LN_403", True)])
+
+
+def test_a_preview_shows_as_many_rows_as_asked_for(spark, awkward_dir, capsys):
+    main(["day_flags", awkward_dir, "--rows", "3"])
+    shown = capsys.readouterr().out
+    assert shown.count("|2024-") == 3 and "only showing top 3 rows" in shown
