@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 
 from tillworks.llm import (
     bpe,
+    conversation_repair,
+    exact_dedup,
     fingerprints,
     jaccard_join,
     packing,
     pii,
     quality_classifier,
     quality_rules,
+    spelling_variants,
     substring_dedup,
     url_filter,
 )
@@ -128,3 +131,28 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     left = substring_dedup.remove_repeats(_texts(spark, data_dir))
     digest = F.sha2(F.coalesce(single_spaced, F.lit("")), 256)
     return left.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the document that stays of each group of texts that are equal but for their white space.
+
+    The older half of the documents, by id, is indexed as the history, and all are then looked up in it.
+    """
+    docs = _texts(spark, data_dir)
+    (middle,) = docs.agg(F.percentile_approx("doc_id", 0.5, 100)).first()
+    history = docs.where(F.col("doc_id") <= F.lit(middle))
+    index = exact_dedup.DigestIndex(spark, f"{output_folder(spark, None)}/digests").add(history)
+    digest = F.lower(F.hex("digest")).alias("text_sha256")
+    return exact_dedup.find_repeats(docs, index, history).select("doc_id", "keep_id", "group_size", "kept", digest)
+
+
+def conversation_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend the order of roles in every conversation, and report its faults, the edits and a digest of the result."""
+    turns = spark.read.parquet(f"{data_dir}/conversations.parquet")
+    return conversation_repair.report(conversation_repair.repair(turns))
+
+
+def spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the long words of all documents, and lead each rare spelling to the frequent word that it misspells."""
+    words = spelling_variants.occurrences(_texts(spark, data_dir))
+    return spelling_variants.group_variants(spelling_variants.vocabulary(words))
