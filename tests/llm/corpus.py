@@ -6,12 +6,14 @@ import random
 import re
 import string
 from collections.abc import Iterable
+from unittest import mock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
+from tillworks.llm.words import Words
 from tillworks.sources.inputs import parameter_table
 
 _SYLLABLES = ["ka", "lo", "mi", "ren", "tus", "é", "or", "bel", "an", "shi", "pü", "ne"]
@@ -20,6 +22,8 @@ CLASHING = (
     *("n_words", "KEPT", "row", "rest", "first", "block", "count", "_salt", "spans", "ids", "score", "words", "terms"),
     *("fingerprint", "shard", "key", "label", "text_hash", "starts", "host", "mined", "present", "odd.name"),
 )
+# Two words whose hashes agree in their lower half.
+ALIKE_IN_32_BITS = ("102121", "142674")
 
 
 def words_of(text: str | None) -> list[str]:
@@ -69,6 +73,12 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.select("*", *[F.lit(name).alias(name) for name in CLASHING])
 
 
+def weak_word_hashes(values: int):
+    """Inside the block all words hash to so many values. Tasks carry the package's code, so they see it too."""
+    hashes = Words.hashes
+    return mock.patch.object(Words, "hashes", lambda words: hashes(words) % values * 2 + 2)
+
+
 def library_ids(path: str, texts: Iterable[str | None]) -> list[list[int]]:
     """What the tokenizers library makes of each whole text."""
     encoded = Tokenizer.from_file(path).encode_batch([text or "" for text in texts], add_special_tokens=False)

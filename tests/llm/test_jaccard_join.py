@@ -5,15 +5,25 @@ from __future__ import annotations
 import random
 from importlib.resources import files
 from itertools import combinations
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import ODD_ROWS, ascii_lower, documents, prose, with_clashing_columns, words_of
+from tests.llm.corpus import (
+    ALIKE_IN_32_BITS,
+    ODD_ROWS,
+    ascii_lower,
+    documents,
+    prose,
+    weak_word_hashes,
+    with_clashing_columns,
+    words_of,
+)
 from tests.support import assert_rows, records_in, run_sql
-from tillworks.llm import jaccard_join, jobs
+from tillworks.llm import census, jaccard_join, jobs
 from tillworks.llm.components import connected_components
 from tillworks.llm.prefix_signatures import signatures
 
@@ -57,12 +67,39 @@ def _near_the_threshold():
 
 def test_groups_are_those_of_all_pairs(strained):
     rows = [*ODD_ROWS, *_near_the_threshold(), (30, "ONE"), (31, "a b c d e f g"), (32, "a b c d e f g h")]
+    rows += [(doc_id, f"Invoice {number}") for doc_id, number in enumerate(ALIKE_IN_32_BITS, 40)]
     expected = _all_pairs(rows)
     assert (32, 4, 31) in expected and 30 < len({first for *_, first in expected}) < 200
     docs = with_clashing_columns(documents(strained, rows, 5))
     assert_rows(jaccard_join.near_duplicate_groups(docs, class_limits=(2, 8)), expected)
 
 
+def test_hashes_only_propose_so_even_two_values_for_all_words_give_exact_groups(spark):
+    rows = _near_the_threshold()[:120]
+    with weak_word_hashes(2):
+        assert_rows(jaccard_join.near_duplicate_groups(documents(spark, rows)), _all_pairs(rows))
+
+
+def templated_pages(count):
+    """Pages from one template of 200 words, with 20 slots of three values. Two of them are about half alike."""
+    chance, template = random.Random(6), words_of(prose(9, 200))
+    for doc_id in range(count):
+        yield doc_id, " ".join(chance.choice("abc") if at % 10 == 5 else word for at, word in enumerate(template))
+
+
+def test_pages_from_one_template_are_not_all_verified_against_each_other(spark):
+    rows, verified, verify = list(templated_pages(1000)), [], jaccard_join._verified
+
+    def counting(candidates, *rest):
+        candidates = census.end_pass(candidates)
+        verified.append(candidates.count())
+        return verify(candidates, *rest)
+
+    with mock.patch.object(jaccard_join, "_verified", counting):
+        assert_rows(jaccard_join.near_duplicate_groups(documents(spark, rows)), _all_pairs(rows))
+    assert sum(verified) < 1000 * 999 / 2 / 10
+
+
 def test_the_stated_sql_gives_the_same_groups(spark, sample_dir):
     stated = files("tillworks.llm").joinpath("near_duplicates.sql").read_text("utf-8")
     rows = [*ODD_ROWS, *_near_the_threshold()]

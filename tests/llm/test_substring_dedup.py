@@ -11,7 +11,15 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 
-from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns, words_of
+from tests.llm.corpus import (
+    ALIKE_IN_32_BITS,
+    ODD_ROWS,
+    documents,
+    prose,
+    weak_word_hashes,
+    with_clashing_columns,
+    words_of,
+)
 from tests.support import assert_rows, records_in
 from tillworks.llm import jobs, substring_dedup, suffix_trees
 
@@ -28,6 +36,10 @@ def _by_windows(rows):
         yield doc_id, len(words), len(gone), " ".join(word for at, word in enumerate(words) if at not in gone)
 
 
+def _spaced(words):
+    return "".join(f"{word} " for word in words).encode()
+
+
 def _patchwork():
     """Texts glued from overlapping stretches of a few sources, one of which has only two different words."""
     chance = random.Random(2)
@@ -49,6 +61,15 @@ def test_removal_is_exact_even_if_subtrees_must_be_tiny(strained):
         assert all((row.doc_id, row.text) in rows for row in left if not row.n_removed)
 
 
+def test_words_with_the_same_short_hash_stay_apart(spark):
+    text = "Thank you for shopping with us, order {} has been sent out today."
+    docs = documents(spark, enumerate(map(text.format, [*ALIKE_IN_32_BITS, ALIKE_IN_32_BITS[0]])))
+    expected = [(0, 0), (1, 0), (2, 13)]
+    assert_rows(substring_dedup.remove_repeats(docs).select("doc_id", "n_removed"), expected)
+    with weak_word_hashes(1):
+        assert_rows(substring_dedup.remove_repeats(docs).select("doc_id", "n_removed"), expected)
+
+
 def test_the_job_digests_the_words_that_are_left(spark, sample_dir):
     rows = [(row["doc_id"], row["text"]) for row in records_in(sample_dir, "documents")]
     expected = [(*counts, hashlib.sha256(kept.encode()).hexdigest()) for *counts, kept in _by_windows(rows)]
@@ -63,7 +84,7 @@ def test_a_subtree_gives_each_suffix_its_longest_match_in_an_earlier_document():
     chance = random.Random(1)
     suffixes = sorted(chance.choices([1, 2], k=chance.randint(1, 9)) for _ in range(200))
     docs = np.array([chance.randrange(30) for _ in suffixes])
-    tree = suffix_trees.build_subtree(pa.array([np.array(s, np.uint32).tobytes() for s in suffixes]), docs)
+    tree = suffix_trees.build_subtree(pa.array(map(_spaced, suffixes)), docs)
     expected = [
         max((len(os.path.commonprefix([own, other])) for other, its in zip(suffixes, docs) if its < doc), default=0)
         for own, doc in zip(suffixes, docs)
@@ -73,7 +94,7 @@ def test_a_subtree_gives_each_suffix_its_longest_match_in_an_earlier_document():
 
 def test_prefixes_are_lengthened_only_where_suffixes_crowd(spark):
     suffixes = [[7] * 20 + [n, n] if n % 2 else [n] * 22 for n in range(100, 500)]
-    rows = [(np.array(suffix, np.uint32).tobytes(), n, 22) for n, suffix in enumerate(suffixes)]
+    rows = [(_spaced(suffix), n, 22) for n, suffix in enumerate(suffixes)]
     trunk = suffix_trees.plan_trunk(spark.createDataFrame(rows, "suffix binary, first_doc long, weight long"), 500, 13)
     assert (trunk.depth, len(trunk.prefixes), set(trunk.first_docs)) == (20, 20, {1})
 

@@ -1,12 +1,13 @@
 """Telling every document which of its word n-grams also occur elsewhere in the corpus.
 
-A row per n-gram would shuffle many times the corpus. Instead the corpus is stored once, as four
-bytes a word, in blocks of documents. Each block combines its own equal n-grams and sends them to
+A row per n-gram would shuffle many times the corpus. Instead the words are stored once,
+compressed, in blocks of documents. Each block combines its own equal n-grams and sends them to
 buckets in packed arrays, so an n-gram on a third of all pages costs one entry a block. A bucket
 answers only for the n-grams that prove to be repeated.
 
 Within a bucket an n-gram is known by 32 bits. Two may therefore be counted together, which makes a
-few look repeated that aren't. The reverse never happens.
+few look repeated that aren't. The reverse never happens. So a census only proposes: whoever uses it
+decides on the words themselves.
 """
 
 from __future__ import annotations
@@ -25,15 +26,13 @@ from pyspark.sql import functions as F
 
 from tillworks.llm import ragged
 from tillworks.llm.batches import SLICE_BYTES, arrow_schema, id_and_text, slices
-from tillworks.llm.words import find_words
+from tillworks.llm.words import SpacedWords, spaced
 from tillworks.session import borrowed_settings
 from tillworks.sizes import few_files, input_splits, task_count
 from tillworks.workspace import short_lived_stages, stage
 
 BUCKET_ENTRIES = 1_500_000
 MAX_BLOCK_BYTES = 32 << 20
-# No word has this symbol, so it can stand for the edge of a text.
-NO_WORD = 0
 
 # A bucket is merged in this many parts, each small enough for the processor's cache.
 _SHARES = 8
@@ -42,7 +41,8 @@ _PASS_SETTINGS = {
     # Spark's buffers are sized for rows far shorter than documents.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
     "parquet.block.size": str(8 << 20),
-    # What is staged is mostly hashes.
+    # What is staged is whole texts and hashes.
+    "spark.sql.parquet.compression.codec": "zstd",
     "parquet.enable.dictionary": "false",
 }
 _PARCEL = "block long, bucket int, keys binary, values binary"
@@ -51,13 +51,14 @@ Answers = Callable[[np.ndarray], np.ndarray]
 
 
 class Question(NamedTuple):
-    """What to find out about the n-grams of a corpus, as one 32-bit value each.
+    """What to find out about the n-grams of a corpus, as one value of ``dtype`` each.
 
-    ``ask`` turns symbols and their offsets into n-gram hashes and a value for each. ``combine`` merges
-    the runs of values that begin at given places. ``matters`` picks the merged values worth an answer.
+    ``ask`` turns words into n-gram hashes and a value for each. ``combine`` merges the runs of values
+    that begin at given places. ``matters`` picks the merged values worth an answer.
     """
 
-    ask: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+    dtype: type
+    ask: Callable[[SpacedWords], tuple[np.ndarray, np.ndarray]]
     combine: Callable[[np.ndarray, np.ndarray], np.ndarray]
     matters: Callable[[np.ndarray], np.ndarray]
 
@@ -80,17 +81,16 @@ def end_pass(rows: DataFrame) -> DataFrame:
     return stage(few_files(rows))
 
 
-def stage_symbols(docs: DataFrame, *, fold_case: bool = False) -> DataFrame:
-    """Store ``block, doc_id, text_hash, n_words, symbols``: each text as a 32-bit hash for every word."""
-    columns = "block long, doc_id long, text_hash long, n_words long, symbols binary"
+def stage_words(docs: DataFrame, *, fold_case: bool = False) -> DataFrame:
+    """Store ``block, row, doc_id, text_hash, n_words, words``: each text ``spaced``, under a unique number."""
+    columns = "block long, row long, doc_id long, text_hash long, n_words long, words binary"
     schema, block_bytes = arrow_schema(columns), _block_bytes(docs)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches, "text", block_bytes):
-            words = find_words(pc.ascii_lower(rows["text"]) if fold_case else rows["text"])
-            symbols = ragged.to_binary(np.maximum(words.hashes().astype(np.uint32), NO_WORD + 1), words.offsets)
-            block = pa.repeat(rows["row"][0], len(rows))
-            yield pa.record_batch([block, rows["doc_id"], rows["text_hash"], np.diff(words.offsets), symbols], schema)
+            words = spaced(pc.ascii_lower(rows["text"]) if fold_case else rows["text"])
+            block, counts = pa.repeat(rows["row"][0], len(rows)), np.diff(SpacedWords.of(words).offsets)
+            yield pa.record_batch([block, rows["row"], rows["doc_id"], rows["text_hash"], counts, words], schema)
 
     rows = id_and_text(docs).withColumns({"text_hash": F.xxhash64("text"), "row": F.monotonically_increasing_id()})
     return stage(rows.mapInArrow(encode, columns))
@@ -112,19 +112,19 @@ def with_answers(
         for batch in batches:
             blocks = batch["block"].to_numpy()
             for start, end in pairwise(np.append(ragged.run_starts(blocks), len(blocks))):
-                hashes, values = question.ask(*ragged.from_binary(batch["symbols"][start:end], np.uint32))
+                hashes, values = question.ask(SpacedWords.of(batch["words"][start:end]))
                 keys = _keys(hashes, buckets)
                 order = np.argsort(keys)
                 runs = ragged.run_starts(keys[order])
                 keys, values = keys[order[runs]], question.combine(values[order], runs)
                 cuts = ragged.run_starts(keys >> 32)
-                packed = [ragged.to_binary(x.astype(np.uint32), np.append(cuts, len(keys))) for x in (keys, values)]
+                packed = [ragged.to_binary(x, np.append(cuts, len(keys))) for x in (keys.astype(np.uint32), values)]
                 yield pa.record_batch([np.full(len(cuts), blocks[start]), keys[cuts] >> 32, *packed], parcel)
 
     def answer(parcels: pa.Table) -> pa.Table:
         keys, offsets = ragged.from_binary(parcels["keys"], np.uint32)
-        values, _ = ragged.from_binary(parcels["values"], np.uint32)
-        merged, shares = np.empty(len(keys), np.uint32), keys.astype(np.uint8) % _SHARES
+        values, _ = ragged.from_binary(parcels["values"], question.dtype)
+        merged, shares = np.empty_like(values), keys.astype(np.uint8) % _SHARES
         for share in range(_SHARES):
             places = np.flatnonzero(shares == share)
             ordered = np.sort(keys[places].astype(np.int64) << 32 | places)
@@ -137,14 +137,14 @@ def with_answers(
     def deliver(rows: pa.Table, parcels: pa.Table) -> pa.Table:
         keys, offsets = ragged.from_binary(parcels["keys"], np.uint32)
         known = pd.Index(np.repeat(parcels["bucket"].to_numpy().astype(np.int64), np.diff(offsets)) << 32 | keys)
-        values = np.pad(ragged.from_binary(parcels["values"], np.uint32)[0], (0, 1))
+        values = np.pad(ragged.from_binary(parcels["values"], question.dtype)[0], (0, 1))
         # A block that was read in two parts has asked some things twice.
         once = np.flatnonzero(~known.duplicated())
         known, values = known[once], values[np.append(once, -1)]
         return use(rows, lambda hashes: values[known.get_indexer(_keys(hashes, buckets))]).cast(schema)
 
     # Hashing would give some tasks several times the buckets of others.
-    asked = corpus.select("block", "symbols").mapInArrow(send, _PARCEL).repartitionById(task_count(corpus), "bucket")
+    asked = corpus.select("block", "words").mapInArrow(send, _PARCEL).repartitionById(task_count(corpus), "bucket")
     answers = end_pass(asked.groupBy("bucket").applyInArrow(answer, _PARCEL))
     return corpus.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(deliver, result)
 

@@ -2,6 +2,7 @@
 
 Shingles are counted over the whole corpus, each distinct set is indexed under the token combinations
 of its prefix (``prefix_signatures``), and sets that share one are verified on all their shingles.
+Hashes only propose pairs and rule out hopeless ones. Sizes and overlaps are counted on the words themselves.
 
 A group of a million copies is never expanded into pairs, since equal sets are indexed once. To find
 groups, the sets under a signature are first compared with one pivot, and later only with sets that
@@ -17,27 +18,30 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm import census, ragged
-from tillworks.llm.batches import named
+from tillworks.llm import census, ragged, shingles
 from tillworks.llm.census import end_pass
 from tillworks.llm.components import connected_components, relabel
-from tillworks.llm.prefix_signatures import least_overlap, shingle_sets, signatures
+from tillworks.llm.prefix_signatures import least_overlap, signatures
+from tillworks.llm.shingles import BITMAP_WORDS, ShingleSets
+from tillworks.llm.survivors import surviving_rows
+from tillworks.llm.words import SpacedWords
 from tillworks.operators.groups import one_per_key
-from tillworks.operators.joins import lookup, union_all
+from tillworks.operators.joins import lookup, spread, union_all
 from tillworks.sizes import few_files, task_count
 from tillworks.workspace import materialize
 
 CLASS_LIMITS = (32, 1024)
-TILE_SHINGLES = 4_000_000
+TILE_SHINGLES = 1_000_000
 # Pivot rounds end once the comparisons still open are at most this many for each index entry.
 _OPEN_PER_ENTRY = 2
 
 _PROFILE = (
-    "doc_id long, text_hash long, n_shingles long, set_id long,"
-    "shingles binary, signatures array<long>, overlaps array<int>"
+    "row long, doc_id long, text_hash long, n_shingles long, digest binary,"
+    "words binary, bitmap array<long>, signatures array<long>, overlaps array<int>"
 )
 _LINK = "a long, b long, n_shared long, similarity double"
 
@@ -65,7 +69,8 @@ def near_duplicate_groups(
 
     A shorter text is one shingle. A null or wordless text has none and links with nothing. Repeated
     rows link with each other. A row without an id takes part, but never names a component, so one that
-    has no id at all is null. Other columns are ignored, and an empty table gives an empty result.
+    has no id at all is null. A text of any length is compared whole. Other columns are ignored, and an
+    empty table gives an empty result.
     """
     groups = _groups(docs, width, percent, class_limits)
     return groups.select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))
@@ -79,10 +84,9 @@ def drop_near_duplicates(
     Of rows with the same id and text, one stays; among other rows with that id, a hash of the text decides.
     """
     groups = _groups(docs, width, percent, class_limits)
-    firsts = groups.where(F.col("first") == _rank(F.col("doc_id"), F.col("text_hash"))).select("first").distinct()
-    rank = _rank(F.col("doc_id").cast("long"), F.xxhash64(F.col("text").cast("string")))
-    rows = docs.select(rank.alias("first"), F.struct(*map(named, docs.columns)).alias("row"))
-    return few_files(one_per_key(rows, "first").join(firsts, "first", "left_semi").select("row.*"), like=docs)
+    own = _rank(F.col("doc_id"), F.col("text_hash"))
+    verdicts = groups.select(own.alias("key"), (own == F.col("first")).alias("stays"))
+    return surviving_rows(docs, _rank(F.col("doc_id").cast("long"), F.xxhash64(F.col("text").cast("string"))), verdicts)
 
 
 def similar_pairs(
@@ -95,11 +99,11 @@ def similar_pairs(
     null ``set_id``, and a class none of whose rows has an id has a null ``doc_a`` or ``doc_b``.
     """
     with census.passes(docs):
-        profiles, indexed, sets = _index(docs, width, percent, class_limits)
+        loners, indexed, sets = _index(docs, width, percent, class_limits)
         entries = end_pass(_with_pivots(_entries(sets), percent, connected=False).drop("other", "members"))
-        met = lookup(entries, entries.select("signature", _entry().alias("other")), "signature", "inner")
+        met = _meet(entries, F.lit(True), sets, percent)
         candidates = _candidates(met.where(F.col("set_id") < F.col("other.set_id")), percent)
-        links = end_pass(_verified(candidates, sets, percent)).withColumnsRenamed({"a": "set_a", "b": "set_b"})
+        links = end_pass(_verified(candidates, sets, width, percent)).withColumnsRenamed({"a": "set_a", "b": "set_b"})
 
         classes = end_pass(indexed.groupBy("set_id").agg(F.min("doc_id").alias("doc"), F.count("*").alias("rows")))
         for end in "ab":
@@ -107,7 +111,7 @@ def similar_pairs(
         own_class = classes.select("set_id", F.col("rows") - 1)
         partners = [own_class, links.select("set_a", "rows_b"), links.select("set_b", "rows_a")]
         counts = union_all(part.toDF("set_id", "rows") for part in partners).groupBy("set_id")
-        rows = profiles.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_id")).alias("set_id"))
+        rows = union_all(part.select("doc_id", "n_shingles", "set_id") for part in (indexed, loners))
         members = lookup(rows, counts.agg(F.sum("rows").alias("n_links")), "set_id").fillna({"n_links": 0})
         return Links(
             materialize(few_files(members.select(*rows.columns, "n_links"))),
@@ -122,69 +126,72 @@ def _rank(doc_id: Column, text_hash: Column) -> Column:
 def _index(
     docs: DataFrame, width: int, percent: int, class_limits: Sequence[int]
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The profiles of all rows, those of the rows that may link with another, and the distinct sets among these."""
+    """The rows that can't link with any other, those that may, and the distinct sets of these, all by ``set_id``."""
     if not 50 <= percent <= 100:
         raise ValueError(f"Prefixes filter well from 50 to 100 percent similarity, not at {percent}")
-    corpus = census.stage_symbols(docs, fold_case=True)
+    corpus = census.stage_words(docs, fold_case=True)
     describe = partial(_profiles, width=width, percent=percent, class_limits=class_limits)
     profiles = end_pass(census.with_answers(corpus, _frequencies(width), describe, _PROFILE))
     profiles = profiles.withColumn("own", _rank(F.col("doc_id"), F.col("text_hash")))
-    indexed = profiles.where(F.size("overlaps") > 0)
-    return profiles, indexed, end_pass(one_per_key(indexed.drop("doc_id", "text_hash", "own"), "set_id"))
+    may_link, figures = F.size("overlaps") > 0, ["doc_id", "text_hash", "n_shingles", "own"]
+    sets = one_per_key(profiles.where(may_link).drop("doc_id", "text_hash", "own"), "digest")
+    sets = end_pass(sets.withColumnRenamed("row", "set_id"))
+    indexed = lookup(profiles.where(may_link).select(*figures, "digest"), sets.select("digest", "set_id"), "digest")
+    loners = profiles.where(~may_link).select(*figures, F.when(F.col("n_shingles") > 0, F.col("row")).alias("set_id"))
+    return loners, end_pass(indexed.drop("digest")), sets
 
 
 def _groups(docs: DataFrame, width: int, percent: int, class_limits: Sequence[int]) -> DataFrame:
     """``doc_id, text_hash, n_shingles`` of every row, and the rank of the ``first`` row of its component."""
     with census.passes(docs):
-        profiles, indexed, distinct = _index(docs, width, percent, class_limits)
-        labels = _connect(distinct, percent)
+        loners, indexed, distinct = _index(docs, width, percent, class_limits)
+        labels = _connect(distinct, width, percent)
 
         sets = indexed.groupBy("set_id").agg(F.min("own").alias("own")).withColumn("label", F.col("set_id"))
         sets = end_pass(relabel(sets, "label", labels))
         firsts = lookup(sets, sets.groupBy("label").agg(F.min("own").alias("first")), "label")
-        rows = profiles.select("doc_id", "text_hash", "n_shingles", "set_id", "own")
-        rows = lookup(rows, firsts.select("set_id", "first"), "set_id")
-        rows = rows.select("doc_id", "text_hash", "n_shingles", F.coalesce("first", "own").alias("first"))
-        return materialize(few_files(rows))
+        linked = lookup(indexed, firsts.select("set_id", "first"), "set_id")
+        rows = linked.unionByName(loners.withColumn("first", F.col("own")))
+        return materialize(few_files(rows.select("doc_id", "text_hash", "n_shingles", "first")))
 
 
 def _frequencies(width: int) -> census.Question:
     """In how many documents each shingle occurs, if in more than one."""
 
-    def ask(symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        shingles, _ = shingle_sets(symbols, offsets, width)
-        return shingles, np.ones(len(shingles), np.uint32)
+    def ask(words: SpacedWords) -> tuple[np.ndarray, np.ndarray]:
+        hashes = shingles.distinct_hashes(words, width)
+        return hashes, np.ones(len(hashes), np.uint32)
 
     def combine(counts: np.ndarray, runs: np.ndarray) -> np.ndarray:
-        return np.minimum(ragged.sums(counts, np.append(runs, len(counts))), 2**32 - 1)
+        return np.minimum(ragged.sums(counts, np.append(runs, len(counts))), 2**32 - 1).astype(np.uint32)
 
-    return census.Question(ask, combine, lambda counts: counts > 1)
+    return census.Question(np.uint32, ask, combine, lambda counts: counts > 1)
 
 
 def _profiles(
     rows: pa.Table, frequency_of: census.Answers, width: int, percent: int, class_limits: Sequence[int]
 ) -> pa.Table:
     """Each row's set. Only those whose prefix holds a shingle of another document get signatures and are kept whole."""
-    shingles, offsets = shingle_sets(*ragged.from_binary(rows["symbols"], np.uint32), width)
-    frequencies, sizes = frequency_of(shingles), np.diff(offsets)
+    sets = ShingleSets(SpacedWords.of(rows["words"]), width)
+    hashes, offsets = sets.hashes(), sets.offsets
+    frequencies, sizes = frequency_of(hashes), np.diff(offsets)
     may_link = (sizes > 0) & (ragged.sums(frequencies > 0, offsets) >= least_overlap(sizes, percent))
-    keys, overlaps = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-    counts = np.zeros(len(rows), np.int64)
+    described, counts = [np.empty((4, 0), np.int64)], np.zeros(len(rows), np.int64)
     for row in np.flatnonzero(may_link):
-        own = slice(offsets[row], offsets[row + 1])
-        own_keys, own_overlaps = signatures(shingles[own], frequencies[own], percent, class_limits)
-        keys.append(own_keys)
-        overlaps.append(own_overlaps)
-        counts[row] = len(own_keys)
+        own = offsets[row] + np.argsort(hashes[offsets[row] : offsets[row + 1]])
+        keys, overlaps = signatures(hashes[own], frequencies[own], percent, class_limits)
+        described.append((own, shingles.bitmap(hashes[own]), keys, overlaps))
+        counts[row] = len(keys)
+    in_order, bitmaps, keys, overlaps = map(np.concatenate, zip(*described))
     return pa.table(
         {
-            "doc_id": rows["doc_id"],
-            "text_hash": rows["text_hash"],
+            **{name: rows[name] for name in ("row", "doc_id", "text_hash")},
             "n_shingles": sizes,
-            "set_id": ragged.sums(shingles.view(np.int64), offsets),
-            "shingles": ragged.to_binary(shingles[np.repeat(may_link, sizes)], ragged.offsets_of(sizes * may_link)),
-            "signatures": ragged.to_lists(np.concatenate(keys), ragged.offsets_of(counts)),
-            "overlaps": ragged.to_lists(np.concatenate(overlaps), ragged.offsets_of(counts)),
+            "digest": pa.array(sets.digests(in_order, ragged.offsets_of(sizes * may_link)), mask=~may_link),
+            "words": pc.if_else(may_link, rows["words"], None),
+            "bitmap": ragged.to_lists(bitmaps, ragged.offsets_of(BITMAP_WORDS * may_link)),
+            "signatures": ragged.to_lists(keys, ragged.offsets_of(counts)),
+            "overlaps": ragged.to_lists(overlaps, ragged.offsets_of(counts)),
         }
     )
 
@@ -199,7 +206,7 @@ def _entries(sets: DataFrame) -> DataFrame:
     )
 
 
-def _connect(sets: DataFrame, percent: int) -> DataFrame:
+def _connect(sets: DataFrame, width: int, percent: int) -> DataFrame:
     """``node, label`` for the sets that link with another."""
     entries, links, open_before = _entries(sets), [], math.inf
     while True:
@@ -208,11 +215,8 @@ def _connect(sets: DataFrame, percent: int) -> DataFrame:
         n_entries, still_open = entries.agg(F.count("*"), F.sum(F.when(outside, F.col("members")))).first()
         # When pivots have done their work, sets outside the pivot's component meet all others of their signature.
         last = bool(links) and not _OPEN_PER_ENTRY * n_entries < (still_open or 0) <= open_before / 2
-        pairs = entries
-        if last:
-            outsiders = entries.where(outside).select("signature", _entry().alias("other"))
-            pairs = lookup(entries.drop("other"), outsiders, "signature", "inner")
-        links.append(end_pass(_verified(_candidates(pairs, percent), sets, percent)))
+        pairs = _meet(entries, outside, sets, percent) if last else entries
+        links.append(end_pass(_verified(_candidates(pairs, percent), sets, width, percent)))
         labels = connected_components(union_all(links))
         if last:
             return labels
@@ -225,6 +229,24 @@ def _entry() -> Column:
     return F.struct("set_id", "size", "overlap", "label")
 
 
+def _meet(entries: DataFrame, is_seeker: Column, sets: DataFrame, percent: int) -> DataFrame:
+    """Each entry with every seeker of its signature as ``other``, unless their bitmaps already differ too much.
+
+    Pages from one template share most signatures without being similar. Their pairs end inside the join.
+    """
+    sought = end_pass(entries.where(is_seeker).select("signature").distinct())
+    entries = lookup(entries, sought, "signature", "left_semi")
+    words = [f"bits_{number}" for number in range(BITMAP_WORDS)]
+    bitmaps = end_pass(sets.select("set_id", *[F.col("bitmap")[at].alias(word) for at, word in enumerate(words)]))
+    marked = entries.join(bitmaps, "set_id")
+    theirs = [F.col(word).alias(f"other_{word}") for word in words]
+    seekers = end_pass(marked.where(is_seeker).select("signature", _entry().alias("other"), *theirs))
+    differing = sum(F.bit_count(F.col(word).bitwiseXOR(F.col(f"other_{word}"))) for word in words)
+    sizes = F.col("size"), F.col("other.size")
+    met = lookup(spread(marked.drop("other"), "set_id"), seekers, "signature", "inner", keys_from=entries)
+    return met.where(_allows(F.shiftright(sum(sizes) - differing, 1), *sizes, percent))
+
+
 def _allows(overlap: Column, size: Column, other_size: Column, percent: int) -> Column:
     """Whether sets of these sizes with this overlap are similar enough."""
     return overlap.cast("long") * (100 + percent) >= (size + other_size) * percent
@@ -267,7 +289,7 @@ def _candidates(pairs: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _verified(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _verified(candidates: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
     """The candidates that are similar enough, with ``n_shared`` and ``similarity``.
 
     Pairs are hashed into a square of tiles of bounded work. A set travels once to each tile that needs
@@ -276,18 +298,16 @@ def _verified(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     candidates = end_pass(candidates)
     work = candidates.agg(F.sum("shingles")).first()[0] or 0
     side = math.isqrt(max(work // TILE_SHINGLES, task_count(sets))) + 1
-    pairs = candidates.select("a", "b", (F.pmod("a", F.lit(side)) * side + F.pmod("b", F.lit(side))).alias("tile"))
+    row, column = (F.pmod(F.xxhash64(end), F.lit(side)) for end in "ab")
+    pairs = candidates.select("a", "b", (row * side + column).alias("tile"))
     needed = pairs.select(F.col("tile").alias("place"), F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    needed = needed.join(sets.select("set_id", "shingles"), "set_id")
+    needed = needed.join(sets.select("set_id", "words"), "set_id")
 
     def verify(tile: pa.Table, members: pa.Table) -> pa.Table:
-        shingles, offsets = ragged.from_binary(members["shingles"], np.uint64)
-        set_of = dict(zip(members["set_id"].to_pylist(), np.split(shingles, offsets[1:-1])))
-        shared, union = np.empty((2, len(tile)), np.int64)
-        for pair, (a, b) in enumerate(zip(tile["a"].to_pylist(), tile["b"].to_pylist())):
-            both = np.sort(np.concatenate([set_of[a], set_of[b]]))
-            shared[pair] = np.count_nonzero(both[1:] == both[:-1])
-            union[pair] = len(both) - shared[pair]
+        exact = ShingleSets(SpacedWords.of(members["words"]), width)
+        a, b = (pc.index_in(tile[end], members["set_id"]).to_numpy() for end in "ab")
+        shared, sizes = exact.shared(a, b), np.diff(exact.offsets)
+        union = sizes[a] + sizes[b] - shared
         measured = pa.table({"a": tile["a"], "b": tile["b"], "n_shared": shared, "similarity": shared / union})
         return measured.filter(100 * shared >= percent * union)
 

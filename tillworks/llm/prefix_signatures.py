@@ -1,4 +1,4 @@
-"""Shingle sets, and the token combinations from their prefixes under which a similarity join indexes them.
+"""The token combinations from the prefix of a set under which a similarity join indexes it.
 
 This is the partitioned k-wise scheme of Wang et al., "Local Similarity Search for Unstructured Text"
 (SIGMOD 2016). Tokens are ordered from rare to frequent and fall into classes by frequency. A token of
@@ -12,27 +12,10 @@ until those forced misses are more than a similar set can afford, so no similar
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
 
 import numpy as np
 
 from tillworks.llm import ragged
-from tillworks.llm.census import NO_WORD
-from tillworks.llm.words import grams
-
-
-def shingle_sets(symbols: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted, distinct shingle hashes of each text. A text shorter than ``width`` words is one shingle."""
-    counts = np.diff(offsets)
-    missing = np.where(counts > 0, np.maximum(width - counts, 0), 0)
-    padded = np.insert(symbols, np.repeat(offsets[1:], missing), NO_WORD)
-    hashes, _, offsets = grams(padded, ragged.offsets_of(counts + missing), width)
-    for start, end in pairwise(offsets.tolist()):
-        hashes[start:end].sort()
-    fresh = np.ones(len(hashes) + 1, bool)
-    fresh[1:-1] = hashes[1:] != hashes[:-1]
-    fresh[offsets] = True
-    return hashes[fresh[:-1]], offsets - np.searchsorted(np.flatnonzero(~fresh), offsets)
 
 
 def least_overlap(size: np.ndarray | int, percent: int) -> np.ndarray | int:

@@ -8,6 +8,7 @@ then one suffix rather than one for each word.
 
 These suffixes are divided by variable-length prefixes (``suffix_trees``), and each task builds its
 subtrees. The deep internal nodes with an earlier document below them are the passages to remove.
+The trees hold the words themselves, so no hash ever removes one.
 """
 
 from __future__ import annotations
@@ -24,9 +25,9 @@ from pyspark.sql.types import StructType
 
 from tillworks.llm import census, ragged
 from tillworks.llm.batches import id_and_text, named, slices
-from tillworks.llm.census import NO_WORD, end_pass
+from tillworks.llm.census import end_pass
 from tillworks.llm.suffix_trees import NO_DOCUMENT, Trunk, build_subtree, plan_trunk
-from tillworks.llm.words import find_words, grams, mix
+from tillworks.llm.words import SpacedWords, find_words, grams, mix
 from tillworks.operators.joins import lookup
 from tillworks.sizes import few_files, task_count
 from tillworks.workspace import materialize
@@ -35,8 +36,9 @@ MIN_WORDS = 13
 GROUP_WORDS = 4_000_000
 _SMALLEST_GROUP = 10_000
 
-# What the census keeps for a window: the symbol before it, with this lowest bit set once it was seen twice.
-_REPEATED = np.uint32(1)
+# What the census keeps for a window: the hash of the word before it, with the lowest bit set once it was seen twice.
+# That word is _NO_WORD at the start of a text, or if the window follows different words.
+_NO_WORD, _REPEATED = np.uint64(0), np.uint64(1)
 
 _LEAF = "suffix binary, first_doc long, doc_ids array<long>, text_hashes array<long>, starts array<long>"
 
@@ -50,7 +52,7 @@ def remove_repeats(docs: DataFrame, *, min_words: int = MIN_WORDS, group_words:
 
     A null text stays null and has no words. Repeats within one document stay. Rows with equal ids
     aren't earlier than each other, and a row without an id neither loses words nor causes any loss.
-    Other columns are ignored, and an empty table gives an empty result.
+    A text of any length is searched whole. Other columns are ignored, and an empty table gives an empty result.
     """
     cut = _cut(id_and_text(docs), min_words, group_words)
     return cut.select("rest.doc_id", "text", "n_words", "n_removed")
@@ -68,7 +70,7 @@ def repeated_spans(docs: DataFrame, *, min_words: int = MIN_WORDS, group_words:
     Spans count words from 0, end exclusively and may overlap. ``text_hash`` is ``xxhash64`` of the text.
     """
     with census.passes(docs):
-        corpus = census.stage_symbols(docs.where(F.col("doc_id").isNotNull()))
+        corpus = census.stage_words(docs.where(F.col("doc_id").isNotNull()))
         pick = partial(_leading_suffixes, min_words=min_words)
         leaves = census.with_answers(corpus, _left_contexts(min_words), pick, _LEAF)
         # In words of four bytes; an occurrence is three longs.
@@ -92,36 +94,36 @@ def repeated_spans(docs: DataFrame, *, min_words: int = MIN_WORDS, group_words:
 def _left_contexts(min_words: int) -> census.Question:
     """Which windows are repeated, and the word before them if it is always the same."""
 
-    def ask(symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        windows = grams(symbols, offsets, min_words)
-        before = np.pad(symbols, (1, 0))
-        before[offsets] = NO_WORD
+    def ask(words: SpacedWords) -> tuple[np.ndarray, np.ndarray]:
+        before = np.pad(words.hashes(), (1, 0))
+        windows = grams(before[1:], words.offsets, min_words)
+        before[words.offsets] = _NO_WORD
         return windows.hashes, before[windows.starts] & ~_REPEATED
 
     def combine(values: np.ndarray, runs: np.ndarray) -> np.ndarray:
         offsets = np.append(runs, len(values))
         counts, merged = np.diff(offsets), values[runs]
-        merged[ragged.sums(values ^ np.repeat(merged, counts) > _REPEATED, offsets) > 0] = NO_WORD
+        merged[ragged.sums(values ^ np.repeat(merged, counts) > _REPEATED, offsets) > 0] = _NO_WORD
         return merged | (counts > 1)
 
-    return census.Question(ask, combine, lambda values: values & _REPEATED)
+    return census.Question(np.uint64, ask, combine, lambda values: values & _REPEATED)
 
 
 def _leading_suffixes(rows: pa.Table, context_of: census.Answers, min_words: int) -> pa.Table:
     """A block's distinct suffixes that can begin a maximal repeat, each with its occurrences."""
-    symbols, offsets = ragged.from_binary(rows["symbols"], np.uint32)
-    windows = grams(symbols, offsets, min_words)
-    contexts = np.zeros(len(symbols) + 1, np.uint32)
+    words = SpacedWords.of(rows["words"])
+    windows, offsets = grams(words.hashes(), words.offsets, min_words), words.offsets
+    contexts = np.zeros(len(words.starts) + 1, np.uint64)
     contexts[windows.starts] = context_of(windows.hashes)
     repeated = contexts > 0
     follows_repeat = np.roll(repeated, 1)
-    begins = repeated & ((contexts == NO_WORD | _REPEATED) | ~follows_repeat)
+    begins = repeated & ((contexts == _NO_WORD | _REPEATED) | ~follows_repeat)
     starts, stops = np.flatnonzero(begins), np.flatnonzero(follows_repeat & (begins | ~repeated))
     lengths = stops - starts + min_words - 1
     row = np.searchsorted(offsets, starts, side="right") - 1
     occurrences = pa.table(
         {
-            "suffix": ragged.to_binary(symbols[ragged.ranges(starts, lengths)], ragged.offsets_of(lengths)),
+            "suffix": words.joined(ragged.ranges(starts, lengths), ragged.offsets_of(lengths)),
             "doc_id": rows["doc_id"].take(row),
             "text_hash": rows["text_hash"].take(row),
             "start": starts - offsets[row],

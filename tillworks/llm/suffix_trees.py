@@ -2,7 +2,7 @@
 
 As in Mansour et al., "ERA" (VLDB 2011), a prefix is lengthened word by word for as long as too many
 suffixes begin with it. The prefixes that are too heavy form the trunk; the first prefix beyond it
-names a suffix's subtree. Suffixes are arrays of 32-bit word symbols in a binary column.
+names a suffix's subtree. Suffixes are ``words.spaced`` texts.
 """
 
 from __future__ import annotations
@@ -18,34 +18,48 @@ from pyspark.sql import functions as F
 
 from tillworks.llm import ragged
 from tillworks.llm.batches import slices
-from tillworks.llm.words import salted
+from tillworks.llm.words import SpacedWords, hash_spans, salted
 
 NO_DOCUMENT = np.iinfo(np.int64).max
 _SAMPLES_PER_SUBTREE = 32
 # Prefixes are weighed down to this depth first; below those that are still too heavy, so many times as far.
 _FIRST_REACH, _DEEPENING = 4, 8
+_PREFIX = ["hash", "parent", "word", "depth"]
 
 
 class Trunk(NamedTuple):
-    """The sorted hashes of the heavy prefixes, the first document below each, and the longest one's length."""
+    """The heavy ``prefixes``, as in ``prefixes_of``, the first document below each, and the longest one's length."""
 
-    prefixes: np.ndarray
+    prefixes: pa.Table
     first_docs: np.ndarray
     depth: int
 
     def descend(self, suffixes: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each suffix's prefixes down to one word below the trunk: hashes, trunk nodes (or -1), and offsets."""
-        hashes, offsets = prefix_hashes(suffixes, self.depth + 1)
-        return hashes, pc.index_in(hashes, pa.array(self.prefixes)).fill_null(-1).to_numpy(), offsets
+        """Each suffix's prefixes down to one word below the trunk: hashes, trunk nodes (or -1), and offsets.
+
+        A node is found by its hash, but counts only if the way to it has the suffix's very words.
+        """
+        own, offsets = prefixes_of(suffixes, self.depth + 1)
+        nodes = pc.index_in(own["hash"], ragged.whole(self.prefixes["hash"]))
+        found = self.prefixes.take(nodes)
+        same = pc.and_(pc.equal(own["parent"], found["parent"]), pc.equal(own["word"], found["word"]))
+        misses = ragged.offsets_of(~same.fill_null(False).to_numpy())
+        on_trunk = misses[1:] == np.repeat(misses[offsets[:-1]], np.diff(offsets))
+        return own["hash"].to_numpy(), np.where(on_trunk, nodes.fill_null(-1).to_numpy(), -1), offsets
 
 
-def prefix_hashes(suffixes: pa.Array, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the prefixes of 1 to ``depth`` words of each suffix, and the offsets of each suffix's hashes."""
-    symbols, offsets = ragged.from_binary(suffixes, np.uint32)
-    counts = np.minimum(np.diff(offsets), depth)
-    steps = salted(symbols[ragged.ranges(offsets[:-1], counts)], ragged.ranges(1, counts))
-    running, offsets = ragged.offsets_of(steps.view(np.int64)), ragged.offsets_of(counts)
-    return running[1:] - np.repeat(running[offsets[:-1]], counts), offsets
+def prefixes_of(suffixes: pa.Array, depth: int) -> tuple[pa.Table, np.ndarray]:
+    """The prefixes of 1 to ``depth`` words of each suffix, and the offsets of each suffix's prefixes.
+
+    A prefix is its ``hash``, that of its ``parent``, its last ``word`` and its ``depth``.
+    """
+    words = SpacedWords.of(suffixes)
+    counts = np.minimum(np.diff(words.offsets), depth)
+    places, depths = ragged.ranges(words.offsets[:-1], counts), ragged.ranges(1, counts)
+    steps = salted(hash_spans(words.data, words.starts[places], words.ends[places]), depths).view(np.int64)
+    running, offsets = ragged.offsets_of(steps), ragged.offsets_of(counts)
+    hashes = running[1:] - np.repeat(running[offsets[:-1]], counts)
+    return pa.table([hashes, hashes - steps, words.as_array().take(places), depths], _PREFIX), offsets
 
 
 def plan_trunk(leaves: DataFrame, limit: int, min_depth: int) -> Trunk:
@@ -58,12 +72,13 @@ def plan_trunk(leaves: DataFrame, limit: int, min_depth: int) -> Trunk:
     step = max(limit // _SAMPLES_PER_SUBTREE, 1)
     sample = leaves.where(F.pmod(F.xxhash64("suffix", "first_doc"), F.lit(step)) < F.col("weight"))
     sample = sample.select("suffix", F.greatest("weight", F.lit(step)).alias("weight"))
-    trunk, reach = Trunk(np.empty(0, np.int64), np.empty(0, np.int64), 0), 0
+    prefixes, _ = prefixes_of(pa.array([], pa.binary()), 0)
+    trunk, reach = Trunk(prefixes, np.empty(0, np.int64), 0), 0
     while trunk.depth == reach:
         reach = max(reach * _DEEPENING, _FIRST_REACH)
-        weights = _weights_below(trunk, sample, reach).groupBy("prefix", "depth").agg(F.sum("weight").alias("weight"))
-        heavy = weights.where(F.col("weight") > limit).toArrow()
-        prefixes = np.union1d(trunk.prefixes, heavy["prefix"].to_numpy())
+        weights = _weights_below(trunk, sample, reach).groupBy(*_PREFIX).agg(F.sum("weight").alias("weight"))
+        heavy = weights.where(F.col("weight") > limit).drop("weight").toArrow()
+        prefixes = pa.concat_tables([prefixes, heavy.cast(prefixes.schema)]).combine_chunks()
         trunk = Trunk(prefixes, np.full(len(prefixes), NO_DOCUMENT), pc.max(heavy["depth"]).as_py() or trunk.depth)
     return trunk if trunk.depth < min_depth else _with_first_docs(trunk, leaves)
 
@@ -75,13 +90,13 @@ def _weights_below(trunk: Trunk, leaves: DataFrame, reach: int) -> DataFrame:
         for batch in slices(batches, "suffix"):
             _, nodes, offsets = trunk.descend(batch["suffix"])
             batch = batch.filter(ragged.sums(nodes >= 0, offsets) == trunk.depth)
-            hashes, offsets = prefix_hashes(batch["suffix"], reach)
-            depths, weights = ragged.ranges(1, np.diff(offsets)), batch["weight"].take(ragged.owners(offsets))
-            below = pa.table({"prefix": hashes, "depth": depths, "weight": weights}).filter(depths > trunk.depth)
-            summed = below.group_by(["prefix", "depth"], use_threads=False).aggregate([("weight", "sum")])
+            prefixes, offsets = prefixes_of(batch["suffix"], reach)
+            weighed = prefixes.append_column("weight", batch["weight"].take(ragged.owners(offsets)))
+            below = weighed.filter(pc.field("depth") > trunk.depth)
+            summed = below.group_by(_PREFIX, use_threads=False).aggregate([("weight", "sum")])
             yield from summed.rename_columns(below.column_names).to_batches()
 
-    return leaves.mapInArrow(weigh, "prefix long, depth long, weight long")
+    return leaves.mapInArrow(weigh, "hash long, parent long, word binary, depth long, weight long")
 
 
 def _with_first_docs(trunk: Trunk, leaves: DataFrame) -> Trunk:
@@ -122,8 +137,8 @@ class Subtree(NamedTuple):
 
 def build_subtree(suffixes: pa.Array, first_docs: np.ndarray) -> Subtree:
     """The tree of sorted ``suffixes``, built in one pass from the common prefixes of neighbours."""
-    symbols, offsets = ragged.from_binary(suffixes, np.uint32)
-    root = len(first_docs)
+    words = SpacedWords.of(suffixes)
+    symbols, offsets, root = words.ids(), words.offsets, len(first_docs)
     parents, depths, firsts = [root] * (root + 1), [*np.diff(offsets).tolist(), 0], [*first_docs.tolist(), NO_DOCUMENT]
     path = [root]
 

@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tillworks.llm import ragged
 
@@ -13,6 +14,7 @@ from tillworks.llm import ragged
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIX_1, _MIX_2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+_SPACE = np.uint8(ord(" "))
 _FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
@@ -63,6 +65,39 @@ class Words(NamedTuple):
         return hash_spans(self.data, self.starts, self.ends)
 
 
+class SpacedWords(Words):
+    """The words of texts that ``spaced`` has made, for the steps that must compare words and not their hashes."""
+
+    @classmethod
+    def of(cls, texts: pa.Array | pa.ChunkedArray) -> SpacedWords:
+        """Find them again."""
+        data, bounds = ragged.from_binary(texts)
+        ends = np.flatnonzero(data == _SPACE)
+        return cls(data, bounds, np.append(0, ends + 1)[:-1], ends, np.searchsorted(ends, bounds))
+
+    def as_array(self) -> pa.Array:
+        """Every word with its space, and last an empty entry that stands for no word."""
+        return ragged.to_binary(self.data, np.append(self.starts, [len(self.data)] * 2))
+
+    def ids(self) -> np.ndarray:
+        """A number for each entry of ``as_array``, equal exactly where the bytes are, within this batch."""
+        return self.as_array().dictionary_encode().indices.to_numpy()
+
+    def joined(self, places: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        """A spaced text for each list of ``places`` in ``as_array``."""
+        data, bounds = ragged.from_binary(self.as_array().take(places))
+        return ragged.to_binary(data, bounds[offsets])
+
+
+def spaced(texts: pa.Array) -> pa.Array:
+    """Each text as nothing but its words, with one space after each."""
+    data, bounds = ragged.from_binary(pc.binary_join_element_wise(texts.cast(pa.string()).fill_null(""), "", " "))
+    between = is_space(data)
+    dropped = np.flatnonzero(between & np.roll(between, 1))
+    kept = np.delete(np.where(between, _SPACE, data), dropped)
+    return ragged.to_binary(kept, bounds - np.searchsorted(dropped, bounds))
+
+
 def is_space(data: np.ndarray) -> np.ndarray:
     """Which bytes separate words: space, and tab to carriage return."""
     return (data == 32) | (data - np.uint8(9) < 5)
