@@ -7,10 +7,14 @@ import re
 from collections import Counter
 from itertools import combinations
 
+import pytest
+
 from tests.llm.corpus import ascii_lower, with_clashing_columns
 from tests.support import assert_rows, records_in
 from tillworks.llm import jobs, url_filter
 
+ANY_SIZE = range(1, 20)
+
 
 def _tokens(url):
     parts = re.search("://([^/?#]*)([^?#]*)([^#]*)", ascii_lower(url))
@@ -18,10 +22,10 @@ def _tokens(url):
     return sorted({f"{name}:{token}" for name, part in named for token in re.findall(r"[^\W_]+", part)})
 
 
-def _rules_by_counting(labelled):
+def _rules_by_counting(labelled, sizes=(1, 2, 3)):
     blocked, seen = Counter(), Counter()
     for url, label in labelled:
-        subsets = [subset for size in (1, 2, 3) for subset in combinations(_tokens(url), size)]
+        subsets = [subset for size in sizes for subset in combinations(_tokens(url), size)]
         seen.update(subsets if label is not None else ())
         blocked.update(subsets if label else ())
     good = {tokens: (n, n / seen[tokens]) for tokens, n in blocked.items() if n >= 5 and n / seen[tokens] >= 0.95}
@@ -72,10 +76,38 @@ def test_a_very_long_url_that_is_always_blocked_gives_one_rule_for_each_token(sp
     assert url_filter.mine_rules(labelled).count() == 3002
 
 
+@pytest.mark.parametrize("short_basket", [3, url_filter.SHORT_BASKET])
+def test_rules_of_every_length_are_found(spark, short_basket):
+    labelled = []
+    for parts in (subset for size in range(7) for subset in combinations(["a", "b", "c", "d/twin", "e", "f"], size)):
+        spam = {"a", "b", "c", "d/twin"} <= set(parts) or {"b", "c", "d/twin", "e", "f"} <= set(parts)
+        labelled += [("x://host/" + "/".join(parts), spam)] * 3
+    expected = _rules_by_counting(labelled, ANY_SIZE)
+    assert sorted(map(len, expected)) == [4, 4, 5, 5]
+    table = spark.createDataFrame(labelled, "url string, blocked boolean")
+    mined = url_filter.mine_rules(table, short_basket=short_basket)
+    assert_rows(mined.drop("key"), [(list(tokens), *figures) for tokens, figures in expected.items()])
+
+
+def test_a_very_long_url_with_mixed_labels_is_a_few_items(spark):
+    url = "http://spam.test/" + "/".join(map(str, range(3000)))
+    labelled = [(f"{url}/x/y", True)] * 5 + [(url, False), (f"{url}/x", False), (f"{url}/y", False)]
+    mined = url_filter.mine_rules(spark.createDataFrame(labelled, "url string, blocked boolean"))
+    assert_rows(mined.drop("key"), [(["path:x", "path:y"], 5, 1.0)])
+
+
+def test_the_job_mines_a_given_table_of_labels(spark, tmp_path):
+    pages = spark.sql("VALUES (1, 'a://casino.org/en/'), (2, 'a://school.org/en/') AS pages(page_id, url)")
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    pages.selectExpr("url", "page_id = 1 AS blocked", "explode(sequence(1, 5))").write.parquet(f"{tmp_path}/labels")
+    verdicts = jobs.url_verdicts(spark, str(tmp_path), f"{tmp_path}/labels")
+    assert_rows(verdicts.select("page_id", "verdict"), [(1, "block"), (2, "allow")])
+
+
 def test_the_job_carries_the_list_over_to_unlisted_pages(spark, larger_dir):
     urls = {row["page_id"]: row["url"] for row in records_in(larger_dir, "pages")}
     verdicts = jobs.url_verdicts(spark, larger_dir).collect()
-    rules = _rules_by_counting([(urls[row.page_id], row.verdict == "block") for row in verdicts if row.rule])
+    rules = _rules_by_counting([(urls[row.page_id], row.verdict == "block") for row in verdicts if row.rule], ANY_SIZE)
     assert rules and sorted(row.page_id for row in verdicts) == sorted(urls)
     for row in (row for row in verdicts if not row.rule):
         assert (row.verdict == "block") == any(set(rule) <= set(_tokens(urls[row.page_id])) for rule in rules)

@@ -63,10 +63,15 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return packing.pack(_texts(spark, data_dir), tokenizer, end_id=BYTE_END_ID)
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page: by the list where it applies, else by rules mined from the pages that it labels."""
+def url_verdicts(spark: SparkSession, data_dir: str, labels_path: str | None = None) -> DataFrame:
+    """Allow or block every page: by the list where it applies, else by rules mined from labelled URLs.
+
+    ``labels_path`` is a Parquet table of ``url`` and ``blocked``. Without it the labels are the list's own
+    verdicts, and the mined rules can only carry the list over to other hosts.
+    """
     pages = spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url")
-    labelled = pages.withColumn("blocked", url_filter.list_match(F.col("url"), URL_LIST)["verdict"] == BLOCK)
+    listed = pages.withColumn("blocked", url_filter.list_match(F.col("url"), URL_LIST)["verdict"] == BLOCK)
+    labelled = spark.read.parquet(labels_path) if labels_path else listed
     return url_filter.judge(pages, url_filter.mine_rules(labelled), URL_LIST).drop("url")
 
 

@@ -7,7 +7,7 @@ URL tokens that FP-growth finds among blocked URLs, and that few allowed URLs ha
 from __future__ import annotations
 
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -15,14 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.batches import named
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import lookup, spread, union_all
 from tillworks.sizes import task_count
 from tillworks.workspace import stage
 
 ALLOW, BLOCK = "allow", "block"
 
 _RESULT = ("host", "path", "rule", "verdict", "mined_rule", "confidence")
-_CHUNK_TOKENS = 3
+# FP-growth lists every subset of a basket that recurs, so longer baskets than this are searched by levels.
+SHORT_BASKET = 10
 
 
 class ListRule(NamedTuple):
@@ -71,36 +72,37 @@ def mine_rules(
     min_support: float = 0.002,
     min_count: int = 5,
     min_confidence: float = 0.95,
-    max_tokens: int = 3,
+    short_basket: int = SHORT_BASKET,
 ) -> DataFrame:
     """Blocking rules from a table of ``url`` and ``blocked``: ``tokens, key, support, confidence``.
 
-    A rule has up to ``max_tokens`` tokens. Its support, the blocked rows that have them all, is at least
+    A rule has any number of tokens. Its support, the blocked rows that have them all, is at least
     ``min_count`` and the share ``min_support`` of all blocked rows. Its confidence is their share of all
     rows that have them. A rule that merely extends another is dropped. ``key`` is its rarest token.
 
-    Rows with a null label are skipped, and repeated rows count each time. Without blocked rows there are no rules.
+    Rows with a null label are skipped, and repeated rows count each time. All tokens of a URL count,
+    however long it is; ``short_basket`` changes how they are searched, never the rules. Without blocked
+    rows, as in an empty table, there are no rules.
     """
     rows = labelled.select(tokens_of(F.col("url")).alias("present"), F.col("blocked").cast("boolean"))
-    rows = stage(rows.where(F.col("blocked").isNotNull()))
-    blocked = rows.where("blocked")
-    needed = max(min_count, min_support * blocked.count(), 1)
-    tokens = rows.select(F.explode("present").alias("token"), "blocked").groupBy("token")
-    tokens = tokens.agg(F.count("*").alias("rows"), F.count_if("blocked").alias("support"))
-    suffices = F.col("support") / F.col("rows") >= min_confidence
-    frequent = stage(tokens.where(F.col("support") >= needed).select("token", "rows", suffices.alias("suffices")))
-
-    itemsets = _frequent_sets(_baskets(blocked, frequent, max_tokens), needed).where(F.size("tokens") <= max_tokens)
-    members = lookup(stage(itemsets).select("tokens", F.explode("tokens").alias("token")), frequent, "token")
-    candidates = stage(members.groupBy("tokens").agg(F.min(F.struct("rows", "token"))["token"].alias("key")))
-
-    counted = _matches(rows, candidates).groupBy("tokens", "key")
-    confidence = F.avg(F.col("blocked").cast("int")).alias("confidence")
-    counted = counted.agg(F.count_if("blocked").alias("support"), confidence)
-    rules = stage(counted.where((F.col("support") >= needed) & (F.col("confidence") >= min_confidence)))
+    rows = stage(rows.where(F.col("blocked").isNotNull()).withColumn("row", F.monotonically_increasing_id()))
+    needed = max(min_count, min_support * rows.where("blocked").count(), 1)
+    is_frequent, confidence = F.col("support") >= needed, F.col("support") / F.col("rows")
+    is_sure = confidence >= min_confidence
+    tokens = _frequent_tokens(rows, is_frequent)
+    items = tokens.where(F.col("token") == F.col("item"))
+    baskets = _baskets(rows, items.withColumn("suffices", is_sure))
+    merged = stage(baskets.groupBy("present").agg(F.count("*").alias("rows"), F.count_if("blocked").alias("support")))
+
+    is_short = F.size("present") <= short_basket
+    itemsets = stage(_frequent_sets(baskets.where(F.col("blocked") & is_short), needed))
+    long = merged.where(~is_short & (F.col("support") > 0)).select("present")
+    found = [_counted(_keyed(itemsets, items), merged), *_by_levels(long, items, merged, is_frequent & ~is_sure)]
+    rules = stage(union_all(found).where(is_frequent & is_sure).distinct())
     covering = _matches(rules.select(F.col("tokens").alias("present")), rules)
     extensions = covering.where(F.size("tokens") < F.size("present")).select(F.col("present").alias("tokens"))
-    return stage(rules.join(extensions, "tokens", "left_anti"))
+    shortest = _with_all_twins(stage(rules.join(extensions, "tokens", "left_anti")), tokens)
+    return shortest.select("tokens", "key", "support", confidence.alias("confidence"))
 
 
 def judge(pages: DataFrame, mined: DataFrame, listed: Sequence[ListRule] = ()) -> DataFrame:
@@ -110,8 +112,9 @@ def judge(pages: DataFrame, mined: DataFrame, listed: Sequence[ListRule] = ()) -
     surest mined rule that matches; ties go to the larger support, then to the later tokens. Without a
     listed rule, such a match blocks the page, and no match allows it.
 
-    A null URL, or one without ``://``, has an empty host and path and is allowed. Repeated rows are
-    each judged. Other columns pass through unless a result has their name.
+    A null URL, or one without ``://``, has an empty host and path and is allowed. A URL of any length
+    is matched whole. Repeated rows are each judged, and an empty table gives an empty result.
+    Other columns pass through unless a result has their name.
     """
     urls = pages.select("url").distinct().withColumn("present", tokens_of(F.col("url")))
     surest = _matches(urls, mined).groupBy("url").agg(F.max(F.struct("confidence", "support", "tokens")).alias("mined"))
@@ -143,29 +146,78 @@ def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     return lookup(probes, rules, "key", "inner").where(F.size(F.array_except("tokens", "present")) == 0)
 
 
-def _baskets(blocked: DataFrame, frequent: DataFrame, max_tokens: int) -> DataFrame:
-    """The frequent tokens of each URL, as ``items``. A token that suffices for a rule has a basket to itself.
+def _frequent_tokens(rows: DataFrame, is_frequent: Column) -> DataFrame:
+    """Each frequent ``token`` with its ``rows`` and ``support``. Twins, found in the same rows, are one ``item``."""
+    # 128 bits stand for the set of rows.
+    same_rows = F.struct(*[F.bit_xor(F.xxhash64(F.lit(half), "row")) for half in (0, 1)]).alias("same_rows")
+    tokens = rows.select(F.explode("present").alias("token"), "row", "blocked").groupBy("token")
+    tokens = tokens.agg(F.count("*").alias("rows"), F.count_if("blocked").alias("support"), same_rows)
+    tokens = stage(tokens.where(is_frequent))
+    return stage(lookup(tokens, tokens.groupBy("same_rows").agg(F.min("token").alias("item")), "same_rows"))
 
-    FP-growth has no limit on the size of a set, and a long URL that recurs would have it list all
-    subsets of its tokens. So a long basket is cut into chunks and replaced by all unions of
-    ``max_tokens`` chunks. Every small set is still in one of them at least; exact counts are taken later.
-    """
-    numbered = blocked.withColumn("row", F.monotonically_increasing_id())
-    tokens = lookup(numbered.select("row", F.explode("present").alias("token")), frequent, "token", "inner")
-    baskets = tokens.groupBy("row", F.when(F.col("suffices"), F.col("token")))
-    baskets = baskets.agg(F.sort_array(F.collect_list("token")).alias("all"))
-    n_chunks = F.greatest(F.ceil(F.size("all") / _CHUNK_TOKENS).cast("int"), F.lit(max_tokens))
-    baskets = baskets.select("all", F.lit(-1).alias("chunk"), F.slice("all", 1, 0).alias("items"))
-    for left in range(max_tokens, 0, -1):
-        baskets = baskets.withColumn("chunk", F.explode(F.sequence(F.col("chunk") + 1, n_chunks - left)))
-        chunk = F.slice("all", F.col("chunk") * _CHUNK_TOKENS + 1, _CHUNK_TOKENS)
-        baskets = baskets.withColumn("items", F.concat("items", chunk))
-    return stage(baskets.select("items"))
+
+def _baskets(rows: DataFrame, items: DataFrame) -> DataFrame:
+    """The items ``present`` in each row. One that suffices for a rule has a basket to itself."""
+    tokens = lookup(rows.select("row", "blocked", F.explode("present").alias("token")), items, "token", "inner")
+    baskets = tokens.groupBy("row", "blocked", F.when(F.col("suffices"), F.col("token")))
+    return stage(baskets.agg(F.sort_array(F.collect_list("token")).alias("present")).select("present", "blocked"))
 
 
 def _frequent_sets(baskets: DataFrame, needed: float) -> DataFrame:
     n_baskets = baskets.count()
     if not n_baskets:
-        return baskets.select(F.col("items").alias("tokens"))
-    miner = FPGrowth(minSupport=min((needed - 0.5) / n_baskets, 1.0), numPartitions=task_count(baskets))
+        return baskets.select(F.col("present").alias("tokens"))
+    share = min((needed - 0.5) / n_baskets, 1.0)
+    miner = FPGrowth(itemsCol="present", minSupport=share, numPartitions=task_count(baskets))
     return miner.fit(baskets).freqItemsets.select(F.sort_array("items").alias("tokens"))
+
+
+def _keyed(sets: DataFrame, items: DataFrame) -> DataFrame:
+    members = lookup(sets.select("tokens", F.explode("tokens").alias("token")), items, "token")
+    return stage(members.groupBy("tokens").agg(F.min(F.struct("rows", "token"))["token"].alias("key")))
+
+
+def _counted(sets: DataFrame, merged: DataFrame) -> DataFrame:
+    matches = _matches(merged, sets).groupBy("tokens", "key")
+    return matches.agg(F.sum("rows").alias("rows"), F.sum("support").alias("support"))
+
+
+def _by_levels(long: DataFrame, items: DataFrame, merged: DataFrame, is_open: Column) -> Iterator[DataFrame]:
+    """The counted subsets of the ``long`` baskets that may be rules, of two items, of three, and so on.
+
+    In a rule that extends no other, every subset is frequent but not yet sure, and every item keeps out
+    some allowed row that the others let in. Only such sets are extended, so the search ends by itself.
+    """
+    if long.isEmpty():
+        return
+    allowed = F.col("rows") - F.col("support")
+    singles = items.select(F.array("token").alias("tokens"), F.col("token").alias("key"), "rows", "support")
+    growing = stage(singles.where(is_open))
+    while not growing.isEmpty():
+        longer = spread(_matches(long, growing), "tokens").select("tokens", F.explode("present").alias("token"))
+        longer = longer.where(F.col("token") > F.array_max("tokens")).select(F.array_append("tokens", F.col("token")))
+        subsets = F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token))).alias("subset")
+        parents = growing.select(F.col("tokens").alias("subset"), allowed.alias("allowed"))
+        known = lookup(stage(longer.toDF("tokens").distinct()).select("tokens", subsets), parents, "subset", "inner")
+        hopeful = known.groupBy("tokens").agg(F.count("*").alias("subsets"), F.min("allowed").alias("fewest"))
+        hopeful = stage(hopeful.where(F.col("subsets") == F.size("tokens")))
+        counted = _counted(_keyed(hopeful, items), merged)
+        counted = stage(counted.join(hopeful, "tokens").where(allowed < F.col("fewest")).select(*counted.columns))
+        yield counted
+        growing = counted.where(is_open)
+
+
+def _with_all_twins(rules: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Rules over items, repeated for each choice among the tokens that the items stand for."""
+    twins = tokens.select("item", "token")
+    if twins.where(F.col("item") != F.col("token")).isEmpty():
+        return rules
+    for place in range(rules.agg(F.max(F.size("tokens"))).first()[0] or 0):
+        choices = lookup(rules.withColumn("item", F.get("tokens", place)), twins, "item")
+        chosen = choices.withColumns({"tokens": F.transform("tokens", _twin), "key": _twin(F.col("key"))})
+        rules = stage(chosen.select(*rules.columns))
+    return rules.withColumn("tokens", F.sort_array("tokens"))
+
+
+def _twin(token: Column) -> Column:
+    return F.when(token == F.col("item"), F.col("token")).otherwise(token)
