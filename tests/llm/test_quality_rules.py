@@ -61,7 +61,10 @@ def test_each_rule_removes_its_lines_and_leaves_the_rest(spark):
 
 def test_a_document_goes_once_it_loses_more_than_the_limit(spark):
     seventy = " ".join(f"{n:02d}" for n in range(33)) + " end."
-    rows = [(1, f"{seventy}\n{'x' * 30}"), (2, f"{seventy}\n{'x' * 31}"), (3, f"{seventy}\n© {'x' * 99}"), (4, None)]
+    rows = [(1, f"{seventy}\n{'x' * 30}"), (2, f"{seventy}\n{'x' * 31}"), (3, f"{seventy}\n© {'x' * 29}"), (4, None)]
+    notices = "".join(f"Copyright {1960 + n} by firm{n}, all rights reserved.\n" for n in range(60))
+    rows += [(5, f"{seventy}\n© {'x' * 30}"), (6, f"{notices}Only these six words are left.")]
+    rows += [(7, " ".join(f"word{n}" for n in range(19)) + ".\nHome")]
     docs = with_clashing_columns(documents(spark, rows))
     cleaned = quality_rules.clean(docs)
     assert cleaned.columns == docs.columns

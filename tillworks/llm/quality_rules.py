@@ -81,10 +81,10 @@ def assess(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     that the text has twice), and ``base_failed`` (too short or too repetitive). Then the lines that fail
     each rule, and ``removed_chars``, the part of ``word_chars`` that went with them.
 
-    A document is kept unless ``base_failed`` or it lost more than ``max_loss``; exactly that much
-    passes. Notices say nothing about the text around them, so they count neither as loss nor as text,
-    but some text must remain. A null text counts as empty: all figures are 0 and it isn't kept. Rows are judged
-    alone, so repeats and null ids don't matter. Other columns pass through unless a result has their name.
+    A document is kept unless ``base_failed``, it lost more than ``max_loss`` (exactly that much passes), or
+    fewer than ``min_words`` are left. A null text counts as empty: all figures are 0 and it isn't kept. A
+    text of any length is judged whole. Rows are judged alone, so repeats and null ids don't matter, and an
+    empty table gives an empty result. Other columns pass through unless a result has their name.
     """
     result = ", ".join(f"{name} {_TYPES.get(name, 'long')}" for name in _Report._fields)
     return map_texts(docs, partial(_report, rules=rules), result)
@@ -126,8 +126,7 @@ def _report(texts: pa.Array, rules: Rules) -> _Report:
     n_words, word_chars, removed_chars = per_doc(line_words), per_doc(line_chars), per_doc(line_chars * failed)
     n_repeat_words = _repeat_words(hashes, words.offsets[by_doc], rules.repeat_window)
     base_failed = (n_words < rules.min_words) | (100 * n_repeat_words > rules.max_repeat_percent * n_words)
-    notice_chars = per_doc(line_chars * notice)
-    loss = (removed_chars - notice_chars) / np.maximum(word_chars - notice_chars, 1)
+    loss, words_left = removed_chars / np.maximum(word_chars, 1), per_doc(line_words * ~failed)
     return _Report(
         n_words=n_words,
         word_chars=word_chars,
@@ -135,7 +134,7 @@ def _report(texts: pa.Array, rules: Rules) -> _Report:
         n_dup_lines=per_doc(_seen_before(words, by_doc) & (line_words > 0)),
         n_repeat_words=n_repeat_words,
         base_failed=base_failed,
-        kept=~base_failed & (loss <= rules.max_loss) & (removed_chars < word_chars),
+        kept=~base_failed & (loss <= rules.max_loss) & (words_left >= rules.min_words),
         n_punctuation_lines=per_doc(punctuation),
         n_navigation_lines=per_doc(navigation),
         n_boilerplate_lines=per_doc(boilerplate),
