@@ -11,8 +11,10 @@ import re
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from tests.llm import written_by_hand
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support import assert_rows, records_in
 from tillworks.llm import crf, jobs, pii
@@ -81,6 +83,27 @@ def test_the_field_finds_the_values_of_examples_that_it_has_not_seen(spark, tagg
     assert len(found & truth) >= 0.95 * max(len(found), len(truth))
 
 
+@pytest.mark.parametrize("stickiness", [0, 50])
+def test_long_sequences_decode_in_pieces_as_they_do_whole(stickiness):
+    chance, offsets = np.random.default_rng(1), np.array([0, 3, 900, 900, 916, 2000])
+    scores, moves = chance.integers(-9, 9, (2000, 4)), chance.integers(-9, 9, (4, 4)) + stickiness * np.eye(4)
+    scores, moves = scores.astype(np.float32), moves.astype(np.float32)
+    whole = crf.viterbi(scores, moves, crf.Lattice(offsets))
+    assert crf.decode(scores, moves, offsets, piece=8).tolist() == whole.tolist()
+
+
+def test_the_field_holds_up_on_sentences_written_by_hand(tagger):
+    found = {(row, *span) for row, span in tagger.spans(pa.array(written_by_hand.TEXTS))}
+    right = found & written_by_hand.SPANS
+    assert not [span for span in found ^ written_by_hand.SPANS if span[0] < 5]
+    assert len(right) >= 0.9 * len(found) and len(right) >= 0.8 * len(written_by_hand.SPANS)
+
+
+def test_training_needs_a_word(spark):
+    with pytest.raises(ValueError, match="at least one example"):
+        pii.train(starter_examples(spark).limit(0))
+
+
 def test_redaction_masks_values_and_leaves_all_else(spark, tagger):
     cases = {
         "Grüße 😀 an ana.lopez@post.example, danke.": "Grüße 😀 an [EMAIL], danke.",

@@ -12,6 +12,9 @@ import numpy as np
 
 from tillworks.llm import ragged
 
+PIECE_WORDS = 512
+_TRIES = 3
+
 
 class Lattice:
     """The layout of sequences with the given offsets: ``order`` lists their words by position."""
@@ -32,8 +35,50 @@ class Lattice:
 def viterbi(scores: np.ndarray, transitions: np.ndarray, lattice: Lattice) -> np.ndarray:
     """The likeliest label of every word, from ``scores[word, label]`` and ``transitions[from, to]``."""
     best = np.ascontiguousarray(scores[lattice.order].T)
+    return _trace_back(_run_forward(best, transitions, lattice), transitions, lattice)
+
+
+def decode(scores: np.ndarray, transitions: np.ndarray, offsets: np.ndarray, piece: int = PIECE_WORDS) -> np.ndarray:
+    """``viterbi`` for the sequences with these offsets, in few numpy steps however long one of them is."""
+    lengths, labels = np.diff(offsets), np.empty(len(scores), np.int64)
+    long = np.repeat(lengths > piece, lengths)
+    labels[~long] = viterbi(scores[~long], transitions, Lattice(ragged.offsets_of(lengths[lengths <= piece])))
+    labels[long] = _in_pieces(scores[long], transitions, ragged.offsets_of(lengths[lengths > piece]), piece)
+    return labels
+
+
+def _in_pieces(scores: np.ndarray, transitions: np.ndarray, offsets: np.ndarray, piece: int) -> np.ndarray:
+    """Run all pieces side by side on a guess of what their neighbours hand over, and again until no guess was wrong.
+
+    A piece soon forgets how it began, so the second run usually agrees. If a few don't, longer pieces are tried.
+    """
+    more = (np.diff(offsets) - 1) // piece
+    joints = np.repeat(offsets[:-1], more) + piece * ragged.ranges(1, more)
+    lattice = Lattice(np.union1d(offsets, joints))
+    places = np.empty_like(lattice.order)
+    places[lattice.order] = np.arange(len(places))
+    local, handed = np.ascontiguousarray(scores[lattice.order].T), np.float32(0)
+    for _ in range(_TRIES):
+        best = local.copy()
+        best[:, places[joints]] += handed
+        ends = _run_forward(best, transitions, lattice)[:, places[joints - 1]]
+        guessed, handed = handed, ((ends - ends.max(axis=0))[:, None] + transitions[:, :, None]).max(axis=0)
+        if np.all(guessed == handed):
+            labels = _trace_back(best, transitions, lattice)
+            for joint in joints[::-1].tolist():
+                _trace_across(labels, joint, best, transitions, places, piece)
+            return labels
+    return _in_pieces(scores, transitions, offsets, 8 * piece)
+
+
+def _run_forward(best: np.ndarray, transitions: np.ndarray, lattice: Lattice) -> np.ndarray:
     for before, here in lattice.steps:
+        best[:, before] -= best[0, before].copy()
         best[:, here] += (best[:, None, before] + transitions[:, :, None]).max(axis=0)
+    return best
+
+
+def _trace_back(best: np.ndarray, transitions: np.ndarray, lattice: Lattice) -> np.ndarray:
     path = best.argmax(axis=0)
     for before, here in reversed(lattice.steps):
         path[before] = (best[:, before] + transitions[:, path[here]]).argmax(axis=0)
@@ -42,6 +87,17 @@ def viterbi(scores: np.ndarray, transitions: np.ndarray, lattice: Lattice) -> np
     return labels
 
 
+def _trace_across(
+    labels: np.ndarray, joint: int, best: np.ndarray, transitions: np.ndarray, places: np.ndarray, piece: int
+) -> None:
+    """Lead the path from a piece's first word back into the piece before, until it meets that piece's own path."""
+    for word in range(joint - 1, joint - 1 - piece, -1):
+        label = (best[:, places[word]] + transitions[:, labels[word + 1]]).argmax()
+        if label == labels[word]:
+            return
+        labels[word] = label
+
+
 def expectations(scores: np.ndarray, transitions: np.ndarray, lattice: Lattice) -> tuple[np.ndarray, np.ndarray]:
     """By the forward-backward algorithm: each word's label probabilities, and how often each transition is expected."""
     local, moves = np.exp(scores - scores.max(axis=1, keepdims=True))[lattice.order], np.exp(transitions)

@@ -1,8 +1,8 @@
 """Finding and masking personal data: fixed patterns, and a conditional random field for what they miss.
 
 The field labels each word of a line as outside, beginning or inside a value of some kind, from the
-shapes of the words around it. It finds what takes context or has many layouts: names after a title,
-national phone numbers, spelled-out addresses, account numbers and credentials.
+shapes of the words around it. It finds what takes context or has many layouts: names, street
+addresses, national phone numbers, spelled-out mail addresses, account numbers and credentials.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from tillworks.llm.word_shapes import CLOSING, OPENING, WINDOW, Shaped, features
 MAX_EXAMPLES = 5000
 
 _OUTSIDE = (None, False)
+_BARRED = -1000.0
 _SPANS = "spans array<struct<kind string, start long, end long, by_pattern boolean>>"
 
 
@@ -43,13 +44,16 @@ class Tagger:
         scores = np.zeros((len(words.starts), len(self.labels)), np.float32)
         for distance in WINDOW:
             scores += self._scores(words.shapes, distance).take(words.neighbours(distance), axis=0)
-        tags = crf.viterbi(scores, self.weights.transitions.astype(np.float32), crf.Lattice(words.by_line))
+        # A value goes on only after a word of its own kind, so neither after another word nor on a new line.
+        barred = [[goes_on and kind != before for kind, goes_on in self.labels] for before, _ in self.labels]
+        barred = _BARRED * np.array(barred)
+        scores[words.by_line[:-1]] += barred[0]
+        tags = crf.decode(scores, _on_grid(self.weights.transitions + barred), words.by_line)
 
         values: list[list] = []
-        tagged = np.flatnonzero(tags)
-        for word, opens_line in zip(tagged, np.isin(tagged, words.by_line)):
+        for word in np.flatnonzero(tags):
             kind, continues = self.labels[tags[word]]
-            if continues and not opens_line and values and values[-1][0] == kind and values[-1][2] == word - 1:
+            if continues:
                 values[-1][2] = word
             else:
                 values.append([kind, word, word])
@@ -65,13 +69,14 @@ class Tagger:
         """What a word of each shape adds to the labels of the word from which it is ``distance`` away."""
         numbers = self.feature_numbers
         known = ([numbers[name] for name in features_of(shape, distance) if name in numbers] for shape in shapes)
-        return np.array([self.weights.features[found].sum(axis=0) for found in known], np.float32)
+        return _on_grid(np.array([self.weights.features[found].sum(axis=0) for found in known]))
 
 
 def train(examples: DataFrame, *, max_examples: int = MAX_EXAMPLES) -> Tagger:
     """Fit a tagger to a table of ``text`` and ``spans`` (``kind, start, end`` in code points), of any kinds.
 
     At most ``max_examples`` rows are used, picked by a hash. Null texts are skipped, and null spans mean none.
+    A table without a single word, such as an empty one, raises a ``ValueError``.
     """
     rows = examples.where(F.col("text").rlike(r"\S")).select("text", "spans")
     rows = rows.orderBy(F.xxhash64("text"), "spans").limit(max_examples).collect()
@@ -96,6 +101,7 @@ def find(docs: DataFrame, tagger: Tagger) -> DataFrame:
     Spans are ordered by kind (e-mail, IP, card, phone, then the others by name) and then by place.
 
     A null or empty text has no spans. Rows are searched alone, so repeats and null ids don't matter.
+    A text or line of any length is searched whole, and an empty table gives an empty result.
     Other columns pass through, except one named ``spans``.
     """
     return map_texts(docs, lambda texts: [_all_spans(texts, tagger)], _SPANS)
@@ -113,6 +119,11 @@ def redact(docs: DataFrame, tagger: Tagger) -> DataFrame:
     return rewrite_texts(docs, masked)
 
 
+def _on_grid(scores: np.ndarray) -> np.ndarray:
+    """Multiples of 1/1024 add up without rounding, so a line gets the same labels however it is cut into pieces."""
+    return (np.round(scores * 1024) / 1024).astype(np.float32)
+
+
 def _numbered_features(words: Shaped) -> tuple[dict[str, int], np.ndarray, np.ndarray]:
     numbers: dict[str, int] = {}
     parts = []

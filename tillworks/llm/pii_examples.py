@@ -12,13 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillworks.llm.pii_patterns import digits_of, passes_luhn
+from tillworks.llm.word_shapes import CUES
 from tillworks.sources.inputs import parameter_table
 
 SCHEMA = "text string, spans array<struct<kind string, start long, end long>>"
 
-# In a layout: 9 is a digit, B a number up to 255, H a hex digit, X a letter or digit, C a capital, w a word.
+# In a layout: 9 is a digit, B a number up to 255, H a hex digit, X a letter or digit, C a capital, w a word,
+# G a given name, S a kind of street and F a common word.
 # In a setting, {} is the value. Each kind has layouts and settings; None is for things that only look personal.
 _BARE = ("{}", "{}", "{}", "{},", "{}.", "({})")
+_GROUPED = (("9999", "9999 99"), ("CCCC", "9999 99"), ("9999", "9999"), ("9999", "9999 9999 999"))
 _FORMS = {
     "email": (("w@w.w", "w.w@w.w", "w.99@w9.w.w", "Cw_w@w-w.w.w", "w [at] w [dot] w", "w.w (at) w.w"), _BARE),
     "ip": (("B.B.B.B", "HHHH:HHHH:HHHH:HHHH:HHHH:HHHH:HHHH:HHHH"), _BARE),
@@ -28,18 +31,31 @@ _FORMS = {
         ("{}", "{}", "{},", "{}.", "Tel. {}", "phone: {}", "call {}"),
     ),
     "ssn": (("999-99-9999",), (*_BARE, "SSN: {}")),
-    "iban": (("CC" + "9" * 20, "CC99CCCC" + "9" * 14, "CC" + "9" * 25), _BARE),
+    "iban": (
+        ("CC" + "9" * 20, "CC99CCCC" + "9" * 14, "CC" + "9" * 25)
+        + tuple(f"CC99 {bank} 9999 9999 {end}" for bank, end in _GROUPED),
+        _BARE,
+    ),
     "secret": (
-        ("H" * 40, "H" * 32, "X" * 24, "X" * 40, "w_" + "X" * 32),
-        ('token = "{}"', "api_key = '{}'", "password: {}", "secret = {}", "Bearer {}", "KEY: {}"),
+        ("H" * 40, "H" * 32, "X" * 24, "X" * 40, "w_" + "X" * 32, "w-" + "X" * 20, "X" * 10, "w9w99", "Cw99!w", "w999"),
+        (
+            *('token = "{}"', "api_key = '{}'", "password: {}", "secret = {}", "Bearer {}", "KEY: {}", "pwd:{}"),
+            *('secret="{}"', "passwd={}", "APP_TOKEN={}", '"key": "{}",', '"token":"{}"', "password is {}"),
+        ),
     ),
-    "name": (("Cw", "Cw Cw", "Cw C. Cw", "Cw Cw-Cw"), ("Mr. {}", "Mrs. {},", "Dr. {}.", "Ms {}", "Prof. {}")),
+    "name": (("Cw", "Cw Cw", "Cw C. Cw", "Cw Cw-Cw", "G Cw"), ("Mr. {}", "Mrs. {},", "Dr. {}.", "Ms {}", "Prof. {}")),
+    "name when greeted": (("Cw Cw", "G Cw", "G"), ("Dear {},", "Name: {}", "signed {}.", "named {}", "Regards, {}")),
+    "name alone": (("G Cw", "G Cw", "G C. Cw", "G Cw-Cw"), (*_BARE, "Contact {} at", "and {}")),
+    "address": (("9 Cw S", "99 Cw S", "999 Cw S", "9999 Cw Cw S", "999C Cw S"), (*_BARE, "at {},")),
     None: (
         (
             *("9", "99", "999", "9999", "99999", "9.9", "9.99.9", "9,999", "$99.99", "99%", "99:99", "9999-9999"),
             *("9999-99-99", "99.99.9999", "99/99/9999", "999-9-99-999999-9", "9" * 16, "9" * 10, "8B.8B.8B.8B8"),
             *("Cw Cw", "Cw Cw Cw", "CCC", "CCCCC!!", "w.w", "w.w.w", "w-w", "w9", "w = 99", 'w = "w"', "w://w.w/w/999"),
             *("w | w", "w###", "w " + "H" * 40, "key w", "token w", "secret Cw", "call w", "call 99", "password", "@w"),
+            *("w=w", "w=99", 'w="w"', "w:w", '"w":"w"', "w=" + "H" * 32, "key=w", "9999 9999", "CC99 w", "w9w99"),
+            *("Cw Dr. F w", "Dr. F Cw", "F Cw Cw", "Cw S", "99 Cw Cw", "in 9999 the", "G w", "Contact Cw"),
+            *("the street", "9999 9999 9999 9999", "99 9999 9999 9999 99"),
         ),
         _BARE,
     ),
@@ -50,6 +66,7 @@ _ALPHABETS = {
     "X": string.ascii_letters + string.digits,
     "C": string.ascii_uppercase,
     "B": [str(number) for number in range(256)],
+    **{mark: CUES[group].title().split() for mark, group in (("G", "given"), ("S", "street"), ("F", "common"))},
 }
 _FILLER_LETTERS = string.ascii_lowercase + "éñöü"
 _FILLER_MARKS = ("",) * 12 + (",", ",", ".", ".", "!", "?", ":")
@@ -68,7 +85,7 @@ def starter_examples(spark: SparkSession, per_layout: int = 14, seed: int = 0) -
             lead, trail = draw.choice(settings).split("{}")
             before = " ".join([*_filler(draw, draw.randrange(5)), lead])
             after = " ".join([trail, *_filler(draw, draw.randrange(4), lower=kind == "name")])
-            spans = [{"kind": kind, "start": len(before), "end": len(before + value)}] if kind else []
+            spans = [{"kind": kind.split()[0], "start": len(before), "end": len(before + value)}] if kind else []
             rows.append((before + value + after, spans))
     return parameter_table(spark, rows, StructType.fromDDL(SCHEMA))
 
@@ -77,7 +94,8 @@ def _filler(draw: random.Random, count: int, lower: bool = False) -> list[str]:
     """Words of running text, of a headline or in capitals."""
     cases = [str.lower] if lower else draw.choice([[str.lower] * 3 + [str.title]] * 3 + [[str.title], [str.upper]])
     letters = ("".join(draw.choices(_FILLER_LETTERS, k=draw.randint(1, 12))) for _ in range(count))
-    return [draw.choice(cases)(word) + draw.choice(_FILLER_MARKS) for word in letters]
+    words = (word if draw.random() < 0.8 else draw.choice(_ALPHABETS["F"]) for word in letters)
+    return [draw.choice(cases)(word) + draw.choice(_FILLER_MARKS) for word in words]
 
 
 def _fill(layout: str, draw: random.Random) -> str:

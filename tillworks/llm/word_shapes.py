@@ -22,24 +22,30 @@ from tillworks.llm.words import find_words
 OPENING = "\"'([{<*"
 CLOSING = "\"')]}>*.,;:!?#$%&|"
 # The words whose shapes count for a word, by their distance from it.
-WINDOW = (0, -2, -1, 1)
+WINDOW = (0, -2, -1, 1, 2)
 
-# Words that announce personal data. Each group is a shape of its own.
+# Words that say what stands near them, in lower case and without marks. A shape notes its word's group.
 CUES = {
-    "title": ("mr", "mrs", "ms", "mx", "dr", "prof", "herr", "frau", "mme", "sra"),
-    "phone": ("tel", "phone", "telephone", "mobile", "fax", "call", "telefon"),
-    "secret": ("token", "password", "passwd", "secret", "key", "api_key", "apikey", "bearer"),
-    "ssn": ("ssn",),
-    "at": ("[at]", "(at)"),
-    "dot": ("[dot]", "(dot)"),
-}
-_CUE_SHAPES = {
-    form + mark: f"{group} {mark}"
-    for group, words in CUES.items()
-    for word in words
-    for form in (word, word.title(), word.upper())
-    for mark in ("", ".", ":")
+    "title": "mr mrs ms mx miss dr prof herr frau mme sra",
+    "greeting": "contact dear name named regards signed attn",
+    "given": (
+        "alice anna carlos charles daniel david elizabeth emily emma fatima george hans james jennifer john joseph"
+        " juan julia laura linda lucas maria marie mary michael mohammed olivia patricia paul peter pierre richard"
+        " robert sarah sophie susan thomas william"
+    ),
+    "street": "street st road rd avenue ave lane drive boulevard blvd",
+    "common": "the he she it we they you this that there his her but and in on at",
+    "phone": "tel phone telephone mobile fax call telefon",
+    "secret": "token password passwd pwd secret key apikey bearer",
+    "ssn": "ssn",
+    "at": "[at] (at)",
+    "dot": "[dot] (dot)",
 }
+_CUE_WORDS = [word for words in CUES.values() for word in words.split()]
+_CUE_GROUPS = np.array([number for number, words in enumerate(CUES.values()) for _ in words.split()])
+# Marks that may stand around a cue, and the names of settings that end in one, such as DB_PASSWORD.
+_CUE_MARKS = "\"'{.,:="
+_SECRET_SETTING = re.compile(rf"[_?&.-]({CUES['secret'].replace(' ', '|')})[{_CUE_MARKS}]*$", re.IGNORECASE)
 
 _CLASS_OF_BYTE = np.frombuffer(
     bytes.maketrans(
@@ -72,8 +78,10 @@ class Shaped(NamedTuple):
 
 
 def shape_words(texts: pa.Array) -> Shaped:
-    """Find the words of the texts and their shapes. After a space, a shape may name a check that its digits pass."""
-    data, bounds, starts, ends, by_text = find_words(texts)
+    """Find the words of the texts and their shapes. After a space, a shape may note its cue or a check passed."""
+    data, bounds, starts, ends, _ = find_words(texts)
+    cuts = _value_starts(data, starts, ends)
+    starts, ends = (np.insert(edges, np.searchsorted(edges, cuts), cuts) for edges in (starts, ends))
     classes = _CLASS_OF_BYTE[data]
     shown = np.ones(len(data), bool)
     shown[1:] = (classes[1:] != ord("a")) | (classes[:-1] != ord("a"))
@@ -85,19 +93,43 @@ def shape_words(texts: pa.Array) -> Shaped:
     numbers = {shape: number for number, shape in enumerate(coded.dictionary.to_pylist())}
     shape_of, words = coded.indices.to_numpy().copy(), _trimmed(data, starts)
 
-    numeric = np.array([shape.count("0") >= 4 for shape in numbers], bool)[shape_of]
-    special = np.flatnonzero(numeric | pc.is_in(words, pa.array(list(_CUE_SHAPES))).to_numpy(zero_copy_only=False))
-    for place, word, shape in zip(special, words.take(special).to_pylist(), coded.take(special).to_pylist()):
-        shape_of[place] = numbers.setdefault(_CUE_SHAPES.get(word) or shape + _check_passed(word), len(numbers))
-    line_starts = np.searchsorted(starts, np.flatnonzero(data == ord("\n")))
-    return Shaped(data, bounds, starts, ends, [*numbers, ""], shape_of, np.union1d(by_text, line_starts))
+    plain, groups = list(numbers), list(CUES)
+    worth_a_look = [shape.count("0") >= 4 or "_" in shape or shape[-1] in "=:" for shape in plain]
+    special = np.flatnonzero(np.array(worth_a_look, bool)[shape_of])
+    for place, word in zip(special, words.take(special).to_pylist()):
+        shape_of[place] = numbers.setdefault(plain[shape_of[place]] + _note(word), len(numbers))
+    cues = pc.index_in(pc.ascii_lower(pc.ascii_trim(words, _CUE_MARKS)), pa.array(_CUE_WORDS)).fill_null(-1).to_numpy()
+    cued = np.flatnonzero(cues >= 0)
+    pairs = coded.indices.to_numpy()[cued] * len(groups) + _CUE_GROUPS[cues[cued]]
+    pairs, pair_of = np.unique(pairs, return_inverse=True)
+    noted = [f"{plain[pair // len(groups)]} {groups[pair % len(groups)]}" for pair in pairs]
+    shape_of[cued] = np.array([numbers.setdefault(shape, len(numbers)) for shape in noted], np.int32)[pair_of]
+    by_line = np.searchsorted(starts, np.append(bounds, np.flatnonzero(data == ord("\n"))))
+    return Shaped(data, bounds, starts, ends, [*numbers, ""], shape_of, np.unique(by_line))
+
+
+def _value_starts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Where a value or the next name begins inside a word, as in ``key=value&more`` or ``{"key":"value"}``."""
+
+    def among(places: np.ndarray, marks: bytes) -> np.ndarray:
+        return np.isin(data[places], np.frombuffer(marks, np.uint8), kind="sort")
+
+    marks = np.flatnonzero(among(slice(None), b"=:,&"))
+    word = np.searchsorted(starts, marks, side="right") - 1
+    marks, word = (values[(marks > starts[word]) & (marks + 1 < ends[word])] for values in (marks, word))
+    colons = among(marks, b":")
+    only_colon = colons & (np.bincount(word, colons)[word] == 1) & (_CLASS_OF_BYTE[data[marks - 1]] != ord("0"))
+    ends_name = among(marks, b"=&") | among(marks - 1, b"\"'") | only_colon & ~among(marks + 1, b"/")
+    return marks[ends_name & ~among(marks - 1, b"=") & ~among(marks + 1, b"=&")] + 1
 
 
 def _trimmed(data: np.ndarray, starts: np.ndarray) -> pa.Array:
     return pc.ascii_rtrim(ragged.to_binary(data, np.append(starts, len(data))).view(pa.string()), _SPACE)
 
 
-def _check_passed(word: str) -> str:
+def _note(word: str) -> str:
+    if _SECRET_SETTING.search(word[-32:]):
+        return " secret"
     core, digits = word.lstrip(OPENING).rstrip(CLOSING), digits_of(word)
     return " ip" if is_ip(core) else " luhn" if 13 <= len(digits) <= 19 and passes_luhn(digits) else ""
 
@@ -105,8 +137,8 @@ def _check_passed(word: str) -> str:
 def features_of(shape: str, distance: int) -> list[str]:
     """The features that a word of this shape gives to the word from which it is ``distance`` away."""
     form, _, note = shape.partition(" ")
-    if form in CUES:
-        return [f"{distance}:cue={form}", f"{distance}:cue={shape}"]
+    if note in CUES:
+        return [f"{distance}:cue={note}", f"{distance}:cue={note}/{re.sub('A+a?', 'A', form)}"]
     core = form.lstrip(OPENING).rstrip(CLOSING)
     outline, digits = re.sub(r"([A0])\1+", r"\1", core), core.count("0")
     changes = len(re.findall("0(?=[aA])|[aA](?=0)", outline))
