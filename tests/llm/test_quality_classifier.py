@@ -5,6 +5,7 @@ from __future__ import annotations
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
@@ -48,3 +49,39 @@ def test_without_labels_every_text_is_a_toss_up(spark):
     model = quality_classifier.train(documents(spark, []), spark.createDataFrame([], "doc_id long, label int"))
     assert quality_classifier.score(documents(spark, [(1, "Any text.")]), model).first().score == 0.5
     assert quality_classifier.score(documents(spark, []), model).collect() == []
+
+
+def test_a_solver_that_has_not_converged_says_so():
+    vectors = quality_classifier._Vectors(np.zeros(3, np.int32), np.array([1.0, 3.0, 5.0]), np.arange(4))
+    with pytest.raises(ArithmeticError, match="tolerance"):
+        quality_classifier.dual_coordinate_descent(vectors, np.array([-1.0, 1.0, 1.0]), np.arange(3), 100, sweeps=2)
+
+
+def test_ratios_and_scores_equal_those_of_a_plain_dense_model(spark):
+    # The last two texts are long enough to be held as bitmaps.
+    texts = [prose(n, 25) + " Cheap pills." * (n % 2 == 0) for n in range(22)] + [prose(n, 9000) for n in (30, 31)]
+    good = np.arange(len(texts)) % 2 == 1
+    present = np.zeros((len(texts), 2, quality_classifier.N_FEATURES // 2))
+    for row, text in zip(present, texts):
+        row.ravel()[quality_classifier.ngram_sets(pa.array([text]))[0]] = 1
+
+    counts = [present[side].sum(axis=0) for side in (good, ~good)]
+    totals = [count.sum(axis=1, keepdims=True) + 1 for count in counts]
+    shares = [count / total + 1 / sum(totals) for count, total in zip(counts, totals)]
+    ratios = np.log(shares[0] / shares[1]) * (sum(counts) >= 3)
+    scaled = present * ratios
+    vectors = (scaled / np.linalg.norm(scaled, axis=2, keepdims=True)).reshape(len(texts), -1)
+    signs, kernel, duals = 2.0 * good - 1, vectors @ vectors.T + 1, np.zeros(len(texts))
+    for _ in range(20_000):
+        duals = np.clip(duals + (1 - signs * (kernel @ (signs * duals))) / np.trace(kernel), 0, 1)
+    margins = kernel @ (signs * duals)
+
+    docs = documents(spark, enumerate(texts))
+    model = quality_classifier.train(docs, docs.selectExpr("doc_id", "doc_id % 2 AS label"), tolerance=1e-5)
+    scores = np.array([row.score for row in quality_classifier.score(docs, model).orderBy("doc_id").collect()])
+    assert np.allclose(model.ratios, ratios.ravel(), atol=1e-6)
+    # The sigmoid is fitted on top, so the log odds are a rising straight line in the margins.
+    log_odds = np.log(scores / (1 - scores))
+    line = np.polyfit(margins, log_odds, 1)
+    assert line[0] > 0 and np.allclose(np.polyval(line, margins), log_odds, atol=1e-3)
+    assert np.allclose(model.weights / line[0], (signs * duals) @ vectors, atol=1e-3)

@@ -24,6 +24,8 @@ from tillworks.llm.words import echoes, find_words, grams
 from tillworks.workspace import stage
 
 MAX_TRAINING_ROWS, MAX_SOLVER_ROWS = 200_000, 4000
+# The solver ends once no row's margin is further than this from what its dual variable demands.
+TOLERANCE = 0.05
 
 # Word n-grams are hashed into the lower half of the features, shape n-grams into the upper.
 _FAMILY_BITS = 17
@@ -62,12 +64,14 @@ def train(
     max_solver_rows: int = MAX_SOLVER_ROWS,
     min_count: int = 3,
     cost: float = 1.0,
+    tolerance: float = TOLERANCE,
 ) -> Classifier:
     """Fit the model to at most ``max_rows`` of the ``docs`` that ``labels`` (``doc_id``, ``label`` 0 or 1) covers.
 
     They are picked by a hash of the id, and only their labels travel, never the texts. Executors count
     their n-grams; one in fewer than ``min_count`` texts is ignored. The hinge-loss model, whose errors
     weigh ``cost``, is fitted on the first ``max_solver_rows``, and the sigmoid on cross-validated margins.
+    Each of those fits is a task, runs to the ``tolerance``, and holds at most 32 KB for a text of any length.
 
     Rows without an id or label are skipped, and an id with both labels counts as 0. With one class or
     none, every text gets the smoothed share of label 1, which is 0.5 without any labels.
@@ -80,29 +84,27 @@ def train(
     counts = _class_counts(docs.join(F.broadcast(chosen), "doc_id"))
 
     picked = docs.join(F.broadcast(chosen.orderBy(F.xxhash64("doc_id")).limit(max_solver_rows)), "doc_id")
-    described = map_texts(picked, lambda texts: [ragged.to_binary(*ngram_sets(texts))], "set binary")
-    sample = described.groupBy("doc_id", "label", "fold").agg(F.max("set").alias("set")).toArrow().sort_by("doc_id")
-    sets, folds = ragged.from_binary(sample["set"], np.int32), sample["fold"].to_numpy()
-    signs = 2.0 * sample["label"].to_numpy() - 1
-    if len(np.unique(signs)) < 2:
-        odds = (np.count_nonzero(signs > 0) + 1) / (np.count_nonzero(signs < 0) + 1)
+    described = map_texts(picked, lambda texts: [_packed(*ngram_sets(texts))], "set binary")
+    sample = stage(described.groupBy("doc_id", "label", "fold").agg(F.max("set").alias("set")))
+    good, folds = (column.to_numpy() for column in sample.drop("set").toArrow().sort_by("doc_id").columns[1:])
+    if len(np.unique(good)) < 2:
+        odds = (good.sum() + 1) / (len(good) - good.sum() + 1)
         return Classifier(np.zeros(N_FEATURES, np.float32), np.zeros(N_FEATURES, np.float32), np.log(odds))
 
-    margins = np.zeros(len(signs))
-    for fold in range(_FOLDS):
-        vectors = _Vectors.of(*sets, log_count_ratios(counts.sum(axis=0) - counts[fold], min_count))
-        weights, bias = dual_coordinate_descent(vectors, signs, np.flatnonzero(folds != fold), cost)
-        margins[folds == fold] = (vectors.times(weights) + bias)[folds == fold]
-    slope, intercept = _calibrate(margins, signs > 0)
-    ratios = log_count_ratios(counts.sum(axis=0), min_count)
-    weights, bias = dual_coordinate_descent(_Vectors.of(*sets, ratios), signs, np.arange(len(signs)), cost)
-    return Classifier(ratios, (slope * weights).astype(np.float32), slope * bias + intercept)
+    # One model for each fold that is left out, and last the one that has all.
+    ratios = [log_count_ratios(counts.sum(axis=0) - left_out, min_count) for left_out in (*counts, 0)]
+    fits = _fit_each(sample, ratios, cost, tolerance)
+    margins = ragged.from_lists(fits["margins"])[0].reshape(len(ratios), -1)[folds, np.arange(len(folds))]
+    slope, intercept = _calibrate(margins, good > 0)
+    weights, bias = fits["weights"][-1].values.to_numpy(), fits["bias"][-1].as_py()
+    return Classifier(ratios[-1], (slope * weights).astype(np.float32), slope * bias + intercept)
 
 
 def score(docs: DataFrame, classifier: Classifier) -> DataFrame:
     """Every row with its ``text`` replaced by ``score``, the probability of label 1, from the whole text alone.
 
     A null or empty text has no n-grams and gets the score of the bias. Repeated texts score alike.
+    A text of any length is scored whole, and an empty table gives an empty result.
     Other columns pass through, except one named ``score``.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(classifier))
@@ -149,9 +151,7 @@ class _Vectors(NamedTuple):
     def of(features: np.ndarray, offsets: np.ndarray, ratios: np.ndarray) -> _Vectors:
         vectors = _Vectors(features, ratios[features], offsets)
         for row in range(len(offsets) - 1):
-            own, values = vectors.row(row)
-            for family in np.split(values, [np.searchsorted(own, N_FEATURES // 2)]):
-                family /= np.sqrt(family @ family) or 1
+            _normalise(*vectors.row(row))
         return vectors
 
     def row(self, number: int) -> tuple[np.ndarray, np.ndarray]:
@@ -159,14 +159,69 @@ class _Vectors(NamedTuple):
         return self.features[own], self.values[own]
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        rows = map(self.row, range(len(self.offsets) - 1))
-        return np.array([(weights.take(features) * values).sum(dtype=float) for features, values in rows], float)
+        return _products(map(self.row, range(len(self.offsets) - 1)), weights)
+
+
+class _PackedVectors(NamedTuple):
+    """The same rows, unpacked only while one is in use."""
+
+    sets: pa.Array
+    ratios: np.ndarray
+
+    def row(self, number: int) -> tuple[np.ndarray, np.ndarray]:
+        packed = np.frombuffer(self.sets[number].as_buffer(), np.uint8)
+        features = np.flatnonzero(np.unpackbits(packed)) if 8 * len(packed) == N_FEATURES else packed.view(np.int32)
+        return features, _normalise(features, self.ratios[features])
+
+
+def _packed(features: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+    """Each set as its features, or as one bit for every feature if that is shorter."""
+    sets = np.split(features, offsets[1:-1])
+    sets = (own if 8 * own.nbytes < N_FEATURES else np.packbits(np.bincount(own, None, N_FEATURES)) for own in sets)
+    return [own.tobytes() for own in sets]
+
+
+def _normalise(features: np.ndarray, values: np.ndarray) -> np.ndarray:
+    shapes_from = features.searchsorted(N_FEATURES // 2)
+    for family in values[:shapes_from], values[shapes_from:]:
+        family /= np.sqrt(family @ family) or 1
+    return values
+
+
+def _products(rows: Iterable[tuple[np.ndarray, np.ndarray]], weights: np.ndarray) -> np.ndarray:
+    return np.array([(weights.take(features) * values).sum(dtype=float) for features, values in rows], float)
+
+
+def _fit_each(sample: DataFrame, ratios: list[np.ndarray], cost: float, tolerance: float) -> pa.Table:
+    """For each of ``ratios``: ``weights`` and ``bias`` without the fold of that number, and all rows' ``margins``."""
+    shared = sample.sparkSession.sparkContext.broadcast(ratios)
+
+    def fit(rows: pa.Table) -> pa.Table:
+        order, model = pc.sort_indices(rows["doc_id"]).to_numpy().tolist(), rows["model"][0].as_py()
+        vectors, signs = _PackedVectors(rows["set"], shared.value[model]), 2.0 * rows["label"].to_numpy() - 1
+        used = np.array(order)[rows["fold"].to_numpy()[order] != model]
+        weights, bias = dual_coordinate_descent(vectors, signs, used, cost, tolerance=tolerance)
+        margins = _products(map(vectors.row, order), weights) + bias
+        return pa.table({"model": [model], "weights": [weights], "bias": [bias], "margins": [margins]})
+
+    copies = sample.withColumn("model", F.explode(F.sequence(F.lit(0), F.lit(len(ratios) - 1))))
+    by_model = copies.repartitionById(len(ratios), "model").groupBy("model")
+    fits = by_model.applyInArrow(fit, "model long, weights array<double>, bias double, margins array<double>")
+    return fits.toArrow().sort_by("model")
 
 
 def dual_coordinate_descent(
-    vectors: _Vectors, signs: np.ndarray, rows: np.ndarray, cost: float, sweeps: int = 30, tolerance: float = 0.05
+    vectors: _Vectors | _PackedVectors,
+    signs: np.ndarray,
+    rows: np.ndarray,
+    cost: float,
+    sweeps: int = 100_000,
+    tolerance: float = TOLERANCE,
 ) -> tuple[np.ndarray, float]:
-    """Weights and bias that minimise their squared length / 2 plus ``cost`` times the hinge loss of ``rows``."""
+    """Weights and bias that minimise their squared length / 2 plus ``cost`` times the hinge loss of ``rows``.
+
+    Not reaching the ``tolerance`` within so many ``sweeps`` is an ``ArithmeticError``.
+    """
     weights, bias, duals = np.zeros(N_FEATURES), 0.0, np.zeros(len(signs))
     random, active = np.random.default_rng(0), rows
     for _ in range(sweeps):
@@ -184,10 +239,10 @@ def dual_coordinate_descent(
             worst = max(worst, abs(step) * curvature)
             undecided.append(row)
         if worst < tolerance and len(active) == len(rows):
-            break
+            return weights, bias
         # Rows clear of the margin are left out until the others have settled.
         active = rows if worst < tolerance else undecided
-    return weights, bias
+    raise ArithmeticError(f"The solver didn't reach a tolerance of {tolerance} in {sweeps} sweeps")
 
 
 def _class_counts(labelled: DataFrame) -> np.ndarray:
