@@ -37,6 +37,38 @@ def test_the_collision_rate_is_the_generalised_jaccard_similarity(spark):
         assert abs(rate - exact) <= 3.5 * math.sqrt(exact * (1 - exact) / (TRIALS * fingerprints.SAMPLES))
 
 
+def test_samples_are_those_of_a_plain_sampler_with_the_same_random_bits(spark):
+    texts = [text for pair in _pairs(0) for text in pair]
+    bags = [Counter(pairwise(words_of(text))) for text in texts]
+    terms = spark.createDataFrame(sorted({term for bag in bags for term in bag}), "a string, b string")
+    draws = [F.xxhash64(F.lit(sample), F.xxhash64(F.xxhash64("a"), F.xxhash64("b"))) for sample in range(16)]
+    bits = {(a, b): own for a, b, *own in terms.select("a", "b", *draws).collect()}
+
+    def gamma(bits):
+        place = bits % 2**14 + 0.5
+        return -math.log(place / 2**14 * (place * (math.sqrt(5) - 1) / 2 % 1))
+
+    def draw(term, weight, sample):
+        own = bits[term][sample] % 2**64
+        r, c, beta = gamma(own), gamma(own >> 14), (own >> 32) / 2**32
+        t = math.floor(math.log(weight) / r + beta)
+        return c / math.exp(r * (t - beta + 1)), term, t
+
+    plain = [(n, *min(draw(*entry, n) for entry in bag.items())[1:]) for bag in bags for n in range(16)]
+    prints = fingerprints.fingerprint(documents(spark, enumerate(texts)), samples=16).orderBy("doc_id").collect()
+    ours = [value for row in prints for value in row.fingerprint]
+    # Each value stands for exactly one of the plain sampler's (term, t), and the other way round.
+    assert len(set(zip(ours, plain))) == len(set(ours)) == len(set(plain)) < 0.7 * len(plain)
+
+
+def test_a_small_edit_of_text_without_spaces_is_a_small_change(spark):
+    texts = ["".join(map(chr, np.random.default_rng(seed).integers(0x4E00, 0x5600, 5000))) for seed in (0, 1)]
+    rows = enumerate([texts[0], texts[0][:-1] + "😀", texts[1]])
+    printed = fingerprints.fingerprint(documents(spark, rows)).orderBy("doc_id")
+    prints = np.array([row.fingerprint for row in printed.collect()])
+    assert np.mean(prints[0] == prints[1]) > 0.9 and np.mean(prints[0] == prints[2]) == 0
+
+
 def test_every_odd_row_has_a_fingerprint_that_depends_on_its_words_alone(spark):
     rows = [*ODD_ROWS, (9, " " + prose(1, 60).replace(" ", "\t "))]
     docs = with_clashing_columns(documents(spark, rows)).withColumn("digest", F.md5(F.coalesce("text", F.lit(""))))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tillworks.llm.batches import named
 
 SAMPLES = 64
+MAX_WORD_BYTES = 64
 
 # Logarithms would be most of the work, so gamma draws come from a table with this many evenly spread entries.
 _TABLE_BITS = 14
@@ -30,9 +31,12 @@ def fingerprint(docs: DataFrame, *, samples: int = SAMPLES, width: int = 2, seed
     """Every row with its ``text`` replaced by ``fingerprint``, an array of ``samples`` integers.
 
     A term is ``width`` neighbouring words; a text with fewer words is one term. That includes a null,
-    empty or wordless text, so these all have the same fingerprint, unlike any other. Repeated rows
-    each get theirs. Other columns of any type pass through, except one named ``fingerprint``. They
-    travel with every term, so they should be short.
+    empty or wordless text, so these all have the same fingerprint, unlike any other. In a run of over
+    ``MAX_WORD_BYTES`` without a space, as in Chinese, every three neighbouring characters are a word.
+
+    A text of any length is sampled whole, repeated rows each get their fingerprint, and an empty table
+    gives an empty result. Other columns of any type pass through, except one named ``fingerprint``.
+    They travel with every term, so they should be short.
     """
     others = [name for name in docs.columns if name.lower() not in ("text", "fingerprint")]
     keys = [f"key_{place}" for place in range(len(others) + 1)]
@@ -42,8 +46,8 @@ def fingerprint(docs: DataFrame, *, samples: int = SAMPLES, width: int = 2, seed
     variants = [key for key, kind in rows.dtypes if "variant" in kind]
     # With the partition in the key, a row that is repeated very often is never gathered in one task.
     row_key = F.xxhash64("text", F.spark_partition_id(), *[F.to_json(F.struct(key)) for key in variants])
-    words = F.transform(F.array_remove(F.split("text", r"[ \t-\r]+"), ""), lambda word: F.xxhash64(word))
-    rows = rows.select(*keys[:-1], row_key, words).toDF(*keys, "words")
+    rows = rows.select(*keys[:-1], row_key, F.array_remove(F.split("text", r"[ \t-\r]+"), "")).toDF(*keys, "runs")
+    rows = rows.select(*keys, _word_hashes().alias("words"))
     bags = rows.select(*keys, _sorted_terms(width).alias("terms"))
 
     # Equal terms are neighbours now, so they are counted inside the row and nothing is shuffled for it.
@@ -83,6 +87,17 @@ def as_text(samples: Column | str) -> Column:
     return F.lower(F.array_join(F.transform(samples, lambda sample: F.right(F.hex(sample + 2**32), F.lit(8))), ""))
 
 
+def _word_hashes() -> Column:
+    def is_unspaced(run: Column) -> Column:
+        return F.octet_length(run) > MAX_WORD_BYTES
+
+    def words_of(run: Column) -> Column:
+        return F.when(is_unspaced(run), F.regexp_extract_all(run, F.lit("(?s)(?=(...))."))).otherwise(F.array(run))
+
+    words = F.when(F.exists("runs", is_unspaced), F.flatten(F.transform("runs", words_of))).otherwise(F.col("runs"))
+    return F.transform(words, lambda word: F.xxhash64(word))
+
+
 def _sorted_terms(width: int) -> Column:
     starts = F.sequence(F.lit(0), F.greatest(F.size("words") - width, F.lit(0)))
     return F.sort_array(F.transform(starts, lambda at: F.xxhash64(*[F.get("words", at + n) for n in range(width)])))
