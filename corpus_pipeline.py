@@ -1,8 +1,9 @@
 """From raw documents to a plan of training sequences, in five stages.
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all rows of ``docs``. All but the last return
-the columns that they were given, with ``n_chars`` counted anew if the text may have changed. Null
-texts and ids, repeated rows and empty tables are handled as the stage's operator says.
+the columns that they were given, with ``n_chars`` counted anew if the text may have changed. A text of
+any length is processed whole, and an empty table gives an empty result. Null texts and ids and repeated
+rows are handled as the stage's operator says.
 
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA_DIR OUT_DIR
 """
@@ -19,6 +20,7 @@ from tillworks.llm.jobs import BYTE_END_ID, BYTE_TOKENIZER
 from tillworks.llm.pii_examples import starter_examples
 from tillworks.llm.tokenizing import tokenizer_file
 from tillworks.session import build_session
+from tillworks.sources import folders
 from tillworks.sources.stored import Table
 from tillworks.workspace import output_folder
 
@@ -61,14 +63,14 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     """Apply the stages to the documents in ``sf_dir``, and return the last one's result.
 
     Each result is written to ``out_dir/<stage>`` and read from there by the next stage. A run into
-    the same ``out_dir`` goes on after the last stage that finished, so take a new one for new documents.
+    the same ``out_dir`` goes on after the last stage that finished, unless the documents' files have changed.
     """
-    folder = output_folder(spark, out_dir)
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    folder, source = output_folder(spark, out_dir), f"{sf_dir}/documents.parquet"
+    docs, corpus_id = spark.read.parquet(source), folders.fingerprint(spark, [source])
     for name, apply in STAGES:
         result = Table(spark, f"{folder}/{name}")
-        if not result.exists():
-            result.replace(apply(spark, docs, sf_dir))
+        if not result.is_at(corpus_id):
+            result.reset(apply(spark, docs, sf_dir), corpus_id)
         docs = spark.read.parquet(*result.current_folders())
     return docs
 
