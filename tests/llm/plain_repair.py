@@ -13,7 +13,8 @@ def faults_of(turns: list[tuple]) -> list[str | None]:
     faults, seen = [], set()
     for _, role, text in turns:
         last = text.rstrip(" \t\n\x0b\x0c\r")[-1:]
-        faults.append("blank" if not last else "duplicate" if (role, text) in seen else None if last in ".!?" else "truncated")
+        tests = {"blank": not last, "duplicate": (role, text) in seen, "truncated": last not in ".!?"}
+        faults.append(next(filter(tests.get, tests), None))
         seen.add((role, text))
     return faults
 
@@ -33,7 +34,8 @@ def cheapest(turns: list[tuple], faults: list[str | None]) -> tuple[int, str, tu
             heapq.heappush(waiting, (cost + 3, audit + "D", place + 1, initials, lines))
             (_, own, text), extra = turns[place], faults[place] == "truncated"
             if faults[place] in (None, "truncated"):
-                edits += [("K", extra, own or "?", text)] + [("R", 2 + extra, role, text) for role in ("user", "assistant")]
+                edits.append(("K", extra, own or "?", text))
+                edits += [("R", 2 + extra, role, text) for role in ("user", "assistant")]
         for edit, price, role, text in edits:
             entry = cost + price, audit + edit, place + (edit != "I"), initials + role[0], (*lines, f"{role}:{text}")
             heapq.heappush(waiting, entry)

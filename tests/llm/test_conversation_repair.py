@@ -38,7 +38,7 @@ def _by_hand(rows):
 def test_every_short_conversation_gets_the_cheapest_repair_with_the_least_audit(spark):
     kinds = [*product(["system", "user", "assistant", "tool"], ["Turn {}.", "Turn {}"]), ("user", " ")]
     shapes = [shape for length in (1, 2, 3, 4) for shape in product(kinds, repeat=length)]
-    rows = [(n, turn, role, text.format(turn)) for n, shape in enumerate(shapes) for turn, (role, text) in enumerate(shape)]
+    rows = [(n, at, role, text.format(at)) for n, shape in enumerate(shapes) for at, (role, text) in enumerate(shape)]
     assert_rows(report(repair(_turns(spark, rows))), _by_hand(rows))
 
 
@@ -58,7 +58,9 @@ def test_odd_rows_are_repaired_alike_when_cut_into_tiny_chunks(strained):
     assert_rows(report(repair(_turns(strained, rows).withColumns(clashing), chunk_turns=3)), _by_hand(rows))
 
 
-@pytest.mark.parametrize("symbols, converges", [([USER, ASSISTANT, USER, USER, ASSISTANT] * 20, True), ([0] * 99, False)])
+@pytest.mark.parametrize(
+    "symbols, converges", [([USER, ASSISTANT, USER, USER, ASSISTANT] * 20, True), ([0] * 99, False)]
+)
 def test_stitched_chunks_take_the_path_of_one_sequential_pass(spark, symbols, converges):
     symbols = np.array([*symbols, END])
     whole = np.array([0, len(symbols)])

@@ -19,7 +19,7 @@ from tillworks.llm.exact_dedup import DigestIndex, drop_repeats, find_repeats
 
 HISTORY = [(100 + n, f"text {n % 40}") for n in range(60)] + [(50, " "), (51, ODD_ROWS[-2][1]), (None, "no id")]
 ARRIVALS = [(200 + n, f"text\t \n{n % 55}") for n in range(70)] + ODD_ROWS + HISTORY[:3] * 2
-ARRIVALS += [(9, "text 1"), (10, " text 1"), (11, "Text 1"), (12, "text 1"), (13, "no id"), (None, "alone"), (None, "alone")]
+ARRIVALS += [(9, "text 1"), (10, " text 1"), (11, "Text 1"), (12, "text\u00a01"), (13, "no id"), *[(None, "alone")] * 2]
 
 
 def _plain(text):
@@ -56,7 +56,8 @@ def test_equal_keys_are_refused():
 def test_repeats_of_the_history_go_and_the_others_form_their_own_groups(strained, tmp_path):
     history = documents(strained, HISTORY)
     DigestIndex(strained, str(tmp_path)).add(history, shard_digests=4)
-    found = find_repeats(with_clashing_columns(documents(strained, ARRIVALS)), DigestIndex(strained, str(tmp_path)), history)
+    arrivals = with_clashing_columns(documents(strained, ARRIVALS))
+    found = find_repeats(arrivals, DigestIndex(strained, str(tmp_path)), history)
     assert_rows(found.drop("digest"), _by_hand(ARRIVALS, HISTORY))
 
 

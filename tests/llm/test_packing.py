@@ -81,5 +81,15 @@ def test_the_lower_bound_never_exceeds_the_optimum():
         assert -(-sizes.sum() // 11) <= lower_bound(sizes, 11) <= optimum
 
 
+def test_a_plan_needs_no_more_sequences_than_an_exhaustive_search(spark, byte_tokenizer):
+    # Best-fit decreasing needs four sequences for these lengths.
+    lengths = [10, 9, 8, 7, 6, 6, 5, 5, 4]
+    rows = [(doc_id, " the" * (length - 1)) for doc_id, length in enumerate(lengths)]
+    optimum = min(len(set(bins)) for bins in product(range(3), repeat=9) if np.bincount(bins, lengths).max() <= 20)
+    plan = packing.pack(documents(spark, rows), byte_tokenizer, end_id=0, capacity=20).collect()
+    check_plan(plan, rows, byte_tokenizer, capacity=20)
+    assert len({piece.sequence_id for piece in plan}) == optimum
+
+
 def test_an_empty_table(spark, byte_tokenizer):
     assert packing.pack(documents(spark, []), byte_tokenizer, end_id=0).collect() == []

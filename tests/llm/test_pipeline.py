@@ -39,6 +39,14 @@ def test_each_stage_works_on_what_the_last_one_left_and_a_rerun_resumes(spark, b
     check_plan(plan, left, byte_tokenizer)
 
 
+def test_new_documents_in_an_old_folder_are_processed_anew(spark, tmp_path):
+    with mock.patch.object(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[:1]):
+        for ids in (range(3), range(3, 7)):
+            docs = documents(spark, [(n, prose(n, 70)) for n in ids])
+            docs.write.mode("append").parquet(f"{tmp_path}/documents.parquet")
+            assert corpus_pipeline.run(spark, str(tmp_path), str(tmp_path)).count() == ids.stop
+
+
 @pytest.mark.parametrize(
     ("stage", "doc_ids"),
     [
@@ -60,7 +68,10 @@ def test_an_empty_corpus(spark, byte_tokenizer, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
 
 
-@pytest.mark.parametrize("job", [job for name, job in jobs_in(jobs).items() if name != "url_verdicts"])
+NOT_BY_DOCUMENT = ("url_verdicts", "conversation_repairs", "spelling_groups")
+
+
+@pytest.mark.parametrize("job", [job for name, job in jobs_in(jobs).items() if name not in NOT_BY_DOCUMENT])
 def test_every_job_reports_on_a_corpus_without_a_single_word(spark, byte_tokenizer, tmp_path, job):
     documents(spark, [(1, None), (2, ""), (3, " \n")]).write.parquet(f"{tmp_path}/documents.parquet")
     spark.range(1, 4).selectExpr("id AS doc_id", "int(id > 1) AS quality").write.parquet(f"{tmp_path}/labels.parquet")

@@ -32,7 +32,10 @@ def by_hand(counts: dict[str, int]) -> list[tuple]:
     def root(word):
         return root(forms[word]) if word in forms else word
 
-    return [(word, forms.get(word), root(word), n, len(near[word]), counts.get(forms.get(word))) for word, n in counts.items()]
+    return [
+        (word, forms.get(word), root(word), n, len(near[word]), counts.get(forms.get(word)))
+        for word, n in counts.items()
+    ]
 
 
 def _words(session, rows):

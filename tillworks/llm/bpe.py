@@ -48,6 +48,7 @@ class Codec:
         """Every row with its ``text`` replaced by ``ids``. A special token that a text spells out gets its id.
 
         A null or empty text has no ids. Rows are encoded alone, so repeats and null ids don't matter.
+        A text of any length is encoded whole, and an empty table gives an empty result.
         Other columns pass through, except one named ``ids``.
         """
         encoder = self._encoder

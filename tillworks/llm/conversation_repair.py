@@ -59,7 +59,8 @@ def repair(turns: DataFrame, costs: Costs = Costs(), *, chunk_turns: int = CHUNK
     too_long = stage(few_files(rows.groupBy("conv").count().where(F.col("count") > chunk_turns).select("conv")))
     trellis = turn_grammar.trellis(costs)
 
-    short = lookup(rows, too_long, "conv", "left_anti").withColumns({"chunk": F.lit(0).cast("long"), "seen": F.lit(False)})
+    short = lookup(rows, too_long, "conv", "left_anti")
+    short = short.withColumns({"chunk": F.lit(0).cast("long"), "seen": F.lit(False)})
     alone = {"whole": F.lit(True), "next": F.lit(None).cast("struct<turn long, role string>"), "entry": F.lit(0)}
     chunks = _gathered(short).withColumns({**alone, "ending": viterbi.speculative(trellis)})
     if not too_long.isEmpty():
@@ -115,15 +116,17 @@ def _merged(conv_id: object, parts: Iterable[dict]) -> dict:
 
 
 def _cut(rows: DataFrame, chunk_turns: int) -> DataFrame:
-    """The turns of long conversations with their ``chunk``, and whether an earlier one has ``seen`` their role and text."""
+    """The turns of long conversations with their ``chunk``, and whether an earlier chunk has ``seen`` their like."""
     # The partition that a row comes from tells the copies of a much-repeated row apart, so they too are spread.
-    ranges = rows.withColumn("source", F.spark_partition_id()).repartitionByRange(task_count(rows), "conv", *_ORDER, "source")
+    ranges = rows.withColumn("source", F.spark_partition_id())
+    ranges = ranges.repartitionByRange(task_count(rows), "conv", *_ORDER, "source")
     chunk = quotient(F.monotonically_increasing_id(), chunk_turns)
     content = F.struct("conv", "role", F.unhex(F.sha2("text", 256)).alias("digest"))
     placed = stage(ranges.sortWithinPartitions("conv", *_ORDER).withColumns({"chunk": chunk, "content": content}))
     spans = placed.groupBy("content").agg(F.min("chunk").alias("first"), F.max("chunk").alias("last"))
     recurring = stage(few_files(spans.where(F.col("first") < F.col("last"))))
-    return lookup(placed, recurring, "content").withColumn("seen", F.coalesce(F.col("first") < F.col("chunk"), F.lit(False)))
+    seen = F.coalesce(F.col("first") < F.col("chunk"), F.lit(False))
+    return lookup(placed, recurring, "content").withColumn("seen", seen)
 
 
 def _gathered(rows: DataFrame) -> DataFrame:
@@ -143,7 +146,7 @@ def _gathered(rows: DataFrame) -> DataFrame:
         .select(
             "conv",
             "chunk",
-            F.transform("turns", lambda turn: F.struct(turn["turn"].alias("turn"), turn["role"].alias("role"))).alias("heads"),
+            F.arrays_zip(F.col("turns.turn").alias("turn"), F.col("turns.role").alias("role")).alias("heads"),
             F.col("turns.text").alias("texts"),
             F.transform("turns", fault).alias("faults"),
         )
@@ -160,7 +163,7 @@ def _symbols() -> Column:
 
 
 def _stitched(rows: DataFrame, trellis: viterbi.Trellis) -> DataFrame:
-    """The chunks of long conversations, each with the ``next`` turn, if any, its ``ending`` costs and its ``entry`` state."""
+    """The chunks of long conversations, with the ``next`` turn, if any, their ``ending`` and their ``entry``."""
     chunks = stage(few_files(_gathered(rows)))
     chain = number_rows(chunks.drop("texts"), "number", order_by=["conv", "chunk"])
     chain = stage(few_files(chain.withColumn("position", F.col("number") - 1), like=chunks))

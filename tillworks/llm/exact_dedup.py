@@ -78,7 +78,8 @@ class DigestIndex:
 
         def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for shards in slices(batches, "digests"):
-                words, winners = _as_words(shards["digests"]).ravel(), ragged.from_binary(shards["winners"], np.int64)[0]
+                words, _ = ragged.from_binary(shards["digests"], np.uint64)
+                winners, _ = ragged.from_binary(shards["winners"], np.int64)
                 digests = ragged.to_binary(words, _DIGEST_WORDS * np.arange(len(winners) + 1))
                 yield pa.record_batch([digests, winners], ["digest", "winner"])
 
@@ -92,7 +93,8 @@ class DigestIndex:
         def probe(asked: pa.Table, shard: pa.Table) -> pa.Table:
             winners = pa.nulls(len(asked), pa.int64())
             if len(shard) and len(asked):
-                (bits, _), (levels, _) = ragged.from_binary(shard["bits"], np.uint64), ragged.from_binary(shard["levels"], np.int64)
+                bits, _ = ragged.from_binary(shard["bits"], np.uint64)
+                levels, _ = ragged.from_binary(shard["levels"], np.int64)
                 digests = _as_words(asked["digest"])
                 slots = PerfectHash(bits, levels).slots(digests)
                 strangers = (slots == NO_SLOT) | (_as_words(shard["digests"])[slots] != digests).any(axis=1)
@@ -168,7 +170,8 @@ def _failing_byte_check(removing: DataFrame, copies: DataFrame, originals: DataF
     """The digests whose copies differ from each other or from their winner. A task sends each text only once."""
     texts = copies.select("digest", "text", F.lit(True).alias("copy")).unionByName(originals, allowMissingColumns=True)
     variants = texts.groupBy("digest", "text").agg(F.bool_or("copy").alias("copy"), F.max("winner").alias("match"))
-    checked = variants.where("copy").groupBy("digest").agg(F.count("*").alias("variants"), F.max("match").alias("match"))
+    checked = variants.where("copy").groupBy("digest")
+    checked = checked.agg(F.count("*").alias("variants"), F.max("match").alias("match"))
     failed = (F.col("variants") > 1) | ~F.col("match").eqNullSafe(F.col("winner"))
     return removing.join(checked, "digest").where(failed).select("digest")
 

@@ -79,7 +79,8 @@ def group_variants(words: DataFrame, *, ratio: int = RATIO, block_words: int = B
         words.unionByName(found, allowMissingColumns=True)
         .groupBy("word")
         .agg(F.max("n").alias("n"), F.coalesce(F.sum("n_near"), F.lit(0)).alias("n_near"), F.min(best).alias("best"))
-        .select("word", "n", "n_near", *[F.when(dominant, F.col("best")[name]).alias(name) for name in ("form", "form_n")])
+        .withColumn("best", F.when(dominant, F.col("best")))
+        .select("word", "n", "n_near", "best.form", "best.form_n")
     )
     near = stage(few_files(near))
     root = F.coalesce("root", "word").alias("root")

@@ -75,7 +75,8 @@ class TokenStore:
         """Store the ids of every text, each followed by ``end_id``. A finished store is refused, not replaced.
 
         A null or empty text is ``end_id`` alone. Rows without an id come first. Rows with the same id are
-        all stored, in no fixed order. Other columns are ignored, and an empty table gives an empty store.
+        all stored, in no fixed order. A text of any length is stored whole, as one list. Other columns are
+        ignored, and an empty table gives an empty store.
         """
         if folders.exists(self.spark, f"{self.path}/shards/_SUCCESS"):
             raise FileExistsError(f"A token store already exists in {self.path}")

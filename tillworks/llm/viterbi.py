@@ -72,7 +72,7 @@ class Trellis(NamedTuple):
     def trace(
         self, symbols: np.ndarray, offsets: np.ndarray, choices: np.ndarray, entries: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """From each chunk's entry state: its exit state, and for each symbol the cell of ``costs`` that the path takes."""
+        """From each chunk's entry state: its exit state, and the cell of ``costs`` that is taken at each symbol."""
         states, cells = entries.astype(np.int64), np.empty(len(symbols), np.int32)
         for chunks, step in _steps(offsets):
             at = offsets[chunks] + step
@@ -124,13 +124,15 @@ def stitch(
     for _ in range(fix_up_passes):
         following = chunks.select(F.col("position") - 1, "opening").toDF("position", "actual")
         met = few_files(chunks.join(following, "position", "left")).withColumn("actual", F.coalesce("actual", "ending"))
-        chunks = stage(met.select("position", "symbols", "actual", fixed, "opening").toDF(*chunks.columns[:4], "former"))
+        rerun = met.withColumns({"former": F.col("opening"), "opening": fixed, "ending": F.col("actual")})
+        chunks = stage(rerun.drop("actual"))
         if chunks.where(F.col("opening") != F.col("former")).isEmpty():
             break
     else:
         backwards = (size - 1 - F.col("position")).alias("position")
         links = chunks.select(backwards, _per_chunk(cost_matrix, _COSTS).alias("matrix"))
-        endings = _carried(links, np.zeros(n_states), size, run_chunks).select(backwards, F.col("vector").alias("ending"))
+        endings = _carried(links, np.zeros(n_states), size, run_chunks)
+        endings = endings.select(backwards, F.col("vector").alias("ending"))
         chunks = stage(few_files(chunks.select("position", "symbols").join(endings, "position")))
 
     links = chunks.select("position", _per_chunk(exit_matrix, _COSTS, "ending").alias("matrix"))
