@@ -12,7 +12,8 @@ from tillworks.operators.sales import product_earnings
 from tillworks.warehouse.catalog import Catalog
 
 BUCKETS = 8
-PRODUCTS = [{"product_id": name, "cost_price": Decimal(2), "markup": Decimal(1)} for name in ["bag", *map(str, range(300))]]
+NAMES = ["bag", *map(str, range(300))]
+PRODUCTS = [{"product_id": name, "cost_price": Decimal(2), "markup": Decimal(1)} for name in NAMES]
 # A third of the lines are carrier bags, and a sixth have no product.
 LINES = [
     line(n, "bag" if n % 3 == 0 else None if n % 6 == 1 else str(n % 307), "2024-01-01", 2, final_price=Decimal(n % 5))

@@ -188,7 +188,8 @@ def test_the_forest_is_the_same_however_the_session_partitions(spark, strained):
 def test_a_wide_model_has_the_coefficients_of_dense_least_squares(spark):
     chance = np.random.default_rng(5)
     family, occasion, sizes = chance.integers(1, 7, 4400), np.arange(4400) % 1100, chance.integers(1, 30, 4400)
-    rows = zip(range(4400), family.tolist(), [0] * 4400, ["High"] * 4400, [f"{n:04d}" for n in occasion], sizes.tolist())
+    names = [f"{n:04d}" for n in occasion]
+    rows = zip(range(4400), family.tolist(), [0] * 4400, ["High"] * 4400, names, sizes.tolist())
     visits = table(spark, "cart_visits", [dict(zip(("visit_id", *INPUTS, "cart_size"), row)) for row in rows])
     dense = np.column_stack([family, np.eye(1100)[occasion, 1:]])
     dense = (dense - dense.mean(axis=0)) / dense.std(axis=0)

@@ -12,7 +12,16 @@ import pytest
 
 from tests import awkward
 from tests.by_hand import Stockroom, in_time_order
-from tests.support import assert_rows, deliver, line, records_in, run_sql, stop_before_last_commit, stop_before_writing, table
+from tests.support import (
+    assert_rows,
+    deliver,
+    line,
+    records_in,
+    run_sql,
+    stop_before_last_commit,
+    stop_before_writing,
+    table,
+)
 from tillworks.operators import hot_keys, replay
 from tillworks.plans import stated_sql
 from tillworks.plans.inventory.jobs import inventory_replay

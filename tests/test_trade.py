@@ -41,7 +41,8 @@ def test_fixed_prices_hold_and_a_second_billing_run_doubles_nothing(spark, tmp_p
     )
     for _ in range(2):
         assert_rows(jobs.order_billing(spark, data_dir, str(tmp_path)), [("OR_1", 2, 2, 1, 0, 20, 16)])
-    billed, set_aside = (Table(spark, f"{tmp_path}/billing/{name}").read() for name in ("billed_lines", "lines_set_aside"))
+    billed = Table(spark, f"{tmp_path}/billing/billed_lines").read()
+    set_aside = Table(spark, f"{tmp_path}/billing/lines_set_aside").read()
     assert_rows(billed.select("product_id", "applied_discount"), [("stamp", 0), ("cake", Decimal("0.40"))])
     reasons = [("LN_2", "no_price"), ("LN_3", "unknown_product"), ("LN_9", "no_order")]
     assert_rows(set_aside.select("line_order_id", "reason"), reasons)
@@ -71,7 +72,8 @@ def test_a_stronger_season_shifts_the_mix_but_not_the_units(spark, tmp_path):
     scenarios = seasonal_what_if(spark, data_dir).where("season_weight IN (1.5, 2)")
     assert_rows(
         scenarios.selectExpr("string(season_weight)", "category", "units", "margin"),
-        [("1.50", "Garden", 3.0, 15.0), ("1.50", "Unknown", 4.0, 20.0), ("2.00", "Garden", 3.5, 17.5), ("2.00", "Unknown", 3.5, 17.5)],
+        [("1.50", "Garden", 3.0, 15.0), ("1.50", "Unknown", 4.0, 20.0)]
+        + [("2.00", "Garden", 3.5, 17.5), ("2.00", "Unknown", 3.5, 17.5)],
     )
 
 
@@ -97,7 +99,8 @@ def test_reordering_by_planned_levels_equals_a_walk_through_the_lines(spark, awk
 def _baskets() -> list[set[str]]:
     """Baskets around a few themes, most with a bag, and six bulk orders."""
     chance, names = random.Random(4), [f"PR_{n}" for n in range(150)]
-    themed = [{*chance.sample(names[4 * (n % 15) :][:5], 2), *chance.sample(["bag", "bag", *names[:3]], 2)} for n in range(300)]
+    staples = ["bag", "bag", *names[:3]]
+    themed = [{*chance.sample(names[4 * (n % 15) :][:5], 2), *chance.sample(staples, 2)} for n in range(300)]
     return themed + [set(chance.sample(names, 125)) for _ in range(6)]
 
 

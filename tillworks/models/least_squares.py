@@ -21,7 +21,7 @@ TOLERANCE = 1e-13
 
 
 def fit(training: TrainingSet) -> LinearRegressionModel:
-    """The least-squares model with an intercept. Of several, as for dependent features, that with the shortest weights."""
+    """The least-squares model with an intercept. If features are dependent, the one with the shortest weights."""
     features = training.encoding.varying().features
     means = np.array([feature.mean / feature.std for feature in features])
     # Numbers are on every row and are centred there. Centring an indicator would fill the matrix, so that comes after.
@@ -51,7 +51,8 @@ def fit(training: TrainingSet) -> LinearRegressionModel:
         array_to_vector(array_of(weights.tolist() or [0.0], "double")).alias("coefficients"),
         F.lit(1.0).alias("scale"),
     )
-    return spark_model(spark, LinearRegressionModel, description(spark, LinearRegressionModel, {}), {"data": parameters})
+    metadata = description(spark, LinearRegressionModel, {})
+    return spark_model(spark, LinearRegressionModel, metadata, {"data": parameters})
 
 
 def conjugate_gradients(times: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:

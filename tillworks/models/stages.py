@@ -14,7 +14,7 @@ from tillworks.models.features import INPUTS, Encoding, Feature, has_inputs
 
 
 class VisitEncoder(Estimator, HasWeightCol, DefaultParamsReadable, DefaultParamsWritable):
-    """Learns the levels and spreads of the visits that have all inputs. A row stands for ``weightCol`` visits, or one."""
+    """Learns the levels and spreads of the visits with all inputs. A row stands for ``weightCol`` visits, or one."""
 
     def __init__(self, weight_col: str | None = None):
         super().__init__()
@@ -27,7 +27,7 @@ class VisitEncoder(Estimator, HasWeightCol, DefaultParamsReadable, DefaultParams
 
 
 class VisitEncoderModel(Model, DefaultParamsReadable, DefaultParamsWritable):
-    """Adds the sparse vector ``features`` to any visits. A missing number is 0, and an unseen level sets no indicator."""
+    """Adds the sparse vector ``features`` to visits. A missing number is 0, and an unseen level sets no indicator."""
 
     fitted = Param(Params._dummy(), "fitted", "the column, level, mean and standard deviation of every feature")
 

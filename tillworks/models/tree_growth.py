@@ -15,7 +15,7 @@ LEAF = -1
 
 
 class Entries(NamedTuple):
-    """Sparse features: the ``value`` of a ``feature`` in a ``cell``. A feature that any cell leaves out is never negative."""
+    """Sparse features: the ``value`` of a ``feature`` in a ``cell``. One that a cell leaves out is never negative."""
 
     cell: np.ndarray
     feature: np.ndarray
@@ -23,7 +23,7 @@ class Entries(NamedTuple):
 
 
 class Tree(NamedTuple):
-    """Arrays over the nodes, parents first. A cell goes to child ``left`` + 1 if its ``feature`` exceeds the ``threshold``.
+    """Arrays over the nodes, parents first. A ``feature`` above the ``threshold`` leads to the child ``left`` + 1.
 
     ``moments`` are the weight, the sum of labels and the sum of their squares. ``gain`` is the fall in variance.
     """

@@ -49,7 +49,8 @@ def possible_matches(
     blocks = stage(blocks)
     starts = range(0, n_blocks, max_blocks)
     slices = [blocks.where(F.col("_block").between(start, start + max_blocks - 1)) for start in starts]
-    return reduce(DataFrame.union, [stage(few_files(rows.join(F.broadcast(part), passes, "left_semi"))) for part in slices])
+    found = [stage(few_files(rows.join(F.broadcast(part), passes, "left_semi"))) for part in slices]
+    return reduce(DataFrame.union, found)
 
 
 def _key_hash(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Column:

@@ -45,5 +45,6 @@ def purchase_orders(needs: DataFrame, breaks: DataFrame) -> DataFrame:
     cost = (F.col("units") * F.col("unit_price") + or_zero("delivery_fee")).cast(TOTAL)
     # A product has at most one need a week, but may have any number of offers.
     quotes = lookup(breaks.withColumn("next_break", next_break), needs, "product_id", "inner", keys_from=breaks)
-    quotes = quotes.where(applies).select(*_NEED, "vendor_unique_id", "vendor_id", "unit_price", cost.alias("total_cost"))
+    quote = "vendor_unique_id", "vendor_id", "unit_price", cost.alias("total_cost")
+    quotes = quotes.where(applies).select(*_NEED, *quote)
     return needs.join(first_per_key(quotes, _NEED, ["total_cost", "vendor_unique_id"]), _NEED, "left")

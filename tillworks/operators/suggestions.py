@@ -39,7 +39,8 @@ def product_rules(bought: DataFrame, bulk_products: int = BULK_PRODUCTS) -> Data
     counts = stage(counts.where(F.col("own").between(MIN_BASKETS, total // MIN_LIFT)))
     pairs = _frequent_pairs(stage(lookup(items, counts, "product_id", "inner")), bulk_products)
     others = counts.select(F.col("product_id").alias("suggested"), F.col("own").alias("other"))
-    lifted = F.col("baskets").cast("decimal(19)") * total >= F.col("own").cast("decimal(19)") * F.col("other") * MIN_LIFT
+    both, own = (F.col(name).cast("decimal(19)") for name in ("baskets", "own"))
+    lifted = both * total >= own * F.col("other") * MIN_LIFT
     return (
         lookup(stage(pairs), others, "suggested", "inner")
         .where(lifted)
@@ -57,7 +58,8 @@ def _frequent_pairs(items: DataFrame, bulk_products: int) -> DataFrame:
     in_bulk = lookup(items, bulk, "order_id", "left_semi")
     seldom = in_bulk.groupBy("product_id", "needed").agg(F.count("*").alias("unasked"))
     seldom = stage(seldom.where(F.col("unasked") < F.col("needed")).drop("needed"))
-    marked = lookup(lookup(items, bulk.withColumn("bulk", F.lit(True)), "order_id"), seldom, "product_id", keys_from=items)
+    marked = lookup(items, bulk.withColumn("bulk", F.lit(True)), "order_id")
+    marked = lookup(marked, seldom, "product_id", keys_from=items)
 
     paired = marked.where(F.col("bulk").isNull() | F.col("unasked").isNull()).fillna({"unasked": 0})
     partners = items.select("order_id", F.col("product_id").alias("suggested"), F.col("own").alias("other"))
@@ -80,7 +82,7 @@ def _frequent_pairs(items: DataFrame, bulk_products: int) -> DataFrame:
 
 
 def picks(bought: DataFrame, rules: DataFrame, shoppers: DataFrame, per_customer: int = PICKS) -> DataFrame:
-    """Each shopper's likeliest products that they never bought, and the bought one that each is picked ``because_of``."""
+    """Each shopper's likeliest products that they never bought, and the one that each is picked ``because_of``."""
     owned = bought.select("customer_id", "product_id").distinct()
     owned = stage(lookup(owned, shoppers.select("customer_id"), "customer_id", "left_semi", keys_from=bought))
     key = ["customer_id", "product_id"]

@@ -48,7 +48,8 @@ def weekly_purchase_orders(spark: SparkSession, data_dir: str, out_dir: str | No
         spark, folder, price_breaks=purchasing.price_breaks(offers), weekly_needs=purchasing.weekly_needs(schedule)
     )
     orders, covered = stage(purchasing.purchase_orders(needs, breaks)), F.col("vendor_id").isNotNull()
-    _written(spark, folder, purchase_orders=orders.where(covered), uncovered=orders.where(~covered).select(*needs.columns))
+    uncovered = orders.where(~covered).select(*needs.columns)
+    _written(spark, folder, purchase_orders=orders.where(covered), uncovered_needs=uncovered)
     return orders
 
 

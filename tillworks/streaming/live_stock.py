@@ -147,7 +147,8 @@ class LiveStock(ScheduledJob):
         """One row for each product that the delivery concerns. Its steps are limited by the calendar."""
         firings = sorted(firings)
         days = array_of([firing.day for firing in firings], "date")
-        fired_before = count_up_to(array_of([firing.arrival for firing in firings], "bigint"), self.arrival, len(firings))
+        arrivals = array_of([firing.arrival for firing in firings], "bigint")
+        fired_before = count_up_to(arrivals, self.arrival, len(firings))
 
         def step(firing: Column, action: int, arrival: Column, day: str, expiry: Column) -> Column:
             fields = firing, F.lit(action), arrival, F.unix_date(day), "units", expiry
@@ -163,7 +164,8 @@ class LiveStock(ScheduledJob):
             firing = F.array_position(days, F.col("restock_date"))
             expiry = F.coalesce(F.unix_date("expiry_date"), F.lit(_NEVER))
             received = step(firing, _RECEIVE, F.lit(None), "restock_date", expiry)
-            steps = steps.union(scheduled_deliveries(self._bookings(firings), self.products).select("product_id", received))
+            deliveries = scheduled_deliveries(self._bookings(firings), self.products)
+            steps = steps.union(deliveries.select("product_id", received))
             # A restock clears the shelves of all perishable products, also those that neither sold nor got goods.
             perishable = self.products.where(F.col("shelf_life").isNotNull()).select("product_id")
             steps = steps.unionByName(perishable, allowMissingColumns=True)

@@ -90,7 +90,8 @@ class Catalog:
         for name, columns, buckets, location in self.definitions.read().collect():
             self._forget(name)
             layout = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS" if buckets else ""
-            self.spark.sql(f"CREATE TABLE {self._named(name)} ({columns}) USING parquet {layout} LOCATION {_quoted(location)}")
+            storage = f"USING parquet {layout} LOCATION {_quoted(location)}"
+            self.spark.sql(f"CREATE TABLE {self._named(name)} ({columns}) {storage}")
         for name, query in _VIEWS.items():
             query = query.format(lines=self._named(_LINES), products=self._named(_PRODUCTS))
             self.spark.sql(f"CREATE OR REPLACE VIEW {self._named(name)} AS {query}")
@@ -152,7 +153,7 @@ def _declared(schema: StructType, rules: Rules) -> str:
 
 
 def _split_products(lines: DataFrame, buckets: int) -> DataFrame:
-    """The number of ``parts`` of each product, null too, that needs several: at most ``PARTS_PER_BUCKET`` rows a bucket."""
+    """The ``parts`` of each product, null too, that needs several: at most ``PARTS_PER_BUCKET`` rows a bucket."""
     part_size = lines.count() // (buckets * PARTS_PER_BUCKET) + 1
     counted = lines.groupBy("product_id").agg(F.ceil(F.count("*") / part_size).cast("int").alias("parts"))
     return counted.where(F.col("parts") > 1).repartition(1)

@@ -70,7 +70,7 @@ def refuse_repeated_keys(sources: Mapping[str, DataFrame], rules: Mapping[str, R
     """Raise a ``ValueError`` that names the tables in which a key occurs twice, if there are any."""
     keys = {name: [rules[name].key, *rules[name].key_with] for name in sources if rules[name].key}
     repeats = union_all(
-        sources[name].dropna(subset=key).groupBy(*key).count().where(F.col("count") > 1).select(F.lit(name).alias("name"))
+        sources[name].dropna(subset=key).groupBy(*key).count().where("count > 1").select(F.lit(name).alias("name"))
         for name, key in keys.items()
     )
     if names := sorted(name for (name,) in repeats.distinct().collect()):
