@@ -220,3 +220,10 @@ def test_a_file_that_many_tasks_read_is_numbered_in_order(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "500")
     assert_rows(read_landing(session, str(tmp_path / "two words")), landed(files))
+
+
+def test_a_repeated_key_stops_the_built_load_before_any_table_is_written(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", **{**awkward.TABLES, "stores": awkward.STORES + awkward.STORES[:1]})
+    with pytest.raises(ValueError, match="A key is repeated in .*stores"):
+        jobs.load_built_tables(spark, data_dir, str(tmp_path))
+    assert not (tmp_path / "built_warehouse").exists()

@@ -68,7 +68,7 @@ def partition_column(schema: StructType) -> str | None:
 
 def refuse_repeated_keys(sources: Mapping[str, DataFrame], rules: Mapping[str, Rules]) -> None:
     """Raise a ``ValueError`` that names the tables in which a key occurs twice, if there are any."""
-    keys = {name: [rules[name].key, *rules[name].key_with] for name in sources if rules[name].key}
+    keys = {name: [own.key, *own.key_with] for name, own in rules.items() if own.key and name in sources}
     repeats = union_all(
         sources[name].dropna(subset=key).groupBy(*key).count().where("count > 1").select(F.lit(name).alias("name"))
         for name, key in keys.items()
