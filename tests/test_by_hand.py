@@ -235,6 +235,7 @@ CASES = {
     ),
     "cart_report": ("section = 'discount' AND label = '1'", None, [("discount", "1", 2, 3.0, 3.0, 2**0.5)]),
     "cart_box_stats": ("section = 'family_size'", None, [("family_size", "2", 5, 2.0, 3.0, 4.0, 1, 4, 1)]),
+    "cart_day_kind_density": ("point_no = 0", None, [("Normal Day", 0, *_first_density_point([1, 2, 3, 4, 20], 1))]),
     "cart_correlation": (
         "column_a = 'income' AND column_b LIKE '%size'",
         "column_b, correlation",

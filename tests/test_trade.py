@@ -15,7 +15,7 @@ from tests.support import assert_rows, line, records_in, run_sql, table, write_t
 from tillworks.operators import purchasing, suggestions
 from tillworks.plans import stated_sql
 from tillworks.plans.inventory.jobs import planned_level_reorder
-from tillworks.plans.reports.jobs import seasonal_what_if
+from tillworks.plans.reports.jobs import frequent_subcategory_sets, seasonal_what_if
 from tillworks.plans.trade import jobs
 from tillworks.sources.stored import Table
 
@@ -96,6 +96,19 @@ def test_reordering_by_planned_levels_equals_a_walk_through_the_lines(spark, awk
     assert_rows(requests.select("line_order_id", "stock_left", "stock_after"), expected)
 
 
+def test_a_set_of_subcategories_is_frequent_from_five_baskets_on(spark, tmp_path):
+    baskets = ["abc"] * 4 + ["aab", "ac", "d", "x"]
+    items = [(order, name) for order, basket in enumerate(baskets) for name in basket]
+    data_dir = write_tables(
+        tmp_path,
+        order_lines=[line(n, name, "2024-01-01", order_id=str(order)) for n, (order, name) in enumerate(items)],
+        products=[{"product_id": name, "subcategory": name.upper()} for name in "abcd"],
+    )
+    expected = {"A": 6, "B": 5, "C": 5, "AB": 5, "AC": 5}
+    rows = [(list(names), len(names), count, count / 7) for names, count in expected.items()]
+    assert_rows(frequent_subcategory_sets(spark, data_dir), rows)
+
+
 def _baskets() -> list[set[str]]:
     """Baskets around a few themes, most with a bag, and six bulk orders."""
     chance, names = random.Random(4), [f"PR_{n}" for n in range(150)]
