@@ -13,7 +13,7 @@ from pyspark.sql import DataFrameWriter
 
 from tests import awkward
 from tests.by_hand import Stockroom, in_time_order
-from tests.support import assert_rows, landed, line, records_in, run_sql, stop_before_writing, write_tables
+from tests.support import assert_rows, landed, line, records_in, run_sql, stop_before_writing, table, write_tables
 from tillworks.plans import stated_sql
 from tillworks.plans.loading import jobs
 from tillworks.sources.inputs import read_tables
@@ -128,6 +128,28 @@ def test_inserted_lines_move_the_stock_once_even_across_a_stop(spark, tmp_path):
     assert_rows(log, Stockroom([*history, *new], *static).log())
 
 
+def test_a_load_without_a_restock_writes_only_its_own_products(spark, tmp_path):
+    products = table(spark, "products", [{"product_id": name, "shelf_life": 2} for name in "ABC"])
+    booked = [("A", date(2024, 1, 1), 10), ("B", date(2024, 1, 1), 5), ("C", date(2024, 1, 8), 4)]
+    warehouse = RunningWarehouse(spark, str(tmp_path), table(spark, "restock_schedule", booked), products)
+    warehouse.open(table(spark, "order_lines", [line(1, "A", "2024-01-01 09:00")]))
+
+    def load(name, record):
+        file = {f"orders/{name}": ["line_order_id,product_id,order_datetime,quantity", record]}
+        warehouse.load(table(spark, "landing_lines", landed(file)), name)
+
+    with stop_before_writing("trading_days"):
+        load("quiet", "LN_2,A,2024-01-02 09:00:00,3")
+    load("restock", "LN_3,C,2024-01-08 09:00:00,6")
+
+    assert_rows(warehouse.stock.revised("quiet").select("product_id", "on_hand"), [("A", 6)])
+    quiet = [("A", 9, 1, 0, 3, 0, 0, 6), ("B", 5, 0, 0, 0, 0, 0, 5), ("C", 0, 0, 0, 0, 0, 0, 0)]
+    assert_rows(warehouse.movements("quiet"), quiet)
+    restocked = [("A", 6, 0, 0, 0, 0, 6, 0), ("B", 5, 0, 0, 0, 0, 5, 0), ("C", 0, 1, 4, 4, 2, 0, 0)]
+    assert_rows(warehouse.movements("restock"), restocked)
+    assert [kind for _, kind in warehouse.movements("quiet").dtypes] == ["string", *["bigint"] * 7]
+
+
 def test_only_the_batches_before_a_files_first_error_are_staged(strained, tmp_path):
     def file(*numbers):
         return ["line_order_id,order_datetime,quantity", *[f"LN_{n},2025-01-01 08:00:00,{n}" for n in numbers]]

@@ -12,7 +12,7 @@ from tillworks.functions.amounts import unit_sum
 from tillworks.functions.dates import order_date, store_time
 from tillworks.functions.text import id_number
 from tillworks.operators import shelves
-from tillworks.operators.groups import each_line_once, last_per_key
+from tillworks.operators.groups import each_line_once
 from tillworks.operators.joins import absent_from, union_all
 from tillworks.operators.replay import MOVEMENTS
 from tillworks.operators.restocking import RESTOCK, log_entries, scheduled_batches, scheduled_deliveries
@@ -22,6 +22,7 @@ from tillworks.sources.schemas import DATE, INT, LONG, ORDER_LINES, STOCK_BATCHE
 from tillworks.sources.stored import MAX_PARTS, Table
 from tillworks.streaming.base import StreamJob
 from tillworks.warehouse.merges import touched_partitions
+from tillworks.warehouse.stock_book import REVISED_STOCK, StockBook
 from tillworks.warehouse.stockroom import INVENTORY_LOG
 from tillworks.workspace import side_by_side
 
@@ -126,7 +127,7 @@ class StockKeeper(ScheduledJob):
     @cached_property
     def stock(self) -> Table:
         """The table of totals and lots. A product's row with the highest ``revision`` counts; see ``current_stock``."""
-        return self.table("stock", extended(shelves.STOCK, revision=INT))
+        return self.table("stock", REVISED_STOCK)
 
     @cached_property
     def deducted(self) -> Table:
@@ -136,28 +137,16 @@ class StockKeeper(ScheduledJob):
 
     def current_stock(self) -> DataFrame:
         """Every product's totals and lots."""
-        return self._latest(self.stock.read())
+        return StockBook(self.stock, self.products).current()
 
     def apply(self, delivery: DataFrame, label: str) -> None:
         steps = {"firings": partial(self._fire, delivery, label), "lines": partial(self._new_lines, delivery, label)}
         firings, lines = side_by_side(self.spark, steps).values()
         deliveries = scheduled_deliveries(self._bookings(firings), self.products)
-        revision = self.stock.parts()
-        # A restock concerns all products. Other deliveries add rows for those that they sold, until these pile up.
-        if firings or not 0 < revision < MAX_PARTS:
-            moved = shelves.advance(self.current_stock(), self.products, lines, deliveries, firings)
-            self.stock.replace(moved.withColumn("revision", F.lit(0)), label)
-        else:
-            sold = lines.select("product_id").distinct()
-            stock = self.stock.read().join(sold, "product_id", "left_semi")
-            products = self.products.join(sold, "product_id", "left_semi")
-            moved = shelves.advance(self._latest(stock), products, lines, deliveries, firings)
-            self.stock.append(moved.withColumn("revision", F.lit(revision)), label)
+        book = StockBook(self.stock, self.products)
+        book.advance(lines, deliveries, firings, label)
         if firings:
-            self._write_log(deliveries, label, shelves.discard_entries(self.stock.written(label)))
-
-    def _latest(self, stock: DataFrame) -> DataFrame:
-        return (last_per_key(stock, ["product_id"], ["revision"]) if self.stock.parts() > 1 else stock).drop("revision")
+            self._write_log(deliveries, label, shelves.discard_entries(book.revised(label)))
 
     def _new_lines(self, delivery: DataFrame, label: str) -> DataFrame:
         day = order_date().alias("order_date")

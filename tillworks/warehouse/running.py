@@ -7,7 +7,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.amounts import unit_sum
 from tillworks.functions.dates import order_date
 from tillworks.operators import replay, shelves
 from tillworks.operators.ordering import number_rows
@@ -18,6 +17,7 @@ from tillworks.sources.inputs import parameter_table
 from tillworks.sources.schemas import DATE, LONG, TEXT, record
 from tillworks.sources.stored import Table
 from tillworks.warehouse.files import OrderLoad
+from tillworks.warehouse.stock_book import REVISED_STOCK, StockBook
 from tillworks.workspace import side_by_side, stage
 
 _OPENING = "opening"
@@ -28,13 +28,14 @@ class RunningWarehouse:
     """Orders, stock, trading days and the inventory log in ``folder``.
 
     Every write carries the id of its load, and the trading days are written last. A load that stopped
-    is therefore recognised, and the next one finishes it before it inserts anything.
+    is therefore recognised, and the next one finishes it before it inserts anything. A load that fires
+    no restock writes the stock of only the products on its lines.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schedule: DataFrame, products: DataFrame):
         self.spark, self.schedule, self.products = spark, schedule, products
         self.loader = OrderLoad(spark, folder)
-        self.stock = Table(spark, f"{folder}/stock", shelves.STOCK)
+        self.stock = StockBook(Table(spark, f"{folder}/stock", REVISED_STOCK), products)
         self.log = Table(spark, f"{folder}/inventory_log", _LOG)
         self.days = Table(spark, f"{folder}/trading_days", record(trading_day=DATE))
 
@@ -45,12 +46,12 @@ class RunningWarehouse:
         history = replay.replay_history(order_lines, self.schedule, self.products)
         ledger = stage(history.ledger)
         no_place = {"file_name": F.lit(None).cast(TEXT), "line_no": F.lit(None).cast(LONG)}
-        contents = {
-            self.loader.orders: order_lines.distinct().withColumns(no_place),
-            self.stock: shelves.after_replay(ledger),
-            self.log: replay.audit_trail(ledger),
+        writes = {
+            "orders": partial(self.loader.orders.replace, order_lines.distinct().withColumns(no_place), _OPENING),
+            "stock": partial(self.stock.replace, shelves.after_replay(ledger), _OPENING),
+            "log": partial(self.log.replace, replay.audit_trail(ledger), _OPENING),
         }
-        side_by_side(self.spark, {to.path: partial(to.replace, rows, _OPENING) for to, rows in contents.items()})
+        side_by_side(self.spark, writes)
         self.days.replace(history.trading_days, _OPENING)
 
     def load(self, landing_lines: DataFrame, load_id: str) -> None:
@@ -61,17 +62,24 @@ class RunningWarehouse:
 
     def movements(self, load_id: str) -> DataFrame:
         """Per product: its units before one load, the lines inserted, the units moved, and the units after it."""
-        before = self.stock.read(before=load_id).select(
-            "product_id", F.col("on_hand").alias("opening"), *[(-F.col(name)).alias(name) for name in MOVEMENTS]
-        )
-        after = self.stock.written(load_id).select("product_id", *MOVEMENTS, "on_hand")
-        lines = self.loader.orders.written(load_id).select("product_id", F.lit(1).alias("inserted_lines"))
+        totals = F.struct(*MOVEMENTS, "on_hand")
+        before = self.stock.before(load_id).select("product_id", totals.alias("before"))
+        after = self.stock.revised(load_id).select("product_id", totals.alias("after"))
+        lines = self.loader.orders.written(load_id).groupBy("product_id").count()
+        was = {name: F.zeroifnull(f"before.{name}") for name in (*MOVEMENTS, "on_hand")}
+        now = {name: F.coalesce(f"after.{name}", units) for name, units in was.items()}
         return (
-            before.unionByName(after, allowMissingColumns=True)
-            .unionByName(lines, allowMissingColumns=True)
-            .groupBy("product_id")
-            .agg(*[unit_sum(name).alias(name) for name in ("opening", "inserted_lines", *MOVEMENTS, "on_hand")])
-            .join(self.products, "product_id", "left_semi")
+            self.products.select("product_id")
+            .join(before, "product_id", "left")
+            .join(after, "product_id", "left")
+            .join(lines, "product_id", "left")
+            .select(
+                "product_id",
+                was["on_hand"].alias("opening"),
+                F.zeroifnull("count").alias("inserted_lines"),
+                *[(now[name] - was[name]).alias(name) for name in MOVEMENTS],
+                now["on_hand"].alias("on_hand"),
+            )
         )
 
     def _move_stock(self) -> None:
@@ -87,7 +95,7 @@ class RunningWarehouse:
 
             deliveries = scheduled_deliveries(bookings, self.products)
             firings = [shelves.Firing(new_days[day], day) for day in due]
-            self.stock.replace(shelves.advance(self.stock.read(), self.products, lines, deliveries, firings), load_id)
+            self.stock.advance(lines, deliveries, firings, load_id)
             restocks = log_entries(deliveries, RESTOCK, "restock_date", "units")
-            self.log.append(restocks.unionByName(shelves.discard_entries(self.stock.written(load_id))), load_id)
+            self.log.append(restocks.unionByName(shelves.discard_entries(self.stock.revised(load_id))), load_id)
             self.days.append(parameter_table(self.spark, [(day,) for day in new_days], self.days.schema), load_id)
