@@ -5,6 +5,10 @@ compressed, in blocks of documents. Each block combines its own equal n-grams an
 buckets in packed arrays, so an n-gram on a third of all pages costs one entry a block. A bucket
 answers only for the n-grams that prove to be repeated.
 
+A large corpus has more buckets than a block has n-grams, which would again make a row of each. Its
+blocks therefore send to relays, each of which combines what some blocks have for a range of buckets,
+passes that on, and hands the answers back. Nobody then writes to more than the square root of the buckets.
+
 Within a bucket an n-gram is known by 32 bits. Two may therefore be counted together, which makes a
 few look repeated that aren't. The reverse never happens. So a census only proposes: whoever uses it
 decides on the words themselves.
@@ -12,6 +16,7 @@ decides on the words themselves.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from itertools import pairwise
@@ -33,6 +38,8 @@ from tillworks.workspace import short_lived_stages, stage
 
 BUCKET_ENTRIES = 1_500_000
 MAX_BLOCK_BYTES = 32 << 20
+# Blocks write to up to this many buckets themselves. Relays change the route, never an answer.
+MAX_DIRECT_BUCKETS = 16_384
 
 # A bucket is merged in this many parts, each small enough for the processor's cache.
 _SHARES = 8
@@ -106,6 +113,7 @@ def with_answers(
     """
     n_words = corpus.agg(F.sum("n_words")).first()[0] or 0
     buckets = max(n_words // BUCKET_ENTRIES + 1, task_count(corpus))
+    span = 1 if buckets <= MAX_DIRECT_BUCKETS else math.isqrt(buckets - 1) + 1
     parcel, schema = arrow_schema(_PARCEL), arrow_schema(result)
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,13 +121,20 @@ def with_answers(
             blocks = batch["block"].to_numpy()
             for start, end in pairwise(np.append(ragged.run_starts(blocks), len(blocks))):
                 hashes, values = question.ask(SpacedWords.of(batch["words"][start:end]))
-                keys = _keys(hashes, buckets)
-                order = np.argsort(keys)
-                runs = ragged.run_starts(keys[order])
-                keys, values = keys[order[runs]], question.combine(values[order], runs)
-                cuts = ragged.run_starts(keys >> 32)
-                packed = [ragged.to_binary(x, np.append(cuts, len(keys))) for x in (keys.astype(np.uint32), values)]
-                yield pa.record_batch([np.full(len(cuts), blocks[start]), keys[cuts] >> 32, *packed], parcel)
+                yield pa.record_batch(_packed(blocks[start], _keys(hashes, buckets), values, question, span), parcel)
+
+    def deliver(rows: pa.Table, parcels: pa.Table) -> pa.Table:
+        known, values = _directory(parcels, question, span)
+        return use(rows, lambda hashes: values[known.get_indexer(_keys(hashes, buckets))]).cast(schema)
+
+    asked, tasks = corpus.select("block", "words").mapInArrow(send, _PARCEL), task_count(corpus)
+    answers = _answered(asked, question, tasks) if span == 1 else _relayed(asked, question, tasks, span)
+    return corpus.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(deliver, result)
+
+
+def _answered(asked: DataFrame, question: Question, tasks: int) -> DataFrame:
+    """The parcels for single buckets, with only the n-grams that matter and their values over all senders."""
+    parcel = arrow_schema(_PARCEL)
 
     def answer(parcels: pa.Table) -> pa.Table:
         keys, offsets = ragged.from_binary(parcels["keys"], np.uint32)
@@ -130,23 +145,67 @@ def with_answers(
             ordered = np.sort(keys[places].astype(np.int64) << 32 | places)
             order, runs = ordered & 0xFFFFFFFF, ragged.run_starts(ordered >> 32)
             merged[order] = np.repeat(question.combine(values[order], runs), np.diff(runs, append=len(order)))
-        wanted = np.flatnonzero(question.matters(merged))
-        packed = [ragged.to_binary(x[wanted], np.searchsorted(wanted, offsets)) for x in (keys, merged)]
-        return pa.table([parcels["block"], parcels["bucket"], *packed], parcel).filter(pc.field("keys") != b"")
-
-    def deliver(rows: pa.Table, parcels: pa.Table) -> pa.Table:
-        keys, offsets = ragged.from_binary(parcels["keys"], np.uint32)
-        known = pd.Index(np.repeat(parcels["bucket"].to_numpy().astype(np.int64), np.diff(offsets)) << 32 | keys)
-        values = np.pad(ragged.from_binary(parcels["values"], question.dtype)[0], (0, 1))
-        # A block that was read in two parts has asked some things twice.
-        once = np.flatnonzero(~known.duplicated())
-        known, values = known[once], values[np.append(once, -1)]
-        return use(rows, lambda hashes: values[known.get_indexer(_keys(hashes, buckets))]).cast(schema)
+        return pa.table(_replies(parcels, keys, merged, offsets, question.matters(merged)), parcel)
 
     # Hashing would give some tasks several times the buckets of others.
-    asked = corpus.select("block", "words").mapInArrow(send, _PARCEL).repartitionById(task_count(corpus), "bucket")
-    answers = end_pass(asked.groupBy("bucket").applyInArrow(answer, _PARCEL))
-    return corpus.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(deliver, result)
+    return end_pass(asked.repartitionById(tasks, "bucket").groupBy("bucket").applyInArrow(answer, _PARCEL))
+
+
+def _relayed(asked: DataFrame, question: Question, tasks: int, span: int) -> DataFrame:
+    """The same for parcels to ranges of ``span`` buckets. A range has as many relays, so each holds a bucket's load."""
+    parcel = arrow_schema(_PARCEL)
+
+    def pass_on(parcels: pa.Table) -> pa.Table:
+        keys, values, _ = _unpacked(parcels, question, span)
+        return pa.table(_packed(parcels["relay"][0].as_py(), keys, values, question, 1), parcel)
+
+    def hand_back(parcels: pa.Table, replies: pa.Table) -> pa.Table:
+        keys, _, offsets = _unpacked(parcels, question, span)
+        known, values = _directory(replies, question, 1)
+        places = known.get_indexer(keys)
+        return pa.table(_replies(parcels, keys, values[places], offsets, places >= 0), parcel)
+
+    asked = stage(asked.withColumn("relay", F.pmod(F.xxhash64("block"), F.lit(span))))
+    by_relay = asked.groupBy("relay", "bucket")
+    replies = _answered(by_relay.applyInArrow(pass_on, _PARCEL), question, tasks)
+    replies = replies.withColumn("range", F.expr(f"int(bucket div {span})")).groupBy("block", "range")
+    return end_pass(by_relay.cogroup(replies).applyInArrow(hand_back, _PARCEL))
+
+
+def _packed(sender: int, keys: np.ndarray, values: np.ndarray, question: Question, span: int) -> list:
+    """The columns of a parcel for each ``span`` of buckets, with equal keys combined."""
+    order = np.argsort(keys)
+    runs = ragged.run_starts(keys[order])
+    keys, values = keys[order[runs]], question.combine(values[order], runs)
+    # A parcel for a single bucket needn't repeat its number in every key.
+    addresses, keys = (keys >> 32, keys.astype(np.uint32)) if span == 1 else ((keys >> 32) // span, keys)
+    cuts = ragged.run_starts(addresses)
+    packed = [ragged.to_binary(x, np.append(cuts, len(keys))) for x in (keys, values)]
+    return [np.full(len(cuts), sender), addresses[cuts], *packed]
+
+
+def _unpacked(parcels: pa.Table, question: Question, span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The whole keys and the values in ``parcels``, and the offsets of each parcel's own."""
+    keys, offsets = ragged.from_binary(parcels["keys"], np.uint32 if span == 1 else np.int64)
+    if span == 1:
+        keys = np.repeat(parcels["bucket"].to_numpy().astype(np.int64), np.diff(offsets)) << 32 | keys
+    return keys, ragged.from_binary(parcels["values"], question.dtype)[0], offsets
+
+
+def _replies(parcels: pa.Table, keys: np.ndarray, values: np.ndarray, offsets: np.ndarray, wanted: np.ndarray) -> list:
+    """The columns of ``parcels`` with only the ``wanted`` keys and values. One that has none is left out."""
+    wanted = np.flatnonzero(wanted)
+    offsets = np.searchsorted(wanted, offsets)
+    packed = [ragged.to_binary(x[wanted], offsets) for x in (keys, values)]
+    return [column.filter(np.diff(offsets) > 0) for column in (parcels["block"], parcels["bucket"], *packed)]
+
+
+def _directory(parcels: pa.Table, question: Question, span: int) -> tuple[pd.Index, np.ndarray]:
+    """The distinct keys in ``parcels``, and their values followed by the 0 of any other key."""
+    keys, values, _ = _unpacked(parcels, question, span)
+    # A block that was read in two parts has asked some things twice.
+    once = ~pd.Index(keys).duplicated()
+    return pd.Index(keys[once]), np.pad(values[once], (0, 1))
 
 
 def _keys(hashes: np.ndarray, buckets: int) -> np.ndarray:
