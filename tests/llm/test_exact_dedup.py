@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import CLASHING, ODD_ROWS, documents, with_clashing_columns
-from tests.support import assert_rows, run_sql
+from tests.support import assert_rows, run_sql, stop_before_writing
 from tillworks.llm import exact_dedup, jobs, perfect_hash
 from tillworks.llm.exact_dedup import DigestIndex, drop_repeats, find_repeats
 
@@ -82,6 +82,30 @@ def test_a_grown_index_keeps_its_winners_and_a_changed_winner_removes_nothing(sp
     assert_rows(drop_repeats(docs, index, history), [(21, "b", *CLASHING), (22, "c", *CLASHING), (24, "e", *CLASHING)])
 
 
+def test_small_additions_leave_the_main_tier_alone_and_a_stopped_merge_loses_no_winner(spark, tmp_path):
+    def winners():
+        asked = spark.range(45).select("id", exact_dedup.digest_of(F.format_string("text %d", "id")).alias("digest"))
+        return DigestIndex(spark, str(tmp_path)).look_up(asked).select("id", "winner").dropna()
+
+    def add(first_id, numbers):
+        index.add(documents(spark, [(first_id + n, f"text {n}") for n in numbers]), shard_digests=8)
+
+    index = DigestIndex(spark, str(tmp_path))
+    add(500, range(32))
+    add(300, range(31, 34))
+    expected = [(n, 500 + n) for n in range(32)] + [(32, 332), (33, 333)]
+    assert (index.main.size(), index.recent.size(), index.main.shards.superseded()) == ((5, 32), (1, 3), [])
+    assert_rows(winners(), expected)
+
+    with stop_before_writing("recent"):
+        add(100, range(30, 40))
+    expected += [(n, 100 + n) for n in range(34, 40)]
+    assert_rows(winners(), expected)
+    add(100, range(30, 40))
+    assert (index.main.size(), index.recent.size()) == ((6, 40), (0, 0))
+    assert_rows(winners(), expected)
+
+
 def test_an_empty_table_has_no_duplicates(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert jobs.exact_duplicates(spark, str(tmp_path)).collect() == []

@@ -12,9 +12,11 @@ fetched and compared byte by byte; all other texts never leave the task that rea
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -29,9 +31,10 @@ from tillworks.sources.stored import Table
 from tillworks.workspace import stage
 
 SHARD_DIGESTS = 16_384
+RECENT_SHARE = 1 / 8
 
 _DIGEST_WORDS = 4
-_SHARD = "shard long, n_shards long, bits binary, levels binary, digests binary, winners binary"
+_SHARD = "shard long, n_shards long, n_slots long, bits binary, levels binary, digests binary, winners binary"
 _SLOT = "digest binary, winner long"
 
 
@@ -46,32 +49,74 @@ def digest_of(text: Column | str) -> Column:
 
 
 class DigestIndex:
-    """The distinct texts of a history, in ``folder``, at a little over 40 bytes each."""
+    """The distinct texts of a history, in ``folder``, at a little over 40 bytes each.
+
+    A perfect hash can't grow, only be built anew. So additions go to a small ``recent`` tier, and the
+    ``main`` one is neither read nor written for them until they amount to a share of it.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.shards = Table(spark, folder, StructType.fromDDL(_SHARD))
+        self.main, self.recent = (_Tier(spark, f"{folder}/{name}") for name in ("main", "recent"))
 
-    def add(self, docs: DataFrame, shard_digests: int = SHARD_DIGESTS) -> DigestIndex:
+    def add(
+        self, docs: DataFrame, shard_digests: int = SHARD_DIGESTS, recent_share: float = RECENT_SHARE
+    ) -> DigestIndex:
         """Index the texts of ``docs`` too. A known text keeps its winner, and a new one gets its smallest id.
 
-        A perfect hash can't grow, so the shards are built anew from their slots; no earlier text is read.
-        A row without an id can't be located and is skipped. Adding the same rows again, or none, changes nothing.
+        The tiers are merged once the recent one exceeds ``recent_share`` of the main one; no earlier text is read.
+        A row without an id can't be located and is skipped. Adding the same rows again, or none, changes
+        nothing, so an addition that was stopped can simply be repeated.
         """
-        new = _digested(docs).where(F.col("doc_id").isNotNull()).select("digest", "doc_id")
-        both = new.unionByName(self.slots(), allowMissingColumns=True).groupBy("digest")
-        slots = stage(few_files(both.agg(F.coalesce(F.min("winner"), F.min("doc_id")).alias("winner"))))
-        n_shards, schema = slots.count() // shard_digests + 1, arrow_schema(_SHARD)
+        new = _digested(docs).where(F.col("doc_id").isNotNull()).select("digest", F.col("doc_id").alias("winner"))
+        slots = stage(few_files(_first_winners(self.recent.slots(), new)))
+        _, main_slots = self.main.size()
+        if slots.count() <= recent_share * main_slots:
+            self.recent.replace(slots, shard_digests)
+            return self
+        if main_slots:
+            slots = stage(few_files(_first_winners(self.main.slots(), slots)))
+        self.main.replace(slots, shard_digests)
+        # A stop here leaves recent slots that the main tier has too, and there the main one counts.
+        self.recent.clear()
+        return self
+
+    def slots(self) -> DataFrame:
+        """Every ``digest`` with its ``winner``."""
+        return _first_winners(self.main.slots(), self.recent.slots())
+
+    def look_up(self, rows: DataFrame) -> DataFrame:
+        """``rows``, distinct in ``digest``, with the ``winner`` of that digest; null if the history lacks it."""
+        return self.recent.fill_winners(self.main.fill_winners(rows.withColumn("winner", F.lit(None).cast("long"))))
+
+
+class _Tier:
+    """Slots in shards of about equal size, each with a perfect hash of its own."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.shards = Table(spark, folder, StructType.fromDDL(_SHARD))
+
+    def size(self) -> tuple[int, int]:
+        """The numbers of shards and of slots, which every shard records."""
+        return self.shards.read().select("n_shards", "n_slots").first() or (0, 0)
+
+    def clear(self) -> None:
+        if self.shards.exists():
+            self.shards.replace(self.shards.read().limit(0))
+
+    def replace(self, slots: DataFrame, shard_digests: int) -> None:
+        n_slots, schema = slots.count(), arrow_schema(_SHARD)
+        n_shards = n_slots // shard_digests + 1
 
         def build(entries: pa.Table) -> pa.Table:
             digests = _as_words(entries["digest"])
             function = perfect_hash.build(digests)
             in_slot = np.argsort(function.slots(digests))
             arrays = *function, digests[in_slot], entries["winner"].to_numpy()[in_slot]
-            return pa.table([entries["shard"][:1], [n_shards], *[[array.tobytes()] for array in arrays]], schema)
+            packed = [[array.tobytes()] for array in arrays]
+            return pa.table([entries["shard"][:1], [n_shards], [n_slots], *packed], schema)
 
         by_shard = slots.withColumn("shard", _shard(n_shards)).groupBy("shard")
         self.shards.replace(few_files(by_shard.applyInArrow(build, _SHARD)))
-        return self
 
     def slots(self) -> DataFrame:
         """The ``digest`` and ``winner`` in every slot."""
@@ -85,24 +130,26 @@ class DigestIndex:
 
         return self.shards.read().select("digests", "winners").mapInArrow(unpack, _SLOT)
 
-    def look_up(self, rows: DataFrame) -> DataFrame:
-        """``rows``, distinct in ``digest``, with the ``winner`` of that digest; null if the history lacks it."""
-        shards = self.shards.read()
-        (n_shards,) = shards.select("n_shards").first() or (1,)
+    def fill_winners(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with each null ``winner`` replaced by the one that this tier has for the ``digest``."""
+        n_shards, _ = self.size()
+        if not n_shards:
+            return rows
 
         def probe(asked: pa.Table, shard: pa.Table) -> pa.Table:
-            winners = pa.nulls(len(asked), pa.int64())
+            winners = asked["winner"]
             if len(shard) and len(asked):
                 bits, _ = ragged.from_binary(shard["bits"], np.uint64)
                 levels, _ = ragged.from_binary(shard["levels"], np.int64)
                 digests = _as_words(asked["digest"])
                 slots = PerfectHash(bits, levels).slots(digests)
                 strangers = (slots == NO_SLOT) | (_as_words(shard["digests"])[slots] != digests).any(axis=1)
-                winners = pa.array(ragged.from_binary(shard["winners"], np.int64)[0][slots], mask=strangers)
-            return asked.drop_columns("shard").append_column("winner", winners)
+                found = pa.array(ragged.from_binary(shard["winners"], np.int64)[0][slots], mask=strangers)
+                winners = pc.coalesce(winners, found)
+            return asked.drop_columns(["shard", "winner"]).append_column("winner", winners)
 
-        met = rows.withColumn("shard", _shard(n_shards)).groupBy("shard").cogroup(shards.groupBy("shard"))
-        return met.applyInArrow(probe, StructType([*rows.schema, *StructType.fromDDL("winner long")]))
+        asked = rows.withColumn("shard", _shard(n_shards)).groupBy("shard")
+        return asked.cogroup(self.shards.read().groupBy("shard")).applyInArrow(probe, rows.schema)
 
 
 def find_repeats(docs: DataFrame, index: DigestIndex, history: DataFrame) -> DataFrame:
@@ -144,6 +191,14 @@ def drop_repeats(docs: DataFrame, index: DigestIndex, history: DataFrame) -> Dat
     return surviving_rows(docs, key.cast("struct<doc_id long, digest binary>"), verdicts)
 
 
+def _first_winners(*tiers: DataFrame) -> DataFrame:
+    """Each ``digest`` with its smallest ``winner`` in the first of ``tiers`` that has it."""
+    columns = [f"winner_{place}" for place in range(len(tiers))]
+    tiers = [slots.withColumnRenamed("winner", name) for slots, name in zip(tiers, columns)]
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tiers)
+    return together.groupBy("digest").agg(F.coalesce(*map(F.min, columns)).alias("winner"))
+
+
 def _shard(n_shards: int) -> Column:
     return F.pmod(F.xxhash64("digest"), F.lit(n_shards))
 
