@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -17,12 +18,16 @@ class Batch:
 class Stockroom:
     """Takes ``lines`` in the order given. ``moves`` counts units by product, day and kind of movement."""
 
-    def __init__(self, lines: list[dict], schedule: list[dict], products: list[dict]):
+    def __init__(
+        self, lines: list[dict], schedule: list[dict], products: list[dict], opening: Iterable[tuple[str, Batch]] = ()
+    ):
         self.shelf_life = {product["product_id"]: product["shelf_life"] for product in products}
         self.bookings = defaultdict(list)
         for booking in schedule:
             self.bookings[booking["restock_date"]].append(booking)
         self.batches: dict[str, list[Batch]] = {product: [] for product in self.shelf_life}
+        for product, batch in opening:
+            self.batches.get(product, []).append(batch)
         self.moves: Counter = Counter()
         days, seen = set(), set()
         for line in lines:

@@ -11,7 +11,7 @@ from unittest import mock
 import pytest
 
 from tests import awkward
-from tests.by_hand import Stockroom, in_time_order
+from tests.by_hand import Batch, Stockroom, in_time_order
 from tests.support import (
     assert_rows,
     deliver,
@@ -27,7 +27,7 @@ from tillworks.plans import stated_sql
 from tillworks.plans.inventory.jobs import inventory_replay
 from tillworks.sources.inputs import read_table, read_tables
 from tillworks.streaming.closing import PeriodCloser
-from tillworks.streaming.live_stock import LiveStock
+from tillworks.streaming.live_stock import LiveStock, StockCount
 from tillworks.streaming.once import LANES, UniqueLines
 from tillworks.streaming.sales import DayTracker, LinePricer
 from tillworks.streaming.stock import line_number_order
@@ -199,6 +199,35 @@ def test_a_delivery_without_a_restock_touches_only_the_state_of_its_products(str
     assert_rows(job.totals().where("product_id IN ('PR_0', 'PR_1', 'PR_2')"), expected)
 
 
+def test_live_stock_opens_with_a_count_and_skips_what_that_already_holds(strained, awkward_dir, place):
+    lines = in_time_order(awkward.ORDER_LINES)
+    day = lines[len(lines) // 3]["order_datetime"].date()
+    count = StockCount(read_table(strained, awkward_dir, "stock_batches"), day)
+    static = read_tables(strained, awkward_dir, "restock_schedule", "products")
+    _send(LiveStock(strained, *place, *static, count=count), lines[20 : len(lines) // 2])
+    job = LiveStock(strained, *place, *static, count=count)
+    _send(job, lines)
+
+    counted = [
+        (product, Batch(min(restocked or day, day), expiry, units))
+        for product, units, restocked, expiry in awkward.STOCK_BATCHES
+        if units > 0
+    ]
+    expected = Stockroom(
+        [row for row in lines if row["order_datetime"].date() > day],
+        [row for row in records_in(awkward_dir, "restock_schedule") if (row["restock_date"] or day) > day],
+        records_in(awkward_dir, "products"),
+        sorted(counted, key=lambda entry: entry[1].restock_date),
+    )
+    assert_rows(job.inventory(), expected.closing())
+    assert_rows(job.inventory_log().drop("vendor_unique_id"), expected.log())
+    assert_rows(job.totals().drop("received"), [(product, *rest) for product, _, *rest in expected.totals()])
+    assert any(restocked <= day for _, restocked, _, _ in expected.closing())
+    for other in (None, count._replace(day=date(2020, 1, 1))):
+        with pytest.raises(ValueError, match="stock count that it began with"):
+            LiveStock(strained, *place, *static, count=other).start()
+
+
 def test_a_stockout_lasts_from_the_first_lost_sale_to_the_next_delivery(spark):
     days = [(1, 0, 2), (2, 5, 0), (3, 0, 1), (5, 0, 4), (6, 3, 7), (7, 9, 0), (8, 1, 0), (9, 0, 6)]
     rows = [("tea", date(2024, 1, day), received, lost) for day, received, lost in days]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -14,11 +15,25 @@ from tillworks.operators.demand import daily_demand
 from tillworks.operators.fifo import cumulative_demand, stock_totals
 from tillworks.operators.joins import lookup
 from tillworks.operators.vendors import cheapest_offers
-from tillworks.sources.schemas import TOTAL
+from tillworks.sources.schemas import DATE, LONG, TEXT, TIME, TOTAL, record
 
 THRESHOLD_SHARE = Decimal("0.20")
 SMALLEST_REFILL = 24
 
+REQUESTS = record(
+    line_order_id=TEXT,
+    product_id=TEXT,
+    requested_at=TIME,
+    threshold=LONG,
+    stock_left=LONG,
+    order_qty=LONG,
+    stock_after=LONG,
+    expiry_date=DATE,
+    vendor_id=TEXT,
+    vendor_unique_id=TEXT,
+    total_cost=TOTAL,
+)
+
 
 def default_policy(
     products: DataFrame,
@@ -51,12 +66,19 @@ def refill_requests(
     vendor, if any, and arrives before the next line. The refills due by any line follow from the
     demand up to that line alone, so a best-seller's lines needn't be replayed in sequence.
     """
+    return requests_under(order_lines, refill_terms(stock_batches, products, vendor_offers, policy))
+
+
+def refill_terms(
+    stock_batches: DataFrame, products: DataFrame, vendor_offers: DataFrame, policy: DataFrame
+) -> DataFrame:
+    """A row for each known product that the ``policy`` refills, with its opening stock and its cheapest offer."""
     terms = (
         policy.where(F.col("refill_qty") > 0)
         .join(stock_totals(stock_batches), "product_id", "left")
         .withColumns({"supplied": or_zero("stock_qty"), "demanded": F.lit(0), "enough": F.col("threshold")})
     )
-    return _requests(order_lines, _with_vendor(terms, products, vendor_offers), ["product_id"])
+    return _with_vendor(terms, products, vendor_offers)
 
 
 def planned_refill_requests(
@@ -89,7 +111,7 @@ def planned_refill_requests(
         .select("product_id", F.inline_outer(F.arrays_zip("step", "before")))
         .select("product_id", "step.*", "before.*")
     )
-    return _requests(order_lines, _with_vendor(terms, products, vendor_offers), ["product_id", "day"])
+    return requests_under(order_lines, _with_vendor(terms, products, vendor_offers), ["product_id", "day"])
 
 
 def _with_vendor(terms: DataFrame, products: DataFrame, vendor_offers: DataFrame) -> DataFrame:
@@ -101,13 +123,19 @@ def _whole_refills(deficit: Column, refill_qty: Column) -> Column:
     return F.when(deficit > 0, deficit + F.pmod(-deficit, refill_qty)).otherwise(0)
 
 
-def _requests(order_lines: DataFrame, terms: DataFrame, keys: list[str]) -> DataFrame:
-    """The requests that keep ``enough`` in stock. ``terms`` begin with so many units ``supplied`` and ``demanded``."""
+def refilled_by(demand: Column) -> Column:
+    """For a row of terms, the units requested by the time that ``demand`` units have been ordered."""
+    refills = _whole_refills(F.col("enough") + demand - F.col("supplied"), F.col("refill_qty"))
+    return F.when(demand > F.col("demanded"), refills).otherwise(0)
+
 
-    def refilled_by(demand: Column) -> Column:
-        refills = _whole_refills(F.col("enough") + demand - F.col("supplied"), F.col("refill_qty"))
-        return F.when(demand > F.col("demanded"), refills).otherwise(0)
+def stock_after(demand: Column) -> Column:
+    """For a row of terms, the units on hand once ``demand`` units have been ordered and the refills have come."""
+    return F.col("supplied") + refilled_by(demand) - demand
 
+
+def requests_under(order_lines: DataFrame, terms: DataFrame, keys: Sequence[str] = ("product_id",)) -> DataFrame:
+    """The requests that keep ``enough`` in stock. ``terms`` begin with so many units ``supplied`` and ``demanded``."""
     refilled_before = refilled_by(F.col("demand_to") - F.col("quantity"))
     cost = F.col("order_qty") * F.col("per_item_cost") + or_zero("delivery_fee")
     lines, given = (rows.withColumn("day", order_date()) for rows in (cumulative_demand(order_lines), order_lines))

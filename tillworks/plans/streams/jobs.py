@@ -6,14 +6,15 @@ with ``start()``. Running a backfill into the same folder again only finishes wh
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import TRADING_YEAR
-from tillworks.operators import replay
+from tillworks.operators import reordering, replay
 from tillworks.operators.records import ORDER_FILES, lines_of
+from tillworks.plans.inventory.jobs import SNAPSHOT_DAY
 from tillworks.sources.inputs import has_table, read_table, read_tables
 from tillworks.sources.landing import read_landing
 from tillworks.streaming.backfill import (
@@ -26,8 +27,9 @@ from tillworks.streaming.backfill import (
 )
 from tillworks.streaming.closing import DELAY, PeriodCloser
 from tillworks.streaming.files import OrderFileLoader
-from tillworks.streaming.live_stock import LiveStock
+from tillworks.streaming.live_stock import LiveStock, StockCount
 from tillworks.streaming.once import UniqueLines
+from tillworks.streaming.refills import RefillTrigger
 from tillworks.streaming.sales import DayTracker, LinePricer, PeriodSales
 from tillworks.streaming.stock import RestockTrigger, StockKeeper, arrival_time_order, date_order, line_number_order
 from tillworks.workspace import output_folder, stage
@@ -126,6 +128,26 @@ def stream_stockouts(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return replay.stockouts(_live_stock(spark, data_dir, out_dir).ledger())
 
 
+def stream_inventory_from_count(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, day: date = SNAPSHOT_DAY
+) -> DataFrame:
+    """Open the live stock with the batches counted at the end of a day, keep it current, and list what is on hand."""
+    lines, schedule, products = read_tables(spark, data_dir, "order_lines", "restock_schedule", "products")
+    count = StockCount(read_table(spark, data_dir, "stock_batches"), day)
+    job = LiveStock(spark, *_folders(spark, out_dir, "counted_stock"), schedule, products, count=count)
+    feed_order_lines(job, _by_hour(lines) or [lines])
+    return job.inventory()
+
+
+def stream_threshold_reorder(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Raise a costed supplier request as soon as a line streams in that takes its product below the threshold."""
+    stock, products, offers = read_tables(spark, data_dir, "stock_batches", "products", "vendor_offers")
+    terms = reordering.refill_terms(stock, products, offers, reordering.default_policy(products, stock))
+    job = RefillTrigger(spark, *_folders(spark, out_dir, "refill_trigger"), terms)
+    feed_order_lines(job, _by_hour(read_table(spark, data_dir, "order_lines")))
+    return job.requests.read()
+
+
 def stream_inventory_late_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep stock in strict order of arrival: a late line takes today's stock and may fire a missed restock.
 

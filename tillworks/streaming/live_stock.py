@@ -6,6 +6,8 @@ lots as its state and applies those events to it.
 
 A delivery that fires no restock reads neither the products nor the schedule, and loads and saves only
 the state of the products that it sold. The rules are those of ``operators.shelves``.
+
+The shelves start empty, or from a ``StockCount``, which spares a running chain the replay of its history.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ import uuid
 from bisect import insort
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from datetime import date
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,6 +43,8 @@ from tillworks.workspace import stage
 # What happens after a firing, in this order. Days are numbered from 1970 wherever Python handles them.
 _RECEIVE, _DISCARD, _SELL = range(3)
 _NEVER = 2**31 - 1
+# A stock count reaches the shelves as the delivery before the first.
+_COUNT = -1
 
 _STEP = record(firing=INT, action=INT, arrival=LONG, day=INT, units=LONG, expiry=INT)
 _EVENTS = record(product_id=TEXT, delivery=LONG, fired_days=ArrayType(INT), steps=ArrayType(_STEP))
@@ -47,6 +53,30 @@ _SHELF = record(**_TOTALS, lots=ArrayType(record(expiry=INT, restocked=INT, unit
 _MOVES = ArrayType(record(delivery=LONG, day=INT, booked=FLAG, **_TOTALS))
 
 
+class StockCount(NamedTuple):
+    """The ``batches``, shaped like stock_batches, that were on the shelves at the end of ``day``.
+
+    Sales and scheduled deliveries up to that day are part of the count, however late their lines arrive.
+    Empty batches and unknown products are left out. A batch without an expiry date keeps for ever, and
+    one without a restock date, or with a later one, counts as restocked on ``day``.
+    """
+
+    batches: DataFrame
+    day: date
+
+
+def _step(firing: Column, action: int, day: str, *, arrival: Column | None = None) -> Column:
+    expiry = F.coalesce(F.unix_date("expiry_date"), F.lit(_NEVER)) if action == _RECEIVE else None
+    fields = firing, F.lit(action), F.lit(arrival), F.unix_date(day), "units", F.lit(expiry)
+    return F.struct(*fields).cast(_STEP).alias("step")
+
+
+def _per_product(steps: DataFrame, delivery: int, fired_days: Column) -> DataFrame:
+    events = steps.groupBy("product_id").agg(F.sort_array(F.collect_list("step")).alias("steps"))
+    shared = {"delivery": F.lit(delivery).cast(LONG), "fired_days": F.transform(fired_days, F.unix_date)}
+    return formats.conformed(events.withColumns(shared), _EVENTS)
+
+
 def _state_function() -> Callable[[tuple, Iterable[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
     """Applies one product's events to its shelf. As a closure it runs on executors that lack this package."""
 
@@ -76,7 +106,7 @@ def _state_function() -> Callable[[tuple, Iterable[pd.DataFrame], GroupState], I
             for step in sorted(events["steps"] + cleanups, key=lambda step: (step["firing"], step["action"])):
                 take_step(lots, step, moves[events["delivery"], step["day"]])
         ledger = [
-            {"delivery": delivery, "day": day, "booked": "received" in moved, **moved}
+            {"delivery": delivery, "day": day, "booked": "received" in moved and delivery != _COUNT, **moved}
             for (delivery, day), moved in moves.items()
             if moved
         ]
@@ -112,6 +142,7 @@ class LiveStock(ScheduledJob):
 
     ``catch_up`` runs both queries, one after the other. To keep them running, call ``start`` on this
     job and on its ``shelves``. ``remember`` bounds the memory of line ids; see ``once.first_of_each``.
+    A job that opens with a ``count`` takes its units as received, and needs it again at every restart.
     """
 
     schema = extended(ORDER_LINES, arrived_at=TIME)
@@ -126,52 +157,72 @@ class LiveStock(ScheduledJob):
         vendor_offers: DataFrame | None = None,
         arrival: Column | None = None,
         remember: str | None = None,
+        count: StockCount | None = None,
     ):
+        schedule = schedule if count is None else schedule.where(F.col("restock_date") > count.day)
         super().__init__(spark, landing_dir, folder, schedule, products, vendor_offers, arrival)
-        self.remember = remember
+        self.remember, self.count = remember, count
         self.shelves = Shelves(spark, f"{folder}/events", f"{folder}/shelves")
         folders.make(spark, self.shelves.landing_dir)
 
     def plan(self, stream: DataFrame) -> DataFrame:
         lines = stream.select("line_order_id", "product_id", "order_datetime", "quantity", "arrived_at")
+        lines = lines if self.count is None else lines.where(order_date() > self.count.day)
         return first_of_each(lines, ["line_order_id"], remember=self.remember)
 
+    def start(self, **trigger) -> StreamingQuery:
+        published = folders.names_in(self.spark, self.shelves.landing_dir)
+        opening = [] if self.count is None else [f"count_{self.count.day}"]
+        if published and [name for name in published if name.startswith("count_")] != opening:
+            raise ValueError(f"The job in {self.folder} must go on with the stock count that it began with, if any")
+        for label in opening:
+            self._publish(label, self._counted)
+        return super().start(**trigger)
+
     def apply(self, delivery: DataFrame, label: str) -> None:
-        lines, published = stage(delivery), f"{self.shelves.landing_dir}/{label}"
+        lines = stage(delivery)
+        self._publish(label, lambda: self._events(lines, self._fire(lines, label), batch_number(label)))
+
+    def _publish(self, label: str, events: Callable[[], DataFrame]) -> None:
+        """Hand the shelves all ``events`` at once, unless they already have those with this label."""
+        published = f"{self.shelves.landing_dir}/{label}"
         if not folders.exists(self.spark, published):
             waiting = f"{self.shelves.landing_dir}-waiting/{label}-{uuid.uuid4().hex}"
-            self._events(lines, self._fire(lines, label), batch_number(label)).write.parquet(waiting)
+            events().write.parquet(waiting)
             folders.move(self.spark, {waiting: published})
 
+    def _counted(self) -> DataFrame:
+        """The events that fill the shelves from the count. Batches with the same dates are one lot."""
+        batches, day = self.count
+        lots = (
+            batches.where(F.col("on_hand_qty") > 0)
+            .groupBy("product_id", F.least("restock_date", F.lit(day)).alias("day"), "expiry_date")
+            .agg(F.sum("on_hand_qty").alias("units"))
+            .join(self.products, "product_id", "left_semi")
+        )
+        return _per_product(lots.select("product_id", _step(F.lit(0), _RECEIVE, "day")), _COUNT, array_of([], "date"))
+
     def _events(self, lines: DataFrame, firings: list[Firing], number: int) -> DataFrame:
         """One row for each product that the delivery concerns. Its steps are limited by the calendar."""
         firings = sorted(firings)
         days = array_of([firing.day for firing in firings], "date")
         arrivals = array_of([firing.arrival for firing in firings], "bigint")
         fired_before = count_up_to(arrivals, self.arrival, len(firings))
-
-        def step(firing: Column, action: int, arrival: Column, day: str, expiry: Column) -> Column:
-            fields = firing, F.lit(action), arrival, F.unix_date(day), "units", expiry
-            return F.struct(*fields).cast(_STEP).alias("step")
-
         steps = (
             lines.where((F.col("quantity") > 0) & F.col("product_id").isNotNull())
             .groupBy("product_id", fired_before.alias("firing"), order_date().alias("day"))
             .agg(F.min(self.arrival).alias("arrival"), F.sum("quantity").alias("units"))
-            .select("product_id", step(F.col("firing"), _SELL, F.col("arrival"), "day", F.lit(None)))
+            .select("product_id", _step(F.col("firing"), _SELL, "day", arrival=F.col("arrival")))
         )
         if firings:
-            firing = F.array_position(days, F.col("restock_date"))
-            expiry = F.coalesce(F.unix_date("expiry_date"), F.lit(_NEVER))
-            received = step(firing, _RECEIVE, F.lit(None), "restock_date", expiry)
+            received = _step(F.array_position(days, F.col("restock_date")), _RECEIVE, "restock_date")
             deliveries = scheduled_deliveries(self._bookings(firings), self.products)
             steps = steps.union(deliveries.select("product_id", received))
             # A restock clears the shelves of all perishable products, also those that neither sold nor got goods.
-            perishable = self.products.where(F.col("shelf_life").isNotNull()).select("product_id")
-            steps = steps.unionByName(perishable, allowMissingColumns=True)
-        events = steps.groupBy("product_id").agg(F.sort_array(F.collect_list("step")).alias("steps"))
-        shared = {"delivery": F.lit(number).cast(LONG), "fired_days": F.transform(days, F.unix_date)}
-        return formats.conformed(events.withColumns(shared), _EVENTS)
+            # A counted batch may expire even if its product has no shelf life.
+            perishable = self.products.where(F.col("shelf_life").isNotNull() | F.lit(self.count is not None))
+            steps = steps.unionByName(perishable.select("product_id"), allowMissingColumns=True)
+        return _per_product(steps, number, days)
 
     def catch_up(self) -> StreamingQuery:
         """Process what has landed, bring the shelves up to date, and return the finished query of the shelves."""
