@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import uuid
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from tests.support import assert_rows, line, shuffled_rows, stop_before_writing, table
 from tillworks.operators.sales import product_earnings
+from tillworks.sizes import fits_one_task
 from tillworks.warehouse.catalog import Catalog
 
 BUCKETS = 8
@@ -81,6 +83,38 @@ def test_inserts_keep_the_layout_and_a_stopped_publication_changes_nothing(strai
     assert not shuffled_rows(sales)
 
 
+def test_a_query_for_one_month_opens_no_other_and_still_joins_in_place(strained, tmp_path):
+    catalog = _catalog(strained, tmp_path).publish(_tables(strained), "first", BUCKETS)
+    catalog.insert_lines(table(strained, "order_lines", [line(-1, "bag", "2024-02-29 23:59"), LINES[0]]))
+    january = list(tmp_path.rglob("month=2024-01-01/*.parquet"))
+    for path in january:
+        # Made-up damage, so that any read of that month would fail.
+        path.write_bytes(b"not Parquet")
+    for known in (catalog, _catalog(strained, tmp_path).attach()):
+        february = known.table("sales").where("month = DATE '2024-02-01'").select("line_order_id")
+        assert_rows(february, [("LN_-1",)])
+        assert len(january) == BUCKETS and not shuffled_rows(february)
+        assert fits_one_task(known.table("order_lines"))
+
+
+def test_reorganising_splits_a_new_best_seller_and_keeps_every_row(strained, tmp_path):
+    tables = {**_tables(strained), "stores": table(strained, "stores", [{"store_id": "ST_1"}])}
+    catalog = _catalog(strained, tmp_path).publish(tables, "first", BUCKETS)
+    craze = [line(-n, "7", "2024-01-02") for n in range(1, 6000)]
+    catalog.insert_lines(table(strained, "order_lines", craze))
+    store_files = catalog.table("stores").inputFiles()
+    with stop_before_writing("definitions"):
+        catalog.reorganise(BUCKETS)
+    assert max(dict(catalog.bucket_sizes().collect()).values()) > len(craze)
+
+    sales = catalog.reorganise(BUCKETS).publish({}, "first").table("sales").select("line_order_id")
+    assert_rows(sales, SOLD + [(row["line_order_id"],) for row in craze])
+    assert not shuffled_rows(sales) and catalog.table("stores").inputFiles() == store_files
+    assert max(dict(catalog.bucket_sizes().collect()).values()) < 2 * len(LINES + craze) / BUCKETS
+    location = catalog.definitions.read().where("name = 'order_lines_by_product'").first().location
+    assert len(list(Path(location).rglob("*.parquet"))) == BUCKETS
+
+
 def test_a_managed_table_of_the_same_name_is_never_dropped(strained, published):
     other = _catalog(strained, published.folder)
     other._create_database()

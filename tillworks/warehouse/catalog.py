@@ -4,6 +4,8 @@ Order lines and products are bucketed alike, by ``product_id`` and ``part``. Nea
 only part 0. One that would crowd its bucket, such as the carrier bag, has its lines dealt into several
 parts, which fall into different buckets, and its product row is stored once for each part.
 
+The lines also lie in a folder for each ``month`` of sale, so a query for some months opens no other files.
+
 Views under the tables' own names hide the parts, and the view ``sales`` is the join. No metastore server
 is needed: the definitions are kept beside the files, and ``attach`` declares them in a new session.
 """
@@ -19,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillworks.functions.dates import month_start, order_date
 from tillworks.operators.joins import absent_from
 from tillworks.sizes import input_splits
 from tillworks.sources.constraints import RULES, Rules
@@ -28,6 +31,7 @@ from tillworks.sources.stored import Table
 from tillworks.workspace import side_by_side
 
 BUCKET_KEY = ("product_id", "part")
+MONTH = "month"
 # Spark's own limit.
 MAX_BUCKETS = 100_000
 # No part is larger than this share of an average bucket.
@@ -36,7 +40,7 @@ PARTS_PER_BUCKET = 8
 _LINES, _PRODUCTS, _SPLIT = "order_lines_by_product", "products_by_product", "split_products"
 _DEFINITIONS = record(name=TEXT, columns=TEXT, buckets=INT, location=TEXT)
 _VIEWS = {
-    "order_lines": "SELECT * EXCEPT (part) FROM {lines}",
+    "order_lines": "SELECT * EXCEPT (part, month) FROM {lines}",
     "products": "SELECT * EXCEPT (part) FROM {products} WHERE part = 0",
     "sales": """
         SELECT /*+ SHUFFLE_HASH(p) */ l.* EXCEPT (part), p.* EXCEPT (product_id, store_id, part)
@@ -64,9 +68,30 @@ class Catalog:
         The tables need ``order_lines``, and ``products`` with one row each. By default there is a bucket
         for each task that reading them takes. Files go to a new folder, and count only once all are written.
         """
-        if self.definitions.is_at(load_id):
+        if self.definitions.labels()[-1:] == [load_id]:
             return self.attach()
         self._create_database()
+        return self._define(self._write_all(tables, buckets), load_id)
+
+    def reorganise(self, buckets: int | None = None) -> Catalog:
+        """Lay the order lines out anew: split by today's best-sellers, with one file for each month and bucket.
+
+        Only they and the products are rewritten. Rows and ``load_id`` stay, and a stop changes nothing.
+        """
+        written = self._write_all({name: self.table(name) for name in ("order_lines", "products")}, buckets)
+        others = self.definitions.read().where(~F.col("name").isin(_LINES, _PRODUCTS, _SPLIT)).collect()
+        return self._define([*map(tuple, others), *written])
+
+    def _define(self, definitions: list[tuple], load_id: str | None = None) -> Catalog:
+        rows = parameter_table(self.spark, definitions, _DEFINITIONS).coalesce(1)
+        if load_id is None:
+            self.definitions.replace(rows)
+        else:
+            self.definitions.reset(rows, load_id)
+        return self.attach()
+
+    def _write_all(self, tables: Mapping[str, DataFrame], buckets: int | None) -> list[tuple]:
+        """Write the tables into a new folder, and return their definitions."""
         root, plain = f"{self.folder}/tables-{uuid.uuid4().hex}", dict(tables)
         lines, products = plain.pop("order_lines"), plain.pop("products")
         tasks = max(input_splits(lines), input_splits(products), self.spark.sparkContext.defaultParallelism)
@@ -77,9 +102,7 @@ class Catalog:
         writes = {name: partial(self._write, root, name, rows, RULES[name]) for name, rows in plain.items()}
         writes[_LINES] = partial(self._write, root, _LINES, _dealt(lines, split), RULES["order_lines"], buckets)
         writes[_PRODUCTS] = partial(self._write, root, _PRODUCTS, _copied(products, split), RULES["products"], buckets)
-        definitions += side_by_side(self.spark, writes).values()
-        self.definitions.reset(parameter_table(self.spark, definitions, _DEFINITIONS).coalesce(1), load_id)
-        return self.attach()
+        return [*definitions, *side_by_side(self.spark, writes).values()]
 
     def attach(self) -> Catalog:
         """Declare the published tables and their views in this session. No data file is read or changed."""
@@ -90,8 +113,11 @@ class Catalog:
         for name, columns, buckets, location in self.definitions.read().collect():
             self._forget(name)
             layout = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS" if buckets else ""
-            storage = f"USING parquet {layout} LOCATION {_quoted(location)}"
+            months = f"PARTITIONED BY ({MONTH})" if name == _LINES else ""
+            storage = f"USING parquet {months} {layout} LOCATION {_quoted(location)}"
             self.spark.sql(f"CREATE TABLE {self._named(name)} ({columns}) {storage}")
+        self.spark.catalog.recoverPartitions(self._named(_LINES))
+        self._measure_lines()
         for name, query in _VIEWS.items():
             query = query.format(lines=self._named(_LINES), products=self._named(_PRODUCTS))
             self.spark.sql(f"CREATE OR REPLACE VIEW {self._named(name)} AS {query}")
@@ -100,18 +126,26 @@ class Catalog:
     def insert_lines(self, lines: DataFrame) -> Catalog:
         """Add the ``lines``, unique by id, that the order table lacks, each in its bucket. A rerun adds only the rest.
 
-        Every insert adds a file to each bucket that it reaches, and the split of products stays as published.
+        Every insert adds a file to each month and bucket that it reaches, and the split of products stays as
+        published. ``reorganise`` mends both.
         """
+        # A stopped insert may have left a new month's files without declaring that month.
+        self.spark.catalog.recoverPartitions(self._named(_LINES))
         stored = self.table(_LINES)
         new = _dealt(absent_from(lines, stored, ["line_order_id"]), self.table(_SPLIT))
         new.repartition(self._buckets(), *BUCKET_KEY).select(*stored.columns).write.insertInto(self._named(_LINES))
+        self._measure_lines()
         return self
 
     def bucket_sizes(self) -> DataFrame:
-        """The order ``lines`` in each ``bucket``. Once they are uneven, it is time to publish again."""
+        """The order ``lines`` in each ``bucket``. Once they are uneven, it is time to ``reorganise``."""
         bucket = F.pmod(F.hash(*BUCKET_KEY), F.lit(self._buckets()))
         return self.table(_LINES).groupBy(bucket.alias("bucket")).agg(F.count("*").alias("lines"))
 
+    def _measure_lines(self) -> None:
+        """Spark takes a partitioned table to be boundless until it is told the size of its files."""
+        self.spark.sql(f"ANALYZE TABLE {self._named(_LINES)} COMPUTE STATISTICS NOSCAN")
+
     def _buckets(self) -> int:
         return self.definitions.read().where(F.col("name") == _LINES).first().buckets
 
@@ -137,6 +171,7 @@ class Catalog:
             # Spark writes buckets only through the catalog. A passing name leaves the table in use as it is.
             draft = f"draft_{uuid.uuid4().hex}"
             files = rows.repartition(buckets, *BUCKET_KEY).write.bucketBy(buckets, *BUCKET_KEY).sortBy(*BUCKET_KEY)
+            files = files.partitionBy(MONTH) if name == _LINES else files
             files.saveAsTable(self._named(draft), format="parquet", path=location)
             self._forget(draft)
         return name, _declared(rows.schema, rules), buckets, location
@@ -166,7 +201,7 @@ def _with_parts(rows: DataFrame, split: DataFrame) -> DataFrame:
 
 def _dealt(lines: DataFrame, split: DataFrame) -> DataFrame:
     part = F.pmod(F.xxhash64("line_order_id"), F.col("parts")).cast("int")
-    return _with_parts(lines, split).select(*lines.columns, part.alias("part"))
+    return _with_parts(lines, split).select(*lines.columns, part.alias("part"), month_start(order_date()).alias(MONTH))
 
 
 def _copied(products: DataFrame, split: DataFrame) -> DataFrame:
