@@ -42,6 +42,21 @@ def test_every_short_conversation_gets_the_cheapest_repair_with_the_least_audit(
     assert_rows(report(repair(_turns(spark, rows))), _by_hand(rows))
 
 
+def test_a_few_very_long_turns_are_cut_into_chunks_of_bounded_bytes(strained):
+    chance, limit = random.Random(6), 5000
+    sizes, roles = [3, 3, 40, 600, 1200], ["user", "assistant", "system"]
+    rows = [
+        (conv_id, turn, chance.choice(roles), "é" * chance.choice(sizes) + chance.choice([".", "!", "", str(turn)]))
+        for conv_id, length in enumerate([2, 30, 120])
+        for turn in range(length)
+    ] + [(3, 0, "user", "x" * 4 * limit), (3, 1, "assistant", "Yes.")]
+    chunks = repair(_turns(strained, rows), chunk_bytes=limit)
+    assert_rows(report(chunks), _by_hand(rows))
+    for chunk in chunks.collect():
+        texts = [step.text for step in chunk.steps if step.edit != "I"]
+        assert len(texts) == 1 or len("".join(texts).encode()) <= limit
+
+
 def test_odd_rows_are_repaired_alike_when_cut_into_tiny_chunks(strained):
     chance = random.Random(3)
     roles = ["user", "assistant"] * 4 + ["system", "User", "unknown", "", None]

@@ -1,7 +1,7 @@
 """Mending the structure of conversations at the lowest cost, with an audit of every edit.
 
 A turn is kept, given another role or deleted, and empty turns are inserted, until the roles follow
-``turn_grammar``. The work is done in chunks of a bounded number of turns. Most conversations are one
+``turn_grammar``. The work is done in chunks of bounded turns and bytes. Most conversations are one
 chunk, and need a single shuffle. A longer one is sorted across all tasks, and ``viterbi`` stitches its
 chunks together, so it may be of any length. Only one byte for each turn goes through Python.
 """
@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tillworks.functions.amounts import quotient
 from tillworks.functions.arrays import array_of
 from tillworks.llm import turn_grammar, viterbi
 from tillworks.llm.batches import slices
@@ -25,9 +24,10 @@ from tillworks.llm.turn_grammar import DELETE, DOOMED, END, INITIALS, INSERT, LE
 from tillworks.operators.joins import lookup
 from tillworks.operators.ordering import number_rows
 from tillworks.sizes import few_files, task_count
-from tillworks.workspace import stage
+from tillworks.workspace import materialize, stage
 
 CHUNK_TURNS = 256
+CHUNK_BYTES = 2 << 20
 FAULTS = ("blank", "duplicate", "truncated")
 FIGURES = ("gaps", *FAULTS, "illegal", "cost")
 
@@ -37,7 +37,9 @@ _ORDER = ("turn", "role", "opening", "text_hash")
 _OPENING_CHARS = 64
 
 
-def repair(turns: DataFrame, costs: Costs = Costs(), *, chunk_turns: int = CHUNK_TURNS) -> DataFrame:
+def repair(
+    turns: DataFrame, costs: Costs = Costs(), *, chunk_turns: int = CHUNK_TURNS, chunk_bytes: int = CHUNK_BYTES
+) -> DataFrame:
     """The cheapest repair of a table of ``conv_id, turn, role, text``, as a row for each chunk of a conversation.
 
     A row has ``conv_id``, the ascending number of its ``chunk``, whether that is the ``whole`` conversation,
@@ -51,12 +53,17 @@ def repair(turns: DataFrame, costs: Costs = Costs(), *, chunk_turns: int = CHUNK
     Turns are taken by number, nulls first, and ties by role, the text's first 64 characters and its hash.
     A null role or text is empty, and all rows without a ``conv_id`` are one conversation. A repeated row
     is a duplicate. Texts of any length are judged whole. Other columns are ignored, and an empty table
-    gives an empty result. ``chunk_turns`` changes how the work is divided, never the repair.
+    gives an empty result.
+
+    A chunk holds at most ``chunk_turns``, and at most ``chunk_bytes`` of roles and texts unless it is a single
+    turn. Both change how the work is divided, never the repair.
     """
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
     rows = turns.select(F.struct("conv_id").alias("conv"), F.col("turn").cast("long"), role, text)
     rows = rows.withColumns({"opening": F.left("text", F.lit(_OPENING_CHARS)), "text_hash": F.xxhash64("text")})
-    too_long = stage(few_files(rows.groupBy("conv").count().where(F.col("count") > chunk_turns).select("conv")))
+    sizes = rows.groupBy("conv").agg(F.count("*").alias("turns"), F.sum(_bytes()).alias("bytes"))
+    too_long = sizes.where((F.col("turns") > chunk_turns) | (F.col("bytes") > chunk_bytes))
+    too_long = stage(few_files(too_long.select("conv")))
     trellis = turn_grammar.trellis(costs)
 
     short = lookup(rows, too_long, "conv", "left_anti")
@@ -64,7 +71,7 @@ def repair(turns: DataFrame, costs: Costs = Costs(), *, chunk_turns: int = CHUNK
     alone = {"whole": F.lit(True), "next": F.lit(None).cast("struct<turn long, role string>"), "entry": F.lit(0)}
     chunks = _gathered(short).withColumns({**alone, "ending": viterbi.speculative(trellis)})
     if not too_long.isEmpty():
-        pieces = _stitched(_cut(lookup(rows, too_long, "conv", "left_semi"), chunk_turns), trellis)
+        pieces = _stitched(_cut(lookup(rows, too_long, "conv", "left_semi"), chunk_turns, chunk_bytes), trellis)
         chunks = chunks.unionByName(pieces.withColumn("whole", F.lit(False)))
     return _mended(chunks.withColumn("symbols", _symbols()).withColumn("cells", viterbi.path(trellis)), costs)
 
@@ -115,18 +122,43 @@ def _merged(conv_id: object, parts: Iterable[dict]) -> dict:
     return {"conv_id": conv_id, **figures, "audit": "".join(audits), "repaired_sha256": digest.hexdigest()}
 
 
-def _cut(rows: DataFrame, chunk_turns: int) -> DataFrame:
+def _bytes() -> Column:
+    return F.octet_length("role").cast("long") + F.octet_length("text")
+
+
+def _cut(rows: DataFrame, chunk_turns: int, chunk_bytes: int) -> DataFrame:
     """The turns of long conversations with their ``chunk``, and whether an earlier chunk has ``seen`` their like."""
     # The partition that a row comes from tells the copies of a much-repeated row apart, so they too are spread.
     ranges = rows.withColumn("source", F.spark_partition_id())
     ranges = ranges.repartitionByRange(task_count(rows), "conv", *_ORDER, "source")
-    chunk = quotient(F.monotonically_increasing_id(), chunk_turns)
     content = F.struct("conv", "role", F.unhex(F.sha2("text", 256)).alias("digest"))
-    placed = stage(ranges.sortWithinPartitions("conv", *_ORDER).withColumns({"chunk": chunk, "content": content}))
-    spans = placed.groupBy("content").agg(F.min("chunk").alias("first"), F.max("chunk").alias("last"))
+    details = {"place": F.monotonically_increasing_id(), "bytes": _bytes(), "content": content}
+    placed, outline = _stored(ranges.sortWithinPartitions("conv", *_ORDER).withColumns(details), *details)
+
+    # A chunk is a run of places or, if that is too heavy, as many of them as its largest turn allows.
+    within_run = F.col("place") % chunk_turns
+    run = (F.col("place") - within_run).alias("run")
+    runs = outline.groupBy(run).agg(F.sum("bytes").alias("bytes"), F.max("bytes").alias("largest"))
+    fitting = F.greatest(F.floor(chunk_bytes / F.col("largest")), F.lit(1)).alias("fitting")
+    heavy = stage(few_files(runs.where(F.col("bytes") > chunk_bytes).select("run", fitting)))
+    chunk = F.col("place") - within_run % F.coalesce("fitting", F.lit(chunk_turns))
+    placed, outline = (
+        part.withColumn("run", run).join(heavy, "run", "left").withColumn("chunk", chunk) for part in (placed, outline)
+    )
+
+    spans = outline.groupBy("content").agg(F.min("chunk").alias("first"), F.max("chunk").alias("last"))
     recurring = stage(few_files(spans.where(F.col("first") < F.col("last"))))
     seen = F.coalesce(F.col("first") < F.col("chunk"), F.lit(False))
-    return lookup(placed, recurring, "content").withColumn("seen", seen)
+    return lookup(placed, recurring, "content", keys_from=outline).withColumn("seen", seen)
+
+
+def _stored(rows: DataFrame, *outline: str) -> tuple[DataFrame, DataFrame]:
+    """``rows`` computed once, and a copy of their ``outline`` columns that is cheap to read.
+
+    The texts stay out of Parquet, which Spark reads thousands of rows at a time, however long they are.
+    """
+    stored = materialize(rows)
+    return stored, stage(stored.select(*outline))
 
 
 def _gathered(rows: DataFrame) -> DataFrame:
@@ -164,14 +196,14 @@ def _symbols() -> Column:
 
 def _stitched(rows: DataFrame, trellis: viterbi.Trellis) -> DataFrame:
     """The chunks of long conversations, with the ``next`` turn, if any, their ``ending`` and their ``entry``."""
-    chunks = stage(few_files(_gathered(rows)))
-    chain = number_rows(chunks.drop("texts"), "number", order_by=["conv", "chunk"])
-    chain = stage(few_files(chain.withColumn("position", F.col("number") - 1), like=chunks))
+    chunks, outline = _stored(few_files(_gathered(rows)), "conv", "chunk", "heads", "faults")
+    chain = number_rows(outline, "number", order_by=["conv", "chunk"])
+    chain = stage(few_files(chain.withColumn("position", F.col("number") - 1), like=outline))
     following = chain.select("conv", F.col("position") - 1, F.col("heads")[0]).toDF("conv", "position", "next")
     chain = chain.join(following, ["conv", "position"], "left")
     chain = stage(few_files(chain.select("conv", "chunk", "position", "next", _symbols().alias("symbols"))))
     edges = chain.drop("symbols").join(viterbi.stitch(chain, trellis), "position").drop("position")
-    return chunks.join(stage(few_files(edges)), ["conv", "chunk"])
+    return chunks.join(stage(few_files(edges)), ["conv", "chunk"], "left")
 
 
 def _mended(chunks: DataFrame, costs: Costs) -> DataFrame:
