@@ -5,13 +5,16 @@ from __future__ import annotations
 import random
 from importlib.resources import files
 from itertools import product
+from unittest import mock
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.llm.corpus import ODD_ROWS, documents, with_clashing_columns
 from tests.support import assert_rows, run_sql
-from tillworks.llm import jobs, spelling_variants
+from tillworks.llm import bit_slices, jobs, ragged, spelling_variants
 from tillworks.llm.spelling_variants import group_variants, occurrences, vocabulary
 from tillworks.session import borrowed_settings
 from tillworks.sources.inputs import parameter_table
@@ -49,6 +52,32 @@ def _dense_vocabulary() -> dict[str, int]:
     return {word: chance.choice([1, 2, 10, 20, 100, 200, 1000, 10_000]) for word in words}
 
 
+def _near_in_one_block(words: list[str]) -> tuple[list[int], list[int]]:
+    lengths = np.array([len(word) for word in words])
+    letters, widths = np.frombuffer("".join(words).encode("utf-32-le"), "<u4"), np.full(len(words), lengths.max())
+    found = bit_slices.near_entries(
+        letters, ragged.offsets_of(lengths), widths, lengths == widths, np.array([0, len(words)])
+    )
+    return tuple(values.tolist() for values in found)
+
+
+@pytest.mark.parametrize("strip_words", [0, 2000, 1 << 18])
+def test_strips_of_any_length_find_the_same_near_words(strip_words):
+    words = ["".join(letters) for length in (7, 8) for letters in product("ab", repeat=length)]
+    words = random.Random(4).sample(words, 200)
+    near = [[at for at, b in enumerate(words) if _is_near(a, b) and max(len(a), len(b)) == 8] for a in words]
+    with mock.patch.object(bit_slices, "_STRIP_WORDS", strip_words):
+        assert _near_in_one_block(words) == ([*map(len, near)], [min(own, default=len(words)) for own in near])
+
+
+def test_words_of_a_million_letters_take_few_steps():
+    word = "".join(random.Random(1).choices("acgt", k=1_000_000))
+    words = [word, word[:700_000] + "x" + word[700_001:], word[:77] + word[78:], "x" + word[1:-1] + "x"]
+    with mock.patch.object(bit_slices, "_bitsets", wraps=bit_slices._bitsets) as steps:
+        assert _near_in_one_block(words) == ([2, 1, 1, 0], [1, 0, 0, 4])
+    assert steps.call_count < 50
+
+
 def test_dense_words_equal_all_pairs_in_wide_blocks(spark):
     counts = _dense_vocabulary() | {"x" * 3000: 50, "x" * 2999: 5, "x" * 1500 + "y" + "x" * 1499: 2}
     # Blocks span several machine words and Arrow batches.

@@ -6,6 +6,7 @@ and those that a replaced, a deleted or an inserted letter explains. After a del
 the two words are out of step, so those sets read the slices shifted by one position.
 
 A word enters the one-error sets only at its first difference, so each pair has one place of its edit.
+The recurrences advance by a whole strip of positions at once, so a very long word takes few steps.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from tillworks.llm import ragged
 
 _LOW_BITS = np.array([2**count - 1 for count in range(65)], np.uint64)
 _NO_LETTER = 0
+# The machine words that the slices, or the sets, of one strip may take.
+_STRIP_WORDS = 1 << 18
 
 
 def near_entries(
@@ -25,11 +28,12 @@ def near_entries(
 
     An entry is a window of a word: ``widths`` code points, or one less at its end. ``blocks`` are the
     offsets of groups of entries whose words agree outside their window. Those that are ``is_longer``
-    have one letter more than the others. Only edits that begin inside the window count.
+    have one letter more than the others. Only edits that begin inside the window count, and none between
+    two shorter words, which meet in a block of their own length.
     """
     n_words = len(widths) // 64 + 1
     alphabet, codes = np.unique(letters, return_inverse=True)
-    codes = np.append(codes + 1, _NO_LETTER)
+    codes, n_letters = np.append(codes + 1, _NO_LETTER), len(alphabet) + 1
 
     # A lane is one entry against one machine word of its block. The widest come first, as they last longest.
     entries = np.argsort(-widths, kind="stable")
@@ -41,20 +45,26 @@ def near_entries(
 
     exact = below_end & ~below_start
     replaced, deleted, inserted = np.zeros((3, len(exact)), np.uint64)
-    slices, own = np.zeros((len(alphabet) + 1, n_words), np.uint64), np.zeros(len(exact), np.int64)
-    for position, n_live in enumerate(np.searchsorted(-widths[entries], -np.arange(widths.max(initial=0))).tolist()):
+    position, by_width = 0, -widths[entries]
+    while n_live := np.searchsorted(by_width, -position):
         reading, live = entries[:n_live], slice(lanes[n_live])
-        at = offsets[reading] + position
-        letter = np.where(at < offsets[reading + 1], codes[at], _NO_LETTER)
-        shifted, slices = slices, _bitsets(letter, reading, slices.shape)
-        previous, own = own[live], np.repeat(letter, spans[:n_live])
-
-        same = slices[own, word[live]]
-        first_error = exact[live] & ~same
-        replaced[live] = replaced[live] & same | first_error
-        deleted[live] = deleted[live] & shifted[own, word[live]] | first_error
-        inserted[live] = inserted[live] & slices[previous, word[live]] | first_error
-        exact[live] &= same
+        in_use, column = np.unique(word[live], return_inverse=True)
+        room = _STRIP_WORDS // max(len(column), n_letters * len(in_use)) + 1
+        # A strip begins one position early, for the shifted reads, and ends with its narrowest window at the latest.
+        strip = np.arange(position - 1, min(position + room, widths[reading[-1]]))[:, None]
+        at = offsets[reading] + strip
+        rows = (strip - strip[0]) * n_letters + np.where(at < offsets[reading + 1], codes[at], _NO_LETTER)
+        bits = 64 * np.searchsorted(in_use, reading // 64) + reading % 64
+        slices = _bitsets(rows, bits, (len(strip) * n_letters, len(in_use)))
+        own = np.repeat(rows, spans[:n_live], axis=1)
+
+        same = slices[own[1:], column]
+        flawless = np.bitwise_and.accumulate(np.vstack([exact[live], same]))
+        first_errors = flawless[:-1] & ~same
+        replaced[live] = _one_error(replaced[live], first_errors, same)
+        deleted[live] = _one_error(deleted[live], first_errors, slices[own[1:] - n_letters, column])
+        inserted[live] = _one_error(inserted[live], first_errors, slices[own[:-1] + n_letters, column])
+        exact[live], position = flawless[-1], position + len(same)
 
     shorter, longer = _bitsets(is_longer.astype(np.int64), np.arange(len(widths)), (2, n_words))[:, word]
     near = np.where(is_longer[asking], replaced & longer | deleted & shorter, inserted & longer)
@@ -64,8 +74,15 @@ def near_entries(
     return np.bincount(asking, np.bitwise_count(near), len(widths)).astype(np.int64), firsts
 
 
+def _one_error(before: np.ndarray, first_errors: np.ndarray, fits: np.ndarray) -> np.ndarray:
+    """A set after ``set = set & fits | first_errors`` at each position of a strip: who enters must fit from then on."""
+    fits_from = np.bitwise_and.accumulate(fits[::-1])[::-1]
+    return before & fits_from[0] | np.bitwise_or.reduce(first_errors[:-1] & fits_from[1:]) | first_errors[-1]
+
+
 def _bitsets(values: np.ndarray, entries: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
     """For each value, the bits of the entries that have it."""
     sets = np.zeros(shape, np.uint64)
-    np.add.at(sets.ravel(), values * shape[1] + entries // 64, _LOW_BITS[entries % 64] + 1)
+    places, bits = np.broadcast_arrays(values * shape[1] + entries // 64, _LOW_BITS[entries % 64] + 1)
+    np.add.at(sets.ravel(), places.ravel(), bits.ravel())
     return sets
