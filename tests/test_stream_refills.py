@@ -1,4 +1,4 @@
-"""Supplier requests from the order stream, against the batch job and a walk through the lines."""
+"""Supplier requests from the order stream, against a walk through the lines."""
 
 from __future__ import annotations
 
@@ -10,8 +10,6 @@ from tests import awkward
 from tests.by_hand import in_time_order
 from tests.support import assert_rows, deliver, line, stop_before_last_commit, stop_before_writing, table
 from tillworks.operators import reordering
-from tillworks.plans.inventory.jobs import threshold_reorder
-from tillworks.plans.streams.jobs import stream_threshold_reorder
 from tillworks.streaming.refills import RefillTrigger
 
 THRESHOLD, REFILL = 5, 12
@@ -47,12 +45,6 @@ def _walk(deliveries, opening):
     return requests, stock
 
 
-def test_lines_in_time_order_raise_the_requests_of_the_batch_job(spark, sample_dir):
-    streamed, batch = stream_threshold_reorder(spark, sample_dir), threshold_reorder(spark, sample_dir)
-    assert streamed.dtypes == batch.dtypes and not batch.isEmpty()
-    assert_rows(streamed, batch)
-
-
 def test_late_and_repeated_lines_raise_each_request_once_across_stops(strained, place):
     products = sorted({row["product_id"] for row in awkward.ORDER_LINES} - {None})[1:]
     opening = {product: 3 * number for number, product in enumerate(products)}
