@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 from tillworks.llm import ragged
 from tillworks.llm.batches import arrow_schema, id_and_text, slices
 from tillworks.llm.tokenizing import ENCODE_BYTES, checksums, library_encoder
-from tillworks.operators.joins import spread
-from tillworks.sizes import fits_one_task, task_count
+from tillworks.operators.joins import measured, spread
+from tillworks.sizes import fits_broadcast, fits_one_task, task_count
 from tillworks.sources import folders
 from tillworks.workspace import stage
 
@@ -186,12 +186,13 @@ class TokenStore:
         return re.sub("^s3[an]:", "s3:", folders.url(self.spark, folder))
 
     def _rows(self, of_shards: Column) -> DataFrame:
-        shards = self.shards().where(of_shards)
-        # One row for each task of the job that wrote the store.
-        files = [f"{self.path}/documents/{shard.file}" for shard in shards.collect()]
+        shards = measured(self.shards().where(of_shards).select("file", "shard_start"))
+        # Spark's driver holds the name of every file that a query reads, whoever lists them.
+        files = [f"{self.path}/documents/{name}" for (name,) in shards.select("file").collect()]
         rows = self.spark.read.schema(_STORED).parquet(*files).withColumn("file", F.col("_metadata.file_name"))
         start = (F.col("shard_start") + F.col("start_in_shard")).alias("start")
-        return rows.join(F.broadcast(shards), "file").select("doc_id", start, "n_tokens", "ids", "start_in_shard")
+        starts = F.broadcast(shards) if fits_broadcast(shards) else shards
+        return rows.join(starts, "file").select("doc_id", start, "n_tokens", "ids", "start_in_shard")
 
 
 def _id_ranges(docs: DataFrame) -> DataFrame:
