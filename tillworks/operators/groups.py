@@ -1,4 +1,4 @@
-"""Per-group picks and shares. Each shrinks a group before the shuffle, so no task gets a whole hot group."""
+"""Per-group picks and shares. They shrink a group before the shuffle, so no task gets a whole hot group."""
 
 from __future__ import annotations
 
@@ -7,12 +7,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import in_shares, lookup
 
 
 def each_line_once(order_lines: DataFrame, *columns: Column | str) -> DataFrame:
     """``line_order_id`` and ``columns`` of every order line, with the copies of a line dropped."""
-    return order_lines.select("line_order_id", *columns).distinct()
+    return in_shares(order_lines.select("line_order_id", *columns), "line_order_id").distinct()
 
 
 def one_per_key(rows: DataFrame, *key: str) -> DataFrame:

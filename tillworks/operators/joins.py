@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillworks.operators.bloom import possible_matches
 from tillworks.operators.hot_keys import find_hot_keys
-from tillworks.sizes import broadcasts_allowed, fits_broadcast, shuffle_partitions, task_count
+from tillworks.sizes import broadcasts_allowed, fits_broadcast, share_count, shuffle_partitions, task_count
 from tillworks.workspace import stage
 
 
@@ -112,6 +112,15 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows), *keys)
 
 
+def in_shares(rows: DataFrame, *keys: str, growth: int = 1) -> DataFrame:
+    """Shuffle by ``keys`` into tasks whose number grows with the input, ahead of a step that holds its rows.
+
+    A grouping or window by these keys, or by more, then needs no shuffle of its own. Left to itself it would
+    first hold a whole file split, and then as much as the session's fixed number of partitions leaves to each.
+    """
+    return rows.repartition(share_count(rows, growth), *keys)
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all parts, matched by column name."""
     return reduce(DataFrame.unionByName, parts)

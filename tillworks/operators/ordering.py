@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.operators.hot_keys import HotKeys
+from tillworks.operators.joins import in_shares
 from tillworks.workspace import materialize
 
 # monotonically_increasing_id() keeps the partition number above this many bits of row number.
@@ -35,7 +36,7 @@ def running_total(
     """
     if hot is None or not hot.complete:
         return _total_by_ranges(rows, value, name, order_by, within)
-    small_groups = rows.where(~hot.test()).withColumn(name, _sum_so_far(value, order_by, within))
+    small_groups = in_shares(rows.where(~hot.test()), *within).withColumn(name, _sum_so_far(value, order_by, within))
     if not hot.hashes:
         return small_groups
     return small_groups.unionByName(_total_by_ranges(rows.where(hot.test()), value, name, order_by, within))

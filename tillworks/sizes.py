@@ -4,6 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Rows take some twenty times their size in Parquet once they are in a hash table or a sort.
+SHARES_PER_SPLIT = 16
+# Beyond this, the blocks of a shuffle get too small. A session with more shuffle partitions keeps those.
+MAX_SHARES = 1 << 15
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
@@ -41,13 +46,17 @@ def fits_one_task(rows: DataFrame) -> bool:
     return input_splits(rows) <= 1
 
 
+def file_count(rows: DataFrame) -> int:
+    """As many files as the inputs of ``rows`` have splits, but enough for all cores."""
+    return min(max(input_splits(rows), rows.sparkSession.sparkContext.defaultParallelism), 2**31 - 1)
+
+
 def few_files(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """``rows`` in no more partitions than their inputs, or those of ``like``, have splits, but enough for all cores.
 
     A write then makes files of a useful size, however many shuffle partitions the session has.
     """
-    splits = input_splits(rows if like is None else like)
-    return rows.coalesce(min(max(splits, rows.sparkSession.sparkContext.defaultParallelism), 2**31 - 1))
+    return rows.coalesce(file_count(rows if like is None else like))
 
 
 def task_count(rows: DataFrame) -> int:
@@ -56,3 +65,20 @@ def task_count(rows: DataFrame) -> int:
     if fits_one_task(rows):
         return min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
     return shuffle_partitions(spark)
+
+
+def share_bytes(rows: DataFrame) -> int:
+    """How much of the files behind ``rows`` one task should get if it must hold its rows in memory."""
+    return max(_settings(rows).filesMaxPartitionBytes() // SHARES_PER_SPLIT, 1)
+
+
+def share_count(rows: DataFrame, growth: int = 1) -> int:
+    """``task_count``, or more if each task would get over ``share_bytes`` of the files behind ``rows``.
+
+    ``growth`` is about how many rows each of their rows becomes. Only files count, since Spark's
+    estimate for another input can be too high by any factor.
+    """
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    inputs = [leaves.apply(index) for index in range(leaves.size())]
+    total = sum(_estimate(leaf) for leaf in inputs if leaf.nodeName() == "LogicalRelation")
+    return max(task_count(rows), min(-(-total * growth // share_bytes(rows)), MAX_SHARES))

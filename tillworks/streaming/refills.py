@@ -14,13 +14,18 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tillworks.functions.amounts import or_zero
 from tillworks.operators import reordering
 from tillworks.operators.joins import lookup, narrowed_to
-from tillworks.sizes import few_files
+from tillworks.sizes import file_count
 from tillworks.sources.schemas import INT, LONG, TEXT, TIME, record
 from tillworks.streaming.base import AppendJob, StreamJob
 from tillworks.streaming.once import first_of_each
 from tillworks.workspace import stage
 
 
+def _gathered(rows: DataFrame, key: str, like: DataFrame) -> DataFrame:
+    """``rows`` ready to be written as few files. A coalesce would run their sorts and joins in as few tasks."""
+    return rows.repartition(file_count(like), key)
+
+
 class DemandFeed(AppendJob):
     """Passes on each line that asks for units of a product, once. For ``remember``, see ``once.first_of_each``."""
 
@@ -66,7 +71,7 @@ class RefillTrigger(StreamJob):
         return super().sink(rows).outputMode("update")
 
     def start(self, **trigger) -> StreamingQuery:
-        self.terms.replace(few_files(self.first_terms), "first")
+        self.terms.replace(_gathered(self.first_terms, "product_id", like=self.first_terms), "first")
         return super().start(**trigger)
 
     def catch_up(self) -> StreamingQuery:
@@ -76,15 +81,15 @@ class RefillTrigger(StreamJob):
     def apply(self, delivery: DataFrame, label: str) -> None:
         rows = stage(delivery)
         sold = rows.groupBy("product_id").agg(F.max("ordered").alias("ordered"), F.sum("quantity").alias("units"))
-        sold = stage(few_files(sold))
+        sold = stage(_gathered(sold, "product_id", like=rows))
         terms = narrowed_to(self.terms.read(), sold, ["product_id"]).join(sold, "product_id")
         terms = terms.withColumn("supplied", reordering.stock_after(F.col("ordered") - F.col("units")))
         # Only the lines of products that run low have to be put in order.
-        due = stage(few_files(terms.where(reordering.refilled_by(F.col("units")) > 0), like=sold))
+        due = stage(_gathered(terms.where(reordering.refilled_by(F.col("units")) > 0), "product_id", like=sold))
         if not due.isEmpty():
             lines = rows.where(F.col("quantity").isNotNull()).select(*self.feed.output.names)
             lines = lookup(lines, due.select("product_id"), "product_id", "left_semi")
-            self.requests.append(few_files(reordering.requests_under(lines, due), like=rows), label)
+            self.requests.append(_gathered(reordering.requests_under(lines, due), "line_order_id", like=rows), label)
 
     def stock(self) -> DataFrame:
         """Every product's ``threshold``, and its units ``ordered``, ``refilled`` and ``on_hand`` by the state store."""
