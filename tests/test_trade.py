@@ -7,17 +7,20 @@ from collections import Counter
 from datetime import date
 from decimal import Decimal
 from itertools import permutations
+from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.by_hand import in_time_order
-from tests.support import assert_rows, line, records_in, run_sql, table, write_tables
+from tests.support import assert_rows, line, records_in, run_sql, shuffled_rows, table, write_tables
 from tillworks.operators import purchasing, suggestions
 from tillworks.plans import stated_sql
 from tillworks.plans.inventory.jobs import planned_level_reorder
 from tillworks.plans.reports.jobs import frequent_subcategory_sets, seasonal_what_if
 from tillworks.plans.trade import jobs
 from tillworks.sources.stored import Table
+from tillworks.workspace import stage
 
 
 def _product(name, category, **more):
@@ -145,3 +148,34 @@ def test_a_customer_gets_the_ten_surest_products_that_are_new_to_them(spark, tmp
     picks = jobs.likely_purchases(spark, data_dir).collect()
     assert_rows(picks, run_sql(data_dir, stated_sql("likely_purchases"))[1])
     assert max(row.pick_rank for row in picks) == 10
+
+
+def test_pairs_are_counted_without_being_shuffled(spark):
+    rows = [{"order_id": str(n), "product_id": f"PR_{n % 3}_{item}"} for n in range(30) for item in range(20)]
+    staged = []
+
+    def noting(result):
+        result.collect()
+        staged.append((result.columns, shuffled_rows(result)))
+        return stage(result)
+
+    with mock.patch.object(suggestions, "stage", noting):
+        assert suggestions.product_rules(table(spark, "order_lines", rows)).count() == 3 * 20 * 19
+    (shuffles,) = [counts for columns, counts in staged if "suggested" in columns and "unasked" in columns]
+    assert sum(shuffles) <= 2 * len(rows) + 3 * 20 * 19 + 100
+
+
+def test_lanes_for_best_sellers_and_for_heavy_buyers_change_no_pick(strained, tmp_path):
+    items = [(number, name) for number, basket in enumerate(_baskets()) for name in sorted(basket)]
+    data_dir = write_tables(
+        tmp_path,
+        order_lines=[
+            line(n, name, "2024-01-01", order_id=f"OR_{order}", customer_id=f"CU_{order % 70}")
+            for n, (order, name) in enumerate(items)
+        ],
+        products=[(name,) for name in {name for _, name in items}],
+        shoppers=[(f"CU_{n}",) for n in range(70)],
+    )
+    everyone = mock.Mock(**{"test.return_value": F.lit(True)})
+    with mock.patch.multiple(suggestions, LANE_BASKETS=7, find_hot_keys=lambda *_: everyone):
+        assert_rows(jobs.likely_purchases(strained, data_dir), run_sql(data_dir, stated_sql("likely_purchases"))[1])

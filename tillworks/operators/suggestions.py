@@ -7,14 +7,20 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.amounts import quotient
 from tillworks.operators.groups import first_per_key
-from tillworks.operators.joins import lookup
+from tillworks.operators.hot_keys import find_hot_keys
+from tillworks.operators.joins import in_shares, lookup
+from tillworks.sizes import shuffle_partitions
 from tillworks.workspace import stage
 
 MIN_BASKETS, MIN_CONFIDENCE_PERCENT, MIN_LIFT = 5, 10, 2
 PICKS = 10
 # A basket with more products than this is a bulk order. It changes how pairs are counted, never their count.
 BULK_PRODUCTS = 100
+# A product in more baskets than this has its partners counted in several lanes, whose counts are then added.
+LANE_BASKETS = 100_000
 
+# About how many partners or suggestions a bought product has. It only decides the number of tasks.
+_FAN_OUT = 6
 _PAIR = ["product_id", "suggested"]
 
 
@@ -31,7 +37,7 @@ def product_rules(bought: DataFrame, bulk_products: int = BULK_PRODUCTS) -> Data
     That ``confidence`` is at least ``MIN_CONFIDENCE_PERCENT``, rests on ``MIN_BASKETS`` or more, and is at
     least ``MIN_LIFT`` times the other product's share of all baskets.
     """
-    items = stage(bought.select("order_id", "product_id").distinct())
+    items = stage(in_shares(bought.select("order_id", "product_id"), "order_id", "product_id").distinct())
     total = items.select("order_id").distinct().count()
     needed = F.greatest(quotient(F.col("own") * MIN_CONFIDENCE_PERCENT + 99, 100), F.lit(MIN_BASKETS))
     # A product in too few or too many baskets, such as the carrier bag, can be on neither side of a rule.
@@ -58,18 +64,7 @@ def _frequent_pairs(items: DataFrame, bulk_products: int) -> DataFrame:
     in_bulk = lookup(items, bulk, "order_id", "left_semi")
     seldom = in_bulk.groupBy("product_id", "needed").agg(F.count("*").alias("unasked"))
     seldom = stage(seldom.where(F.col("unasked") < F.col("needed")).drop("needed"))
-    marked = lookup(items, bulk.withColumn("bulk", F.lit(True)), "order_id")
-    marked = lookup(marked, seldom, "product_id", keys_from=items)
-
-    paired = marked.where(F.col("bulk").isNull() | F.col("unasked").isNull()).fillna({"unasked": 0})
-    partners = items.select("order_id", F.col("product_id").alias("suggested"), F.col("own").alias("other"))
-    candidates = stage(
-        lookup(paired, partners, "order_id", "inner", keys_from=items)
-        .where((F.col("product_id") != F.col("suggested")) & (F.col("other") >= F.col("needed")))
-        .groupBy(*_PAIR, "own", "needed", "unasked")
-        .agg(F.count("*").alias("baskets"))
-        .where(F.col("baskets") + F.col("unasked") >= F.col("needed"))
-    )
+    candidates = stage(_candidates(_partner_lists(items, bulk, seldom)))
     contents = in_bulk.select("order_id", "product_id")
     asked = lookup(contents, candidates.where(F.col("unasked") > 0), "product_id", "inner", keys_from=items)
     found = asked.join(contents.toDF("order_id", "suggested"), ["order_id", "suggested"], "left_semi")
@@ -81,16 +76,69 @@ def _frequent_pairs(items: DataFrame, bulk_products: int) -> DataFrame:
     )
 
 
+def _partner_lists(items: DataFrame, bulk: DataFrame, seldom: DataFrame) -> DataFrame:
+    """Each product in a basket with its ``partners`` there that are in as many baskets as it has ``needed``.
+
+    The products that are ``seldom`` in a ``bulk`` order get no partners from those.
+    """
+    entry = F.struct("product_id", "own", "needed")
+    ordinary = in_shares(lookup(items, bulk, "order_id", "left_anti"), "order_id", growth=_FAN_OUT)
+    ordinary = ordinary.groupBy("order_id").agg(F.collect_list(entry).alias("basket"))
+    ordinary = ordinary.select("order_id", "basket", F.inline("basket"))
+
+    in_bulk = lookup(items, bulk, "order_id", "left_semi")
+    often = lookup(in_bulk, seldom, "product_id", "left_anti", keys_from=items)
+    one_by_one = in_bulk.select("order_id", F.array(entry).alias("basket"))
+    often = lookup(often, one_by_one, "order_id", "inner", keys_from=items)
+
+    partners = F.filter(
+        "basket", lambda other: (other["product_id"] != F.col("product_id")) & (other["own"] >= F.col("needed"))
+    )
+    lane = F.pmod(F.xxhash64("order_id"), quotient(F.col("own"), LANE_BASKETS) + 1)
+    lists = ordinary.unionByName(often).select(
+        "product_id", "own", "needed", lane.alias("lane"), partners["product_id"].alias("partners")
+    )
+    lists = lookup(lists.where(F.size("partners") > 0), seldom, "product_id", keys_from=items)
+    return lists.fillna({"unasked": 0})
+
+
+def _candidates(lists: DataFrame) -> DataFrame:
+    """The pairs whose ``baskets`` may reach ``needed``. They are formed in the task that counts them."""
+    pair = [*_PAIR, "own", "needed", "unasked"]
+    enough = F.col("baskets") + F.col("unasked") >= F.col("needed")
+    return (
+        in_shares(lists, "product_id", "lane")
+        .withColumn("suggested", F.explode_outer("partners"))
+        .groupBy(*pair, "lane")
+        .agg(F.count("*").alias("baskets"))
+        .where(enough | (F.col("own") >= LANE_BASKETS))
+        .groupBy(*pair)
+        .agg(F.sum("baskets").alias("baskets"))
+        .where(enough)
+    )
+
+
 def picks(bought: DataFrame, rules: DataFrame, shoppers: DataFrame, per_customer: int = PICKS) -> DataFrame:
     """Each shopper's likeliest products that they never bought, and the one that each is picked ``because_of``."""
-    owned = bought.select("customer_id", "product_id").distinct()
-    owned = stage(lookup(owned, shoppers.select("customer_id"), "customer_id", "left_semi", keys_from=bought))
     key = ["customer_id", "product_id"]
+    owned = in_shares(bought.select(*key), *key).distinct()
+    owned = stage(lookup(owned, shoppers.select("customer_id"), "customer_id", "left_semi", keys_from=bought))
     reasons = lookup(owned, rules, "product_id", "inner").select(
         "customer_id", F.col("suggested").alias("product_id"), "confidence", F.col("product_id").alias("because_of")
     )
-    new = first_per_key(reasons, key, [-F.col("confidence"), "because_of"]).join(owned, key, "left_anti")
-    # Spark keeps only the best rows of each customer before it shuffles them.
-    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("confidence"), "product_id"))
-    ranked = new.select("customer_id", rank.alias("pick_rank"), "product_id", "confidence", "because_of")
-    return ranked.where(F.col("pick_rank") <= per_customer)
+    # A product that the customer has bought outranks every reason to suggest it, and is then dropped.
+    reasons = reasons.unionByName(owned.withColumn("confidence", F.lit(float("inf"))), allowMissingColumns=True)
+    lanes = F.pmod(F.xxhash64("product_id"), F.lit(shuffle_partitions(owned.sparkSession)))
+    reasons = reasons.withColumn("lane", F.when(find_hot_keys(owned, ["customer_id"]).test(), lanes).otherwise(0))
+    # The reasons are shuffled once. After that only the best picks of each lane travel.
+    reasons = in_shares(reasons, "customer_id", "lane", growth=_FAN_OUT // 2)
+    new = first_per_key(reasons, [*key, "lane"], [-F.col("confidence"), "because_of"])
+    new = _best(new.where(F.col("because_of").isNotNull()), per_customer, "customer_id", "lane")
+    return _best(new, per_customer, "customer_id").select(
+        "customer_id", "pick_rank", "product_id", "confidence", "because_of"
+    )
+
+
+def _best(candidates: DataFrame, count: int, *within: str) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy(*within).orderBy(F.desc("confidence"), "product_id"))
+    return candidates.withColumn("pick_rank", rank).where(F.col("pick_rank") <= count)
