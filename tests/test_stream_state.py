@@ -26,6 +26,7 @@ from tillworks.operators import hot_keys, replay
 from tillworks.plans import stated_sql
 from tillworks.plans.inventory.jobs import inventory_replay
 from tillworks.sources.inputs import read_table, read_tables
+from tillworks.streaming import live_stock
 from tillworks.streaming.closing import PeriodCloser
 from tillworks.streaming.live_stock import LiveStock, StockCount
 from tillworks.streaming.once import LANES, UniqueLines
@@ -199,6 +200,19 @@ def test_a_delivery_without_a_restock_touches_only_the_state_of_its_products(str
     assert_rows(job.totals().where("product_id IN ('PR_0', 'PR_1', 'PR_2')"), expected)
 
 
+def test_products_that_share_a_rack_keep_their_own_stock(strained, awkward_dir, place):
+    job = LiveStock(strained, *place, *read_tables(strained, awkward_dir, "restock_schedule", "products"))
+    lines = in_time_order(awkward.ORDER_LINES)
+    with mock.patch.object(live_stock, "RACKS", 2):
+        _send(job, lines[:200])
+        query = _send(job, lines[200:])
+    assert _state_figures(query, "numRowsTotal") == [2]
+    expected = _by_hand(awkward_dir, lines)
+    assert_rows(job.inventory(), expected.closing())
+    assert_rows(job.totals(), expected.totals())
+    assert_rows(job.inventory_log().drop("vendor_unique_id"), expected.log())
+
+
 def test_live_stock_opens_with_a_count_and_skips_what_that_already_holds(strained, awkward_dir, place):
     lines = in_time_order(awkward.ORDER_LINES)
     day = lines[len(lines) // 3]["order_datetime"].date()

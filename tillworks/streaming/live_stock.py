@@ -2,10 +2,11 @@
 
 Two queries work in a row. The first drops the copies of lines, fires restocks, and sums the demand per
 product and day, so that even the best-seller is one short row of events. The second holds each product's
-lots as its state and applies those events to it.
+lots in its state and applies those events to them. Products are dealt to a fixed number of racks, each one
+row of state, since Spark's call to Python for a row costs far more than a product's events do.
 
 A delivery that fires no restock reads neither the products nor the schedule, and loads and saves only
-the state of the products that it sold. The rules are those of ``operators.shelves``.
+the racks of the products that it sold. The rules are those of ``operators.shelves``.
 
 The shelves start empty, or from a ``StockCount``, which spares a running chain the replay of its history.
 """
@@ -15,7 +16,7 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import insort
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from datetime import date
 from typing import NamedTuple
@@ -45,12 +46,16 @@ _RECEIVE, _DISCARD, _SELL = range(3)
 _NEVER = 2**31 - 1
 # A stock count reaches the shelves as the delivery before the first.
 _COUNT = -1
+# It is part of the stored state, so it is fixed.
+RACKS = 1 << 14
 
 _STEP = record(firing=INT, action=INT, arrival=LONG, day=INT, units=LONG, expiry=INT)
 _EVENTS = record(product_id=TEXT, delivery=LONG, fired_days=ArrayType(INT), steps=ArrayType(_STEP))
 _TOTALS = dict.fromkeys(MOVEMENTS, LONG)
-_SHELF = record(**_TOTALS, lots=ArrayType(record(expiry=INT, restocked=INT, units=LONG)))
-_MOVES = ArrayType(record(delivery=LONG, day=INT, booked=FLAG, **_TOTALS))
+# A rack is stored as JSON. Totals are in the order of MOVEMENTS, and a lot is its expiry, restock day and units.
+_RACK = ArrayType(record(product_id=TEXT, totals=ArrayType(LONG), lots=ArrayType(ArrayType(LONG))))
+_LOT = record(expiry=INT, restocked=INT, units=LONG)
+_MOVES = record(product_id=TEXT, delivery=LONG, day=INT, **_TOTALS, booked=FLAG)
 
 
 class StockCount(NamedTuple):
@@ -78,41 +83,54 @@ def _per_product(steps: DataFrame, delivery: int, fired_days: Column) -> DataFra
 
 
 def _state_function() -> Callable[[tuple, Iterable[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
-    """Applies one product's events to its shelf. As a closure it runs on executors that lack this package."""
-
-    def take_step(lots: list[list[int]], step: dict, moved: Counter) -> None:
-        if step["action"] == _RECEIVE:
-            moved["received"] += step["units"]
-            if step["units"]:
-                insort(lots, [step["expiry"], step["day"], step["units"]])
-        elif step["action"] == _DISCARD:
-            while lots and lots[0][0] < step["day"]:
-                moved["expired"] += lots.pop(0)[2]
-        else:
-            wanted = step["units"]
-            while lots and lots[0][2] <= wanted:
-                wanted -= lots.pop(0)[2]
-            if lots:
-                lots[0][2], wanted = lots[0][2] - wanted, 0
-            moved["sold"] += step["units"] - wanted
-            moved["lost"] += wanted
+    """Applies the events of one rack to its shelves. As a closure it runs on executors that lack this package."""
+    received, sold, lost, expired, booked = range(5)
+    columns = _MOVES.names
+
+    def discard(lots: list[list[int]], days: list[int], moves: dict) -> None:
+        for day in days:
+            while lots and lots[0][0] < day:
+                moves[day][expired] += lots.pop(0)[2]
+
+    def moves_of(events: dict, lots: list[list[int]]) -> dict[int, list]:
+        """Change ``lots`` by one delivery, whose steps are in order, and return what it moved on each day."""
+        moves, days, cleaned = defaultdict(lambda: [0, 0, 0, 0, False]), events["fired_days"], 0
+        for step in events["steps"]:
+            # The cleanup of a firing comes after its goods and before its sales.
+            due = step["firing"] - (step["action"] < _DISCARD)
+            if due > cleaned:
+                discard(lots, days[cleaned:due], moves)
+                cleaned = due
+            moved, units = moves[step["day"]], step["units"]
+            if step["action"] == _RECEIVE:
+                moved[received] += units
+                moved[booked] = events["delivery"] != _COUNT
+                if units:
+                    insort(lots, [step["expiry"], step["day"], units])
+            else:
+                wanted = units
+                while lots and lots[0][2] <= wanted:
+                    wanted -= lots.pop(0)[2]
+                if lots:
+                    lots[0][2], wanted = lots[0][2] - wanted, 0
+                moved[sold] += units - wanted
+                moved[lost] += wanted
+        discard(lots, days[cleaned:], moves)
+        return moves
 
     def advance(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        *totals, lots = state.get if state.exists else (0, 0, 0, 0, [])
-        lots, moves = [list(lot) for lot in lots], defaultdict(Counter)
-        deliveries = [json.loads(text) for batch in batches for text in batch["events"]]
+        rack = {shelf["product_id"]: shelf for shelf in json.loads(state.get[0])} if state.exists else {}
+        deliveries = [json.loads(text) for batch in batches for text in batch["events"].tolist()]
+        ledger = []
         for events in sorted(deliveries, key=lambda events: events["delivery"]):
-            cleanups = [{"firing": n, "action": _DISCARD, "day": day} for n, day in enumerate(events["fired_days"], 1)]
-            for step in sorted(events["steps"] + cleanups, key=lambda step: (step["firing"], step["action"])):
-                take_step(lots, step, moves[events["delivery"], step["day"]])
-        ledger = [
-            {"delivery": delivery, "day": day, "booked": "received" in moved and delivery != _COUNT, **moved}
-            for (delivery, day), moved in moves.items()
-            if moved
-        ]
-        totals = [total + sum(entry.get(name, 0) for entry in ledger) for name, total in zip(MOVEMENTS, totals)]
-        state.update((*totals, [tuple(lot) for lot in lots]))
-        yield pd.DataFrame({"product_id": key, "moves": [json.dumps(ledger)]})
+            product = events.get("product_id")
+            shelf = rack.setdefault(product, {"product_id": product, "totals": [0, 0, 0, 0], "lots": []})
+            moves = moves_of(events, shelf["lots"])
+            shelf["totals"] = [sum(units) for units in zip(shelf["totals"], *moves.values())]
+            ledger += [(product, events["delivery"], day, *moved) for day, moved in moves.items()]
+        state.update((json.dumps(list(rack.values()), separators=(",", ":")),))
+        if ledger:
+            yield pd.DataFrame(ledger, columns=columns)
 
     return advance
 
@@ -124,17 +142,22 @@ class Shelves(AppendJob):
     output = record(product_id=TEXT, delivery=LONG, day=DATE, booked=FLAG, **_TOTALS)
 
     def plan(self, stream: DataFrame) -> DataFrame:
-        # pandas builds a table for every product, and one text column costs it far less than nested ones.
-        events = stream.select("product_id", F.to_json(F.struct("delivery", "fired_days", "steps")).alias("events"))
-        moved = events.groupBy("product_id").applyInPandasWithState(
-            _state_function(), record(product_id=TEXT, moves=TEXT), _SHELF, "append", GroupStateTimeout.NoTimeout
+        # pandas builds a table for every rack, and one text column costs it far less than nested ones.
+        rack = F.pmod(F.xxhash64("product_id"), F.lit(RACKS))
+        events = stream.select(rack.alias("rack"), F.to_json(F.struct(*_EVENTS.names)).alias("events"))
+        ledger = events.groupBy("rack").applyInPandasWithState(
+            _state_function(), _MOVES, record(shelves=TEXT), "append", GroupStateTimeout.NoTimeout
         )
-        ledger = moved.select("product_id", F.inline(F.from_json("moves", _MOVES)))
-        return ledger.withColumn("day", F.date_from_unix_date("day")).fillna(0, list(MOVEMENTS))
+        return ledger.withColumn("day", F.date_from_unix_date("day"))
 
     def contents(self) -> DataFrame:
         """The totals and ``lots`` of every product that has had an event, straight from the state store."""
-        return self.stored_state(record(product_id=TEXT, **{field.name: field.dataType for field in _SHELF}))
+        racks = self.stored_state(record(rack=LONG, shelves=TEXT))
+        return racks.select(F.inline(F.from_json("shelves", _RACK))).select(
+            "product_id",
+            *[F.col("totals")[place].alias(name) for place, name in enumerate(MOVEMENTS)],
+            F.transform("lots", lambda lot: F.struct(lot[0], lot[1], lot[2]).cast(_LOT)).alias("lots"),
+        )
 
 
 class LiveStock(ScheduledJob):
