@@ -8,6 +8,7 @@ from unittest import mock
 import pytest
 
 from tests.support import assert_rows, line, write_tables
+from tillworks.operators import profiling
 from tillworks.operators.groups import each_line_once
 from tillworks.plans.streams.jobs import stream_threshold_reorder
 from tillworks.sources.inputs import read_table
@@ -66,3 +67,18 @@ def test_the_refill_stream_does_not_fold_its_sorts_into_the_tasks_that_write(cra
         requests = stream_threshold_reorder(cramped, _shop(tmp_path))
     assert_rows(requests.groupBy("order_qty").count(), [(24, 2 * PRODUCTS)])
     assert plans and not any("Coalesce " in plan for plan in plans)
+
+
+def test_text_values_are_counted_in_shares_of_the_input(cramped, tmp_path):
+    lines = read_table(cramped, _shop(tmp_path), "order_lines").select("line_order_id")
+    context = cramped.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "text-profile")
+    try:
+        profile = profiling.text_profile({"lines": lines}).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert_rows(profile, [("lines", "line_order_id", 1210, 1200, 10, "LN_0", 2)])
+    tracker = context.statusTracker()
+    stages = [n for job in tracker.getJobIdsForGroup("text-profile") for n in tracker.getJobInfo(job).stageIds]
+    assert tracker.getStageInfo(min(stages)).numTasks > PARTITIONS
+    assert cramped.conf.get("spark.sql.files.maxPartitionBytes") == "32k"

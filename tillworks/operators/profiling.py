@@ -15,6 +15,7 @@ from tillworks.operators.joins import lookup, union_all
 from tillworks.operators.ordering import running_total
 from tillworks.sources.inputs import parameter_table
 from tillworks.sources.schemas import INT, TEXT, columns_of_type, record
+from tillworks.workspace import stage_in_small_tasks
 
 COLUMN_KEY = ["table_name", "column_name"]
 # Columns of type bigint are ids here, not measures.
@@ -96,7 +97,7 @@ def text_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
         F.min(F.struct(-F.col("count"), "value"))["value"].alias("top_value"),
         F.max("count").alias("top_count"),
     )
-    return columns.join(figures, "column_id", "left").select(
+    return columns.join(stage_in_small_tasks(figures), "column_id", "left").select(
         *COLUMN_KEY,
         or_zero("value_count"),
         or_zero("distinct_count"),

@@ -13,6 +13,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworks.session import borrowed_settings
+from tillworks.sizes import share_bytes, share_count
 from tillworks.sources.folders import Scratch
 
 T = TypeVar("T")
@@ -57,6 +59,21 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(f"{scratch.path}/rows")
 
 
+def stage_in_small_tasks(rows: DataFrame) -> DataFrame:
+    """``stage`` for a grouping that needs its partial sums, but whose groups may be as many as its rows.
+
+    Scans and shuffles are cut into shares whose number grows with the input, so no hash table does.
+    """
+    size = str(share_bytes(rows))
+    settings = {
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(share_count(rows)),
+    }
+    with borrowed_settings(rows.sparkSession, settings):
+        return stage(rows)
+
+
 @contextmanager
 def short_lived_stages() -> Iterator[None]:
     """Remove what is staged inside the block at its end, so that a stream's scratch space doesn't grow."""
