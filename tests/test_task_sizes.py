@@ -8,10 +8,10 @@ from unittest import mock
 import pytest
 
 from tests.support import assert_rows, line, write_tables
-from tillworks.operators import profiling
+from tillworks.operators import demand, profiling
 from tillworks.operators.groups import each_line_once
 from tillworks.plans.streams.jobs import stream_threshold_reorder
-from tillworks.sources.inputs import read_table
+from tillworks.sources.inputs import read_table, read_tables
 from tillworks.sources.stored import Table
 
 PARTITIONS, PRODUCTS = 2, 40
@@ -82,3 +82,9 @@ def test_text_values_are_counted_in_shares_of_the_input(cramped, tmp_path):
     stages = [n for job in tracker.getJobIdsForGroup("text-profile") for n in tracker.getJobInfo(job).stageIds]
     assert tracker.getStageInfo(min(stages)).numTasks > PARTITIONS
     assert cramped.conf.get("spark.sql.files.maxPartitionBytes") == "32k"
+
+
+def test_daily_demand_is_summed_in_shares_of_the_input(cramped, tmp_path):
+    daily = demand.daily_demand(*read_tables(cramped, _shop(tmp_path), "order_lines", "calendar_events"))
+    assert_rows(daily.groupBy("units").count(), [(10, 3 * PRODUCTS)])
+    assert daily.rdd.getNumPartitions() > PARTITIONS

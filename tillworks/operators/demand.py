@@ -9,8 +9,8 @@ from tillworks.functions.amounts import whole_count
 from tillworks.functions.dates import TRADING_YEAR, days_of_year, order_date, season_of_month
 from tillworks.functions.labels import by_label
 from tillworks.operators.calendar import is_discounted, with_calendar
-from tillworks.operators.fifo import demand_lines
-from tillworks.operators.joins import lookup, spread
+from tillworks.operators.fifo import demand_lines, partial_demand
+from tillworks.operators.joins import in_shares, lookup, spread
 from tillworks.operators.orders import opening_lines
 
 # Basket size: the baseline, its multipliers (weekdays from Monday) and the weights of the two bonuses.
@@ -132,8 +132,8 @@ def trading_days_by_type(order_lines: DataFrame, events: DataFrame) -> DataFrame
 
 def daily_demand(order_lines: DataFrame, events: DataFrame) -> DataFrame:
     """The ``units`` ordered per product and day on which it sold, with the ``day_type``."""
-    lines = demand_lines(order_lines, order_date().alias("day"))
-    return with_calendar(lines.groupBy("product_id", "day").agg(F.sum("quantity").alias("units")), events, "day")
+    parts = in_shares(partial_demand(order_lines), "product_id")
+    return with_calendar(parts.groupBy("product_id", "day").agg(F.sum("units").alias("units")), events, "day")
 
 
 def by_day_type(order_lines: DataFrame, events: DataFrame) -> DataFrame:

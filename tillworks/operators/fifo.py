@@ -11,19 +11,36 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.amounts import clamp, or_zero, quotient
+from tillworks.functions.dates import order_date
 from tillworks.operators.groups import each_line_once
 from tillworks.operators.hot_keys import find_hot_keys
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import in_shares, lookup
 from tillworks.operators.ordering import running_total
 
 # The axis is cut into blocks of this many units, so a block holds at most that many lines.
 BLOCK_UNITS = 1 << 14
+# The lines of one product and day are summed in up to this many places.
+DAY_LANES = 16
+
+
+def _asking(order_lines: DataFrame) -> DataFrame:
+    return order_lines.where((F.col("quantity") > 0) & F.col("product_id").isNotNull())
 
 
 def demand_lines(order_lines: DataFrame, *columns: Column | str) -> DataFrame:
     """Each line that asks for units of a product, once, with its ``quantity`` and ``columns``."""
-    asking = order_lines.where((F.col("quantity") > 0) & F.col("product_id").isNotNull())
-    return each_line_once(asking, "product_id", "quantity", *columns)
+    return each_line_once(_asking(order_lines), "product_id", "quantity", *columns)
+
+
+def partial_demand(order_lines: DataFrame) -> DataFrame:
+    """The ``units`` of the ``demand_lines`` per product and ``day``, in up to ``DAY_LANES`` rows that add up.
+
+    The copies of a line fall into one lane, so a single shuffle both drops them and sums the rest.
+    """
+    lane = F.pmod(F.xxhash64("line_order_id"), F.lit(DAY_LANES)).alias("lane")
+    lines = _asking(order_lines).select("line_order_id", "product_id", order_date().alias("day"), "quantity", lane)
+    cell = ["product_id", "day", "lane"]
+    return in_shares(lines, *cell).distinct().groupBy(*cell).agg(F.sum("quantity").alias("units")).drop("lane")
 
 
 def _in_time_order(lines: DataFrame, order_lines: DataFrame, name: str) -> DataFrame:
