@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 from unittest import mock
 
 import pytest
 
 from tests.support import assert_rows, line, write_tables
-from tillworks.operators import demand, profiling
+from tillworks.operators import demand, orders, profiling
 from tillworks.operators.groups import each_line_once
 from tillworks.plans.streams.jobs import stream_threshold_reorder
 from tillworks.sources.inputs import read_table, read_tables
@@ -88,3 +89,20 @@ def test_daily_demand_is_summed_in_shares_of_the_input(cramped, tmp_path):
     daily = demand.daily_demand(*read_tables(cramped, _shop(tmp_path), "order_lines", "calendar_events"))
     assert_rows(daily.groupBy("units").count(), [(10, 3 * PRODUCTS)])
     assert daily.rdd.getNumPartitions() > PARTITIONS
+
+
+def _holds_whole_splits(rows) -> bool:
+    """Whether the plan groups or sorts order lines in the tasks that read their files."""
+    steps = _plan(rows).splitlines()
+    for number, step in enumerate(steps):
+        if "FileScan" in step and "line_order_id" in step.partition("Batched")[0]:
+            above = next(step for step in reversed(steps[:number]) if not re.search("- (Project|Filter) ", step))
+            if re.search("Aggregate|Sort ", above):
+                return True
+    return False
+
+
+def test_basket_limits_hold_no_file_split_in_memory(cramped, tmp_path):
+    limited = orders.apply_basket_limits(*read_tables(cramped, _shop(tmp_path), "order_lines", "products"), 70, 4)
+    assert not _holds_whole_splits(limited)
+    assert_rows(limited.groupBy("reason").count(), [(None, 800), ("category", 400)])

@@ -12,7 +12,7 @@ from tillworks.operators.calendar import NORMAL_DAY, day_kind, with_calendar
 from tillworks.operators.distributions import density_curves, describe, frequencies
 from tillworks.operators.groups import each_line_once, first_per_key
 from tillworks.operators.hot_keys import find_hot_keys
-from tillworks.operators.joins import lookup, union_all
+from tillworks.operators.joins import in_shares, lookup, union_all
 from tillworks.operators.ordering import number_rows, running_total
 from tillworks.workspace import materialize, stage
 
@@ -73,7 +73,7 @@ def apply_basket_limits(
     their order and category, as ``occurrence``, and it is 'category' for those beyond the allowance.
     """
     categories = products.select("product_id", "category")
-    lines = lookup(order_lines.distinct(), categories, "product_id", keys_from=order_lines)
+    lines = lookup(in_shares(order_lines, "line_order_id").distinct(), categories, "product_id", keys_from=order_lines)
     oversized = F.col("quantity") > max_quantity
     counts = ~oversized & F.col("order_id").isNotNull() & F.col("category").isNotNull()
     counted = running_total(
