@@ -9,7 +9,7 @@ from unittest import mock
 import pytest
 
 from tests.support import assert_rows, line, write_tables
-from tillworks.operators import demand, orders, profiling
+from tillworks.operators import demand, orders, profiling, replay
 from tillworks.operators.groups import each_line_once
 from tillworks.plans.streams.jobs import stream_threshold_reorder
 from tillworks.sources.inputs import read_table, read_tables
@@ -106,3 +106,10 @@ def test_basket_limits_hold_no_file_split_in_memory(cramped, tmp_path):
     limited = orders.apply_basket_limits(*read_tables(cramped, _shop(tmp_path), "order_lines", "products"), 70, 4)
     assert not _holds_whole_splits(limited)
     assert_rows(limited.groupBy("reason").count(), [(None, 800), ("category", 400)])
+
+
+def test_the_replay_runs_in_shares_of_the_input(cramped, tmp_path):
+    tables = read_tables(cramped, _shop(tmp_path), "order_lines", "restock_schedule", "products")
+    ledger = replay.replay_history(*tables).ledger
+    assert_rows(replay.closing_inventory(ledger).groupBy("on_hand_qty").count(), [(70, PRODUCTS)])
+    assert ledger.rdd.getNumPartitions() > PARTITIONS and not _holds_whole_splits(ledger)

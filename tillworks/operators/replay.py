@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from tillworks.functions.amounts import clamp, unit_sum
 from tillworks.functions.arrays import scan
 from tillworks.functions.dates import month_start, order_date
-from tillworks.operators.fifo import demand_lines
-from tillworks.operators.joins import spread
+from tillworks.operators.fifo import partial_demand
+from tillworks.operators.joins import in_shares
 from tillworks.operators.restocking import EXPIRED, LOG_KEY, RESTOCK, scheduled_deliveries
 from tillworks.workspace import materialize
 
@@ -51,14 +51,10 @@ def replay_history(order_lines: DataFrame, schedule: DataFrame, products: DataFr
         .distinct()
         .join(trading_days, F.col("restock_date") == F.col("trading_day"), "left_semi")
     )
-    demand = (
-        demand_lines(order_lines, order_date().alias("day"))
-        .groupBy("product_id", "day")
-        .agg(F.sum("quantity").alias("demand"))
-    )
+    demand = partial_demand(order_lines).withColumnRenamed("units", "demand")
     supply = _supply_events(scheduled_deliveries(schedule, products), restock_days)
     steps = (
-        spread(supply.unionByName(demand, allowMissingColumns=True), "product_id")
+        in_shares(supply.unionByName(demand, allowMissingColumns=True), "product_id")
         .join(products, "product_id", "left_semi")
         .groupBy("product_id", "day")
         .agg(
