@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from datetime import date
 from unittest import mock
 
@@ -14,6 +15,7 @@ from tillworks.operators.groups import each_line_once
 from tillworks.plans.streams.jobs import stream_threshold_reorder
 from tillworks.sources.inputs import read_table, read_tables
 from tillworks.sources.stored import Table
+from tillworks.warehouse.running import RunningWarehouse
 
 PARTITIONS, PRODUCTS = 2, 40
 
@@ -113,3 +115,17 @@ def test_the_replay_runs_in_shares_of_the_input(cramped, tmp_path):
     ledger = replay.replay_history(*tables).ledger
     assert_rows(replay.closing_inventory(ledger).groupBy("on_hand_qty").count(), [(70, PRODUCTS)])
     assert ledger.rdd.getNumPartitions() > PARTITIONS and not _holds_whole_splits(ledger)
+
+
+def _written_to(name: str, job: Callable[[], object]):
+    """The rows that ``job`` last wrote to the table with this name, unevaluated."""
+    with mock.patch.object(Table, "_write", autospec=True, side_effect=Table._write) as write:
+        job()
+    return [call.args[1] for call in write.call_args_list if call.args[0].path.endswith(name)][-1]
+
+
+def test_a_running_warehouse_opens_without_holding_a_file_split(cramped, tmp_path):
+    lines, *static = read_tables(cramped, _shop(tmp_path), "order_lines", "restock_schedule", "products")
+    warehouse = RunningWarehouse(cramped, f"{tmp_path}/running", *static)
+    assert not _holds_whole_splits(_written_to(warehouse.loader.orders.path, lambda: warehouse.open(lines)))
+    assert warehouse.loader.orders.read().count() == 1200

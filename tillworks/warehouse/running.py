@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import order_date
 from tillworks.operators import replay, shelves
+from tillworks.operators.joins import in_shares
 from tillworks.operators.ordering import number_rows
 from tillworks.operators.records import PLACE
 from tillworks.operators.replay import MOVEMENTS
@@ -46,8 +47,9 @@ class RunningWarehouse:
         history = replay.replay_history(order_lines, self.schedule, self.products)
         ledger = stage(history.ledger)
         no_place = {"file_name": F.lit(None).cast(TEXT), "line_no": F.lit(None).cast(LONG)}
+        orders = in_shares(order_lines, "line_order_id").distinct()
         writes = {
-            "orders": partial(self.loader.orders.replace, order_lines.distinct().withColumns(no_place), _OPENING),
+            "orders": partial(self.loader.orders.replace, orders.withColumns(no_place), _OPENING),
             "stock": partial(self.stock.replace, shelves.after_replay(ledger), _OPENING),
             "log": partial(self.log.replace, replay.audit_trail(ledger), _OPENING),
         }
