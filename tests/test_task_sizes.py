@@ -9,8 +9,8 @@ from unittest import mock
 
 import pytest
 
-from tests.support import assert_rows, line, write_tables
-from tillworks.operators import demand, orders, profiling, replay
+from tests.support import assert_rows, line, shuffled_rows, write_tables
+from tillworks.operators import customers, demand, orders, profiling, replay
 from tillworks.operators.groups import each_line_once
 from tillworks.plans.streams.jobs import stream_threshold_reorder
 from tillworks.sources.inputs import read_table, read_tables
@@ -129,3 +129,10 @@ def test_a_running_warehouse_opens_without_holding_a_file_split(cramped, tmp_pat
     warehouse = RunningWarehouse(cramped, f"{tmp_path}/running", *static)
     assert not _holds_whole_splits(_written_to(warehouse.loader.orders.path, lambda: warehouse.open(lines)))
     assert warehouse.loader.orders.read().count() == 1200
+
+
+def test_purchase_patterns_sum_each_visit_before_it_travels_again(cramped, tmp_path):
+    patterns = customers.purchase_patterns(*read_tables(cramped, _shop(tmp_path), "shoppers", "order_lines"))
+    assert not _holds_whole_splits(patterns)
+    assert [(row.orders, row.visit_days, row.quantity) for row in patterns.collect()] == [(10, 3, 60)] * 20
+    assert max(shuffled_rows(patterns)) <= 1210

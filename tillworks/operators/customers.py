@@ -12,8 +12,8 @@ from tillworks.functions.dates import order_date
 from tillworks.functions.labels import sections
 from tillworks.functions.text import address_places
 from tillworks.operators.distributions import frequencies
-from tillworks.operators.groups import each_line_once, with_share
-from tillworks.operators.joins import union_all
+from tillworks.operators.groups import with_share
+from tillworks.operators.joins import in_shares, union_all
 from tillworks.operators.ordering import number_rows, running_total
 from tillworks.sources.inputs import parameter_table
 from tillworks.sources.schemas import DOUBLE, INT, TEXT, TOTAL, record
@@ -107,15 +107,10 @@ def login_emails(shoppers: DataFrame) -> DataFrame:
 
 def purchase_patterns(shoppers: DataFrame, order_lines: DataFrame) -> DataFrame:
     """How often, how much and mostly where each shopper buys, including those who never did."""
-    lines = each_line_once(
-        order_lines.where(F.col("customer_id").isNotNull()),
-        "customer_id",
-        "order_id",
-        "store_id",
-        order_date().alias("day"),
-        "quantity",
-        "final_price",
-    )
+    visit = ["customer_id", "order_id", "store_id", "day"]
+    lines = order_lines.where(F.col("customer_id").isNotNull()).withColumn("day", order_date())
+    # A visit's lines stay together, copies too, so that they are summed before they travel again.
+    lines = in_shares(lines.select("line_order_id", *visit, "quantity", "final_price"), *visit).distinct()
     # One pass gives a row per customer and order, per customer and day, and per customer and store.
     facets = lines.groupingSets(
         [("customer_id", "order_id"), ("customer_id", "day"), ("customer_id", "store_id")],
