@@ -13,9 +13,11 @@ from tests.support import assert_rows, line, shuffled_rows, write_tables
 from tillworks.operators import customers, demand, orders, profiling, replay
 from tillworks.operators.groups import each_line_once
 from tillworks.plans.streams.jobs import stream_threshold_reorder
+from tillworks.sources.constraints import Rules
 from tillworks.sources.inputs import read_table, read_tables
 from tillworks.sources.stored import Table
 from tillworks.warehouse.running import RunningWarehouse
+from tillworks.warehouse.tables import Design, Warehouse
 
 PARTITIONS, PRODUCTS = 2, 40
 
@@ -136,3 +138,11 @@ def test_purchase_patterns_sum_each_visit_before_it_travels_again(cramped, tmp_p
     assert not _holds_whole_splits(patterns)
     assert [(row.orders, row.visit_days, row.quantity) for row in patterns.collect()] == [(10, 3, 60)] * 20
     assert max(shuffled_rows(patterns)) <= 1210
+
+
+def test_the_warehouse_drops_repeated_keys_without_sorting_a_file_split(cramped, tmp_path):
+    lines = read_table(cramped, _shop(tmp_path), "order_lines")
+    design = Design((("lines",),), {"lines": lines.schema}, {"lines": Rules("line_order_id")})
+    warehouse = Warehouse(cramped, f"{tmp_path}/warehouse", design)
+    assert not _holds_whole_splits(_written_to("warehouse/lines", lambda: warehouse.load({"lines": lines}, "first")))
+    assert warehouse.tables["lines"].read().count() == 1200
