@@ -12,7 +12,7 @@ import pytest
 from tests.support import assert_rows, line, shuffled_rows, write_tables
 from tillworks.operators import customers, demand, orders, profiling, replay
 from tillworks.operators.groups import each_line_once
-from tillworks.plans.streams.jobs import stream_threshold_reorder
+from tillworks.plans.streams.jobs import stream_inventory_late_orders, stream_threshold_reorder
 from tillworks.sources.constraints import Rules
 from tillworks.sources.inputs import read_table, read_tables
 from tillworks.sources.stored import Table
@@ -146,3 +146,16 @@ def test_the_warehouse_drops_repeated_keys_without_sorting_a_file_split(cramped,
     warehouse = Warehouse(cramped, f"{tmp_path}/warehouse", design)
     assert not _holds_whole_splits(_written_to("warehouse/lines", lambda: warehouse.load({"lines": lines}, "first")))
     assert warehouse.tables["lines"].read().count() == 1200
+
+
+def _most_tasks(plan: str, key: str) -> int:
+    """The largest number of partitions into which the plan shuffles by ``key``."""
+    return max(map(int, re.findall(rf"Exchange hashpartitioning\({key}#[^)]*, (\d+)\)", plan)))
+
+
+def test_late_orders_are_deducted_in_shares_of_the_input(cramped, tmp_path):
+    with mock.patch.object(Table, "_write", autospec=True, side_effect=Table._write) as write:
+        totals = stream_inventory_late_orders(cramped, _shop(tmp_path))
+    assert_rows(totals.groupBy("sold", "on_hand").count(), [(30, 70, PRODUCTS)])
+    stock = next(call.args[1] for call in write.call_args_list if call.args[0].path.endswith("/stock"))
+    assert _most_tasks(_plan(stock), "product_id") > PARTITIONS

@@ -121,6 +121,15 @@ def in_shares(rows: DataFrame, *keys: str, growth: int = 1) -> DataFrame:
     return rows.repartition(share_count(rows, growth), *keys)
 
 
+def join_in_shares(rows: DataFrame, other: DataFrame, key: str, how: str) -> DataFrame:
+    """Join two large tables without hot keys in tasks whose number grows with them, so that no task spills.
+
+    Each task holds its share of ``other`` in a hash table, and ``rows`` pass through without being sorted.
+    """
+    shares = max(share_count(rows), share_count(other), shuffle_partitions(rows.sparkSession))
+    return rows.repartition(shares, key).join(other.repartition(shares, key).hint("shuffle_hash"), key, how)
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all parts, matched by column name."""
     return reduce(DataFrame.unionByName, parts)

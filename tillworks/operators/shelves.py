@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tillworks.functions.arrays import array_of, count_up_to, scan
-from tillworks.operators.joins import spread
 from tillworks.operators.replay import MOVEMENTS
 from tillworks.operators.restocking import EXPIRED, log_entries
+from tillworks.sizes import share_count
 from tillworks.sources.schemas import DATE, LONG, TEXT, record
 
 # Totals since the start, the lots on hand, and what the latest delivery's cleanups discarded.
@@ -95,7 +95,9 @@ class Firing(NamedTuple):
     day: date
 
 
-def _activity(lines: DataFrame, deliveries: DataFrame, firings: Sequence[Firing], days: Column) -> DataFrame:
+def _activity(
+    lines: DataFrame, deliveries: DataFrame, firings: Sequence[Firing], days: Column, shares: int
+) -> DataFrame:
     """Per product, its ``steps``: each delivery, and the demand after each firing (0 is before the first)."""
     incoming = deliveries.select(
         "product_id",
@@ -110,7 +112,8 @@ def _activity(lines: DataFrame, deliveries: DataFrame, firings: Sequence[Firing]
         .agg(F.sum("quantity").alias("demand"))
     )
     return (
-        spread(incoming.unionByName(demand, allowMissingColumns=True), "product_id")
+        incoming.unionByName(demand, allowMissingColumns=True)
+        .repartition(shares, "product_id")
         .fillna({"incoming": 0, "demand": 0})
         .groupBy("product_id")
         .agg(
@@ -131,10 +134,12 @@ def advance(
     firings = sorted(firings)
     days = array_of([firing.day for firing in firings], "date")
     opening = scan(F.col("slots.units"), F.lit(0).cast("long"), lambda total, units: total + units)
+    shares = max(map(share_count, (stock, products, lines, deliveries)))
     return (
-        spread(products.select("product_id"), "product_id")
+        products.select("product_id")
+        .repartition(shares, "product_id")
         .join(stock, "product_id", "left")
-        .join(_activity(lines, deliveries, firings, days), "product_id", "left")
+        .join(_activity(lines, deliveries, firings, days, shares), "product_id", "left")
         .fillna(0, [*MOVEMENTS, "on_hand", "incoming", "demand"])
         .withColumns({name: F.coalesce(name, F.array()) for name in ("lots", "steps")})
         .withColumns({"slots": F.expr(_SLOTS), "days": days, "latest_day": F.array_max(days)})

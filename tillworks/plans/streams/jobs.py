@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import TRADING_YEAR
 from tillworks.operators import reordering, replay
+from tillworks.operators.joins import join_in_shares
 from tillworks.operators.records import ORDER_FILES, lines_of
 from tillworks.plans.inventory.jobs import SNAPSHOT_DAY
 from tillworks.sources.inputs import has_table, read_table, read_tables
@@ -46,7 +47,7 @@ def _by_hour(lines: DataFrame) -> list[DataFrame]:
 
 
 def _with_arrival_times(spark: SparkSession, data_dir: str, lines: DataFrame) -> DataFrame:
-    return stage(lines.join(read_table(spark, data_dir, "order_arrivals"), "line_order_id", "left"))
+    return stage(join_in_shares(lines, read_table(spark, data_dir, "order_arrivals"), "line_order_id", "left"))
 
 
 def _live_stock(spark: SparkSession, data_dir: str, out_dir: str | None) -> LiveStock:
