@@ -250,3 +250,27 @@ def test_a_stockout_lasts_from_the_first_lost_sale_to_the_next_delivery(spark):
         spells.selectExpr("day(first_day)", "day(last_day)", "days_with_loss", "lost", "day(restocked_on)"),
         [(1, 1, 1, 2, 2), (3, 5, 2, 5, 6), (6, 6, 1, 7, 7), (9, 9, 1, 6, None)],
     )
+
+
+def _replays_keys(job) -> bool:
+    """Whether a restart would have to insert the remembered keys again, for want of a snapshot."""
+    saved = {path.suffix for path in Path(job.checkpoint_dir, "state").rglob("[0-9]*.*")}
+    return ".changelog" in saved or ".zip" not in saved
+
+
+def test_catching_up_saves_the_line_ids_so_that_a_restart_inserts_none_again(strained, place):
+    job = UniqueLines(strained, *place)
+    _send(job, [line(number, "tea", "2024-03-01") for number in range(50)])
+    assert not _replays_keys(job)
+    query = _send(job, [line(number, "tea", "2024-03-01") for number in range(45, 55)])
+    assert _state_figures(query, "customMetrics")[0]["rocksdbGetCount"] == 10
+
+    table(strained, "order_lines", [line(n, "tea", "2024-03-01") for n in (54, 55)]).write.parquet(f"{place[0]}/live")
+    query = job.start()
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert _replays_keys(job)
+    _send(job, [line(number, "tea", "2024-03-01") for number in (1, 55, 56)])
+    assert_rows(job.read().select("line_order_id"), [(f"LN_{number}",) for number in range(57)])

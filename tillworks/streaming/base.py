@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,13 +19,19 @@ from tillworks.workspace import short_lived_stages
 
 # State stays on the executors' disks instead of their heaps, and a batch saves only its changes to the
 # checkpoint. A session's own values for these settings win.
+_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    _CHANGELOG: "true",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
 }
+# Spark folds the log of changes into a snapshot only while a query runs. One that stops at once saves the
+# store's new files instead, or else every later run would first have to insert all keys again.
+CATCH_UP_SETTINGS = {_CHANGELOG: "false"}
+# To report the size of its state, Spark looks up each key a second time before it stores it.
+UNCOUNTED_STATE = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
 RECENT = timedelta(days=1)
 
 _LABEL = "batch_"
@@ -34,6 +41,7 @@ class Stream(ABC):
     """Watches ``landing_dir`` and keeps its results, together with its checkpoint, in ``folder``."""
 
     schema = ORDER_LINES
+    state_settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, landing_dir: str, folder: str):
         self.spark = spark
@@ -64,7 +72,8 @@ class Stream(ABC):
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume the job. ``trigger`` is as for Spark, such as ``processingTime="1 minute"``."""
         writer = self.sink(self.plan(self.source())).option("checkpointLocation", self.checkpoint_dir)
-        settings = {name: self.spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
+        wanted = {**STATE_SETTINGS, **(CATCH_UP_SETTINGS if trigger.get("availableNow") else {}), **self.state_settings}
+        settings = {name: self.spark.conf.get(name, value) for name, value in wanted.items()}
         with borrowed_settings(self.spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import month_start, order_date
 from tillworks.sources.schemas import DATE, ORDER_LINES, extended
-from tillworks.streaming.base import AppendJob
+from tillworks.streaming.base import UNCOUNTED_STATE, AppendJob
 
 # The rows of one key meet in this many places first. It is part of the stored state, so it is fixed.
 LANES = 1024
@@ -43,6 +43,7 @@ class UniqueLines(AppendJob):
 
     output = extended(ORDER_LINES, month=DATE)
     partition_by = ("month",)
+    state_settings = UNCOUNTED_STATE
 
     def __init__(self, spark: SparkSession, landing_dir: str, folder: str, remember: str | None = None):
         super().__init__(spark, landing_dir, folder)
