@@ -274,3 +274,14 @@ def test_catching_up_saves_the_line_ids_so_that_a_restart_inserts_none_again(str
     assert _replays_keys(job)
     _send(job, [line(number, "tea", "2024-03-01") for number in (1, 55, 56)])
     assert_rows(job.read().select("line_order_id"), [(f"LN_{number}",) for number in range(57)])
+
+
+def test_the_shelves_parse_the_fired_days_once_for_all_products(strained):
+    days = list(range(100, 400))
+    rows = [(f"PR_{n}", 0, days, [(1, 0, None, 100, 9, 102), (2, 2, 101, 101, 4, None)]) for n in range(20)]
+    events = strained.createDataFrame(rows, live_stock._EVENTS).select(live_stock._as_text().alias("events")).toPandas()
+    with mock.patch.object(live_stock.json, "loads", wraps=live_stock.json.loads) as loads:
+        (ledger,) = live_stock._state_function()((0,), [events], mock.Mock(exists=False))
+    assert loads.call_count == len(rows) + 1
+    moves = [(100, 9, 0, 0, 0, True), (101, 0, 4, 0, 0, False), (103, 0, 0, 0, 5, False)]
+    assert list(ledger.itertuples(index=False, name=None)) == [(row[0], 0, *move) for row in rows for move in moves]

@@ -16,11 +16,11 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import insort
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from datetime import date
 from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +36,7 @@ from tillworks.operators.shelves import Firing
 from tillworks.operators.vendors import with_any_offer
 from tillworks.sources import folders, formats
 from tillworks.sources.schemas import DATE, FLAG, INT, LONG, ORDER_LINES, TEXT, TIME, extended, record
-from tillworks.streaming.base import AppendJob, batch_number
+from tillworks.streaming.base import UNCOUNTED_STATE, AppendJob, batch_number
 from tillworks.streaming.once import first_of_each
 from tillworks.streaming.stock import ScheduledJob
 from tillworks.workspace import stage
@@ -82,31 +82,48 @@ def _per_product(steps: DataFrame, delivery: int, fired_days: Column) -> DataFra
     return formats.conformed(events.withColumns(shared), _EVENTS)
 
 
+def _as_text() -> Column:
+    """A row of events in JSON, with a list for each field of the steps.
+
+    All products of a delivery have the same fired days. These stay a text within it, which is parsed only once.
+    """
+    steps = [F.col("steps")[name].alias(name) for name in ("firing", "action", "day", "units", "expiry")]
+    return F.to_json(F.struct("product_id", "delivery", F.to_json("fired_days").alias("fired_days"), *steps))
+
+
 def _state_function() -> Callable[[tuple, Iterable[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
     """Applies the events of one rack to its shelves. As a closure it runs on executors that lack this package."""
     received, sold, lost, expired, booked = range(5)
     columns = _MOVES.names
+    parsed_days: dict[str, list[int]] = {}
 
-    def discard(lots: list[list[int]], days: list[int], moves: dict) -> None:
-        for day in days:
-            while lots and lots[0][0] < day:
-                moves[day][expired] += lots.pop(0)[2]
-
-    def moves_of(events: dict, lots: list[list[int]]) -> dict[int, list]:
+    def moves_of(events: dict, lots: list[list[int]]) -> dict[int, list[int]]:
         """Change ``lots`` by one delivery, whose steps are in order, and return what it moved on each day."""
-        moves, days, cleaned = defaultdict(lambda: [0, 0, 0, 0, False]), events["fired_days"], 0
-        for step in events["steps"]:
+        if (days := parsed_days.get(events["fired_days"])) is None:
+            days = parsed_days[events["fired_days"]] = json.loads(events["fired_days"])
+        moves, cleaned = {}, 0
+
+        def discard(cleanups: list[int]) -> None:
+            if cleanups and lots[0][0] < max(cleanups):
+                for day in cleanups:
+                    while lots and lots[0][0] < day:
+                        moves.setdefault(day, [0, 0, 0, 0, 0])[expired] += lots.pop(0)[2]
+
+        steps = zip(events["firing"], events["action"], events["day"], events["units"], events["expiry"])
+        for firing, action, day, units, expiry in steps:
             # The cleanup of a firing comes after its goods and before its sales.
-            due = step["firing"] - (step["action"] < _DISCARD)
+            due = firing - (action < _DISCARD)
             if due > cleaned:
-                discard(lots, days[cleaned:due], moves)
+                if lots:
+                    discard(days[cleaned:due])
                 cleaned = due
-            moved, units = moves[step["day"]], step["units"]
-            if step["action"] == _RECEIVE:
+            if (moved := moves.get(day)) is None:
+                moved = moves[day] = [0, 0, 0, 0, 0]
+            if action == _RECEIVE:
                 moved[received] += units
                 moved[booked] = events["delivery"] != _COUNT
                 if units:
-                    insort(lots, [step["expiry"], step["day"], units])
+                    insort(lots, [expiry, day, units])
             else:
                 wanted = units
                 while lots and lots[0][2] <= wanted:
@@ -115,22 +132,28 @@ def _state_function() -> Callable[[tuple, Iterable[pd.DataFrame], GroupState], I
                     lots[0][2], wanted = lots[0][2] - wanted, 0
                 moved[sold] += units - wanted
                 moved[lost] += wanted
-        discard(lots, days[cleaned:], moves)
+        if lots:
+            discard(days[cleaned:])
         return moves
 
     def advance(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         rack = {shelf["product_id"]: shelf for shelf in json.loads(state.get[0])} if state.exists else {}
         deliveries = [json.loads(text) for batch in batches for text in batch["events"].tolist()]
-        ledger = []
+        products, numbers, days, figures = [], [], [], []
         for events in sorted(deliveries, key=lambda events: events["delivery"]):
             product = events.get("product_id")
             shelf = rack.setdefault(product, {"product_id": product, "totals": [0, 0, 0, 0], "lots": []})
             moves = moves_of(events, shelf["lots"])
             shelf["totals"] = [sum(units) for units in zip(shelf["totals"], *moves.values())]
-            ledger += [(product, events["delivery"], day, *moved) for day, moved in moves.items()]
+            products += [product] * len(moves)
+            numbers += [events["delivery"]] * len(moves)
+            days += moves
+            figures += moves.values()
         state.update((json.dumps(list(rack.values()), separators=(",", ":")),))
-        if ledger:
-            yield pd.DataFrame(ledger, columns=columns)
+        if days:
+            *units, bookings = np.array(figures, np.int64).T
+            keys = np.array(products, object), np.array(numbers, np.int64), np.array(days, np.int32)
+            yield pd.DataFrame(dict(zip(columns, (*keys, *units, bookings > 0))), copy=False)
 
     return advance
 
@@ -144,7 +167,7 @@ class Shelves(AppendJob):
     def plan(self, stream: DataFrame) -> DataFrame:
         # pandas builds a table for every rack, and one text column costs it far less than nested ones.
         rack = F.pmod(F.xxhash64("product_id"), F.lit(RACKS))
-        events = stream.select(rack.alias("rack"), F.to_json(F.struct(*_EVENTS.names)).alias("events"))
+        events = stream.select(rack.alias("rack"), _as_text().alias("events"))
         ledger = events.groupBy("rack").applyInPandasWithState(
             _state_function(), _MOVES, record(shelves=TEXT), "append", GroupStateTimeout.NoTimeout
         )
@@ -169,6 +192,7 @@ class LiveStock(ScheduledJob):
     """
 
     schema = extended(ORDER_LINES, arrived_at=TIME)
+    state_settings = UNCOUNTED_STATE
 
     def __init__(
         self,
