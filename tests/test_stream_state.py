@@ -285,3 +285,10 @@ def test_the_shelves_parse_the_fired_days_once_for_all_products(strained):
     assert loads.call_count == len(rows) + 1
     moves = [(100, 9, 0, 0, 0, True), (101, 0, 4, 0, 0, False), (103, 0, 0, 0, 5, False)]
     assert list(ledger.itertuples(index=False, name=None)) == [(row[0], 0, *move) for row in rows for move in moves]
+
+
+def test_a_counted_stock_restarts_without_inserting_its_state_again(strained, awkward_dir, place):
+    count = StockCount(read_table(strained, awkward_dir, "stock_batches"), date(2024, 1, 1))
+    job = LiveStock(strained, *place, *read_tables(strained, awkward_dir, "restock_schedule", "products"), count=count)
+    _send(job, SHUFFLED[:30])
+    assert job.inventory().count() > 0 and not _replays_keys(job) and not _replays_keys(job.shelves)

@@ -30,6 +30,7 @@ from pyspark.sql.types import ArrayType
 
 from tillworks.functions.arrays import array_of, count_up_to
 from tillworks.functions.dates import order_date
+from tillworks.operators.joins import in_shares
 from tillworks.operators.replay import MOVEMENTS, audit_trail
 from tillworks.operators.restocking import scheduled_deliveries
 from tillworks.operators.shelves import Firing
@@ -77,7 +78,8 @@ def _step(firing: Column, action: int, day: str, *, arrival: Column | None = Non
 
 
 def _per_product(steps: DataFrame, delivery: int, fired_days: Column) -> DataFrame:
-    events = steps.groupBy("product_id").agg(F.sort_array(F.collect_list("step")).alias("steps"))
+    events = in_shares(steps, "product_id").groupBy("product_id")
+    events = events.agg(F.sort_array(F.collect_list("step")).alias("steps"))
     shared = {"delivery": F.lit(delivery).cast(LONG), "fired_days": F.transform(fired_days, F.unix_date)}
     return formats.conformed(events.withColumns(shared), _EVENTS)
 
