@@ -9,13 +9,15 @@ from unittest import mock
 
 import pytest
 
-from tests.support import assert_rows, line, shuffled_rows, write_tables
-from tillworks.operators import customers, demand, orders, profiling, replay
+from tests.support import assert_rows, deliver, line, shuffled_rows, write_tables
+from tillworks.operators import customers, demand, groups, orders, profiling, replay, restocking
 from tillworks.operators.groups import each_line_once
 from tillworks.plans.streams.jobs import stream_inventory_late_orders, stream_threshold_reorder
 from tillworks.sources.constraints import Rules
 from tillworks.sources.inputs import read_table, read_tables
 from tillworks.sources.stored import Table
+from tillworks.streaming.closing import PeriodCloser
+from tillworks.streaming.sales import LinePricer
 from tillworks.warehouse.running import RunningWarehouse
 from tillworks.warehouse.tables import Design, Warehouse
 
@@ -159,3 +161,11 @@ def test_late_orders_are_deducted_in_shares_of_the_input(cramped, tmp_path):
     assert_rows(totals.groupBy("sold", "on_hand").count(), [(30, 70, PRODUCTS)])
     stock = next(call.args[1] for call in write.call_args_list if call.args[0].path.endswith("/stock"))
     assert _most_tasks(_plan(stock), "product_id") > PARTITIONS
+
+
+def test_closed_periods_are_reconciled_in_shares_of_the_input(cramped, tmp_path):
+    lines, products = read_tables(cramped, _shop(tmp_path), "order_lines", "products")
+    job = PeriodCloser(cramped, f"{tmp_path}/landing", f"{tmp_path}/job", products)
+    deliver(job, lines)
+    assert_rows(job.reconciled().selectExpr("sum(lines)", "sum(late_lines)"), [(1210, 0)])
+    assert _most_tasks(_plan(job.reconciled()), "product_id") > PARTITIONS

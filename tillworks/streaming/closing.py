@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.amounts import unit_sum
 from tillworks.functions.dates import store_time
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import in_shares, lookup
 from tillworks.operators.restocking import period_start, restock_periods
 from tillworks.sources.schemas import INSTANT, INT, LONG, TEXT, TIME, extended, record
 from tillworks.streaming.base import StreamJob, batch_number
@@ -97,11 +97,16 @@ class PeriodCloser(StreamJob):
 
     def reconciled(self) -> DataFrame:
         """Every period with a line: whether it has ``closed``, its figures, and the late lines that these lack."""
-        late = self.late.read().select(*_PERIOD.names, F.lit(1).alias("late_lines"), "quantity")
-        return (
+        late = self.late.read().groupBy(*_PERIOD.names)
+        late = late.agg(F.count("*").alias("late_lines"), F.sum("quantity").alias("quantity"))
+        parts = (
             self.closed.read()
             .unionByName(self.open_periods().withColumn("open", F.lit(True)), allowMissingColumns=True)
             .unionByName(late, allowMissingColumns=True)
+        )
+        # A period has at most three rows here, and takes far less room in Parquet than an order line.
+        return (
+            in_shares(parts, *_PERIOD.names, growth=4)
             .groupBy(*_PERIOD.names)
             .agg(
                 (F.count("open") == 0).alias("closed"),
