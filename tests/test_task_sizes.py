@@ -169,3 +169,14 @@ def test_closed_periods_are_reconciled_in_shares_of_the_input(cramped, tmp_path)
     deliver(job, lines)
     assert_rows(job.reconciled().selectExpr("sum(lines)", "sum(late_lines)"), [(1210, 0)])
     assert _most_tasks(_plan(job.reconciled()), "product_id") > PARTITIONS
+
+
+@pytest.mark.parametrize("listed, shuffled", [(10, 20), (9, 1210)])
+def test_the_warehouse_shuffles_only_copies_while_their_keys_can_be_listed(cramped, tmp_path, listed, shuffled):
+    lines = read_table(cramped, _shop(tmp_path), "order_lines")
+    design = Design((("lines",),), {"lines": lines.schema}, {"lines": Rules("line_order_id")})
+    warehouse = Warehouse(cramped, f"{tmp_path}/warehouse", design)
+    with mock.patch.object(groups, "MAX_REPEATS", listed):
+        unique = _written_to("warehouse/lines", lambda: warehouse.load({"lines": lines}, "first"))
+    assert sorted(row.line_order_id for row in unique.collect()) == sorted(f"LN_{n}" for n in range(1200))
+    assert max(shuffled_rows(unique)) == shuffled

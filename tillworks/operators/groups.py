@@ -8,6 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.operators.joins import in_shares, lookup
+from tillworks.sizes import broadcasts_allowed
+from tillworks.workspace import stage
+
+# The most hashes of repeated keys that are broadcast: 32 MB of them.
+MAX_REPEATS = 1 << 22
 
 
 def each_line_once(order_lines: DataFrame, *columns: Column | str) -> DataFrame:
@@ -21,6 +26,26 @@ def one_per_key(rows: DataFrame, *key: str) -> DataFrame:
     return rows.withColumn("_copy_no", copy_no).where(F.col("_copy_no") == 1).drop("_copy_no")
 
 
+def repeated_hashes(rows: DataFrame, *key: str) -> DataFrame:
+    """As ``_hash``, the xxhash64 of every ``key`` that occurs twice, and of any two keys that share theirs."""
+    hashes = rows.select(F.xxhash64(*key).alias("_hash"))
+    # The copies of a key meet in one task, but it only counts them.
+    return in_shares(hashes, "_hash").groupBy("_hash").count().where(F.col("count") > 1).drop("count")
+
+
+def without_repeats(rows: DataFrame, *key: str) -> DataFrame:
+    """``one_per_key`` for stored rows whose keys are mostly unique. Only rows that may be copies are shuffled whole."""
+    if broadcasts_allowed(rows):
+        repeats = stage(repeated_hashes(rows, *key))
+        if (count := repeats.count()) == 0:
+            return rows
+        if count <= MAX_REPEATS:
+            listed = F.xxhash64(*key) == F.col("_hash")
+            single, copies = (rows.join(F.broadcast(repeats), listed, how) for how in ("left_anti", "left_semi"))
+            return single.union(one_per_key(in_shares(copies, *key), *key))
+    return one_per_key(in_shares(rows, *key), *key)
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
     """The row of each key that comes first in ``order_by``."""
     return _pick(rows, keys, order_by, F.min_by)

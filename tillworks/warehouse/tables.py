@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tillworks.functions.dates import order_date
 from tillworks.operators.audits import with_violation
-from tillworks.operators.groups import one_per_key
+from tillworks.operators.groups import repeated_hashes, without_repeats
 from tillworks.operators.joins import in_shares, lookup, measured, union_all
 from tillworks.operators.profiling import row_counts
 from tillworks.sources.constraints import BUILT_RULES, BUILT_SOURCES, RULES, Rules, stored_schema
@@ -117,7 +117,7 @@ class Warehouse:
             {column: F.col(column).try_cast(stored_type) for column, stored_type in rules.decimals.items()}
         )
         key = (rules.key, *rules.key_with)
-        unique = one_per_key(in_shares(accepted, *key), *key) if rules.key else accepted
+        unique = without_repeats(accepted, *key) if rules.key else accepted
         writes = {
             "accepted": partial(table.reset, unique, load_id),
             "refused": partial(self.quarantines[name].reset, checked.where(F.col("reason").isNotNull()), load_id),
