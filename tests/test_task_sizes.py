@@ -171,6 +171,17 @@ def test_closed_periods_are_reconciled_in_shares_of_the_input(cramped, tmp_path)
     assert _most_tasks(_plan(job.reconciled()), "product_id") > PARTITIONS
 
 
+def test_a_stream_joins_large_dimensions_in_shares_of_what_has_landed(cramped, tmp_path):
+    session = cramped.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", str(PARTITIONS))
+    session.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    lines, *static = read_tables(session, _shop(tmp_path), "order_lines", "products", "shoppers", "calendar_events")
+    job = LinePricer(session, f"{tmp_path}/landing", f"{tmp_path}/job", *static)
+    plan = deliver(job, lines)._jsq.explainInternal(False)
+    assert job.read().count() == 1200 and _most_tasks(plan, "product_id") > PARTITIONS
+
+
 @pytest.mark.parametrize("listed, shuffled", [(10, 20), (9, 1210)])
 def test_the_warehouse_shuffles_only_copies_while_their_keys_can_be_listed(cramped, tmp_path, listed, shuffled):
     lines = read_table(cramped, _shop(tmp_path), "order_lines")

@@ -28,6 +28,7 @@ def lookup(
     The dimension is broadcast if its size allows. Beyond that, the rows of each hot key (null too)
     are spread over all tasks, and the dimension's rows for those keys alone are copied to match.
     If ``facts`` is costly to compute, name the table that its keys come from as ``keys_from``.
+    A stream must name one, and is joined in as many tasks as the size of that table calls for.
 
     If facts with one id are copies, name that column as ``once_per`` to drop them within the join's own shuffle.
     """
@@ -38,12 +39,19 @@ def lookup(
     def once(rows: DataFrame) -> DataFrame:
         return rows.distinct() if once_per else rows
 
+    def joined(left: DataFrame, right: DataFrame, by: list[str]) -> DataFrame:
+        if facts.isStreaming:
+            # Spark doesn't adapt the plan of a stream with state, so a large batch would be sorted on disk.
+            shares = max(share_count(keys_from), shuffle_partitions(facts.sparkSession))
+            left, right = left.repartition(shares, *by), right.repartition(shares, *by)
+        return once(left.join(right, by, how))
+
     if fits_broadcast(dimension):
         return once(facts).join(F.broadcast(dimension), keys, how)
 
     hot = find_hot_keys(facts if keys_from is None else keys_from, keys)
     if not hot.hashes:
-        return once(facts.join(dimension, keys, how))
+        return joined(facts, dimension, keys)
     salts = shuffle_partitions(facts.sparkSession)
     # A retried task must give each row the same salt, so it can't depend on the order of the rows.
     row_details = [F.spark_partition_id(), *[name for name in facts.columns if name not in keys][:1]]
@@ -51,7 +59,7 @@ def lookup(
     spread_out = facts.withColumn("_salt", F.when(hot.test(), salt).otherwise(0))
     last_salt = F.when(hot.test(), salts - 1).otherwise(0)
     copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return once(spread_out.join(copied, [*keys, "_salt"], how)).drop("_salt")
+    return joined(spread_out, copied, [*keys, "_salt"]).drop("_salt")
 
 
 def _looks_too_large(rows: DataFrame) -> bool:

@@ -11,7 +11,7 @@ from tillworks.functions.dates import TRADING_YEAR, month_start, order_date
 from tillworks.operators.pricing import stacked_discounts
 from tillworks.operators.restocking import period_sales
 from tillworks.sources.schemas import DATE, INT, LONG, TEXT, TIME, TOTAL, WIDE_PRICE, record
-from tillworks.streaming.base import AppendJob, StreamJob
+from tillworks.streaming.base import UNCOUNTED_STATE, AppendJob, StreamJob
 from tillworks.streaming.once import first_of_each, new_values
 from tillworks.warehouse.merges import accumulate
 
@@ -44,6 +44,7 @@ class LinePricer(AppendJob):
         month=DATE,
     )
     partition_by = ("month",)
+    state_settings = UNCOUNTED_STATE
 
     def __init__(
         self,
