@@ -19,7 +19,7 @@ from tillworks.sources.stored import Table
 from tillworks.streaming.closing import PeriodCloser
 from tillworks.streaming.sales import LinePricer
 from tillworks.warehouse.running import RunningWarehouse
-from tillworks.warehouse.tables import Design, Warehouse
+from tillworks.warehouse.tables import Design, Warehouse, refuse_repeated_keys
 
 PARTITIONS, PRODUCTS = 2, 40
 
@@ -191,3 +191,12 @@ def test_the_warehouse_shuffles_only_copies_while_their_keys_can_be_listed(cramp
         unique = _written_to("warehouse/lines", lambda: warehouse.load({"lines": lines}, "first"))
     assert sorted(row.line_order_id for row in unique.collect()) == sorted(f"LN_{n}" for n in range(1200))
     assert max(shuffled_rows(unique)) == shuffled
+
+
+def test_keys_that_only_share_a_hash_are_not_refused_as_repeats(cramped, tmp_path):
+    lines, products = read_tables(cramped, _shop(tmp_path), "order_lines", "products")
+    rules = {"lines": Rules("line_order_id"), "products": Rules("product_id")}
+    with mock.patch.object(groups.F, "xxhash64", side_effect=lambda *key: groups.F.length(key[0])) as weak_hash:
+        with pytest.raises(ValueError, match="repeated in lines$"):
+            refuse_repeated_keys({"lines": lines, "products": products}, rules)
+    assert weak_hash.call_count == 2

@@ -69,11 +69,14 @@ def partition_column(schema: StructType) -> str | None:
 def refuse_repeated_keys(sources: Mapping[str, DataFrame], rules: Mapping[str, Rules]) -> None:
     """Raise a ``ValueError`` that names the tables in which a key occurs twice, if there are any."""
     keys = {name: [own.key, *own.key_with] for name, own in rules.items() if own.key and name in sources}
-    repeats = union_all(
-        sources[name].dropna(subset=key).groupBy(*key).count().where("count > 1").select(F.lit(name).alias("name"))
-        for name, key in keys.items()
-    )
-    if names := sorted(name for (name,) in repeats.distinct().collect()):
+    keyed = {name: sources[name].select(*key).dropna() for name, key in keys.items()}
+    hashes = [repeated_hashes(rows, *rows.columns).select(F.lit(name).alias("name")) for name, rows in keyed.items()]
+
+    def has_repeats(rows: DataFrame) -> bool:
+        return not in_shares(rows, *rows.columns).groupBy(*rows.columns).count().where("count > 1").isEmpty()
+
+    # Two keys may share a hash, so the keys themselves decide.
+    if names := sorted(name for (name,) in union_all(hashes).distinct().collect() if has_repeats(keyed[name])):
         raise ValueError(f"A key is repeated in {', '.join(names)}")
 
 
