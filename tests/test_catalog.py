@@ -5,8 +5,10 @@ from __future__ import annotations
 import uuid
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_rows, line, shuffled_rows, stop_before_writing, table
 from tillworks.operators.sales import product_earnings
@@ -122,3 +124,13 @@ def test_a_managed_table_of_the_same_name_is_never_dropped(strained, published):
     with pytest.raises(ValueError, match="of its own"):
         other.attach()
     assert other.table("split_products").count() == 3
+
+
+def test_the_months_of_a_bucket_are_sorted_apart_and_get_one_file_each(strained, tmp_path):
+    lines = [line(n, str(n % 7), f"2024-{n % 12 + 1:02d}-01") for n in range(240)]
+    saving = DataFrameWriter.saveAsTable
+    with mock.patch.object(DataFrameWriter, "saveAsTable", autospec=True, side_effect=saving) as save:
+        catalog = _catalog(strained, tmp_path).publish(_tables(strained, lines), "first", 1)
+    written = next(call.args[0]._df for call in save.call_args_list if "month" in call.args[0]._df.columns)
+    assert written.selectExpr("spark_partition_id()").distinct().count() > 1
+    assert len(list(tmp_path.rglob("month=*/*.parquet"))) == 12 and catalog.table("sales").count() == 240

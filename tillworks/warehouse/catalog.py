@@ -17,12 +17,12 @@ import uuid
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillworks.functions.dates import month_start, order_date
-from tillworks.operators.joins import absent_from
+from tillworks.operators.joins import absent_from, in_shares
 from tillworks.sizes import input_splits
 from tillworks.sources.constraints import RULES, Rules
 from tillworks.sources.inputs import parameter_table
@@ -133,14 +133,13 @@ class Catalog:
         self.spark.catalog.recoverPartitions(self._named(_LINES))
         stored = self.table(_LINES)
         new = _dealt(absent_from(lines, stored, ["line_order_id"]), self.table(_SPLIT))
-        new.repartition(self._buckets(), *BUCKET_KEY).select(*stored.columns).write.insertInto(self._named(_LINES))
+        _by_file(new, self._buckets()).select(*stored.columns).write.insertInto(self._named(_LINES))
         self._measure_lines()
         return self
 
     def bucket_sizes(self) -> DataFrame:
         """The order ``lines`` in each ``bucket``. Once they are uneven, it is time to ``reorganise``."""
-        bucket = F.pmod(F.hash(*BUCKET_KEY), F.lit(self._buckets()))
-        return self.table(_LINES).groupBy(bucket.alias("bucket")).agg(F.count("*").alias("lines"))
+        return self.table(_LINES).groupBy(_bucket(self._buckets()).alias("bucket")).agg(F.count("*").alias("lines"))
 
     def _measure_lines(self) -> None:
         """Spark takes a partitioned table to be boundless until it is told the size of its files."""
@@ -170,13 +169,23 @@ class Catalog:
         else:
             # Spark writes buckets only through the catalog. A passing name leaves the table in use as it is.
             draft = f"draft_{uuid.uuid4().hex}"
-            files = rows.repartition(buckets, *BUCKET_KEY).write.bucketBy(buckets, *BUCKET_KEY).sortBy(*BUCKET_KEY)
+            gathered = _by_file(rows, buckets) if name == _LINES else rows.repartition(buckets, *BUCKET_KEY)
+            files = gathered.write.bucketBy(buckets, *BUCKET_KEY).sortBy(*BUCKET_KEY)
             files = files.partitionBy(MONTH) if name == _LINES else files
             files.saveAsTable(self._named(draft), format="parquet", path=location)
             self._forget(draft)
         return name, _declared(rows.schema, rules), buckets, location
 
 
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.hash(*BUCKET_KEY), F.lit(buckets))
+
+
+def _by_file(lines: DataFrame, buckets: int) -> DataFrame:
+    """Bring together the lines of each month and bucket. A whole bucket is too large to be sorted in memory."""
+    return in_shares(lines.withColumn("_bucket", _bucket(buckets)), MONTH, "_bucket").drop("_bucket")
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
