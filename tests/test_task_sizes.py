@@ -182,6 +182,13 @@ def test_a_stream_joins_large_dimensions_in_shares_of_what_has_landed(cramped, t
     assert job.read().count() == 1200 and _most_tasks(plan, "product_id") > PARTITIONS
 
 
+def test_bookings_are_summed_in_shares_of_the_schedule(cramped, tmp_path):
+    tables = read_tables(cramped, _shop(tmp_path), "restock_schedule", "products")
+    deliveries = restocking.scheduled_deliveries(*tables)
+    assert_rows(deliveries.groupBy("units").count(), [(100, PRODUCTS)])
+    assert deliveries.rdd.getNumPartitions() > PARTITIONS
+
+
 @pytest.mark.parametrize("listed, shuffled", [(10, 20), (9, 1210)])
 def test_the_warehouse_shuffles_only_copies_while_their_keys_can_be_listed(cramped, tmp_path, listed, shuffled):
     lines = read_table(cramped, _shop(tmp_path), "order_lines")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.amounts import unit_sum
 from tillworks.functions.dates import period_start_date, store_time, time_of_day
 from tillworks.functions.labels import by_label
-from tillworks.operators.joins import lookup, union_all
+from tillworks.operators.joins import in_shares, lookup, union_all
 
 RESTOCK, EXPIRED = "Restock", "Expired"
 LOG_KEY = ["product_id", "log_date", "reason"]
@@ -107,8 +107,10 @@ def scheduled_batches(schedule: DataFrame, products: DataFrame) -> DataFrame:
 
 def scheduled_deliveries(schedule: DataFrame, products: DataFrame) -> DataFrame:
     """The ``units`` that arrive per known product and date. A booking of nothing gives a row with 0."""
+    booked = ["product_id", "restock_date", "prod_lookup_qty"]
+    # Nearly every booking is a group of its own, and takes far less room in Parquet than an order line.
     return (
-        schedule.dropna(subset=["product_id", "restock_date", "prod_lookup_qty"])
+        in_shares(schedule.select(*booked).dropna(), "product_id", growth=4)
         .groupBy("product_id", "restock_date")
         .agg(unit_sum(F.greatest("prod_lookup_qty", F.lit(0))).alias("units"))
         .join(products.select("product_id", "shelf_life"), "product_id")
