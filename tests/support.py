@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
+import uuid
+from collections.abc import Callable, Iterable, Mapping
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -143,3 +144,17 @@ def shuffled_rows(collected: DataFrame) -> list[int]:
         return own + [rows for index in range(node.children().size()) for rows in below(node.children().apply(index))]
 
     return below(collected._jdf.queryExecution().executedPlan())
+
+
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """Spark's counters, such as ``inputRecords()``, for each stage that ``action`` runs."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    numbers = {number for job in tracker.getJobIdsForGroup(group) for number in tracker.getJobInfo(job).stageIds}
+    return [store.lastStageAttempt(number) for number in sorted(numbers) if tracker.getStageInfo(number)]

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.by_hand import in_time_order
-from tests.support import assert_rows, line, records_in, run_sql, shuffled_rows, table, write_tables
+from tests.support import assert_rows, line, records_in, run_sql, shuffled_rows, stages_of, table, write_tables
 from tillworks.operators import purchasing, suggestions
 from tillworks.plans import stated_sql
 from tillworks.plans.inventory.jobs import planned_level_reorder
@@ -179,3 +179,46 @@ def test_lanes_for_best_sellers_and_for_heavy_buyers_change_no_pick(strained, tm
     everyone = mock.Mock(**{"test.return_value": F.lit(True)})
     with mock.patch.multiple(suggestions, LANE_BASKETS=7, find_hot_keys=lambda *_: everyone):
         assert_rows(jobs.likely_purchases(strained, data_dir), run_sql(data_dir, stated_sql("likely_purchases"))[1])
+
+
+def test_suggestions_take_few_passes_over_the_lines_also_with_a_bulk_order(strained, tmp_path):
+    items = [(order, f"PR_{(order + item) % 40}") for order in range(2000) for item in range(3)]
+    items += [(2000, f"PR_{n}") for n in range(120)]
+    data_dir = write_tables(
+        tmp_path,
+        order_lines=[
+            line(n, name, "2024-01-01", order_id=f"OR_{order}", customer_id=f"CU_{order % 40}")
+            for n, (order, name) in enumerate(items)
+        ],
+        products=[(f"PR_{n}",) for n in range(120)],
+        shoppers=[(f"CU_{n}",) for n in range(40)],
+    )
+    stages = stages_of(strained, lambda: jobs.likely_purchases(strained, data_dir, f"{tmp_path}/out"))
+    assert sum(stage.inputRecords() for stage in stages) < 10 * len(items)
+    picks = Table(strained, f"{tmp_path}/out/suggestions/picks").read()
+    assert_rows(picks, run_sql(data_dir, stated_sql("likely_purchases"))[1])
+
+
+def test_picks_hold_with_missing_ids_repeated_rows_and_orders_that_customers_share(spark, tmp_path):
+    items = [(number, name) for number, basket in enumerate(_baskets()) for name in sorted(basket)]
+    lines = [
+        line(n, name, "2024-01-01", order_id=f"OR_{order}", customer_id=f"CU_{(order + n % 2) % 70}")
+        for n, (order, name) in enumerate(items)
+    ]
+    for start, column in enumerate(["order_id", "customer_id", "product_id"]):
+        for row in lines[start::17]:
+            row[column] = None
+    data_dir = write_tables(
+        tmp_path,
+        order_lines=lines + lines[::3],
+        products=2 * [(name,) for name in {name for _, name in items}],
+        shoppers=2 * [(None,), *[(f"CU_{n}",) for n in range(60)]],
+    )
+    expected = run_sql(data_dir, stated_sql("likely_purchases"))[1]
+    assert expected
+    assert_rows(jobs.likely_purchases(spark, data_dir), expected)
+
+
+def test_no_baskets_give_no_picks(spark, tmp_path):
+    data_dir = write_tables(tmp_path, order_lines=[], products=[("PR_1",)], shoppers=[("CU_1",)])
+    assert jobs.likely_purchases(spark, data_dir).isEmpty()

@@ -21,6 +21,8 @@ LANE_BASKETS = 100_000
 
 # About how many partners or suggestions a bought product has. It only decides the number of tasks.
 _FAN_OUT = 6
+# About how many times its stored size an item takes in its basket's array, with its counts. Likewise only for tasks.
+_BASKET_GROWTH = 4
 _PAIR = ["product_id", "suggested"]
 
 
@@ -38,12 +40,11 @@ def product_rules(bought: DataFrame, bulk_products: int = BULK_PRODUCTS) -> Data
     least ``MIN_LIFT`` times the other product's share of all baskets.
     """
     items = stage(in_shares(bought.select("order_id", "product_id"), "order_id", "product_id").distinct())
-    total = items.select("order_id").distinct().count()
+    total, counts, bulk = _tallies(items, bulk_products)
     needed = F.greatest(quotient(F.col("own") * MIN_CONFIDENCE_PERCENT + 99, 100), F.lit(MIN_BASKETS))
     # A product in too few or too many baskets, such as the carrier bag, can be on neither side of a rule.
-    counts = items.groupBy("product_id").agg(F.count("*").alias("own")).withColumn("needed", needed)
-    counts = stage(counts.where(F.col("own").between(MIN_BASKETS, total // MIN_LIFT)))
-    pairs = _frequent_pairs(stage(lookup(items, counts, "product_id", "inner")), bulk_products)
+    counts = stage(counts.where(F.col("own").between(MIN_BASKETS, total // MIN_LIFT)).withColumn("needed", needed))
+    pairs = _frequent_pairs(items, counts, bulk)
     others = counts.select(F.col("product_id").alias("suggested"), F.col("own").alias("other"))
     both, own = (F.col(name).cast("decimal(19)") for name in ("baskets", "own"))
     lifted = both * total >= own * F.col("other") * MIN_LIFT
@@ -54,19 +55,36 @@ def product_rules(bought: DataFrame, bulk_products: int = BULK_PRODUCTS) -> Data
     )
 
 
-def _frequent_pairs(items: DataFrame, bulk_products: int) -> DataFrame:
+def _tallies(items: DataFrame, bulk_products: int) -> tuple[int, DataFrame, DataFrame]:
+    """From one pass over ``items``: the number of baskets, each product's ``own`` number, and the bulk orders."""
+    sizes = items.groupingSets([["order_id"], ["product_id"]], "order_id", "product_id").agg(
+        (F.grouping("product_id") == 1).alias("is_order"), F.count("*").alias("items")
+    )
+    # Ordinary orders are only counted, so they lose their ids and end up in one row.
+    bulk_id = F.when(F.col("items") > bulk_products, F.col("order_id")).alias("order_id")
+    groups = sizes.groupBy("is_order", bulk_id, "product_id")
+    tallies = stage(groups.agg(F.count("*").alias("orders"), F.sum("items").alias("own")))
+    orders, products = tallies.where(F.col("is_order")), tallies.where(~F.col("is_order"))
+    (total,) = orders.agg(F.sum("orders")).first()
+    return total or 0, products.select("product_id", "own"), stage(orders.select("order_id").dropna())
+
+
+def _frequent_pairs(items: DataFrame, counts: DataFrame, bulk: DataFrame) -> DataFrame:
     """The pairs that share at least as many ``baskets`` as their first product has ``needed``.
 
     A bulk order would give millions of pairs. If a product is in fewer bulk orders than it needs, each of
     its partners is also in one of its ordinary baskets, so the bulk orders are only asked about those.
     """
-    bulk = stage(items.groupBy("order_id").count().where(F.col("count") > bulk_products).select("order_id"))
-    in_bulk = lookup(items, bulk, "order_id", "left_semi")
+    # The bulk orders are set apart once, so that the many steps on them read no ordinary basket.
+    in_bulk = stage(lookup(items, bulk, "order_id", "left_semi"))
+    ordinary = lookup(items, bulk, "order_id", "left_anti", keys_from=in_bulk)
+    ordinary = lookup(ordinary, counts, "product_id", "inner", keys_from=items)
+    in_bulk = stage(lookup(in_bulk, counts, "product_id", "inner"))
     seldom = in_bulk.groupBy("product_id", "needed").agg(F.count("*").alias("unasked"))
     seldom = stage(seldom.where(F.col("unasked") < F.col("needed")).drop("needed"))
-    candidates = stage(_candidates(_partner_lists(items, bulk, seldom)))
+    candidates = stage(_candidates(_partner_lists(items, ordinary, in_bulk, seldom)))
     contents = in_bulk.select("order_id", "product_id")
-    asked = lookup(contents, candidates.where(F.col("unasked") > 0), "product_id", "inner", keys_from=items)
+    asked = lookup(contents, candidates.where(F.col("unasked") > 0), "product_id", "inner")
     found = asked.join(contents.toDF("order_id", "suggested"), ["order_id", "suggested"], "left_semi")
     return (
         candidates.unionByName(found.withColumn("baskets", F.lit(1)).drop("order_id"))
@@ -76,20 +94,19 @@ def _frequent_pairs(items: DataFrame, bulk_products: int) -> DataFrame:
     )
 
 
-def _partner_lists(items: DataFrame, bulk: DataFrame, seldom: DataFrame) -> DataFrame:
+def _partner_lists(items: DataFrame, ordinary: DataFrame, in_bulk: DataFrame, seldom: DataFrame) -> DataFrame:
     """Each product in a basket with its ``partners`` there that are in as many baskets as it has ``needed``.
 
-    The products that are ``seldom`` in a ``bulk`` order get no partners from those.
+    The products that are ``seldom`` in a bulk order get no partners from those.
     """
     entry = F.struct("product_id", "own", "needed")
-    ordinary = in_shares(lookup(items, bulk, "order_id", "left_anti"), "order_id", growth=_FAN_OUT)
+    ordinary = in_shares(ordinary, "order_id", growth=_BASKET_GROWTH)
     ordinary = ordinary.groupBy("order_id").agg(F.collect_list(entry).alias("basket"))
     ordinary = ordinary.select("order_id", "basket", F.inline("basket"))
 
-    in_bulk = lookup(items, bulk, "order_id", "left_semi")
-    often = lookup(in_bulk, seldom, "product_id", "left_anti", keys_from=items)
+    often = lookup(in_bulk, seldom, "product_id", "left_anti")
     one_by_one = in_bulk.select("order_id", F.array(entry).alias("basket"))
-    often = lookup(often, one_by_one, "order_id", "inner", keys_from=items)
+    often = lookup(often, one_by_one, "order_id", "inner", keys_from=in_bulk)
 
     partners = F.filter(
         "basket", lambda other: (other["product_id"] != F.col("product_id")) & (other["own"] >= F.col("needed"))
@@ -107,7 +124,7 @@ def _candidates(lists: DataFrame) -> DataFrame:
     pair = [*_PAIR, "own", "needed", "unasked"]
     enough = F.col("baskets") + F.col("unasked") >= F.col("needed")
     return (
-        in_shares(lists, "product_id", "lane")
+        in_shares(lists, "product_id", "lane", growth=_FAN_OUT // 2)
         .withColumn("suggested", F.explode_outer("partners"))
         .groupBy(*pair, "lane")
         .agg(F.count("*").alias("baskets"))
@@ -121,24 +138,38 @@ def _candidates(lists: DataFrame) -> DataFrame:
 def picks(bought: DataFrame, rules: DataFrame, shoppers: DataFrame, per_customer: int = PICKS) -> DataFrame:
     """Each shopper's likeliest products that they never bought, and the one that each is picked ``because_of``."""
     key = ["customer_id", "product_id"]
-    owned = in_shares(bought.select(*key), *key).distinct()
-    owned = stage(lookup(owned, shoppers.select("customer_id"), "customer_id", "left_semi", keys_from=bought))
-    reasons = lookup(owned, rules, "product_id", "inner").select(
-        "customer_id", F.col("suggested").alias("product_id"), "confidence", F.col("product_id").alias("because_of")
+    owned = stage(in_shares(bought.select(*key).dropna(), *key).distinct())
+    heavy_buyers = find_hot_keys(owned, ["customer_id"])
+    customers = shoppers.select("customer_id")
+    known = lookup(owned, customers, "customer_id", "left_semi", keys_from=owned.where(heavy_buyers.test()))
+    reasons = lookup(known, _with_self_rules(rules), "product_id", "inner", keys_from=owned).select(
+        "customer_id", F.col("suggested").alias("product_id"), "confidence", "because_of"
     )
-    # A product that the customer has bought outranks every reason to suggest it, and is then dropped.
-    reasons = reasons.unionByName(owned.withColumn("confidence", F.lit(float("inf"))), allowMissingColumns=True)
-    lanes = F.pmod(F.xxhash64("product_id"), F.lit(shuffle_partitions(owned.sparkSession)))
-    reasons = reasons.withColumn("lane", F.when(find_hot_keys(owned, ["customer_id"]).test(), lanes).otherwise(0))
+    share = ["customer_id"]
+    if heavy_buyers.hashes:
+        lanes = F.pmod(F.xxhash64("product_id"), F.lit(shuffle_partitions(owned.sparkSession)))
+        reasons = reasons.withColumn("lane", F.when(heavy_buyers.test(), lanes).otherwise(0))
+        share.append("lane")
     # The reasons are shuffled once. After that only the best picks of each lane travel.
-    reasons = in_shares(reasons, "customer_id", "lane", growth=_FAN_OUT // 2)
-    new = first_per_key(reasons, [*key, "lane"], [-F.col("confidence"), "because_of"])
-    new = _best(new.where(F.col("because_of").isNotNull()), per_customer, "customer_id", "lane")
+    reasons = in_shares(reasons, *share, growth=_FAN_OUT // 2)
+    new = first_per_key(reasons, [*share, "product_id"], [-F.col("confidence"), "because_of"])
+    new = _best(new.where(F.col("because_of").isNotNull()), per_customer, *share)
     return _best(new, per_customer, "customer_id").select(
         "customer_id", "pick_rank", "product_id", "confidence", "because_of"
     )
 
 
+def _with_self_rules(rules: DataFrame) -> DataFrame:
+    """``rules`` with ``because_of``, and for each suggested product a rule without one in which it suggests itself.
+
+    That rule outranks all others, so it marks the products that a customer has bought already.
+    """
+    itself = rules.select("suggested").distinct()
+    itself = itself.withColumns({"product_id": F.col("suggested"), "confidence": F.lit(float("inf"))})
+    others = rules.select(*_PAIR, "confidence", F.col("product_id").alias("because_of"))
+    return others.unionByName(itself, allowMissingColumns=True)
+
+
 def _best(candidates: DataFrame, count: int, *within: str) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy(*within).orderBy(F.desc("confidence"), "product_id"))
     return candidates.withColumn("pick_rank", rank).where(F.col("pick_rank") <= count)
