@@ -9,7 +9,7 @@ from unittest import mock
 
 import pytest
 
-from tests.support import assert_rows, deliver, line, shuffled_rows, write_tables
+from tests.support import assert_rows, deliver, line, shuffled_rows, stages_of, write_tables
 from tillworks.operators import customers, demand, groups, orders, profiling, replay, restocking
 from tillworks.operators.groups import each_line_once
 from tillworks.plans.streams.jobs import stream_inventory_late_orders, stream_threshold_reorder
@@ -135,6 +135,30 @@ def test_a_running_warehouse_opens_without_holding_a_file_split(cramped, tmp_pat
     assert warehouse.loader.orders.read().count() == 1200
 
 
+@pytest.mark.parametrize("line_id", ["LN_{}", "{}-unnumbered"])
+def test_a_running_warehouse_shuffles_its_history_once_and_in_even_shares(cramped, tmp_path, line_id):
+    sales = [{**line(n, "PR_1", "2024-01-01", 0), "line_order_id": line_id.format(n)} for n in range(1200)]
+    data_dir = write_tables(tmp_path, order_lines=sales + sales[:10], restock_schedule=[], products=[("PR_1",)])
+    lines, *static = read_tables(cramped, data_dir, "order_lines", "restock_schedule", "products")
+    warehouse = RunningWarehouse(cramped, f"{tmp_path}/running", *static)
+    shuffles = [stage.shuffleWriteRecords() for stage in stages_of(cramped, lambda: warehouse.open(lines))]
+    assert [rows for rows in shuffles if rows >= 1200] == [1210]
+    files = warehouse.loader.orders.read().selectExpr("input_file_name() AS file").groupBy("file").count()
+    sizes = [rows for _, rows in files.collect()]
+    assert sum(sizes) == 1200 and len(sizes) > PARTITIONS and max(sizes) < 2 * 1200 / len(sizes)
+
+
+def test_a_running_warehouse_opens_with_every_line_that_is_not_an_exact_copy(cramped, tmp_path):
+    sales = [line(1, "PR_1", "2024-01-01"), line(1, "PR_1", "2024-01-01", 2), line(2**23, None, "2024-01-02")]
+    sales += [{**sale, "line_order_id": None} for sale in sales]
+    for name, history in {"odd": 2 * sales, "empty": []}.items():
+        data_dir = write_tables(tmp_path / name, order_lines=history, restock_schedule=[], products=[("PR_1",)])
+        lines, *static = read_tables(cramped, data_dir, "order_lines", "restock_schedule", "products")
+        warehouse = RunningWarehouse(cramped, f"{data_dir}/running", *static)
+        warehouse.open(lines)
+        assert_rows(warehouse.loader.orders.read().select(*lines.columns), lines.distinct())
+
+
 def test_purchase_patterns_sum_each_visit_before_it_travels_again(cramped, tmp_path):
     patterns = customers.purchase_patterns(*read_tables(cramped, _shop(tmp_path), "shoppers", "order_lines"))
     assert not _holds_whole_splits(patterns)

Shuffle the order history once in load_orders_update_stock

Symptom: load_orders_update_stock wrote and read 804 MB of shuffle for 4.1 million order lines.
Evidence: Opening the warehouse made 498 MB of that. It shuffled every line once to drop copies, and again to gather the rows of each id folder.
Fix: Shuffle once into equal ranges of folder and line id, drop exact copies in the sort that the write needs, and write from there. Nothing more is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1902 -> 2065 s, shuffle 8.13 -> 4.56 GB, spill 0.00 -> 0.00 GB, read 2.19 -> 2.67 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 8917 -> 8662 s, shuffle 51.40 -> 29.96 GB, spill 16.46 -> 10.33 GB, read 13.45 -> 16.22 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 1007 -> 1040 MB; with hot keys, at 1 GB of input CPU 1970 -> 1321 s, shuffle 7.95 -> 4.45 GB, spill 0.00 -> 0.00 GB, read 2.15 -> 2.64 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -10,7 +10,7 @@ A table has one writer at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +25,8 @@ MAX_PARTS = 16
 _REPLACE, _APPEND, _PARTITIONS = "replace", "append", "partitions"
 _VERSION_NAME = re.compile(rf"version=(\d+)-({_REPLACE}|{_APPEND}|{_PARTITIONS})(?:-([\w-]+))?", re.ASCII)
 
+_Gather = Callable[[DataFrame], DataFrame]
+
 
 class _Version(NamedTuple):
     number: int
@@ -102,9 +104,13 @@ class Table:
         """The rows of the latest write with this label; none if it hasn't finished."""
         return self._load([version.folder for version in self._versions() if version.label == label][-1:])
 
-    def replace(self, rows: DataFrame, label: str | None = None) -> Table:
-        """Make ``rows`` the whole table. They may be derived from the table itself."""
-        return self._write_once(rows, _REPLACE, label)
+    def replace(self, rows: DataFrame, label: str | None = None, *, gather: _Gather | None = None) -> Table:
+        """Make ``rows`` the whole table. They may be derived from the table itself.
+
+        A partitioned table shuffles its rows to give each partition few files. A step that must shuffle them
+        anyway can ``gather`` them instead. It gets them with their partition column, and its result is written as is.
+        """
+        return self._write_once(rows, _REPLACE, label, gather)
 
     def reset(self, rows: DataFrame, label: str) -> Table:
         """Like ``replace``, but skipped only if the table hasn't changed since its write with this label."""
@@ -189,11 +195,11 @@ class Table:
         rows = formats.reader(self.spark, "parquet", self.schema).option("basePath", self.path).load(paths)
         return rows.drop("version") if self.schema is None else rows.select(*self.schema.names)
 
-    def _write_once(self, rows: DataFrame, mode: str, label: str | None) -> Table:
+    def _write_once(self, rows: DataFrame, mode: str, label: str | None, gather: _Gather | None = None) -> Table:
         self.schema = self.schema or rows.schema
-        return self if label is not None and self.has(label) else self._write(rows, mode, label)
+        return self if label is not None and self.has(label) else self._write(rows, mode, label, gather)
 
-    def _write(self, rows: DataFrame, mode: str, label: str | None) -> Table:
+    def _write(self, rows: DataFrame, mode: str, label: str | None, gather: _Gather | None = None) -> Table:
         finished = self._versions()
         number = self._attempts[-1].number + 1 if self._attempts else 1
         name = f"version={number:06d}-{mode}" + ("" if label is None else f"-{label}")
@@ -205,7 +211,10 @@ class Table:
         version = _Version(number, mode, label, f"{self.path}/{name}")
         # Only a new listing can tell what a failed write has left.
         self._finished = None
-        files = formats.writer(rows, "parquet", self.partition_by)
+        if gather is None:
+            files = formats.writer(rows, "parquet", self.partition_by)
+        else:
+            files = formats.writer(gather(rows), "parquet").partitionBy(self.partition_by)
         files.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(version.folder)
         self._attempts, self._finished = [*self._attempts, version], [*finished, version]
         return self

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import order_date
 from tillworks.operators import replay, shelves
-from tillworks.operators.joins import in_shares
+from tillworks.operators.groups import one_per_key
 from tillworks.operators.ordering import number_rows
 from tillworks.operators.records import PLACE
 from tillworks.operators.replay import MOVEMENTS
 from tillworks.operators.restocking import RESTOCK, log_entries, scheduled_deliveries
+from tillworks.sizes import share_count
 from tillworks.sources.inputs import parameter_table
 from tillworks.sources.schemas import DATE, LONG, TEXT, record
 from tillworks.sources.stored import Table
@@ -47,9 +48,9 @@ class RunningWarehouse:
         history = replay.replay_history(order_lines, self.schedule, self.products)
         ledger = stage(history.ledger)
         no_place = {"file_name": F.lit(None).cast(TEXT), "line_no": F.lit(None).cast(LONG)}
-        orders = in_shares(order_lines, "line_order_id").distinct()
+        orders = order_lines.withColumns(no_place)
         writes = {
-            "orders": partial(self.loader.orders.replace, orders.withColumns(no_place), _OPENING),
+            "orders": partial(self.loader.orders.replace, orders, _OPENING, gather=self._without_copies),
             "stock": partial(self.stock.replace, shelves.after_replay(ledger), _OPENING),
             "log": partial(self.log.replace, replay.audit_trail(ledger), _OPENING),
         }
@@ -84,6 +85,15 @@ class RunningWarehouse:
             )
         )
 
+    def _without_copies(self, orders: DataFrame) -> DataFrame:
+        """The distinct ``orders`` in the order of their folders and ids, so that one shuffle also serves their write.
+
+        Ranges of ids are equally large even if all ids fall into one folder.
+        """
+        order = [self.loader.orders.partition_by, "line_order_id"]
+        ranges = orders.repartitionByRange(share_count(orders), *order)
+        return one_per_key(ranges, *order, *[name for name in orders.columns if name not in order])
+
     def _move_stock(self) -> None:
         applied = self.days.labels()
         for load_id in (label for label in self.loader.orders.labels() if label not in applied):
