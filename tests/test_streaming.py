@@ -100,6 +100,20 @@ def test_stock_survives_a_stop_between_its_writes_and_a_date_split_between_deliv
     assert_rows(job.log.read().drop("vendor_unique_id"), expected.log())
 
 
+def test_the_stock_keeper_scans_each_delivery_once_and_keeps_nothing_cached(spark, tmp_path):
+    products = table(spark, "products", [{"product_id": "milk", "shelf_life": 3}])
+    schedule = table(spark, "restock_schedule", [("milk", date(2024, 1, day), 10) for day in (1, 8)])
+    job = StockKeeper(spark, *_folders(tmp_path), schedule, products)
+    first = [line(1, "milk", "2024-01-01", 4), line(2, None, "2024-01-01")]
+    without_id = {**line(3, "milk", "2024-01-08", 3), "line_order_id": None}
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    for lines in (2 * first, [], [*first, without_id, without_id]):
+        query = deliver(job, table(spark, "order_lines", lines))
+        assert sum(progress.numInputRows for progress in query.recentProgress) == len(lines)
+    assert_rows(job.totals(), [("milk", 20, 7, 0, 6, 7)])
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
 def test_a_restock_fires_once_although_the_job_stops_after_recording_its_day(spark, awkward_dir, halves, tmp_path):
     job = RestockTrigger(spark, *_folders(tmp_path), *read_tables(spark, awkward_dir, "restock_schedule", "products"))
     with stop_before_writing("inventory"):

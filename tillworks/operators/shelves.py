@@ -125,16 +125,22 @@ def _activity(
 
 
 def advance(
-    stock: DataFrame, products: DataFrame, lines: DataFrame, deliveries: DataFrame, firings: Sequence[Firing]
+    stock: DataFrame,
+    products: DataFrame,
+    lines: DataFrame,
+    deliveries: DataFrame,
+    firings: Sequence[Firing],
+    min_shares: int = 1,
 ) -> DataFrame:
     """``stock`` after ``lines``, which are distinct and have a position of ``arrival``.
 
-    ``deliveries`` are those of the ``firings``. The result has a row for every product.
+    ``deliveries`` are those of the ``firings``. The result has a row for every product. The work is
+    shared by the size of the inputs' files; ``min_shares`` stands in for an input whose files a cache hides.
     """
     firings = sorted(firings)
     days = array_of([firing.day for firing in firings], "date")
     opening = scan(F.col("slots.units"), F.lit(0).cast("long"), lambda total, units: total + units)
-    shares = max(map(share_count, (stock, products, lines, deliveries)))
+    shares = max(min_shares, *map(share_count, (stock, products, lines, deliveries)))
     return (
         products.select("product_id")
         .repartition(shares, "product_id")

@@ -17,6 +17,7 @@ from tillworks.operators.joins import absent_from, union_all
 from tillworks.operators.replay import MOVEMENTS
 from tillworks.operators.restocking import RESTOCK, log_entries, scheduled_batches, scheduled_deliveries
 from tillworks.operators.vendors import with_any_offer
+from tillworks.sizes import share_count
 from tillworks.sources.inputs import parameter_table
 from tillworks.sources.schemas import DATE, INT, LONG, ORDER_LINES, STOCK_BATCHES, TEXT, TIME, extended, record
 from tillworks.sources.stored import MAX_PARTS, Table
@@ -24,7 +25,7 @@ from tillworks.streaming.base import StreamJob
 from tillworks.warehouse.merges import touched_partitions
 from tillworks.warehouse.stock_book import REVISED_STOCK, StockBook
 from tillworks.warehouse.stockroom import INVENTORY_LOG
-from tillworks.workspace import side_by_side
+from tillworks.workspace import computed_once, side_by_side
 
 _FIRINGS = record(arrival=LONG, restock_date=DATE)
 _LAST_ARRIVAL = 2**63 - 1
@@ -70,8 +71,11 @@ class ScheduledJob(StreamJob):
 
     def _fire(self, delivery: DataFrame, label: str) -> list[shelves.Firing]:
         """Record and return the scheduled dates that this delivery is the first to show."""
+        return self._fire_days(delivery.groupBy(order_date()).agg(F.min(self.arrival)).collect(), label)
+
+    def _fire_days(self, opened: list[tuple[date, int]], label: str) -> list[shelves.Firing]:
+        """``_fire`` for a delivery whose dates are known, each with the arrival at which it was ``opened``."""
         # All of these hold at most one entry per calendar day.
-        opened = delivery.groupBy(order_date()).agg(F.min(self.arrival)).collect()
         due = self._scheduled_days - {row.restock_date for row in self.fired.read(before=label).collect()}
         firings = [shelves.Firing(arrival, day) for day, arrival in opened if day in due]
         if firings:
@@ -140,20 +144,33 @@ class StockKeeper(ScheduledJob):
         return StockBook(self.stock, self.products).current()
 
     def apply(self, delivery: DataFrame, label: str) -> None:
-        steps = {"firings": partial(self._fire, delivery, label), "lines": partial(self._new_lines, delivery, label)}
-        firings, lines = side_by_side(self.spark, steps).values()
+        firings, lines = self._take_in(delivery, label)
         deliveries = scheduled_deliveries(self._bookings(firings), self.products)
         book = StockBook(self.stock, self.products)
-        book.advance(lines, deliveries, firings, label)
-        if firings:
+        if not firings:
+            book.advance(lines, deliveries, firings, label)
+            return
+        shares = share_count(deliveries)
+        with computed_once(deliveries):
+            book.advance(lines, deliveries, firings, label, shares)
             self._write_log(deliveries, label, shelves.discard_entries(book.revised(label)))
 
-    def _new_lines(self, delivery: DataFrame, label: str) -> DataFrame:
-        day = order_date().alias("order_date")
-        lines = each_line_once(delivery, day, "product_id", "quantity", self.arrival.alias("arrival"))
+    def _take_in(self, delivery: DataFrame, label: str) -> tuple[list[shelves.Firing], DataFrame]:
+        """Record and return the restocks that a delivery fires and its new lines, from one scan of its files."""
+        columns = [order_date().alias("order_date"), "product_id", "quantity", self.arrival.alias("arrival")]
+        with computed_once(each_line_once(delivery, *columns)) as lines:
+            opened = lines.groupBy("order_date").agg(F.min("arrival")).collect()
+            steps = {
+                "firings": partial(self._fire_days, opened, label),
+                "lines": partial(self._new_lines, lines, [day for day, _ in opened], label),
+            }
+            return tuple(side_by_side(self.spark, steps).values())
+
+    def _new_lines(self, lines: DataFrame, days: list[date], label: str) -> DataFrame:
         if self.deducted.exists():
             # The copies of a line share its date, so only the delivery's own dates are searched.
-            lines = absent_from(lines, touched_partitions(self.deducted, delivery.select(day)), ["line_order_id"])
+            dates = parameter_table(self.spark, [(day,) for day in days], record(order_date=DATE))
+            lines = absent_from(lines, touched_partitions(self.deducted, dates.coalesce(1)), ["line_order_id"])
         return self.deducted.append(lines, label).written(label)
 
     def totals(self) -> DataFrame:

@@ -37,17 +37,24 @@ class StockBook:
         """Make ``stock`` the whole book, unless a write with this label has finished."""
         self.table.replace(stock.withColumn("revision", F.lit(0)), label)
 
-    def advance(self, lines: DataFrame, deliveries: DataFrame, firings: Sequence[shelves.Firing], label: str) -> None:
+    def advance(
+        self,
+        lines: DataFrame,
+        deliveries: DataFrame,
+        firings: Sequence[shelves.Firing],
+        label: str,
+        min_shares: int = 1,
+    ) -> None:
         """Move the stock by ``lines`` and the restocks that they fired, once for each label."""
         revision = self.table.parts()
         # A restock concerns all products. Other deliveries add rows for those that they sold, until these pile up.
         if firings or not 0 < revision < MAX_PARTS:
-            self.replace(shelves.advance(self.current(), self.products, lines, deliveries, firings), label)
+            self.replace(shelves.advance(self.current(), self.products, lines, deliveries, firings, min_shares), label)
         else:
             sold = lines.select("product_id").distinct()
             stock = self.table.read().join(sold, "product_id", "left_semi")
             products = self.products.join(sold, "product_id", "left_semi")
-            moved = shelves.advance(self._latest(stock), products, lines, deliveries, firings)
+            moved = shelves.advance(self._latest(stock), products, lines, deliveries, firings, min_shares)
             self.table.append(moved.withColumn("revision", F.lit(revision)), label)
 
     def _latest(self, stock: DataFrame) -> DataFrame:
